@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.operators.joins import skew_safe_join
-from weekwatch.sources.uploads import upload_files
+from weekwatch.sources.uploads import Uploads, upload_files
 from weekwatch.storage.tables import BatchTable
 from weekwatch.storage.workspace import materialize
 
@@ -26,13 +26,11 @@ class StagingArea:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = BatchTable(spark, folder, _SCHEMA, partition_by=["log_name"])
 
-    def stage(self, csv_uploads: DataFrame, zip_uploads: DataFrame, linked_uploads: DataFrame | None = None) -> None:
+    def stage(self, uploads: Uploads) -> None:
         """Stage the uploads that are not staged yet, all at once or not at all."""
         if self._table.batches():
-            csv_uploads = self._unstaged(csv_uploads.withColumn("kind", F.lit("csv")))
-            zip_uploads = self._unstaged(zip_uploads.withColumn("kind", F.lit("zip")))
-            linked_uploads = None if linked_uploads is None else self._unstaged(linked_uploads)
-        files = upload_files(csv_uploads, zip_uploads, linked_uploads)
+            uploads = Uploads(*map(self._unstaged, uploads, ("'csv'", "'zip'", "kind")))
+        files = upload_files(uploads)
         self._table.append(files.withColumn("content", F.expr("nvl2(log_name, content, NULL)")), uuid.uuid4().hex)
 
     def files(self) -> DataFrame:
@@ -45,8 +43,10 @@ class StagingArea:
         first_pieces = self.files().where("piece = 0")
         return first_pieces.selectExpr("kind", "upload_id", "file_name", "log_name", f"{outcome} AS outcome", "size_bytes")
 
-    def _unstaged(self, uploads: DataFrame) -> DataFrame:
+    def _unstaged(self, uploads: DataFrame | None, kind: str) -> DataFrame | None:
+        if uploads is None:
+            return None
         # Ids are compared on their own, so that the contents of staged uploads are not shuffled.
-        key = ["kind", "upload_id"]
-        new_ids = materialize(uploads.select(key).join(self.files().select(key).distinct(), key, "left_anti"), "new-uploads")
-        return skew_safe_join(uploads, new_ids, key, "left_semi")
+        key, uploads = ["kind", "upload_id"], uploads.withColumn("kind", F.expr(kind))
+        new_ids = uploads.select(key).join(self.files().select(key).distinct(), key, "left_anti")
+        return skew_safe_join(uploads, materialize(new_ids, "new-uploads"), key, "left_semi")

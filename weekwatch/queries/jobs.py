@@ -24,7 +24,7 @@ def detect_and_explain(spark: SparkSession, data_dir: str, folder: str | None =
 
 def detect_and_explain_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main job over the uploads. The columns of a source whose logs are absent stay null."""
-    files = upload_files(*read_uploads(spark, data_dir))
+    files = upload_files(read_uploads(spark, data_dir))
     run = detection.detect_and_explain_uploads(files, folder or fresh_folder(spark, "output"))
     nothing = small_table(spark, [], detection.MAPPING_SCHEMA)
     return nothing if run is None else union_all([nothing, run.explained])

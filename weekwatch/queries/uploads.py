@@ -8,12 +8,12 @@ from weekwatch.catalog import SOURCE_LOGS
 from weekwatch.plans.intake import take_in, unusable_entries, upload_profile
 from weekwatch.plans.staging import StagingArea
 from weekwatch.sources.tables import read_table, read_uploads
-from weekwatch.sources.uploads import check_headers, of_logs, record_audit, upload_entries, upload_files
+from weekwatch.sources.uploads import Uploads, check_headers, of_logs, record_audit, upload_entries, upload_files
 from weekwatch.storage.workspace import fresh_folder
 
 
 def _loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upload_files(csv_uploads=read_table(spark, data_dir, "csv_uploads"))
+    return upload_files(Uploads(loose=read_table(spark, data_dir, "csv_uploads")))
 
 
 def _read_loose(spark: SparkSession, data_dir: str, source: str, columns: Sequence[str], folder: str | None) -> DataFrame:
@@ -24,7 +24,7 @@ def _read_loose(spark: SparkSession, data_dir: str, source: str, columns: Sequen
 def stage_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage every new upload's log files, and list each file that has arrived with what became of it."""
     area = StagingArea(spark, folder or fresh_folder(spark, "staging"))
-    area.stage(*read_uploads(spark, data_dir))
+    area.stage(read_uploads(spark, data_dir))
     return area.manifest()
 
 
@@ -54,7 +54,7 @@ def read_mail_csvs(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def read_zip_bundles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the five logs out of all bundles with all their fields, and return who did something when."""
-    files = upload_files(zip_uploads=read_table(spark, data_dir, "zip_uploads"))
+    files = upload_files(Uploads(bundles=read_table(spark, data_dir, "zip_uploads")))
     records = take_in(files, folder or fresh_folder(spark, "intake")).records()
     return records.selectExpr("upload_id", "file_name AS member_name", "log_name", "user_name", "event_time")
 
@@ -66,19 +66,19 @@ def upload_record_audit(spark: SparkSession, data_dir: str, folder: str | None =
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every damaged bundle, rejected file and unusable record with the reason, to send back to its branch."""
-    return unusable_entries(upload_entries(upload_files(*read_uploads(spark, data_dir))))
+    return unusable_entries(upload_entries(upload_files(read_uploads(spark, data_dir))))
 
 
 def upload_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host profile of loose files and bundle members together."""
-    return upload_profile(upload_files(*read_uploads(spark, data_dir)), "host")
+    return upload_profile(upload_files(read_uploads(spark, data_dir)), "host")
 
 
 def upload_auth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The auth profile of loose files and bundle members together."""
-    return upload_profile(upload_files(*read_uploads(spark, data_dir)), "auth")
+    return upload_profile(upload_files(read_uploads(spark, data_dir)), "auth")
 
 
 def upload_mail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail profile of loose files and bundle members together."""
-    return upload_profile(upload_files(*read_uploads(spark, data_dir)), "mail")
+    return upload_profile(upload_files(read_uploads(spark, data_dir)), "mail")

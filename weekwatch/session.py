@@ -1,4 +1,4 @@
-"""Session set-up and small helpers for submitting work."""
+"""Small helpers for building DataFrames and submitting work."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,11 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def get_session(app_name: str = "weekwatch") -> SparkSession:
-    """The session for command-line jobs; master, sizing and folders come from spark-submit."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -14,9 +14,10 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -79,7 +80,8 @@ def cut_into_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
 def _open_upload(upload: dict) -> BinaryIO:
     if upload["content"] is not None:
         return io.BytesIO(upload["content"])
-    file_system, path = pyarrow.fs.FileSystem.from_uri(upload["uri"].replace("s3a://", "s3://", 1))
+    uri = quote(upload["path"].replace("s3a://", "s3://", 1), safe="/:@")
+    file_system, path = FileSystem.from_uri(uri)
     return file_system.open_input_file(path)
 
 
@@ -150,7 +152,7 @@ def unpack(uploads: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per piece of every file in ``uploads``.
 
     An upload has ``kind`` ('csv' or 'zip'), ``upload_id``, ``file_name`` and either ``content`` or,
-    if it is too large for a cell, a ``uri``. Pieces after a file's first carry its ``header`` line.
+    if it is too large for a cell, a ``path``. Pieces after a file's first carry its ``header`` line.
     Files that are no logs are listed without content. A bundle that cannot be read in full gives
     a single row with the defect 'damaged', so nothing of it is used.
     """

@@ -48,8 +48,13 @@ def resolve_columns(log: Log, columns: Sequence[str]) -> dict[str, str]:
 
 
 def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed event per row of a log, with the further columns named in ``keep``."""
+    """One typed event per row of a log, with the further columns named in ``keep``.
+
+    Rows that are events already, such as the records of uploads, are returned as they are.
+    """
     log, columns, types = LOGS[log_name], rows.columns, dict(rows.dtypes)
+    if types.get("missing_fields") == "array<string>":
+        return rows
     found = resolve_columns(log, columns)
     missing = sorted(names[0] for field, names in log.optional_fields.items() if field not in found)
     wanted = {field: found.get(field) for field in log.fields}

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwatch.catalog import LOGS
+from weekwatch.sources.uploads import Uploads
 from weekwatch.storage.files import child
 
 _TIMED_EVENT = "event_id bigint, event_time timestamp_ntz, user_name string"
@@ -44,6 +45,5 @@ def read_logs(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -
     return {name: read_table(spark, data_dir, f"{name}_log") for name in names}
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The tables of loose CSV files and of ZIP bundles."""
-    return read_table(spark, data_dir, "csv_uploads"), read_table(spark, data_dir, "zip_uploads")
+def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    return Uploads(read_table(spark, data_dir, "csv_uploads"), read_table(spark, data_dir, "zip_uploads"))

@@ -6,6 +6,7 @@ only unusually large uploads are shuffled.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,26 +25,32 @@ _FILE_COLUMNS = ["kind", "upload_id", "file_name", "log_name"]
 _TYPICAL_COMPRESSION = 4
 
 
+class Uploads(NamedTuple):
+    """What was uploaded; any part may be absent.
+
+    ``loose`` has upload_id, file_name and csv_text; ``bundles`` has upload_id, file_name and payload.
+    ``linked`` (kind, upload_id, file_name, path) points to files too large to be held in a cell.
+    """
+
+    loose: DataFrame | None = None
+    bundles: DataFrame | None = None
+    linked: DataFrame | None = None
+
+
 def route(file_name: Column) -> Column:
     """The log that a file belongs to by the ending of its lower-cased name, or null."""
     name = F.lower(file_name)
     return F.coalesce(*(F.when(name.endswith(log.file_suffix), log.name) for log in LOGS.values()))
 
 
-def upload_files(
-    csv_uploads: DataFrame | None = None,
-    zip_uploads: DataFrame | None = None,
-    linked_uploads: DataFrame | None = None,
-    piece_bytes: int = PIECE_BYTES,
-) -> DataFrame:
+def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Loose files and bundle members together, as ``bundles.unpack`` describes them, with ``log_name``.
 
-    ``linked_uploads`` (kind, upload_id, file_name, uri) are files too large to be held in a cell.
-    They and other large uploads are cut into pieces and spread out, so that no task parses one alone.
+    Large uploads are cut into pieces and spread out, so that no task parses one of them alone.
     """
     parts, large = [], []
-    if csv_uploads is not None:
-        loose = csv_uploads.selectExpr("'csv' AS kind", "upload_id", "file_name", "binary(csv_text) AS content")
+    if uploads.loose is not None:
+        loose = uploads.loose.selectExpr("'csv' AS kind", "upload_id", "file_name", "binary(csv_text) AS content")
         is_large = F.length("content") > piece_bytes
         large.append(loose.where(is_large))
         parts.append(
@@ -55,13 +62,13 @@ def upload_files(
                 "IF(is_valid_utf8(string(content)), NULL, 'not_utf8') AS defect",
             )
         )
-    if zip_uploads is not None:
-        bundles = zip_uploads.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content")
+    if uploads.bundles is not None:
+        bundles = uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content")
         is_large = F.length("content") > piece_bytes // _TYPICAL_COMPRESSION
         large.append(bundles.where(is_large))
         parts.append(unpack(bundles.where(~is_large), piece_bytes))
-    if linked_uploads is not None:
-        large.append(linked_uploads.selectExpr("*", "binary(NULL) AS content"))
+    if uploads.linked is not None:
+        large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
     parts.append(unpack(union_all(large), piece_bytes).repartition("upload_id", "member", "piece"))
     is_file = F.expr("defect IS DISTINCT FROM 'damaged'")
     return union_all(parts).withColumn("log_name", F.when(is_file, route(F.col("file_name"))))

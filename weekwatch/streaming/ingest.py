@@ -10,7 +10,7 @@ from weekwatch.catalog import EVENT_TYPES, LOGS, Log
 from weekwatch.functions.times import week_start
 from weekwatch.plans.intake import QUARANTINE_SCHEMA, unusable_entries
 from weekwatch.session import concurrently, union_all
-from weekwatch.sources.uploads import of_logs, upload_entries, upload_files
+from weekwatch.sources.uploads import Uploads, of_logs, upload_entries, upload_files
 from weekwatch.storage.files import child
 from weekwatch.storage.tables import BatchTable
 from weekwatch.streaming.runner import LiveJob, StreamSettings, start
@@ -30,7 +30,7 @@ class IngestedLogs:
 
     def append(self, csv_uploads: DataFrame, batch_id: int) -> None:
         """Parse one batch of uploads. If it is repeated after a stop, only tables that lack it get it."""
-        entries = upload_entries(upload_files(csv_uploads)).persist(StorageLevel.MEMORY_AND_DISK)
+        entries = upload_entries(upload_files(Uploads(loose=csv_uploads))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             usable = entries.where("is_record AND problem IS NULL")
             parts = {table: of_logs(usable, [name]) for name, table in self.logs.items()}
