@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables, write_table
+from weekwatch.sources.tables import SCHEMAS
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,3 +44,39 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture
+def large_scale_paths(monkeypatch):
+    """Lowers every size limit, so that small tables take the ways meant for large ones."""
+    monkeypatch.setattr("weekwatch.operators.joins.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("weekwatch.operators.joins.LANE_ROWS", 20)
+    monkeypatch.setattr("weekwatch.operators.percentiles.MOST_VALUES_PER_GROUP", 5)
+    monkeypatch.setattr("weekwatch.operators.splitting.MOST_LISTED_ROWS", 1)
+    monkeypatch.setattr("weekwatch.operators.mail.MOST_INLINE_WORDS", 2)
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Keeps Spark from broadcasting small tables and from merging small partitions on its own."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -1,7 +1,9 @@
 """Building small tables and comparing results regardless of row order."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+import zipfile
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 import duckdb
@@ -62,3 +64,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     for got, wanted in zip(actual, expected, strict=False):
         assert _same(got, wanted), f"{got} differs from {wanted}"
     assert len(actual) == len(expected)
+
+
+def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    payload = io.BytesIO()
+    with zipfile.ZipFile(payload, "w", compression) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return payload.getvalue()

@@ -1 +1,5 @@
-"""Column expressions shared by the readers and operators."""
+"""Column expressions shared by the readers and operators.
+
+Their column arguments are names, or any SQL expression. Each is built from one piece of SQL, which
+costs one call into the JVM where a chain of Column operators would cost hundreds.
+"""

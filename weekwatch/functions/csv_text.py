@@ -7,6 +7,8 @@ of its own, so they are cut with ``split``, or with a pattern where quotes are i
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weekwatch.functions.literals import sql_list
+
 # Field values that exporting tools write for "no value".
 NULL_TOKENS = (
     "",
@@ -37,29 +39,34 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def first_line(text: Column) -> Column:
+def first_line(text: str) -> Column:
     """The header line, without a byte order mark or line ending."""
-    return F.regexp_extract(text, _LINE, 1)
+    return F.expr(f"regexp_extract({text}, r'{_LINE}')")
 
 
-def csv_lines(text: Column) -> Column:
+def csv_lines(text: str) -> Column:
     """All lines, the header and empty ones included. A quoted line break ends no line."""
-    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_LINE))).otherwise(
-        F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    )
+    plain = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    return F.expr(f"""IF(contains({text}, '"'), regexp_extract_all({text}, r'{_LINE}'), {plain})""")
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: str) -> Column:
     """The fields of one line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    quoted = f"regexp_extract_all(concat(',', {line}), r',({_FIELD})')"
+    return F.expr(f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))""")
+
+
+def _unquoted(field: str) -> str:
+    opened = f"""regexp_replace({field}, r'^"({_INSIDE_QUOTES})"', '$1')"""
+    return f"""IF(startswith({field}, '"'), replace({opened}, '""', '"'), {field})"""
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, and with doubled quotes made single."""
-    opened = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(field)
+def header_names(fields: str) -> Column:
+    """A header's fields without their enclosing quotes."""
+    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
 
 
-def is_null_token(value: Column) -> Column:
-    return value.isin(*NULL_TOKENS)
+def field_value(field: str) -> Column:
+    """The value that a field stands for: null for a null token, quoted or not, and otherwise its text."""
+    tokens = sql_list([*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)])
+    return F.expr(f"IF({field} IN {tokens}, NULL, {_unquoted(field)})")

@@ -1,13 +1,24 @@
 """Helpers for putting constants and costly expressions into a plan."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def sql_list(values: Iterable[str]) -> str:
+    """String literals in parentheses, as ``IN`` and ``array`` take them. An empty list matches nothing."""
+    return f"({', '.join(map(sql_text, values)) or 'NULL'})"
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal (lists, dicts, None) of the given type, folded once by the optimizer."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -15,8 +26,13 @@ def constant(value: Any, data_type: str) -> Column:
 
 def per_source(expressions: Mapping[str, str]) -> Column:
     """The SQL expression that belongs to the row's ``source``."""
-    cases = " ".join(f"WHEN '{source}' THEN {sql}" for source, sql in expressions.items())
-    return F.expr(f"CASE source {cases} END")
+    cases = " ".join(f"WHEN {sql_text(source)} THEN {sql}" for source, sql in expressions.items())
+    return F.expr(f"CASE source {cases} END" if cases else "NULL")
+
+
+def source_constant(values: Mapping[str, float]) -> Column:
+    """The number that belongs to the row's ``source``."""
+    return per_source({source: f"{float(value)!r}D" for source, value in values.items()}).cast("double")
 
 
 def evaluated_once(column: Column) -> Column:

@@ -1,70 +1,64 @@
 """Expressions over names, statuses, addresses and message bodies."""
 
-import operator
 import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import SUCCESS_STATUSES
+from weekwatch.functions.literals import sql_list, sql_text
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
+# A Java pattern for a word that touches no letter, digit or underscore. The word comes first, so
+# that the matcher can skip through the text instead of testing a boundary at every position.
+# Looking back two UTF-16 units covers the letters beyond U+FFFF.
+WHOLE_WORD = f"%s(?!{WORD_CHARACTER})(?<!{WORD_CHARACTER}{{1,2}}%s)"
 
-def sender_user(sender: Column) -> Column:
+
+def sender_user(sender: str = "sender") -> Column:
     """The sender's leading characters before any '@', '>' or white space; null if there are none."""
-    return F.regexp_substr(sender, F.lit(r"(?U)^[^@\s>]+"))
+    return F.expr(rf"regexp_substr({sender}, r'(?U)^[^@\s>]+')")
 
 
-def folded(name: Column | str) -> Column:
+def folded(name: str) -> Column:
     """A name without its letter case and outer spaces."""
-    return F.lower(F.trim(name))
+    return F.expr(f"lower(trim({name}))")
 
 
-def body_length(body: Column | str) -> Column:
+def body_length(body: str = "body") -> Column:
     """Length in code points; 0 for a missing body."""
-    return F.coalesce(F.length(body), F.lit(0)).cast("bigint")
-
-
-def whole_word_pattern(word: str) -> str:
-    """A Java regular expression for ``word`` touching no letter, digit or underscore.
-
-    The word comes first, which lets the matcher skip through the text instead of testing a
-    boundary at every position. Looking back two UTF-16 units covers letters beyond U+FFFF.
-    """
-    literal = re.escape(word)
-    return f"{literal}(?!{WORD_CHARACTER})(?<!{WORD_CHARACTER}{{1,2}}{literal})"
+    return F.expr(f"coalesce(length({body}), 0L)")
 
 
-def keyword_hit(body: Column | str, words: Iterable[str]) -> Column:
+def keyword_hit(words: Iterable[str], body: str = "body") -> Column:
     """1 if the lower-cased body holds one of ``words`` as a whole word, else 0."""
-    text = F.lower(body)
-    tests = (text.rlike(whole_word_pattern(word.lower())) for word in words)
-    return as_flag(reduce(operator.or_, tests, F.lit(False)))
+    literals = (re.escape(word.lower()) for word in words)
+    tests = " OR ".join(f"lower({body}) RLIKE {sql_text(WHOLE_WORD % (word, word))}" for word in literals)
+    return F.expr(f"IF({tests or 'false'}, 1, 0)")
 
 
-def is_one_of(value: Column | str, words: Iterable[str]) -> Column:
+def is_one_of(value: str, words: Iterable[str]) -> Column:
     """Whether the lower-cased, untrimmed value is among ``words``."""
-    return F.lower(value).isin(*words)
+    return F.expr(f"lower({value}) IN {sql_list(words)}")
 
 
-def as_flag(condition: Column) -> Column:
-    """1 where the condition holds and 0 where it is false or null."""
-    return F.when(condition, 1).otherwise(0)
+def auth_outcome(success: str, status: str, missing_fields: str) -> Column:
+    """1 or 0 from the ``success`` field, else from ``status``; a log with neither holds only successes.
 
-
-def auth_succeeded(status: Column | str) -> Column:
-    """1 for a successful status and 0 for every other one, null included."""
-    return as_flag(is_one_of(status, SUCCESS_STATUSES))
-
-
-def truth_value(text: Column) -> Column:
-    """1 for '1' or 'true', 0 for '0' or 'false', in any case; otherwise null."""
-    return F.when(is_one_of(text, ["1", "true"]), 1).when(is_one_of(text, ["0", "false"]), 0)
+    A success that is no truth value is null, whereas every unknown status is a failure.
+    """
+    return F.expr(
+        f"""CASE WHEN NOT array_contains({missing_fields}, 'success')
+                 THEN CASE WHEN lower({success}) IN ('1', 'true') THEN 1
+                           WHEN lower({success}) IN ('0', 'false') THEN 0 END
+                 WHEN NOT array_contains({missing_fields}, 'status')
+                 THEN IF(lower({status}) IN {sql_list(SUCCESS_STATUSES)}, 1, 0)
+                 ELSE 1 END"""
+    )
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """The text as a 64-bit whole number; null for anything else, such as '12 kB'."""
-    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
+    return F.expr(rf"IF({text} RLIKE r'^[+-]?\d+\z', try_cast({text} AS bigint), NULL)")

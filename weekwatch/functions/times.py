@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weekwatch.functions.literals import sql_list
+
 _MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 _WEEKDAYS = "mon|tue|wed|thu|fri|sat|sun"
 _YEAR = r"(?!0000)\d{4}"
@@ -14,32 +16,33 @@ _MONTH_FIRST = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d:\d\d) *\z"
 _MAIL = rf"(?is)^ *(?:(?:{_WEEKDAYS}), )?(\d\d?) (?:{_MONTHS}) ({_YEAR}) ({_CLOCK})(?: .*)?\z"
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: str) -> Column:
     """The time as written in ISO, month-first or mail form; null for anything else.
 
     Weekdays and zones are ignored, because behaviour is judged by the clock on the user's wall.
     Each form is rewritten as ISO text, so that one cast rejects the impossible dates.
     """
-    month_name = F.lower(F.regexp_extract(text, r"\d ([A-Za-z]{3}) ", 1))
-    month = F.array_position(F.split(F.lit(_MONTHS), r"\|"), month_name).cast("string")
-    iso_text = (
-        F.when(text.rlike(_ISO), F.regexp_replace(text, _ISO, "$1 $2"))
-        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4"))
-        .when(text.rlike(_MAIL), F.replace(F.regexp_replace(text, _MAIL, "$2-M-$1 $3"), F.lit("M"), month))
+    month_name = rf"lower(regexp_extract({text}, r'\d ([A-Za-z]+) '))"
+    month = f"string(array_position(array{sql_list(_MONTHS.split('|'))}, {month_name}))"
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {text} RLIKE r'{_ISO}' THEN regexp_replace({text}, r'{_ISO}', '$1 $2')
+            WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2 $4')
+            WHEN {text} RLIKE r'{_MAIL}' THEN replace(regexp_replace({text}, r'{_MAIL}', '$2-M-$1 $3'), 'M', {month})
+        END AS timestamp_ntz)"""
     )
-    return iso_text.try_cast("timestamp_ntz")
 
 
-def week_start(time: Column) -> Column:
+def week_start(time: str = "event_time") -> Column:
     """The Monday on or before ``time``."""
-    return F.trunc(time.cast("date"), "week")
+    return F.expr(f"trunc(date({time}), 'week')")
 
 
-def off_hours(time: Column, hours: tuple[int, int]) -> Column:
+def off_hours(hours: tuple[int, int], time: str = "event_time") -> Column:
     """Whether the hour lies outside ``hours`` (first, last). Weekends are not special."""
-    return ~F.hour(time).between(*hours)
+    return F.expr(f"hour({time}) NOT BETWEEN {hours[0]} AND {hours[1]}")
 
 
-def entity_key(user: Column | str = "user_name", week: Column | str = "week_start") -> Column:
+def entity_key(user: str = "user_name", week: str = "week_start") -> Column:
     """``USER|YYYY-MM-DD``, the name of a user-week and the only link between sources."""
-    return F.concat(user, F.lit("|"), week)
+    return F.expr(f"concat({user}, '|', string({week}))")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from weekwatch.catalog import FEATURES
 from weekwatch.functions.literals import per_source
 from weekwatch.models import network
-from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix
+from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, numbered_groups
 from weekwatch.operators.splitting import SplitSizes
 from weekwatch.session import small_table
 from weekwatch.storage.workspace import checkpoint
@@ -165,12 +165,8 @@ def train_autoencoders(
     shard_counts = {source: math.ceil(size.train / shard_rows) for source, size in sizes.items()}
     most_shards = max(shard_counts.values())
     shard = per_source({source: f"pmod(xxhash64(entity_key), {count})" for source, count in shard_counts.items()})
-    shards = (
-        vectors.where("split != 'test'")
-        .select("source", shard.alias("shard"), "entity_key", "split", "z")
-        .groupBy("source", "shard")
-        .applyInArrow(_pack_shard, _SHARDS)
-    )
+    rows = vectors.where("split != 'test'").select("source", shard.alias("shard"), "entity_key", "split", "z")
+    shards = numbered_groups(rows, "shard", shard_counts).applyInArrow(_pack_shard, _SHARDS)
     if most_shards > 1:
         shards = checkpoint(shards)
 

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwatch.functions.literals import per_source
-from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, uniform_hash
+from weekwatch.functions.literals import source_constant
+from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, numbered_groups, uniform_hash
 from weekwatch.operators.splitting import SplitSizes
 
 TREE_SCHEMA = "source string, tree int, sizes array<int>, features array<int>, cuts array<double>"
@@ -117,17 +117,15 @@ def grow_forests(
     # Ten standard deviations of slack make a pool that falls short a practical impossibility.
     needed = _TREES_PER_GROVE * settings.sample_size
     pool_rows = needed + 10 * math.sqrt(needed) + 100
-    rate = per_source({source: f"{pool_rows / max(rows, 1)!r}D" for source, rows in train_rows.items()})
+    rate = source_constant({source: pool_rows / max(rows, 1) for source, rows in train_rows.items()})
     groves = math.ceil(settings.trees / _TREES_PER_GROVE)
-    return (
+    pools = (
         vectors.where("split = 'train'")
         .selectExpr("source", "entity_key", "z", f"explode(sequence(0, {groves - 1})) AS grove")
-        .withColumn("draw", uniform_hash(F.lit(settings.seed), "grove", "entity_key"))
+        .withColumn("draw", uniform_hash(settings.seed, "grove"))
         .where(F.col("draw") < rate)
-        .repartition(groves * len(sizes), "source", "grove")
-        .groupBy("source", "grove")
-        .applyInArrow(grow_grove, TREE_SCHEMA)
     )
+    return numbered_groups(pools, "grove", dict.fromkeys(sizes, groves)).applyInArrow(grow_grove, TREE_SCHEMA)
 
 
 def load_forests(trees: DataFrame) -> dict[str, Forest]:
@@ -141,7 +139,7 @@ def with_isolation(vectors: DataFrame, forests: Mapping[str, Forest]) -> DataFra
     """Add ``mean_path`` and ``iso_raw``, which lies between -0.5 and 0.5 and is higher for stranger rows."""
     mean_path = apply_per_source(lambda source, rows: pa.array(mean_path_lengths(forests[source], rows)), "double")
     typical = {source: float(expected_depth(forest.sizes[0, 0])) or 1.0 for source, forest in forests.items()}
-    iso_raw = per_source({source: f"power(2, -mean_path / {depth!r}D) - 0.5D" for source, depth in typical.items()})
+    iso_raw = F.power(2.0, -F.col("mean_path") / source_constant(typical)) - 0.5
     return vectors.withColumn("mean_path", mean_path).withColumn("iso_raw", iso_raw)
 
 

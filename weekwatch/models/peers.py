@@ -69,14 +69,13 @@ def _propose_centers(vectors: DataFrame, settings: PeerSettings) -> list[np.ndar
     spread = vectors.withColumn("spread", F.expr(f"bigint(aggregate(z, 0D, (s, v) -> s + v * v) / {_UNIT!r}D)"))
     rows, total = spread.selectExpr("greatest(count(*), 1)", "greatest(sum(spread), 1)").collect()[0]
     chance = F.expr(f"least(1D, {settings.coreset_rows / 2}D * (1 / {rows} + spread / {total}))")
-    proposals = (
+    coresets = (
         spread.select("entity_key", "z", chance.alias("chance"))
-        .withColumn("proposal", F.expr(f"explode(sequence(1L, {settings.proposals}))"))
-        .where(uniform_hash(F.lit(settings.seed), "proposal", "entity_key") < F.col("chance"))
-        .repartition(2 * settings.proposals, "proposal")
-        .groupBy("proposal")
-        .applyInArrow(propose, "proposal bigint, centers array<array<double>>")
+        .withColumn("proposal", F.expr(f"explode(sequence(1, {settings.proposals}))"))
+        .where(uniform_hash(settings.seed, "proposal") < F.col("chance"))
+        .repartitionById(settings.proposals, "proposal")
     )
+    proposals = coresets.groupBy("proposal").applyInArrow(propose, "proposal bigint, centers array<array<double>>")
     return [np.array(centers) for _, centers in sorted(proposals.collect())]
 
 

@@ -1,14 +1,18 @@
 """Moving feature vectors between Arrow batches and NumPy inside tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from weekwatch.functions.literals import per_source
+
 _HASH_STEPS = 1 << 53
+_MOST_GROUPS_PER_TASK = 128
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -21,9 +25,22 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def uniform_hash(*columns: Column | str) -> Column:
-    """A number in [0, 1) that stands in for a random draw and is the same on every run and retry."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_HASH_STEPS)) / _HASH_STEPS
+def uniform_hash(seed: int, draw: str) -> Column:
+    """A number in [0, 1) per ``entity_key`` and ``draw`` that looks random but is the same on every retry."""
+    return F.expr(f"pmod(xxhash64({seed}, {draw}, entity_key), {_HASH_STEPS}) / {_HASH_STEPS}")
+
+
+def numbered_groups(rows: DataFrame, part: str, parts: Mapping[str, int]) -> GroupedData:
+    """``rows`` grouped by ``source`` and ``part``, which counts from 0 up to that source's ``parts``.
+
+    The groups are small but slow to process, so they are dealt evenly to the cores instead of being
+    hashed, and merged into fewer tasks, by their size.
+    """
+    firsts = dict(zip(parts, accumulate(parts.values(), initial=0), strict=False))
+    total = sum(parts.values())
+    tasks = min(total, max(rows.sparkSession.sparkContext.defaultParallelism, total // _MOST_GROUPS_PER_TASK))
+    numbered = rows.withColumn("group", per_source({source: f"int({first} + {part})" for source, first in firsts.items()}))
+    return numbered.repartitionById(tasks, "group").groupBy("group")
 
 
 def apply_per_source(compute: Callable[[str, np.ndarray], pa.Array], return_type: str) -> Column:

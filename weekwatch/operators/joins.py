@@ -11,16 +11,18 @@ _MOST_HOT_KEYS = 10_000
 _MOST_LANES = 16_384
 
 
-def skew_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, with ``table``, which has few rows per key.
 
-    ``table`` is counted first, so pass a stored one. Up to ``BROADCAST_ROWS`` it is broadcast.
-    Beyond that both sides are shuffled: the rows of each hot key are dealt into lanes of about
-    ``LANE_ROWS``, and only that key's ``table`` rows are copied to every lane. ``how`` may be any
-    join type that does not preserve unmatched ``table`` rows.
+    ``table`` is counted first, unless ``table_rows`` gives its count, so pass a stored one. Up to
+    ``BROADCAST_ROWS`` it is broadcast. Beyond that both sides are shuffled: the rows of each hot key
+    are dealt into lanes of about ``LANE_ROWS``, and only that key's ``table`` rows are copied to
+    every lane. ``how`` may be any join type that does not preserve unmatched ``table`` rows.
     """
     on = list(on)
-    if table.count() <= BROADCAST_ROWS:
+    if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
 
     # A key that misses this list holds under 1/10,000 of the rows and simply stays in one lane.

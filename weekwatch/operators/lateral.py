@@ -76,9 +76,11 @@ def _trace_by_joins(moves: DataFrame) -> DataFrame:
         "reached",
     )
     for hop in count(1):
+        if not (frontier_rows := frontier.count()):
+            return reached.where("hops > 0").drop("improved")
         departures = frontier.selectExpr(*USER_WEEK, "host AS src_host", "origin", "first_reached AS since")
         arrivals = (
-            skew_safe_join(moves, departures, [*USER_WEEK, "src_host"])
+            skew_safe_join(moves, departures, [*USER_WEEK, "src_host"], table_rows=frontier_rows)
             .where("event_time > since")
             .selectExpr(*USER_WEEK, "dst_host AS host", "origin", f"{hop} AS hops", "event_time AS first_reached")
         )
@@ -93,8 +95,6 @@ def _trace_by_joins(moves: DataFrame) -> DataFrame:
         )
         reached = materialize(merged, "reached")
         frontier = reached.where("improved")
-        if frontier.isEmpty():
-            return reached.where("hops > 0").drop("improved")
 
 
 def lateral_reach(auth_events: DataFrame, auth_profile: DataFrame, suspicious: str = _HOST_SPRAWL) -> DataFrame:

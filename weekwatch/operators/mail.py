@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekwatch.catalog import FIRM_DOMAIN, USER_WEEK
 from weekwatch.functions.literals import constant
-from weekwatch.functions.text import WORD_CHARACTER, body_length
+from weekwatch.functions.text import WHOLE_WORD, WORD_CHARACTER, body_length
 from weekwatch.operators.joins import skew_safe_join
 from weekwatch.sources.events import with_user_week
 from weekwatch.storage.workspace import materialize
@@ -24,7 +24,7 @@ def recipients_weekly(events: DataFrame, firm_domain: str = FIRM_DOMAIN) -> Data
     """
     inside = f"@{firm_domain.lower()}"
     addresses = F.array_remove(F.split(F.trim(F.lower("recipients")), " *[,;] *"), "")
-    messages = with_user_week(events).select(*USER_WEEK, addresses.alias("addresses"), body_length("body").alias("chars"))
+    messages = with_user_week(events).select(*USER_WEEK, addresses.alias("addresses"), body_length().alias("chars"))
     return (
         messages.withColumn("goes_outside", F.exists("addresses", lambda address: ~address.endswith(inside)))
         .selectExpr(*USER_WEEK, "chars", "goes_outside", "posexplode_outer(addresses) AS (nth, address)")
@@ -46,7 +46,7 @@ def recipients_weekly(events: DataFrame, firm_domain: str = FIRM_DOMAIN) -> Data
 def _terms(watch_words: DataFrame) -> DataFrame:
     """One row per distinct lower-cased word, with its whole-word pattern and its topics."""
     literal = F.regexp_replace("word", r"\p{Punct}", r"\\$0")
-    pattern = F.format_string(f"%1$s(?!{WORD_CHARACTER})(?<!{WORD_CHARACTER}{{1,2}}%1$s)", literal)
+    pattern = F.format_string(WHOLE_WORD, literal, literal)
     return (
         watch_words.where("topic IS NOT NULL AND word != ''")
         .groupBy(F.lower("word").alias("word"))

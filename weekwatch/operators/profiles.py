@@ -24,21 +24,20 @@ from weekwatch.catalog import (
     complete_sources,
     feature_type,
 )
-from weekwatch.functions.literals import per_source
-from weekwatch.functions.text import as_flag, body_length, is_one_of, keyword_hit
+from weekwatch.functions.literals import per_source, sql_list
+from weekwatch.functions.text import body_length, keyword_hit
 from weekwatch.functions.times import entity_key, off_hours
-from weekwatch.session import union_all
+from weekwatch.session import for_each, union_all
 from weekwatch.sources.events import log_events, with_user_week
 
-# Tallies that hold a name to be counted once; all others hold an amount to be summed.
+# Tallies that hold a name to be counted once, and those that hold an amount to be summed.
 NAME_TALLIES = ("pcs", "src_hosts", "dst_hosts")
-
-TALLY_SCHEMA = """user_name string, week_start date,
-    logon_rows bigint, logons bigint, logoffs bigint, pcs string, unnamed_pcs bigint, offhour_logons bigint,
-    file_ops bigint, file_writes bigint, bytes_total bigint, usb_events bigint, usb_mounts bigint,
-    auth_events bigint, auth_success bigint, src_hosts string, unnamed_src_hosts bigint,
-    dst_hosts string, unnamed_dst_hosts bigint, night_auth bigint,
-    messages bigint, emails bigint, body_chars bigint, kw_hits bigint"""
+AMOUNT_TALLIES = (
+    *("logon_rows", "logons", "logoffs", "unnamed_pcs", "offhour_logons"),
+    *("file_ops", "file_writes", "bytes_total", "usb_events", "usb_mounts"),
+    *("auth_events", "auth_success", "unnamed_src_hosts", "unnamed_dst_hosts", "night_auth"),
+    *("messages", "emails", "body_chars", "kw_hits"),
+)
 
 # A source knows a user-week if this total is not null. File and drive events alone do not count.
 _PRESENCE = {"host": "logon_rows", "auth": "auth_events", "mail": "messages"}
@@ -54,55 +53,59 @@ _DERIVED_FEATURES = {
 }
 
 
-def _lacks(field: str) -> Column:
-    return F.array_contains("missing_fields", field)
+def _count(condition: str) -> Column:
+    return F.expr(f"IF({condition}, 1, 0)")
+
+
+def _lacks(field: str) -> str:
+    return f"array_contains(missing_fields, '{field}')"
 
 
 def _logon_tallies(words: Vocabulary) -> dict[str, Column]:
     return {
         "logon_rows": F.lit(1),
-        "logons": as_flag(_lacks("activity") | is_one_of("activity", words.logon)),
-        "logoffs": as_flag(is_one_of("activity", words.logoff)),
-        "pcs": F.col("pc"),
-        "unnamed_pcs": as_flag(_lacks("pc")),
-        "offhour_logons": as_flag(off_hours(F.col("event_time"), OFFICE_HOURS)),
+        "logons": _count(f"{_lacks('activity')} OR lower(activity) IN {sql_list(words.logon)}"),
+        "logoffs": _count(f"lower(activity) IN {sql_list(words.logoff)}"),
+        "pcs": F.expr("pc"),
+        "unnamed_pcs": _count(_lacks("pc")),
+        "offhour_logons": off_hours(OFFICE_HOURS).cast("int"),
     }
 
 
 def _file_tallies(words: Vocabulary) -> dict[str, Column]:
-    operations = as_flag(_lacks("operation") | F.isnotnull("activity"))
+    is_operation = f"{_lacks('operation')} OR activity IS NOT NULL"
     return {
-        "file_ops": operations,
-        "file_writes": as_flag(is_one_of("activity", words.write)),
-        "bytes_total": F.when(_lacks("bytes"), operations).otherwise(F.col("bytes")),
+        "file_ops": _count(is_operation),
+        "file_writes": _count(f"lower(activity) IN {sql_list(words.write)}"),
+        "bytes_total": F.expr(f"IF({_lacks('bytes')}, bigint({is_operation}), bytes)"),
     }
 
 
 def _device_tallies(words: Vocabulary) -> dict[str, Column]:
     return {
-        "usb_events": as_flag(_lacks("action") | F.isnotnull("activity")),
-        "usb_mounts": as_flag(is_one_of("activity", words.mount)),
+        "usb_events": _count(f"{_lacks('action')} OR activity IS NOT NULL"),
+        "usb_mounts": _count(f"lower(activity) IN {sql_list(words.mount)}"),
     }
 
 
 def _auth_tallies(_: Vocabulary) -> dict[str, Column]:
     return {
-        "auth_events": as_flag(F.isnotnull("success")),
-        "auth_success": F.col("success"),
-        "src_hosts": F.col("src_host"),
-        "unnamed_src_hosts": as_flag(_lacks("src_host")),
-        "dst_hosts": F.col("dst_host"),
-        "unnamed_dst_hosts": as_flag(_lacks("dst_host")),
-        "night_auth": as_flag(off_hours(F.col("event_time"), AUTH_DAY_HOURS)),
+        "auth_events": _count("success IS NOT NULL"),
+        "auth_success": F.expr("success"),
+        "src_hosts": F.expr("src_host"),
+        "unnamed_src_hosts": _count(_lacks("src_host")),
+        "dst_hosts": F.expr("dst_host"),
+        "unnamed_dst_hosts": _count(_lacks("dst_host")),
+        "night_auth": off_hours(AUTH_DAY_HOURS).cast("int"),
     }
 
 
 def _mail_tallies(words: Vocabulary) -> dict[str, Column]:
     return {
         "messages": F.lit(1),
-        "emails": as_flag(_lacks("subject") | F.isnotnull("subject")),
-        "body_chars": body_length("body"),
-        "kw_hits": keyword_hit("body", words.keywords),
+        "emails": _count(f"{_lacks('subject')} OR subject IS NOT NULL"),
+        "body_chars": body_length(),
+        "kw_hits": keyword_hit(words.keywords),
     }
 
 
@@ -118,14 +121,13 @@ _TALLIES = {
 def event_tallies(
     events: DataFrame, log_names: Sequence[str], words: Vocabulary = Vocabulary(), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """What each event of the named logs contributes to its user-week."""
-    columns = []
-    for log_name in log_names:
-        for name, tally in _TALLIES[log_name](words).items():
-            own = tally if len(log_names) == 1 else F.when(F.expr(f"log_name = '{log_name}'"), tally)
-            columns.append(own.alias(name))
-    chosen = events.where(f"log_name IN ({', '.join(map(repr, log_names))})")
-    return with_user_week(chosen).select(*USER_WEEK, *keep, *columns)
+    """What each event contributes to its user-week. The events must all belong to the named logs."""
+    tallies = {
+        name: tally if len(log_names) == 1 else F.when(F.expr(f"log_name = '{log_name}'"), tally)
+        for log_name in log_names
+        for name, tally in _TALLIES[log_name](words).items()
+    }
+    return with_user_week(events, tallies).selectExpr(*USER_WEEK, *keep, *tallies)
 
 
 def log_tallies(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:
@@ -139,10 +141,26 @@ def tally_columns(tallies: DataFrame) -> tuple[list[str], list[str]]:
     return [c for c in columns if c not in NAME_TALLIES], [c for c in columns if c in NAME_TALLIES]
 
 
+def summed(rows: DataFrame, keys: Sequence[str], amounts: Iterable[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
+
+
+def name_sightings(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The values of the columns ``names`` in long form: ``keys``, ``tally`` and ``name``."""
+    pairs = ", ".join(f"'{name}', {name}" for name in names)
+    named = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in names))
+    return named.selectExpr(*keys, f"stack({len(names)}, {pairs}) AS (tally, name)").where("name IS NOT NULL")
+
+
+def counted_sightings(first_sightings: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Each first sighting as an amount of one, so that distinct counts can be kept as running sums."""
+    return first_sightings.selectExpr(*keys, *(f"int(tally = '{name}') AS {name}" for name in names))
+
+
 def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """The same tallies in fewer rows, fit for storing and for merging again."""
+    """The same tallies in fewer rows."""
     amounts, names = tally_columns(tallies)
-    return tallies.groupBy(*USER_WEEK, *names).agg(*(F.expr(f"sum({a}) AS {a}") for a in amounts))
+    return summed(tallies, [*USER_WEEK, *names], amounts)
 
 
 def weekly_totals(tallies: DataFrame) -> DataFrame:
@@ -177,7 +195,7 @@ def profile_from_totals(totals: DataFrame, source: str) -> DataFrame:
 
 
 def profile_of_events(events: DataFrame, source: str, words: Vocabulary = Vocabulary()) -> DataFrame:
-    """A source's profile from typed events, which may be a mix of several logs."""
+    """A source's profile from the typed events of its logs."""
     return profile_from_totals(weekly_totals(event_tallies(events, SOURCE_LOGS[source], words)), source)
 
 
@@ -213,7 +231,8 @@ def stack_profiles(profiles: Mapping[str, DataFrame]) -> DataFrame:
 
 def stacked_profiles(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:
     """The stacked profiles of every source whose logs are all at hand."""
-    return stack_profiles({source: profile_of_logs(logs, source, words) for source in complete_sources(logs)})
+    spark = next(iter(logs.values())).sparkSession
+    return stack_profiles(for_each(spark, complete_sources(logs), lambda source: profile_of_logs(logs, source, words)))
 
 
 def combine_profiles(stacked: DataFrame, by: Sequence[str] = (*USER_WEEK, "entity_key")) -> DataFrame:
@@ -230,14 +249,10 @@ def feature_vector() -> Column:
 
 def feature_names() -> Column:
     """The names that go with ``feature_vector``."""
-    return per_source({source: f"array({', '.join(map(repr, names))})" for source, names in FEATURES.items()})
+    return per_source({source: f"array{sql_list(names)}" for source, names in FEATURES.items()})
 
 
 def feature_values(stacked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Stacked profiles in long form: ``source``, ``feature`` and ``value``."""
     pairs = F.arrays_zip(feature_names().alias("feature"), feature_vector().alias("value"))
     return stacked.select("source", *keep, F.inline(pairs))
-
-
-def profile_schema(features: Iterable[str]) -> str:
-    return ", ".join(["user_name string", "week_start date", *(f"{f} {feature_type(f)}" for f in features)])

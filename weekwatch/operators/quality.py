@@ -37,7 +37,7 @@ def event_timeline(logs: Mapping[str, DataFrame]) -> DataFrame:
             entity_key().alias("entity_key"),
             F.expr(f"string({host or 'NULL'}) AS host"),
             F.col(detail).alias("detail"),
-            (off_hours(F.col("event_time"), hours) if hours else F.expr("boolean(NULL)")).alias("off_hours"),
+            (off_hours(hours) if hours else F.expr("boolean(NULL)")).alias("off_hours"),
         )
 
     return union_all(timeline_of(name, rows) for name, rows in logs.items())
@@ -64,7 +64,7 @@ def log_quality_report(logs: Mapping[str, DataFrame]) -> DataFrame:
             f"content_{at}": F.expr(_fingerprint(*column)) for at, column in enumerate(rows.dtypes) if column[0] != "received_at"
         }
         events = log_events(rows.withColumns(content), log_name, ["received_at", *content])
-        is_late = week_start(F.col("received_at")) > week_start(F.col("event_time"))
+        is_late = week_start("received_at") > week_start()
         usable = "user_name IS NOT NULL AND event_time IS NOT NULL"
         return (
             events.groupBy("user_name", "event_time", *content)
@@ -108,7 +108,7 @@ def activity_vocabulary(logs: Mapping[str, DataFrame], words: Vocabulary = Vocab
 
 
 def _user_name(log_name: str) -> Column:
-    return sender_user(F.col("sender")) if log_name == "mail" else F.col("user_name")
+    return sender_user() if log_name == "mail" else F.col("user_name")
 
 
 def user_name_variants(logs: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import FEATURES, SOURCES, source_of
+from weekwatch.functions.literals import source_constant
 from weekwatch.operators.fusion import fused_sources
 from weekwatch.operators.ordering import top_places
-from weekwatch.operators.scoring import source_constant
 from weekwatch.operators.splitting import SplitSizes
 from weekwatch.session import small_table, union_all
 

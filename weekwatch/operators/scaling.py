@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from weekwatch.catalog import FEATURES, FRACTIONAL_FEATURES
 from weekwatch.functions.literals import per_source
-from weekwatch.session import concurrently, small_table
+from weekwatch.session import for_each, small_table
 
 
 @dataclass(frozen=True)
@@ -30,26 +30,27 @@ def _moments(feature: str) -> str:
 
 def _mean_and_deviation(moments: Row) -> tuple[float, float]:
     if moments.least == moments.greatest:
-        return float(moments.least or 0), 0.0
+        return float(moments.least), 0.0
     mean = Fraction(moments.total) / moments.rows
     variance = Fraction(moments.squares or 0) / moments.rows - mean**2
     return float(mean), math.sqrt(variance) if variance > 0 else moments.float_deviation
 
 
 def fit_scaling(stacked: DataFrame, sources: Iterable[str]) -> dict[str, Scaling]:
-    """The statistics of each source's rows in stacked profiles.
+    """The statistics of each source that has rows in the stacked profiles.
 
     The sums are decimal, because floating-point sums change with the order of rows and every score
     would change with them. Only squares too large for a decimal fall back on floating point.
     """
 
-    def fit(source: str) -> Scaling:
-        moments = stacked.where(f"source = '{source}'").selectExpr(*map(_moments, FEATURES[source])).collect()[0]
-        return Scaling(*zip(*map(_mean_and_deviation, moments), strict=True))
+    def measure(source: str) -> Row:
+        return stacked.where(f"source = '{source}'").selectExpr(*map(_moments, FEATURES[source])).collect()[0]
 
-    sources = list(sources)
-    fitted = concurrently(stacked.sparkSession, *(lambda source=source: fit(source) for source in sources))
-    return dict(zip(sources, fitted, strict=True))
+    return {
+        source: Scaling(*zip(*map(_mean_and_deviation, moments), strict=True))
+        for source, moments in for_each(stacked.sparkSession, sources, measure).items()
+        if moments[0].rows
+    }
 
 
 def standardized(scalings: Mapping[str, Scaling]) -> Column:
@@ -59,7 +60,7 @@ def standardized(scalings: Mapping[str, Scaling]) -> Column:
         statistics = zip(FEATURES[source], scaling.means, scaling.deviations, strict=True)
         return f"array({', '.join(f'({name} - {mean!r}D) / {std or 1.0!r}D' for name, mean, std in statistics)})"
 
-    return per_source({source: vector(source, scaling) for source, scaling in scalings.items()})
+    return per_source({source: vector(source, scaling) for source, scaling in scalings.items()}).cast("array<double>")
 
 
 def scaling_table(spark: SparkSession, scalings: Mapping[str, Scaling]) -> DataFrame:

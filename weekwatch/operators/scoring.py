@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.functions.literals import per_source
+from weekwatch.functions.literals import source_constant
 from weekwatch.operators.percentiles import exact_percentiles
 from weekwatch.operators.splitting import FEWEST_ROWS, TooFewRowsError
 from weekwatch.session import small_table
@@ -95,11 +95,6 @@ def calibration_table(spark: SparkSession, calibrations: Mapping[str, Calibratio
     return small_table(spark, rows, "source string, threshold double, iso_low double, iso_high double")
 
 
-def source_constant(values: Mapping[str, float]) -> Column:
-    """The number that belongs to the row's ``source``."""
-    return per_source({source: f"{float(value)!r}D" for source, value in values.items()})
-
-
 def with_flag(scores: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     """Add ``threshold``, and ``ae_flag``: 1 where the error is strictly above it."""
     with_threshold = scores.withColumn("threshold", source_constant(thresholds))

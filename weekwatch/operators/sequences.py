@@ -35,7 +35,7 @@ def logon_sessions(logons: DataFrame, words: Vocabulary = Vocabulary()) -> DataF
             F.expr("event_time AS logon_time"),
             F.expr("IF(following.is_logoff, following.event_time, NULL) AS logoff_time"),
             F.expr("bigint(logoff_time - event_time) AS seconds"),
-            off_hours(F.col("event_time"), OFFICE_HOURS).alias("off_hours"),
+            off_hours(OFFICE_HOURS).alias("off_hours"),
         )
     )
 

@@ -1,8 +1,9 @@
 """A stored table of combined weekly profiles that is kept current delivery by delivery.
 
-Finished features cannot be added up: distinct counts and means need what they were made from. So
-each delivery's merged tallies are kept, and the user-weeks that a delivery touches are recomputed
-from all their tallies and upserted. Earlier logs are never read again.
+Rates, means and distinct counts cannot be added up. So the table holds the totals that they are
+made from, and a second table remembers which hosts each user-week has already counted. A delivery
+adds its sums and its first sightings to the user-weeks that it touches; earlier logs are never
+read again, and neither are the stored rows of other weeks.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,60 +14,73 @@ from pyspark.sql import functions as F
 from weekwatch.catalog import ALL_FEATURES, USER_WEEK, Vocabulary
 from weekwatch.functions.times import entity_key
 from weekwatch.operators.profiles import (
-    TALLY_SCHEMA,
+    AMOUNT_TALLIES,
+    NAME_TALLIES,
     combined_from_totals,
+    counted_sightings,
     log_tallies,
-    merge_tallies,
-    profile_schema,
-    weekly_totals,
+    name_sightings,
+    summed,
+    tally_columns,
 )
-from weekwatch.session import small_table, union_all
+from weekwatch.session import for_each, union_all
 from weekwatch.storage.files import child
 from weekwatch.storage.tables import BatchTable, KeyedTable
+from weekwatch.storage.workspace import materialize
+
+_TALLIES = (*AMOUNT_TALLIES, *NAME_TALLIES)
+_KEY_SCHEMA = "user_name string, week_start date"
 
 
 class ProfileStore:
     def __init__(self, spark: SparkSession, folder: str, words: Vocabulary = Vocabulary()):
+        totals_schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in _TALLIES)])
         self._spark = spark
         self._words = words
-        self._tallies = BatchTable(spark, child(folder, "tallies"), TALLY_SCHEMA)
-        self._profiles = KeyedTable(spark, child(folder, "profiles"), profile_schema(ALL_FEATURES), USER_WEEK)
+        self._totals = KeyedTable(spark, child(folder, "profiles"), totals_schema, USER_WEEK)
+        self._seen = BatchTable(spark, child(folder, "hosts_seen"), f"{_KEY_SCHEMA}, tally string, name string")
 
     def applied_deliveries(self) -> list[str]:
-        return self._profiles.labels()
+        return self._totals.labels()
 
     def apply(self, delivery: str, logs: Mapping[str, DataFrame]) -> bool:
-        """Merge a named delivery of any of the logs. Returns False if it was applied before.
+        """Merge a named delivery of one or more of the logs. Returns False if it was applied before.
 
-        Both writes are labelled with the delivery, so a run that stopped between them resumes at the
-        second, and the delivery counts as applied only once that one is committed.
+        The upsert comes last and is what makes a delivery count, so one that was cut short is
+        simply applied again.
         """
         applied = self.applied_deliveries()
         if delivery in applied:
             return False
-        tallies = [merge_tallies(log_tallies({name: rows}, self._words)) for name, rows in logs.items()]
-        self._tallies.append(union_all([small_table(self._spark, [], TALLY_SCHEMA), *tallies]), delivery)
+        tallies = for_each(self._spark, logs, lambda name: log_tallies({name: logs[name]}, self._words))
+        tallies = union_all(tallies.values())
+        amounts, names = tally_columns(tallies)
+        added = materialize(summed(tallies, USER_WEEK, amounts), "delivery")
+        parts = [added.withColumn("delivered", F.lit(1))]
+
+        weeks = [row.week_start for row in added.select("week_start").distinct().collect()] if applied else []
+        in_those_weeks = F.col("week_start").isin(weeks)
+        if names:
+            # Sightings are labelled with their turn, so those left by an interrupted delivery never count.
+            *earlier, own = (f"{turn}.{label}" for turn, label in enumerate([*applied, delivery]))
+            sightings = name_sightings(tallies, USER_WEEK, names).distinct()
+            self._seen.append(sightings.join(self._seen.read(earlier).where(in_those_weeks), sightings.columns, "left_anti"), own)
+            parts.append(counted_sightings(self._seen.read([own]), USER_WEEK, names))
 
-        batches = {batch.label: batch for batch in self._tallies.batches()}
-        weeks = [row.week_start for row in self._tallies.scan([batches[delivery]]).select("week_start").distinct().collect()]
-        of_those_weeks = (
-            self._tallies.scan([batches[label] for label in (*applied, delivery)])
-            .where(F.col("week_start").isin(weeks))
-            .withColumn("delivered_now", F.lit(batches[delivery].path).endswith(F.col("batch")).cast("int"))
-            .drop("batch")
-        )
-        changed = weekly_totals(of_those_weeks).where("delivered_now > 0")
-        return self._profiles.upsert(combined_from_totals(changed), delivery)
+        parts.append(self._totals.read().where(in_those_weeks))
+        changed = summed(union_all(parts), USER_WEEK, [*_TALLIES, "delivered"]).where("delivered = 1")
+        return self._totals.upsert(changed, delivery)
 
     def read(self) -> DataFrame:
-        return self._profiles.read().select(*USER_WEEK, entity_key().alias("entity_key"), *ALL_FEATURES)
+        """The combined profile of all deliveries so far."""
+        combined = combined_from_totals(self._totals.read())
+        return combined.select(*USER_WEEK, entity_key().alias("entity_key"), *ALL_FEATURES)
 
 
 def monthly_deliveries(logs: Mapping[str, DataFrame]) -> Iterator[tuple[str, dict[str, DataFrame]]]:
     """Collected logs as deliveries named YYYY-MM, one per calendar month of ``received_at``, in order."""
-    month = F.expr("trunc(date(received_at), 'month') AS month")
-    months = union_all(rows.select(month) for rows in logs.values()).distinct()
-    for (first_day,) in sorted(months.collect()):
+    months = union_all(rows.selectExpr("trunc(date(received_at), 'month') AS month") for rows in logs.values())
+    for (first_day,) in sorted(months.distinct().collect()):
         start = f"TIMESTAMP_NTZ '{first_day}'"
         received = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
         yield f"{first_day:%Y-%m}", {name: rows.where(received) for name, rows in logs.items()}

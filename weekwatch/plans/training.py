@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import ALL_FEATURES, Vocabulary
+from weekwatch.functions.literals import sql_list
 from weekwatch.models.autoencoder import (
     Autoencoder,
     AutoencoderSettings,
@@ -118,8 +119,8 @@ def error_attribution(reconstructions: DataFrame) -> DataFrame:
 
 def forest_scores(features: Features, settings: Settings = Settings()) -> DataFrame:
     """The test rows' mean_path, iso_raw, and iso: iso_raw scaled over the source's test rows."""
-    forests = fit_forests(features.require_enough_rows(), settings)
-    scored = with_isolation(features.vectors.where("split = 'test'"), forests)
+    forests = fit_forests(features, settings)
+    scored = with_isolation(features.vectors.where(f"split = 'test' AND source IN {sql_list(forests)}"), forests)
     scored = materialize(scored.select("source", "entity_key", "mean_path", "iso_raw"), "forest-scores")
     ranges = scored.groupBy("source").agg(F.min("iso_raw").alias("low"), F.max("iso_raw").alias("high"))
     iso = scaled(F.col("iso_raw"), F.col("low"), F.col("high"))

@@ -14,17 +14,17 @@ from weekwatch.storage.workspace import fresh_folder
 def parse_mail_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's date text with its wall-clock time and week; both are null for junk."""
     dates = read_table(spark, data_dir, "mail_log").select("event_id", "date_text")
-    times = dates.withColumn("event_time", parse_event_time(F.col("date_text")))
-    return times.withColumn("week_start", week_start(F.col("event_time")))
+    times = dates.withColumn("event_time", parse_event_time("date_text"))
+    return times.withColumn("week_start", week_start())
 
 
 def mail_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message: who sent it, how long it is, and whether it holds a word of discontent."""
     return read_table(spark, data_dir, "mail_log").select(
         "event_id",
-        sender_user(F.col("sender")).alias("user_name"),
-        body_length("body").alias("body_len"),
-        keyword_hit("body", Vocabulary().keywords).alias("kw_hit"),
+        sender_user().alias("user_name"),
+        body_length().alias("body_len"),
+        keyword_hit(Vocabulary().keywords).alias("kw_hit"),
     )
 
 

@@ -10,7 +10,7 @@ from weekwatch.models.detector import ModelStore
 from weekwatch.plans.features import stored_profiles
 from weekwatch.plans.routine import train_on_history
 from weekwatch.queries.jobs import FIRST_NEW_WEEK
-from weekwatch.session import concurrently
+from weekwatch.session import for_each
 from weekwatch.sources.tables import read_logs
 from weekwatch.storage.workspace import fresh_folder
 from weekwatch.streaming import ingest, jobs
@@ -27,10 +27,10 @@ def _backfill(
 
 def stream_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host profile, kept current from three streamed logs."""
-    tables = [f"{name}_log" for name in SOURCE_LOGS["host"]]
-    streams = concurrently(spark, *(lambda table=table: replay(spark, data_dir, table) for table in tables))
-    by_log = dict(zip(SOURCE_LOGS["host"], streams, strict=True))
-    return jobs.host_profile(by_log, fresh_folder(spark, "stream"), replay_settings(spark, data_dir, tables)).finish()
+    tables = {name: f"{name}_log" for name in SOURCE_LOGS["host"]}
+    streams = for_each(spark, tables, lambda name: replay(spark, data_dir, tables[name]))
+    settings = replay_settings(spark, data_dir, tables.values())
+    return jobs.host_profile(streams, fresh_folder(spark, "stream"), settings).finish()
 
 
 def stream_mail_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import Any
+from functools import partial, reduce
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,14 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
+_LEAST_BYTES_PER_TASK = 256 << 10
+_MOST_BYTES_PER_TASK = 8 << 20
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
+    """``action(name)`` for every name, run side by side."""
+    names = list(names)
+    return dict(zip(names, concurrently(spark, *(partial(action, name) for name in names)), strict=True))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of local rows, such as fitted parameters, that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)
@@ -26,6 +37,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a few modest files out to all cores, ahead of work that costs far more than the shuffle.
+
+    Such files have too few row groups to occupy the cores. A large table has plenty and is left alone.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size > cores * _MOST_BYTES_PER_TASK or tasks < 2 or tasks < 2 * len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

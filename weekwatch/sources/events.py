@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import EVENT_TYPES, LOGS, Log
-from weekwatch.functions.literals import evaluated_once
-from weekwatch.functions.text import auth_succeeded, sender_user, truth_value, whole_number
+from weekwatch.functions.literals import evaluated_once, sql_text
+from weekwatch.functions.text import auth_outcome, sender_user, whole_number
 from weekwatch.functions.times import parse_event_time, week_start
-from weekwatch.session import union_all
 
 # Column names of the collector's tables, accepted beside the headers of the exports.
 _COLLECTOR_NAMES = {"user_name": ("user_name",), "event_time": ("event_time", "date_text")}
@@ -24,15 +23,6 @@ class LogSchemaError(ValueError):
     """A log has no column for the user or none for the time."""
 
 
-def auth_outcome(success: Column, status: Column) -> Column:
-    """1 or 0 from the ``success`` field, else from ``status``; a log with neither holds successes."""
-    return (
-        F.when(F.expr("NOT array_contains(missing_fields, 'success')"), truth_value(success))
-        .when(F.expr("NOT array_contains(missing_fields, 'status')"), auth_succeeded(status))
-        .otherwise(1)
-    )
-
-
 def resolve_columns(log: Log, columns: Sequence[str]) -> dict[str, str]:
     """For each field of ``log`` that ``columns`` offer, the column that gives it."""
     found = {}
@@ -57,39 +47,33 @@ def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> Data
         return rows
     found = resolve_columns(log, columns)
     missing = sorted(names[0] for field, names in log.optional_fields.items() if field not in found)
-    wanted = {field: found.get(field) for field in log.fields}
-    wanted |= {name: name for name in keep if name not in wanted}
+    missing_fields = f"CAST(array({', '.join(map(sql_text, missing))}) AS array<string>)"
 
     # Columns are addressed by position, because Spark cannot tell 'Date' from 'date'.
-    events = rows.toDF(*(f"c{at}" for at in range(len(columns)))).selectExpr(
-        f"'{log_name}' AS log_name",
-        *(
-            f"c{columns.index(name)} AS `{field}`" if name else f"string(NULL) AS {field}"
-            for field, name in wanted.items()
-        ),
-        f"CAST(array({', '.join(map(repr, missing))}) AS array<string>) AS missing_fields",
-    )
-
-    typed = {}
+    given = {field: f"c{columns.index(found[field])}" if field in found else "NULL" for field in log.fields}
+    derived = {}
     if "user_name" not in found:
-        typed["user_name"] = sender_user(F.col("sender"))
-    if "success" in log.fields:
-        typed["success"] = auth_outcome(F.expr("string(success)"), F.expr("string(status)"))
-    if types.get(found.get("bytes")) == "string":
-        typed["bytes"] = whole_number(F.col("bytes"))
+        derived["user_name"] = sender_user(given["sender"])
     if types[found["event_time"]] == "string":
-        typed["event_time"] = evaluated_once(parse_event_time(F.col("event_time")))
-    for field in log.fields.keys() - typed.keys():
-        typed[field] = F.expr(f"try_cast({field} AS {EVENT_TYPES[field]})")
-    return events.withColumns(typed)
-
+        derived["event_time"] = evaluated_once(parse_event_time(given["event_time"]))
+    if types.get(found.get("bytes")) == "string":
+        derived["bytes"] = whole_number(given["bytes"])
+    if "success" in log.fields:
+        success = given["success"] if types.get(found.get("success")) == "string" else f"int({given['success']})"
+        derived["success"] = auth_outcome(f"string({success})", f"string({given['status']})", missing_fields)
 
-def events_of(logs: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
-    """The events of several logs in one DataFrame."""
-    return union_all(log_events(rows, name, keep) for name, rows in logs.items())
+    return rows.toDF(*(f"c{at}" for at in range(len(columns)))).select(
+        F.expr(f"'{log_name}' AS log_name"),
+        *(
+            derived[field].alias(field) if field in derived else F.expr(f"CAST({column} AS {EVENT_TYPES[field]}) AS {field}")
+            for field, column in given.items()
+        ),
+        F.expr(f"{missing_fields} AS missing_fields"),
+        *(F.expr(f"c{columns.index(name)} AS `{name}`") for name in keep if name not in given),
+    )
 
 
-def with_user_week(events: DataFrame) -> DataFrame:
+def with_user_week(events: DataFrame, more_columns: Mapping[str, Column] | None = None) -> DataFrame:
     """The events that have a user and a time, with their ``week_start``."""
     usable = events.where("user_name IS NOT NULL AND event_time IS NOT NULL")
-    return usable.withColumn("week_start", week_start(F.col("event_time")))
+    return usable.withColumns({"week_start": week_start(), **(more_columns or {})})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import LOGS
-from weekwatch.functions.csv_text import is_null_token
+from weekwatch.functions.csv_text import NULL_TOKENS
 from weekwatch.session import union_all
 from weekwatch.sources.events import log_events
 from weekwatch.sources.tables import read_table, table_path
@@ -66,12 +66,12 @@ def read_csv_log(
     schema = ", ".join(f"{field} string" for field in (*fields, surplus))
     records = spark.read.csv(str(path), schema, header=True, escape='"', multiLine=multi_line).where(F.isnull(surplus))
     chosen = {header: F.col(fields[headers.index(header)]) for header in columns or headers}
-    records = records.select(*(F.when(~is_null_token(field), field).alias(header) for header, field in chosen.items()))
+    records = records.select(*(F.when(~field.isin(*NULL_TOKENS), field).alias(header) for header, field in chosen.items()))
     return records if limit is None else records.limit(limit)
 
 
 def _csv_events(spark: SparkSession, folder: str, log_name: str) -> DataFrame | None:
-    routed = _listing(spark, folder).where(route(F.col("file_name")) == log_name)
+    routed = _listing(spark, folder).where(route() == log_name)
     paths = [row.path for row in routed.select("path").take(MOST_SEPARATE_SCANS + 1)]
     if len(paths) > MOST_SEPARATE_SCANS:
         loose = upload_files(folder_uploads(spark, folder)).where("kind = 'csv'")

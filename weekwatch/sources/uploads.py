@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import EVENT_TYPES, LOGS
-from weekwatch.functions.csv_text import csv_fields, csv_lines, first_line, is_null_token, unquote
+from weekwatch.functions.csv_text import csv_fields, csv_lines, field_value, first_line, header_names
 from weekwatch.functions.literals import constant, evaluated_once
-from weekwatch.functions.text import sender_user, whole_number
+from weekwatch.functions.text import auth_outcome, sender_user, whole_number
 from weekwatch.functions.times import parse_event_time
-from weekwatch.session import union_all
+from weekwatch.session import spread_if_small, union_all
 from weekwatch.sources.bundles import PIECE_BYTES, unpack
-from weekwatch.sources.events import auth_outcome
 
-_SLOT = {column: slot for slot, column in enumerate(EVENT_TYPES)}
+# A log's fields are handled by their place in the catalog; the user comes first and the time second.
+_SLOTS = {name: {column: slot for slot, column in enumerate(log.fields)} for name, log in LOGS.items()}
+_MOST_SLOTS = max(map(len, _SLOTS.values()))
 _FILE_COLUMNS = ["kind", "upload_id", "file_name", "log_name"]
 _TYPICAL_COMPRESSION = 4
 
@@ -37,10 +38,10 @@ class Uploads(NamedTuple):
     linked: DataFrame | None = None
 
 
-def route(file_name: Column) -> Column:
+def route(file_name: str = "file_name") -> Column:
     """The log that a file belongs to by the ending of its lower-cased name, or null."""
-    name = F.lower(file_name)
-    return F.coalesce(*(F.when(name.endswith(log.file_suffix), log.name) for log in LOGS.values()))
+    cases = (f"WHEN endswith(lower({file_name}), '{log.file_suffix}') THEN '{log.name}'" for log in LOGS.values())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -54,7 +55,7 @@ def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         is_large = F.length("content") > piece_bytes
         large.append(loose.where(is_large))
         parts.append(
-            loose.where(~is_large).selectExpr(
+            spread_if_small(loose.where(~is_large)).selectExpr(
                 "*",
                 "0 AS member",
                 "0 AS piece",
@@ -66,35 +67,37 @@ def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         bundles = uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content")
         is_large = F.length("content") > piece_bytes // _TYPICAL_COMPRESSION
         large.append(bundles.where(is_large))
-        parts.append(unpack(bundles.where(~is_large), piece_bytes))
+        parts.append(unpack(spread_if_small(bundles.where(~is_large)), piece_bytes))
     if uploads.linked is not None:
         large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
     parts.append(unpack(union_all(large), piece_bytes).repartition("upload_id", "member", "piece"))
-    is_file = F.expr("defect IS DISTINCT FROM 'damaged'")
-    return union_all(parts).withColumn("log_name", F.when(is_file, route(F.col("file_name"))))
+    return union_all(parts).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
+
+
+def _picked(column: str, slots: str) -> str:
+    """SQL for the element of the array ``slots`` that holds ``column`` in the row's log."""
+    cases = (f"WHEN '{name}' THEN get({slots}, {own[column]})" for name, own in _SLOTS.items() if column in own)
+    return f"CASE log_name {' '.join(cases)} END"
 
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Resolve each file's header against its log and give a ``verdict``.
 
     Adds ``user_column``, ``time_column``, ``missing_fields``, the header's ``width`` and the
-    ``positions`` of the event columns in it. The verdict is the first that applies of 'damaged',
+    ``positions`` of the log's fields in it. The verdict is the first that applies of 'damaged',
     'unrouted', 'not_utf8', 'no_time', 'no_user' and 'accepted'.
     """
-    spellings = {name: [log.fields.get(column, ()) for column in _SLOT] for name, log in LOGS.items()}
-    optional = {name: [log.optional_fields.get(c, [None])[0] for c in _SLOT] for name, log in LOGS.items()}
-    log_name = F.col("log_name")
+    fields = {
+        name: [{"names": names, "optional": column in log.optional_fields} for column, names in log.fields.items()]
+        for name, log in LOGS.items()
+    }
+    fields_by_log = constant(fields, "map<string,array<struct<names:array<string>,optional:boolean>>>")
+    text = "IF(defect IS NULL, string(nvl2(header, concat(header, content), content)), NULL)"
     return (
-        files.withColumn("text", F.expr("string(IF(header IS NULL, content, concat(header, content)))"))
-        .withColumn("header_line", first_line(F.col("text")))
-        .withColumns(
-            {
-                "headers": F.transform(csv_fields(F.col("header_line")), unquote),
-                "spellings": F.try_element_at(constant(spellings, "map<string,array<array<string>>>"), log_name),
-                "optional": F.try_element_at(constant(optional, "map<string,array<string>>"), log_name),
-            }
-        )
-        .withColumn("chosen", F.expr("transform(spellings, s -> get(filter(s, h -> array_contains(headers, h)), 0))"))
+        files.withColumns({"text": F.expr(text), "header_line": first_line(text)})
+        .withColumns({"headers": csv_fields("header_line"), "wanted": F.try_element_at(fields_by_log, "log_name")})
+        .withColumn("headers", header_names("headers"))
+        .withColumn("chosen", F.expr("transform(wanted, w -> get(filter(w.names, n -> array_contains(headers, n)), 0))"))
         .selectExpr(
             *_FILE_COLUMNS,
             "piece",
@@ -102,9 +105,11 @@ def check_headers(files: DataFrame) -> DataFrame:
             "header_line",
             "size(headers) AS width",
             "transform(chosen, name -> int(array_position(headers, name)) - 1) AS positions",
-            f"coalesce(chosen[{_SLOT['user_name']}], chosen[{_SLOT['sender']}]) AS user_column",
-            f"chosen[{_SLOT['event_time']}] AS time_column",
-            "sort_array(filter(optional, (name, at) -> name IS NOT NULL AND chosen[at] IS NULL)) AS missing_fields",
+            f"coalesce(chosen[0], {_picked('sender', 'chosen')}) AS user_column",
+            "chosen[1] AS time_column",
+            """sort_array(transform(
+                   filter(wanted, (w, slot) -> w.optional AND chosen[slot] IS NULL), w -> w.names[0]
+               )) AS missing_fields""",
             """CASE WHEN defect = 'damaged' THEN defect
                     WHEN log_name IS NULL THEN 'unrouted'
                     WHEN defect IS NOT NULL THEN defect
@@ -116,14 +121,16 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """One row for each file's header line and one for each of its records, cut into ``fields``."""
-    lines = F.when(F.expr("verdict = 'accepted'"), csv_lines(F.col("text"))).otherwise(F.array("header_line"))
+    """A row for each file's header line and for each of its records, with the log's fields as ``texts``."""
+    lines = F.when(F.expr("verdict = 'accepted'"), csv_lines("text")).otherwise(F.array("header_line"))
+    texts = F.array([field_value(f"get(fields, get(positions, {slot}))") for slot in range(_MOST_SLOTS)])
     layout = ["verdict", "width", "positions", "missing_fields"]
     return (
         check_headers(files)
         .select(*_FILE_COLUMNS, *layout, "piece", F.posexplode(lines).alias("line_number", "line"))
         .where("IF(line_number = 0, piece = 0, line != '')")
-        .withColumn("fields", evaluated_once(F.when(F.expr("line_number > 0"), csv_fields(F.col("line")))))
+        .withColumn("fields", evaluated_once(F.when(F.expr("line_number > 0"), csv_fields("line"))))
+        .withColumn("texts", evaluated_once(texts))
     )
 
 
@@ -135,31 +142,29 @@ def upload_entries(files: DataFrame) -> DataFrame:
     'not_utf8', 'no_time_column' or 'no_user_column'; for a record 'malformed' (more fields than
     the header), 'no_time' or 'no_user'.
     """
-    texts = (
+    texts = {column: _picked(column, "texts") for column in EVENT_TYPES}
+    outcome = auth_outcome(texts["success"], texts["status"], "missing_fields")
+    typed = {column: F.expr(text) for column, text in texts.items()} | {
+        "user_name": F.when(F.expr("positions[0] IS NULL"), sender_user(texts["sender"])).otherwise(F.expr("texts[0]")),
+        "event_time": evaluated_once(parse_event_time("texts[1]")),
+        "bytes": whole_number(texts["bytes"]),
+        "success": F.when(F.expr("log_name = 'auth'"), outcome),
+    }
+    return (
         _lines(files)
-        .withColumns({column: unquote(F.expr(f"get(fields, positions[{at}])")) for column, at in _SLOT.items()})
-        .withColumns({column: F.when(~is_null_token(F.col(column)), F.col(column)) for column in _SLOT})
-    )
-    has_user_column = F.expr(f"positions[{_SLOT['user_name']}] IS NOT NULL")
-    typed = texts.withColumns(
-        {
-            "user_name": F.when(has_user_column, F.col("user_name")).otherwise(sender_user(F.col("sender"))),
-            "event_time": evaluated_once(parse_event_time(F.col("event_time"))),
-            "bytes": whole_number(F.col("bytes")),
-            "success": F.when(F.expr("log_name = 'auth'"), auth_outcome(F.col("success"), F.col("status"))),
-        }
-    )
-    return typed.selectExpr(
-        *_FILE_COLUMNS,
-        "line_number > 0 AS is_record",
-        """CASE WHEN verdict IN ('no_time', 'no_user') THEN concat(verdict, '_column')
-                WHEN line_number = 0 THEN nullif(verdict, 'accepted')
-                WHEN size(fields) > width THEN 'malformed'
-                WHEN event_time IS NULL THEN 'no_time'
-                WHEN user_name IS NULL THEN 'no_user' END AS problem""",
-        "IF(problem IS NULL, NULL, line) AS line",
-        *EVENT_TYPES,
-        "missing_fields",
+        .withColumns(typed)
+        .selectExpr(
+            *_FILE_COLUMNS,
+            "line_number > 0 AS is_record",
+            """CASE WHEN verdict IN ('no_time', 'no_user') THEN concat(verdict, '_column')
+                    WHEN line_number = 0 THEN nullif(verdict, 'accepted')
+                    WHEN size(fields) > width THEN 'malformed'
+                    WHEN event_time IS NULL THEN 'no_time'
+                    WHEN user_name IS NULL THEN 'no_user' END AS problem""",
+            "IF(problem IS NULL, NULL, line) AS line",
+            *EVENT_TYPES,
+            "missing_fields",
+        )
     )
 
 

@@ -7,7 +7,7 @@ is not written again. Nothing is overwritten or removed. A table has one writer
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,8 +65,10 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(batch.path for batch in batches))
 
-    def read(self) -> DataFrame:
-        return self.scan(self.batches()).select(*self.columns)
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """All committed rows, or those stored under ``labels``."""
+        batches = [batch for batch in self.batches() if labels is None or batch.label in labels]
+        return self.scan(batches).select(*self.columns)
 
 
 class KeyedTable:

@@ -42,7 +42,7 @@ class IngestedLogs:
     def weekly_summary(self) -> DataFrame:
         """Per log and week: the stored records, and how many uploads and users they come from."""
         stored = union_all(table.read().select("log_name", "upload_id", "user_name", "event_time") for table in self.logs.values())
-        return stored.groupBy("log_name", week_start(F.col("event_time")).alias("week_start")).agg(
+        return stored.groupBy("log_name", week_start().alias("week_start")).agg(
             F.count("*").alias("records"),
             F.count_distinct("upload_id").alias("uploads"),
             F.count_distinct("user_name").alias("users"),

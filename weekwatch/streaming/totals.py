@@ -1,33 +1,47 @@
-"""Running sums and exact distinct counts on a stream."""
+"""Deduplication, running sums and exact distinct counts on a stream."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weekwatch.catalog import USER_WEEK, Vocabulary
-from weekwatch.operators.profiles import log_tallies, profile_from_totals, tally_columns
+from weekwatch.operators.profiles import (
+    counted_sightings,
+    log_tallies,
+    name_sightings,
+    profile_from_totals,
+    summed,
+    tally_columns,
+)
 from weekwatch.session import union_all
 
 
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_occurrences(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Streaming deduplication does not combine before its shuffle, so a flood of copies would land on
+    one task. They are therefore thinned out where they are read.
+    """
+    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates()
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Per key, the sum of each of ``amounts`` and the number of distinct values in each of ``names``.
 
     Streams have no ``count(DISTINCT)``, and a set per key would grow without bound for a busy key.
-    Instead each name passes a deduplication once and then counts as an amount of one. Every state
-    entry is small, and a busy key's names are spread over all state partitions.
+    Instead the first occurrence of a name counts as an amount of one. Every state entry is small,
+    and a busy key's names are spread over all state partitions.
     """
-    steps = rows.select(*keys, *amounts)
+    steps = [rows.select(*keys, *amounts)]
     if names:
-        first_sightings = (
-            rows.select(*keys, F.posexplode(F.array(*names)).alias("which", "name"))
-            .where("name IS NOT NULL")
-            .dropDuplicates()
-            .selectExpr(*keys, *(f"int(which = {at}) AS {name}" for at, name in enumerate(names)))
-        )
-        steps = union_all([steps, first_sightings])
-    return steps.groupBy(*keys).agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts),
-        *(F.expr(f"count_if({name} = 1) AS {name}") for name in names))
+        steps.append(counted_sightings(first_occurrences(name_sightings(rows, keys, names)), keys, names))
+    return summed(union_all(steps), keys, [*amounts, *names]).fillna(0, list(names))
 
 
 def running_profile(streams: Mapping[str, DataFrame], source: str, words: Vocabulary = Vocabulary()) -> DataFrame:
