@@ -43,12 +43,6 @@ def event_timeline(logs: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(timeline_of(name, rows) for name, rows in logs.items())
 
 
-def store_timeline(timeline: DataFrame, folder: str) -> DataFrame:
-    """Write the timeline to a new folder with one partition per week, and return it as read back."""
-    timeline.write.partitionBy("week_start").parquet(folder)
-    return timeline.sparkSession.read.schema(timeline.schema).parquet(folder).select(timeline.columns)
-
-
 def _fingerprint(column: str, data_type: str) -> str:
     """A short stand-in for a value. Long text becomes a digest that no short text can equal."""
     if data_type != "string":

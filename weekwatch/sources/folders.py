@@ -20,7 +20,7 @@ MOST_SEPARATE_SCANS = 32
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder``, except empty and hidden ones. Content is read only if it is selected."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.escape_glob(folder))
     return found.withColumn("file_name", F.expr(f"substr(path, {len(files.qualified(spark, folder)) + 2})"))
 
 
@@ -60,11 +60,12 @@ def read_csv_log(
     """
     if not files.exists(spark, path):
         return None
-    first_lines = [row.value for row in spark.read.text(str(path)).take(1)]
+    path = files.escape_glob(path)
+    first_lines = [row.value for row in spark.read.text(path).take(1)]
     headers = next(csv.reader(first_lines), [])
     *fields, surplus = (f"c{at}" for at in range(len(headers) + 1))
     schema = ", ".join(f"{field} string" for field in (*fields, surplus))
-    records = spark.read.csv(str(path), schema, header=True, escape='"', multiLine=multi_line).where(F.isnull(surplus))
+    records = spark.read.csv(path, schema, header=True, escape='"', multiLine=multi_line).where(F.isnull(surplus))
     chosen = {header: F.col(fields[headers.index(header)]) for header in columns or headers}
     records = records.select(*(F.when(~field.isin(*NULL_TOKENS), field).alias(header) for header, field in chosen.items()))
     return records if limit is None else records.limit(limit)
@@ -76,7 +77,7 @@ def _csv_events(spark: SparkSession, folder: str, log_name: str) -> DataFrame |
     if len(paths) > MOST_SEPARATE_SCANS:
         loose = upload_files(folder_uploads(spark, folder)).where("kind = 'csv'")
         return upload_records(upload_entries(of_logs(loose, [log_name])), [log_name])
-    exports = [read_csv_log(spark, files.escape_glob(path), multi_line=log_name == "mail") for path in paths]
+    exports = [read_csv_log(spark, path, multi_line=log_name == "mail") for path in paths]
     return union_all(log_events(export, log_name) for export in exports) if exports else None
 
 

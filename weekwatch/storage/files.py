@@ -1,8 +1,9 @@
-"""Listing and marking files on whichever file system Spark itself is configured to use."""
+"""Listing, marking and writing files on whichever file system Spark itself is configured to use."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,12 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def escape_glob(path: str) -> str:
     """A pattern that matches just ``path``."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, child(escape_glob(folder), pattern))
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -46,3 +47,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder and return them as read back."""
+    rows.write.partitionBy(*partition_by).parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    return stored.select(rows.columns) if partition_by else stored

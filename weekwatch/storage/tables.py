@@ -38,7 +38,7 @@ class BatchTable:
 
     def batches(self) -> list[Batch]:
         """The committed batches, oldest first."""
-        markers = files.glob(self.spark, files.child(self.path, "batch=*", _MARKER))
+        markers = files.glob(self.spark, self.path, f"batch=*/{_MARKER}")
         folders = [marker.split("/")[-2] for marker in markers]
         return [Batch(name.split("-", 2)[2], files.child(self.path, name)) for name in folders]
 
@@ -63,7 +63,7 @@ class BatchTable:
         if not batches:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(batch.path for batch in batches))
+        return reader.parquet(*(files.escape_glob(batch.path) for batch in batches))
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All committed rows, or those stored under ``labels``."""

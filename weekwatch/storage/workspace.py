@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekwatch.storage.files import child
+from weekwatch.storage.files import child, store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,10 +32,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as Parquet and return them as read back, ready for pruning and pushdown."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, fresh_folder(rows.sparkSession, label))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

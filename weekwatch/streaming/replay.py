@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.sources.tables import read_table, table_path
-from weekwatch.storage.files import stored_bytes
+from weekwatch.storage.files import store, stored_bytes
 from weekwatch.storage.workspace import fresh_folder
 from weekwatch.streaming.runner import StreamSettings, read_stream
 
@@ -28,8 +28,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHE
     if files < max(batches, 2):
         folder = fresh_folder(spark, f"replay-{table}")
         turn = F.expr(f"pmod(unix_date(trunc(date(received_at), 'week')) div 7, {batches})")
-        rows.withColumn("turn", turn).write.partitionBy("turn").parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files = len(store(rows.withColumn("turn", turn), folder, partition_by=["turn"]).inputFiles())
     return read_stream(spark, folder, table, files_per_batch=max(1, math.ceil(files / batches)))
 
 
