@@ -8,8 +8,29 @@ from weekwatch.queries.definitions import defined_queries
 from weekwatch.queries.registry import QUERIES
 
 FIXED_ROWS = {"log_quality_report": 5, "run_summary": 5, "source_overlap": 21, "indicator_cooccurrence": 55}
-NEED_VALIDATION_ROWS = ("detect_", "autoencoder_", "fused_", "top_", "score_", "stream_auth_scoring", "source_scores")
-NEED_VALIDATION_ROWS += ("flagged_scores", "explained_decisions", "anomaly_rate")
+NEED_VALIDATION_ROWS = (
+    "anomaly_rate",
+    "autoencoder_",
+    "detect_",
+    "explained_decisions",
+    "flagged_scores",
+    "fused_",
+    "score_",
+    "source_scores",
+    "stream_auth_scoring",
+    "top_",
+)
+SIZE_DEPENDENT = [
+    "alert_evidence_events",
+    "failures_before_success",
+    "logon_sessions",
+    "site_rule_tags",
+    "split_profiles",
+    "threshold_sweep",
+    "watch_word_weekly",
+    "weekly_feature_drift",
+    "writes_while_mounted",
+]
 
 
 def check(spark, name: str, data_dir: str) -> None:
@@ -30,10 +51,7 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["alert_evidence_events", "site_rule_tags", "watch_word_weekly", "split_profiles", "threshold_sweep", "weekly_feature_drift"],
-)
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_ways_for_large_tables_give_the_same_rows(spark, awkward_dir, large_scale_paths, name):
     check(spark, name, awkward_dir)
 

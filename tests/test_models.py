@@ -15,7 +15,7 @@ from weekwatch.models import autoencoder, forest, network, peers
 from weekwatch.models.autoencoder import AutoencoderSettings
 from weekwatch.models.detector import ModelStore, score_profiles
 from weekwatch.operators.scoring import calibrate, flag_scores
-from weekwatch.plans import training
+from weekwatch.plans import diagnostics, training
 from weekwatch.plans.features import features_of_logs
 from weekwatch.session import small_table
 from weekwatch.sources.tables import read_logs
@@ -129,7 +129,7 @@ def test_scores_follow_from_the_published_weights(spark, trainings, reconstructi
 
 def test_attribution_splits_each_error_over_the_features(reconstructions):
     parts = defaultdict(list)
-    for row in training.error_attribution(reconstructions).collect():
+    for row in diagnostics.error_attribution(reconstructions).collect():
         parts[row.source, row.entity_key].append(row)
     for scored in reconstructions.where("split = 'test'").collect():
         own = sorted(parts.pop((scored.source, scored.entity_key)), key=lambda row: row.place)
@@ -142,7 +142,7 @@ def test_attribution_splits_each_error_over_the_features(reconstructions):
 
 
 def test_bottleneck_search_agrees_with_the_default_network(features, trainings, reconstructions):
-    found = {(row.source, row.bottleneck): row for row in training.bottleneck_search(features).collect()}
+    found = {(row.source, row.bottleneck): row for row in diagnostics.bottleneck_search(features).collect()}
     assert sorted(found) == sorted((source, width) for source in SOURCES for width in (1, 2, 4, 8))
     for trained in trainings:
         wide, narrow = found[trained.source, 8], found[trained.source, 1]

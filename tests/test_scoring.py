@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from weekwatch.catalog import ALL_FEATURES, SOURCES, feature_type
 from weekwatch.operators import reports
 from weekwatch.operators.fusion import fuse
@@ -22,10 +22,10 @@ def test_any_detector_is_flagged_strictly_above_its_threshold(spark):
     rows += [("vpn", "low", "test", 9.5, -1.0), ("vpn", "high", "test", 9.6, 3.0), ("vpn", "seen", "train", 99.0, 99.0)]
     rows += [("door's", key, split, 2.0, 0.3) for key, split in [("v", "validation"), ("tied", "test")]]
     scores = small_table(spark, rows, RAW_SCORES)
-    calibrations = calibrate(scores)
-    assert calibrations["vpn"].threshold == pytest.approx(9.55)
+    calibration = calibrate(scores)
+    assert calibration.thresholds["vpn"] == pytest.approx(9.55)
     assert_same_rows(
-        flag_scores(scores, calibrations),
+        flag_scores(scores, calibration),
         [("vpn", "low", 0, 0.0, 9.5), ("vpn", "high", 1, 4 / (4 + 1e-9), 9.6), ("door's", "tied", 0, 0.0, 2.0)],
     )
 

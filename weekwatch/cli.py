@@ -15,8 +15,8 @@ from weekwatch.models.forest import ForestSettings
 from weekwatch.operators.splitting import Shuffle, TooFewRowsError
 from weekwatch.plans import detection, routine
 from weekwatch.plans.profile_store import ProfileStore
+from weekwatch.plans.settings import Settings
 from weekwatch.plans.staging import StagingArea
-from weekwatch.plans.training import Settings
 from weekwatch.queries.registry import QUERIES
 from weekwatch.sources.events import LogSchemaError
 from weekwatch.sources.folders import find_logs, find_uploads
@@ -174,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("weekwatch").getOrCreate(), args)
-    except (LogSchemaError, TooFewRowsError, FileNotFoundError) as error:
+    except (LogSchemaError, TooFewRowsError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -1,6 +1,7 @@
 """Helpers for putting constants and costly expressions into a plan."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 
 def sql_text(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """``value`` as a SQL string literal. The brace is escaped so that Spark sees no ``${variable}``."""
+    escaped = re.sub(r"[\\'{]", r"\\\g<0>", value)
     return f"'{escaped}'"
 
 

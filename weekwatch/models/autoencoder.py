@@ -185,13 +185,6 @@ def train_autoencoders(
     return trainings
 
 
-def fit_autoencoders(
-    vectors: DataFrame, sizes: Mapping[str, SplitSizes], settings: AutoencoderSettings = AutoencoderSettings()
-) -> dict[str, Autoencoder]:
-    """Each source's trained network."""
-    return {training.source: training.model for training in train_autoencoders(vectors, sizes, [settings])}
-
-
 def reconstruction_error(models: Mapping[str, Autoencoder]) -> Column:
     """The mean squared difference between a row's ``z`` and what its source's network makes of it."""
 

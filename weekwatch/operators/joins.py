@@ -1,4 +1,4 @@
-"""An equi-join that holds up when a few keys own most of the rows."""
+"""Finding hot keys, and an equi-join that holds up when a few keys own most of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
-LANE_ROWS = 100_000
+LANE_ROWS = 50_000
+
 _MOST_HOT_KEYS = 10_000
 _MOST_LANES = 16_384
 
 
+def with_lanes(rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> DataFrame:
+    """Add ``lanes``: into how many parts of ``LANE_ROWS`` the key's rows in ``counted`` would fall.
+
+    Only the hottest keys are looked up, which bounds what is broadcast. A key that misses the list
+    holds under 1/10,000 of the rows and keeps a single lane.
+    """
+    hot_keys = (
+        counted.groupBy(*keys)
+        .agg(F.expr(f"int(least(ceil(count(*) / {LANE_ROWS}), {_MOST_LANES})) AS lanes"))
+        .where("lanes > 1")
+        .orderBy(F.desc("lanes"), *keys)
+        .limit(_MOST_HOT_KEYS)
+    )
+    return rows.join(F.broadcast(hot_keys), list(keys), "left").fillna({"lanes": 1})
+
+
 def skew_safe_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", table_rows: int | None = None
 ) -> DataFrame:
@@ -18,23 +35,15 @@ def skew_safe_join(
 
     ``table`` is counted first, unless ``table_rows`` gives its count, so pass a stored one. Up to
     ``BROADCAST_ROWS`` it is broadcast. Beyond that both sides are shuffled: the rows of each hot key
-    are dealt into lanes of about ``LANE_ROWS``, and only that key's ``table`` rows are copied to
-    every lane. ``how`` may be any join type that does not preserve unmatched ``table`` rows.
+    are dealt into lanes, and only that key's ``table`` rows are copied to every lane. ``how`` may be
+    any join type that does not preserve unmatched ``table`` rows.
     """
     on = list(on)
     if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
 
-    # A key that misses this list holds under 1/10,000 of the rows and simply stays in one lane.
-    hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.expr(f"int(least(ceil(count(*) / {LANE_ROWS}), {_MOST_LANES})) AS lanes"))
-        .where("lanes > 1")
-        .orderBy(F.desc("lanes"), *on)
-        .limit(_MOST_HOT_KEYS)
-    )
     # The input partition tells exact copies apart, and a retried task deals its rows the same way.
-    lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.expr("coalesce(lanes, 1)"))
-    dealt = rows.join(hot_keys, on, "left").withColumn("lane", lane.cast("int")).drop("lanes")
-    copied = table.join(hot_keys, on, "left").withColumn("lane", F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))"))
-    return dealt.join(copied.drop("lanes"), [*on, "lane"], how).drop("lane")
+    own_lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "lanes").cast("int")
+    dealt = with_lanes(rows, on, rows).withColumn("lane", own_lane)
+    copied = with_lanes(table, on, rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    return dealt.drop("lanes").join(copied.drop("lanes"), [*on, "lane"], how).drop("lane")

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import constant
+from weekwatch.operators.joins import with_lanes
 from weekwatch.storage.workspace import checkpoint
 
-SLICE_SECONDS = 24 * 3600
-
 
 def top_places(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered by ``place``. Each task keeps only that many."""
@@ -34,28 +33,29 @@ def all_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_nearest_mark(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], mark: Column, name: str, later: bool
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], order: Sequence[str], mark: Column, later: bool
 ) -> DataFrame:
-    """Add ``name``: the ``mark`` of the nearest earlier (or later) row of the same key that has one.
+    """Add ``nearest``: the ``mark`` of the nearest earlier (or later) row of the same key that has one.
 
-    ``order`` starts with a timestamp column, and marks must rise with the order. One window per key
-    would put a service account's whole history into one task. So rows look within their own slice
-    of time first, and otherwise take what a window over one summary row per slice found.
+    ``order`` starts with a timestamp column, and marks must rise with the order. An ordinary key is
+    one window. A key that is hot in ``events``, from which ``rows`` were made, is cut into minutes:
+    its rows look within their own minute first, and otherwise take what a window over one summary
+    row per minute has found. So no task sorts a service account's whole history.
     """
-    nearest = F.min if later else F.max
-    away = F.desc if later else F.asc
-    seconds = f"bigint({order[0]} - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
-    sliced = rows.withColumns({"slice": F.expr(f"{seconds} div {SLICE_SECONDS}"), "mark": mark})
+    closest = F.min if later else F.max
+    direction = F.desc if later else F.asc
+    minute = f"bigint({order[0]} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div 60"
+    sliced = with_lanes(rows, keys, events).withColumns({"slice": F.expr(f"IF(lanes > 1, {minute}, 0)"), "mark": mark})
 
     def passed(partition: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*map(away, by))
-        return nearest("mark").over(window.rowsBetween(Window.unboundedPreceding, -1))
+        window = Window.partitionBy(*partition).orderBy(*map(direction, by))
+        return closest("mark").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     in_slice = [*keys, "slice"]
-    summaries = sliced.groupBy(*in_slice).agg(nearest("mark").alias("mark"))
+    summaries = sliced.where("lanes > 1").groupBy(*in_slice).agg(closest("mark").alias("mark"))
     carried = summaries.select(*in_slice, passed(keys, ["slice"]).alias("carried"))
     return (
-        sliced.withColumn(name, passed(in_slice, order))
-        .join(carried, in_slice)
-        .select(*rows.columns, F.coalesce(name, "carried").alias(name))
+        sliced.withColumn("own", passed(in_slice, order))
+        .join(carried, in_slice, "left")
+        .selectExpr(*rows.columns, "coalesce(own, carried) AS nearest")
     )

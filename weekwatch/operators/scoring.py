@@ -9,13 +9,13 @@ source and percentile.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import source_constant
 from weekwatch.operators.percentiles import exact_percentiles
 from weekwatch.operators.splitting import FEWEST_ROWS, TooFewRowsError
-from weekwatch.session import small_table
+from weekwatch.session import concurrently
 
 ALERT_PERCENTILE = 95
 SWEEP_PERCENTILES = (80, 90, 95, 98, 99)
@@ -25,11 +25,11 @@ _SPAN_GUARD = 1e-9
 
 
 class Calibration(NamedTuple):
-    """One source's alert threshold and the range of its test rows' raw forest scores."""
+    """By source: the alert threshold, and the range of the test rows' raw forest scores."""
 
-    threshold: float
-    iso_low: float
-    iso_high: float
+    thresholds: Mapping[str, float]
+    iso_lows: Mapping[str, float]
+    iso_highs: Mapping[str, float]
 
 
 def baseline_scores(vectors: DataFrame) -> DataFrame:
@@ -62,37 +62,33 @@ def error_thresholds(
     return found.withColumnsRenamed({"row_count": "validation_rows", "value": "threshold"})
 
 
+def thresholds_by_source(
+    scores: DataFrame, percentile: float = ALERT_PERCENTILE, most_validation_rows: int | None = None
+) -> dict[str, float]:
+    found = error_thresholds(scores, [percentile], most_validation_rows=most_validation_rows)
+    return dict(found.select("source", "threshold").collect())
+
+
 def approx_error_thresholds(
-    scores: DataFrame, percentile: float = ALERT_PERCENTILE, rank_error: float = 1e-4
+    scores: DataFrame, percentile: float = ALERT_PERCENTILE, accuracy: int = 10_000
 ) -> DataFrame:
-    """Thresholds from a one-pass sketch, off by at most ``rank_error`` of the validation rows."""
-    estimate = F.percentile_approx("ae_err", percentile / 100, round(1 / rank_error))
+    """Thresholds from a one-pass sketch, off by at most one in ``accuracy`` of the validation rows."""
+    estimate = F.percentile_approx("ae_err", percentile / 100, accuracy)
     return _validation(scores).groupBy("source").agg(F.count("*").alias("validation_rows"), estimate.alias("threshold"))
 
 
-def calibrate(scores: DataFrame, percentile: float = ALERT_PERCENTILE) -> dict[str, Calibration]:
+def calibrate(
+    scores: DataFrame, percentile: float = ALERT_PERCENTILE, most_validation_rows: int | None = None
+) -> Calibration:
     """What ``flag_scores`` needs to know about each source."""
-    test_iso = "IF(split = 'test', iso_raw, NULL)"
-    sources = (
-        scores.groupBy("source")
-        .agg(
-            F.expr("count_if(split = 'validation') AS validation_rows"),
-            F.expr(f"coalesce(min({test_iso}), 0D) AS low"),
-            F.expr(f"coalesce(max({test_iso}), 0D) AS high"),
-        )
-        .collect()
+    ranges = scores.where("split = 'test'").groupBy("source").agg(F.min("iso_raw"), F.max("iso_raw"))
+    ranges, thresholds = concurrently(
+        scores.sparkSession, ranges.collect, lambda: thresholds_by_source(scores, percentile, most_validation_rows)
     )
-    if short := sorted(row.source for row in sources if not row.validation_rows):
+    lows, highs = {source: low for source, low, _ in ranges}, {source: high for source, _, high in ranges}
+    if short := sorted(lows.keys() - thresholds.keys()):
         raise TooFewRowsError(f"No validation rows for {', '.join(short)}: a source needs {FEWEST_ROWS} profile rows.")
-    most_rows = max((row.validation_rows for row in sources), default=0)
-    thresholds = error_thresholds(scores, [percentile], most_validation_rows=most_rows)
-    thresholds = dict(thresholds.select("source", "threshold").collect())
-    return {row.source: Calibration(thresholds[row.source], row.low, row.high) for row in sources}
-
-
-def calibration_table(spark: SparkSession, calibrations: Mapping[str, Calibration]) -> DataFrame:
-    rows = [(source, *calibration) for source, calibration in calibrations.items()]
-    return small_table(spark, rows, "source string, threshold double, iso_low double, iso_high double")
+    return Calibration(thresholds, lows, highs)
 
 
 def with_flag(scores: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
@@ -106,14 +102,11 @@ def scaled(value: Column, low: Column, high: Column) -> Column:
     return (value - low) / (high - low + _SPAN_GUARD)
 
 
-def flag_scores(scores: DataFrame, calibrations: Mapping[str, Calibration]) -> DataFrame:
+def flag_scores(scores: DataFrame, calibration: Calibration) -> DataFrame:
     """The score table of the test rows: source, entity_key, ae_flag, iso, ae_err."""
-    low = source_constant({source: found.iso_low for source, found in calibrations.items()})
-    high = source_constant({source: found.iso_high for source, found in calibrations.items()})
-    thresholds = {source: found.threshold for source, found in calibrations.items()}
-    return with_flag(scores.where("split = 'test'"), thresholds).select(
-        "source", "entity_key", "ae_flag", scaled(F.col("iso_raw"), low, high).alias("iso"), "ae_err"
-    )
+    iso = scaled(F.col("iso_raw"), source_constant(calibration.iso_lows), source_constant(calibration.iso_highs))
+    flagged = with_flag(scores.where("split = 'test'"), calibration.thresholds)
+    return flagged.select("source", "entity_key", "ae_flag", iso.alias("iso"), "ae_err")
 
 
 def threshold_sweep(
@@ -121,11 +114,11 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many test rows and users each source would flag at each percentile."""
     thresholds = error_thresholds(scores, percentiles, most_validation_rows=most_validation_rows)
-    user_name = r"regexp_replace(entity_key, r'\|[^|]*\z', '')"
+    flagged_user = F.expr(r"IF(ae_err > threshold, regexp_replace(entity_key, r'\|[^|]*\z', ''), NULL)")
     per_user = (
         scores.where("split = 'test'")
         .join(F.broadcast(thresholds), "source")
-        .groupBy("source", "percentile", "threshold", F.expr(f"IF(ae_err > threshold, {user_name}, NULL) AS flagged_user"))
+        .groupBy("source", "percentile", "threshold", flagged_user.alias("flagged_user"))
         .count()
     )
     return (

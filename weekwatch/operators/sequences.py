@@ -24,16 +24,16 @@ def _at_a_seat(events: DataFrame, activities: tuple[str, ...]) -> DataFrame:
 
 def logon_sessions(logons: DataFrame, words: Vocabulary = Vocabulary()) -> DataFrame:
     """One row per logon. It has an end only if the very next event at that workstation is a logoff."""
-    is_logoff = is_one_of("activity", words.logoff).alias("is_logoff")
-    events = _at_a_seat(logons, words.logon + words.logoff).select(*_SEAT, "event_time", is_logoff).distinct()
+    events = _at_a_seat(logons, words.logon + words.logoff)
+    instants = events.select(*_SEAT, "event_time", is_one_of("activity", words.logoff).alias("is_logoff")).distinct()
     order = ["event_time", "is_logoff"]
     return (
-        with_nearest_mark(events, _SEAT, order, F.struct(*order), "following", later=True)
+        with_nearest_mark(instants, events, _SEAT, order, F.struct(*order), later=True)
         .where("NOT is_logoff")
         .select(
             *_SEAT,
             F.expr("event_time AS logon_time"),
-            F.expr("IF(following.is_logoff, following.event_time, NULL) AS logoff_time"),
+            F.expr("IF(nearest.is_logoff, nearest.event_time, NULL) AS logoff_time"),
             F.expr("bigint(logoff_time - event_time) AS seconds"),
             off_hours(OFFICE_HOURS).alias("off_hours"),
         )
@@ -48,21 +48,20 @@ def writes_while_mounted(
         *_SEAT, "event_time", is_one_of("activity", words.mount).alias("mounts")
     )
     writes = _at_a_seat(files, words.write).selectExpr(*_SEAT, "event_time", "1 AS writes", "bytes")
-    instants = (
-        union_all([changes, writes])
-        .groupBy(*_SEAT, "event_time")
-        .agg(F.expr("max(mounts) AS mounts"), F.expr("count(writes) AS writes"), F.expr("sum(bytes) AS bytes"))
+    events = union_all([changes, writes])
+    instants = events.groupBy(*_SEAT, "event_time").agg(
+        F.expr("max(mounts) AS mounts"), F.expr("count(writes) AS writes"), F.expr("sum(bytes) AS bytes")
     )
     # An instant belongs to the stretch that began at the latest drive change. An instant that is itself
     # a change begins a stretch, and also gives the stretch before it its end.
     change_time = F.expr("nvl2(mounts, event_time, NULL)")
     roles = """stack(2,
-        nvl2(mounts, event_time, previous_change), mounts, NULL, writes, bytes,
-        nvl2(mounts, previous_change, NULL), false, event_time, 0L, 0L
+        nvl2(mounts, event_time, nearest), mounts, NULL, writes, bytes,
+        nvl2(mounts, nearest, NULL), false, event_time, 0L, 0L
     ) AS (mount_time, mounts, ended_at, writes, bytes)"""
     limit = f"mount_time + INTERVAL {longest_hours} HOURS"
     return (
-        with_nearest_mark(instants, _SEAT, ["event_time"], change_time, "previous_change", later=False)
+        with_nearest_mark(instants, events, _SEAT, ["event_time"], change_time, later=False)
         .selectExpr(*_SEAT, "event_time", roles)
         .where(f"event_time < {limit}")
         .groupBy(*_SEAT, "mount_time")
@@ -79,16 +78,14 @@ def writes_while_mounted(
 
 def failures_before_success(auth_events: DataFrame, fewest_failures: int = 6) -> DataFrame:
     """Runs of at least ``fewest_failures`` failed attempts that a success of the same user ended."""
-    instants = (
-        auth_events.where("user_name IS NOT NULL AND event_time IS NOT NULL AND success IS NOT NULL")
-        .groupBy("user_name", "event_time", "success", F.expr("IF(success = 0, src_host, NULL) AS src_host"))
-        .count()
-    )
+    events = auth_events.where("user_name IS NOT NULL AND event_time IS NOT NULL AND success IS NOT NULL")
+    order = ["event_time", "success"]
+    instants = events.groupBy("user_name", *order, F.expr("IF(success = 0, src_host, NULL) AS src_host")).count()
     success_time = F.expr("IF(success = 1, event_time, NULL)")
     return (
-        with_nearest_mark(instants, ["user_name"], ["event_time", "success"], success_time, "success_time", later=True)
-        .where("success = 0 AND success_time IS NOT NULL")
-        .groupBy("user_name", "success_time")
+        with_nearest_mark(instants, events, ["user_name"], order, success_time, later=True)
+        .where("success = 0 AND nearest IS NOT NULL")
+        .groupBy("user_name", F.col("nearest").alias("success_time"))
         .agg(
             F.sum("count").alias("failures"),
             F.min("event_time").alias("first_failure"),

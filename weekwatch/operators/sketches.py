@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import USER_WEEK
+from weekwatch.functions.literals import sql_list
 from weekwatch.operators.profiles import feature_values
+from weekwatch.session import for_each
 from weekwatch.sources.events import with_user_week
 
 FEATURE_PERCENTILES = (50, 90, 95, 99)
@@ -39,10 +41,10 @@ def approx_host_counts(auth_events: DataFrame, trailing_weeks: int = 4, precisio
 
 
 def approx_feature_quantiles(
-    stacked: DataFrame, percentiles: Sequence[int] = FEATURE_PERCENTILES, rank_error: float = 2e-4
+    stacked: DataFrame, percentiles: Sequence[int] = FEATURE_PERCENTILES, accuracy: int = 5_000
 ) -> DataFrame:
-    """Estimated percentiles of every feature, each off by at most ``rank_error`` of the profile's rows."""
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], round(1 / rank_error))
+    """Estimated percentiles of every feature, each off by at most one in ``accuracy`` of the profile's rows."""
+    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
     return (
         feature_values(stacked)
         .groupBy("source", "feature")
@@ -58,13 +60,15 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.01) -
     A frequent-items sketch of fixed size proposes candidates, and a second pass counts just those,
     so the long tail of rare names is never shuffled and no false candidate is reported.
     """
-    stacked = f"stack({len(fields)}, {', '.join(f'{field!r}, {field}' for field in fields)}) AS (field, name)"
-    sketches = [rows.where(F.isnotnull(field)).stat.freqItems([field], share / 2) for field in fields]
-    candidates = [name for sketch in sketches for name in sketch.collect()[0][0]]
+
+    def frequent(field: str) -> list[str]:
+        return rows.where(F.isnotnull(field)).stat.freqItems([field], share / 2).collect()[0][0]
+
+    candidates = {name for names in for_each(rows.sparkSession, fields, frequent).values() for name in names}
     counts = (
-        rows.selectExpr(stacked)
+        rows.unpivot([], fields, "field", "name")
         .where("name IS NOT NULL")
-        .groupBy("field", F.when(F.col("name").isin(candidates), F.col("name")).alias("name"))
+        .groupBy("field", F.expr(f"IF(name IN {sql_list(sorted(candidates))}, name, NULL) AS name"))
         .agg(F.count("*").alias("estimate"))
     )
     totals = counts.withColumn("total_rows", F.sum("estimate").over(Window.partitionBy("field")))

@@ -1,11 +1,14 @@
 """Statistics of the features: drift over the weeks, robust scaling, and each user's own baseline."""
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import USER_WEEK
+from weekwatch.catalog import ALL_FEATURES, FEATURES, USER_WEEK
 from weekwatch.functions.literals import constant
 from weekwatch.operators.percentiles import exact_percentiles
 from weekwatch.operators.profiles import feature_values
@@ -39,53 +42,66 @@ def weekly_feature_drift(stacked: DataFrame, scalings: Mapping[str, Scaling]) ->
     )
 
 
+class _Kept(NamedTuple):
+    """The values of a feature that are still kept."""
+
+    rows: int
+    mean: float
+    std: float
+    least: float
+    greatest: float
+
+
+def _measure(counts: DataFrame, intervals: Mapping[str, tuple[float, float, float]]) -> dict[str, _Kept]:
+    """Each named feature's values between (low, high, center).
+
+    Moments are taken around the center, which keeps the variance clear of cancellation.
+    """
+    own = F.try_element_at(constant(intervals, "map<string,array<double>>"), "feature")
+    offset, square = (f"sum(count * power(value - own[2], {power})) / sum(count)" for power in (1, 2))
+    found = (
+        counts.withColumn("own", own)
+        .where("value BETWEEN own[0] AND own[1]")
+        .groupBy("feature")
+        .agg(
+            F.expr("sum(count)"),
+            F.expr(f"IF(min(value) = max(value), min(value), max(own[2]) + {offset})"),
+            F.expr(f"IF(min(value) = max(value), 0, sqrt(greatest({square} - power({offset}, 2), 0)))"),
+            F.expr("min(value)"),
+            F.expr("max(value)"),
+        )
+    )
+    return {feature: _Kept(*statistics) for feature, *statistics in found.collect()}
+
+
 def clipped_feature_statistics(stacked: DataFrame, deviations: float = 3.0, most_passes: int = 10) -> DataFrame:
     """Each feature's mean and deviation, plain and after repeatedly dropping far-out values.
 
     Equal values are merged first. What is kept of a feature is always an interval, so a pass is one
     aggregate over those counts for all features that are still changing.
     """
-    counts = materialize(feature_values(stacked).groupBy("source", "feature", "value").count(), "feature-values")
-
-    def measure(bounds: Mapping[str, dict] | None) -> dict[str, Row]:
-        """Moments around a value near the mean, which keeps the variance clear of cancellation."""
-        if bounds is None:
-            kept = counts.withColumn("offset", F.col("value")).withColumn("near", F.lit(0.0))
-        else:
-            own = F.try_element_at(constant(bounds, "map<string,struct<near:double,low:double,high:double>>"), F.col("feature"))
-            kept = counts.withColumn("own", own).where("value BETWEEN own.low AND own.high")
-            kept = kept.selectExpr("*", "own.near", "value - own.near AS offset")
-        found = kept.groupBy("source", "feature", "near").agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("min(value) AS least"),
-            F.expr("max(value) AS greatest"),
-            F.expr("sum(count * offset) / sum(count) AS first"),
-            F.expr("sum(count * offset * offset) / sum(count) AS second"),
-        )
-        found = found.selectExpr(
-            "*",
-            "IF(least = greatest, least, near + first) AS mean",
-            "IF(least = greatest, 0, sqrt(greatest(second - first * first, 0))) AS std",
-        )
-        return {row.feature: row for row in found.collect()}
-
-    def interval(row: Row) -> dict:
-        reach = deviations * row.std + _CLIP_MARGIN
-        return {"near": row.mean, "low": max(row.least, row.mean - reach), "high": min(row.greatest, row.mean + reach)}
+    counts = materialize(feature_values(stacked).groupBy("feature", "value").count(), "feature-values")
+    rough = _measure(counts, dict.fromkeys(ALL_FEATURES, (-math.inf, math.inf, 0.0)))
+    plain = _measure(counts, {feature: (own.least, own.greatest, own.mean) for feature, own in rough.items()})
 
-    plain = measure(None)
-    clipped, passes = dict(plain), dict.fromkeys(plain, 0)
+    kept, passes = dict(plain), Counter()
     for _ in range(most_passes):
-        bounds = {feature: interval(row) for feature, row in clipped.items()}
-        bounds = {f: b for f, b in bounds.items() if (b["low"], b["high"]) != (clipped[f].least, clipped[f].greatest)}
-        if not bounds:
+        shrinking = {}
+        for feature, own in kept.items():
+            reach = deviations * own.std + _CLIP_MARGIN
+            low, high = max(own.least, own.mean - reach), min(own.greatest, own.mean + reach)
+            if (low, high) != (own.least, own.greatest):
+                shrinking[feature] = low, high, own.mean
+        if not shrinking:
             break
-        clipped |= measure(bounds)
-        passes |= {feature: passes[feature] + 1 for feature in bounds}
+        kept |= _measure(counts, shrinking)
+        passes.update(shrinking.keys())
 
     rows = [
-        (row.source, name, row.row_count, row.mean, row.std, passes[name], kept.row_count, kept.mean, kept.std)
-        for (name, row), kept in zip(plain.items(), clipped.values(), strict=True)
+        (source, feature, *plain[feature][:3], passes[feature], *kept[feature][:3])
+        for source, features in FEATURES.items()
+        for feature in features
+        if feature in plain
     ]
     return small_table(
         stacked.sparkSession,
@@ -102,18 +118,17 @@ def own_history_deviation(
 
     The window holds one row per week of one user, so the calendar bounds it.
     """
-    history = (
-        f"OVER (PARTITION BY user_name ORDER BY unix_date(week_start) RANGE BETWEEN {7 * weeks_back} PRECEDING AND 7 PRECEDING)"
-    )
+    frame = f"RANGE BETWEEN {7 * weeks_back} PRECEDING AND 7 PRECEDING"
+    history = f"OVER (PARTITION BY user_name ORDER BY unix_date(week_start) {frame})"
     comparisons = ", ".join(
         f"""struct('{name}' AS feature, {name} AS observed, avg({name}) {history} AS history_mean,
                    stddev_pop({name}) {history} AS history_std)"""
         for name in features
     )
     return (
-        profile.selectExpr(*USER_WEEK, f"int(count(*) {history}) AS history_weeks", f"array({comparisons}) AS comparisons")
+        profile.selectExpr(*USER_WEEK, f"int(count(*) {history}) AS history_weeks", f"array({comparisons}) AS each")
         .where(F.col("history_weeks") >= fewest_weeks)
-        .selectExpr(*USER_WEEK, "history_weeks", "inline(comparisons)")
+        .selectExpr(*USER_WEEK, "history_weeks", "inline(each)")
         .selectExpr(
             *USER_WEEK,
             "feature",

@@ -7,16 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from weekwatch.catalog import LOGS, SOURCE_LOGS, SOURCES, complete_sources
+from weekwatch.catalog import LOGS, SOURCES, complete_sources
 from weekwatch.operators import reports
 from weekwatch.operators.fusion import fuse
-from weekwatch.operators.profiles import profile_of_events, stack_profiles
+from weekwatch.operators.identities import link_identities, person_profiles
+from weekwatch.operators.profiles import stacked_profiles
 from weekwatch.operators.rules import RULES, explain, scored_evidence
 from weekwatch.operators.scoring import calibrate, flag_scores
-from weekwatch.plans.features import Features, features_of_logs, prepare_features
+from weekwatch.plans.features import Features, prepare_features
 from weekwatch.plans.intake import take_in
-from weekwatch.plans.training import Settings, trained_scores
-from weekwatch.session import concurrently, small_table
+from weekwatch.plans.settings import Settings
+from weekwatch.plans.training import trained_scores
+from weekwatch.session import concurrently, for_each, small_table
 from weekwatch.sources.events import resolve_columns
 from weekwatch.storage.exports import write_export
 from weekwatch.storage.workspace import fresh_folder, materialize
@@ -68,11 +70,7 @@ class Detection:
         exports = {DECISIONS_EXPORT: lambda: self.decisions, **self.reports()}
         if self.explained is not None:
             exports[MAPPING_EXPORT] = lambda: self.explained
-
-        def export(name: str) -> None:
-            write_export(exports[name](), output_folder, name)
-
-        concurrently(self.decisions.sparkSession, *(partial(export, name) for name in exports))
+        for_each(self.decisions.sparkSession, exports, lambda name: write_export(exports[name](), output_folder, name))
 
 
 def export_mapping(explained: DataFrame, output_folder: str) -> bool:
@@ -83,44 +81,59 @@ def export_mapping(explained: DataFrame, output_folder: str) -> bool:
     return True
 
 
-def _missing_logs(delivered: Collection[str]) -> list[str]:
-    missing = [name for name in LOGS if name not in delivered]
+def _run(
+    delivered: Collection[str],
+    profiles: Callable[[], DataFrame],
+    log_rows: Callable[[], DataFrame],
+    settings: Settings,
+    explaining: bool,
+) -> Detection | None:
+    """From the ``delivered`` logs' stacked profiles to decisions; None if no source has all its logs."""
+    sources, missing = complete_sources(delivered), [name for name in LOGS if name not in delivered]
     if missing:
-        scored = ", ".join(complete_sources(delivered)) or "none"
-        logger.warning("Missing logs: %s. Sources that can be scored: %s.", ", ".join(missing), scored)
-    return missing
-
+        logger.warning("Missing logs: %s. Sources to score: %s.", ", ".join(missing), ", ".join(sources) or "none")
+    if not sources:
+        return None
 
-def _decide(
-    features: Features, log_rows: DataFrame, missing: list[str], settings: Settings, explaining: bool
-) -> Detection:
+    features = prepare_features(materialize(profiles(), "profiles"), sources, settings.shuffle)
     raw_scores = trained_scores(features, settings)
-    calibrations = calibrate(raw_scores, settings.percentile)
-    thresholds = {source: calibration.threshold for source, calibration in calibrations.items()}
+    calibration = calibrate(raw_scores, settings.percentile, features.most_validation_rows)
     for source, sizes in features.sizes.items():
-        logger.info("Source %s: %s, threshold %g.", source, sizes, thresholds[source])
+        logger.info("Source %s: %s, threshold %g.", source, sizes, calibration.thresholds[source])
 
-    scores = flag_scores(raw_scores, calibrations)
-    decisions = fuse(scores, features.sources)
-    result = explain(decisions, scored_evidence(features.vectors), settings.rules) if explaining else decisions
+    scores = flag_scores(raw_scores, calibration)
+    fused = fuse(scores, sources)
+    result = explain(fused, scored_evidence(features.vectors), settings.rules) if explaining else fused
     result = materialize(result, "decisions")
-    explained = result if explaining else None
-    return Detection(features, thresholds, log_rows, missing, scores, result.select(decisions.columns), explained)
+    return Detection(
+        features=features,
+        thresholds=calibration.thresholds,
+        log_rows=log_rows(),
+        missing_logs=missing,
+        scores=scores,
+        decisions=result.select(fused.columns),
+        explained=result if explaining else None,
+    )
 
 
-def detect(logs: Mapping[str, DataFrame], settings: Settings = Settings(), explaining: bool = False) -> Detection | None:
+def detect(
+    logs: Mapping[str, DataFrame], settings: Settings = Settings(), explaining: bool = False, per_person: bool = False
+) -> Detection | None:
     """Score and fuse any subset of the five logs, given by log name. None if no source is complete.
 
-    Raises ``LogSchemaError`` for a log without a user or time column, and ``TooFewRowsError`` for a
-    source with fewer than ten user-weeks.
+    ``per_person`` links the collected logs' identities first, so that a person's aliases are scored
+    and fused together. Raises ``LogSchemaError`` for a log without a user or time column, and
+    ``TooFewRowsError`` for a source with fewer than ten user-weeks.
     """
     for name, rows in logs.items():
         resolve_columns(LOGS[name], rows.columns)
-    missing = _missing_logs(logs)
-    if not complete_sources(logs):
-        return None
-    features = features_of_logs(logs, settings.shuffle, settings.words)
-    return _decide(features, reports.log_sizes(logs), missing, settings, explaining)
+
+    def profiles() -> DataFrame:
+        if per_person:
+            return person_profiles(logs, link_identities(logs), settings.words)
+        return stacked_profiles(logs, settings.words)
+
+    return _run(logs, profiles, partial(reports.log_sizes, logs), settings, explaining)
 
 
 def detect_and_explain(
@@ -133,20 +146,19 @@ def detect_and_explain(
     return detection
 
 
-def detect_and_explain_uploads(files: DataFrame, output_folder: str, settings: Settings = Settings()) -> Detection | None:
+def detect_and_explain_uploads(
+    files: DataFrame, output_folder: str, settings: Settings = Settings()
+) -> Detection | None:
     """``detect_and_explain`` for unpacked uploads. What could not be used is exported as 'quarantine'."""
     spark = files.sparkSession
     intake = take_in(files, fresh_folder(spark, "intake"))
-    log_rows, _ = concurrently(
+    sizes, _ = concurrently(
         spark, intake.log_sizes().collect, lambda: write_export(intake.quarantine(), output_folder, "quarantine")
     )
-    delivered = [row.log_name for row in log_rows]
-    missing, sources = _missing_logs(delivered), complete_sources(delivered)
-    if not sources:
-        return None
-
-    profiles = {name: profile_of_events(intake.usable_events(SOURCE_LOGS[name]), name, settings.words) for name in sources}
-    features = prepare_features(materialize(stack_profiles(profiles), "profiles"), sources, settings.shuffle)
-    detection = _decide(features, small_table(spark, log_rows, "log_name string, log_rows bigint"), missing, settings, True)
-    detection.write(output_folder)
+    delivered = [row.log_name for row in sizes]
+    profiles = partial(intake.stacked_profiles, complete_sources(delivered), settings.words)
+    log_rows = partial(small_table, spark, sizes, "log_name string, log_rows bigint")
+    detection = _run(delivered, profiles, log_rows, settings, explaining=True)
+    if detection is not None:
+        detection.write(output_folder)
     return detection

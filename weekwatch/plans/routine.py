@@ -11,7 +11,8 @@ from weekwatch.catalog import complete_sources
 from weekwatch.models.detector import ModelStore, score_profiles
 from weekwatch.operators.profiles import feature_vector
 from weekwatch.plans.features import prepare_features, stored_profiles
-from weekwatch.plans.training import Settings, fit_detectors
+from weekwatch.plans.settings import Settings
+from weekwatch.plans.training import fit_detectors
 from weekwatch.storage.files import child
 from weekwatch.storage.tables import KeyedTable
 
@@ -26,7 +27,11 @@ def score_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def train_on_history(
-    stacked: DataFrame, sources: Sequence[str], first_new_week: date, models: ModelStore, settings: Settings = Settings()
+    stacked: DataFrame,
+    sources: Sequence[str],
+    first_new_week: date,
+    models: ModelStore,
+    settings: Settings = Settings(),
 ) -> None:
     """Fit and save each source's detector on the stored profile rows before ``first_new_week``."""
     history = stacked.where(F.col("week_start") < first_new_week)

@@ -1,52 +1,29 @@
-"""Training both models on prepared features, scoring the held-out rows, and looking into the result."""
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+"""Training both models on prepared features, and scoring the held-out rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import ALL_FEATURES, Vocabulary
+from weekwatch.catalog import ALL_FEATURES
 from weekwatch.functions.literals import sql_list
-from weekwatch.models.autoencoder import (
-    Autoencoder,
-    AutoencoderSettings,
-    fit_autoencoders,
-    reconstruction_error,
-    train_autoencoders,
-    with_reconstruction,
-)
+from weekwatch.models.autoencoder import Autoencoder, reconstruction_error, train_autoencoders, with_reconstruction
 from weekwatch.models.detector import Detector
-from weekwatch.models.forest import Forest, ForestSettings, grow_forests, load_forests, with_isolation
-from weekwatch.operators.profiles import feature_names, feature_vector
-from weekwatch.operators.rules import RULES, Rule
-from weekwatch.operators.scoring import ALERT_PERCENTILE, baseline_scores, error_thresholds, scaled, with_flag
-from weekwatch.operators.splitting import Shuffle
+from weekwatch.models.forest import Forest, grow_forests, load_forests, with_isolation
+from weekwatch.operators.scoring import baseline_scores, scaled, thresholds_by_source, with_flag
 from weekwatch.plans.features import Features
-from weekwatch.session import concurrently, small_table
+from weekwatch.plans.settings import Settings
+from weekwatch.session import concurrently
 from weekwatch.storage.workspace import materialize
 
-BOTTLENECKS = (1, 2, 4, 8)
-
-
-@dataclass(frozen=True)
-class Settings:
-    """Everything that can be tuned in a run."""
-
-    words: Vocabulary = Vocabulary()
-    shuffle: Shuffle = Shuffle()
-    autoencoder: AutoencoderSettings = AutoencoderSettings()
-    forest: ForestSettings = ForestSettings()
-    percentile: float = ALERT_PERCENTILE
-    rules: tuple[Rule, ...] = RULES
-
 
 def fit_forests(features: Features, settings: Settings = Settings()) -> dict[str, Forest]:
+    """Each source's isolation forest."""
     return load_forests(grow_forests(features.vectors, features.sizes, settings.forest))
 
 
 def fit_networks(features: Features, settings: Settings = Settings()) -> dict[str, Autoencoder]:
-    return fit_autoencoders(features.require_enough_rows().vectors, features.sizes, settings.autoencoder)
+    """Each source's autoencoder."""
+    trainings = train_autoencoders(features.require_enough_rows().vectors, features.sizes, [settings.autoencoder])
+    return {training.source: training.model for training in trainings}
 
 
 def _fit_both(features: Features, settings: Settings) -> list:
@@ -54,15 +31,11 @@ def _fit_both(features: Features, settings: Settings) -> list:
     return concurrently(spark, lambda: fit_networks(features, settings), lambda: fit_forests(features, settings))
 
 
-def _thresholds(errors: DataFrame, features: Features, settings: Settings) -> Mapping[str, float]:
-    found = error_thresholds(errors, [settings.percentile], most_validation_rows=features.most_validation_rows)
-    return dict(found.select("source", "threshold").collect())
-
-
 def fit_detectors(features: Features, settings: Settings = Settings()) -> dict[str, Detector]:
     """Each source's scaling, autoencoder, threshold and forest."""
     networks, forests = _fit_both(features, settings)
-    thresholds = _thresholds(features.vectors.withColumn("ae_err", reconstruction_error(networks)), features, settings)
+    errors = features.vectors.withColumn("ae_err", reconstruction_error(networks))
+    thresholds = thresholds_by_source(errors, settings.percentile, features.most_validation_rows)
     return {
         source: Detector(features.scalings[source], networks[source], thresholds[source], forests[source])
         for source in features.sources
@@ -72,8 +45,8 @@ def fit_detectors(features: Features, settings: Settings = Settings()) -> dict[s
 def trained_scores(features: Features, settings: Settings = Settings()) -> DataFrame:
     """Raw scores of the validation and test rows under freshly trained models, stored for reuse."""
     networks, forests = _fit_both(features, settings)
-    held_out = features.vectors.where("split != 'train'").withColumn("ae_err", reconstruction_error(networks))
-    scores = with_isolation(held_out, forests).select("source", "entity_key", "split", "ae_err", "iso_raw")
+    errors = features.held_out().withColumn("ae_err", reconstruction_error(networks))
+    scores = with_isolation(errors, forests).select("source", "entity_key", "split", "ae_err", "iso_raw")
     return materialize(scores, "scores")
 
 
@@ -85,38 +58,12 @@ def untrained_scores(features: Features) -> DataFrame:
 
 def autoencoder_scores(features: Features, settings: Settings = Settings()) -> DataFrame:
     """The held-out rows with reconstruction, ae_err, threshold and, on test rows only, ae_flag."""
-    held_out = features.vectors.where("split != 'train'").select("source", "entity_key", "split", "z", *ALL_FEATURES)
+    held_out = features.held_out().select("source", "entity_key", "split", "z", *ALL_FEATURES)
     errors = materialize(with_reconstruction(held_out, fit_networks(features, settings)), "reconstructions")
-    flagged = with_flag(errors, _thresholds(errors, features, settings))
+    flagged = with_flag(errors, thresholds_by_source(errors, settings.percentile, features.most_validation_rows))
     return flagged.withColumn("ae_flag", F.expr("IF(split = 'test', ae_flag, NULL)"))
 
 
-def error_attribution(reconstructions: DataFrame) -> DataFrame:
-    """Each feature's ``share`` of a test row's error, and its ``place``, from ``autoencoder_scores``."""
-    return (
-        reconstructions.where("split = 'test'")
-        .withColumns({"names": feature_names(), "raw": feature_vector()})
-        .selectExpr(
-            "*",
-            "zip_with(reconstruction, z, (rebuilt, given) -> (rebuilt - given) * (rebuilt - given)) AS squares",
-            "aggregate(squares, 0D, (total, square) -> total + square) AS total",
-            "transform(squares, square -> coalesce(try_divide(square, total), 0D)) AS shares",
-        )
-        .selectExpr("*", "posexplode(sort_array(transform(shares, (s, at) -> struct(-s AS order, at)))) AS (above, part)")
-        .selectExpr(
-            "source",
-            "entity_key",
-            "names[part.at] AS feature",
-            "raw[part.at] AS raw_value",
-            "z[part.at] AS z",
-            "reconstruction[part.at] AS reconstruction",
-            "shares[part.at] AS share",
-            "above + 1 AS place",
-            "ae_flag",
-        )
-    )
-
-
 def forest_scores(features: Features, settings: Settings = Settings()) -> DataFrame:
     """The test rows' mean_path, iso_raw, and iso: iso_raw scaled over the source's test rows."""
     forests = fit_forests(features, settings)
@@ -125,52 +72,3 @@ def forest_scores(features: Features, settings: Settings = Settings()) -> DataFr
     ranges = scored.groupBy("source").agg(F.min("iso_raw").alias("low"), F.max("iso_raw").alias("high"))
     iso = scaled(F.col("iso_raw"), F.col("low"), F.col("high"))
     return scored.join(F.broadcast(ranges), "source").select(*scored.columns, iso.alias("iso"))
-
-
-def bottleneck_search(
-    features: Features, bottlenecks: Sequence[int] = BOTTLENECKS, settings: Settings = Settings()
-) -> DataFrame:
-    """Train a network per bottleneck, and compare its loss and flags with those of the configured one."""
-    default = settings.autoencoder.bottleneck
-    candidates = [replace(settings.autoencoder, bottleneck=width) for width in sorted({*bottlenecks, default})]
-    trainings = train_autoencoders(features.require_enough_rows().vectors, features.sizes, candidates)
-
-    def errors_of(candidate: AutoencoderSettings) -> list:
-        networks = {training.source: training.model for training in trainings if training.settings == candidate}
-        return [F.lit(candidate.bottleneck), reconstruction_error(networks)]
-
-    all_errors = F.create_map([part for candidate in candidates for part in errors_of(candidate)])
-    held_out = features.vectors.where("split != 'train'").select("source", "split", all_errors.alias("errors"))
-    errors = materialize(held_out, "bottleneck-errors").selectExpr(
-        "source", "split", f"errors[{default}] AS default_err", "explode(errors) AS (bottleneck, ae_err)"
-    )
-    network = ["source", "bottleneck"]
-    found = error_thresholds(errors, [settings.percentile], network, features.most_validation_rows)
-    thresholds = {(row.source, row.bottleneck): row.threshold for row in found.collect()}
-    fitted = small_table(
-        errors.sparkSession,
-        [
-            (
-                training.source,
-                training.settings.bottleneck,
-                len(training.model.parameters),
-                training.best_epoch,
-                min(training.val_losses),
-                thresholds[training.source, training.settings.bottleneck],
-                thresholds[training.source, default],
-            )
-            for training in trainings
-        ],
-        "source string, bottleneck int, parameters int, best_epoch int, val_loss double, "
-        "threshold double, default_threshold double",
-    )
-    return (
-        errors.where("split = 'test'")
-        .join(F.broadcast(fitted), network)
-        .groupBy(*fitted.columns[:-1])
-        .agg(
-            F.expr("count(*) AS test_rows"),
-            F.expr("count_if(ae_err > threshold) AS flagged"),
-            F.expr("count_if(ae_err > threshold AND default_err > default_threshold) AS shared_flags"),
-        )
-    )

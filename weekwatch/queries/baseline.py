@@ -36,14 +36,8 @@ def _features(spark: SparkSession, data_dir: str) -> Features:
 def _scored(spark: SparkSession, data_dir: str, shuffle: Shuffle = Shuffle()) -> _Scored:
     features = features_of_logs(read_logs(spark, data_dir), shuffle).require_enough_rows()
     raw_scores = untrained_scores(features)
-    calibrations = scoring.calibrate(raw_scores)
-    thresholds = {source: calibration.threshold for source, calibration in calibrations.items()}
-    return _Scored(features, scoring.flag_scores(raw_scores, calibrations), thresholds)
-
-
-def _thresholds(features: Features) -> DataFrame:
-    found = scoring.error_thresholds(untrained_scores(features), most_validation_rows=features.most_validation_rows)
-    return found.drop("percentile")
+    calibration = scoring.calibrate(raw_scores, most_validation_rows=features.most_validation_rows)
+    return _Scored(features, scoring.flag_scores(raw_scores, calibration), calibration.thresholds)
 
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +48,9 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's alert threshold: the exact 95th percentile of its validation errors."""
-    return _thresholds(_features(spark, data_dir))
+    features = _features(spark, data_dir)
+    found = scoring.error_thresholds(untrained_scores(features), most_validation_rows=features.most_validation_rows)
+    return found.drop("percentile")
 
 
 def approx_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +128,6 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's control sheet: the size of each log, profile and split, and each source's threshold."""
     logs = read_logs(spark, data_dir)
     features = features_of_logs(logs)
-    thresholds = dict(_thresholds(features).select("source", "threshold").collect())
+    raw_scores = untrained_scores(features)
+    thresholds = scoring.thresholds_by_source(raw_scores, most_validation_rows=features.most_validation_rows)
     return reports.run_summary(reports.log_sizes(logs), features.sizes, thresholds)

@@ -19,7 +19,7 @@ def standardized_features(spark: SparkSession, data_dir: str, folder: str | None
     """Each profile row's feature vector, plain and standardized. The statistics are exported as 'scaling'."""
     stacked = stored_profiles(read_logs(spark, data_dir))
     scalings = fit_scaling(stacked, SOURCES)
-    write_export(scaling_table(spark, scalings).coalesce(1), folder or fresh_folder(spark, "output"), "scaling")
+    write_export(scaling_table(spark, scalings), folder or fresh_folder(spark, "output"), "scaling")
     return stacked.select("source", "entity_key", feature_vector().alias("features"), standardized(scalings).alias("z"))
 
 

@@ -1,25 +1,36 @@
 """The batch jobs from end to end."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekwatch.catalog import LOGS
 from weekwatch.operators import reports
 from weekwatch.operators.splitting import Shuffle
 from weekwatch.plans import detection, routine
 from weekwatch.plans.profile_store import ProfileStore, monthly_deliveries
-from weekwatch.plans.training import Settings
+from weekwatch.plans.settings import Settings
 from weekwatch.session import small_table, union_all
-from weekwatch.sources.tables import read_logs, read_uploads
+from weekwatch.sources.tables import read_logs, read_logs_as_stored, read_uploads
 from weekwatch.sources.uploads import upload_files
 from weekwatch.storage.workspace import fresh_folder
 
 FIRST_NEW_WEEK = date(2025, 1, 6)
 
+_ALIGNED = Settings(shuffle=Shuffle(aligned=True))
+
+
+def _explained_run(
+    spark: SparkSession, data_dir: str, log_names: Iterable[str], folder: str | None, settings: Settings = Settings()
+) -> detection.Detection:
+    logs = read_logs_as_stored(spark, data_dir, log_names)
+    return detection.detect_and_explain(logs, folder or fresh_folder(spark, "output"), settings)
+
 
 def detect_and_explain(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main job over the five collected logs: every decision with its indicators and tags."""
-    return detection.detect_and_explain(read_logs(spark, data_dir), folder or fresh_folder(spark, "output")).explained
+    return _explained_run(spark, data_dir, LOGS, folder).explained
 
 
 def detect_and_explain_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -32,22 +43,24 @@ def detect_and_explain_uploads(spark: SparkSession, data_dir: str, folder: str |
 
 def detect_with_missing_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main job at a site that delivers only its authentication and mail logs."""
-    logs = read_logs(spark, data_dir, ["auth", "mail"])
-    return detection.detect_and_explain(logs, folder or fresh_folder(spark, "output")).explained
+    return _explained_run(spark, data_dir, ["auth", "mail"], folder).explained
 
 
 def detect_top_anomalies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The detection-only job: the 20 most anomalous user-weeks."""
-    run = detection.detect(read_logs(spark, data_dir))
+    run = detection.detect(read_logs_as_stored(spark, data_dir))
     run.write(folder or fresh_folder(spark, "output"))
     return reports.top_anomalies(run.decisions)
 
 
 def detect_aligned_top_tagged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main job with one split order for all sources, so that votes combine: the top 30 with their tags."""
-    settings = Settings(shuffle=Shuffle(aligned=True))
-    run = detection.detect_and_explain(read_logs(spark, data_dir), folder or fresh_folder(spark, "output"), settings)
-    return reports.top_tagged_anomalies(run.explained)
+    return reports.top_tagged_anomalies(_explained_run(spark, data_dir, LOGS, folder, _ALIGNED).explained)
+
+
+def detect_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explained decisions per person instead of per spelling, with one split order for all sources."""
+    return detection.detect(read_logs(spark, data_dir), _ALIGNED, explaining=True, per_person=True).explained
 
 
 def score_new_weeks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

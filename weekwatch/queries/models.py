@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from weekwatch.catalog import SOURCE_LOGS
 from weekwatch.models import autoencoder, forest, peers
 from weekwatch.operators.scaling import fit_scaling, standardized
-from weekwatch.operators.scoring import calibrate, calibration_table, flag_scores
-from weekwatch.plans import training
+from weekwatch.operators.scoring import calibrate, flag_scores
+from weekwatch.plans import diagnostics, training
 from weekwatch.plans.features import Features, features_of_logs, stored_profiles
+from weekwatch.session import small_table
 from weekwatch.sources.tables import read_logs
 from weekwatch.storage.exports import write_export
 from weekwatch.storage.workspace import fresh_folder
@@ -36,12 +37,12 @@ def autoencoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autoencoder_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features make up each scored user-week's reconstruction error."""
-    return training.error_attribution(training.autoencoder_scores(_features(spark, data_dir)))
+    return diagnostics.error_attribution(training.autoencoder_scores(_features(spark, data_dir)))
 
 
 def autoencoder_bottleneck_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrower bottlenecks against the default of 8, which is wider than the auth and mail inputs."""
-    return training.bottleneck_search(_features(spark, data_dir))
+    return diagnostics.bottleneck_search(_features(spark, data_dir))
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,12 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each source's test rows scored by both models. The thresholds are exported as 'thresholds'."""
-    raw_scores = training.trained_scores(_features(spark, data_dir))
-    calibrations = calibrate(raw_scores)
-    write_export(calibration_table(spark, calibrations).coalesce(1), folder or fresh_folder(spark, "output"), "thresholds")
-    return flag_scores(raw_scores, calibrations)
+    features = _features(spark, data_dir)
+    raw_scores = training.trained_scores(features)
+    calibration = calibrate(raw_scores, most_validation_rows=features.most_validation_rows)
+    thresholds = small_table(spark, calibration.thresholds.items(), "source string, threshold double")
+    write_export(thresholds, folder or fresh_folder(spark, "output"), "thresholds")
+    return flag_scores(raw_scores, calibration)
 
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A DataFrame of local rows, such as fitted parameters, that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,10 @@ def _list_members(bundle: BinaryIO) -> list[tuple[str, Opener]]:
     entries = archive.infolist()
     if starts_with_member and all(entry.header_offset for entry in entries):
         raise zipfile.BadZipFile("The bundle is cut short; its only index is that of an inner archive.")
-    return [(entry.filename, partial(archive.open, entry)) for entry in entries if not entry.is_dir()]
+    members = [entry for entry in entries if not entry.is_dir()]
+    if sum(member.file_size for member in members) <= PIECE_BYTES:
+        return [(member.filename, partial(io.BytesIO, archive.read(member))) for member in members]
+    return [(member.filename, partial(archive.open, member)) for member in members]
 
 
 def _verify(name: str, open_file: Opener) -> dict:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwatch.catalog import LOGS
+from weekwatch.session import for_each
 from weekwatch.sources.uploads import Uploads
 from weekwatch.storage.files import child
 
@@ -42,7 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -> dict[str, DataFrame]:
     """The collected logs in ``data_dir``, by log name."""
-    return {name: read_table(spark, data_dir, f"{name}_log") for name in names}
+    return for_each(spark, names, lambda name: read_table(spark, data_dir, f"{name}_log"))
+
+
+def read_logs_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -> dict[str, DataFrame]:
+    """``read_logs`` with the columns that the files really have, so that a job can check them."""
+    return for_each(spark, names, lambda name: spark.read.parquet(table_path(data_dir, f"{name}_log")))
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:

@@ -1,10 +1,14 @@
 """CSV exports for analysts and other tools, and the reader that restores them exactly."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from weekwatch.storage.files import child
+from weekwatch.storage import files
+
+_EXPORT_FILE = re.compile(r"part-.*\.csv|[_.]")
 
 # Doubled quotes, and no trimming: a space is part of a user name.
 _DIALECT = {
@@ -22,15 +26,20 @@ def _list_fields(schema: StructType) -> list[StructField]:
 def write_export(rows: DataFrame, folder: str, name: str) -> None:
     """Write ``rows`` as the export ``name`` in ``folder``, replacing an earlier one of that name.
 
-    The export is a folder of CSV parts, each with the header. Lists are written as JSON.
+    The export is a folder of CSV parts, each with the header. Lists are written as JSON. Only what
+    Spark wrote for an export is ever replaced: anything else under that name raises ``FileExistsError``.
     """
+    target = files.child(folder, name)
+    if strangers := [entry for entry in files.names_in(rows.sparkSession, target) if not _EXPORT_FILE.match(entry)]:
+        raise FileExistsError(f"{target} is no earlier export, because it holds {strangers[0]!r}.")
     as_json = {field.name: F.to_json(field.name) for field in _list_fields(rows.schema)}
-    rows.withColumns(as_json).write.mode("overwrite").options(**_DIALECT).csv(child(folder, name))
+    rows.withColumns(as_json).write.mode("overwrite").options(**_DIALECT).csv(target)
 
 
 def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read an export back with the schema it was written from."""
     lists = _list_fields(schema)
     stored = StructType([StructField(f.name, StringType()) if f in lists else f for f in schema])
-    rows = spark.read.schema(stored).options(multiLine=True, **_DIALECT).csv(child(folder, name))
+    reader = spark.read.schema(stored).options(multiLine=True, **_DIALECT)
+    rows = reader.csv(files.escape_glob(files.child(folder, name)))
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in lists})

@@ -22,6 +22,7 @@ _SNAPSHOT_PREFIX = "_snapshot"
 
 
 class Batch(NamedTuple):
+    number: int
     label: str
     path: str
 
@@ -38,9 +39,12 @@ class BatchTable:
 
     def batches(self) -> list[Batch]:
         """The committed batches, oldest first."""
-        markers = files.glob(self.spark, self.path, f"batch=*/{_MARKER}")
-        folders = [marker.split("/")[-2] for marker in markers]
-        return [Batch(name.split("-", 2)[2], files.child(self.path, name)) for name in folders]
+        batches = []
+        for marker in files.glob(self.spark, self.path, f"batch=*/{_MARKER}"):
+            folder = marker.split("/")[-2]
+            number, _attempt, label = folder.removeprefix("batch=").split("-", 2)
+            batches.append(Batch(int(number), label, files.child(self.path, folder)))
+        return batches
 
     def labels(self) -> list[str]:
         return [batch.label for batch in self.batches()]
@@ -49,10 +53,11 @@ class BatchTable:
         """Store ``rows`` as one batch. Returns False, and does nothing, if the label is stored."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A batch label may hold letters, digits and '_.-' only: {label!r}")
-        labels = self.labels()
-        if label in labels:
+        batches = self.batches()
+        if any(batch.label == label for batch in batches):
             return False
-        folder = files.child(self.path, f"batch={len(labels):09d}-{uuid.uuid4().hex[:12]}-{label}")
+        number = batches[-1].number + 1 if batches else 0
+        folder = files.child(self.path, f"batch={number:09d}-{uuid.uuid4().hex[:12]}-{label}")
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(folder)
         files.touch(self.spark, files.child(folder, _MARKER))
         return True
@@ -105,9 +110,9 @@ class KeyedTable:
         return applied
 
     def compact(self) -> None:
-        self._changes.append(
-            self.read().withColumn("withdrawn", F.lit(False)), f"{_SNAPSHOT_PREFIX}{len(self.labels())}"
-        )
+        """Store the current rows as a snapshot."""
+        current = self.read().withColumn("withdrawn", F.lit(False))
+        self._changes.append(current, f"{_SNAPSHOT_PREFIX}.{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         batches = self._live_batches()
