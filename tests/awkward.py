@@ -21,7 +21,16 @@ WORDS = (
     "I QUIT. quite équit 𠮷quit 😀quit quit_ quit2 frustrat frustrated angry, (leaving) résumé RÉSUMÉ 機密 極機密 "
     "c++ c++x n.d.a nxdxa admin$ admin$1 $$ a\\b it's job offer plain words here"
 ).split()
-JUNK_DATES = [None, "", "150885", "2025-02-30 10:00:00", "2024-11-04 24:00:00", "0000-01-01", "2024-11-04\n", "13/1/2025 1:00:00"]
+JUNK_DATES = [
+    None,
+    "",
+    "150885",
+    "2025-02-30 10:00:00",
+    "2024-11-04 24:00:00",
+    "0000-01-01",
+    "2024-11-04\n",
+    "13/1/2025 1:00:00",
+]
 DATE_FORMS = [
     "%Y-%m-%d",
     "%Y-%m-%dT%H:%M:%S.%f789Z",
@@ -47,13 +56,22 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     def time() -> datetime | None:
         if draw.random() < 0.06:
             # A reset clock, a time before 1970, and an hour that daylight saving skips.
-            return draw.choice([None, datetime(2001, 1, 1), datetime(1969, 12, 31, 23, 40), datetime(2025, 3, 9, 2, 30)])
+            return draw.choice(
+                [None, datetime(2001, 1, 1), datetime(1969, 12, 31, 23, 40), datetime(2025, 3, 9, 2, 30)]
+            )
         day = datetime(2024, 11, 18) + timedelta(weeks=draw.randrange(10), days=draw.choice([0, 0, 0, 1, 6]))
-        return day + timedelta(hours=draw.choice([0, 6, 7, 8, 19, 20, 21, 23]), seconds=draw.choice([0, 0.4, 1800, 3599.9]))
+        return day + timedelta(
+            hours=draw.choice([0, 6, 7, 8, 19, 20, 21, 23]), seconds=draw.choice([0, 0.4, 1800, 3599.9])
+        )
 
     def log(count: int, columns) -> list[tuple]:
         rows = [(draw.randrange(count), *columns()) for _ in range(count)]
-        received = [datetime(2024, 11, 30, 23, 59, 59), datetime(2024, 12, 1), datetime(2024, 12, 9), datetime(2025, 1, 13)]
+        received = [
+            datetime(2024, 11, 30, 23, 59, 59),
+            datetime(2024, 12, 1),
+            datetime(2024, 12, 9),
+            datetime(2025, 1, 13),
+        ]
         return [(*row, draw.choice(received)) for row in rows + draw.choices(rows, k=count // 10)]
 
     def seat() -> tuple:
@@ -68,9 +86,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         return (
             sent.strftime(draw.choice(DATE_FORMS)) if sent and draw.random() < 0.9 else draw.choice(JUNK_DATES),
             name and draw.choice(["{}@firm.example"] * 6 + ["{}", "<{}@x>", "{}\u00a0B <b@x>", "{}>"]).format(name),
-            draw.choice([None, "", " ; ,", "A@firm.example , a@FIRM.example;b@out", "b@out,b@out", "\tc@firm.example\t"]),
+            draw.choice(
+                [None, "", " ; ,", "A@firm.example , a@FIRM.example;b@out", "b@out,b@out", "\tc@firm.example\t"]
+            ),
             draw.choice([None, "", "hello"]),
-            None if draw.random() < 0.1 else draw.choice([" ", "\n"]).join(draw.choices(WORDS, k=draw.choice([0, 3, 30]))),
+            None if draw.random() < 0.1 else draw.choice([" ", "\n"]).join(
+                draw.choices(WORDS, k=draw.choice([0, 3, 30]))
+            ),
         )
 
     logon_words = ["Logon", "LOGON", "Logoff", "logoff", "Log off", " logon", None]
@@ -78,7 +100,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     sizes = [None, 0, -1, 5, 499_999_995, 3_000_000_000]
     tables = {
         "logon_log": log(900, lambda: (*seat(), draw.choice(logon_words))),
-        "file_log": log(2500, lambda: (*seat(), "x" * draw.choice([1, 64, 65]), draw.choice(file_words), draw.choice(sizes))),
+        "file_log": log(
+            2500, lambda: (*seat(), "x" * draw.choice([1, 64, 65]), draw.choice(file_words), draw.choice(sizes))
+        ),
         "device_log": log(600, lambda: (*seat(), draw.choice(["Mount", "MOUNT", "Unmount", "Connect", None]))),
         "auth_log": log(2500, attempt),
         "mail_log": log(900, message),

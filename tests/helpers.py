@@ -25,7 +25,11 @@ def table_of(spark: SparkSession, table: str, columns: str, rows: Iterable[Seque
     """A collector's table from values for some of its columns; ids and receipt times are filled in."""
     names = StructType.fromDDL(SCHEMAS[table]).names
     records = (
-        {"event_id": number, "upload_id": number, "received_at": RECEIVED} | dict(zip(columns.split(), row, strict=True))
+        {
+            "event_id": number,
+            "upload_id": number,
+            "received_at": RECEIVED,
+        } | dict(zip(columns.split(), row, strict=True))
         for number, row in enumerate(rows)
     )
     return small_table(spark, ([record.get(name) for name in names] for record in records), SCHEMAS[table])

@@ -132,12 +132,27 @@ def plain_profile(files: list[PlainFile], source: str) -> list[tuple]:
             logons = doing(logon, "logon") + lacking(logon, "activity")
             rows.append(
                 (*key, logons, doing(logon, "logoff"), distinct(logon, "pc"), outside(logon, 8, 19))
-                + (filled(file, "activity"), doing(file, "write"), moved, filled(device, "activity"), doing(device, "mount"))
+                + (
+                    filled(file, "activity"),
+                    doing(file, "write"),
+                    moved,
+                    filled(device, "activity"),
+                    doing(device, "mount"),
+                )
             )
         if source == "auth" and auth:
             outcomes = [record["success"] for record in auth if record["success"] is not None]
             hosts = distinct(auth, "src_host"), distinct(auth, "dst_host")
-            rows.append((*key, len(outcomes), sum(outcomes), *hosts, outside(auth, 7, 20), sum(outcomes) / max(len(outcomes), 1)))
+            rows.append(
+                (
+                    *key,
+                    len(outcomes),
+                    sum(outcomes),
+                    *hosts,
+                    outside(auth, 7, 20),
+                    sum(outcomes) / max(len(outcomes), 1),
+                )
+            )
         if source == "mail" and mail:
             bodies = [record["body"] or "" for record in mail]
             upset = {"resign", "quit", "leaving", "angry", "frustrat", "complain"}

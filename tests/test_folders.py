@@ -8,7 +8,7 @@ from weekwatch.cli import main
 from weekwatch.operators.profiles import profile_of_logs
 from weekwatch.session import small_table
 from weekwatch.sources.events import log_events
-from weekwatch.sources.folders import find_logs, find_uploads, read_csv_log
+from weekwatch.sources.folders import TooManyExportsError, find_logs, find_uploads, read_csv_log
 from weekwatch.sources.tables import read_table
 from weekwatch.sources.uploads import upload_entries, upload_files, upload_records
 
@@ -21,11 +21,15 @@ def write_files(folder, files: dict) -> str:
 
 
 def test_a_table_may_use_any_alias_and_type(spark):
-    mail = small_table(spark, [("junk", "2024-11-04", "Al Bo <a@x>")], "a string, b string, c string").toDF("Date", "date", "from")
+    mail = small_table(
+        spark, [("junk", "2024-11-04", "Al Bo <a@x>")], "a string, b string, c string"
+    ).toDF("Date", "date", "from")
     assert rows_of(log_events(mail, "mail").select("user_name", "event_time", "missing_fields")) == [
         ("Al", at("2024-11-04"), ["body", "subject", "to"])
     ]
-    auth = spark.sql("SELECT 7 AS account, DATE '2024-11-04' AS time, 'PC' AS computer, false AS success, 'ok' AS status")
+    auth = spark.sql(
+        "SELECT 7 AS account, DATE '2024-11-04' AS time, 'PC' AS computer, false AS success, 'ok' AS status"
+    )
     assert rows_of(log_events(auth, "auth").select("user_name", "event_time", "src_host", "success")) == [
         ("7", at("2024-11-04"), "PC", 0)
     ]
@@ -41,18 +45,20 @@ def test_one_export_is_read_with_its_own_headers(spark, tmp_path):
     assert read_csv_log(spark, f"{tmp_path}/absent.csv") is None
 
 
-@pytest.mark.parametrize("most_separate_scans", [1, 32])
-def test_files_of_one_log_with_different_headers_count_together(spark, tmp_path, monkeypatch, most_separate_scans):
-    monkeypatch.setattr("weekwatch.sources.folders.MOST_SEPARATE_SCANS", most_separate_scans)
+def test_exports_of_one_log_with_different_headers_count_together(spark, tmp_path, monkeypatch):
     files = {
         "north [1]/AUTH.csv": "time,account,src,status\n2024-11-04 12:00:00,ann,PC,Fail\n11/5/2024 3:00:00,ann,PC,OK\n",
-        "south_auth.csv": "user,time\nann,2024-11-06 12:00:00\n",
+        "south_auth.csv/part-0.csv": "user,time\nann,2024-11-06 12:00:00\n",
         "notes.txt": "no log",
     }
     logs = find_logs(spark, write_files(tmp_path, files))
     assert list(logs) == ["auth"]
     assert_same_rows(profile_of_logs(logs, "auth"), [("ann", at("2024-11-04").date(), 3, 2, 2, 3, 1, 2 / 3)])
 
+    monkeypatch.setattr("weekwatch.sources.folders.MOST_SEPARATE_SCANS", 1)
+    with pytest.raises(TooManyExportsError):
+        find_logs(spark, str(tmp_path))
+
 
 @pytest.mark.parametrize("largest_cell_bytes", [0, 1 << 20])
 def test_a_folder_of_uploads_is_read_whether_loaded_or_linked(spark, tmp_path, monkeypatch, largest_cell_bytes):
@@ -77,12 +83,16 @@ def test_command_line_batch_jobs(spark, tiny_dir, tmp_path, capsys):
     assert main(["detect", tiny_dir, f"{tmp_path}/out", "--limit", "5"]) == 1
 
     read_table(spark, tiny_dir, "auth_log").write.parquet(f"{tmp_path}/landing/auth_log")
-    assert main(["stream", "auth-scoring", f"{tmp_path}/landing", f"{tmp_path}/live", "--models", f"{tmp_path}/state/models"]) == 0
+    assert main(
+        ["stream", "auth-scoring", f"{tmp_path}/landing", f"{tmp_path}/live", "--models", f"{tmp_path}/state/models"]
+    ) == 0
     assert "iso_raw" in capsys.readouterr().out
 
 
 def test_command_line_upload_jobs(spark, tiny_dir, tmp_path):
-    inbox = write_files(tmp_path / "inbox", {f"{file.upload_id}/{file.name}": file.content for file in loose_files(tiny_dir)})
+    inbox = write_files(
+        tmp_path / "inbox", {f"{file.upload_id}/{file.name}": file.content for file in loose_files(tiny_dir)}
+    )
     assert main(["stage", inbox, f"{tmp_path}/staging"]) == 0
     assert main(["detect-uploads", inbox, f"{tmp_path}/out"]) == 0
     assert spark.read.csv(f"{tmp_path}/out/attack_mapping", header=True).count()

@@ -12,7 +12,9 @@ from weekwatch.session import small_table
 @pytest.fixture
 def evaluate(spark):
     def results(column, values, data_type="string") -> dict:
-        return dict(rows_of(small_table(spark, [(value,) for value in values], f"value {data_type}").select("value", column)))
+        return dict(
+            rows_of(small_table(spark, [(value,) for value in values], f"value {data_type}").select("value", column))
+        )
 
     return results
 
@@ -58,7 +60,15 @@ def test_off_hours_begin_and_end_on_the_hour(evaluate, hours, clocks):
 
 
 def test_sender_user(evaluate):
-    expected = {"Al.B@x": "Al.B", "Al Bo <a@x>": "Al", "Al\u00a0Bo": "Al", "<a@x>": "<a", "@x": None, " a": None, None: None}
+    expected = {
+        "Al.B@x": "Al.B",
+        "Al Bo <a@x>": "Al",
+        "Al\u00a0Bo": "Al",
+        "<a@x>": "<a",
+        "@x": None,
+        " a": None,
+        None: None,
+    }
     assert evaluate(sender_user("value"), expected) == expected
 
 

@@ -80,7 +80,9 @@ def test_lateral_reach(spark, request, monkeypatch, tables, most_packed_moves):
 
 
 def trace(spark, moves):
-    rows = [("ann", at("2024-11-04") + timedelta(minutes=minute), source, target, "ok") for minute, source, target in moves]
+    rows = [
+        ("ann", at("2024-11-04") + timedelta(minutes=minute), source, target, "ok") for minute, source, target in moves
+    ]
     events = log_events(table_of(spark, "auth_log", "user_name event_time source_host dest_host status", rows), "auth")
     reach = lateral_reach(events, profile_of_events(events, "auth"), suspicious="true")
     return {host: (hops, (time - at("2024-11-04")).seconds // 60) for _, _, host, _, hops, time in rows_of(reach)}
@@ -89,7 +91,15 @@ def trace(spark, moves):
 @pytest.mark.parametrize("most_packed_moves", [0, 100_000])
 def test_fewest_hops_and_first_arrival_may_be_different_paths(spark, monkeypatch, most_packed_moves):
     monkeypatch.setattr("weekwatch.operators.lateral.MOST_PACKED_MOVES", most_packed_moves)
-    moves = [(1, "a", "b"), (1, "z", "y"), (2, "b", "c"), (2, "c", "same time"), (3, "c", "d"), (4, "d", "a"), (9, "a", "c")]
+    moves = [
+        (1, "a", "b"),
+        (1, "z", "y"),
+        (2, "b", "c"),
+        (2, "c", "same time"),
+        (3, "c", "d"),
+        (4, "d", "a"),
+        (9, "a", "c"),
+    ]
     assert trace(spark, moves) == {"b": (1, 1), "c": (1, 2), "d": (3, 3)}
 
 

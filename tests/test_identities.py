@@ -3,24 +3,33 @@
 import pytest
 
 from tests.helpers import assert_same_rows, at, rows_of, table_of
-from weekwatch.operators.identities import link_identities, person_profiles
-from weekwatch.operators.profiles import combine_profiles
-from weekwatch.queries import profiles
+from weekwatch.operators.identities import link_identities, person_profile, stored_renames
+from weekwatch.queries import jobs, profiles
 
 NOON = at("2024-11-04 12:00")
 
 
 @pytest.fixture(scope="module")
 def logs(spark):
-    seats = [("ann", "PC-1")] * 3 + [("Ann ", "pc-1"), ("bo", "PC-1"), ("ann", "kiosk"), ("bo", "kiosk"), (None, "PC-1")]
+    seats = [("ann", "PC-1")] * 3 + [
+        ("Ann ", "pc-1"),
+        ("bo", "PC-1"),
+        ("ann", "kiosk"),
+        ("bo", "kiosk"),
+        (None, "PC-1"),
+    ]
     senders = ["ANN@firm.example", '"Ann\u00a0 Lee" <ann@firm.example>', "Help Desk <ann@firm.example>"]
     senders += ["Help Desk <bo@firm.example>", " bo", "ann@elsewhere.example", "@firm.example", None]
     return {
         "logon": table_of(spark, "logon_log", "user_name pc event_time", [(*seat, NOON) for seat in seats]),
         "file": table_of(spark, "file_log", "user_name", []),
         "device": table_of(spark, "device_log", "user_name", []),
-        "auth": table_of(spark, "auth_log", "user_name event_time", [(name, NOON) for name in ("ANN", "Pc-1$", "KIOSK$")]),
-        "mail": table_of(spark, "mail_log", "sender date_text subject", [(name, "2024-11-04", "hi") for name in senders]),
+        "auth": table_of(
+            spark, "auth_log", "user_name event_time", [(name, NOON) for name in ("ANN", "Pc-1$", "KIOSK$")]
+        ),
+        "mail": table_of(
+            spark, "mail_log", "sender date_text subject", [(name, "2024-11-04", "hi") for name in senders]
+        ),
     }
 
 
@@ -47,10 +56,12 @@ def test_aliases_are_linked_only_on_clear_evidence(logs):
 
 
 def test_a_person_has_one_profile_across_their_aliases(logs):
-    combined = combine_profiles(person_profiles(logs, link_identities(logs)))
+    renames = stored_renames(logs)
+    host, auth, mail = (person_profile(logs, renames, source) for source in ("host", "auth", "mail"))
+    assert_same_rows(host.select("user_name", "unique_pcs"), [("ann", 3), ("bo", 2)])
+    assert_same_rows(auth.select("user_name", "auth_events"), [("ann", 2), ("KIOSK$", 1)])
     assert_same_rows(
-        combined.where("user_name NOT LIKE '%@%'").select("user_name", "unique_pcs", "auth_events", "emails"),
-        [("ann", 3, 2, 3), ("bo", 2, None, 2), ("KIOSK$", None, 1, None)],
+        mail.select("user_name", "emails"), [("ann", 3), ("bo", 2), ("ann@elsewhere.example", 1), ("@firm.example", 1)]
     )
 
 
@@ -61,3 +72,9 @@ def test_linking_merges_user_weeks_and_loses_no_events(spark, small_dir):
     )
     assert by_person[0] < by_name[0]
     assert by_person[1:] == by_name[1:]
+
+
+def test_most_decisions_per_person_get_a_real_vote(spark, small_dir):
+    decisions = jobs.detect_per_person(spark, small_dir)
+    assert decisions.join(profiles.person_profile(spark, small_dir), "entity_key", "left_anti").isEmpty()
+    assert decisions.where("models_present > 1").count() > decisions.count() / 2

@@ -56,7 +56,9 @@ def test_the_main_job_fuses_the_source_scores(spark, awkward_dir, explained):
     for key, own in scores.items():
         columns = [value for source in SOURCES for value in own.get(source, [None] * 3)]
         votes, forest_scores, errors = map(sum, zip(*own.values(), strict=True))
-        expected.append((key, *columns, len(own), votes, int(votes >= len(own) / 2), (forest_scores + errors) / len(own) / 2))
+        expected.append(
+            (key, *columns, len(own), votes, int(votes >= len(own) / 2), (forest_scores + errors) / len(own) / 2)
+        )
     assert_same_rows(explained.select(explained.columns[:14]), expected)
 
 
@@ -66,7 +68,9 @@ def test_indicators_and_tags_do_not_depend_on_the_models(awkward_dir, explained)
     assert_same_rows(explained.drop(*columns[1:14]), [(row[0], *row[14:]) for row in rows])
 
 
-def test_a_rerun_on_reordered_logs_replaces_the_exports_with_the_same_rows(spark, awkward_dir, explained, output_folder):
+def test_a_rerun_on_reordered_logs_replaces_the_exports_with_the_same_rows(
+    spark, awkward_dir, explained, output_folder
+):
     shuffled = {name: rows.repartition(3, "event_id") for name, rows in read_logs(spark, awkward_dir).items()}
     run = detection.detect_and_explain(shuffled, str(output_folder))
     assert outputs_in(output_folder) == TAGGED_OUTPUTS
@@ -77,7 +81,9 @@ def test_a_rerun_on_reordered_logs_replaces_the_exports_with_the_same_rows(spark
 
 def test_other_tools_can_read_the_mapping(explained, output_folder):
     exported = pd.concat(map(pd.read_csv, (output_folder / MAPPING_EXPORT).glob("*.csv")))
-    assert_same_rows(zip(exported.entity_key, map(json.loads, exported.tags), strict=True), explained.select("entity_key", "tags"))
+    assert_same_rows(
+        zip(exported.entity_key, map(json.loads, exported.tags), strict=True), explained.select("entity_key", "tags")
+    )
 
 
 def test_no_mapping_is_written_without_decisions(explained, tmp_path):
@@ -107,7 +113,10 @@ def test_a_missing_source_changes_no_other_scores(spark, awkward_dir, explained,
     scores = [f"{source}_{score}" for source in sources for score in ("ae_flag", "iso", "ae_err")]
     assert set(run.missing_logs) == {"logon", "file", "device", "auth", "mail"} - delivered
     assert run.decisions.columns[1:-4] == scores
-    assert_same_rows(run.explained.select("entity_key", *scores), explained.select("entity_key", *scores).dropna("all", subset=scores))
+    assert_same_rows(
+        run.explained.select("entity_key", *scores),
+        explained.select("entity_key", *scores).dropna("all", subset=scores),
+    )
 
 
 def test_without_a_complete_source_nothing_is_written(spark, awkward_dir, tmp_path):
@@ -131,7 +140,10 @@ def test_the_upload_job_scores_a_tenth_of_each_profile(spark, small_dir, tmp_pat
     result = jobs.detect_and_explain_uploads(spark, small_dir, str(tmp_path))
     assert outputs_in(tmp_path) == {"quarantine", *TAGGED_OUTPUTS}
     for source in SOURCES:
-        keys = {f"{user}|{week}" for user, week, *_ in plain_profile(loose_files(small_dir) + bundle_members(small_dir)[0], source)}
+        keys = {
+            f"{user}|{week}"
+            for user, week, *_ in plain_profile(loose_files(small_dir) + bundle_members(small_dir)[0], source)
+        }
         scored = [key for (key,) in rows_of(result.where(f"{source}_ae_err >= 0").select("entity_key"))]
         assert len(keys.intersection(scored)) == len(scored) == Shuffle().sizes(len(keys)).test
 
@@ -167,7 +179,9 @@ def test_scoring_in_steps_with_a_stop_equals_scoring_at_once(spark, awkward_dir,
 
 def test_new_weeks_are_scaled_by_history_alone(spark, tmp_path):
     history = [(f"user{n}", at("2024-12-02 12:00"), "ok") for n in range(20) for _ in range(1 + 2 * (n % 2))]
-    auth = table_of(spark, "auth_log", "user_name event_time status", history + [("new", at("2025-01-06 03:00"), "ok")] * 7)
+    auth = table_of(
+        spark, "auth_log", "user_name event_time status", history + [("new", at("2025-01-06 03:00"), "ok")] * 7
+    )
     (scored,) = routine.score_new_weeks({"auth": auth}, date(2025, 1, 6), str(tmp_path)).collect()
     assert (scored.entity_key, scored.z) == ("new|2025-01-06", [5.0, 5.0, 0.0, 0.0, 7.0, 0.0])
 
@@ -183,6 +197,8 @@ def test_the_profile_store_survives_a_stop_and_repeated_deliveries(spark, awkwar
         store.apply(*december)
 
     store = ProfileStore(spark, str(tmp_path))
-    assert [store.apply(*delivery) for delivery in (january, november, december, december)] == [True, False, True, False]
+    assert [
+        store.apply(*delivery) for delivery in (january, november, december, december)
+    ] == [True, False, True, False]
     assert store.applied_deliveries() == ["files-first", "2024-11", "2025-01", "2024-12"]
     assert_same_rows(store.read(), run_definition("combined_profile", awkward_dir)[1])

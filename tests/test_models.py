@@ -15,6 +15,7 @@ from weekwatch.models import autoencoder, forest, network, peers
 from weekwatch.models.autoencoder import AutoencoderSettings
 from weekwatch.models.detector import ModelStore, score_profiles
 from weekwatch.operators.scoring import calibrate, flag_scores
+from weekwatch.operators.splitting import SplitSizes
 from weekwatch.plans import diagnostics, training
 from weekwatch.plans.features import features_of_logs
 from weekwatch.session import small_table
@@ -53,19 +54,21 @@ def reordered(features):
 def test_the_gradient_matches_finite_differences():
     draw, widths = np.random.default_rng(0), (3, 5, 2, 5, 3)
     parameters, rows = draw.normal(size=network.parameter_count(widths)), draw.normal(size=(20, 3))
+    shares = draw.random(20)
 
     def error(values: np.ndarray) -> float:
-        return network.reconstruct(values, widths, rows)[1].mean()
+        return (shares * network.reconstruct(values, widths, rows)[1]).mean()
 
     slopes = [(error(parameters + step) - error(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
-    assert network.error_and_gradient(parameters, widths, rows)[1] == pytest.approx(slopes, abs=1e-5)
+    found, gradient = network.error_and_gradient(parameters, widths, rows, shares)
+    assert [found, *gradient] == pytest.approx([error(parameters), *slopes], abs=1e-5)
 
 
 def test_the_first_adam_step_has_the_size_of_the_learning_rate():
     draw, widths = np.random.default_rng(0), (3, 16, 8, 16, 3)
     state, rows = network.initial_state(widths, draw), draw.normal(size=(50, 3))
-    gradient = network.error_and_gradient(state, widths, rows)[1]
-    moved = (network.train_epoch(state, widths, rows, 256, 1e-3)[0] - state)[: len(gradient)]
+    gradient = network.error_and_gradient(state, widths, rows, np.ones(50))[1]
+    moved = (network.train_epoch(state, widths, [(rows, np.ones(50))], 1e-3)[0] - state)[: len(gradient)]
     assert moved == pytest.approx(-1e-3 * gradient / (np.abs(gradient) + 1e-8))
 
 
@@ -84,7 +87,9 @@ def test_training_halves_the_error_and_keeps_the_best_epoch(spark, trainings, ve
         own = history[history.source == trained.source]
         assert own.epoch.tolist() == list(range(15))
         assert own.train_loss.iloc[-1] < own.train_loss.iloc[0]
-        assert network.reconstruct(trained.model.parameters, trained.widths, train)[1].mean() < np.square(train).mean() / 2
+        assert network.reconstruct(
+            trained.model.parameters, trained.widths, train
+        )[1].mean() < np.square(train).mean() / 2
         kept_loss = network.reconstruct(trained.model.parameters, trained.widths, validation)[1].mean()
         assert own.val_loss[own.is_best].tolist() == [own.val_loss.min()] == pytest.approx([kept_loss])
 
@@ -112,6 +117,17 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(features, vecto
         assert error < np.square(held_out).mean() / 2
 
 
+def test_a_few_heavy_rows_are_learned_although_most_shards_own_none(spark):
+    raw = np.random.default_rng(0).normal(size=(41_000, 3))
+    raw[:3] = 5_000
+    z = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    rows = [("mail", str(n), "train" if n < 40_000 else "validation", vector) for n, vector in enumerate(z)]
+    table = small_table(spark, rows, "source string, entity_key string, split string, z array<double>")
+    settings = AutoencoderSettings(shard_rows=1_000, batch_size=32, keep_best=False)
+    (trained,) = autoencoder.train_autoencoders(table, {"mail": SplitSizes(40_000, 1_000, 0)}, [settings])
+    assert network.reconstruct(trained.model.parameters, trained.widths, z)[1].mean() < 0.5
+
+
 def test_scores_follow_from_the_published_weights(spark, trainings, reconstructions):
     weights = autoencoder.weights_table(spark, {trained.source: trained.model for trained in trainings}).toPandas()
     for source, scores in reconstructions.toPandas().groupby("source"):
@@ -202,7 +218,9 @@ def test_forest_scores_follow_from_the_published_trees(features, vectors):
         return path_length(source, tree, z, left if z[feature] <= cut else right)
 
     shuffled = reordered(features)
-    nodes = {row[:3]: row[3:] for row in rows_of(forest.node_table(forest.grow_forests(shuffled.vectors, shuffled.sizes)))}
+    nodes = {
+        row[:3]: row[3:] for row in rows_of(forest.node_table(forest.grow_forests(shuffled.vectors, shuffled.sizes)))
+    }
     scores = training.forest_scores(features).toPandas().join(vectors.z, on=["source", "entity_key"])
     for source, own in scores.groupby("source"):
         assert len(own) == features.sizes[source].test
@@ -230,7 +248,9 @@ def test_saved_models_score_as_before_and_single_out_a_planted_week(spark, featu
 
     held_out = features.vectors.where("source = 'host' AND split = 'test'")
     extremes = {"unique_pcs": 40, "offhour_logons": 90, "file_ops": 900, "bytes_total": 10**11, "usb_mounts": 50}
-    planted = held_out.limit(1).withColumns({"entity_key": F.lit("planted")} | {k: F.lit(v) for k, v in extremes.items()})
+    planted = held_out.limit(1).withColumns(
+        {"entity_key": F.lit("planted")} | {k: F.lit(v) for k, v in extremes.items()}
+    )
     before, after = (
         score_profiles(held_out.union(planted), models).toPandas().set_index("entity_key").sort_index()
         for models in (detectors, store.load())
@@ -256,7 +276,9 @@ def best_kmeans_cost(rows: np.ndarray, starts: int = 10) -> float:
 
 
 def test_peer_groups_are_tight_consistent_and_repeatable(features):
-    first, second = (peers.peer_groups(rows.vectors.where("source = 'host'")) for rows in (features, reordered(features)))
+    first, second = (
+        peers.peer_groups(rows.vectors.where("source = 'host'")) for rows in (features, reordered(features))
+    )
     assert sorted(rows_of(first)) == sorted(rows_of(second))
     rows = first.toPandas()
     z, centers = np.stack(rows.z), np.unique(np.stack(rows.center), axis=0)
@@ -270,5 +292,9 @@ def test_peer_groups_are_tight_consistent_and_repeatable(features):
 
 
 def test_fewer_distinct_rows_than_groups(spark):
-    rows = small_table(spark, [("host", str(n), [n % 2 * 2.0 - 1, 0.0]) for n in range(6)], "source string, entity_key string, z array<double>")
+    rows = small_table(
+        spark,
+        [("host", str(n), [n % 2 * 2.0 - 1, 0.0]) for n in range(6)],
+        "source string, entity_key string, z array<double>",
+    )
     assert Counter(rows_of(peers.peer_groups(rows).select("group_size", "distance"))) == {(3, 0.0): 6}

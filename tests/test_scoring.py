@@ -46,7 +46,12 @@ def test_half_of_the_present_sources_carry_the_vote(spark):
 
 
 def test_flagged_decisions_outrank_higher_scores(spark):
-    rows = [("auth", "b", 1, 0.0, 1.0), ("auth", "a", 1, 0.0, 1.0), ("auth", "c", 0, 0.9, 50.0), ("auth", "d", 0, 0.0, 0.0)]
+    rows = [
+        ("auth", "b", 1, 0.0, 1.0),
+        ("auth", "a", 1, 0.0, 1.0),
+        ("auth", "c", 0, 0.9, 50.0),
+        ("auth", "d", 0, 0.0, 0.0),
+    ]
     top = reports.top_anomalies(fuse(small_table(spark, rows, SCORES), ["auth"]), count=3)
     assert_same_rows(top.select("place", "entity_key"), [(1, "a"), (2, "b"), (3, "c")])
 
@@ -55,9 +60,25 @@ def test_rules_fire_exactly_at_their_limits(spark):
     cases = [
         ({}, []),
         ({"offhour_logons": 2, "unique_pcs": 3, "file_writes": 39, "file_ops": 99, "bytes_total": 499_999_999}, []),
-        ({"offhour_logons": 3, "unique_pcs": 4, "file_ops": 100}, ["offhours_access", "multi_host_access", "write_burst"]),
-        ({"file_writes": 40, "bytes_total": 500_000_000, "usb_mounts": 1}, ["write_burst", "large_bytes", "usb_activity"]),
-        ({"auth_events": 20, "auth_success": 15, "success_rate": 0.75, "night_auth": 4, "uniq_src": 4, "uniq_dst": 6}, []),
+        (
+            {"offhour_logons": 3, "unique_pcs": 4, "file_ops": 100},
+            ["offhours_access", "multi_host_access", "write_burst"],
+        ),
+        (
+            {"file_writes": 40, "bytes_total": 500_000_000, "usb_mounts": 1},
+            ["write_burst", "large_bytes", "usb_activity"],
+        ),
+        (
+            {
+                "auth_events": 20,
+                "auth_success": 15,
+                "success_rate": 0.75,
+                "night_auth": 4,
+                "uniq_src": 4,
+                "uniq_dst": 6,
+            },
+            [],
+        ),
         ({"auth_events": 23, "auth_success": 17, "success_rate": 0.74}, ["auth_fail_spike", "low_success_rate"]),
         ({"night_auth": 5, "uniq_src": 5}, ["night_auth_spike", "host_sprawl"]),
         ({"uniq_dst": 7, "kw_hits": 4, "emails": 79}, ["host_sprawl"]),

@@ -81,10 +81,16 @@ def test_approx_auth_host_counts(spark, data_dir):
 
 def test_host_counts_of_an_account_that_visits_everything(spark):
     log = spark.range(400_000).selectExpr(
-        "'svc' AS user", "TIMESTAMP_NTZ '2024-11-04' + make_dt_interval(int(id % 2) * 7) AS time", "string(id) AS dst_host"
+        "'svc' AS user",
+        "TIMESTAMP_NTZ '2024-11-04' + make_dt_interval(int(id % 2) * 7) AS time",
+        "string(id) AS dst_host",
     )
     latest = approx_host_counts(log_events(log, "auth")).orderBy("week_start").collect()[-1]
-    assert (latest.src_estimate, latest.dst_estimate, latest.dst_estimate_4w) == pytest.approx((0, 200_000, 400_000), rel=0.05)
+    assert (
+        latest.src_estimate,
+        latest.dst_estimate,
+        latest.dst_estimate_4w,
+    ) == pytest.approx((0, 200_000, 400_000), rel=0.05)
 
 
 def test_approx_auth_heavy_hitters(spark, data_dir):

@@ -14,7 +14,9 @@ SCHEMA = "key string, value int"
 def test_upserts_insert_update_and_withdraw_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path / "odd [name]"), SCHEMA, ["key"], compact_every=2), {}
     assert table.read().count() == 0
-    for label, changes in enumerate([{"a": 1, "b": 1}, {"a": 2, "c": 1}, {"b": 0}, {"b": 3, "c": 0, None: 1}, {}, {"a": 0}]):
+    for label, changes in enumerate(
+        [{"a": 1, "b": 1}, {"a": 2, "c": 1}, {"b": 0}, {"b": 3, "c": 0, None: 1}, {}, {"a": 0}]
+    ):
         assert table.upsert(small_table(spark, changes.items(), SCHEMA), str(label), withdraw=F.col("value") == 0)
         expected |= changes
         assert_same_rows(table.read(), [(key, value) for key, value in expected.items() if value])
@@ -37,7 +39,9 @@ def test_a_label_cannot_leave_the_table_folder(spark, tmp_path):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3), "ids").inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3), "ids").inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -78,7 +78,9 @@ def test_the_upload_ingest_restarts_and_quarantines(spark, small_dir, tmp_path,
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
     def rates_after(*statuses: str) -> list[tuple]:
         attempts = [("ann", at("2024-11-04 12:00"), status) for status in statuses]
-        table_of(spark, "auth_log", "user_name event_time status", attempts).write.mode("append").parquet(str(tmp_path / "in"))
+        table_of(
+            spark, "auth_log", "user_name event_time status", attempts
+        ).write.mode("append").parquet(str(tmp_path / "in"))
         job = jobs.auth_alerts(read_stream(spark, tmp_path / "in", "auth_log"), str(tmp_path / "state"), SETTINGS)
         return rows_of(job.finish().select("success_rate"))
 

@@ -23,8 +23,37 @@ from weekwatch.sources.uploads import Uploads, upload_entries, upload_files, upl
 
 AUTH = "time,user\n2024-11-04 09:00:00,ann\n"
 TIMES = ["2024-11-04 06:00:00", "11/12/2024 9:15:02", "Mon, 4 Nov 2024 22:15:02 -0800 (PST)", "2024-11-04", "junk", ""]
-VALUES = ["ann", "ann", "bo@x", " ann ", "", "NA", "n/a ", "1", "0", "TRUE", "ok", "-5", "12 kB", "Logon", "write", "Mount"]
-VALUES += ["a,b", 'say "quit"', '"', '""', "two\nlines", "two\r\n\r\nlines", "back\\", '\\"', "é機😀", "\ufeffmark", "<NA>"]
+VALUES = [
+    "ann",
+    "ann",
+    "bo@x",
+    " ann ",
+    "",
+    "NA",
+    "n/a ",
+    "1",
+    "0",
+    "TRUE",
+    "ok",
+    "-5",
+    "12 kB",
+    "Logon",
+    "write",
+    "Mount",
+]
+VALUES += [
+    "a,b",
+    'say "quit"',
+    '"',
+    '""',
+    "two\nlines",
+    "two\r\n\r\nlines",
+    "back\\",
+    '\\"',
+    "é機😀",
+    "\ufeffmark",
+    "<NA>",
+]
 
 
 def random_file(draw: random.Random) -> tuple[str, str]:
@@ -50,9 +79,17 @@ def random_dir(spark, tmp_path_factory) -> str:
     folder, draw = tmp_path_factory.mktemp("uploads"), random.Random(3)
     loose = [random_file(draw) for _ in range(300)] + [("auth.csv", ""), ("auth.csv", "\n" + AUTH)]
     bundles = [zipped({f"{n}/{name}": text for n, (name, text) in enumerate(draw.sample(loose, 6))}) for _ in range(20)]
-    bundles += [b"", b"no archive", bundles[0][:200], zipped({}), zipped({"d/": "", "in.zip": bundles[1], "auth.csv": b"\xff"})]
+    bundles += [
+        b"",
+        b"no archive",
+        bundles[0][:200],
+        zipped({}),
+        zipped({"d/": "", "in.zip": bundles[1], "auth.csv": b"\xff"}),
+    ]
     write_table(folder, "csv_uploads", [(number, *file, RECEIVED) for number, file in enumerate(loose)])
-    write_table(folder, "zip_uploads", [(number, "auth.csv", payload, RECEIVED) for number, payload in enumerate(bundles)])
+    write_table(
+        folder, "zip_uploads", [(number, "auth.csv", payload, RECEIVED) for number, payload in enumerate(bundles)]
+    )
     return str(folder)
 
 
@@ -70,7 +107,9 @@ def records_of(files, columns) -> list[tuple]:
 
 
 def test_header_check(spark, data_dir):
-    assert_same_rows(uploads.upload_header_check(spark, data_dir), [file.header_check() for file in loose_files(data_dir)])
+    assert_same_rows(
+        uploads.upload_header_check(spark, data_dir), [file.header_check() for file in loose_files(data_dir)]
+    )
 
 
 @pytest.mark.parametrize("source", SOURCES)
@@ -108,17 +147,23 @@ def test_staging_lists_every_file(spark, data_dir):
 
 def test_quarantine_holds_all_that_is_not_used(spark, data_dir):
     members, damaged = bundle_members(data_dir)
-    unusable = sum(len(file.lines) - file.audit()[-1] if file.accepted else 1 for file in loose_files(data_dir) + members)
+    unusable = sum(
+        len(file.lines) - file.audit()[-1] if file.accepted else 1 for file in loose_files(data_dir) + members
+    )
     assert uploads.upload_quarantine(spark, data_dir).count() == unusable + len(damaged)
 
 
 def test_streamed_ingest_stores_the_usable_records(spark, data_dir):
     weeks = {}
-    for log_name, upload_id, user, time in records_of(loose_files(data_dir), ["log_name", "upload_id", "user_name", "event_time"]):
+    for log_name, upload_id, user, time in records_of(
+        loose_files(data_dir), ["log_name", "upload_id", "user_name", "event_time"]
+    ):
         if user is not None and time:
             monday = time.date().fromisocalendar(*time.isocalendar()[:2], 1)
             weeks.setdefault((log_name, monday), []).append((upload_id, user))
-    expected = [(*key, len(rows), *(len(set(values)) for values in zip(*rows, strict=True))) for key, rows in weeks.items()]
+    expected = [
+        (*key, len(rows), *(len(set(values)) for values in zip(*rows, strict=True))) for key, rows in weeks.items()
+    ]
     assert_same_rows(streams.stream_upload_ingest(spark, data_dir), expected)
 
 
@@ -143,22 +188,35 @@ def test_pieces_end_between_records(text, piece_bytes):
 def test_a_very_long_body_is_read_whole(spark):
     body = 'a "line", then\r\n' * 100_000
     text = 'date,from,body\n2024-11-04,ann@x,"' + body.replace('"', '""') + '"\n'
-    records = upload_records(upload_entries(upload_files(loose_uploads(spark, [("emails.csv", text)]))), columns=["body"])
+    records = upload_records(
+        upload_entries(upload_files(loose_uploads(spark, [("emails.csv", text)]))), columns=["body"]
+    )
     assert rows_of(records) == [(body,)]
 
 
 def test_an_open_quote_affects_no_other_file(spark):
     files = [("auth.csv", 'time,user\n2024-11-04,"open\n2024-11-05,bo\n'), ("auth.csv", AUTH)]
-    records = upload_records(upload_entries(upload_files(loose_uploads(spark, files))), columns=["upload_id", "user_name"])
+    records = upload_records(
+        upload_entries(upload_files(loose_uploads(spark, files))), columns=["upload_id", "user_name"]
+    )
     assert rows_of(records.where("upload_id = 1")) == [(1, "ann")]
 
 
 def test_quarantine_gives_the_reason_and_the_line(spark, tmp_path):
-    corrupted = zipped({"auth.csv": AUTH, "notes.txt": "checksum"}, zipfile.ZIP_STORED).replace(b"checksum", b"CHECKSUM")
+    corrupted = zipped(
+        {"auth.csv": AUTH, "notes.txt": "checksum"}, zipfile.ZIP_STORED
+    ).replace(b"checksum", b"CHECKSUM")
     nested = zipped({"inner.zip": zipped({"auth.csv": AUTH})}, zipfile.ZIP_STORED)
     bundles = [("a.zip", corrupted), ("b.zip", nested[:-60]), ("c.zip", zipped({"auth.csv": AUTH.encode("utf-16")}))]
-    loose = [("auth.csv", AUTH + "x,bo\n2024-11-04,NA\n1,2,3\n"), ("a.txt", "hi"), ("file.csv", "user"), ("Profile.csv", "time")]
-    given_uploads = loose_uploads(spark, loose)._replace(bundles=table_of(spark, "zip_uploads", "file_name payload", bundles))
+    loose = [
+        ("auth.csv", AUTH + "x,bo\n2024-11-04,NA\n1,2,3\n"),
+        ("a.txt", "hi"),
+        ("file.csv", "user"),
+        ("Profile.csv", "time"),
+    ]
+    given_uploads = loose_uploads(spark, loose)._replace(
+        bundles=table_of(spark, "zip_uploads", "file_name payload", bundles)
+    )
     intake = take_in(upload_files(given_uploads), str(tmp_path / "intake"))
     assert_same_rows(
         intake.quarantine().select("file_name", "problem", "line"),

@@ -19,7 +19,7 @@ from weekwatch.plans.settings import Settings
 from weekwatch.plans.staging import StagingArea
 from weekwatch.queries.registry import QUERIES
 from weekwatch.sources.events import LogSchemaError
-from weekwatch.sources.folders import find_logs, find_uploads
+from weekwatch.sources.folders import TooManyExportsError, find_logs, find_uploads
 from weekwatch.sources.uploads import upload_files
 from weekwatch.storage.files import child
 from weekwatch.streaming import ingest, jobs
@@ -59,7 +59,8 @@ def _show(run: detection.Detection | None) -> None:
 
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score, fuse and explain the logs in a folder (Parquet tables or CSV files)."""
-    run = detection.detect(find_logs(spark, args.logs, args.limit), _settings(args), explaining=not args.no_tags)
+    logs = find_logs(spark, args.logs, args.limit)
+    run = detection.detect(logs, _settings(args), explaining=not args.no_tags, per_person=args.per_person)
     if run is not None:
         run.write(args.output)
     _show(run)
@@ -141,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     own = command(detect, "logs", "output")
     own.add_argument("--no-tags", action="store_true", help="detect only, without indicators and tags")
+    own.add_argument("--per-person", action="store_true", help="link the aliases in the collector's tables first")
     own.add_argument("--limit", type=int, help="read at most this many rows of each log, for a quick trial")
     _add_model_options(own)
 
@@ -174,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("weekwatch").getOrCreate(), args)
-    except (LogSchemaError, TooFewRowsError, FileNotFoundError, FileExistsError) as error:
+    except (LogSchemaError, TooFewRowsError, TooManyExportsError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
     return 0

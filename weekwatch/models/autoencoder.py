@@ -5,6 +5,10 @@ is one pass over the packed shards without a shuffle: every shard runs mini-batc
 same state, and the resulting states are averaged by their rows. All sources and all settings under
 comparison share these passes. The shards depend on the data alone and are summed in a fixed order,
 so the weights do not depend on the cluster's size or on the order of the input.
+
+A few weeks of a service account can make up most of the loss. If only their own shards met them,
+averaging would dilute what those learn. So a row that outweighs a whole batch is copied to several
+shards, and each copy counts by its share: every row still weighs the same in total.
 """
 
 import math
@@ -20,15 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import FEATURES
-from weekwatch.functions.literals import per_source
+from weekwatch.functions.literals import source_constant
 from weekwatch.models import network
 from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, numbered_groups
+from weekwatch.operators.scoring import baseline_scores
 from weekwatch.operators.splitting import SplitSizes
 from weekwatch.session import small_table
 from weekwatch.storage.workspace import checkpoint
 
 FAN_IN = 64
 
+# The mean squared z of one copy of a heavy row. As z is standardized, copies add 1/256 to the rows at most.
+_HEAVIEST_COPY = 256
+
 _SHARDS = "source string, shard bigint, train binary, validation binary"
 _SUMS = "run bigint, epoch bigint, shard bigint, sums binary"
 
@@ -108,25 +116,46 @@ class _Assignment(NamedTuple):
 
 
 def _pack_shard(rows: pa.Table) -> pa.Table:
+    """A shard as one row with two matrices, whose last column is each row's share."""
     rows = rows.sort_by("entity_key")
-    vectors, is_train = as_matrix(rows["z"]), pc.equal(rows["split"], "train").to_numpy()
-    blocks = {"train": [vectors[is_train].tobytes()], "validation": [vectors[~is_train].tobytes()]}
+    matrix = np.column_stack([as_matrix(rows["z"]), rows["share"]])
+    is_train = pc.equal(rows["split"], "train").to_numpy()
+    blocks = {"train": [matrix[is_train].tobytes()], "validation": [matrix[~is_train].tobytes()]}
     return pa.table({"source": rows["source"][:1], "shard": rows["shard"][:1], **blocks})
 
 
+def _packed_shards(vectors: DataFrame, shard_counts: Mapping[str, int]) -> DataFrame:
+    copies = f"IF(split = 'train', least(shards, 1 + floor(mean_square / {_HEAVIEST_COPY})), 1)"
+    rows = (
+        baseline_scores(vectors.where("split != 'test'"))
+        .withColumn("shards", source_constant(shard_counts).cast("bigint"))
+        .selectExpr("*", f"1 / {copies} AS share", f"explode(sequence(1, {copies})) AS copy")
+        .withColumn("shard", F.expr("(pmod(xxhash64(entity_key), shards) + copy) % shards"))
+        .select("source", "shard", "entity_key", "split", "z", "share")
+    )
+    return numbered_groups(rows, "shard", shard_counts).applyInArrow(_pack_shard, _SHARDS)
+
+
+def _shuffled_batches(train: np.ndarray, size: int, seed: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    order = np.random.default_rng(seed).permutation(len(train))
+    rows, shares = train[order, :-1], train[order, -1]
+    for start in range(0, len(train), size):
+        yield rows[start : start + size], shares[start : start + size]
+
+
 def _train_shard(shard: dict, job: _Assignment) -> Iterator[dict]:
     """Per epoch: the validation error of the state it starts from, its train error, and its state.
 
     Validating the previous epoch here saves a pass; the epoch after the last does nothing else.
     """
-    train, validation = (np.frombuffer(shard[part]).reshape(-1, job.widths[0]) for part in ("train", "validation"))
+    train, validation = (np.frombuffer(shard[part]).reshape(-1, job.widths[0] + 1) for part in ("train", "validation"))
     state, settings = job.state, job.settings
     for epoch in job.epochs:
-        val_error, train_error = network.total_error(state, job.widths, validation), 0.0
+        val_error, train_error = network.total_error(state, job.widths, validation[:, :-1]), 0.0
         if epoch < settings.epochs:
-            rows = np.random.default_rng([settings.seed, shard["shard"], epoch]).permutation(train)
-            state, train_error = network.train_epoch(state, job.widths, rows, settings.batch_size, settings.learning_rate)
-        sums = np.concatenate([[val_error, train_error], state * len(train)])
+            batches = _shuffled_batches(train, settings.batch_size, [settings.seed, shard["shard"], epoch])
+            state, train_error = network.train_epoch(state, job.widths, batches, settings.learning_rate)
+        sums = np.concatenate([[val_error, train_error], state * train[:, -1].sum()])
         yield {"run": job.run, "epoch": epoch, "shard": shard["shard"], "sums": sums.tobytes()}
 
 
@@ -139,9 +168,9 @@ def _train_shards(batches: Iterable[pa.RecordBatch], jobs: Sequence[_Assignment]
 
 
 def _add_up(results: pa.Table) -> pa.Table:
-    rows = results.sort_by("shard").to_pylist()
-    sums = sum(np.frombuffer(row["sums"]) for row in rows).tobytes()
-    return pa.Table.from_pylist([{"run": rows[0]["run"], "epoch": rows[0]["epoch"], "shard": rows[0]["group"], "sums": sums}])
+    sums = sum(map(np.frombuffer, results.sort_by("shard")["sums"].to_pylist()))
+    first = results.slice(0, 1)
+    return pa.table({"run": first["run"], "epoch": first["epoch"], "shard": first["group"], "sums": [sums.tobytes()]})
 
 
 def _sum_over_shards(results: DataFrame, shards: int) -> dict[tuple[int, int], np.ndarray]:
@@ -164,9 +193,7 @@ def train_autoencoders(
     shard_rows = min(settings.shard_rows for settings in candidates)
     shard_counts = {source: math.ceil(size.train / shard_rows) for source, size in sizes.items()}
     most_shards = max(shard_counts.values())
-    shard = per_source({source: f"pmod(xxhash64(entity_key), {count})" for source, count in shard_counts.items()})
-    rows = vectors.where("split != 'test'").select("source", shard.alias("shard"), "entity_key", "split", "z")
-    shards = numbered_groups(rows, "shard", shard_counts).applyInArrow(_pack_shard, _SHARDS)
+    shards = _packed_shards(vectors, shard_counts)
     if most_shards > 1:
         shards = checkpoint(shards)
 

@@ -111,8 +111,8 @@ def grow_forests(
         # drawn is therefore the same as each tree drawing from all train rows on its own.
         places = np.unique(draws, return_inverse=True)[1].reshape(len(trees), -1)
         rows = as_matrix(pool.sort_by([("draw", "ascending"), ("entity_key", "ascending")])["z"])
-        grown = grow_trees(rows[places], random)
-        return pa.table({"source": [source] * len(trees), "tree": trees} | {k: as_lists(v) for k, v in grown._asdict().items()})
+        grown = map(as_lists, grow_trees(rows[places], random))
+        return pa.table([[source] * len(trees), trees, *grown], names=["source", "tree", *Forest._fields])
 
     # Ten standard deviations of slack make a pool that falls short a practical impossibility.
     needed = _TREES_PER_GROVE * settings.sample_size

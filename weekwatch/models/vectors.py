@@ -39,8 +39,8 @@ def numbered_groups(rows: DataFrame, part: str, parts: Mapping[str, int]) -> Gro
     firsts = dict(zip(parts, accumulate(parts.values(), initial=0), strict=False))
     total = sum(parts.values())
     tasks = min(total, max(rows.sparkSession.sparkContext.defaultParallelism, total // _MOST_GROUPS_PER_TASK))
-    numbered = rows.withColumn("group", per_source({source: f"int({first} + {part})" for source, first in firsts.items()}))
-    return numbered.repartitionById(tasks, "group").groupBy("group")
+    group = per_source({source: f"int({first} + {part})" for source, first in firsts.items()})
+    return rows.withColumn("group", group).repartitionById(tasks, "group").groupBy("group")
 
 
 def apply_per_source(compute: Callable[[str, np.ndarray], pa.Array], return_type: str) -> Column:

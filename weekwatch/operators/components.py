@@ -74,10 +74,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         leaders = materialize(_leaders(edges, len(steps)), "leaders")
         steps.append(leaders)
+        node_count = leaders.count()
         for end in ("a", "b"):
-            edges = skew_safe_join(edges, leaders.withColumnRenamed("node", end), [end])
+            edges = skew_safe_join(edges, leaders.withColumnRenamed("node", end), [end], table_rows=node_count)
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        between_leaders = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(between_leaders.distinct(), "edges")
         if edges.isEmpty():
             break
 
@@ -92,10 +94,12 @@ def shared_pc_groups(logons: DataFrame) -> DataFrame:
     """Each user's group under 'used the same workstation', named after its smallest user name."""
     seats = logons.where("user_name IS NOT NULL AND pc IS NOT NULL")
     edges = materialize(seats.selectExpr("concat('u', user_name) AS a", "concat('p', pc) AS b").distinct(), "edges")
-    nodes = connected_components(edges).selectExpr("leader", "IF(startswith(node, 'u'), substr(node, 2), NULL) AS user_name")
+    user_name = "IF(startswith(node, 'u'), substr(node, 2), NULL) AS user_name"
+    nodes = connected_components(edges).selectExpr("leader", user_name)
     groups = nodes.groupBy("leader").agg(
         F.min("user_name").alias("group_name"),
         F.count("user_name").alias("group_users"),
         F.expr("count_if(user_name IS NULL) AS group_pcs"),
     )
-    return skew_safe_join(nodes.where("user_name IS NOT NULL"), materialize(groups, "groups"), ["leader"]).drop("leader")
+    users = nodes.where("user_name IS NOT NULL")
+    return skew_safe_join(users, materialize(groups, "groups"), ["leader"]).drop("leader")

@@ -34,7 +34,9 @@ def _trace_packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         moves, owner = batch["moves"].flatten(), pc.list_parent_indices(batch["moves"]).to_numpy()
         hosts = pa.concat_arrays([moves.field("src_host"), moves.field("dst_host")]).dictionary_encode()
-        nodes, ends = np.unique(np.tile(owner, 2) * len(hosts.dictionary) + hosts.indices.to_numpy(), return_inverse=True)
+        # A node is a host within one user-week, so all user-weeks of the batch form one graph.
+        node_codes = np.tile(owner, 2) * len(hosts.dictionary) + hosts.indices.to_numpy()
+        nodes, ends = np.unique(node_codes, return_inverse=True)
         node_owner, node_host = np.divmod(nodes, len(hosts.dictionary))
         (source, target), time = ends.reshape(2, -1), moves.field("event_time").cast(pa.int64()).to_numpy()
 

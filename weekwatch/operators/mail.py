@@ -65,22 +65,26 @@ def _with_candidates(messages: DataFrame, terms: DataFrame) -> DataFrame:
     if len(listed) <= MOST_INLINE_WORDS:
         return messages.withColumn("candidates", constant([term.asDict() for term in listed], _TERMS))
 
-    anchored = materialize(terms.select(F.regexp_extract("word", _TOKEN, 0).alias("token"), F.struct("*").alias("term")), "terms")
+    first_token = F.regexp_extract("word", _TOKEN, 0)
+    anchored = materialize(terms.select(first_token.alias("token"), F.struct("*").alias("term")), "terms")
     messages = messages.withColumn("digest", F.sha2("text", 256))
-    tokens = messages.select("digest", "text").distinct()
-    tokens = tokens.select("digest", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TOKEN), 0))).alias("token"))
-    candidates = skew_safe_join(tokens, anchored, ["token"]).groupBy("digest").agg(F.collect_list("term").alias("candidates"))
+    own_tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+    tokens = messages.select("digest", "text").distinct().select("digest", F.explode(own_tokens).alias("token"))
+    matches = skew_safe_join(tokens, anchored, ["token"])
+    candidates = matches.groupBy("digest").agg(F.collect_list("term").alias("candidates"))
     return skew_safe_join(messages, materialize(candidates, "candidate-terms"), ["digest"])
 
 
 def watch_word_weekly(events: DataFrame, watch_words: DataFrame) -> DataFrame:
     """Per user-week and topic, the messages that hold one of the topic's words, and which words."""
     messages = with_user_week(events).where("body IS NOT NULL").select(*USER_WEEK, F.lower("body").alias("text"))
+    hits = "filter(candidates, term -> contains(text, term.word) AND text RLIKE term.pattern)"
+    topic_hits = "filter(hits, hit -> array_contains(hit.topics, topic))"
     return (
         _with_candidates(messages, _terms(watch_words))
-        .selectExpr(*USER_WEEK, "filter(candidates, term -> contains(text, term.word) AND text RLIKE term.pattern) AS hits")
+        .selectExpr(*USER_WEEK, f"{hits} AS hits")
         .selectExpr(*USER_WEEK, "hits", "explode(array_distinct(flatten(hits.topics))) AS topic")
-        .selectExpr(*USER_WEEK, "topic", "posexplode(filter(hits, hit -> array_contains(hit.topics, topic))) AS (nth, hit)")
+        .selectExpr(*USER_WEEK, "topic", f"posexplode({topic_hits}) AS (nth, hit)")
         .groupBy(*USER_WEEK, "topic")
         .agg(F.expr("count_if(nth = 0) AS messages"), F.expr("sort_array(collect_set(hit.word)) AS words"))
     )

@@ -37,25 +37,28 @@ def with_nearest_mark(
 ) -> DataFrame:
     """Add ``nearest``: the ``mark`` of the nearest earlier (or later) row of the same key that has one.
 
-    ``order`` starts with a timestamp column, and marks must rise with the order. An ordinary key is
-    one window. A key that is hot in ``events``, from which ``rows`` were made, is cut into minutes:
-    its rows look within their own minute first, and otherwise take what a window over one summary
-    row per minute has found. So no task sorts a service account's whole history.
+    ``rows`` are ``events`` merged per key and instant. ``order`` starts with a timestamp column, and
+    marks must rise with the order. An ordinary key is one window. A hot key is cut into minutes: its
+    rows look within their own minute first, and otherwise take what a window over one summary row
+    per minute has found. So no task sorts a service account's whole history.
     """
     closest = F.min if later else F.max
     direction = F.desc if later else F.asc
-    minute = f"bigint({order[0]} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div 60"
-    sliced = with_lanes(rows, keys, events).withColumns({"slice": F.expr(f"IF(lanes > 1, {minute}, 0)"), "mark": mark})
+    own_slice = F.expr(f"IF(lanes > 1, bigint({order[0]} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div 60, 0)")
+
+    def sliced(table: DataFrame) -> DataFrame:
+        return with_lanes(table, keys, events).withColumns({"slice": own_slice, "mark": mark})
 
     def passed(partition: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(direction, by))
         return closest("mark").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     in_slice = [*keys, "slice"]
-    summaries = sliced.where("lanes > 1").groupBy(*in_slice).agg(closest("mark").alias("mark"))
+    summaries = sliced(events).where("lanes > 1").groupBy(*in_slice).agg(closest("mark").alias("mark"))
     carried = summaries.select(*in_slice, passed(keys, ["slice"]).alias("carried"))
     return (
-        sliced.withColumn("own", passed(in_slice, order))
+        sliced(rows)
+        .withColumn("own", passed(in_slice, order))
         .join(carried, in_slice, "left")
         .selectExpr(*rows.columns, "coalesce(own, carried) AS nearest")
     )

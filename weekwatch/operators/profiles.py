@@ -27,7 +27,7 @@ from weekwatch.catalog import (
 from weekwatch.functions.literals import per_source, sql_list
 from weekwatch.functions.text import body_length, keyword_hit
 from weekwatch.functions.times import entity_key, off_hours
-from weekwatch.session import for_each, union_all
+from weekwatch.session import for_each, session_of, union_all
 from weekwatch.sources.events import log_events, with_user_week
 
 # Tallies that hold a name to be counted once, and those that hold an amount to be summed.
@@ -157,12 +157,6 @@ def counted_sightings(first_sightings: DataFrame, keys: Sequence[str], names: Se
     return first_sightings.selectExpr(*keys, *(f"int(tally = '{name}') AS {name}" for name in names))
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """The same tallies in fewer rows."""
-    amounts, names = tally_columns(tallies)
-    return summed(tallies, [*USER_WEEK, *names], amounts)
-
-
 def weekly_totals(tallies: DataFrame) -> DataFrame:
     """Per user-week, the sum of every amount and the number of distinct names."""
     amounts, names = tally_columns(tallies)
@@ -184,7 +178,9 @@ def features_from_totals(totals: DataFrame, features: Iterable[str]) -> DataFram
 def combined_from_totals(totals: DataFrame) -> DataFrame:
     """All eighteen features from the totals of all logs; those of a source without the user-week are null."""
     features = (
-        f"nvl2({_PRESENCE[source]}, {_feature(name)}, NULL) AS {name}" for source in FEATURES for name in FEATURES[source]
+        f"nvl2({_PRESENCE[source]}, {_feature(name)}, NULL) AS {name}"
+        for source, names in FEATURES.items()
+        for name in names
     )
     return totals.where(f"coalesce({', '.join(_PRESENCE.values())}) IS NOT NULL").selectExpr(*USER_WEEK, *features)
 
@@ -212,27 +208,24 @@ def activity_without_logon(logs: Mapping[str, DataFrame], words: Vocabulary = Vo
     return features_from_totals(totals.where("logon_rows IS NULL"), features)
 
 
-def stack_profiles(profiles: Mapping[str, DataFrame]) -> DataFrame:
-    """Several sources' profiles in one table: a row per source and user-week.
+def as_stacked(profile: DataFrame, source: str) -> DataFrame:
+    """A profile in the form in which the sources are stacked, so that operators treat all in one pass.
 
-    It has ``source``, the user-week, ``entity_key`` and all eighteen features, those of other
-    sources being null. Most operators take this form and treat all sources in one pass.
+    It has ``source``, the user-week, ``entity_key`` and all eighteen features, those of the other
+    sources being null.
     """
-    return union_all(
-        profile.withColumn("entity_key", entity_key()).selectExpr(
-            f"'{source}' AS source",
-            *USER_WEEK,
-            "entity_key",
-            *(f if f in FEATURES[source] else f"{feature_type(f)}(NULL) AS {f}" for f in ALL_FEATURES),
-        )
-        for source, profile in profiles.items()
-    )
+    features = (name if name in FEATURES[source] else f"{feature_type(name)}(NULL) AS {name}" for name in ALL_FEATURES)
+    keyed = profile.withColumn("entity_key", entity_key())
+    return keyed.selectExpr(f"'{source}' AS source", *USER_WEEK, "entity_key", *features)
 
 
 def stacked_profiles(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:
     """The stacked profiles of every source whose logs are all at hand."""
-    spark = next(iter(logs.values())).sparkSession
-    return stack_profiles(for_each(spark, complete_sources(logs), lambda source: profile_of_logs(logs, source, words)))
+
+    def part(source: str) -> DataFrame:
+        return as_stacked(profile_of_logs(logs, source, words), source)
+
+    return union_all(for_each(session_of(logs), complete_sources(logs), part).values())
 
 
 def combine_profiles(stacked: DataFrame, by: Sequence[str] = (*USER_WEEK, "entity_key")) -> DataFrame:

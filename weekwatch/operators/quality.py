@@ -54,9 +54,8 @@ def log_quality_report(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per log, the rows that the profiles lose, count twice, or receive after their week has ended."""
 
     def report_of(log_name: str, rows: DataFrame) -> DataFrame:
-        content = {
-            f"content_{at}": F.expr(_fingerprint(*column)) for at, column in enumerate(rows.dtypes) if column[0] != "received_at"
-        }
+        compared = [(column, data_type) for column, data_type in rows.dtypes if column != "received_at"]
+        content = {f"content_{at}": F.expr(_fingerprint(*column)) for at, column in enumerate(compared)}
         events = log_events(rows.withColumns(content), log_name, ["received_at", *content])
         is_late = week_start("received_at") > week_start()
         usable = "user_name IS NOT NULL AND event_time IS NOT NULL"

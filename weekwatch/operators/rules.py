@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import USER_WEEK, Vocabulary
-from weekwatch.functions.literals import constant
+from weekwatch.functions.literals import sql_text
 from weekwatch.functions.times import entity_key
 from weekwatch.operators.joins import skew_safe_join
 from weekwatch.operators.profiles import combine_profiles, event_tallies, stacked_profiles
@@ -151,17 +151,21 @@ def with_indicators(features: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     return features.selectExpr("*", *(f"({rule.condition}) IS TRUE AS {rule.name}" for rule in rules))
 
 
-def labels_where(conditions: Sequence[tuple[str, str]]) -> Column:
-    """Of (label, SQL condition) pairs, the distinct labels whose condition holds, sorted."""
-    labels, tests = zip(*sorted(conditions), strict=True)
-    holds = F.expr(f"array({', '.join(tests)})")
-    picked = F.zip_with(constant(labels, "array<string>"), holds, lambda label, held: F.when(held, label))
-    return F.array_distinct(F.array_compact(picked))
+def indicators_by(label: str, rules: Sequence[Rule]) -> dict[str, str]:
+    """For each distinct value of the rules' attribute ``label``, in order: SQL for 'one of them fired'."""
+    values = sorted({getattr(rule, label) for rule in rules})
+    return {value: " OR ".join(rule.name for rule in rules if getattr(rule, label) == value) for value in values}
+
+
+def fired_labels(label: str, rules: Sequence[Rule]) -> Column:
+    """The sorted, distinct names, tactics or tags (as ``label`` says) of the indicators that fired."""
+    choices = (f"IF({fired}, {sql_text(value)}, '')" for value, fired in indicators_by(label, rules).items())
+    return F.expr(f"array_remove(array({', '.join(choices)}), '')")
 
 
 def with_tags(indicators: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``tags``: the techniques of the indicators that fired, or an empty list."""
-    return indicators.withColumn("tags", labels_where([(rule.tag, rule.name) for rule in rules]))
+    return indicators.withColumn("tags", fired_labels("tag", rules))
 
 
 def scored_evidence(vectors: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ def _at_a_seat(events: DataFrame, activities: tuple[str, ...]) -> DataFrame:
 
 def logon_sessions(logons: DataFrame, words: Vocabulary = Vocabulary()) -> DataFrame:
     """One row per logon. It has an end only if the very next event at that workstation is a logoff."""
-    events = _at_a_seat(logons, words.logon + words.logoff)
-    instants = events.select(*_SEAT, "event_time", is_one_of("activity", words.logoff).alias("is_logoff")).distinct()
+    is_logoff = is_one_of("activity", words.logoff).alias("is_logoff")
+    events = _at_a_seat(logons, words.logon + words.logoff).select(*_SEAT, "event_time", is_logoff)
     order = ["event_time", "is_logoff"]
     return (
-        with_nearest_mark(instants, events, _SEAT, order, F.struct(*order), later=True)
+        with_nearest_mark(events.distinct(), events, _SEAT, order, F.struct(*order), later=True)
         .where("NOT is_logoff")
         .select(
             *_SEAT,

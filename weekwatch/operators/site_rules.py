@@ -29,10 +29,11 @@ def ignored_site_rules(site_rules: DataFrame) -> DataFrame:
 def site_rule_firings(stacked: DataFrame, site_rules: DataFrame) -> DataFrame:
     """One row per user-week and distinct valid rule row that fires for it, with the rule's ``tag``."""
     labels = ", ".join(f"coalesce({label}, '{NO_LABEL}')" for label in ("tactic", "technique", "tech_id"))
+    tag = f"format_string('%s | %s (%s)', {labels})"
     valid = (
         check_site_rules(site_rules)
         .where("problem IS NULL")
-        .selectExpr("feature", "comparison", "threshold", "rule_name", f"format_string('%s | %s (%s)', {labels}) AS tag")
+        .selectExpr("feature", "comparison", "threshold", "rule_name", f"{tag} AS tag")
         .distinct()
     )
     fires = " ".join(f"WHEN '{comparison}' THEN value {comparison} threshold" for comparison in COMPARISONS)

@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 from weekwatch.catalog import USER_WEEK
 from weekwatch.functions.literals import constant
 from weekwatch.operators.ordering import all_places
-from weekwatch.operators.rules import RULES, Rule, labels_where, with_tags
-
-
-def _tactic_tests(rules: Sequence[Rule]) -> dict[str, str]:
-    tactics = sorted({rule.tactic for rule in rules})
-    return {tactic: " OR ".join(rule.name for rule in rules if rule.tactic == tactic) for tactic in tactics}
+from weekwatch.operators.rules import RULES, Rule, fired_labels, indicators_by
 
 
 def tactic_weekly_trend(indicators: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per week and tactic, the users who show it, beside all active users and the week before."""
-    tests = _tactic_tests(rules)
+    tests = indicators_by("tactic", rules)
     counts = F.expr(f"array({', '.join(f'count_if({test})' for test in tests.values())})")
     weeks = indicators.groupBy("week_start").agg(
         F.count("*").alias("active_users"),
@@ -54,7 +49,7 @@ def indicator_cooccurrence(indicators: DataFrame, rules: Sequence[Rule] = RULES)
 
 def indicator_streaks(indicators: DataFrame, rules: Sequence[Rule] = RULES, fewest_weeks: int = 2) -> DataFrame:
     """Unbroken runs of calendar weeks in which one user trips one rule."""
-    fired = F.explode(labels_where([(rule.name, rule.name) for rule in rules])).alias("indicator")
+    fired = F.explode(fired_labels("name", rules)).alias("indicator")
     nth_hit = F.row_number().over(Window.partitionBy("user_name", "indicator").orderBy("week_start"))
     return (
         indicators.select(*USER_WEEK, fired)
@@ -72,19 +67,22 @@ def indicator_streaks(indicators: DataFrame, rules: Sequence[Rule] = RULES, fewe
 
 def user_watchlist(indicators: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """All tagged users, ranked by their most tags in one week and then by their tagged weeks."""
-    weeks = with_tags(indicators, rules).withColumn("tag_count", F.size("tags"))
-    users = weeks.groupBy("user_name").agg(
-        F.count("*").alias("active_weeks"),
-        F.expr("count_if(tag_count > 0) AS tagged_weeks"),
-        F.expr("min(struct(-tag_count AS fewer, week_start)) AS peak"),
-        *(F.expr(f"bool_or({rule.name}) AS {rule.name}") for rule in rules),
+    tag_count = " + ".join(f"int({fired})" for fired in indicators_by("tag", rules).values())
+    # One number orders the weeks by tags and then by earliness, so the aggregate needs no sort.
+    prominence = "tag_count * 10000000L - unix_date(week_start)"
+    users = (
+        indicators.withColumn("tag_count", F.expr(tag_count))
+        .groupBy("user_name")
+        .agg(
+            F.expr("count(*) AS active_weeks"),
+            F.expr("count_if(tag_count > 0) AS tagged_weeks"),
+            F.expr("max(tag_count) AS peak_tags"),
+            F.expr(f"max_by(week_start, {prominence}) AS peak_week"),
+            *(F.expr(f"bool_or({rule.name}) AS {rule.name}") for rule in rules),
+        )
     )
+    tactics = fired_labels("tactic", rules).alias("tactics")
     tagged = users.where("tagged_weeks > 0").select(
-        "user_name",
-        "active_weeks",
-        "tagged_weeks",
-        labels_where([(rule.tactic, rule.name) for rule in rules]).alias("tactics"),
-        F.expr("-peak.fewer AS peak_tags"),
-        F.expr("peak.week_start AS peak_week"),
+        "user_name", "active_weeks", "tagged_weeks", tactics, "peak_tags", "peak_week"
     )
     return all_places(tagged, [F.desc("peak_tags"), F.desc("tagged_weeks"), "user_name"])

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from weekwatch.catalog import LOGS, SOURCES, complete_sources
 from weekwatch.operators import reports
 from weekwatch.operators.fusion import fuse
-from weekwatch.operators.identities import link_identities, person_profiles
-from weekwatch.operators.profiles import stacked_profiles
+from weekwatch.operators.identities import person_profile, stored_renames
+from weekwatch.operators.profiles import profile_of_logs
 from weekwatch.operators.rules import RULES, explain, scored_evidence
 from weekwatch.operators.scoring import calibrate, flag_scores
-from weekwatch.plans.features import Features, prepare_features
+from weekwatch.plans.features import Features, prepare_features, store_profiles
 from weekwatch.plans.intake import take_in
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.training import trained_scores
@@ -81,21 +81,24 @@ def export_mapping(explained: DataFrame, output_folder: str) -> bool:
     return True
 
 
-def _run(
-    delivered: Collection[str],
-    profiles: Callable[[], DataFrame],
-    log_rows: Callable[[], DataFrame],
-    settings: Settings,
-    explaining: bool,
-) -> Detection | None:
-    """From the ``delivered`` logs' stacked profiles to decisions; None if no source has all its logs."""
-    sources, missing = complete_sources(delivered), [name for name in LOGS if name not in delivered]
+def _missing_logs(delivered: Collection[str]) -> list[str]:
+    missing = [name for name in LOGS if name not in delivered]
     if missing:
-        logger.warning("Missing logs: %s. Sources to score: %s.", ", ".join(missing), ", ".join(sources) or "none")
-    if not sources:
-        return None
+        sources = ", ".join(complete_sources(delivered)) or "none"
+        logger.warning("Missing logs: %s. Sources to score: %s.", ", ".join(missing), sources)
+    return missing
 
-    features = prepare_features(materialize(profiles(), "profiles"), sources, settings.shuffle)
+
+def _decide(
+    profile_of: Callable[[str], DataFrame],
+    log_rows: DataFrame,
+    missing: list[str],
+    settings: Settings,
+    explaining: bool,
+) -> Detection:
+    """From the profiles of the sources that miss no log to their fused decisions."""
+    sources = complete_sources(LOGS.keys() - missing)
+    features = prepare_features(store_profiles(log_rows.sparkSession, sources, profile_of), sources, settings.shuffle)
     raw_scores = trained_scores(features, settings)
     calibration = calibrate(raw_scores, settings.percentile, features.most_validation_rows)
     for source, sizes in features.sizes.items():
@@ -108,7 +111,7 @@ def _run(
     return Detection(
         features=features,
         thresholds=calibration.thresholds,
-        log_rows=log_rows(),
+        log_rows=log_rows,
         missing_logs=missing,
         scores=scores,
         decisions=result.select(fused.columns),
@@ -127,13 +130,11 @@ def detect(
     """
     for name, rows in logs.items():
         resolve_columns(LOGS[name], rows.columns)
-
-    def profiles() -> DataFrame:
-        if per_person:
-            return person_profiles(logs, link_identities(logs), settings.words)
-        return stacked_profiles(logs, settings.words)
-
-    return _run(logs, profiles, partial(reports.log_sizes, logs), settings, explaining)
+    missing = _missing_logs(logs)
+    if not complete_sources(logs):
+        return None
+    profile_of = partial(person_profile, logs, stored_renames(logs)) if per_person else partial(profile_of_logs, logs)
+    return _decide(partial(profile_of, words=settings.words), reports.log_sizes(logs), missing, settings, explaining)
 
 
 def detect_and_explain(
@@ -156,9 +157,10 @@ def detect_and_explain_uploads(
         spark, intake.log_sizes().collect, lambda: write_export(intake.quarantine(), output_folder, "quarantine")
     )
     delivered = [row.log_name for row in sizes]
-    profiles = partial(intake.stacked_profiles, complete_sources(delivered), settings.words)
-    log_rows = partial(small_table, spark, sizes, "log_name string, log_rows bigint")
-    detection = _run(delivered, profiles, log_rows, settings, explaining=True)
-    if detection is not None:
-        detection.write(output_folder)
+    missing = _missing_logs(delivered)
+    if not complete_sources(delivered):
+        return None
+    log_rows = small_table(spark, sizes, "log_name string, log_rows bigint")
+    detection = _decide(partial(intake.profile, words=settings.words), log_rows, missing, settings, explaining=True)
+    detection.write(output_folder)
     return detection

@@ -1,16 +1,17 @@
 """From profiles to model input: stored once, then scaled and split by column expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weekwatch.catalog import Vocabulary, complete_sources
-from weekwatch.operators.profiles import stacked_profiles
+from weekwatch.operators.profiles import as_stacked, profile_of_logs
 from weekwatch.operators.scaling import Scaling, fit_scaling, standardized
 from weekwatch.operators.splitting import Shuffle, SplitSizes, plan_split, require_enough_rows
-from weekwatch.session import concurrently
-from weekwatch.storage.workspace import materialize
+from weekwatch.session import concurrently, session_of
+from weekwatch.storage.workspace import materialize_parts
 
 
 @dataclass(frozen=True)
@@ -29,16 +30,31 @@ class Features:
     def most_validation_rows(self) -> int:
         return max(size.validation for size in self.sizes.values())
 
+    def held_out(self) -> DataFrame:
+        return self.vectors.where("split != 'train'")
+
     def require_enough_rows(self) -> "Features":
         require_enough_rows({source: sum(size) for source, size in self.sizes.items()})
         return self
 
 
-def stored_profiles(
-    logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary(), columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """The stacked profiles, or some of their columns, written out so that the logs are read only once."""
-    return materialize(stacked_profiles(logs, words).select(*columns), "profiles")
+def store_profiles(spark: SparkSession, sources: Sequence[str], profile_of: Callable[[str], DataFrame]) -> DataFrame:
+    """Each source's profile, stacked and written out, so that the events are read only once."""
+    return materialize_parts(spark, sources, lambda source: as_stacked(profile_of(source), source), "profiles")
+
+
+def stored_profiles(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:
+    """``store_profiles`` for every source whose logs are all at hand."""
+    return store_profiles(session_of(logs), complete_sources(logs), partial(profile_of_logs, logs, words=words))
+
+
+def stored_keys(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Just ``source`` and ``entity_key`` of the profiles, for which no feature has to be computed."""
+
+    def keys_of(source: str) -> DataFrame:
+        return as_stacked(profile_of_logs(logs, source), source).select("source", "entity_key")
+
+    return materialize_parts(session_of(logs), complete_sources(logs), keys_of, "keys")
 
 
 def prepare_features(stacked: DataFrame, sources: Sequence[str], shuffle: Shuffle = Shuffle()) -> Features:

@@ -64,7 +64,8 @@ class ProfileStore:
             # Sightings are labelled with their turn, so those left by an interrupted delivery never count.
             *earlier, own = (f"{turn}.{label}" for turn, label in enumerate([*applied, delivery]))
             sightings = name_sightings(tallies, USER_WEEK, names).distinct()
-            self._seen.append(sightings.join(self._seen.read(earlier).where(in_those_weeks), sightings.columns, "left_anti"), own)
+            known = self._seen.read(earlier).where(in_those_weeks)
+            self._seen.append(sightings.join(known, sightings.columns, "left_anti"), own)
             parts.append(counted_sightings(self._seen.read([own]), USER_WEEK, names))
 
         parts.append(self._totals.read().where(in_those_weeks))

@@ -40,8 +40,8 @@ class StagingArea:
     def manifest(self) -> DataFrame:
         """One row per file that arrived, or per damaged bundle, with its ``outcome``."""
         outcome = "CASE WHEN defect = 'damaged' THEN defect WHEN log_name IS NULL THEN 'ignored' ELSE 'staged' END"
-        first_pieces = self.files().where("piece = 0")
-        return first_pieces.selectExpr("kind", "upload_id", "file_name", "log_name", f"{outcome} AS outcome", "size_bytes")
+        columns = ["kind", "upload_id", "file_name", "log_name", f"{outcome} AS outcome", "size_bytes"]
+        return self.files().where("piece = 0").selectExpr(*columns)
 
     def _unstaged(self, uploads: DataFrame | None, kind: str) -> DataFrame | None:
         if uploads is None:

@@ -7,7 +7,7 @@ from weekwatch.operators import reports, sketches, statistics
 from weekwatch.operators.profiles import feature_vector, stacked_profiles
 from weekwatch.operators.scaling import fit_scaling, scaling_table, standardized
 from weekwatch.operators.splitting import Shuffle, plan_split
-from weekwatch.plans.features import stored_profiles
+from weekwatch.plans.features import stored_keys, stored_profiles
 from weekwatch.queries.profiles import host_profile
 from weekwatch.session import concurrently
 from weekwatch.sources.tables import read_logs
@@ -30,7 +30,7 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile row's part in the 80/10/10 split: by its source's own order, and by the shared one."""
-    keys = stored_profiles(read_logs(spark, data_dir), columns=["source", "entity_key"])
+    keys = stored_keys(read_logs(spark, data_dir))
     own, aligned = concurrently(
         spark, lambda: plan_split(keys, SOURCES), lambda: plan_split(keys, SOURCES, Shuffle(aligned=True))
     )

@@ -1,7 +1,6 @@
 """Queries on the collected logs themselves: parsing, the timeline, data quality and identities."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekwatch.catalog import Vocabulary
 from weekwatch.functions.text import body_length, keyword_hit, sender_user

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekwatch.catalog import SOURCE_LOGS
+from weekwatch.catalog import SOURCE_LOGS, SOURCES
 from weekwatch.operators import identities, profiles
+from weekwatch.session import for_each, union_all
 from weekwatch.sources.tables import read_logs
 
 
@@ -54,7 +55,12 @@ def combined_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """``combined_profile`` per person: all spellings, addresses and owned machine accounts count together."""
     logs = read_logs(spark, data_dir)
-    return profiles.combine_profiles(identities.person_profiles(logs, identities.link_identities(logs)))
+    renames = identities.stored_renames(logs)
+
+    def part(source: str) -> DataFrame:
+        return profiles.as_stacked(identities.person_profile(logs, renames, source), source)
+
+    return profiles.combine_profiles(union_all(for_each(spark, SOURCES, part).values()))
 
 
 def activity_without_logon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekwatch.catalog import SOURCE_LOGS
+from weekwatch.functions.times import week_start
 from weekwatch.models.detector import ModelStore
 from weekwatch.plans.features import stored_profiles
 from weekwatch.plans.routine import train_on_history
@@ -64,6 +64,6 @@ def stream_auth_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     train_on_history(stored_profiles(read_logs(spark, data_dir, ["auth"])), ["auth"], FIRST_NEW_WEEK, models)
 
     def score_new_weeks(auth: DataFrame, folder: str, settings: StreamSettings) -> LiveJob:
-        return jobs.auth_scoring(auth.where(F.col("event_time").cast("date") >= FIRST_NEW_WEEK), models, folder, settings)
+        return jobs.auth_scoring(auth.where(week_start() >= FIRST_NEW_WEEK), models, folder, settings)
 
     return _backfill(spark, data_dir, "auth_log", score_new_weeks)

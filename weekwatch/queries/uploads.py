@@ -16,7 +16,9 @@ def _loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_files(Uploads(loose=read_table(spark, data_dir, "csv_uploads")))
 
 
-def _read_loose(spark: SparkSession, data_dir: str, source: str, columns: Sequence[str], folder: str | None) -> DataFrame:
+def _read_loose(
+    spark: SparkSession, data_dir: str, source: str, columns: Sequence[str], folder: str | None
+) -> DataFrame:
     files = of_logs(_loose_files(spark, data_dir), SOURCE_LOGS[source])
     return take_in(files, folder or fresh_folder(spark, "intake")).records(SOURCE_LOGS[source], columns)
 

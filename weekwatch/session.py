@@ -1,6 +1,6 @@
 """Small helpers for building DataFrames and submitting work."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import Any, TypeVar
@@ -17,6 +17,10 @@ _LEAST_BYTES_PER_TASK = 256 << 10
 _MOST_BYTES_PER_TASK = 8 << 20
 
 
+def session_of(frames: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(frames.values())).sparkSession
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -62,12 +62,11 @@ def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> Data
         success = given["success"] if types.get(found.get("success")) == "string" else f"int({given['success']})"
         derived["success"] = auth_outcome(f"string({success})", f"string({given['status']})", missing_fields)
 
+    typed = {field: F.expr(f"CAST({column} AS {EVENT_TYPES[field]}) AS {field}") for field, column in given.items()}
+    typed |= {field: column.alias(field) for field, column in derived.items()}
     return rows.toDF(*(f"c{at}" for at in range(len(columns)))).select(
         F.expr(f"'{log_name}' AS log_name"),
-        *(
-            derived[field].alias(field) if field in derived else F.expr(f"CAST({column} AS {EVENT_TYPES[field]}) AS {field}")
-            for field, column in given.items()
-        ),
+        *typed.values(),
         F.expr(f"{missing_fields} AS missing_fields"),
         *(F.expr(f"c{columns.index(name)} AS `{name}`") for name in keep if name not in given),
     )

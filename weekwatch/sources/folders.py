@@ -1,21 +1,27 @@
 """Finding logs and uploads that lie in a folder as plain files. Everything is read in place."""
 
 import csv
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import LOGS
 from weekwatch.functions.csv_text import NULL_TOKENS
+from weekwatch.functions.literals import sql_list
 from weekwatch.session import union_all
 from weekwatch.sources.events import log_events
-from weekwatch.sources.tables import read_table, table_path
-from weekwatch.sources.uploads import Uploads, of_logs, route, upload_entries, upload_files, upload_records
+from weekwatch.sources.tables import read_logs_as_stored, read_table, table_path
+from weekwatch.sources.uploads import Uploads, of_logs, route
 from weekwatch.storage import files
 
 LARGEST_CELL_BYTES = 256 << 20
-MOST_SEPARATE_SCANS = 32
+MOST_SEPARATE_SCANS = 200
+
+
+class TooManyExportsError(ValueError):
+    """A folder has more CSV exports than can be planned one by one."""
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,30 +72,35 @@ def read_csv_log(
     *fields, surplus = (f"c{at}" for at in range(len(headers) + 1))
     schema = ", ".join(f"{field} string" for field in (*fields, surplus))
     records = spark.read.csv(path, schema, header=True, escape='"', multiLine=multi_line).where(F.isnull(surplus))
-    chosen = {header: F.col(fields[headers.index(header)]) for header in columns or headers}
-    records = records.select(*(F.when(~field.isin(*NULL_TOKENS), field).alias(header) for header, field in chosen.items()))
+    tokens = sql_list(NULL_TOKENS)
+    chosen = {header: fields[headers.index(header)] for header in columns or headers}
+    records = records.selectExpr(*(f"IF({field} IN {tokens}, NULL, {field})" for field in chosen.values()))
+    records = records.toDF(*chosen)
     return records if limit is None else records.limit(limit)
 
 
-def _csv_events(spark: SparkSession, folder: str, log_name: str) -> DataFrame | None:
-    routed = _listing(spark, folder).where(route() == log_name)
-    paths = [row.path for row in routed.select("path").take(MOST_SEPARATE_SCANS + 1)]
-    if len(paths) > MOST_SEPARATE_SCANS:
-        loose = upload_files(folder_uploads(spark, folder)).where("kind = 'csv'")
-        return upload_records(upload_entries(of_logs(loose, [log_name])), [log_name])
-    exports = [read_csv_log(spark, path, multi_line=log_name == "mail") for path in paths]
-    return union_all(log_events(export, log_name) for export in exports) if exports else None
+def _csv_logs(spark: SparkSession, folder: str, log_names: Collection[str]) -> dict[str, DataFrame]:
+    """The events of those of the named logs that have CSV exports below ``folder``."""
+    export = "regexp_replace(path, '/part-[^/]*$', '')"
+    found = _listing(spark, folder).select(route(export).alias("log_name"), F.expr(export).alias("path"))
+    exports = of_logs(found, log_names).distinct().take(MOST_SEPARATE_SCANS + 1)
+    if len(exports) > MOST_SEPARATE_SCANS:
+        raise TooManyExportsError(f"{folder} holds over {MOST_SEPARATE_SCANS} CSV exports; read them as uploads.")
+    events = defaultdict(list)
+    for log_name, path in sorted(exports):
+        events[log_name].append(log_events(read_csv_log(spark, path, multi_line=log_name == "mail"), log_name))
+    return {log_name: union_all(parts) for log_name, parts in events.items()}
 
 
 def find_logs(spark: SparkSession, folder: str, limit: int | None = None) -> dict[str, DataFrame]:
-    """Whichever logs ``folder`` holds: as ``NAME_log.parquet``, or else as CSV files at any depth.
+    """Whichever logs ``folder`` holds: as ``NAME_log.parquet``, or else as CSV exports at any depth.
 
-    ``limit`` caps the rows of each log, for a quick trial.
+    An export is a file, or a folder of parts, whose name ends as that log's files do. Each is scanned
+    on its own, which suits a few large ones; ``folder_uploads`` is for many. ``limit`` caps the rows
+    of each log, for a quick trial.
     """
-    logs = {}
-    for name in LOGS:
-        table = table_path(folder, f"{name}_log")
-        rows = spark.read.parquet(table) if files.exists(spark, table) else _csv_events(spark, folder, name)
-        if rows is not None:
-            logs[name] = rows if limit is None else rows.limit(limit)
-    return logs
+    tables = [name for name in LOGS if files.exists(spark, table_path(folder, f"{name}_log"))]
+    logs = read_logs_as_stored(spark, folder, tables)
+    if others := LOGS.keys() - tables:
+        logs |= _csv_logs(spark, folder, others)
+    return {name: logs[name] if limit is None else logs[name].limit(limit) for name in LOGS if name in logs}

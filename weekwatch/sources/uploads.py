@@ -97,7 +97,7 @@ def check_headers(files: DataFrame) -> DataFrame:
         files.withColumns({"text": F.expr(text), "header_line": first_line(text)})
         .withColumns({"headers": csv_fields("header_line"), "wanted": F.try_element_at(fields_by_log, "log_name")})
         .withColumn("headers", header_names("headers"))
-        .withColumn("chosen", F.expr("transform(wanted, w -> get(filter(w.names, n -> array_contains(headers, n)), 0))"))
+        .withColumn("chosen", F.expr("transform(wanted, w -> get(array_intersect(w.names, headers), 0))"))
         .selectExpr(
             *_FILE_COLUMNS,
             "piece",

@@ -6,10 +6,13 @@ executor then costs only the tasks that were running on it.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from weekwatch.storage.files import child, store
+from weekwatch.session import for_each
+from weekwatch.storage.files import child, escape_glob, store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +38,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, fresh_folder(rows.sparkSession, label))
 
 
+def materialize_parts(
+    spark: SparkSession, names: Iterable[str], part: Callable[[str], DataFrame], label: str
+) -> DataFrame:
+    """``materialize`` for the union of ``part(name)``, all of one schema.
+
+    The parts are planned and written side by side, and each is divided into tasks by its own size.
+    """
+    folder = fresh_folder(spark, label)
+
+    def write(name: str) -> StructType:
+        rows = part(name)
+        rows.write.parquet(child(folder, name))
+        return rows.schema
+
+    schema, *_ = for_each(spark, names, write).values()
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(escape_glob(folder))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint, for very wide rows and for rows whose partitions must stay as they are."""
     context = rows.sparkSession.sparkContext

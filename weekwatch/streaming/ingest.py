@@ -35,13 +35,14 @@ class IngestedLogs:
             usable = entries.where("is_record AND problem IS NULL")
             parts = {table: of_logs(usable, [name]) for name, table in self.logs.items()}
             parts[self.quarantine] = unusable_entries(entries)
-            concurrently(entries.sparkSession, *(partial(table.append, rows, str(batch_id)) for table, rows in parts.items()))
+            appends = (partial(table.append, rows, str(batch_id)) for table, rows in parts.items())
+            concurrently(entries.sparkSession, *appends)
         finally:
             entries.unpersist()
 
     def weekly_summary(self) -> DataFrame:
         """Per log and week: the stored records, and how many uploads and users they come from."""
-        stored = union_all(table.read().select("log_name", "upload_id", "user_name", "event_time") for table in self.logs.values())
+        stored = union_all(table.read() for table in self.logs.values())
         return stored.groupBy("log_name", week_start().alias("week_start")).agg(
             F.count("*").alias("records"),
             F.count_distinct("upload_id").alias("uploads"),

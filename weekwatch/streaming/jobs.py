@@ -43,7 +43,9 @@ def auth_alerts(auth: DataFrame, folder: str, settings: StreamSettings = StreamS
     return start_upserts(profile, _table_for(profile, folder, USER_WEEK), folder, settings, withdraw=is_quiet)
 
 
-def auth_scoring(auth: DataFrame, models: ModelStore, folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:
+def auth_scoring(
+    auth: DataFrame, models: ModelStore, folder: str, settings: StreamSettings = StreamSettings()
+) -> LiveJob:
     """Score each changed user-week again with the saved auth models. Nothing is trained here."""
     profile = running_profile({"auth": auth}, "auth")
     scored = score_profiles(profile.withColumn("source", F.lit("auth")), {"auth": models.load()["auth"]})
