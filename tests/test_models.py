@@ -117,13 +117,14 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(features, vecto
         assert error < np.square(held_out).mean() / 2
 
 
-def test_a_few_heavy_rows_are_learned_although_most_shards_own_none(spark):
+@pytest.mark.parametrize(("heavy_rows", "shard_rows", "batch_size"), [(3, 1_000, 32), (1, 40_000, 2_048)])
+def test_a_few_heavy_rows_are_learned(spark, heavy_rows, shard_rows, batch_size):
     raw = np.random.default_rng(0).normal(size=(41_000, 3))
-    raw[:3] = 5_000
+    raw[:heavy_rows] = 5_000
     z = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     rows = [("mail", str(n), "train" if n < 40_000 else "validation", vector) for n, vector in enumerate(z)]
     table = small_table(spark, rows, "source string, entity_key string, split string, z array<double>")
-    settings = AutoencoderSettings(shard_rows=1_000, batch_size=32, keep_best=False)
+    settings = AutoencoderSettings(shard_rows=shard_rows, batch_size=batch_size, keep_best=False)
     (trained,) = autoencoder.train_autoencoders(table, {"mail": SplitSizes(40_000, 1_000, 0)}, [settings])
     assert network.reconstruct(trained.model.parameters, trained.widths, z)[1].mean() < 0.5
 

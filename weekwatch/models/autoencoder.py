@@ -6,9 +6,9 @@ same state, and the resulting states are averaged by their rows. All sources and
 comparison share these passes. The shards depend on the data alone and are summed in a fixed order,
 so the weights do not depend on the cluster's size or on the order of the input.
 
-A few weeks of a service account can make up most of the loss. If only their own shards met them,
-averaging would dilute what those learn. So a row that outweighs a whole batch is copied to several
-shards, and each copy counts by its share: every row still weighs the same in total.
+A few weeks of a service account can make up most of the loss. Met in just one batch of one shard
+each, they would hardly be learned. So a row that outweighs a whole batch is copied, the copies go
+to different shards, and each counts by its share: every row still weighs the same in total.
 """
 
 import math
@@ -36,6 +36,7 @@ FAN_IN = 64
 
 # The mean squared z of one copy of a heavy row. As z is standardized, copies add 1/256 to the rows at most.
 _HEAVIEST_COPY = 256
+_MOST_COPIES_IN_FEW_SHARDS = 16
 
 _SHARDS = "source string, shard bigint, train binary, validation binary"
 _SUMS = "run bigint, epoch bigint, shard bigint, sums binary"
@@ -63,6 +64,8 @@ class AutoencoderSettings:
 
 
 class Autoencoder(NamedTuple):
+    """A trained network: its layer widths, and its weights and biases as ``network`` lays them out."""
+
     widths: Sequence[int]
     parameters: np.ndarray
 
@@ -97,6 +100,7 @@ class Training:
         return Autoencoder(self.widths, state[: network.parameter_count(self.widths)])
 
     def record(self, epoch: int, sums: np.ndarray, sizes: SplitSizes) -> None:
+        """Take in an epoch's sums over all shards: validation error, train error and row-weighted state."""
         if epoch > 0:
             self.val_losses.append(float(sums[0] / sizes.validation))
         if epoch < self.settings.epochs:
@@ -125,7 +129,8 @@ def _pack_shard(rows: pa.Table) -> pa.Table:
 
 
 def _packed_shards(vectors: DataFrame, shard_counts: Mapping[str, int]) -> DataFrame:
-    copies = f"IF(split = 'train', least(shards, 1 + floor(mean_square / {_HEAVIEST_COPY})), 1)"
+    most_copies = f"greatest(shards, {_MOST_COPIES_IN_FEW_SHARDS})"
+    copies = f"IF(split = 'train', least(1 + floor(mean_square / {_HEAVIEST_COPY}), {most_copies}), 1)"
     rows = (
         baseline_scores(vectors.where("split != 'test'"))
         .withColumn("shards", source_constant(shard_counts).cast("bigint"))

@@ -1,43 +1,15 @@
-"""Weekly profiles: one row of features per user and calendar week.
-
-Each event contributes *tallies*: amounts that are summed, and names that are counted once.
-Features are simple expressions over the totals. Tallies can be merged in any order and in any
-number of steps, so the batch, incremental and streaming jobs all share these definitions.
-
-Sums are combined before the shuffle, and distinct names are shuffled by user, week and name, so
-an account that holds a large share of a log is spread over all tasks.
-"""
+"""Weekly profiles: one row of features per user and calendar week, made from the totals of its tallies."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import (
-    ALL_FEATURES,
-    AUTH_DAY_HOURS,
-    FEATURES,
-    OFFICE_HOURS,
-    SOURCE_LOGS,
-    USER_WEEK,
-    Vocabulary,
-    complete_sources,
-    feature_type,
-)
+from weekwatch.catalog import ALL_FEATURES, FEATURES, SOURCE_LOGS, USER_WEEK, Vocabulary, complete_sources, feature_type
 from weekwatch.functions.literals import per_source, sql_list
-from weekwatch.functions.text import body_length, keyword_hit
-from weekwatch.functions.times import entity_key, off_hours
+from weekwatch.functions.times import entity_key
+from weekwatch.operators.tallies import event_tallies, log_tallies, weekly_totals
 from weekwatch.session import for_each, session_of, union_all
-from weekwatch.sources.events import log_events, with_user_week
-
-# Tallies that hold a name to be counted once, and those that hold an amount to be summed.
-NAME_TALLIES = ("pcs", "src_hosts", "dst_hosts")
-AMOUNT_TALLIES = (
-    *("logon_rows", "logons", "logoffs", "unnamed_pcs", "offhour_logons"),
-    *("file_ops", "file_writes", "bytes_total", "usb_events", "usb_mounts"),
-    *("auth_events", "auth_success", "unnamed_src_hosts", "unnamed_dst_hosts", "night_auth"),
-    *("messages", "emails", "body_chars", "kw_hits"),
-)
 
 # A source knows a user-week if this total is not null. File and drive events alone do not count.
 _PRESENCE = {"host": "logon_rows", "auth": "auth_events", "mail": "messages"}
@@ -53,119 +25,6 @@ _DERIVED_FEATURES = {
 }
 
 
-def _count(condition: str) -> Column:
-    return F.expr(f"IF({condition}, 1, 0)")
-
-
-def _lacks(field: str) -> str:
-    return f"array_contains(missing_fields, '{field}')"
-
-
-def _logon_tallies(words: Vocabulary) -> dict[str, Column]:
-    return {
-        "logon_rows": F.lit(1),
-        "logons": _count(f"{_lacks('activity')} OR lower(activity) IN {sql_list(words.logon)}"),
-        "logoffs": _count(f"lower(activity) IN {sql_list(words.logoff)}"),
-        "pcs": F.expr("pc"),
-        "unnamed_pcs": _count(_lacks("pc")),
-        "offhour_logons": off_hours(OFFICE_HOURS).cast("int"),
-    }
-
-
-def _file_tallies(words: Vocabulary) -> dict[str, Column]:
-    is_operation = f"{_lacks('operation')} OR activity IS NOT NULL"
-    return {
-        "file_ops": _count(is_operation),
-        "file_writes": _count(f"lower(activity) IN {sql_list(words.write)}"),
-        "bytes_total": F.expr(f"IF({_lacks('bytes')}, bigint({is_operation}), bytes)"),
-    }
-
-
-def _device_tallies(words: Vocabulary) -> dict[str, Column]:
-    return {
-        "usb_events": _count(f"{_lacks('action')} OR activity IS NOT NULL"),
-        "usb_mounts": _count(f"lower(activity) IN {sql_list(words.mount)}"),
-    }
-
-
-def _auth_tallies(_: Vocabulary) -> dict[str, Column]:
-    return {
-        "auth_events": _count("success IS NOT NULL"),
-        "auth_success": F.expr("success"),
-        "src_hosts": F.expr("src_host"),
-        "unnamed_src_hosts": _count(_lacks("src_host")),
-        "dst_hosts": F.expr("dst_host"),
-        "unnamed_dst_hosts": _count(_lacks("dst_host")),
-        "night_auth": off_hours(AUTH_DAY_HOURS).cast("int"),
-    }
-
-
-def _mail_tallies(words: Vocabulary) -> dict[str, Column]:
-    return {
-        "messages": F.lit(1),
-        "emails": _count(f"{_lacks('subject')} OR subject IS NOT NULL"),
-        "body_chars": body_length(),
-        "kw_hits": keyword_hit(words.keywords),
-    }
-
-
-_TALLIES = {
-    "logon": _logon_tallies,
-    "file": _file_tallies,
-    "device": _device_tallies,
-    "auth": _auth_tallies,
-    "mail": _mail_tallies,
-}
-
-
-def event_tallies(
-    events: DataFrame, log_names: Sequence[str], words: Vocabulary = Vocabulary(), keep: Sequence[str] = ()
-) -> DataFrame:
-    """What each event contributes to its user-week. The events must all belong to the named logs."""
-    tallies = {
-        name: tally if len(log_names) == 1 else F.when(F.expr(f"log_name = '{log_name}'"), tally)
-        for log_name in log_names
-        for name, tally in _TALLIES[log_name](words).items()
-    }
-    return with_user_week(events, tallies).selectExpr(*USER_WEEK, *keep, *tallies)
-
-
-def log_tallies(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:
-    """``event_tallies`` straight from log tables."""
-    return union_all(event_tallies(log_events(rows, name), [name], words) for name, rows in logs.items())
-
-
-def tally_columns(tallies: DataFrame) -> tuple[list[str], list[str]]:
-    """The tallies that are amounts, and those that are names."""
-    columns = [column for column in tallies.columns if column not in USER_WEEK]
-    return [c for c in columns if c not in NAME_TALLIES], [c for c in columns if c in NAME_TALLIES]
-
-
-def summed(rows: DataFrame, keys: Sequence[str], amounts: Iterable[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
-
-
-def name_sightings(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The values of the columns ``names`` in long form: ``keys``, ``tally`` and ``name``."""
-    pairs = ", ".join(f"'{name}', {name}" for name in names)
-    named = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in names))
-    return named.selectExpr(*keys, f"stack({len(names)}, {pairs}) AS (tally, name)").where("name IS NOT NULL")
-
-
-def counted_sightings(first_sightings: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Each first sighting as an amount of one, so that distinct counts can be kept as running sums."""
-    return first_sightings.selectExpr(*keys, *(f"int(tally = '{name}') AS {name}" for name in names))
-
-
-def weekly_totals(tallies: DataFrame) -> DataFrame:
-    """Per user-week, the sum of every amount and the number of distinct names."""
-    amounts, names = tally_columns(tallies)
-    return tallies.groupBy(*USER_WEEK).agg(
-        *(F.expr(f"sum({amount}) AS {amount}") for amount in amounts),
-        *(F.expr(f"count(DISTINCT {name}) AS {name}") for name in names),
-    )
-
-
 def _feature(name: str) -> str:
     return f"coalesce({_DERIVED_FEATURES.get(name, name)}, 0)"
 

@@ -10,7 +10,8 @@ from weekwatch.catalog import USER_WEEK, Vocabulary
 from weekwatch.functions.literals import sql_text
 from weekwatch.functions.times import entity_key
 from weekwatch.operators.joins import skew_safe_join
-from weekwatch.operators.profiles import combine_profiles, event_tallies, stacked_profiles
+from weekwatch.operators.profiles import combine_profiles, stacked_profiles
+from weekwatch.operators.tallies import event_tallies
 from weekwatch.session import union_all
 from weekwatch.sources.events import log_events
 from weekwatch.storage.workspace import materialize

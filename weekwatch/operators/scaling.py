@@ -1,15 +1,17 @@
 """Standardizing features: subtract the mean and divide by the population deviation."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from weekwatch.catalog import FEATURES, FRACTIONAL_FEATURES
+from weekwatch.catalog import FEATURES
 from weekwatch.functions.literals import per_source
-from weekwatch.session import for_each, small_table
+from weekwatch.operators.profiles import feature_values
+from weekwatch.session import small_table
 
 
 @dataclass(frozen=True)
@@ -20,36 +22,39 @@ class Scaling:
     deviations: tuple[float, ...]
 
 
-def _moments(feature: str) -> str:
-    exact = f"CAST({feature} AS decimal({'25, 15' if feature in FRACTIONAL_FEATURES else '19, 0'}))"
-    return f"""struct(
-        count({feature}) AS rows, min({feature}) AS least, max({feature}) AS greatest,
-        sum({exact}) AS total, try_sum(try_multiply({exact}, {exact})) AS squares,
-        stddev_pop({feature}) AS float_deviation)"""
+def _mean_and_deviation(sums: Row) -> tuple[float, float]:
+    if sums.least == sums.greatest:
+        return sums.least, 0.0
+    mean = (Fraction(sums.wholes) + Fraction(sums.rests or 0)) / sums.rows
+    variance = (Fraction(sums.whole_squares or 0) + Fraction(sums.square_rests or 0)) / sums.rows - mean**2
+    return float(mean), math.sqrt(variance) if variance > 0 else sums.float_deviation
 
 
-def _mean_and_deviation(moments: Row) -> tuple[float, float]:
-    if moments.least == moments.greatest:
-        return float(moments.least), 0.0
-    mean = Fraction(moments.total) / moments.rows
-    variance = Fraction(moments.squares or 0) / moments.rows - mean**2
-    return float(mean), math.sqrt(variance) if variance > 0 else moments.float_deviation
+def fit_scaling(stacked: DataFrame) -> dict[str, Scaling]:
+    """The statistics of each source that has rows in the stacked profiles, from one aggregate.
 
-
-def fit_scaling(stacked: DataFrame, sources: Iterable[str]) -> dict[str, Scaling]:
-    """The statistics of each source that has rows in the stacked profiles.
-
-    The sums are decimal, because floating-point sums change with the order of rows and every score
-    would change with them. Only squares too large for a decimal fall back on floating point.
+    Floating-point sums change with the order of rows, and every score would change with them. So a
+    value's whole part and its rest are summed as decimals, which no single decimal type could hold
+    together. Only squares too large even for that fall back on floating point.
     """
-
-    def measure(source: str) -> Row:
-        return stacked.where(f"source = '{source}'").selectExpr(*map(_moments, FEATURES[source])).collect()[0]
-
+    parts = feature_values(stacked).selectExpr(
+        "*", "CAST(floor(value) AS decimal(19, 0)) AS whole", "nullif(value - floor(value), 0) AS rest"
+    )
+    sums = parts.groupBy("feature").agg(
+        F.expr("count(*) AS rows"),
+        F.expr("min(value) AS least"),
+        F.expr("max(value) AS greatest"),
+        F.expr("sum(whole) AS wholes"),
+        F.expr("sum(CAST(rest AS decimal(28, 18))) AS rests"),
+        F.expr("try_sum(whole * whole) AS whole_squares"),
+        F.expr("sum(CAST(rest * (2 * value - rest) AS decimal(38, 18))) AS square_rests"),
+        F.expr("stddev_pop(value) AS float_deviation"),
+    )
+    fitted = {row.feature: _mean_and_deviation(row) for row in sums.collect()}
     return {
-        source: Scaling(*zip(*map(_mean_and_deviation, moments), strict=True))
-        for source, moments in for_each(stacked.sparkSession, sources, measure).items()
-        if moments[0].rows
+        source: Scaling(*zip(*(fitted[name] for name in names), strict=True))
+        for source, names in FEATURES.items()
+        if names[0] in fitted
     }
 
 

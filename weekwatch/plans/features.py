@@ -60,7 +60,7 @@ def stored_keys(logs: Mapping[str, DataFrame]) -> DataFrame:
 def prepare_features(stacked: DataFrame, sources: Sequence[str], shuffle: Shuffle = Shuffle()) -> Features:
     """Fit the scaling and the split on stored, stacked profiles."""
     scalings, split = concurrently(
-        stacked.sparkSession, lambda: fit_scaling(stacked, sources), lambda: plan_split(stacked, sources, shuffle)
+        stacked.sparkSession, lambda: fit_scaling(stacked), lambda: plan_split(stacked, sources, shuffle)
     )
     return Features(stacked.withColumns({"z": standardized(scalings), "split": split.label()}), scalings, split.sizes)
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from weekwatch.catalog import ALL_FEATURES, USER_WEEK, Vocabulary
 from weekwatch.functions.times import entity_key
-from weekwatch.operators.profiles import (
-    AMOUNT_TALLIES,
-    NAME_TALLIES,
-    combined_from_totals,
+from weekwatch.operators.profiles import combined_from_totals
+from weekwatch.operators.tallies import (
+    all_tallies,
     counted_sightings,
     log_tallies,
     name_sightings,
@@ -28,13 +27,15 @@ from weekwatch.storage.files import child
 from weekwatch.storage.tables import BatchTable, KeyedTable
 from weekwatch.storage.workspace import materialize
 
-_TALLIES = (*AMOUNT_TALLIES, *NAME_TALLIES)
 _KEY_SCHEMA = "user_name string, week_start date"
 
 
 class ProfileStore:
+    """The store in ``folder``, which starts out empty."""
+
     def __init__(self, spark: SparkSession, folder: str, words: Vocabulary = Vocabulary()):
-        totals_schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in _TALLIES)])
+        self._tallies = all_tallies()
+        totals_schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in self._tallies)])
         self._spark = spark
         self._words = words
         self._totals = KeyedTable(spark, child(folder, "profiles"), totals_schema, USER_WEEK)
@@ -69,7 +70,7 @@ class ProfileStore:
             parts.append(counted_sightings(self._seen.read([own]), USER_WEEK, names))
 
         parts.append(self._totals.read().where(in_those_weeks))
-        changed = summed(union_all(parts), USER_WEEK, [*_TALLIES, "delivered"]).where("delivered = 1")
+        changed = summed(union_all(parts), USER_WEEK, [*self._tallies, "delivered"]).where("delivered = 1")
         return self._totals.upsert(changed, delivery)
 
     def read(self) -> DataFrame:

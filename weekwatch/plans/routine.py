@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from weekwatch.catalog import complete_sources
 from weekwatch.models.detector import ModelStore, score_profiles
-from weekwatch.operators.profiles import feature_vector
+from weekwatch.operators.profiles import feature_vector, stacked_profiles
 from weekwatch.plans.features import prepare_features, stored_profiles
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.training import fit_detectors
+from weekwatch.session import session_of
 from weekwatch.storage.files import child
 from weekwatch.storage.tables import KeyedTable
 
@@ -55,10 +56,12 @@ def score_new_weeks(
     logs: Mapping[str, DataFrame], first_new_week: date, folder: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Bring the score table in ``folder`` up to date, training first if the folder has no models yet."""
-    stacked = stored_profiles(logs, settings.words)
-    spark = stacked.sparkSession
+    spark = session_of(logs)
     models, scores = ModelStore(spark, child(folder, "models")), score_table(spark, child(folder, "scores"))
-    if not models.versions():
+    if models.versions():
+        stacked = stacked_profiles(logs, settings.words)
+    else:
+        stacked = stored_profiles(logs, settings.words)
         train_on_history(stacked, complete_sources(logs), first_new_week, models, settings)
     update_scores(stacked.where(F.col("week_start") >= first_new_week), models, scores)
     return scores.read().drop("features", "model_version")

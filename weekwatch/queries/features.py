@@ -18,14 +18,14 @@ from weekwatch.storage.workspace import fresh_folder
 def standardized_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each profile row's feature vector, plain and standardized. The statistics are exported as 'scaling'."""
     stacked = stored_profiles(read_logs(spark, data_dir))
-    scalings = fit_scaling(stacked, SOURCES)
+    scalings = fit_scaling(stacked)
     write_export(scaling_table(spark, scalings), folder or fresh_folder(spark, "output"), "scaling")
     return stacked.select("source", "entity_key", feature_vector().alias("features"), standardized(scalings).alias("z"))
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and population deviation with which each feature is standardized."""
-    return scaling_table(spark, fit_scaling(stacked_profiles(read_logs(spark, data_dir)), SOURCES))
+    return scaling_table(spark, fit_scaling(stacked_profiles(read_logs(spark, data_dir))))
 
 
 def split_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's weekly level against the overall one, to spot broken feeds and stale models."""
     stacked = stored_profiles(read_logs(spark, data_dir))
-    return statistics.weekly_feature_drift(stacked, fit_scaling(stacked, SOURCES))
+    return statistics.weekly_feature_drift(stacked, fit_scaling(stacked))
 
 
 def clipped_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,4 +69,4 @@ def source_scores(spark: SparkSession, data_dir: str, folder: str | None = None)
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-weeks grouped by similar host behaviour, so that each can be compared with its like."""
     stacked = stored_profiles(read_logs(spark, data_dir, SOURCE_LOGS["host"]))
-    return peers.peer_groups(stacked.withColumn("z", standardized(fit_scaling(stacked, ["host"]))))
+    return peers.peer_groups(stacked.withColumn("z", standardized(fit_scaling(stacked))))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekwatch.catalog import SOURCE_LOGS, SOURCES
 from weekwatch.operators import identities, profiles
+from weekwatch.operators.tallies import log_tallies, weekly_totals
 from weekwatch.session import for_each, union_all
 from weekwatch.sources.tables import read_logs
 
 
 def _weekly(spark: SparkSession, data_dir: str, log_name: str, features: list[str]) -> DataFrame:
-    tallies = profiles.log_tallies(read_logs(spark, data_dir, [log_name]))
-    return profiles.features_from_totals(profiles.weekly_totals(tallies), features)
+    tallies = log_tallies(read_logs(spark, data_dir, [log_name]))
+    return profiles.features_from_totals(weekly_totals(tallies), features)
 
 
 def _profile(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

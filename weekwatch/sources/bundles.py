@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -85,6 +86,16 @@ def _open_upload(upload: dict) -> BinaryIO:
     return file_system.open_input_file(path)
 
 
+def _is_large(upload: dict, piece_bytes: int) -> bool:
+    """Whether an upload unpacks to more than one piece. A bundle's index tells that without unpacking it."""
+    if upload["content"] is None or len(upload["content"]) > piece_bytes:
+        return True
+    try:
+        return sum(entry.file_size for entry in zipfile.ZipFile(_open_upload(upload)).infolist()) > piece_bytes
+    except _DAMAGE:
+        return False
+
+
 def _list_members(bundle: BinaryIO) -> list[tuple[str, Opener]]:
     starts_with_member = bundle.read(4) == b"PK\x03\x04"
     archive = zipfile.ZipFile(bundle)
@@ -138,10 +149,10 @@ def _unpack_upload(upload: dict, piece_bytes: int) -> Iterator[dict]:
                     header = line.group()
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(batches: Iterable[pa.RecordBatch], large: bool, piece_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
-    for batch in batches:
-        for upload in batch.to_pylist():
+    for upload in chain.from_iterable(batch.to_pylist() for batch in batches):
+        if _is_large(upload, piece_bytes) == large:
             for row in _unpack_upload(upload, piece_bytes):
                 rows.append(row)
                 held_bytes += len(row["file_name"]) + len(row.get("content", b""))
@@ -151,12 +162,13 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iter
     yield pa.RecordBatch.from_pylist(rows, _FILES)
 
 
-def unpack(uploads: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per piece of every file in ``uploads``.
+def unpack(uploads: DataFrame, large: bool, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """One row per piece of every file in either the ``large`` uploads or the others.
 
     An upload has ``kind`` ('csv' or 'zip'), ``upload_id``, ``file_name`` and either ``content`` or,
     if it is too large for a cell, a ``path``. Pieces after a file's first carry its ``header`` line.
     Files that are no logs are listed without content. A bundle that cannot be read in full gives
     a single row with the defect 'damaged', so nothing of it is used.
     """
-    return uploads.mapInArrow(partial(_unpack_batches, piece_bytes=piece_bytes), from_arrow_schema(_FILES))
+    unpack_batches = partial(_unpack_batches, large=large, piece_bytes=piece_bytes)
+    return uploads.mapInArrow(unpack_batches, from_arrow_schema(_FILES))

@@ -53,7 +53,7 @@ def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> Data
     given = {field: f"c{columns.index(found[field])}" if field in found else "NULL" for field in log.fields}
     derived = {}
     if "user_name" not in found:
-        derived["user_name"] = sender_user(given["sender"])
+        derived["user_name"] = evaluated_once(sender_user(given["sender"]))
     if types[found["event_time"]] == "string":
         derived["event_time"] = evaluated_once(parse_event_time(given["event_time"]))
     if types.get(found.get("bytes")) == "string":

@@ -1,8 +1,7 @@
 """From uploaded CSV files and ZIP bundles to typed events.
 
 uploads -> files (unpacked and routed) -> checked headers -> entries (one per file and per record).
-Each file is read by its own header. Apart from unpacking, every step is a column expression, and
-only unusually large uploads are shuffled.
+Each file is read by its own header. Apart from unpacking, every step is a column expression.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,11 +18,11 @@ from weekwatch.functions.times import parse_event_time
 from weekwatch.session import spread_if_small, union_all
 from weekwatch.sources.bundles import PIECE_BYTES, unpack
 
-# A log's fields are handled by their place in the catalog; the user comes first and the time second.
+# A log's fields are decoded by their place in the catalog, where the user is first and the time second.
+# Decoding every event column by name would make the generated code too long for the JVM to compile.
 _SLOTS = {name: {column: slot for slot, column in enumerate(log.fields)} for name, log in LOGS.items()}
 _MOST_SLOTS = max(map(len, _SLOTS.values()))
 _FILE_COLUMNS = ["kind", "upload_id", "file_name", "log_name"]
-_TYPICAL_COMPRESSION = 4
 
 
 class Uploads(NamedTuple):
@@ -47,13 +46,14 @@ def route(file_name: str = "file_name") -> Column:
 def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Loose files and bundle members together, as ``bundles.unpack`` describes them, with ``log_name``.
 
-    Large uploads are cut into pieces and spread out, so that no task parses one of them alone.
+    Large uploads are cut into pieces and spread out, so that no task parses one of them alone. Picking
+    them out takes a second scan, which costs far less than shuffling all uploads would.
     """
-    parts, large = [], []
+    parts, maybe_large = [], []
     if uploads.loose is not None:
         loose = uploads.loose.selectExpr("'csv' AS kind", "upload_id", "file_name", "binary(csv_text) AS content")
         is_large = F.length("content") > piece_bytes
-        large.append(loose.where(is_large))
+        maybe_large.append(loose.where(is_large))
         parts.append(
             spread_if_small(loose.where(~is_large)).selectExpr(
                 "*",
@@ -65,12 +65,12 @@ def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         )
     if uploads.bundles is not None:
         bundles = uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content")
-        is_large = F.length("content") > piece_bytes // _TYPICAL_COMPRESSION
-        large.append(bundles.where(is_large))
-        parts.append(unpack(spread_if_small(bundles.where(~is_large)), piece_bytes))
+        maybe_large.append(bundles)
+        parts.append(unpack(spread_if_small(bundles), large=False, piece_bytes=piece_bytes))
     if uploads.linked is not None:
-        large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
-    parts.append(unpack(union_all(large), piece_bytes).repartition("upload_id", "member", "piece"))
+        maybe_large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
+    pieces = unpack(union_all(maybe_large), large=True, piece_bytes=piece_bytes)
+    parts.append(pieces.repartition("upload_id", "member", "piece"))
     return union_all(parts).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
 
 

@@ -15,7 +15,7 @@ from weekwatch.sources.events import log_events
 from weekwatch.storage.files import child
 from weekwatch.storage.tables import KeyedTable
 from weekwatch.streaming.runner import LiveJob, StreamSettings, start, start_upserts
-from weekwatch.streaming.totals import running_profile, running_totals
+from weekwatch.streaming.totals import first_occurrences, running_profile, running_totals
 
 
 def _table_for(rows: DataFrame, folder: str, keys: list[str]) -> KeyedTable:
@@ -75,6 +75,6 @@ def spray_sources(
 def drop_redeliveries(log: DataFrame, folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:
     """Append each distinct event of a log to a table once, however far apart its copies arrive."""
     spark, path = log.sparkSession, child(folder, "table")
-    events = log.drop("received_at").dropDuplicates()
+    events = first_occurrences(log.drop("received_at"))
     query = start(spark, events.writeStream.format("parquet").option("path", path), folder, settings)
     return LiveJob(query, lambda: spark.read.schema(events.schema).parquet(path))

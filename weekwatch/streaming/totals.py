@@ -6,14 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weekwatch.catalog import USER_WEEK, Vocabulary
-from weekwatch.operators.profiles import (
-    counted_sightings,
-    log_tallies,
-    name_sightings,
-    profile_from_totals,
-    summed,
-    tally_columns,
-)
+from weekwatch.operators.profiles import profile_from_totals
+from weekwatch.operators.tallies import counted_sightings, log_tallies, name_sightings, summed, tally_columns
 from weekwatch.session import union_all
 
 
