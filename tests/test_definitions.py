@@ -1,8 +1,10 @@
 """Every query that plain SQL can state gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_same_rows, run_definition
+from tests.helpers import assert_same_rows, rows_of, run_definition
 from weekwatch.operators.splitting import TooFewRowsError
 from weekwatch.queries.definitions import defined_queries
 from weekwatch.queries.registry import QUERIES
@@ -33,33 +35,56 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    columns, rows = run_definition(name, data_dir)
+def run_query(spark, name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert rows
-    assert_same_rows(result, rows)
+    return result.columns, rows_of(result)
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_collected_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def run_ahead(spark, names, data_dir: str):
+    """Small queries leave most cores idle, so several run at a time while the tests await their own."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run_query, spark, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def assert_as_defined(name: str, data_dir: str, columns: list[str], rows: list[tuple]) -> None:
+    defined_columns, defined_rows = run_definition(name, data_dir)
+    assert columns == defined_columns
+    assert defined_rows
+    assert_same_rows(rows, defined_rows)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_the_ways_for_large_tables_give_the_same_rows(spark, awkward_dir, large_scale_paths, name):
-    check(spark, name, awkward_dir)
+class TestOnCollectedAndAwkwardTables:
+    @pytest.fixture(scope="class", params=["small_dir", "awkward_dir"])
+    @staticmethod
+    def data_dir(request) -> str:
+        return request.getfixturevalue(request.param)
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(spark, data_dir):
+        yield from run_ahead(spark, defined_queries(), data_dir)
+
+    @pytest.mark.parametrize("name", defined_queries())
+    def test_rows(self, data_dir, runs, name):
+        assert_as_defined(name, data_dir, *runs[name].result())
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name.startswith(NEED_VALIDATION_ROWS) and name != "detect_and_explain_uploads":
-        with pytest.raises(TooFewRowsError, match="auth has 0"):
-            QUERIES[name](spark, empty_dir)
-    else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(spark, empty_dir):
+        yield from run_ahead(spark, QUERIES, empty_dir)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_no_rows_or_a_clear_error(self, runs, name):
+        if name.startswith(NEED_VALIDATION_ROWS) and name != "detect_and_explain_uploads":
+            with pytest.raises(TooFewRowsError, match="auth has 0"):
+                runs[name].result()
+        else:
+            assert len(runs[name].result()[1]) == FIXED_ROWS.get(name, 0)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_ways_for_large_tables_give_the_same_rows(spark, awkward_dir, large_scale_paths, name):
+    assert_as_defined(name, awkward_dir, *run_query(spark, name, awkward_dir))

@@ -15,10 +15,10 @@ from weekwatch.operators.splitting import Shuffle, TooFewRowsError
 from weekwatch.plans import detection, routine
 from weekwatch.plans.detection import DECISIONS_EXPORT, MAPPING_EXPORT
 from weekwatch.plans.profile_store import ProfileStore, monthly_deliveries
+from weekwatch.plans.staging import StagingArea
 from weekwatch.queries import baseline, jobs, logs, models
 from weekwatch.sources.events import LogSchemaError
 from weekwatch.sources.tables import read_logs, read_uploads
-from weekwatch.sources.uploads import upload_files
 from weekwatch.storage.exports import read_export
 from weekwatch.storage.tables import KeyedTable
 
@@ -149,8 +149,10 @@ def test_the_upload_job_scores_a_tenth_of_each_profile(spark, small_dir, tmp_pat
 
 
 def test_the_upload_job_skips_a_source_whose_log_is_absent(spark, small_dir, tmp_path):
-    files = upload_files(read_uploads(spark, small_dir)).where("log_name IN ('logon', 'file', 'auth')")
-    run = detection.detect_and_explain_uploads(files, str(tmp_path))
+    staging = StagingArea(spark, str(tmp_path / "staging"))
+    staging.stage(read_uploads(spark, small_dir))
+    files = staging.files().where("log_name IN ('logon', 'file', 'auth')")
+    run = detection.detect_and_explain_files(files, str(tmp_path / "output"))
     assert (run.features.sources, run.missing_logs) == (["auth"], ["device", "mail"])
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from weekwatch.session import small_table
+from weekwatch.storage.exports import read_export, write_export
 from weekwatch.storage.tables import BatchTable, KeyedTable
 from weekwatch.storage.workspace import materialize, shared_folder
 
@@ -48,3 +49,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
+    for rows in (5, 2):
+        write_export(spark.range(rows), str(tmp_path), "ids")
+    assert read_export(spark, str(tmp_path), "ids", spark.range(0).schema).count() == 2
+
+    (tmp_path / "ids" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_export(spark.range(1), str(tmp_path), "ids")
+    assert (tmp_path / "ids" / "notes.txt").exists()

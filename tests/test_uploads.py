@@ -175,6 +175,12 @@ def test_files_cut_into_pieces_give_the_same_records(spark, random_dir):
     assert_same_rows(upload_records(upload_entries(files), columns=columns), expected)
 
 
+def test_a_small_bundle_that_unpacks_to_much_is_parsed_by_several_tasks(spark):
+    bundles = table_of(spark, "zip_uploads", "file_name payload", [("b.zip", zipped({"auth.csv": AUTH * 30_000}))])
+    files = upload_files(Uploads(bundles=bundles), piece_bytes=50_000)
+    assert files.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 @given(st.text(alphabet='a,"\n', max_size=60), st.integers(1, 20))
 def test_pieces_end_between_records(text, piece_bytes):
     def parsed(content: bytes) -> list[list[str]]:

@@ -20,7 +20,6 @@ from weekwatch.plans.staging import StagingArea
 from weekwatch.queries.registry import QUERIES
 from weekwatch.sources.events import LogSchemaError
 from weekwatch.sources.folders import TooManyExportsError, find_logs, find_uploads
-from weekwatch.sources.uploads import upload_files
 from weekwatch.storage.files import child
 from weekwatch.streaming import ingest, jobs
 from weekwatch.streaming.runner import StreamSettings, read_stream
@@ -68,8 +67,7 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def detect_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score, fuse and explain uploads (the two upload tables, or a folder of CSV files and ZIP bundles)."""
-    files = upload_files(find_uploads(spark, args.uploads))
-    _show(detection.detect_and_explain_uploads(files, args.output, _settings(args)))
+    _show(detection.detect_and_explain_uploads(find_uploads(spark, args.uploads), args.output, _settings(args)))
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,6 +20,7 @@ from weekwatch.plans.settings import Settings
 from weekwatch.plans.training import trained_scores
 from weekwatch.session import concurrently, for_each, small_table
 from weekwatch.sources.events import resolve_columns
+from weekwatch.sources.uploads import Uploads, upload_files
 from weekwatch.storage.exports import write_export
 from weekwatch.storage.workspace import fresh_folder, materialize
 
@@ -148,9 +149,17 @@ def detect_and_explain(
 
 
 def detect_and_explain_uploads(
-    files: DataFrame, output_folder: str, settings: Settings = Settings()
+    uploads: Uploads, output_folder: str, settings: Settings = Settings()
 ) -> Detection | None:
-    """``detect_and_explain`` for unpacked uploads. What could not be used is exported as 'quarantine'."""
+    """``detect_and_explain`` for uploads, which ``find_uploads`` gets from tables or a folder of files.
+
+    Damaged bundles, rejected files and unusable records are exported as 'quarantine', with the reason.
+    """
+    return detect_and_explain_files(upload_files(uploads), output_folder, settings)
+
+
+def detect_and_explain_files(files: DataFrame, output_folder: str, settings: Settings = Settings()) -> Detection | None:
+    """``detect_and_explain_uploads`` for files that are unpacked already, such as those of a staging area."""
     spark = files.sparkSession
     intake = take_in(files, fresh_folder(spark, "intake"))
     sizes, _ = concurrently(

@@ -13,7 +13,6 @@ from weekwatch.plans.profile_store import ProfileStore, monthly_deliveries
 from weekwatch.plans.settings import Settings
 from weekwatch.session import small_table, union_all
 from weekwatch.sources.tables import read_logs, read_logs_as_stored, read_uploads
-from weekwatch.sources.uploads import upload_files
 from weekwatch.storage.workspace import fresh_folder
 
 FIRST_NEW_WEEK = date(2025, 1, 6)
@@ -35,8 +34,7 @@ def detect_and_explain(spark: SparkSession, data_dir: str, folder: str | None =
 
 def detect_and_explain_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main job over the uploads. The columns of a source whose logs are absent stay null."""
-    files = upload_files(read_uploads(spark, data_dir))
-    run = detection.detect_and_explain_uploads(files, folder or fresh_folder(spark, "output"))
+    run = detection.detect_and_explain_uploads(read_uploads(spark, data_dir), folder or fresh_folder(spark, "output"))
     nothing = small_table(spark, [], detection.MAPPING_SCHEMA)
     return nothing if run is None else union_all([nothing, run.explained])
 

@@ -1,11 +1,11 @@
 """Queries on the CSV files and ZIP bundles that branch offices upload."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwatch.catalog import SOURCE_LOGS
-from weekwatch.plans.intake import take_in, unusable_entries, upload_profile
+from weekwatch.plans.intake import Intake, take_in, unusable_entries, upload_profile
 from weekwatch.plans.staging import StagingArea
 from weekwatch.sources.tables import read_table, read_uploads
 from weekwatch.sources.uploads import Uploads, check_headers, of_logs, record_audit, upload_entries, upload_files
@@ -16,11 +16,8 @@ def _loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_files(Uploads(loose=read_table(spark, data_dir, "csv_uploads")))
 
 
-def _read_loose(
-    spark: SparkSession, data_dir: str, source: str, columns: Sequence[str], folder: str | None
-) -> DataFrame:
-    files = of_logs(_loose_files(spark, data_dir), SOURCE_LOGS[source])
-    return take_in(files, folder or fresh_folder(spark, "intake")).records(SOURCE_LOGS[source], columns)
+def _take_in_loose(spark: SparkSession, data_dir: str, log_names: Iterable[str], folder: str | None) -> Intake:
+    return take_in(of_logs(_loose_files(spark, data_dir), log_names), folder or fresh_folder(spark, "intake"))
 
 
 def stage_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -36,22 +33,30 @@ def upload_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("upload_id", "log_name", "user_column", "time_column", "missing_fields", "verdict")
 
 
-def read_host_csvs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The records of all loose logon, file and device files; what is unusable is quarantined."""
-    columns = ["upload_id", "log_name", "user_name", "event_time", "pc", "activity", "bytes"]
-    return _read_loose(spark, data_dir, "host", columns, folder)
+def read_host_csvs(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    columns: Sequence[str] = ("upload_id", "log_name", "user_name", "event_time", "pc", "activity", "bytes"),
+    limit: int | None = None,
+) -> DataFrame:
+    """The records of all loose logon, file and device files; what is unusable is quarantined.
+
+    Fewer ``columns`` or a ``limit`` on the rows can be asked for, for a quick look.
+    """
+    return _take_in_loose(spark, data_dir, SOURCE_LOGS["host"], folder).records(columns=columns, limit=limit)
 
 
 def read_auth_csvs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The records of all loose authentication files; what is unusable is quarantined."""
     columns = ["upload_id", "user_name", "event_time", "src_host", "dst_host", "success"]
-    return _read_loose(spark, data_dir, "auth", columns, folder)
+    return _take_in_loose(spark, data_dir, ["auth"], folder).records(columns=columns)
 
 
 def read_mail_csvs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The records of all loose mail files; what is unusable is quarantined."""
     columns = ["upload_id", "user_name", "event_time", "sender", "recipients", "subject", "body"]
-    return _read_loose(spark, data_dir, "mail", columns, folder)
+    return _take_in_loose(spark, data_dir, ["mail"], folder).records(columns=columns)
 
 
 def read_zip_bundles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

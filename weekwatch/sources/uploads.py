@@ -70,7 +70,9 @@ def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     if uploads.linked is not None:
         maybe_large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
     pieces = unpack(union_all(maybe_large), large=True, piece_bytes=piece_bytes)
-    parts.append(pieces.repartition("upload_id", "member", "piece"))
+    # The number of tasks is fixed, because Spark would merge pieces that compress well back into one.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts.append(pieces.repartition(tasks, "upload_id", "member", "piece"))
     return union_all(parts).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
 
 

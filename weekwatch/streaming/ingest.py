@@ -29,9 +29,10 @@ class IngestedLogs:
         self.quarantine = BatchTable(spark, child(folder, "quarantine"), QUARANTINE_SCHEMA)
 
     def append(self, csv_uploads: DataFrame, batch_id: int) -> None:
-        """Parse one batch of uploads. If it is repeated after a stop, only tables that lack it get it."""
+        """Parse a batch of uploads once. If it is repeated after a stop, only tables that lack it get it."""
         entries = upload_entries(upload_files(Uploads(loose=csv_uploads))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            entries.count()
             usable = entries.where("is_record AND problem IS NULL")
             parts = {table: of_logs(usable, [name]) for name, table in self.logs.items()}
             parts[self.quarantine] = unusable_entries(entries)

@@ -1,5 +1,6 @@
 """Starting streams so that they can be stopped and restarted without losing or doubling rows."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,7 +17,9 @@ _ROCKSDB = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, settings:
         values["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     # A stream copies the session's settings as it starts, so they can be put back right away.
-    with _session_settings(spark, values):
+    with _STARTING, _session_settings(spark, values):
         return writer.option("checkpointLocation", child(folder, "checkpoint")).trigger(**trigger).start()
 
 
