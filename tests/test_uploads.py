@@ -191,6 +191,19 @@ def test_pieces_end_between_records(text, piece_bytes):
     assert [record for piece in pieces for record in parsed(piece)] == parsed(text.encode())
 
 
+def test_no_corruption_of_a_bundle_stops_the_job(spark):
+    draw, payloads = random.Random(5), []
+    for compression in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        intact = zipped({"ü/auth.csv": AUTH, "d/": "", "logon.csv": AUTH}, compression)
+        for _ in range(1_500):
+            payload = bytearray(intact)
+            payload[draw.randrange(len(payload))] = draw.randrange(256)
+            payloads.append(("b.zip", bytes(payload)))
+    files = upload_files(Uploads(bundles=table_of(spark, "zip_uploads", "file_name payload", payloads)))
+    assert files.where("defect = 'damaged'").count() > 1_000
+    assert rows_of(upload_records(upload_entries(files), columns=["user_name"]).distinct()) == [("ann",)]
+
+
 def test_a_very_long_body_is_read_whole(spark):
     body = 'a "line", then\r\n' * 100_000
     text = 'date,from,body\n2024-11-04,ann@x,"' + body.replace('"', '""') + '"\n'

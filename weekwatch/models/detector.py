@@ -20,6 +20,7 @@ _SCHEMA = (
 
 
 class Detector(NamedTuple):
+    """One source's fitted scaling, models and alert threshold."""
     scaling: Scaling
     autoencoder: Autoencoder
     threshold: float
@@ -33,9 +34,11 @@ class ModelStore:
         self._table = BatchTable(spark, folder, _SCHEMA)
 
     def versions(self) -> list[str]:
+        """The names of the saved versions, oldest first."""
         return self._table.labels()
 
     def save(self, detectors: Mapping[str, Detector]) -> None:
+        """Store ``detectors`` as the next version, all at once or not at all."""
         rows = [
             (source, scaling.means, scaling.deviations, *network, threshold, len(forest.sizes), *map(np.ravel, forest))
             for source, (scaling, network, threshold, forest) in detectors.items()
@@ -43,6 +46,7 @@ class ModelStore:
         self._table.append(small_table(self._table.spark, rows, _SCHEMA), f"v{len(self.versions()) + 1}")
 
     def load(self) -> dict[str, Detector]:
+        """The newest version's detectors, by source."""
         newest = self._table.batches()[-1:]
         if not newest:
             raise FileNotFoundError(f"No models have been saved in {self._table.path}.")

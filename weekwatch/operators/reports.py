@@ -42,6 +42,7 @@ def tag_frequency(explained: DataFrame) -> DataFrame:
 
 
 def top_tags(explained: DataFrame, count: int = 20) -> DataFrame:
+    """The most frequent tags among the flagged user-weeks, with their ``place``."""
     return top_places(tag_frequency(explained), [F.desc("user_weeks"), "tag"], count)
 
 
@@ -106,6 +107,7 @@ def score_histograms(scores: DataFrame, thresholds: Mapping[str, float], bins: i
 
 
 def log_sizes(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """``log_name`` and ``log_rows`` for each log, counting unusable and repeated rows too."""
     return union_all(rows.selectExpr(f"'{name}' AS log_name", "count(*) AS log_rows") for name, rows in logs.items())
 
 

@@ -144,6 +144,7 @@ RULES = (
 
 
 def rules_of_log(log_name: str, rules: Sequence[Rule] = RULES) -> list[Rule]:
+    """The rules whose evidence lies in the named log."""
     return [rule for rule in rules if rule.log_name == log_name]
 
 

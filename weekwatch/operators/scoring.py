@@ -65,6 +65,7 @@ def error_thresholds(
 def thresholds_by_source(
     scores: DataFrame, percentile: float = ALERT_PERCENTILE, most_validation_rows: int | None = None
 ) -> dict[str, float]:
+    """One exact threshold for each source that has validation rows."""
     found = error_thresholds(scores, [percentile], most_validation_rows=most_validation_rows)
     return dict(found.select("source", "threshold").collect())
 

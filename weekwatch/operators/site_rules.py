@@ -23,6 +23,7 @@ def check_site_rules(site_rules: DataFrame) -> DataFrame:
 
 
 def ignored_site_rules(site_rules: DataFrame) -> DataFrame:
+    """The rule rows that cannot be applied, each with its ``problem``."""
     return check_site_rules(site_rules).where("problem IS NOT NULL")
 
 

@@ -47,6 +47,7 @@ class Shuffle:
         return F.expr(f"concat(md5(concat('{self.seed}', {salt}, '|', entity_key)), entity_key)")
 
     def sizes(self, rows: int) -> SplitSizes:
+        """How ``rows`` divide: the two shares cut down to whole rows, and the rest for testing."""
         train, validation = (int(Fraction(str(s)) * rows) for s in (self.train_share, self.validation_share))
         return SplitSizes(train, validation, rows - train - validation)
 

@@ -89,6 +89,7 @@ _TALLIES = {
 
 
 def all_tallies() -> list[str]:
+    """The names of the tallies of all five logs."""
     return [name for tallies_of in _TALLIES.values() for name in tallies_of(Vocabulary())]
 
 

@@ -31,9 +31,11 @@ class Features:
         return max(size.validation for size in self.sizes.values())
 
     def held_out(self) -> DataFrame:
+        """The validation and test rows."""
         return self.vectors.where("split != 'train'")
 
     def require_enough_rows(self) -> "Features":
+        """These features, or ``TooFewRowsError`` naming every source that is too small."""
         require_enough_rows({source: sum(size) for source, size in self.sizes.items()})
         return self
 
@@ -68,4 +70,5 @@ def prepare_features(stacked: DataFrame, sources: Sequence[str], shuffle: Shuffl
 def features_of_logs(
     logs: Mapping[str, DataFrame], shuffle: Shuffle = Shuffle(), words: Vocabulary = Vocabulary()
 ) -> Features:
+    """Profile, store, scale and split every source whose logs are all at hand."""
     return prepare_features(stored_profiles(logs, words), complete_sources(logs), shuffle)

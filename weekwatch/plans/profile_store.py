@@ -22,7 +22,7 @@ from weekwatch.operators.tallies import (
     summed,
     tally_columns,
 )
-from weekwatch.session import for_each, union_all
+from weekwatch.session import concurrently, for_each, union_all
 from weekwatch.storage.files import child
 from weekwatch.storage.tables import BatchTable, KeyedTable
 from weekwatch.storage.workspace import materialize
@@ -42,6 +42,7 @@ class ProfileStore:
         self._seen = BatchTable(spark, child(folder, "hosts_seen"), f"{_KEY_SCHEMA}, tally string, name string")
 
     def applied_deliveries(self) -> list[str]:
+        """The names of the deliveries that count, in the order in which they were applied."""
         return self._totals.labels()
 
     def apply(self, delivery: str, logs: Mapping[str, DataFrame]) -> bool:
@@ -56,20 +57,23 @@ class ProfileStore:
         tallies = for_each(self._spark, logs, lambda name: log_tallies({name: logs[name]}, self._words))
         tallies = union_all(tallies.values())
         amounts, names = tally_columns(tallies)
-        added = materialize(summed(tallies, USER_WEEK, amounts), "delivery")
-        parts = [added.withColumn("delivered", F.lit(1))]
-
+        sightings = name_sightings(tallies, USER_WEEK, names).distinct() if names else self._seen.read([])
+        added, _ = concurrently(
+            self._spark,
+            lambda: materialize(summed(tallies, USER_WEEK, amounts), "delivery"),
+            lambda: self._seen.append(sightings, delivery),
+        )
+
+        # The calendar bounds this list, and as literals the weeks reach the Parquet scans.
         weeks = [row.week_start for row in added.select("week_start").distinct().collect()] if applied else []
         in_those_weeks = F.col("week_start").isin(weeks)
-        if names:
-            # Sightings are labelled with their turn, so those left by an interrupted delivery never count.
-            *earlier, own = (f"{turn}.{label}" for turn, label in enumerate([*applied, delivery]))
-            sightings = name_sightings(tallies, USER_WEEK, names).distinct()
-            known = self._seen.read(earlier).where(in_those_weeks)
-            self._seen.append(sightings.join(known, sightings.columns, "left_anti"), own)
-            parts.append(counted_sightings(self._seen.read([own]), USER_WEEK, names))
-
-        parts.append(self._totals.read().where(in_those_weeks))
+        known = self._seen.read(applied).where(in_those_weeks)
+        first_sightings = self._seen.read([delivery]).join(known, known.columns, "left_anti")
+        parts = [
+            self._totals.read().where(in_those_weeks),
+            added.withColumn("delivered", F.lit(1)),
+            counted_sightings(first_sightings, USER_WEEK, names),
+        ]
         changed = summed(union_all(parts), USER_WEEK, [*self._tallies, "delivered"]).where("delivered = 1")
         return self._totals.upsert(changed, delivery)
 

@@ -24,6 +24,7 @@ _SCORE_SCHEMA = (
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The score table in ``folder``. Each score is kept with the features and models that gave it."""
     return KeyedTable(spark, folder, _SCORE_SCHEMA, ["source", "entity_key"])
 
 

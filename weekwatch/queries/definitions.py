@@ -16,6 +16,7 @@ def _texts() -> dict[str, str]:
 
 
 def defined_queries() -> list[str]:
+    """The names of the queries that have a definition."""
     return sorted(name for name in _texts() if not name.startswith("_"))
 
 

@@ -129,7 +129,10 @@ def _unpack_upload(upload: dict, piece_bytes: int) -> Iterator[dict]:
         bundle = _open_upload(upload)
         try:
             members = [(_verify(name, opener), opener) for name, opener in _list_members(bundle)]
-        except _DAMAGE:
+        except _DAMAGE as error:
+            if isinstance(error, OSError) and upload["content"] is None:
+                # The storage failed rather than the bundle, so the task should be tried again.
+                raise
             yield origin | {"file_name": upload["file_name"], "defect": "damaged"}
             return
     else:

@@ -38,6 +38,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``, read with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
@@ -52,4 +53,5 @@ def read_logs_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str]
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """The tables of loose CSV files and of ZIP bundles."""
     return Uploads(read_table(spark, data_dir, "csv_uploads"), read_table(spark, data_dir, "zip_uploads"))

@@ -36,17 +36,26 @@ class BatchTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
+        self._listed: list[Batch] = []
 
     def batches(self) -> list[Batch]:
-        """The committed batches, oldest first."""
+        """The committed batches, oldest first. Only those added since the last call are looked up."""
+        batches = self._listed or self._committed("*")
+        while batches and (newer := self._committed(f"{batches[-1].number + 1:09d}-*")):
+            batches = batches + newer
+        self._listed = batches
+        return batches
+
+    def _committed(self, pattern: str) -> list[Batch]:
         batches = []
-        for marker in files.glob(self.spark, self.path, f"batch=*/{_MARKER}"):
+        for marker in files.glob(self.spark, self.path, f"batch={pattern}/{_MARKER}"):
             folder = marker.split("/")[-2]
             number, _attempt, label = folder.removeprefix("batch=").split("-", 2)
             batches.append(Batch(int(number), label, files.child(self.path, folder)))
         return batches
 
     def labels(self) -> list[str]:
+        """The labels of the committed batches, oldest first."""
         return [batch.label for batch in self.batches()]
 
     def append(self, rows: DataFrame, label: str) -> bool:
@@ -115,6 +124,7 @@ class KeyedTable:
         self._changes.append(current, f"{_SNAPSHOT_PREFIX}.{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
+        """Each key's current row."""
         batches = self._live_batches()
         rows = self._changes.scan(batches)
         if len(batches) > 1:
