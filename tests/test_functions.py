@@ -1,3 +1,5 @@
+"""The column expressions, on addresses and message texts that are made up for the tests."""
+
 from datetime import date
 
 import pytest

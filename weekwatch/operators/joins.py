@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekwatch.session import small_table
+
 BROADCAST_ROWS = 200_000
 LANE_ROWS = 50_000
 
@@ -12,20 +14,21 @@ _MOST_HOT_KEYS = 10_000
 _MOST_LANES = 16_384
 
 
-def with_lanes(rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> DataFrame:
-    """Add ``lanes``: into how many parts of ``LANE_ROWS`` the key's rows in ``counted`` would fall.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with over ``LANE_ROWS`` rows, marked for broadcast, or None if there are none.
 
-    Only the hottest keys are looked up, which bounds what is broadcast. A key that misses the list
-    holds under 1/10,000 of the rows and keeps a single lane.
+    ``lanes`` says into how many parts of that size a key's rows fall. Only the hottest keys are listed,
+    which bounds the result. One that misses the list holds under 1/10,000 of the rows.
     """
-    hot_keys = (
-        counted.groupBy(*keys)
+    hottest = (
+        rows.groupBy(*keys)
         .agg(F.expr(f"int(least(ceil(count(*) / {LANE_ROWS}), {_MOST_LANES})) AS lanes"))
         .where("lanes > 1")
-        .orderBy(F.desc("lanes"), *keys)
+        .orderBy(F.desc("lanes"))
         .limit(_MOST_HOT_KEYS)
     )
-    return rows.join(F.broadcast(hot_keys), list(keys), "left").fillna({"lanes": 1})
+    listed = hottest.collect()
+    return F.broadcast(small_table(rows.sparkSession, listed, hottest.schema.toDDL())) if listed else None
 
 
 def skew_safe_join(
@@ -41,9 +44,14 @@ def skew_safe_join(
     on = list(on)
     if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
+    hot = hot_keys(rows, on)
+    if hot is None:
+        return rows.join(table, on, how)
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(hot, on, "left").fillna({"lanes": 1}).withColumn("lane", lane).drop("lanes")
 
     # The input partition tells exact copies apart, and a retried task deals its rows the same way.
-    own_lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "lanes").cast("int")
-    dealt = with_lanes(rows, on, rows).withColumn("lane", own_lane)
-    copied = with_lanes(table, on, rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    return dealt.drop("lanes").join(copied.drop("lanes"), [*on, "lane"], how).drop("lane")
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "lanes").cast("int"))
+    copied = in_lanes(table, F.expr("explode(sequence(0, lanes - 1))"))
+    return dealt.join(copied, [*on, "lane"], how).drop("lane")

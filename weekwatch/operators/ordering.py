@@ -1,13 +1,13 @@
 """Ranks and neighbours in an order, without sorting a whole table or key in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import constant
-from weekwatch.operators.joins import with_lanes
+from weekwatch.operators.joins import hot_keys
 from weekwatch.storage.workspace import checkpoint
 
 
@@ -33,32 +33,41 @@ def all_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_nearest_mark(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], order: Sequence[str], mark: Column, later: bool
+    events: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    order: Sequence[str],
+    mark: Column,
+    later: bool,
 ) -> DataFrame:
-    """Add ``nearest``: the ``mark`` of the nearest earlier (or later) row of the same key that has one.
+    """``merge(events)`` with ``nearest``: the ``mark`` of the key's nearest earlier (or later) row with one.
 
-    ``rows`` are ``events`` merged per key and instant. ``order`` starts with a timestamp column, and
-    marks must rise with the order. An ordinary key is one window. A hot key is cut into minutes: its
-    rows look within their own minute first, and otherwise take what a window over one summary row
-    per minute has found. So no task sorts a service account's whole history.
+    ``merge`` aggregates the events per key and instant. ``order`` starts with a timestamp column, and
+    marks must rise with the order. An ordinary key is shuffled once and is one window. A hot key is
+    merged before any shuffle and cut into minutes: its rows look within their own minute first, and
+    otherwise take what a window over one summary row per minute has found. So no task sorts a service
+    account's whole history.
     """
     closest = F.min if later else F.max
     direction = F.desc if later else F.asc
-    own_slice = F.expr(f"IF(lanes > 1, bigint({order[0]} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div 60, 0)")
 
-    def sliced(table: DataFrame) -> DataFrame:
-        return with_lanes(table, keys, events).withColumns({"slice": own_slice, "mark": mark})
-
-    def passed(partition: Sequence[str], by: Sequence[str]) -> Column:
+    def passed(value: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-        return closest("mark").over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return closest(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    in_slice = [*keys, "slice"]
-    summaries = sliced(events).where("lanes > 1").groupBy(*in_slice).agg(closest("mark").alias("mark"))
-    carried = summaries.select(*in_slice, passed(keys, ["slice"]).alias("carried"))
-    return (
-        sliced(rows)
-        .withColumn("own", passed(in_slice, order))
-        .join(carried, in_slice, "left")
-        .selectExpr(*rows.columns, "coalesce(own, carried) AS nearest")
-    )
+    def by_key(rows: DataFrame) -> DataFrame:
+        return merge(rows.repartition(*keys)).withColumn("nearest", passed(mark, keys, order))
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        minute, in_minute = F.expr(f"bigint({order[0]} - TIMESTAMP_NTZ '0001-01-01') div 60"), [*keys, "minute"]
+        summaries = rows.groupBy(*keys, minute.alias("minute")).agg(closest(mark).alias("mark"))
+        carried = summaries.select(*in_minute, passed(F.col("mark"), keys, ["minute"]).alias("carried"))
+        within = merge(rows).withColumn("minute", minute).withColumn("nearest", passed(mark, in_minute, order))
+        joined = within.join(carried, in_minute)
+        return joined.withColumn("nearest", F.coalesce("nearest", "carried")).drop("minute", "carried")
+
+    hot = hot_keys(events, keys)
+    if hot is None:
+        return by_key(events)
+    ordinary, busy = (events.join(hot, list(keys), how) for how in ("left_anti", "left_semi"))
+    return by_key(ordinary).unionByName(by_minute(busy))

@@ -28,7 +28,7 @@ def logon_sessions(logons: DataFrame, words: Vocabulary = Vocabulary()) -> DataF
     events = _at_a_seat(logons, words.logon + words.logoff).select(*_SEAT, "event_time", is_logoff)
     order = ["event_time", "is_logoff"]
     return (
-        with_nearest_mark(events.distinct(), events, _SEAT, order, F.struct(*order), later=True)
+        with_nearest_mark(events, lambda rows: rows.distinct(), _SEAT, order, F.struct(*order), later=True)
         .where("NOT is_logoff")
         .select(
             *_SEAT,
@@ -48,10 +48,12 @@ def writes_while_mounted(
         *_SEAT, "event_time", is_one_of("activity", words.mount).alias("mounts")
     )
     writes = _at_a_seat(files, words.write).selectExpr(*_SEAT, "event_time", "1 AS writes", "bytes")
-    events = union_all([changes, writes])
-    instants = events.groupBy(*_SEAT, "event_time").agg(
-        F.expr("max(mounts) AS mounts"), F.expr("count(writes) AS writes"), F.expr("sum(bytes) AS bytes")
-    )
+
+    def instants(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_SEAT, "event_time").agg(
+            F.expr("max(mounts) AS mounts"), F.expr("count(writes) AS writes"), F.expr("sum(bytes) AS bytes")
+        )
+
     # An instant belongs to the stretch that began at the latest drive change. An instant that is itself
     # a change begins a stretch, and also gives the stretch before it its end.
     change_time = F.expr("nvl2(mounts, event_time, NULL)")
@@ -61,7 +63,7 @@ def writes_while_mounted(
     ) AS (mount_time, mounts, ended_at, writes, bytes)"""
     limit = f"mount_time + INTERVAL {longest_hours} HOURS"
     return (
-        with_nearest_mark(instants, events, _SEAT, ["event_time"], change_time, later=False)
+        with_nearest_mark(union_all([changes, writes]), instants, _SEAT, ["event_time"], change_time, later=False)
         .selectExpr(*_SEAT, "event_time", roles)
         .where(f"event_time < {limit}")
         .groupBy(*_SEAT, "mount_time")
@@ -78,12 +80,16 @@ def writes_while_mounted(
 
 def failures_before_success(auth_events: DataFrame, fewest_failures: int = 6) -> DataFrame:
     """Runs of at least ``fewest_failures`` failed attempts that a success of the same user ended."""
-    events = auth_events.where("user_name IS NOT NULL AND event_time IS NOT NULL AND success IS NOT NULL")
     order = ["event_time", "success"]
-    instants = events.groupBy("user_name", *order, F.expr("IF(success = 0, src_host, NULL) AS src_host")).count()
+    usable = auth_events.where("user_name IS NOT NULL AND event_time IS NOT NULL AND success IS NOT NULL")
+    events = usable.selectExpr("user_name", *order, "IF(success = 0, src_host, NULL) AS src_host")
+
+    def instants(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.columns).count()
+
     success_time = F.expr("IF(success = 1, event_time, NULL)")
     return (
-        with_nearest_mark(instants, events, ["user_name"], order, success_time, later=True)
+        with_nearest_mark(events, instants, ["user_name"], order, success_time, later=True)
         .where("success = 0 AND nearest IS NOT NULL")
         .groupBy("user_name", F.col("nearest").alias("success_time"))
         .agg(

@@ -61,9 +61,11 @@ def detect_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.detect(read_logs(spark, data_dir), _ALIGNED, explaining=True, per_person=True).explained
 
 
-def score_new_weeks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Train on the weeks before ``FIRST_NEW_WEEK``, save the models, and score every later user-week."""
-    return routine.score_new_weeks(read_logs(spark, data_dir), FIRST_NEW_WEEK, folder or fresh_folder(spark, "routine"))
+def score_new_weeks(
+    spark: SparkSession, data_dir: str, folder: str | None = None, first_new_week: date = FIRST_NEW_WEEK
+) -> DataFrame:
+    """Train on the weeks before ``first_new_week``, save the models, and score every later user-week."""
+    return routine.score_new_weeks(read_logs(spark, data_dir), first_new_week, folder or fresh_folder(spark, "routine"))
 
 
 def profile_store_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

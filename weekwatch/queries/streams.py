@@ -1,6 +1,7 @@
 """The live jobs, backfilled from the collected tables. Each returns its table once it has caught up."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,12 +59,12 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, "csv_uploads", ingest.ingest_uploads)
 
 
-def stream_auth_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save auth models trained on the weeks before ``FIRST_NEW_WEEK``, then score the later weeks live."""
+def stream_auth_scoring(spark: SparkSession, data_dir: str, first_new_week: date = FIRST_NEW_WEEK) -> DataFrame:
+    """Save auth models trained on the weeks before ``first_new_week``, then score the later weeks live."""
     models = ModelStore(spark, fresh_folder(spark, "models"))
-    train_on_history(stored_profiles(read_logs(spark, data_dir, ["auth"])), ["auth"], FIRST_NEW_WEEK, models)
+    train_on_history(stored_profiles(read_logs(spark, data_dir, ["auth"])), ["auth"], first_new_week, models)
 
     def score_new_weeks(auth: DataFrame, folder: str, settings: StreamSettings) -> LiveJob:
-        return jobs.auth_scoring(auth.where(week_start() >= FIRST_NEW_WEEK), models, folder, settings)
+        return jobs.auth_scoring(auth.where(week_start() >= first_new_week), models, folder, settings)
 
     return _backfill(spark, data_dir, "auth_log", score_new_weeks)

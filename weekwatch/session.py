@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-_LEAST_BYTES_PER_TASK = 256 << 10
-_MOST_BYTES_PER_TASK = 8 << 20
-
 
 def session_of(frames: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(frames.values())).sparkSession
@@ -41,21 +38,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a few modest files out to all cores, ahead of work that costs far more than the shuffle.
-
-    Such files have too few row groups to occupy the cores. A large table has plenty and is left alone.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if size > cores * _MOST_BYTES_PER_TASK or tasks < 2 or tasks < 2 * len(rows.inputFiles()):
-        return rows
-    return rows.repartition(tasks)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

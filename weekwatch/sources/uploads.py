@@ -15,7 +15,7 @@ from weekwatch.functions.csv_text import csv_fields, csv_lines, field_value, fir
 from weekwatch.functions.literals import constant, evaluated_once
 from weekwatch.functions.text import auth_outcome, sender_user, whole_number
 from weekwatch.functions.times import parse_event_time
-from weekwatch.session import spread_if_small, union_all
+from weekwatch.session import union_all
 from weekwatch.sources.bundles import PIECE_BYTES, unpack
 
 # A log's fields are decoded by their place in the catalog, where the user is first and the time second.
@@ -55,7 +55,7 @@ def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         is_large = F.length("content") > piece_bytes
         maybe_large.append(loose.where(is_large))
         parts.append(
-            spread_if_small(loose.where(~is_large)).selectExpr(
+            loose.where(~is_large).selectExpr(
                 "*",
                 "0 AS member",
                 "0 AS piece",
@@ -66,7 +66,7 @@ def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     if uploads.bundles is not None:
         bundles = uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content")
         maybe_large.append(bundles)
-        parts.append(unpack(spread_if_small(bundles), large=False, piece_bytes=piece_bytes))
+        parts.append(unpack(bundles, large=False, piece_bytes=piece_bytes))
     if uploads.linked is not None:
         maybe_large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
     pieces = unpack(union_all(maybe_large), large=True, piece_bytes=piece_bytes)
