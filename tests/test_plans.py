@@ -59,7 +59,7 @@ def test_a_mail_date_is_parsed_once(plan_of):
 
 def test_a_text_table_with_one_row_group_is_dealt_to_all_cores(spark, large_dir, monkeypatch):
     as_stored = read_table(spark, large_dir, "mail_log")
-    monkeypatch.setattr("weekwatch.sources.tables.LEAST_BYTES_PER_TASK", 1)
+    monkeypatch.setattr("weekwatch.sources.tables.LEAST_BYTES_PER_TASK", {"mail_log": 1})
     monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
     spread = read_table(spark, large_dir, "mail_log")
     assert [rows.selectExpr("spark_partition_id()").distinct().count() for rows in (as_stored, spread)] == [1, 8]

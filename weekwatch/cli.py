@@ -18,6 +18,7 @@ from weekwatch.plans.profile_store import ProfileStore
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.staging import StagingArea
 from weekwatch.queries.registry import QUERIES
+from weekwatch.session import session_builder
 from weekwatch.sources.events import LogSchemaError
 from weekwatch.sources.folders import TooManyExportsError, find_logs, find_uploads
 from weekwatch.storage.files import child
@@ -174,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        args.run(SparkSession.builder.appName("weekwatch").getOrCreate(), args)
+        args.run(session_builder().getOrCreate(), args)
     except (LogSchemaError, TooFewRowsError, TooManyExportsError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1

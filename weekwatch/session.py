@@ -1,4 +1,4 @@
-"""Small helpers for building DataFrames and submitting work."""
+"""Session set-up, and small helpers for building DataFrames and submitting work."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +14,19 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master, sizing and folders are the caller's.
+
+    A job generates a few hundred classes and reuses them from pass to pass, which overflows Spark's
+    default cache of a hundred. Recording the Python call site of every expression only slows planning.
+    """
+    return (
+        SparkSession.builder.appName("weekwatch")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def session_of(frames: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(frames.values())).sparkSession
 
