@@ -51,7 +51,7 @@ def _chunk_leaders(edges: pa.Table) -> pa.Table:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    chunk_edges = CHUNK_EDGES
+    chunk_edges, node_type = CHUNK_EDGES, edges.schema["a"].dataType.simpleString()
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_edges):
@@ -59,14 +59,14 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
     return (
         edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS a_priority", f"xxhash64(b, {step}) AS b_priority")
-        .mapInArrow(propose, "node string, leader string, priority bigint")
+        .mapInArrow(propose, f"node {node_type}, leader {node_type}, priority bigint")
         .groupBy("node")
         .agg(F.expr("min(struct(priority, leader)).leader AS leader"))
     )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``leader`` for stored ``edges`` between text nodes ``a`` and ``b``.
+    """``node`` and ``leader`` for stored ``edges`` between nodes ``a`` and ``b``, texts or numbers.
 
     Two nodes have the same leader exactly if a chain of edges joins them.
     """
