@@ -2,7 +2,10 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,18 @@ def table_rows(data_dir: str, table: str, columns: str) -> list[tuple]:
     return list(zip(*found.to_pydict().values(), strict=True))
 
 
+def write_pages(folder: Path, rows: Iterable[Sequence]) -> None:
+    schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+    pages = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    pq.write_table(pages, folder / "pages.parquet")
+
+
+def run_sql(sql: str, data_dir: str | Path) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW pages AS SELECT * FROM '{data_dir}/pages.parquet'")
+        return connection.sql(sql).fetchall()
+
+
 def words(draws: random.Random, count: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:
     return ["".join(draws.choices(letters, k=draws.randint(2, 8))) for _ in range(count)]
 

@@ -80,6 +80,18 @@ def map_chunks(
     return rows.mapInArrow(run, schema)
 
 
+def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[list[dict]]], schema: str) -> DataFrame:
+    """``work`` on each partition as a stream of rows, for reading and writing files. It yields batches of rows."""
+    limit_batches(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for results in work(row for batch in batches for row in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def bucket_count(rows: DataFrame, total: int, per_bucket: int) -> int:
     """Enough buckets for ``total`` at ``per_bucket`` each, and as many in one shuffle partition as in the next."""
     partitions = shuffle_partitions(rows)

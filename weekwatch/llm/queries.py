@@ -3,11 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.llm import bpe
+from weekwatch.llm import bpe, web_archives
 from weekwatch.llm.frames import read_corpus_table
 from weekwatch.llm.language import fit_language_model, identify_language
+from weekwatch.llm.mixing import capped_mixture, mix_sources
 from weekwatch.llm.near_duplicates import Likeness, near_duplicate_groups
+from weekwatch.llm.neighbours import build_index, nearest_neighbours
 from weekwatch.llm.repeats import bytes_without, find_repeats
+from weekwatch.llm.sharding import shuffle_into_shards
+from weekwatch.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
+from weekwatch.storage.workspace import fresh_folder
+
+SITE_RULES = (
+    UrlRule.site(ALLOW, "org/"),
+    UrlRule.site(BLOCK, "example.org/es/"),
+    UrlRule.site(BLOCK, "example.org/en/1"),
+    UrlRule.site(ALLOW, "com/fr/"),
+    UrlRule.site(BLOCK, "com/de/"),
+)
+
+# What two of the queries return, in plain SQL (DuckDB dialect) and without regard for scale.
+URL_VERDICTS_SQL = """
+WITH rules(host, path, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN LATERAL (
+    SELECT rules.host || rules.path AS rule, verdict FROM rules
+    WHERE ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY html) AS first_id,
+           payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id AS revisits
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest, if(revisits, 'revisit', 'response') AS record_type,
+       if(revisits, first_id, NULL) AS refers_to
+FROM payloads
+"""
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -48,3 +93,55 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shuffled shards of equal row counts, with its size there and a checksum."""
+    return shuffle_into_shards(_documents(spark, data_dir), shards=24).selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 8L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's slot in a mixture in which no source weighs more than twice the mean source."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, capped_mixture(docs, cap=2.0))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the longest of ``SITE_RULES`` that fits them, and whether it is allowed."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.drop("url")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages packed into web archives, and what reading those back gives for each."""
+    folder = fresh_folder(spark, "web-archives")
+    web_archives.write_packages(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = web_archives.read_records(web_archives.package_index(spark, folder)).selectExpr(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+    )
+    return web_archives.follow_revisits(records).selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
