@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weekwatch.llm.arrays import binary_array, changes, flat_bytes, list_array
+from weekwatch.llm.arrays import binary_array, changes, flat_bytes
 from weekwatch.llm.frames import shuffle_partitions
 
 BATCH_BYTES = 8 << 20
@@ -126,11 +126,3 @@ def parcels(buckets: np.ndarray, fields: dict[str, np.ndarray | pa.Array]) -> pa
 def unpacked(table: pa.Table, dtypes: dict[str, str]) -> dict[str, np.ndarray]:
     """The fields of the records in a table of parcels."""
     return {name: np.require(flat_bytes(table[name])[0].view(dtype), None, "A") for name, dtype in dtypes.items()}
-
-
-def lists_by_key(keys: dict[str, np.ndarray], name: str, values: np.ndarray) -> pa.Table:
-    """``values`` as lists, one row for each run of equal ``keys`` after sorting by the first of them."""
-    order = np.argsort(next(iter(keys.values())))
-    firsts = np.flatnonzero(np.logical_or.reduce([changes(key[order]) for key in keys.values()]))
-    lists = list_array(values[order], np.append(firsts, len(order)))
-    return pa.table({key: column[order[firsts]] for key, column in keys.items()} | {name: lists})

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays
-from weekwatch.llm.batches import bucket_count, lists_by_key, map_buckets, map_chunks, parcels, unpacked
+from weekwatch.llm.batches import bucket_count, map_buckets, map_chunks, parcels, unpacked
 from weekwatch.llm.frames import boxed, let, stored, unboxed
 from weekwatch.llm.suffix_sort import sorted_buckets
 from weekwatch.operators.joins import skew_safe_join
@@ -39,8 +39,10 @@ _ROUTE_BITS = 25
 
 _ANCHOR_FIELDS = {"key": "i8", "start": "i4", "suffixes": "u1", "anchor": "u4", "repeated": "?"}
 _RUN_FIELDS = {"key": "i8", "doc_id": "i8", "start": "i4", "suffixes": "u1"}
-_SPANS = "key bigint, doc_id bigint, spans array<bigint>"
+_FINDING_FIELDS = {"key": "i8", "doc_id": "i8", "value": "i8"}
 _EXCERPTS = "bucket int, bytes bigint, key binary, doc_id binary, start binary, suffixes binary, text binary"
+_FINDINGS = "bucket int, key binary, doc_id binary, value binary"
+_SPANS = "key bigint, doc_id bigint, spans array<struct<start: int, end: int>>"
 
 Runs = dict[str, np.ndarray]
 
@@ -95,12 +97,27 @@ def _deal_anchors(texts: pa.Table, length: int, buckets: int) -> pa.Table:
     return parcels(route % buckets, fields)
 
 
-def _repeated_runs(bucket: pa.Table) -> pa.Table:
+def _back_to_documents(findings: dict[str, np.ndarray], buckets: int) -> pa.Table:
+    """Parcels by the ``key`` of the document. What the copies of a repeated row found travels once."""
+    distinct = pa.table(findings).group_by(list(findings), use_threads=False).aggregate([])
+    return parcels(distinct["key"].to_numpy() % buckets, {name: distinct[name].to_numpy() for name in findings})
+
+
+def _repeated_runs(bucket: pa.Table, buckets: int) -> pa.Table:
     runs = unpacked(bucket, _ANCHOR_FIELDS)
     numbers, _ = arrays.factorize(runs["anchor"])
     runs = _chosen(runs, runs["repeated"] | (np.bincount(numbers)[numbers] > 1))
     place = (runs["start"].astype(np.int64) << 8) | runs["suffixes"]
-    return lists_by_key({"key": runs["key"]}, "runs", (place << _ROUTE_BITS) | (runs["anchor"] % (1 << _ROUTE_BITS)))
+    packed = (place << _ROUTE_BITS) | (runs["anchor"] % (1 << _ROUTE_BITS))
+    return _back_to_documents({"key": runs["key"], "value": packed}, buckets)
+
+
+def _runs_by_document(bucket: pa.Table) -> pa.Table:
+    runs = unpacked(bucket, {"key": "i8", "value": "i8"})
+    runs = _chosen(runs, np.argsort(runs["key"]))
+    firsts = np.flatnonzero(arrays.changes(runs["key"]))
+    lists = arrays.list_array(runs["value"], np.append(firsts, len(runs["key"])))
+    return pa.table({"key": runs["key"][firsts], "runs": lists})
 
 
 def _chosen(runs: Runs, which: np.ndarray) -> Runs:
@@ -162,14 +179,14 @@ def _split_excerpts(crowded: pa.Table, length: int, first_block: int, blocks: in
     return _deal_excerpts(singles, excerpts, first_block + hashes % blocks)
 
 
-def _spans_of(runs: Runs, length: int) -> pa.Table:
+def _spans_of(runs: Runs, length: int, buckets: int) -> pa.Table:
     """The bytes that the suffixes of ``runs`` cover, each span as one long: its start, then its end."""
     starts = runs["start"].astype(np.int64)
     spans = (starts << 32) | (starts + _excerpt_lengths(runs, length))
-    return lists_by_key({"key": runs["key"], "doc_id": runs["doc_id"]}, "spans", spans)
+    return _back_to_documents({"key": runs["key"], "doc_id": runs["doc_id"], "value": spans}, buckets)
 
 
-def _match_block(block: pa.Table, length: int) -> pa.Table:
+def _match_block(block: pa.Table, length: int, buckets: int) -> pa.Table:
     """Sort a block's suffixes, and return the spans of those that an earlier document has too."""
     runs = unpacked(block, _RUN_FIELDS)
     edges = arrays.offsets_of(_excerpt_lengths(runs, length))
@@ -190,29 +207,30 @@ def _match_block(block: pa.Table, length: int) -> pa.Table:
     starts, ends = arrays.true_runs(seen_before, firsts)
     owners = np.searchsorted(firsts, starts, "right") - 1
     matched = _chosen(runs, owners)
-    return _spans_of(matched | {"start": matched["start"] + starts - firsts[owners], "suffixes": ends - starts}, length)
+    matched |= {"start": matched["start"] + starts - firsts[owners], "suffixes": ends - starts}
+    return _spans_of(matched, length, buckets)
 
 
-def _merge_spans(documents: pa.Table) -> pa.Table:
-    """Each row's overlapping or touching spans as maximal ones."""
-    packed = pc.list_flatten(documents["spans"]).to_numpy()
-    row_bits = pc.list_parent_indices(documents["spans"]).to_numpy() << 32
-    starts, ends = np.sort(row_bits | (packed >> 32)), np.sort(row_bits | (packed & 0xFFFFFFFF))
+def _merge_spans(bucket: pa.Table) -> pa.Table:
+    """Each document's overlapping or touching spans as maximal ones."""
+    found = unpacked(bucket, _FINDING_FIELDS)
+    found = _chosen(found, np.lexsort((found["doc_id"], found["key"])))
+    is_first = arrays.changes(found["key"]) | arrays.changes(found["doc_id"])
+    row_bits = (np.cumsum(is_first) - 1) << 32
+    starts, ends = np.sort(row_bits | (found["value"] >> 32)), np.sort(row_bits | (found["value"] & 0xFFFFFFFF))
     opens = np.append(True, starts[1:] > ends[:-1])
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-    merged = arrays.list_array(spans, np.searchsorted(starts >> 32, np.arange(len(documents) + 1)))
-    return documents.drop_columns("spans").append_column("spans", merged)
+    merged = arrays.list_array(spans, np.searchsorted(starts >> 32, np.arange(is_first.sum() + 1)))
+    return pa.table({"key": found["key"][is_first], "doc_id": found["doc_id"][is_first], "spans": merged})
 
 
-def _excerpts(texts: DataFrame, length: int) -> DataFrame:
+def _excerpts(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Parcels of excerpts in blocks of bounded size, and parcels without a bucket for the known copies."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts, 4 * text_bytes // length, BUCKET_ANCHORS)
     anchor_parcel = ", ".join(["bucket int", *(f"{name} binary" for name in _ANCHOR_FIELDS)])
     anchors = map_chunks(texts.drop("doc_id"), partial(_deal_anchors, length=length, buckets=buckets), anchor_parcel)
-    runs = map_buckets(anchors, _repeated_runs, "key bigint, runs array<bigint>")
-    runs = stored(runs.groupBy("key").agg(F.flatten(F.collect_set("runs")).alias("runs")), "repeated-runs")
+    repeated = map_buckets(anchors, partial(_repeated_runs, buckets=buckets), _FINDINGS)
+    runs = stored(map_buckets(repeated, _runs_by_document, "key bigint, runs array<bigint>"), "repeated-runs")
 
     run_count = runs.agg(F.sum(F.size("runs"))).first()[0] or 0
     blocks = bucket_count(texts, run_count * length * 5 // 4, BLOCK_BYTES)
@@ -244,13 +262,15 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     doc_id = F.col(id_col).cast("bigint")
     key = F.xxhash64(doc_id, text_col)
     texts = docs.select(key.alias("key"), doc_id.alias("doc_id"), F.col(text_col).alias("text"))
-    excerpts = _excerpts(texts.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}"), length)
+    texts = texts.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = bucket_count(texts, 4 * text_bytes // length, BUCKET_ANCHORS)
+    excerpts = _excerpts(texts, length, buckets)
 
-    matched = map_buckets(excerpts.where("bucket IS NOT NULL"), partial(_match_block, length=length), _SPANS)
-    copies = excerpts.where("bucket IS NULL").select(*_RUN_FIELDS)
-    copied = map_chunks(copies, lambda chunk: _spans_of(unpacked(chunk, _RUN_FIELDS), length), _SPANS)
-    pieces = matched.union(copied).groupBy("key", "doc_id").agg(F.flatten(F.collect_set("spans")).alias("spans"))
-    spans = map_chunks(pieces, _merge_spans, "key bigint, doc_id bigint, spans array<struct<start: int, end: int>>")
+    blocks, copies = excerpts.where("bucket IS NOT NULL"), excerpts.where("bucket IS NULL").select(*_RUN_FIELDS)
+    matched = map_buckets(blocks, partial(_match_block, length=length, buckets=buckets), _FINDINGS)
+    copied = map_chunks(copies, lambda chunk: _spans_of(unpacked(chunk, _RUN_FIELDS), length, buckets), _FINDINGS)
+    spans = map_buckets(matched.union(copied), _merge_spans, _SPANS)
     found = boxed(docs, key=key, doc_id=doc_id).join(stored(spans, "repeats"), ["key", "doc_id"], "left")
     return unboxed(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
