@@ -24,7 +24,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 def changes(values: np.ndarray) -> np.ndarray:
     """True for the first value and for each that differs from the one before."""
     changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
+    if values.dtype.kind == "S":
+        # Arrow compares byte strings several times faster than NumPy.
+        strings = pa.Array.from_buffers(pa.binary(values.itemsize), len(values), [None, pa.py_buffer(values)])
+        changed[1:] = pc.not_equal(strings[1:], strings[:-1])
+    else:
+        changed[1:] = values[1:] != values[:-1]
     return changed
 
 

@@ -9,6 +9,7 @@ from weekwatch.storage.files import child, escape_glob
 from weekwatch.storage.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,15 +20,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that led to them at once."""
+    settings = {_RELEASE_SHUFFLES: "true"} | ({_PARQUET_CODEC: codec} if codec else {})
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         return materialize(rows, label)
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -5,7 +5,7 @@ blocks that no match can cross:
 
 1. The *anchor* of a suffix is the smallest hash among the half-length substrings of its first ``length``
    bytes. Suffixes that match have the same anchor, and so have runs of neighbouring suffixes.
-2. A run whose anchor occurs only once in the corpus matches nothing. That rules out most of the text.
+2. A run whose anchor occurs in only one document matches nothing. That rules out most of the text.
 3. Every other run is cut out as an *excerpt* and sent to the block of its anchor. A block that a very common
    anchor makes too large is dealt again, suffix by suffix.
 4. Each block's suffix array is built bucket by bucket (``suffix_sort``). Neighbours in it that share
@@ -29,7 +29,7 @@ from weekwatch.llm.suffix_sort import sorted_buckets
 from weekwatch.operators.joins import skew_safe_join
 
 BUCKET_ANCHORS = 2_000_000
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHORTEST_LENGTH = 16
 
 _CACHED_WINDOWS = 1 << 15
@@ -85,14 +85,21 @@ def _anchored_runs(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, ...
     return rows, starts - begins[rows], ends - starts, np.repeat(anchors, pieces)[runs]
 
 
+def _holders(anchors: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per run: whether its document is the first here to have its anchor, and whether several have it."""
+    numbers, _ = arrays.factorize(anchors)
+    in_first = keys == keys[arrays.changes(np.maximum.accumulate(numbers))][numbers]
+    return in_first, (np.bincount(numbers, ~in_first) > 0)[numbers]
+
+
 def _deal_anchors(texts: pa.Table, length: int, buckets: int) -> pa.Table:
-    """Send one run per anchor to the anchor's bucket. The rest are known to repeat, and may go anywhere."""
+    """Send one document's runs per anchor to the anchor's bucket. The rest are known to repeat, and go anywhere."""
+    texts = texts.take(np.unique(texts["key"], return_index=True)[1])
     rows, starts, suffixes, anchors = _anchored_runs(texts["text"], length)
     keys = texts["key"].to_numpy()[rows]
-    numbers, _ = arrays.factorize(anchors)
-    is_first = arrays.changes(np.maximum.accumulate(numbers))
-    route = np.where(is_first, anchors, arrays.mix((keys + rows).view(np.uint64))) >> 32
-    values = (keys, starts, suffixes, anchors, np.bincount(numbers)[numbers] > 1)
+    in_first, repeated = _holders(anchors, keys)
+    route = np.where(in_first, anchors, arrays.mix((keys + rows).view(np.uint64))) >> 32
+    values = (keys, starts, suffixes, anchors, repeated)
     fields = {name: value.astype(dtype) for (name, dtype), value in zip(_ANCHOR_FIELDS.items(), values, strict=True)}
     return parcels(route % buckets, fields)
 
@@ -105,8 +112,7 @@ def _back_to_documents(findings: dict[str, np.ndarray], buckets: int) -> pa.Tabl
 
 def _repeated_runs(bucket: pa.Table, buckets: int) -> pa.Table:
     runs = unpacked(bucket, _ANCHOR_FIELDS)
-    numbers, _ = arrays.factorize(runs["anchor"])
-    runs = _chosen(runs, runs["repeated"] | (np.bincount(numbers)[numbers] > 1))
+    runs = _chosen(runs, runs["repeated"] | _holders(runs["anchor"], runs["key"])[1])
     place = (runs["start"].astype(np.int64) << 8) | runs["suffixes"]
     packed = (place << _ROUTE_BITS) | (runs["anchor"] % (1 << _ROUTE_BITS))
     return _back_to_documents({"key": runs["key"], "value": packed}, buckets)
@@ -235,10 +241,10 @@ def _excerpts(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     run_count = runs.agg(F.sum(F.size("runs"))).first()[0] or 0
     blocks = bucket_count(texts, run_count * length * 5 // 4, BLOCK_BYTES)
     cut = partial(_cut_excerpts, length=length, blocks=blocks)
-    excerpts = stored(map_chunks(texts.join(runs, "key"), cut, _EXCERPTS), "excerpts")
+    excerpts = stored(map_chunks(texts.join(runs, "key"), cut, _EXCERPTS), "excerpts", codec="zstd")
 
     sizes = excerpts.groupBy("bucket").agg(F.sum("bytes").alias("block_bytes"))
-    crowded = sizes.where(F.col("block_bytes") > 2 * BLOCK_BYTES)
+    crowded = sizes.where(F.col("block_bytes") > 3 * BLOCK_BYTES)
     crowded_bytes = crowded.agg(F.sum("block_bytes")).first()[0]
     if not crowded_bytes:
         return excerpts
@@ -246,7 +252,7 @@ def _excerpts(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     more_blocks = bucket_count(texts, crowded_bytes * length, BLOCK_BYTES)
     split = partial(_split_excerpts, length=length, first_block=blocks, blocks=more_blocks)
     singles = map_chunks(skew_safe_join(excerpts, crowded, ["bucket"], "semi"), split, _EXCERPTS, size=1 << 20)
-    return skew_safe_join(excerpts, crowded, ["bucket"], "anti").unionByName(stored(singles, "excerpts"))
+    return skew_safe_join(excerpts, crowded, ["bucket"], "anti").unionByName(stored(singles, "excerpts", "zstd"))
 
 
 def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

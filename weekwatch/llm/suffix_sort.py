@@ -29,12 +29,12 @@ def _by_prefix(text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
     drawn = np.sort(leading[:: max(1, BUCKET_SUFFIXES // _DRAWS_PER_BUCKET)])
     splitters = np.unique(drawn[_DRAWS_PER_BUCKET::_DRAWS_PER_BUCKET])
     buckets = np.searchsorted(splitters, leading).astype(np.min_scalar_type(len(splitters)))
-    del leading
-    for bucket in range(len(splitters) + 1):
-        members = np.flatnonzero(buckets == bucket)
+    for members in np.split(np.argsort(buckets, kind="stable"), np.cumsum(np.bincount(buckets))):
         if len(members):
+            # Numbers sort much faster than strings, and leave the strings nearly in order.
+            members = members[np.argsort(leading[members])]
             keys = prefixes[starts[members]]
-            order = np.argsort(keys)
+            order = np.argsort(keys, kind="stable")
             yield members[order], changes(keys[order])
 
 
