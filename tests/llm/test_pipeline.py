@@ -60,7 +60,8 @@ def test_a_passage_stays_only_where_it_came_first(after):
 
 def test_only_the_oversized_source_is_cut(after):
     before, mixed = (Counter(row.source for row in after[name]) for name in ("repeated_passages", "source_mixing"))
-    assert before["hot"] == 32 and dict(mixed) == {**before, "hot": 21}
+    # Twice the mean source is 21 rows. The next period opens with one more before any other source is due.
+    assert before["hot"] == 32 and dict(mixed) == {**before, "hot": 22}
 
 
 def test_every_document_of_the_mixture_is_encoded(after):
