@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 USER_WEEK = ["user_name", "week_start"]
 FIRM_DOMAIN = "firm.example"
+FOLD_MARK = "/"
 
 
 @dataclass(frozen=True)
@@ -146,6 +147,16 @@ def feature_type(feature: str) -> str:
     return "double" if feature in FRACTIONAL_FEATURES else "bigint"
 
 
+def feature_count(source: str) -> int:
+    """The length of the vectors of a source, or of one of its folds such as 'auth/3'."""
+    return len(FEATURES[source.partition(FOLD_MARK)[0]])
+
+
+def log_of_file(file_name: str) -> str | None:
+    """The log that a file belongs to by the ending of its lower-cased name."""
+    return next((log.name for log in LOGS.values() if file_name.lower().endswith(log.file_suffix)), None)
+
+
 def source_of(log_name: str) -> str:
     return next(source for source, logs in SOURCE_LOGS.items() if log_name in logs)
 

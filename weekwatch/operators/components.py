@@ -4,6 +4,7 @@ In each step every node joins the node of lowest random priority that it is know
 to, and the graph is rewritten in terms of those leaders. The number of nodes shrinks by a constant
 factor in expectation, so even one long chain takes a logarithmic number of steps. Each task first
 follows the links within a chunk of its edges, which in practice leaves only a handful of steps.
+The last step is that in which the remaining edges fit in one chunk.
 """
 
 from collections.abc import Iterable, Iterator
@@ -71,19 +72,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Two nodes have the same leader exactly if a chain of edges joins them.
     """
     steps = []
-    while True:
+    while edges.count() > CHUNK_EDGES:
         leaders = materialize(_leaders(edges, len(steps)), "leaders")
         steps.append(leaders)
-        node_count = leaders.count()
         for end in ("a", "b"):
-            edges = skew_safe_join(edges, leaders.withColumnRenamed("node", end), [end], table_rows=node_count)
+            edges = skew_safe_join(edges, leaders.withColumnRenamed("node", end), [end])
             edges = edges.drop(end).withColumnRenamed("leader", end)
         between_leaders = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(between_leaders.distinct(), "edges")
-        if edges.isEmpty():
-            break
 
-    final = steps.pop()
+    final = materialize(_leaders(edges.coalesce(1), len(steps)), "leaders")
     for leaders in reversed(steps):
         joined = skew_safe_join(leaders, final.selectExpr("node AS leader", "leader AS final"), ["leader"], "left")
         final = materialize(joined.selectExpr("node", "coalesce(final, leader) AS leader"), "components")

@@ -1,57 +1,80 @@
 """Finding hot keys, and an equi-join that holds up when a few keys own most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekwatch.session import small_table
+from weekwatch.session import shuffle_partitions, small_table
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 LANE_ROWS = 50_000
 
-_MOST_HOT_KEYS = 10_000
-_MOST_LANES = 16_384
+_HOT_KEYS_PER_PARTITION = 16
+_LANES_PER_PARTITION = 16
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small in both rows and bytes. It is read to find out, so pass a stored one."""
+    texts = (table[name].cast("string") for name, kind in table.dtypes if kind not in _FIXED_WIDTH)
+    row_bytes = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(8 * len(table.columns)))
+    ((rows, size),) = table.agg(F.count("*"), F.sum(row_bytes)).collect()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with over ``LANE_ROWS`` rows, marked for broadcast, or None if there are none.
+    """The keys that would unbalance a shuffle, marked for broadcast, or None if there are none.
 
-    ``lanes`` says into how many parts of that size a key's rows fall. Only the hottest keys are listed,
-    which bounds the result. One that misses the list holds under 1/10,000 of the rows.
+    ``lanes`` says into how many parts to deal a key's rows. A key that is not listed has at most ``LANE_ROWS``
+    rows or at most a sixteenth of the rows of an average shuffle partition, however large the table is.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     hottest = (
         rows.groupBy(*keys)
-        .agg(F.expr(f"int(least(ceil(count(*) / {LANE_ROWS}), {_MOST_LANES})) AS lanes"))
+        .agg(F.expr(f"ceil(count(*) / {LANE_ROWS}) AS lanes"))
         .where("lanes > 1")
         .orderBy(F.desc("lanes"))
-        .limit(_MOST_HOT_KEYS)
+        .limit(_HOT_KEYS_PER_PARTITION * partitions)
+        .withColumn("lanes", F.expr(f"int(least(lanes, {_LANES_PER_PARTITION * partitions}))"))
     )
     listed = hottest.collect()
     return F.broadcast(small_table(rows.sparkSession, listed, hottest.schema.toDDL())) if listed else None
 
 
 def skew_safe_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", table_rows: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    find_hot_keys: Callable[[DataFrame, Sequence[str]], DataFrame | None] = hot_keys,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be very uneven, with ``table``, which has few rows per key.
+    """Join ``rows``, whose keys may be very uneven, with the stored ``table``, which has few rows per key.
 
-    ``table`` is counted first, unless ``table_rows`` gives its count, so pass a stored one. Up to
-    ``BROADCAST_ROWS`` it is broadcast. Beyond that both sides are shuffled: the rows of each hot key
-    are dealt into lanes, and only that key's ``table`` rows are copied to every lane. ``how`` may be
-    any join type that does not preserve unmatched ``table`` rows.
+    A table that ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled: the rows of each hot key
+    are dealt into lanes, and only that key's ``table`` rows are copied to every lane. ``how`` may be any join
+    type that does not preserve unmatched ``table`` rows.
     """
     on = list(on)
-    if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    hot = hot_keys(rows, on)
+    hot = find_hot_keys(rows, on)
     if hot is None:
         return rows.join(table, on, how)
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(hot, on, "left").fillna({"lanes": 1}).withColumn("lane", lane).drop("lanes")
+        lanes = hot.select(F.struct(*on).alias("hot_key"), "lanes")
+        marked = side.join(lanes, F.struct(*on) == F.col("hot_key"), "left").fillna({"lanes": 1})
+        return marked.withColumn("lane", lane).drop("hot_key", "lanes")
 
     # The input partition tells exact copies apart, and a retried task deals its rows the same way.
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "lanes").cast("int"))
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*hashable_columns(rows), F.spark_partition_id()), "lanes").cast("int"))
     copied = in_lanes(table, F.expr("explode(sequence(0, lanes - 1))"))
     return dealt.join(copied, [*on, "lane"], how).drop("lane")
+
+
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns as ``xxhash64`` takes them: those that hold a map as text."""
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    return [column.cast("string") if "map<" in kind else column for column, kind in columns]

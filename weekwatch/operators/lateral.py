@@ -3,10 +3,11 @@
 The search relaxes all moves once per hop: a move is usable if its source was reached strictly
 earlier, and useful if it reaches its destination sooner than any shorter path. Ordinary user-weeks
 are small, so thousands of them are relaxed together inside a task. A user-week with more than
-``MOST_PACKED_MOVES`` moves is never gathered: it is relaxed by one join per hop.
+``MOST_PACKED_MOVES`` moves is never gathered: it is relaxed by joins, hop by hop.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import USER_WEEK
-from weekwatch.operators.joins import skew_safe_join
+from weekwatch.operators.joins import hot_keys, skew_safe_join
 from weekwatch.operators.rules import RULES
-from weekwatch.session import union_all
 from weekwatch.sources.events import with_user_week
-from weekwatch.storage.workspace import materialize
+from weekwatch.storage.files import child, escape_glob, store
+from weekwatch.storage.workspace import fresh_folder, materialize
 
 MOST_PACKED_MOVES = 100_000
 
@@ -64,39 +65,32 @@ def _trace_packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _trace_by_joins(moves: DataFrame) -> DataFrame:
-    reached = frontier = materialize(
-        moves.groupBy(*USER_WEEK)
-        .agg(F.expr("min(struct(event_time, src_host)) AS first"))
-        .selectExpr(
-            *USER_WEEK,
-            "first.src_host AS host",
-            "first.src_host AS origin",
-            "0 AS hops",
-            "first.event_time - INTERVAL 1 MICROSECOND AS first_reached",
-        ),
-        "reached",
-    )
-    for hop in count(1):
-        if not (frontier_rows := frontier.count()):
-            return reached.where("hops > 0").drop("improved")
-        departures = frontier.selectExpr(*USER_WEEK, "host AS src_host", "origin", "first_reached AS since")
-        arrivals = (
-            skew_safe_join(moves, departures, [*USER_WEEK, "src_host"], table_rows=frontier_rows)
-            .where("event_time > since")
-            .selectExpr(*USER_WEEK, "dst_host AS host", "origin", f"{hop} AS hops", "event_time AS first_reached")
-        )
-        merged = (
-            union_all([reached.drop("improved"), arrivals])
-            .groupBy(*USER_WEEK, "host", "origin")
-            .agg(
-                F.min("hops").alias("hops"),
-                F.min("first_reached").alias("first_reached"),
-                F.expr(f"min(first_reached) IS DISTINCT FROM min(IF(hops < {hop}, first_reached, NULL)) AS improved"),
-            )
-        )
-        reached = materialize(merged, "reached")
-        frontier = reached.where("improved")
+def _trace_by_joins(all_moves: DataFrame) -> DataFrame:
+    """Each hop stores just the arrivals that it improved, and drops the moves that can improve none any more."""
+    spark, moves = all_moves.sparkSession, all_moves
+    folder = fresh_folder(spark, "arrivals")
+    hot_hosts = cache(lambda end: hot_keys(all_moves, [*USER_WEEK, end]))
+
+    def joined(rows: DataFrame, hosts: DataFrame, end: str, how: str) -> DataFrame:
+        hosts = hosts.withColumnRenamed("host", end)
+        return skew_safe_join(rows, hosts, [*USER_WEEK, end], how, lambda *_: hot_hosts(end))
+
+    first_moves = moves.groupBy(*USER_WEEK).agg(F.expr("min(struct(event_time, src_host)) AS first"))
+    start = "first.event_time - INTERVAL 1 MICROSECOND AS first_reached"
+    arrivals = first_moves.selectExpr(*USER_WEEK, "first.src_host AS host", "first.src_host AS origin", start)
+    for hop in count():
+        frontier = store(arrivals, child(folder, f"hops={hop}"))
+        if frontier.isEmpty():
+            break
+        sooner = joined(moves, frontier, "dst_host", "left").where("(event_time < first_reached) IS NOT FALSE")
+        moves = materialize(sooner.select(all_moves.columns), "busy-moves")
+        usable = joined(moves, frontier, "src_host", "inner").where("event_time > first_reached")
+        by_host = usable.groupBy(*USER_WEEK, F.col("dst_host").alias("host"), "origin")
+        arrivals = by_host.agg(F.min("event_time").alias("first_reached"))
+
+    reached = spark.read.schema(_REACH).parquet(escape_glob(folder)).where("hops > 0")
+    earliest = (F.min(name).alias(name) for name in ("hops", "first_reached"))
+    return reached.groupBy(*USER_WEEK, "host", "origin").agg(*earliest)
 
 
 def lateral_reach(auth_events: DataFrame, auth_profile: DataFrame, suspicious: str = _HOST_SPRAWL) -> DataFrame:

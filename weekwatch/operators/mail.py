@@ -55,36 +55,34 @@ def _terms(watch_words: DataFrame) -> DataFrame:
     )
 
 
-def _with_candidates(messages: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``candidates``: the terms worth testing against the message's ``text``.
+def _hits(messages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each message once per ``term`` that its ``text`` holds.
 
-    A short list is tested in full. For a long one, a term can only hit a text that holds the term's
-    first token, so distinct texts are joined to the terms on their tokens.
+    A short list is tested in full. Of a long one, a text is tested against the terms that start with one of
+    its own tokens. Either way only the list travels, and that does not grow with the mail.
     """
+    is_hit = "contains(text, term.word) AND text RLIKE term.pattern"
     listed = terms.take(MOST_INLINE_WORDS + 1)
     if len(listed) <= MOST_INLINE_WORDS:
-        return messages.withColumn("candidates", constant([term.asDict() for term in listed], _TERMS))
+        with_terms = messages.withColumn("terms", constant([term.asDict() for term in listed], _TERMS))
+        return with_terms.withColumn("term", F.expr(f"explode(filter(terms, term -> {is_hit}))"))
 
     first_token = F.regexp_extract("word", _TOKEN, 0)
     anchored = materialize(terms.select(first_token.alias("token"), F.struct("*").alias("term")), "terms")
-    messages = messages.withColumn("digest", F.sha2("text", 256))
-    own_tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    tokens = messages.select("digest", "text").distinct().select("digest", F.explode(own_tokens).alias("token"))
-    matches = skew_safe_join(tokens, anchored, ["token"])
-    candidates = matches.groupBy("digest").agg(F.collect_list("term").alias("candidates"))
-    return skew_safe_join(messages, materialize(candidates, "candidate-terms"), ["digest"])
+    own_tokens = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TOKEN), 0)))
+    return skew_safe_join(messages.withColumn("token", own_tokens), anchored, ["token"]).where(is_hit)
 
 
 def watch_word_weekly(events: DataFrame, watch_words: DataFrame) -> DataFrame:
     """Per user-week and topic, the messages that hold one of the topic's words, and which words."""
     messages = with_user_week(events).where("body IS NOT NULL").select(*USER_WEEK, F.lower("body").alias("text"))
-    hits = "filter(candidates, term -> contains(text, term.word) AND text RLIKE term.pattern)"
-    topic_hits = "filter(hits, hit -> array_contains(hit.topics, topic))"
+    by_topic = [*USER_WEEK, "topic"]
     return (
-        _with_candidates(messages, _terms(watch_words))
-        .selectExpr(*USER_WEEK, f"{hits} AS hits")
-        .selectExpr(*USER_WEEK, "hits", "explode(array_distinct(flatten(hits.topics))) AS topic")
-        .selectExpr(*USER_WEEK, "topic", f"posexplode({topic_hits}) AS (nth, hit)")
-        .groupBy(*USER_WEEK, "topic")
-        .agg(F.expr("count_if(nth = 0) AS messages"), F.expr("sort_array(collect_set(hit.word)) AS words"))
+        _hits(messages, _terms(watch_words))
+        .selectExpr(*USER_WEEK, "explode(term.topics) AS topic", "unhex(sha2(text, 256)) AS digest", "term.word")
+        .groupBy(*by_topic, "digest")
+        .agg(F.expr("collect_set(word) AS words"), F.expr("count(*) div size(collect_set(word)) AS copies"))
+        .selectExpr(*by_topic, "copies", "posexplode(words) AS (nth, word)")
+        .groupBy(*by_topic)
+        .agg(F.expr("sum(IF(nth = 0, copies, 0)) AS messages"), F.expr("sort_array(collect_set(word)) AS words"))
     )
