@@ -54,21 +54,20 @@ def reordered(features):
 def test_the_gradient_matches_finite_differences():
     draw, widths = np.random.default_rng(0), (3, 5, 2, 5, 3)
     parameters, rows = draw.normal(size=network.parameter_count(widths)), draw.normal(size=(20, 3))
-    shares = draw.random(20)
 
     def error(values: np.ndarray) -> float:
-        return (shares * network.reconstruct(values, widths, rows)[1]).mean()
+        return network.reconstruct(values, widths, rows)[1].mean()
 
     slopes = [(error(parameters + step) - error(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
-    found, gradient = network.error_and_gradient(parameters, widths, rows, shares)
+    found, gradient = network.error_and_gradient(parameters, widths, rows)
     assert [found, *gradient] == pytest.approx([error(parameters), *slopes], abs=1e-5)
 
 
 def test_the_first_adam_step_has_the_size_of_the_learning_rate():
     draw, widths = np.random.default_rng(0), (3, 16, 8, 16, 3)
     state, rows = network.initial_state(widths, draw), draw.normal(size=(50, 3))
-    gradient = network.error_and_gradient(state, widths, rows, np.ones(50))[1]
-    moved = (network.train_epoch(state, widths, [(rows, np.ones(50))], 1e-3)[0] - state)[: len(gradient)]
+    gradient = network.error_and_gradient(state, widths, rows)[1]
+    moved = (network.adam_steps(state, widths, [rows], 1e-3)[0] - state)[: len(gradient)]
     assert moved == pytest.approx(-1e-3 * gradient / (np.abs(gradient) + 1e-8))
 
 
@@ -104,8 +103,9 @@ def test_an_earlier_epoch_is_kept_when_later_ones_are_worse(features):
 
 
 def test_averaged_shards_learn_and_do_not_depend_on_partitioning(features, vectors, monkeypatch):
-    monkeypatch.setattr("weekwatch.models.autoencoder.FAN_IN", 2)
-    settings = AutoencoderSettings(shard_rows=4_500, batch_size=32, epochs=4)
+    monkeypatch.setattr("weekwatch.models.autoencoder.FAN_IN", 3)
+    monkeypatch.setattr("weekwatch.models.autoencoder.TURNS_PER_DOUBLING", 1)
+    settings = AutoencoderSettings(shard_rows=2_000, batch_size=32, epochs=4)
     first, second = (
         autoencoder.train_autoencoders(rows.vectors, rows.sizes, [settings]) for rows in (features, reordered(features))
     )
@@ -117,8 +117,33 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(features, vecto
         assert error < np.square(held_out).mean() / 2
 
 
+def test_several_shards_train_as_well_as_one(spark):
+    rows, held_out = 3 * AutoencoderSettings().shard_rows - 100_000, 10_000
+    table = spark.range(0, rows + held_out, numPartitions=4).selectExpr("id", "randn(1) AS a", "exp(randn(2) / 2) AS b")
+    table = table.selectExpr(
+        "'mail' AS source",
+        "string(id) AS entity_key",
+        f"IF(id < {rows}, 'train', 'validation') AS split",
+        "array(a, b - 1, (a * b + randn(3) / 4) / 2) AS z",
+    )
+
+    def median_loss(**settings) -> float:
+        candidates = [AutoencoderSettings(seed=seed, bottleneck=2, **settings) for seed in (1, 2, 3)]
+        trained = autoencoder.train_autoencoders(table, {"mail": SplitSizes(rows, held_out, 0)}, candidates)
+        assert all(one.states[-1][-1] >= 15 * rows / 256 for one in trained)
+        return np.median([min(one.val_losses) for one in trained])
+
+    assert median_loss() < 2 * median_loss(shard_rows=rows)
+
+
+def test_more_shards_never_mean_fewer_successive_turns():
+    turns = [autoencoder.turn_count(shards) for shards in (1, 2, 20, 100, 10_000, 1_000_000)]
+    assert turns == [1, 2, 20, 28, 56, 80]
+
+
 @pytest.mark.parametrize(("heavy_rows", "shard_rows", "batch_size"), [(3, 1_000, 32), (1, 40_000, 2_048)])
-def test_a_few_heavy_rows_are_learned(spark, heavy_rows, shard_rows, batch_size):
+def test_a_few_heavy_rows_are_learned(spark, monkeypatch, heavy_rows, shard_rows, batch_size):
+    monkeypatch.setattr("weekwatch.models.autoencoder.TURNS_PER_DOUBLING", 1)
     raw = np.random.default_rng(0).normal(size=(41_000, 3))
     raw[:heavy_rows] = 5_000
     z = (raw - raw.mean(axis=0)) / raw.std(axis=0)

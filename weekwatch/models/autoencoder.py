@@ -1,19 +1,18 @@
-"""Autoencoders trained by parameter averaging (Zinkevich et al., 2010; McMahan et al., 2017).
+"""Autoencoders trained by a relay over shards of bounded size.
 
-The rows of each source are dealt by key hash into shards of bounded size and packed once. An epoch
-is one pass over the packed shards without a shuffle: every shard runs mini-batch Adam from the
-same state, and the resulting states are averaged by their rows. All sources and all settings under
-comparison share these passes. The shards depend on the data alone and are summed in a fixed order,
-so the weights do not depend on the cluster's size or on the order of the input.
+The rows of each source are dealt into shards by key hash and packed once. An epoch visits the shards
+in *turns*, in a new order each time, and every turn goes on with mini-batch Adam from where the one
+before stopped. Up to twenty shards each has a turn of its own, which is plain sequential training.
+Beyond that the turns grow with the logarithm of the data, and the shards of a turn run side by side and
+are averaged by their rows (local SGD; Stich, 2019). So more rows always buy more successive steps.
 
-A few weeks of a service account can make up most of the loss. Met in just one batch of one shard
-each, they would hardly be learned. So a row that outweighs a whole batch is copied, the copies go
-to different shards, and each counts by its share: every row still weighs the same in total.
+All sources and all settings under comparison share the same passes. The shards depend on the data alone
+and are summed in a fixed order, so the weights depend neither on the cluster nor on the order of the input.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -23,22 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import FEATURES
+from weekwatch.catalog import feature_count
 from weekwatch.functions.literals import source_constant
 from weekwatch.models import network
 from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, numbered_groups
-from weekwatch.operators.scoring import baseline_scores
 from weekwatch.operators.splitting import SplitSizes
 from weekwatch.session import small_table
-from weekwatch.storage.workspace import checkpoint
+from weekwatch.storage.files import store
+from weekwatch.storage.workspace import fresh_folder
 
 FAN_IN = 64
+TURNS_PER_DOUBLING = 4
 
-# The mean squared z of one copy of a heavy row. As z is standardized, copies add 1/256 to the rows at most.
-_HEAVIEST_COPY = 256
-_MOST_COPIES_IN_FEW_SHARDS = 16
-
-_SHARDS = "source string, shard bigint, train binary, validation binary"
+_SHARDS = "source string, shard bigint, train binary, validation binary, turn bigint"
 _SUMS = "run bigint, epoch bigint, shard bigint, sums binary"
 
 
@@ -56,7 +52,7 @@ class AutoencoderSettings:
     batch_size: int = 256
     seed: int = 42
     keep_best: bool = True
-    shard_rows: int = 16_384
+    shard_rows: int = 131_072
 
     def widths(self, features: int) -> tuple[int, ...]:
         hidden = self.hidden or max(16, 2 * features)
@@ -70,21 +66,36 @@ class Autoencoder(NamedTuple):
     parameters: np.ndarray
 
 
-@dataclass
-class Training:
-    """One network's training: its state at the start and after each epoch, and the losses so far."""
+def turn_count(shards: int) -> int:
+    """In how many successive turns an epoch visits that many shards."""
+    return min(shards, TURNS_PER_DOUBLING * shards.bit_length())
+
 
+class _Assignment(NamedTuple):
+    """What the shards of some ``turns`` are to do for one network in one pass."""
+
+    run: int
     source: str
     settings: AutoencoderSettings
     widths: tuple[int, ...]
-    states: list[np.ndarray]
-    train_losses: list[float] = field(default_factory=list)
-    val_losses: list[float] = field(default_factory=list)
+    turns: list[int]
+    epochs: range
+    state_before_epoch: np.ndarray
+    state: np.ndarray
+
+
+class Training:
+    """One network's training: its state at the start and after each epoch, and the losses so far."""
 
-    @classmethod
-    def start(cls, source: str, settings: AutoencoderSettings) -> "Training":
-        widths = settings.widths(len(FEATURES[source]))
-        return cls(source, settings, widths, [network.initial_state(widths, np.random.default_rng(settings.seed))])
+    def __init__(self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, turns: int):
+        self.source = source
+        self.settings = settings
+        self.widths = settings.widths(feature_count(source))
+        self.states = [network.initial_state(self.widths, np.random.default_rng(settings.seed))]
+        self.train_losses: list[float] = []
+        self.val_losses: list[float] = []
+        self._sizes, self._turns = sizes, turns
+        self._state, self._turns_taken, self._errors = self.states[0], 0, np.zeros(2)
 
     @property
     def finished(self) -> bool:
@@ -99,68 +110,67 @@ class Training:
         state = self.states[self.best_epoch + 1 if self.settings.keep_best else -1]
         return Autoencoder(self.widths, state[: network.parameter_count(self.widths)])
 
-    def record(self, epoch: int, sums: np.ndarray, sizes: SplitSizes) -> None:
-        """Take in an epoch's sums over all shards: validation error, train error and row-weighted state."""
+    def next_assignment(self, run: int) -> _Assignment:
+        """The next turn. A lone shard runs all epochs at once, and after the last epoch all shards validate."""
+        epoch, last = len(self.train_losses), self.settings.epochs
+        order = np.random.default_rng([self.settings.seed, epoch]).permutation(self._turns).tolist()
+        turns = order if epoch == last else [order[self._turns_taken]]
+        epochs = range(epoch, (last if self._turns == 1 else epoch) + 1)
+        return _Assignment(run, self.source, self.settings, self.widths, turns, epochs, self.states[-1], self._state)
+
+    def record(self, epoch: int, sums: np.ndarray) -> None:
+        """Take in a turn's sums over its shards: validation error, train error, rows and row-weighted state."""
+        trains = epoch < self.settings.epochs
+        self._errors, self._turns_taken = self._errors + sums[:2], self._turns_taken + 1
+        if trains and sums[2]:
+            self._state = sums[3:] / sums[2]
+        if trains and self._turns_taken < self._turns:
+            return
         if epoch > 0:
-            self.val_losses.append(float(sums[0] / sizes.validation))
-        if epoch < self.settings.epochs:
-            self.train_losses.append(float(sums[1] / sizes.train))
-            self.states.append(sums[2:] / sizes.train)
-
-
-class _Assignment(NamedTuple):
-    """The epochs that every shard of a source is to run for one network in one pass."""
-
-    run: int
-    source: str
-    settings: AutoencoderSettings
-    widths: tuple[int, ...]
-    state: np.ndarray
-    epochs: range
+            self.val_losses.append(float(self._errors[0] / self._sizes.validation))
+        if trains:
+            self.train_losses.append(float(self._errors[1] / self._sizes.train))
+            self.states.append(self._state)
+        self._errors, self._turns_taken = np.zeros(2), 0
 
 
 def _pack_shard(rows: pa.Table) -> pa.Table:
-    """A shard as one row with two matrices, whose last column is each row's share."""
+    """A shard as one row with two matrices."""
     rows = rows.sort_by("entity_key")
-    matrix = np.column_stack([as_matrix(rows["z"]), rows["share"]])
-    is_train = pc.equal(rows["split"], "train").to_numpy()
+    matrix, is_train = as_matrix(rows["z"]), pc.equal(rows["split"], "train").to_numpy()
     blocks = {"train": [matrix[is_train].tobytes()], "validation": [matrix[~is_train].tobytes()]}
-    return pa.table({"source": rows["source"][:1], "shard": rows["shard"][:1], **blocks})
+    return pa.table({"source": rows["source"][:1], "shard": rows["shard"][:1], **blocks, "turn": rows["turn"][:1]})
 
 
 def _packed_shards(vectors: DataFrame, shard_counts: Mapping[str, int]) -> DataFrame:
-    most_copies = f"greatest(shards, {_MOST_COPIES_IN_FEW_SHARDS})"
-    copies = f"IF(split = 'train', least(1 + floor(mean_square / {_HEAVIEST_COPY}), {most_copies}), 1)"
+    turn_counts = {source: turn_count(shards) for source, shards in shard_counts.items()}
     rows = (
-        baseline_scores(vectors.where("split != 'test'"))
-        .withColumn("shards", source_constant(shard_counts).cast("bigint"))
-        .selectExpr("*", f"1 / {copies} AS share", f"explode(sequence(1, {copies})) AS copy")
-        .withColumn("shard", F.expr("(pmod(xxhash64(entity_key), shards) + copy) % shards"))
-        .select("source", "shard", "entity_key", "split", "z", "share")
+        vectors.where("split != 'test'")
+        .select("source", "entity_key", "split", "z")
+        .withColumn("shard", F.pmod(F.xxhash64("entity_key"), source_constant(shard_counts).cast("bigint")))
+        .withColumn("turn", F.col("shard") % source_constant(turn_counts).cast("bigint"))
     )
     return numbered_groups(rows, "shard", shard_counts).applyInArrow(_pack_shard, _SHARDS)
 
 
-def _shuffled_batches(train: np.ndarray, size: int, seed: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    order = np.random.default_rng(seed).permutation(len(train))
-    rows, shares = train[order, :-1], train[order, -1]
-    for start in range(0, len(train), size):
-        yield rows[start : start + size], shares[start : start + size]
+def _shuffled_batches(train: np.ndarray, size: int, seed: Sequence[int]) -> Iterator[np.ndarray]:
+    rows = train[np.random.default_rng(seed).permutation(len(train))]
+    return (rows[start : start + size] for start in range(0, len(train), size))
 
 
 def _train_shard(shard: dict, job: _Assignment) -> Iterator[dict]:
-    """Per epoch: the validation error of the state it starts from, its train error, and its state.
+    """Per epoch: the validation error of the epoch before, the train error, the rows, and the state times the rows.
 
     Validating the previous epoch here saves a pass; the epoch after the last does nothing else.
     """
-    train, validation = (np.frombuffer(shard[part]).reshape(-1, job.widths[0] + 1) for part in ("train", "validation"))
-    state, settings = job.state, job.settings
+    train, validation = (np.frombuffer(shard[part]).reshape(-1, job.widths[0]) for part in ("train", "validation"))
+    validated, state, settings = job.state_before_epoch, job.state, job.settings
     for epoch in job.epochs:
-        val_error, train_error = network.total_error(state, job.widths, validation[:, :-1]), 0.0
+        val_error, train_error = network.total_error(validated, job.widths, validation), 0.0
         if epoch < settings.epochs:
             batches = _shuffled_batches(train, settings.batch_size, [settings.seed, shard["shard"], epoch])
-            state, train_error = network.train_epoch(state, job.widths, batches, settings.learning_rate)
-        sums = np.concatenate([[val_error, train_error], state * train[:, -1].sum()])
+            state, train_error = network.adam_steps(state, job.widths, batches, settings.learning_rate)
+        validated, sums = state, np.concatenate([[val_error, train_error, len(train)], state * len(train)])
         yield {"run": job.run, "epoch": epoch, "shard": shard["shard"], "sums": sums.tobytes()}
 
 
@@ -168,7 +178,7 @@ def _train_shards(batches: Iterable[pa.RecordBatch], jobs: Sequence[_Assignment]
     for batch in batches:
         for shard in batch.to_pylist():
             for job in jobs:
-                if job.source == shard["source"]:
+                if job.source == shard["source"] and shard["turn"] in job.turns:
                     yield pa.RecordBatch.from_pylist(list(_train_shard(shard, job)))
 
 
@@ -200,20 +210,18 @@ def train_autoencoders(
     most_shards = max(shard_counts.values())
     shards = _packed_shards(vectors, shard_counts)
     if most_shards > 1:
-        shards = checkpoint(shards)
-
-    def assignment(run: int, training: Training) -> _Assignment:
-        # A lone shard has nobody to average with, so it runs all its epochs in one pass.
-        first = len(training.train_losses)
-        last = first if shard_counts[training.source] > 1 else training.settings.epochs
-        epochs = range(first, last + 1)
-        return _Assignment(run, training.source, training.settings, training.widths, training.states[-1], epochs)
-
-    trainings = [Training.start(source, settings) for source in sizes for settings in candidates]
-    while jobs := [assignment(run, training) for run, training in enumerate(trainings) if not training.finished]:
-        results = shards.mapInArrow(partial(_train_shards, jobs=jobs), _SUMS)
+        shards = store(shards, fresh_folder(vectors.sparkSession, "shards"), partition_by=["turn"])
+
+    trainings = [
+        Training(source, settings, sizes[source], turn_count(shard_counts[source]))
+        for source in sizes
+        for settings in candidates
+    ]
+    while jobs := [training.next_assignment(run) for run, training in enumerate(trainings) if not training.finished]:
+        due = shards.where(F.col("turn").isin(sorted({turn for job in jobs for turn in job.turns})))
+        results = due.mapInArrow(partial(_train_shards, jobs=jobs), _SUMS)
         for (run, epoch), sums in _sum_over_shards(results, most_shards).items():
-            trainings[run].record(epoch, sums, sizes[trainings[run].source])
+            trainings[run].record(epoch, sums)
     return trainings
 
 

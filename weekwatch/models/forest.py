@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import source_constant
@@ -135,9 +135,16 @@ def load_forests(trees: DataFrame) -> dict[str, Forest]:
     return {source: Forest(*(as_matrix(own[name]) for name in Forest._fields)) for source, own in own_trees.items()}
 
 
-def with_isolation(vectors: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Add ``mean_path`` and ``iso_raw``, which lies between -0.5 and 0.5 and is higher for stranger rows."""
-    mean_path = apply_per_source(lambda source, rows: pa.array(mean_path_lengths(forests[source], rows)), "double")
+def with_isolation(vectors: DataFrame, forests: Mapping[str, Forest], only: Column | None = None) -> DataFrame:
+    """Add ``mean_path`` and ``iso_raw``, which lies between -0.5 and 0.5 and is higher for stranger rows.
+
+    Both are null for the rows that do not meet the condition ``only``.
+    """
+
+    def mean_paths(source: str, rows: np.ndarray) -> pa.Array:
+        return pa.array(mean_path_lengths(forests[source], rows))
+
+    mean_path = apply_per_source(mean_paths, "double", only)
     typical = {source: float(expected_depth(forest.sizes[0, 0])) or 1.0 for source, forest in forests.items()}
     iso_raw = F.power(2.0, -F.col("mean_path") / source_constant(typical)) - 0.5
     return vectors.withColumn("mean_path", mean_path).withColumn("iso_raw", iso_raw)

@@ -48,14 +48,12 @@ def total_error(parameters: np.ndarray, widths: Sequence[int], rows: np.ndarray)
     return np.square(_activations(layers(parameters, widths), rows)[-1] - rows).sum() / widths[0]
 
 
-def error_and_gradient(
-    parameters: np.ndarray, widths: Sequence[int], rows: np.ndarray, shares: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The mean error of ``rows``, each counting by its share, and the gradient of that mean."""
+def error_and_gradient(parameters: np.ndarray, widths: Sequence[int], rows: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean error of ``rows``, and the gradient of that mean."""
     network = layers(parameters, widths)
     *inputs, output = _activations(network, rows)
     miss = output - rows
-    slope, parts = miss * (shares[:, None] * (2 / miss.size)), []
+    slope, parts = miss * (2 / miss.size), []
     error = np.vdot(slope, miss) / 2
     for (weights, _), layer_input in zip(reversed(network), reversed(inputs), strict=True):
         parts += [slope.sum(axis=0), (layer_input.T @ slope).ravel()]
@@ -63,14 +61,14 @@ def error_and_gradient(
     return error, np.concatenate(parts[::-1])
 
 
-def train_epoch(
-    state: np.ndarray, widths: Sequence[int], batches: Iterable[tuple[np.ndarray, np.ndarray]], learning_rate: float
+def adam_steps(
+    state: np.ndarray, widths: Sequence[int], batches: Iterable[np.ndarray], learning_rate: float
 ) -> tuple[np.ndarray, float]:
-    """The state after one Adam step per batch of (rows, shares), and the rows' total error as they were met."""
+    """The state after one Adam step per batch of rows, and the rows' total error as they were met."""
     state, total = state.copy(), 0.0
     parameters, momentum, energy = state[:-1].reshape(3, -1)
-    for rows, shares in batches:
-        error, gradient = error_and_gradient(parameters, widths, rows, shares)
+    for rows in batches:
+        error, gradient = error_and_gradient(parameters, widths, rows)
         total += error * len(rows)
         state[-1] += 1
         momentum += (1 - _BETA_1) * (gradient - momentum)

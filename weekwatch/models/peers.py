@@ -115,9 +115,9 @@ def fit_centers(vectors: DataFrame, settings: PeerSettings = PeerSettings()) ->
         sizes = totals[:, :1]
         means = np.where(sizes > 0, totals[:, 2:] / np.maximum(sizes, 1), centers)
         if np.linalg.norm(means - centers, axis=1).max() <= settings.tolerance:
-            break
+            return centers, sizes.ravel().astype(np.int64).tolist()
         proposals = [means]
-    return centers, sizes.ravel().astype(np.int64).tolist()
+    raise RuntimeError(f"The peer groups still move after {settings.most_steps} steps; raise most_steps or tolerance.")
 
 
 def peer_groups(vectors: DataFrame, settings: PeerSettings = PeerSettings()) -> DataFrame:

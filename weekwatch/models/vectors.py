@@ -43,12 +43,22 @@ def numbered_groups(rows: DataFrame, part: str, parts: Mapping[str, int]) -> Gro
     return rows.withColumn("group", group).repartitionById(tasks, "group").groupBy("group")
 
 
-def apply_per_source(compute: Callable[[str, np.ndarray], pa.Array], return_type: str) -> Column:
-    """A column made by ``compute(source, matrix of z)``, one call per source and Arrow batch."""
+def apply_per_source(
+    compute: Callable[[str, np.ndarray], pa.Array], return_type: str, only: Column | None = None
+) -> Column:
+    """A column made by ``compute(source, matrix of z)``, one call per source and Arrow batch.
 
-    def apply(sources: pa.Array, vectors: pa.Array) -> pa.Array:
-        rows = {name: pc.indices_nonzero(pc.equal(sources, name)) for name in pc.unique(sources).to_pylist()}
-        results = [compute(name, as_matrix(vectors.take(own))) for name, own in rows.items()]
-        return pa.concat_arrays(results).take(pc.sort_indices(pa.concat_arrays(list(rows.values()))))
+    Rows that do not meet the condition ``only`` are not computed, and get null.
+    """
 
-    return F.arrow_udf(apply, return_type)("source", "z")
+    def apply(sources: pa.Array, vectors: pa.Array) -> pa.Array:
+        names = pc.unique(sources).drop_null().to_pylist()
+        if not names:
+            return pa.nulls(len(sources))
+        rows = {name: pc.indices_nonzero(pc.equal(sources, name)) for name in names}
+        results = pa.concat_arrays([compute(name, as_matrix(vectors.take(own))) for name, own in rows.items()])
+        places = np.full(len(sources), -1)
+        places[np.concatenate(list(rows.values()))] = np.arange(len(results))
+        return results.take(pa.array(places, mask=places < 0))
+
+    return F.arrow_udf(apply, return_type)("source" if only is None else F.when(only, F.col("source")), "z")

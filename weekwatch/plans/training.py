@@ -1,11 +1,20 @@
 """Training both models on prepared features, and scoring the held-out rows."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import ALL_FEATURES
 from weekwatch.functions.literals import sql_list
-from weekwatch.models.autoencoder import Autoencoder, reconstruction_error, train_autoencoders, with_reconstruction
+from weekwatch.models.autoencoder import (
+    Autoencoder,
+    Training,
+    reconstruction_error,
+    train_autoencoders,
+    with_reconstruction,
+)
 from weekwatch.models.detector import Detector
 from weekwatch.models.forest import Forest, grow_forests, load_forests, with_isolation
 from weekwatch.operators.scoring import baseline_scores, scaled, thresholds_by_source, with_flag
@@ -15,39 +24,58 @@ from weekwatch.session import concurrently
 from weekwatch.storage.workspace import materialize
 
 
+class Models(NamedTuple):
+    """Each source's training of its autoencoder, with the losses, and its forest."""
+
+    trainings: list[Training]
+    forests: dict[str, Forest]
+
+    @property
+    def networks(self) -> dict[str, Autoencoder]:
+        return {training.source: training.model for training in self.trainings}
+
+
 def fit_forests(features: Features, settings: Settings = Settings()) -> dict[str, Forest]:
     """Each source's isolation forest."""
     return load_forests(grow_forests(features.vectors, features.sizes, settings.forest))
 
 
+def _train_networks(features: Features, settings: Settings) -> list[Training]:
+    return train_autoencoders(features.require_enough_rows().vectors, features.sizes, [settings.autoencoder])
+
+
 def fit_networks(features: Features, settings: Settings = Settings()) -> dict[str, Autoencoder]:
     """Each source's autoencoder."""
-    trainings = train_autoencoders(features.require_enough_rows().vectors, features.sizes, [settings.autoencoder])
-    return {training.source: training.model for training in trainings}
+    return Models(_train_networks(features, settings), {}).networks
 
 
-def _fit_both(features: Features, settings: Settings) -> list:
+def fit_models(features: Features, settings: Settings = Settings()) -> Models:
+    """Each source's autoencoder and forest, trained side by side."""
     spark = features.require_enough_rows().vectors.sparkSession
-    return concurrently(spark, lambda: fit_networks(features, settings), lambda: fit_forests(features, settings))
+    return Models(*concurrently(spark, *(partial(fit, features, settings) for fit in (_train_networks, fit_forests))))
 
 
 def fit_detectors(features: Features, settings: Settings = Settings()) -> dict[str, Detector]:
     """Each source's scaling, autoencoder, threshold and forest."""
-    networks, forests = _fit_both(features, settings)
-    errors = features.vectors.withColumn("ae_err", reconstruction_error(networks))
+    models = fit_models(features, settings)
+    errors = features.vectors.withColumn("ae_err", reconstruction_error(models.networks))
     thresholds = thresholds_by_source(errors, settings.percentile, features.most_validation_rows)
     return {
-        source: Detector(features.scalings[source], networks[source], thresholds[source], forests[source])
-        for source in features.sources
+        source: Detector(features.scalings[source], network, thresholds[source], models.forests[source])
+        for source, network in models.networks.items()
     }
 
 
+def held_out_scores(features: Features, models: Models) -> DataFrame:
+    """Raw scores, stored for reuse: errors of the validation and test rows, and forest scores of the test rows."""
+    errors = features.held_out().withColumn("ae_err", reconstruction_error(models.networks))
+    scores = with_isolation(errors, models.forests, only=F.col("split") == "test")
+    return materialize(scores.select("source", "entity_key", "split", "ae_err", "iso_raw"), "scores")
+
+
 def trained_scores(features: Features, settings: Settings = Settings()) -> DataFrame:
-    """Raw scores of the validation and test rows under freshly trained models, stored for reuse."""
-    networks, forests = _fit_both(features, settings)
-    errors = features.held_out().withColumn("ae_err", reconstruction_error(networks))
-    scores = with_isolation(errors, forests).select("source", "entity_key", "split", "ae_err", "iso_raw")
-    return materialize(scores, "scores")
+    """``held_out_scores`` under freshly trained models."""
+    return held_out_scores(features, fit_models(features, settings))
 
 
 def untrained_scores(features: Features) -> DataFrame:
