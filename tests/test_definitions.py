@@ -13,13 +13,16 @@ FIXED_ROWS = {"log_quality_report": 5, "run_summary": 5, "source_overlap": 21, "
 NEED_VALIDATION_ROWS = (
     "anomaly_rate",
     "autoencoder_",
+    "decision_history",
     "detect_",
     "explained_decisions",
     "flagged_scores",
     "fused_",
+    "planted_incident_drill",
     "score_",
     "source_scores",
     "stream_auth_scoring",
+    "sweep_all_user_weeks",
     "top_",
 )
 SIZE_DEPENDENT = [

@@ -1,16 +1,23 @@
 """Logs and uploads as plain files, and the command line that reads them. The file contents are made up."""
 
+import random
+import zipfile
+
 import pytest
 
-from tests.helpers import assert_same_rows, at, rows_of, zipped
+from tests.helpers import assert_same_rows, at, rows_of, table_of, zipped
 from tests.plain_uploads import loose_files
+from tests.test_uploads import AUTH, random_file
 from weekwatch.cli import main
+from weekwatch.operators.identities import person_profile, stored_renames
 from weekwatch.operators.profiles import profile_of_logs
+from weekwatch.plans.intake import find_logs, find_uploads
+from weekwatch.plans.staging import StagingArea
 from weekwatch.session import small_table
 from weekwatch.sources.events import log_events
-from weekwatch.sources.folders import TooManyExportsError, find_logs, find_uploads, read_csv_log
+from weekwatch.sources.folders import list_files, read_parts, survey_files
 from weekwatch.sources.tables import read_table
-from weekwatch.sources.uploads import upload_entries, upload_files, upload_records
+from weekwatch.sources.uploads import Uploads, upload_entries, upload_files
 
 
 def write_files(folder, files: dict) -> str:
@@ -20,6 +27,16 @@ def write_files(folder, files: dict) -> str:
     return str(folder)
 
 
+def in_both_forms(spark, folder, loose: dict, bundles: dict, piece_bytes: int) -> list:
+    """The same uploads unpacked from a folder and from the two tables."""
+    parts = survey_files(spark, list_files(spark, write_files(folder, loose | bundles)), piece_bytes)
+    tables = Uploads(
+        table_of(spark, "csv_uploads", "file_name csv_text", loose.items()),
+        table_of(spark, "zip_uploads", "file_name payload", bundles.items()),
+    )
+    return [upload_files(uploads, piece_bytes=piece_bytes) for uploads in (Uploads(linked=parts), tables)]
+
+
 def test_a_table_may_use_any_alias_and_type(spark):
     mail = small_table(
         spark, [("junk", "2024-11-04", "Al Bo <a@x>")], "a string, b string, c string"
@@ -35,42 +52,74 @@ def test_a_table_may_use_any_alias_and_type(spark):
     ]
 
 
-def test_one_export_is_read_with_its_own_headers(spark, tmp_path):
-    text = '\ufeff"from",body,subject\r\nann,"two\nlines, ""quoted""\\",NA\r\nbo, spaced \r\n1,2,3,4\r\n'
-    path = f"{write_files(tmp_path, {'emails.csv': text})}/emails.csv"
-    records = read_csv_log(spark, path, multi_line=True)
-    assert records.columns == ["from", "body", "subject"]
-    assert rows_of(records) == [("ann", 'two\nlines, "quoted"\\', None), ("bo", " spaced ", None)]
-    assert rows_of(read_csv_log(spark, path, multi_line=True, columns=["from"], limit=1)) == [("ann",)]
-    assert read_csv_log(spark, f"{tmp_path}/absent.csv") is None
+@pytest.mark.parametrize("piece_bytes", [61, 1 << 20])
+def test_a_folder_gives_the_records_and_quarantine_of_the_tables(spark, tmp_path, piece_bytes):
+    draw = random.Random(7)
+    loose = {f"{number}/{name}": text for number, (name, text) in enumerate(random_file(draw) for _ in range(220))}
+    loose |= dict.fromkeys(["_2024_auth.csv", "_north/auth.csv", ".hidden/auth.csv", "x/part-north-auth.csv"], AUTH)
+    loose |= {"empty_logon.csv": "", "bü ro%20[1]/auth.csv": 'time,user\n2024-11-04,"a\nn"\n2024-11-04,bo,,extra\n'}
+    bundles = {f"week{number}.dat": zipped(dict(draw.sample(sorted(loose.items()), 9))) for number in range(4)}
+    bundles |= {"cut.dat": bundles["week0.dat"][:-30], "no.ZIP": b""}
+    bundles["bad.zip"] = zipped({"auth.csv": b"\xff", "d/": ""})
+    stored = zipped({"auth.csv": AUTH * 99, "z.txt": "sum"}, zipfile.ZIP_STORED)
+    bundles["flipped.zip"] = stored.replace(b"sum", b"SUM")
+
+    from_folder, from_tables = in_both_forms(spark, tmp_path / "in box", loose, bundles, piece_bytes)
+    assert_same_rows(*(upload_entries(files).drop("upload_id") for files in (from_folder, from_tables)))
+    listed = ["kind", "file_name", "size_bytes", "defect"]
+    assert_same_rows(*(files.where("piece = 0").select(listed) for files in (from_folder, from_tables)))
+
+
+def test_a_large_bundle_is_unpacked_by_several_tasks(spark, tmp_path):
+    bundle = zipped({f"{number}/auth.csv": AUTH * 50 for number in range(40)}, zipfile.ZIP_STORED)
+    parts = survey_files(spark, list_files(spark, write_files(tmp_path, {"all.bin": bundle})), piece_bytes=200)
+    assert read_parts(parts, ["auth"], 200).selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_a_file_with_an_endless_record_is_set_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("weekwatch.sources.bundles.LONGEST_RECORD", 500)
+    loose = {"auth.csv": f'{AUTH}2024-11-04,"{AUTH * 50}"\n{AUTH}', "logon.csv": AUTH + "x" * 2_000}
+    for files in in_both_forms(spark, tmp_path, loose, {"b.zip": zipped(loose)}, piece_bytes=100):
+        assert_same_rows(upload_entries(files).select("problem"), [("record_too_long",)] * 4)
 
 
-def test_exports_of_one_log_with_different_headers_count_together(spark, tmp_path, monkeypatch):
+def test_a_new_upload_of_the_same_name_and_size_is_staged(spark, tmp_path):
+    area = StagingArea(spark, str(tmp_path / "staging"))
+    for text in (AUTH, AUTH, AUTH.replace("ann", "bob")):
+        area.stage(find_uploads(spark, write_files(tmp_path / "inbox", {"auth.csv": text})))
+    assert_same_rows(upload_entries(area.files()).select("user_name").dropna(), [("ann",), ("bob",)])
+
+
+def test_tables_exports_and_bundles_of_one_log_count_together(spark, tmp_path):
     files = {
-        "north [1]/AUTH.csv": "time,account,src,status\n2024-11-04 12:00:00,ann,PC,Fail\n11/5/2024 3:00:00,ann,PC,OK\n",
+        "north [1]/AUTH.csv": "time,account,src,status\n04.11.2024 12:00,ann,PC,Fail\n11/5/2024 3:00:00,ann,PC,OK\n",
         "south_auth.csv/part-0.csv": "user,time\nann,2024-11-06 12:00:00\n",
+        "south_auth.csv/part-1.csv": AUTH,
+        "south_auth.csv/_SUCCESS": "",
+        "week": zipped({"auth.csv": AUTH}),
+        "Profile.csv": "name\nann\n",
         "notes.txt": "no log",
     }
-    logs = find_logs(spark, write_files(tmp_path, files))
+    table = table_of(spark, "auth_log", "user_name event_time source_host", [("ann", at("2024-11-07 12:00"), "PC")])
+    table.write.parquet(str(tmp_path / "auth_log.parquet"))
+    logs, quarantine = find_logs(spark, write_files(tmp_path, files), ["dd.MM.yyyy HH:mm"])
     assert list(logs) == ["auth"]
-    assert_same_rows(profile_of_logs(logs, "auth"), [("ann", at("2024-11-04").date(), 3, 2, 2, 3, 1, 2 / 3)])
-
-    monkeypatch.setattr("weekwatch.sources.folders.MOST_SEPARATE_SCANS", 1)
-    with pytest.raises(TooManyExportsError):
-        find_logs(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize("largest_cell_bytes", [0, 1 << 20])
-def test_a_folder_of_uploads_is_read_whether_loaded_or_linked(spark, tmp_path, monkeypatch, largest_cell_bytes):
-    monkeypatch.setattr("weekwatch.sources.folders.LARGEST_CELL_BYTES", largest_cell_bytes)
-    text = "user,time\nann,2024-11-04\n"
-    files = {"bü ro%20/logon.csv": text, "week 1.ZIP": zipped({"x/auth.csv": text}), "file.csv": b"user,time\n\xff,1\n"}
-    entries = upload_entries(upload_files(find_uploads(spark, write_files(tmp_path / "in box", files))))
-    assert_same_rows(
-        upload_records(entries, columns=["kind", "file_name", "user_name"]),
-        [("csv", "bü ro%20/logon.csv", "ann"), ("zip", "x/auth.csv", "ann")],
-    )
-    assert rows_of(entries.select("file_name", "problem").dropna()) == [("file.csv", "not_utf8")]
+    assert_same_rows(profile_of_logs(logs, "auth"), [("ann", at("2024-11-04").date(), 6, 4, 4, 5, 1, 4 / 6)])
+    expected = [("Profile.csv", "no_time_column"), ("notes.txt", "unrouted")]
+    assert_same_rows(quarantine.select("file_name", "problem"), expected)
+
+
+def test_persons_are_linked_in_csv_logs_of_any_firm(spark, tmp_path):
+    files = {
+        "logon.csv": "id,date,computer\nALee,2024-11-04,PC-1\n",
+        "file.csv": "user,time\naroe,2024-11-04\n",
+        "auth.csv": "account,time\npc-1$,2024-11-04\n",
+        "emails.csv": "from,date\nAnn Lee <alee@acme.test>,2024-11-04\nAnn Roe <aroe@acme.test>,2024-11-04\n",
+    }
+    logs = find_logs(spark, write_files(tmp_path, files)).logs
+    renames = stored_renames(logs, "acme.test")
+    assert_same_rows(person_profile(logs, renames, "mail").select("user_name"), [("alee",), ("aroe",)])
+    assert_same_rows(person_profile(logs, renames, "auth").select("user_name"), [("alee",)])
 
 
 def test_command_line_batch_jobs(spark, tiny_dir, tmp_path, capsys):
@@ -90,9 +139,13 @@ def test_command_line_batch_jobs(spark, tiny_dir, tmp_path, capsys):
 
 
 def test_command_line_upload_jobs(spark, tiny_dir, tmp_path):
-    inbox = write_files(
-        tmp_path / "inbox", {f"{file.upload_id}/{file.name}": file.content for file in loose_files(tiny_dir)}
-    )
+    files = {f"{file.upload_id}/{file.name}": file.content for file in loose_files(tiny_dir)}
+    inbox = write_files(tmp_path / "inbox", files | {"bundle": zipped({"auth.csv": AUTH})})
     assert main(["stage", inbox, f"{tmp_path}/staging"]) == 0
-    assert main(["detect-uploads", inbox, f"{tmp_path}/out"]) == 0
-    assert spark.read.csv(f"{tmp_path}/out/attack_mapping", header=True).count()
+    mappings = []
+    for command in ("detect-uploads", "detect"):
+        assert main([command, inbox, f"{tmp_path}/{command}"]) == 0
+        assert (tmp_path / command / "quarantine").exists()
+        mappings.append(rows_of(spark.read.csv(f"{tmp_path}/{command}/attack_mapping", header=True)))
+    assert mappings[0]
+    assert_same_rows(*mappings)

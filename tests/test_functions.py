@@ -21,6 +21,17 @@ def evaluate(spark):
     return results
 
 
+def test_further_time_formats_are_optional(evaluate):
+    expected = {
+        " 09.03.2025 02:30": at("2025-03-09 02:30"),
+        "2024/11/04 09:15:02": at("2024-11-04 09:15:02"),
+        "2024-11-04": at("2024-11-04"),
+        "31.02.2025 02:30": None,
+    }
+    assert evaluate(parse_event_time("value", ["dd.MM.yyyy HH:mm", "yyyy/MM/dd HH:mm:ss"]), expected) == expected
+    assert evaluate(parse_event_time("value"), ["2024/11/04 09:15:02"]) == {"2024/11/04 09:15:02": None}
+
+
 def test_times_are_read_as_written(evaluate):
     expected = {
         "2024-11-04": at("2024-11-04 00:00:00"),

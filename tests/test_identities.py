@@ -74,7 +74,8 @@ def test_linking_merges_user_weeks_and_loses_no_events(spark, small_dir):
     assert by_person[1:] == by_name[1:]
 
 
-def test_most_decisions_per_person_get_a_real_vote(spark, small_dir):
-    decisions = jobs.detect_per_person(spark, small_dir)
+def test_most_decisions_per_person_get_a_real_vote(spark, small_dir, tmp_path):
+    decisions = jobs.detect_per_person(spark, small_dir, str(tmp_path))
+    assert (tmp_path / "attack_mapping").exists()
     assert decisions.join(profiles.person_profile(spark, small_dir), "entity_key", "left_anti").isEmpty()
     assert decisions.where("models_present > 1").count() > decisions.count() / 2

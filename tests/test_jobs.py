@@ -1,12 +1,14 @@
 """The batch jobs: their results, their outputs, and what happens when they are stopped or run again."""
 
 import json
+import os
 from datetime import date
 from itertools import combinations
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, at, rows_of, run_definition, table_of
 from tests.plain_uploads import bundle_members, loose_files, plain_profile
@@ -22,7 +24,7 @@ from weekwatch.sources.tables import read_logs, read_uploads
 from weekwatch.storage.exports import read_export
 from weekwatch.storage.tables import KeyedTable
 
-REPORTS = {"run_summary", "anomaly_rate", "score_histograms", "score_density_grid"}
+REPORTS = {"run_summary", "training_losses", "anomaly_rate", "score_histograms", "score_density_grid"}
 TAGGED_OUTPUTS = {DECISIONS_EXPORT, MAPPING_EXPORT, "top_tagged_anomalies", "top_tags", *REPORTS}
 
 
@@ -99,7 +101,10 @@ def test_the_detection_only_job_ranks_the_same_decisions(spark, awkward_dir, exp
 
 
 def test_the_aligned_job_scores_the_aligned_test_rows(spark, small_dir, tmp_path):
-    assert jobs.detect_aligned_top_tagged(spark, small_dir, str(tmp_path)).count() == 30
+    top = jobs.detect_aligned_top_tagged(spark, small_dir, str(tmp_path))
+    mapping = read_export(spark, str(tmp_path), MAPPING_EXPORT, StructType.fromDDL(detection.MAPPING_SCHEMA)).collect()
+    ranked = sorted(mapping, key=lambda row: (-row.fused_flag, -row.composite_score, row.entity_key))[:30]
+    assert_same_rows(top, [(place, *(row[name] for name in top.columns[1:])) for place, row in enumerate(ranked, 1)])
     untrained = baseline.fused_decisions_aligned(spark, small_dir)
     trained = read_export(spark, str(tmp_path), DECISIONS_EXPORT, untrained.schema)
     scored_by = ["entity_key", *(F.isnull(f"{source}_iso") for source in SOURCES)]
@@ -119,6 +124,14 @@ def test_a_missing_source_changes_no_other_scores(spark, awkward_dir, explained,
     )
 
 
+def test_a_site_without_host_logs_gets_both_exports(spark, awkward_dir, tmp_path):
+    result = jobs.detect_with_missing_log(spark, awkward_dir, str(tmp_path))
+    for name, written in {MAPPING_EXPORT: result, DECISIONS_EXPORT: result.select(result.columns[:11])}.items():
+        assert_same_rows(read_export(spark, str(tmp_path), name, written.schema), written)
+    with pytest.raises(FileExistsError, match="tags of an earlier run"):
+        detection.detect(read_logs(spark, awkward_dir, ["auth"])).write(str(tmp_path))
+
+
 def test_without_a_complete_source_nothing_is_written(spark, awkward_dir, tmp_path):
     for names in ([], ["logon", "file"]):
         assert detection.detect_and_explain(read_logs(spark, awkward_dir, names), str(tmp_path)) is None
@@ -156,9 +169,9 @@ def test_the_upload_job_skips_a_source_whose_log_is_absent(spark, small_dir, tmp
     assert (run.features.sources, run.missing_logs) == (["auth"], ["device", "mail"])
 
 
-def test_the_timeline_is_stored_by_week(spark, tiny_dir, tmp_path):
-    timeline = logs.event_timeline(spark, tiny_dir, str(tmp_path / "events"))
-    one_week = spark.read.parquet(str(tmp_path / "events" / "week_start=2024-12-02"))
+def test_each_run_of_the_timeline_is_stored_by_week(spark, tiny_dir, tmp_path):
+    _, timeline = (logs.event_timeline(spark, tiny_dir, str(tmp_path)) for _ in range(2))
+    one_week = spark.read.parquet(str(max(tmp_path.glob("batch=*/week_start=2024-12-02"))))
     assert_same_rows(one_week, timeline.where("week_start = '2024-12-02'").drop("week_start"))
 
 
@@ -179,6 +192,29 @@ def test_scoring_in_steps_with_a_stop_equals_scoring_at_once(spark, awkward_dir,
         assert sorted(rows_of(routine.score_new_weeks(given, first_new_week, folder))) == sorted(rows_of(at_once))
 
 
+def test_a_second_run_reads_only_the_new_delivery(spark, tmp_path):
+    def deliver_and_score(rows: list[tuple]) -> dict:
+        delivered = table_of(spark, "auth_log", "user_name event_time", rows)
+        delivered.write.mode("append").parquet(str(tmp_path / "auth_log.parquet"))
+        given = read_logs(spark, str(tmp_path), ["auth"])
+        scores = routine.score_new_weeks(given, date(2025, 1, 6), str(tmp_path / "state"))
+        return dict(rows_of(scores.selectExpr("entity_key", "z[0]")))
+
+    history = [(f"user{n}", at("2024-12-02 12:00")) for n in range(20)]
+    ann, bo = ("ann", at("2025-01-06 12:00")), ("bo", at("2025-01-13 12:00"))
+    assert deliver_and_score([*history, ann, bo]) == {"ann|2025-01-06": 0, "bo|2025-01-13": 0}
+
+    # Made-up damage to all but the footer of the first delivery: reading any of its rows would fail.
+    (first,) = (tmp_path / "auth_log.parquet").glob("*.parquet")
+    data, times = first.read_bytes(), first.stat()
+    footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+    first.write_bytes(data[:4] + b"\xff" * (footer - 4) + data[footer:])
+    os.utime(first, ns=(times.st_atime_ns, times.st_mtime_ns))
+    first.with_name(f".{first.name}.crc").unlink()
+    assert deliver_and_score([ann, ann]) == {"ann|2025-01-06": 2, "bo|2025-01-13": 0}
+    assert len(list(tmp_path.glob("state/scores/*/week=2025-01-13"))) == 1
+
+
 def test_new_weeks_are_scaled_by_history_alone(spark, tmp_path):
     history = [(f"user{n}", at("2024-12-02 12:00"), "ok") for n in range(20) for _ in range(1 + 2 * (n % 2))]
     auth = table_of(

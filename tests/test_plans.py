@@ -4,9 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import assert_same_rows
 from weekwatch.queries.registry import QUERIES
-from weekwatch.sources.tables import read_table
 
 PURE_EXPRESSION_QUERIES = [
     "combined_profile",
@@ -57,10 +55,6 @@ def test_a_mail_date_is_parsed_once(plan_of):
     assert plan_of("mail_profile").count("as timestamp_ntz") == 1
 
 
-def test_a_text_table_with_one_row_group_is_dealt_to_all_cores(spark, large_dir, monkeypatch):
-    as_stored = read_table(spark, large_dir, "mail_log")
-    monkeypatch.setattr("weekwatch.sources.tables.LEAST_BYTES_PER_TASK", {"mail_log": 1})
-    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
-    spread = read_table(spark, large_dir, "mail_log")
-    assert [rows.selectExpr("spark_partition_id()").distinct().count() for rows in (as_stored, spread)] == [1, 8]
-    assert_same_rows(spread, as_stored)
+def test_each_upload_table_is_scanned_and_unpacked_once(plan_of):
+    plan = plan_of("upload_auth_profile")
+    assert re.findall(r"^\(\d+\) (Scan|MapInArrow)", plan, re.MULTILINE) == ["Scan", "Scan", "MapInArrow"]

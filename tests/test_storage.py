@@ -10,10 +10,11 @@ from weekwatch.storage.tables import BatchTable, KeyedTable
 from weekwatch.storage.workspace import materialize, shared_folder
 
 SCHEMA = "key string, value int"
+WEEK = "IF(key = 'c', DATE '2025-01-06', DATE '2025-01-13')"
 
 
 def test_upserts_insert_update_and_withdraw_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "odd [name]"), SCHEMA, ["key"], compact_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path / "odd [name]"), SCHEMA, ["key"], WEEK, compact_every=2), {}
     assert table.read().count() == 0
     for label, changes in enumerate(
         [{"a": 1, "b": 1}, {"a": 2, "c": 1}, {"b": 0}, {"b": 3, "c": 0, None: 1}, {}, {"a": 0}]
@@ -25,6 +26,20 @@ def test_upserts_insert_update_and_withdraw_across_snapshots(spark, tmp_path):
     assert table.labels() == list("012345")
 
 
+def test_an_upsert_and_a_compaction_touch_no_other_week(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK, compact_every=2)
+    table.upsert(small_table(spark, [("a", 1), ("c", 1)], SCHEMA), "both-weeks")
+    (other_week,) = tmp_path.glob("*/week=2025-01-06/*.parquet")
+    other_week.write_bytes(b"made up: any attempt to read this fails")
+    for value in (2, 3, 4):
+        changes = small_table(spark, [("a", value), ("never there", 0)], SCHEMA)
+        table.upsert(changes, str(value), withdraw=F.col("value") == 0)
+    assert list(tmp_path.glob("*snapshot*")) and list(tmp_path.glob("*/week=2025-01-06/*.parquet")) == [other_week]
+    assert_same_rows(table.read(["2025-01-13"]), [("a", 4)])
+    written = spark.read.parquet(*map(str, tmp_path.glob("*/week=2025-01-13/*.parquet")))
+    assert_same_rows(written.select("key").distinct(), [("a",)])
+
+
 def test_a_batch_without_its_marker_does_not_count(spark, tmp_path, monkeypatch):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     with monkeypatch.context() as patch:
@@ -45,10 +60,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     )
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_a_folder_that_its_machines_share():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "file:/scratch"
+    with pytest.raises(RuntimeError, match="local to each machine"):
+        shared_folder(cluster)
+    cluster.conf["spark.weekwatch.sharedMount"] = "true"
+    assert shared_folder(cluster) == "file:/scratch"
 
 
 def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):

@@ -19,14 +19,17 @@ SETTINGS = StreamSettings(state_partitions=2)
 
 
 def run_with_a_stop(spark, data_dir, tmp_path, monkeypatch, tables, start):
-    """Deliver each table in three parts. The second run dies just after it has stored its batch."""
+    """Deliver each table in three parts. The second run dies just after it has stored its batch, or within it."""
     commit = files.touch
 
+    def die_in_mid_batch(log, *arguments):
+        return start(log.where("assert_true(event_id % 50 != 0, 'stopped') IS NULL"), *arguments)
+
     def commit_and_die(*arguments):
         commit(*arguments)
         raise RuntimeError("stopped")
 
-    def deliver_and_run(part: int):
+    def deliver_and_run(part: int, start=start):
         for table in tables:
             rows = pq.read_table(table_path(data_dir, table))
             (tmp_path / table).mkdir(exist_ok=True)
@@ -36,7 +39,8 @@ def run_with_a_stop(spark, data_dir, tmp_path, monkeypatch, tables, start):
 
     deliver_and_run(0)
     if start is jobs.drop_redeliveries:
-        deliver_and_run(1)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            deliver_and_run(1, die_in_mid_batch)
     else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(files, "touch", commit_and_die)

@@ -6,21 +6,23 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from weekwatch.catalog import SOURCE_LOGS
+from weekwatch.catalog import FIRM_DOMAIN, SOURCE_LOGS
 from weekwatch.models.autoencoder import AutoencoderSettings
 from weekwatch.models.detector import ModelStore
 from weekwatch.models.forest import ForestSettings
 from weekwatch.operators.splitting import Shuffle, TooFewRowsError
 from weekwatch.plans import detection, routine
+from weekwatch.plans.intake import find_logs, find_uploads
 from weekwatch.plans.profile_store import ProfileStore
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.staging import StagingArea
+from weekwatch.plans.sweep import sweep_all_user_weeks
 from weekwatch.queries.registry import QUERIES
 from weekwatch.session import session_builder
 from weekwatch.sources.events import LogSchemaError
-from weekwatch.sources.folders import TooManyExportsError, find_logs, find_uploads
+from weekwatch.storage.exports import write_export
 from weekwatch.storage.files import child
 from weekwatch.streaming import ingest, jobs
 from weekwatch.streaming.runner import StreamSettings, read_stream
@@ -44,9 +46,21 @@ def _settings(args: argparse.Namespace) -> Settings:
         autoencoder=AutoencoderSettings(bottleneck=args.bottleneck, epochs=args.epochs, seed=args.seed),
         forest=ForestSettings(trees=args.trees, seed=args.seed),
         percentile=args.percentile,
+        time_formats=tuple(args.time_formats),
+        firm_domain=getattr(args, "firm_domain", FIRM_DOMAIN),
     )
 
 
+def _logs(spark: SparkSession, args: argparse.Namespace, output_folder: str) -> dict[str, DataFrame]:
+    """The logs in the folder ``args.logs``. What has to be set aside is exported as 'quarantine'."""
+    logs, quarantine = find_logs(spark, args.logs, args.time_formats, getattr(args, "limit", None))
+    if quarantine is not None:
+        write_export(quarantine, output_folder, "quarantine")
+    if not logs:
+        raise FileNotFoundError(f"{args.logs} holds no usable log.")
+    return logs
+
+
 def _show(run: detection.Detection | None) -> None:
     if run is None:
         logger.warning("No source has all of its logs, so nothing was scored.")
@@ -58,8 +72,8 @@ def _show(run: detection.Detection | None) -> None:
 
 
 def detect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score, fuse and explain the logs in a folder (Parquet tables or CSV files)."""
-    logs = find_logs(spark, args.logs, args.limit)
+    """Score, fuse and explain the logs in a folder (Parquet tables, CSV files and ZIP bundles)."""
+    logs = _logs(spark, args, args.output)
     run = detection.detect(logs, _settings(args), explaining=not args.no_tags, per_person=args.per_person)
     if run is not None:
         run.write(args.output)
@@ -71,6 +85,12 @@ def detect_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(detection.detect_and_explain_uploads(find_uploads(spark, args.uploads), args.output, _settings(args)))
 
 
+def sweep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge every user-week of the logs in a folder by ten-fold cross-validation."""
+    decisions = sweep_all_user_weeks(_logs(spark, args, args.output), args.output, _settings(args))
+    decisions.groupBy("models_present", "fused_flag").count().orderBy("models_present", "fused_flag").show()
+
+
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unpack new uploads into a staging folder and count what has arrived."""
     area = StagingArea(spark, args.staging)
@@ -80,13 +100,13 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the score table in a state folder, training first if it has no saved models."""
-    scores = routine.score_new_weeks(find_logs(spark, args.logs), args.first_new_week, args.state, _settings(args))
+    scores = routine.score_new_weeks(_logs(spark, args, args.state), args.first_new_week, args.state, _settings(args))
     scores.groupBy("source", "ae_flag").count().orderBy("source", "ae_flag").show()
 
 
 def update_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one named delivery of logs to a profile store."""
-    applied = ProfileStore(spark, args.store).apply(args.delivery, find_logs(spark, args.logs))
+    applied = ProfileStore(spark, args.store).apply(args.delivery, _logs(spark, args, args.store))
     logger.info("Delivery %s %s.", args.delivery, "is applied" if applied else "was applied before")
 
 
@@ -117,8 +137,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _add_time_option(parser: argparse.ArgumentParser) -> None:
+    about = "a further pattern for times given as text, such as 'dd.MM.yyyy HH:mm'; may be repeated"
+    parser.add_argument("--time-format", action="append", default=[], dest="time_formats", help=about)
+
+
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
     defaults = Settings()
+    _add_time_option(parser)
     parser.add_argument("--aligned", action="store_true", help="one split order for all sources, so that votes combine")
     parser.add_argument("--percentile", type=float, default=defaults.percentile, help="of the validation errors")
     parser.add_argument("--bottleneck", type=int, default=defaults.autoencoder.bottleneck)
@@ -141,18 +167,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     own = command(detect, "logs", "output")
     own.add_argument("--no-tags", action="store_true", help="detect only, without indicators and tags")
-    own.add_argument("--per-person", action="store_true", help="link the aliases in the collector's tables first")
+    own.add_argument("--per-person", action="store_true", help="link each person's accounts and addresses first")
+    own.add_argument("--firm-domain", default=FIRM_DOMAIN, help="whose mail addresses belong to accounts")
     own.add_argument("--limit", type=int, help="read at most this many rows of each log, for a quick trial")
     _add_model_options(own)
 
     _add_model_options(command(detect_uploads, "uploads", "output"))
+    _add_model_options(command(sweep, "logs", "output"))
     command(stage, "uploads", "staging")
 
     own = command(score, "logs", "state")
     own.add_argument("--first-new-week", type=date.fromisoformat, required=True, help="earlier weeks are history")
     _add_model_options(own)
 
-    command(update_profiles, "logs", "store").add_argument("--delivery", required=True, help="a name such as 2025-01")
+    own = command(update_profiles, "logs", "store")
+    own.add_argument("--delivery", required=True, help="a name such as 2025-01")
+    _add_time_option(own)
 
     own = command(stream)
     own.add_argument("job", choices=["host-profile", "auth-scoring", *_ONE_TABLE_STREAMS])
@@ -176,7 +206,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(session_builder().getOrCreate(), args)
-    except (LogSchemaError, TooFewRowsError, TooManyExportsError, FileNotFoundError, FileExistsError) as error:
+    except (LogSchemaError, TooFewRowsError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
     return 0

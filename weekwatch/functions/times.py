@@ -1,9 +1,11 @@
 """Wall-clock times and calendar weeks. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weekwatch.functions.literals import sql_list
+from weekwatch.functions.literals import sql_list, sql_text
 
 _MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 _WEEKDAYS = "mon|tue|wed|thu|fri|sat|sun"
@@ -16,12 +18,25 @@ _MONTH_FIRST = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d:\d\d) *\z"
 _MAIL = rf"(?is)^ *(?:(?:{_WEEKDAYS}), )?(\d\d?) (?:{_MONTHS}) ({_YEAR}) ({_CLOCK})(?: .*)?\z"
 
 
-def parse_event_time(text: str) -> Column:
-    """The time as written in ISO, month-first or mail form; null for anything else.
+def parse_event_time(text: str, formats: Sequence[str] = ()) -> Column:
+    """The time as written in ISO, month-first or mail form or in one of ``formats``; null for anything else.
 
+    ``formats`` are Spark datetime patterns without a zone, such as 'dd.MM.yyyy HH:mm', and are tried first.
     Weekdays and zones are ignored, because behaviour is judged by the clock on the user's wall.
-    Each form is rewritten as ISO text, so that one cast rejects the impossible dates.
     """
+    return F.coalesce(*(_in_format(text, pattern) for pattern in formats), _in_known_form(text))
+
+
+def _in_format(text: str, pattern: str) -> Column:
+    """Read as UTC, where no hour is skipped. Failing is slow, so texts that lack a separator are not tried."""
+    separators = sorted(set(pattern.partition("[")[0]) & set("-/.:"))
+    plausible = " AND ".join(["true", *(f"contains({text}, '{sign}')" for sign in separators)])
+    instant = f"try_to_timestamp(trim({text}) || ' Z', {sql_text(pattern + ' X')})"
+    return F.expr(f"IF({plausible}, timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970'), NULL)")
+
+
+def _in_known_form(text: str) -> Column:
+    """Each form is rewritten as ISO text, so that one cast rejects the impossible dates."""
     month_name = rf"lower(regexp_extract({text}, r'\d ([A-Za-z]+) '))"
     month = f"string(array_position(array{sql_list(_MONTHS.split('|'))}, {month_name}))"
     return F.expr(

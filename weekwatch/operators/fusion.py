@@ -10,10 +10,10 @@ from weekwatch.catalog import SOURCES
 SCORE_COLUMNS = ("ae_flag", "iso", "ae_err")
 
 
-def fuse(scores: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+def fuse(scores: DataFrame, sources: Sequence[str] = SOURCES, columns: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """One decision per ``entity_key`` in a score table (source, entity_key, ae_flag, iso, ae_err).
 
-    Each source's scores become columns, null where it did not score the key. A key is flagged when
+    Each source's ``columns`` are lined up, null where it did not score the key. A key is flagged when
     at least half of the sources that scored it flag it; the forests do not vote. The composite is
     the plain mean of all errors and forest scores, so a large error outweighs the rest.
     """
@@ -21,7 +21,7 @@ def fuse(scores: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
         *(
             F.expr(f"max(IF(source = '{source}', {score}, NULL)) AS {source}_{score}")
             for source in sources
-            for score in SCORE_COLUMNS
+            for score in columns
         )
     )
 

@@ -92,6 +92,12 @@ def combine_profiles(stacked: DataFrame, by: Sequence[str] = (*USER_WEEK, "entit
     return stacked.groupBy(*by).agg(*(F.expr(f"max({name}) AS {name}") for name in ALL_FEATURES))
 
 
+def split_by_source(combined: DataFrame) -> DataFrame:
+    """Combined profile rows once for each ``source`` that knows them, in the form that the models score."""
+    known = ", ".join(f"nvl2({names[0]}, '{source}', NULL)" for source, names in FEATURES.items())
+    return combined.withColumn("source", F.expr(f"explode(array_compact(array({known})))"))
+
+
 def feature_vector() -> Column:
     """The features of a stacked row's own source, as an array of doubles."""
     return per_source(

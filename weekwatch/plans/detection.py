@@ -5,23 +5,25 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from weekwatch.catalog import LOGS, SOURCES, complete_sources
+from weekwatch.models.autoencoder import Training, history_table
 from weekwatch.operators import reports
 from weekwatch.operators.fusion import fuse
 from weekwatch.operators.identities import person_profile, stored_renames
-from weekwatch.operators.profiles import profile_of_logs
+from weekwatch.operators.profiles import feature_vector, profile_of_logs
 from weekwatch.operators.rules import RULES, explain, scored_evidence
 from weekwatch.operators.scoring import calibrate, flag_scores
 from weekwatch.plans.features import Features, prepare_features, store_profiles
-from weekwatch.plans.intake import take_in
+from weekwatch.plans.intake import find_uploads, take_in
 from weekwatch.plans.settings import Settings
-from weekwatch.plans.training import trained_scores
-from weekwatch.session import concurrently, for_each, small_table
+from weekwatch.plans.training import fit_models, held_out_scores
+from weekwatch.session import concurrently, for_each, small_table, union_all
 from weekwatch.sources.events import resolve_columns
 from weekwatch.sources.uploads import Uploads, upload_files
 from weekwatch.storage.exports import write_export
+from weekwatch.storage.files import names_in
 from weekwatch.storage.workspace import fresh_folder, materialize
 
 DECISIONS_EXPORT = "fused_decisions"
@@ -44,6 +46,7 @@ class Detection:
     """The outcome of a run. ``explained`` is None for a run that only detects."""
 
     features: Features
+    trainings: list[Training]
     thresholds: Mapping[str, float]
     log_rows: DataFrame
     missing_logs: list[str]
@@ -55,6 +58,7 @@ class Detection:
         """The run's reports by name; each is planned only when it is called."""
         tables = {
             "run_summary": partial(reports.run_summary, self.log_rows, self.features.sizes, self.thresholds),
+            "training_losses": partial(history_table, self.decisions.sparkSession, self.trainings),
             "anomaly_rate": partial(reports.anomaly_rate, self.decisions),
             "score_histograms": partial(reports.score_histograms, self.scores, self.thresholds),
             "score_density_grid": partial(reports.score_density_grid, self.scores),
@@ -66,12 +70,29 @@ class Detection:
             "top_tags": partial(reports.top_tags, self.explained),
         }
 
+    def profile_rows(self) -> DataFrame:
+        """Every source's user-weeks with features and split; the test rows also with their scores and decision."""
+        rows = self.features.vectors.select("source", "entity_key", feature_vector().alias("features"), "split")
+        decisions = self.decisions if self.explained is None else self.explained
+        outcome = [name for name in ("fused_flag", "composite_score", "tags") if name in decisions.columns]
+        scored = rows.where("split = 'test'").join(self.scores, ["source", "entity_key"])
+        decided = scored.join(decisions.select("entity_key", *outcome), "entity_key")
+        return union_all([rows.where("split != 'test'"), decided])
+
     def write(self, output_folder: str) -> None:
-        """Export the decisions, their explanations and the reports as CSV, replacing earlier ones."""
-        exports = {DECISIONS_EXPORT: lambda: self.decisions, **self.reports()}
+        """Export the decisions, their explanations and the reports as CSV, replacing earlier ones.
+
+        A run without tags raises ``FileExistsError`` rather than leave an earlier run's tags beside its decisions.
+        """
+        spark, exports = self.decisions.sparkSession, {DECISIONS_EXPORT: lambda: self.decisions, **self.reports()}
+        earlier = names_in(spark, output_folder)
         if self.explained is not None:
             exports[MAPPING_EXPORT] = lambda: self.explained
-        for_each(self.decisions.sparkSession, exports, lambda name: write_export(exports[name](), output_folder, name))
+        elif MAPPING_EXPORT in earlier:
+            raise FileExistsError(f"{output_folder} holds the tags of an earlier run, which this one cannot replace.")
+        if "top_anomalies" in earlier:
+            exports["top_anomalies"] = partial(reports.top_anomalies, self.decisions)
+        for_each(spark, exports, lambda name: write_export(exports[name](), output_folder, name))
 
 
 def export_mapping(explained: DataFrame, output_folder: str) -> bool:
@@ -100,7 +121,8 @@ def _decide(
     """From the profiles of the sources that miss no log to their fused decisions."""
     sources = complete_sources(LOGS.keys() - missing)
     features = prepare_features(store_profiles(log_rows.sparkSession, sources, profile_of), sources, settings.shuffle)
-    raw_scores = trained_scores(features, settings)
+    models = fit_models(features, settings)
+    raw_scores = held_out_scores(features, models)
     calibration = calibrate(raw_scores, settings.percentile, features.most_validation_rows)
     for source, sizes in features.sizes.items():
         logger.info("Source %s: %s, threshold %g.", source, sizes, calibration.thresholds[source])
@@ -111,6 +133,7 @@ def _decide(
     result = materialize(result, "decisions")
     return Detection(
         features=features,
+        trainings=models.trainings,
         thresholds=calibration.thresholds,
         log_rows=log_rows,
         missing_logs=missing,
@@ -125,7 +148,7 @@ def detect(
 ) -> Detection | None:
     """Score and fuse any subset of the five logs, given by log name. None if no source is complete.
 
-    ``per_person`` links the collected logs' identities first, so that a person's aliases are scored
+    ``per_person`` links the logs' identities first, so that a person's aliases are scored
     and fused together. Raises ``LogSchemaError`` for a log without a user or time column, and
     ``TooFewRowsError`` for a source with fewer than ten user-weeks.
     """
@@ -134,15 +157,18 @@ def detect(
     missing = _missing_logs(logs)
     if not complete_sources(logs):
         return None
-    profile_of = partial(person_profile, logs, stored_renames(logs)) if per_person else partial(profile_of_logs, logs)
+    if per_person:
+        profile_of = partial(person_profile, logs, stored_renames(logs, settings.firm_domain))
+    else:
+        profile_of = partial(profile_of_logs, logs)
     return _decide(partial(profile_of, words=settings.words), reports.log_sizes(logs), missing, settings, explaining)
 
 
 def detect_and_explain(
-    logs: Mapping[str, DataFrame], output_folder: str, settings: Settings = Settings()
+    logs: Mapping[str, DataFrame], output_folder: str, settings: Settings = Settings(), per_person: bool = False
 ) -> Detection | None:
     """``detect`` with indicators and tags, exported to ``output_folder``. With no source, nothing is written."""
-    detection = detect(logs, settings, explaining=True)
+    detection = detect(logs, settings, explaining=True, per_person=per_person)
     if detection is not None:
         detection.write(output_folder)
     return detection
@@ -158,10 +184,17 @@ def detect_and_explain_uploads(
     return detect_and_explain_files(upload_files(uploads), output_folder, settings)
 
 
+def detect_and_explain_folder(
+    spark: SparkSession, folder: str, output_folder: str, settings: Settings = Settings()
+) -> Detection | None:
+    """``detect_and_explain_uploads`` for a folder of CSV files and ZIP bundles of any names, sizes and number."""
+    return detect_and_explain_uploads(find_uploads(spark, folder), output_folder, settings)
+
+
 def detect_and_explain_files(files: DataFrame, output_folder: str, settings: Settings = Settings()) -> Detection | None:
     """``detect_and_explain_uploads`` for files that are unpacked already, such as those of a staging area."""
     spark = files.sparkSession
-    intake = take_in(files, fresh_folder(spark, "intake"))
+    intake = take_in(files, fresh_folder(spark, "intake"), settings.time_formats)
     sizes, _ = concurrently(
         spark, intake.log_sizes().collect, lambda: write_export(intake.quarantine(), output_folder, "quarantine")
     )

@@ -1,12 +1,13 @@
 """A stored table of combined weekly profiles that is kept current delivery by delivery.
 
 Rates, means and distinct counts cannot be added up. So the table holds the totals that they are
-made from, and a second table remembers which hosts each user-week has already counted. A delivery
-adds its sums and its first sightings to the user-weeks that it touches; earlier logs are never
-read again, and neither are the stored rows of other weeks.
+made from and, in rows with a ``tally`` and a ``name``, the hosts that each user-week has already
+counted. A delivery adds its sums and its first sightings to the user-weeks that it touches, in one
+upsert. Earlier logs are never read again, and neither are the files of other weeks.
 """
 
 from collections.abc import Iterator, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,13 @@ from weekwatch.operators.tallies import (
     summed,
     tally_columns,
 )
-from weekwatch.session import concurrently, for_each, union_all
+from weekwatch.session import for_each, union_all
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import BatchTable, KeyedTable
+from weekwatch.storage.tables import KeyedTable
 from weekwatch.storage.workspace import materialize
 
-_KEY_SCHEMA = "user_name string, week_start date"
+_KEYS = [*USER_WEEK, "tally", "name"]
+_KEY_SCHEMA = "user_name string, week_start date, tally string, name string"
 
 
 class ProfileStore:
@@ -35,15 +37,14 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, folder: str, words: Vocabulary = Vocabulary()):
         self._tallies = all_tallies()
-        totals_schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in self._tallies)])
+        schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in self._tallies)])
         self._spark = spark
         self._words = words
-        self._totals = KeyedTable(spark, child(folder, "profiles"), totals_schema, USER_WEEK)
-        self._seen = BatchTable(spark, child(folder, "hosts_seen"), f"{_KEY_SCHEMA}, tally string, name string")
+        self._table = KeyedTable(spark, child(folder, "profiles"), schema, _KEYS, week="week_start")
 
     def applied_deliveries(self) -> list[str]:
         """The names of the deliveries that count, in the order in which they were applied."""
-        return self._totals.labels()
+        return self._table.labels()
 
     def apply(self, delivery: str, logs: Mapping[str, DataFrame]) -> bool:
         """Merge a named delivery of one or more of the logs. Returns False if it was applied before.
@@ -51,42 +52,46 @@ class ProfileStore:
         The upsert comes last and is what makes a delivery count, so one that was cut short is
         simply applied again.
         """
-        applied = self.applied_deliveries()
-        if delivery in applied:
+        if delivery in self.applied_deliveries():
             return False
         tallies = for_each(self._spark, logs, lambda name: log_tallies({name: logs[name]}, self._words))
         tallies = union_all(tallies.values())
         amounts, names = tally_columns(tallies)
-        sightings = name_sightings(tallies, USER_WEEK, names).distinct() if names else self._seen.read([])
-        added, _ = concurrently(
-            self._spark,
-            lambda: materialize(summed(tallies, USER_WEEK, amounts), "delivery"),
-            lambda: self._seen.append(sightings, delivery),
-        )
-
-        # The calendar bounds this list, and as literals the weeks reach the Parquet scans.
-        weeks = [row.week_start for row in added.select("week_start").distinct().collect()] if applied else []
-        in_those_weeks = F.col("week_start").isin(weeks)
-        known = self._seen.read(applied).where(in_those_weeks)
-        first_sightings = self._seen.read([delivery]).join(known, known.columns, "left_anti")
+        added = materialize(summed(tallies, [*USER_WEEK, *names], amounts), "delivery")
+        known = self._table.read(self._table.weeks_of(added))
+        sightings = name_sightings(added, USER_WEEK, names).distinct() if names else known.select(_KEYS).limit(0)
+        first_sightings = sightings.join(known, _KEYS, "left_anti")
         parts = [
-            self._totals.read().where(in_those_weeks),
-            added.withColumn("delivered", F.lit(1)),
+            known.where("tally IS NULL"),
+            added.drop(*names).withColumn("delivered", F.lit(1)),
             counted_sightings(first_sightings, USER_WEEK, names),
         ]
-        changed = summed(union_all(parts), USER_WEEK, [*self._tallies, "delivered"]).where("delivered = 1")
-        return self._totals.upsert(changed, delivery)
+        changed = summed(union_all(parts), USER_WEEK, [*self._tallies, "delivered"]).where("delivered > 0")
+        return self._table.upsert(union_all([changed, first_sightings]), delivery)
 
     def read(self) -> DataFrame:
         """The combined profile of all deliveries so far."""
-        combined = combined_from_totals(self._totals.read())
-        return combined.select(*USER_WEEK, entity_key().alias("entity_key"), *ALL_FEATURES)
+        return _combined(self._table.read())
 
+    def touched_by(self, delivery: str) -> DataFrame:
+        """The combined profile of just the user-weeks in an applied delivery, as that delivery left them."""
+        return _combined(self._table.upserted(delivery))
 
-def monthly_deliveries(logs: Mapping[str, DataFrame]) -> Iterator[tuple[str, dict[str, DataFrame]]]:
-    """Collected logs as deliveries named YYYY-MM, one per calendar month of ``received_at``, in order."""
-    months = union_all(rows.selectExpr("trunc(date(received_at), 'month') AS month") for rows in logs.values())
-    for (first_day,) in sorted(months.distinct().collect()):
+
+def _combined(stored: DataFrame) -> DataFrame:
+    combined = combined_from_totals(stored.where("tally IS NULL"))
+    return combined.select(*USER_WEEK, entity_key().alias("entity_key"), *ALL_FEATURES)
+
+
+def deliveries(logs: Mapping[str, DataFrame], period: str) -> Iterator[tuple[date, dict[str, DataFrame]]]:
+    """Collected logs cut by the calendar 'week' or 'month' of ``received_at``, in order, each with its first day."""
+    days = union_all(rows.selectExpr(f"trunc(date(received_at), '{period}') AS day") for rows in logs.values())
+    for (first_day,) in sorted(days.distinct().collect()):
         start = f"TIMESTAMP_NTZ '{first_day}'"
-        received = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
-        yield f"{first_day:%Y-%m}", {name: rows.where(received) for name, rows in logs.items()}
+        received = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 {period}"
+        yield first_day, {name: rows.where(received) for name, rows in logs.items()}
+
+
+def monthly_deliveries(logs: Mapping[str, DataFrame]) -> Iterator[tuple[str, dict[str, DataFrame]]]:
+    """``deliveries`` by month, named YYYY-MM."""
+    return ((f"{first_day:%Y-%m}", delivered) for first_day, delivered in deliveries(logs, "month"))

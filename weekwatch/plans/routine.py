@@ -1,31 +1,61 @@
-"""Routine operation: train once on past weeks, then keep a score table current with the saved models."""
+"""Routine operation: train once on past weeks, then keep a score table current with the saved models.
+
+A run takes the files that were written since the run before as one delivery, adds them to a profile store,
+and scores just the user-weeks that they touch. Late rows therefore correct old scores, and history is not
+read again. A delivery's bounds are written down before it is applied, so a stopped run is finished exactly.
+"""
 
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import complete_sources
+from weekwatch.catalog import SOURCE_LOGS, complete_sources
 from weekwatch.models.detector import ModelStore, score_profiles
-from weekwatch.operators.profiles import feature_vector, stacked_profiles
+from weekwatch.operators.profiles import split_by_source
 from weekwatch.plans.features import prepare_features, stored_profiles
+from weekwatch.plans.profile_store import ProfileStore
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.training import fit_detectors
-from weekwatch.session import session_of
+from weekwatch.session import for_each, session_of, small_table
+from weekwatch.sources.events import LogSchemaError, events_since
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import KeyedTable
+from weekwatch.storage.tables import BatchTable, KeyedTable
 
 _SCORE_SCHEMA = (
-    "source string, entity_key string, z array<double>, ae_err double, threshold double, ae_flag int, "
-    "iso_raw double, features array<double>, model_version string"
+    "source string, entity_key string, z array<double>, ae_err double, threshold double, ae_flag int, iso_raw double"
 )
+_STRETCH_SCHEMA = "log_name string, store string, log_rows bigint, after bigint, until bigint"
+
+
+def _written_at(log: DataFrame) -> Column:
+    """When a row's file was written, in microseconds, or null if it has none. A filter on it skips whole files."""
+    try:
+        return F.unix_micros(log.metadataColumn("_metadata")["file_modification_time"])
+    except AnalysisException:
+        return F.lit(None).cast("bigint")
+
+
+class _Stretch(NamedTuple):
+    """A log's part in a delivery: the profile store it goes to, the log's size then, and bounds on ``_written_at``."""
+
+    store: str
+    log_rows: int
+    after: int | None
+    until: int | None
+
+    def rows_of(self, log: DataFrame) -> DataFrame:
+        rows = log if self.after is None else log.where(_written_at(log) > self.after)
+        return rows if self.until is None else rows.where(_written_at(log) <= self.until)
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The score table in ``folder``. Each score is kept with the features and models that gave it."""
-    return KeyedTable(spark, folder, _SCORE_SCHEMA, ["source", "entity_key"])
+    """The score table in ``folder``."""
+    return KeyedTable(spark, folder, _SCORE_SCHEMA, ["source", "entity_key"], week="right(entity_key, 10)")
 
 
 def train_on_history(
@@ -40,29 +70,74 @@ def train_on_history(
     models.save(fit_detectors(prepare_features(history, sources, settings.shuffle), settings))
 
 
-def update_scores(stacked: DataFrame, models: ModelStore, scores: KeyedTable) -> None:
-    """Score, with the saved models, the rows that ``scores`` lacks or holds in an outdated form.
+def saved_models(
+    logs: Mapping[str, DataFrame], first_new_week: date, folder: str, settings: Settings = Settings()
+) -> ModelStore:
+    """The models of the state folder ``folder``, trained on the weeks before ``first_new_week`` if it has none."""
+    models = ModelStore(session_of(logs), child(folder, "models"))
+    if not models.versions():
+        stacked = stored_profiles(logs, settings.words)
+        train_on_history(stacked, complete_sources(logs), first_new_week, models, settings)
+    return models
+
 
-    A stored score is outdated once late events change its features or newer models are saved. The
-    upsert happens as a whole or not at all, so after a stop it is enough to call this again.
-    """
-    detectors = models.load()
-    pending = stacked.withColumns({"features": feature_vector(), "model_version": F.lit(models.versions()[-1])})
-    if scores.labels():
-        pending = pending.join(scores.read(), [*scores.keys, "features", "model_version"], "left_anti")
-    scores.upsert(score_profiles(pending, detectors), uuid.uuid4().hex)
+def _whole_log(log: DataFrame, store: str) -> _Stretch:
+    ((rows, until),) = log.agg(F.count("*"), F.max(_written_at(log))).collect()
+    return _Stretch(store, rows, None, until)
+
+
+def _appended(log: DataFrame, before: _Stretch) -> _Stretch | None:
+    """What was written since, or None if the older files no longer hold as many rows, by their Parquet footers."""
+    if before.until is None:
+        return None
+    newer = before._replace(after=before.until, until=None)
+    ((rows, until),) = newer.rows_of(log).agg(F.count("*"), F.max(_written_at(log))).collect()
+    if before._replace(after=None).rows_of(log).count() != before.log_rows:
+        return None
+    return newer._replace(log_rows=before.log_rows + rows, until=until or before.until)
+
+
+def _next_delivery(logs: Mapping[str, DataFrame], last: Mapping[str, _Stretch]) -> dict[str, _Stretch]:
+    spark = session_of(logs)
+    if last.keys() == logs.keys():
+        appended = for_each(spark, logs, lambda name: _appended(logs[name], last[name]))
+        if all(appended.values()):
+            return appended
+    store = f"profiles-{uuid.uuid4().hex}"
+    return for_each(spark, logs, lambda name: _whole_log(logs[name], store))
 
 
 def score_new_weeks(
     logs: Mapping[str, DataFrame], first_new_week: date, folder: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Bring the score table in ``folder`` up to date, training first if the folder has no models yet."""
-    spark = session_of(logs)
-    models, scores = ModelStore(spark, child(folder, "models")), score_table(spark, child(folder, "scores"))
-    if models.versions():
-        stacked = stacked_profiles(logs, settings.words)
-    else:
-        stacked = stored_profiles(logs, settings.words)
-        train_on_history(stacked, complete_sources(logs), first_new_week, models, settings)
-    update_scores(stacked.where(F.col("week_start") >= first_new_week), models, scores)
-    return scores.read().drop("features", "model_version")
+    """Bring the score table in ``folder`` up to date with ``logs``, training first if the folder has no models.
+
+    Logs that are not read from files, or that changed other than by gaining files, are profiled anew from
+    ``first_new_week`` on. After newer models are saved, all stored profiles are scored again.
+    """
+    if not complete_sources(logs):
+        raise LogSchemaError(f"No source has all of its logs among {sorted(logs)}.")
+    logs = {name: logs[name] for source in complete_sources(logs) for name in SOURCE_LOGS[source]}
+    spark, models = session_of(logs), saved_models(logs, first_new_week, folder, settings)
+    scores = score_table(spark, child(folder, "scores"))
+    journal = BatchTable(spark, child(folder, "deliveries"), _STRETCH_SCHEMA)
+    version = models.versions()[-1]
+
+    def apply(name: str, delivery: Mapping[str, _Stretch]) -> None:
+        if f"{name}.{version}" in scores.labels():
+            return
+        store = ProfileStore(spark, child(folder, next(iter(delivery.values())).store), settings.words)
+        store.apply(name, events_since({log: delivery[log].rows_of(logs[log]) for log in logs}, first_new_week))
+        same_models = all(label.endswith(f".{version}") for label in scores.labels()[-1:])
+        profiles = split_by_source(store.touched_by(name) if same_models else store.read())
+        scores.upsert(score_profiles(profiles, models.load()), f"{name}.{version}")
+
+    names = journal.labels()
+    last = {log: _Stretch(*stretch) for log, *stretch in journal.read(names[-1:]).collect()}
+    if last.keys() == logs.keys():
+        apply(names[-1], last)
+    delivery, name = _next_delivery(logs, last), str(len(names))
+    if any(stretch.after is None or stretch.after < stretch.until for stretch in delivery.values()):
+        journal.append(small_table(spark, [(log, *own) for log, own in delivery.items()], _STRETCH_SCHEMA), name)
+        apply(name, delivery)
+    return scores.read()

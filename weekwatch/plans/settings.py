@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from weekwatch.catalog import Vocabulary
+from weekwatch.catalog import FIRM_DOMAIN, Vocabulary
 from weekwatch.models.autoencoder import AutoencoderSettings
 from weekwatch.models.forest import ForestSettings
 from weekwatch.operators.rules import RULES, Rule
@@ -12,7 +12,11 @@ from weekwatch.operators.splitting import Shuffle
 
 @dataclass(frozen=True)
 class Settings:
-    """``percentile`` is that of the validation errors above which a user-week is flagged."""
+    """``percentile`` is that of the validation errors above which a user-week is flagged.
+
+    ``time_formats`` are further patterns for the times in CSV files, and ``firm_domain`` says whose mail
+    addresses belong to the firm's accounts when identities are linked.
+    """
 
     words: Vocabulary = Vocabulary()
     shuffle: Shuffle = Shuffle()
@@ -20,3 +24,5 @@ class Settings:
     forest: ForestSettings = ForestSettings()
     percentile: float = ALERT_PERCENTILE
     rules: tuple[Rule, ...] = RULES
+    time_formats: tuple[str, ...] = ()
+    firm_domain: str = FIRM_DOMAIN

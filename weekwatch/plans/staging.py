@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.operators.joins import skew_safe_join
+from weekwatch.sources.bundles import FILES_SCHEMA
 from weekwatch.sources.uploads import Uploads, upload_files
 from weekwatch.storage.tables import BatchTable
 from weekwatch.storage.workspace import materialize
 
-_SCHEMA = (
-    "kind string, upload_id bigint, member int, piece int, file_name string, size_bytes bigint, "
-    "defect string, header binary, content binary, log_name string"
-)
+_SCHEMA = f"{FILES_SCHEMA}, log_name string"
 
 
 class StagingArea:

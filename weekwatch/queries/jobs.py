@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from weekwatch.catalog import LOGS
 from weekwatch.operators import reports
 from weekwatch.operators.splitting import Shuffle
-from weekwatch.plans import detection, routine
-from weekwatch.plans.profile_store import ProfileStore, monthly_deliveries
+from weekwatch.plans import detection, routine, sweep
+from weekwatch.plans.history import DecisionHistory
+from weekwatch.plans.profile_store import ProfileStore, deliveries, monthly_deliveries
 from weekwatch.plans.settings import Settings
 from weekwatch.session import small_table, union_all
+from weekwatch.sources.events import events_since
 from weekwatch.sources.tables import read_logs, read_logs_as_stored, read_uploads
 from weekwatch.storage.workspace import fresh_folder
 
@@ -56,9 +58,26 @@ def detect_aligned_top_tagged(spark: SparkSession, data_dir: str, folder: str |
     return reports.top_tagged_anomalies(_explained_run(spark, data_dir, LOGS, folder, _ALIGNED).explained)
 
 
-def detect_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explained decisions per person instead of per spelling, with one split order for all sources."""
-    return detection.detect(read_logs(spark, data_dir), _ALIGNED, explaining=True, per_person=True).explained
+def detect_per_person(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The main job per person instead of per spelling, with one split order for all sources."""
+    logs, folder = read_logs_as_stored(spark, data_dir), folder or fresh_folder(spark, "output")
+    return detection.detect_and_explain(logs, folder, _ALIGNED, per_person=True).explained
+
+
+def sweep_all_user_weeks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A tagged decision on every user-week of the history, each by models that were not trained on it."""
+    return sweep.sweep_all_user_weeks(read_logs(spark, data_dir), folder or fresh_folder(spark, "output"))
+
+
+def decision_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None, first_new_week: date = FIRST_NEW_WEEK
+) -> DataFrame:
+    """Apply the logs week by week of their receipt, and return every version of the new user-weeks' decisions."""
+    logs, folder = read_logs(spark, data_dir), folder or fresh_folder(spark, "history")
+    history = DecisionHistory(spark, folder, routine.saved_models(logs, first_new_week, folder), first_new_week)
+    for week, delivered in deliveries(events_since(logs, first_new_week, keep=["received_at"]), "week"):
+        history.apply(week, delivered)
+    return history.read()
 
 
 def score_new_weeks(

@@ -7,7 +7,7 @@ from weekwatch.functions.text import body_length, keyword_hit, sender_user
 from weekwatch.functions.times import parse_event_time, week_start
 from weekwatch.operators import identities, quality
 from weekwatch.sources.tables import read_logs, read_table
-from weekwatch.storage.files import store
+from weekwatch.storage.tables import store_version
 from weekwatch.storage.workspace import fresh_folder
 
 
@@ -29,9 +29,9 @@ def mail_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_timeline(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """All five logs as one event table for analysts to search, stored with a partition per week."""
+    """All five logs as one event table for analysts to search. Each run is stored with a partition per week."""
     timeline = quality.event_timeline(read_logs(spark, data_dir))
-    return store(timeline, folder or fresh_folder(spark, "timeline"), partition_by=["week_start"])
+    return store_version(timeline, folder or fresh_folder(spark, "timeline"), partition_by=["week_start"])
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from weekwatch.catalog import SOURCE_LOGS
 from weekwatch.models import autoencoder, forest, peers
 from weekwatch.operators.scaling import fit_scaling, standardized
 from weekwatch.operators.scoring import calibrate, flag_scores
-from weekwatch.plans import diagnostics, training
+from weekwatch.plans import diagnostics, drill, training
 from weekwatch.plans.features import Features, features_of_logs, stored_profiles
 from weekwatch.session import small_table
 from weekwatch.sources.tables import read_logs
@@ -66,6 +66,11 @@ def source_scores(spark: SparkSession, data_dir: str, folder: str | None = None)
     return flag_scores(raw_scores, calibration)
 
 
+def planted_incident_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and AUC of both models and the baseline on incidents planted in the test user-weeks."""
+    return drill.planted_incident_drill(_features(spark, data_dir))
+
+
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-weeks grouped by similar host behaviour, so that each can be compared with its like."""
     stacked = stored_profiles(read_logs(spark, data_dir, SOURCE_LOGS["host"]))

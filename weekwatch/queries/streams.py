@@ -23,15 +23,13 @@ def _backfill(
     spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str, StreamSettings], LiveJob]
 ) -> DataFrame:
     stream = replay(spark, data_dir, table)
-    return job(stream, fresh_folder(spark, "stream"), replay_settings(spark, data_dir, [table])).finish()
+    return job(stream, fresh_folder(spark, "stream"), replay_settings(spark)).finish()
 
 
 def stream_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host profile, kept current from three streamed logs."""
-    tables = {name: f"{name}_log" for name in SOURCE_LOGS["host"]}
-    streams = for_each(spark, tables, lambda name: replay(spark, data_dir, tables[name]))
-    settings = replay_settings(spark, data_dir, tables.values())
-    return jobs.host_profile(streams, fresh_folder(spark, "stream"), settings).finish()
+    streams = for_each(spark, SOURCE_LOGS["host"], lambda name: replay(spark, data_dir, f"{name}_log"))
+    return jobs.host_profile(streams, fresh_folder(spark, "stream"), replay_settings(spark)).finish()
 
 
 def stream_mail_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries on the CSV files and ZIP bundles that branch offices upload."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +8,20 @@ from weekwatch.catalog import SOURCE_LOGS
 from weekwatch.plans.intake import Intake, take_in, unusable_entries, upload_profile
 from weekwatch.plans.staging import StagingArea
 from weekwatch.sources.tables import read_table, read_uploads
-from weekwatch.sources.uploads import Uploads, check_headers, of_logs, record_audit, upload_entries, upload_files
+from weekwatch.sources.uploads import Uploads, check_headers, record_audit, upload_entries, upload_files
 from weekwatch.storage.workspace import fresh_folder
 
 
-def _loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upload_files(Uploads(loose=read_table(spark, data_dir, "csv_uploads")))
+def _loose_files(spark: SparkSession, data_dir: str, log_names: Sequence[str] | None = None) -> DataFrame:
+    return upload_files(Uploads(loose=read_table(spark, data_dir, "csv_uploads")), log_names)
 
 
-def _take_in_loose(spark: SparkSession, data_dir: str, log_names: Iterable[str], folder: str | None) -> Intake:
-    return take_in(of_logs(_loose_files(spark, data_dir), log_names), folder or fresh_folder(spark, "intake"))
+def _profile(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return upload_profile(upload_files(read_uploads(spark, data_dir), SOURCE_LOGS[source]), source)
+
+
+def _take_in_loose(spark: SparkSession, data_dir: str, log_names: Sequence[str], folder: str | None) -> Intake:
+    return take_in(_loose_files(spark, data_dir, log_names), folder or fresh_folder(spark, "intake"))
 
 
 def stage_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -78,14 +82,14 @@ def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host profile of loose files and bundle members together."""
-    return upload_profile(upload_files(read_uploads(spark, data_dir)), "host")
+    return _profile(spark, data_dir, "host")
 
 
 def upload_auth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The auth profile of loose files and bundle members together."""
-    return upload_profile(upload_files(read_uploads(spark, data_dir)), "auth")
+    return _profile(spark, data_dir, "auth")
 
 
 def upload_mail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail profile of loose files and bundle members together."""
-    return upload_profile(upload_files(read_uploads(spark, data_dir)), "mail")
+    return _profile(spark, data_dir, "mail")

@@ -1,48 +1,37 @@
 """Unpacking uploads inside tasks: ZIP bundles into members, and large files into pieces.
 
-Members are streamed, never extracted to disk. A piece is a run of whole CSV lines, so the pieces
+Members are streamed, never extracted to disk. A piece is a run of whole CSV records, so the pieces
 of one file can be parsed by different tasks, and joining them restores the file byte for byte.
 """
 
-import codecs
 import io
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
-from itertools import chain
-from typing import BinaryIO
-from urllib.parse import quote
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from weekwatch.catalog import LOGS
+from weekwatch.catalog import log_of_file
 
 PIECE_BYTES = 4 << 20
+# A file with a record of about this length, as a quote that is never closed makes it, is set aside.
+LONGEST_RECORD = 256 << 20
 
-_FILES = pa.schema(
-    {
-        "kind": pa.string(),
-        "upload_id": pa.int64(),
-        "member": pa.int32(),
-        "piece": pa.int32(),
-        "file_name": pa.string(),
-        "size_bytes": pa.int64(),
-        "defect": pa.string(),
-        "header": pa.binary(),
-        "content": pa.binary(),
-    }
+FILES_SCHEMA = (
+    "kind string, upload_id bigint, member int, piece int, file_name string, size_bytes bigint, "
+    "defect string, header binary, content binary"
 )
-_LOG_SUFFIXES = tuple(log.file_suffix for log in LOGS.values())
 
 # What reading a cut, corrupted, encrypted or exotically compressed archive can raise.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -57,121 +46,127 @@ _DAMAGE = (
 _CLOSED_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _WHOLE_LINE = re.compile(rb"(?:\A\xef\xbb\xbf)?+%s(?:,%s)*+\n" % (_CLOSED_FIELD, _CLOSED_FIELD))
 _WHOLE_LINES = re.compile(rb"(?:%s)*+" % _WHOLE_LINE.pattern)
+_ROW_BYTES = 512
 
-# A quote that stays open for this long is taken as a stray one, so that memory stays bounded.
-_LONGEST_RECORD = 256 << 20
 
-Opener = Callable[[], BinaryIO]
+class Member(NamedTuple):
+    """A file of an upload: its number there, and where in the upload it lies."""
+
+    number: int
+    name: str
+    offset: int
+    open: Callable[[], BinaryIO]
+
+
+def first_record_end(data: bytes) -> int | None:
+    record = _WHOLE_LINE.match(data)
+    return record.end() if record else None
+
+
+def last_record_end(data: bytes) -> int:
+    return _WHOLE_LINES.match(data).end() if b'"' in data else data.rfind(b"\n") + 1
 
 
 def cut_into_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
-    """The stream in pieces of about ``piece_bytes`` that end where a CSV line ends."""
+    """The stream in pieces of about ``piece_bytes`` that end where a record ends, unless they have a ``defect_of``."""
     pending = stream.read(piece_bytes)
     while block := stream.read(piece_bytes):
-        if b'"' in pending and len(pending) < _LONGEST_RECORD:
-            end = _WHOLE_LINES.match(pending).end()
-        else:
-            end = pending.rfind(b"\n") + 1
+        end = len(pending) if len(pending) > LONGEST_RECORD else last_record_end(pending)
         if end:
             yield pending[:end]
         pending = pending[end:] + block
     yield pending
 
 
-def _open_upload(upload: dict) -> BinaryIO:
-    if upload["content"] is not None:
-        return io.BytesIO(upload["content"])
-    uri = quote(upload["path"].replace("s3a://", "s3://", 1), safe="/:@")
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
-
-
-def _is_large(upload: dict, piece_bytes: int) -> bool:
-    """Whether an upload unpacks to more than one piece. A bundle's index tells that without unpacking it."""
-    if upload["content"] is None or len(upload["content"]) > piece_bytes:
-        return True
+def defect_of(piece: bytes) -> str | None:
+    """Why the file that holds this run of lines cannot be parsed, if that shows in it."""
+    if len(piece) > LONGEST_RECORD:
+        return "record_too_long"
     try:
-        return sum(entry.file_size for entry in zipfile.ZipFile(_open_upload(upload)).infolist()) > piece_bytes
-    except _DAMAGE:
-        return False
+        piece.decode()
+    except UnicodeDecodeError:
+        return "not_utf8"
+    return None
 
 
-def _list_members(bundle: BinaryIO) -> list[tuple[str, Opener]]:
+def list_members(bundle: BinaryIO) -> list[Member]:
+    bundle.seek(0)
     starts_with_member = bundle.read(4) == b"PK\x03\x04"
     archive = zipfile.ZipFile(bundle)
     entries = archive.infolist()
     if starts_with_member and all(entry.header_offset for entry in entries):
         raise zipfile.BadZipFile("The bundle is cut short; its only index is that of an inner archive.")
-    members = [entry for entry in entries if not entry.is_dir()]
-    if sum(member.file_size for member in members) <= PIECE_BYTES:
-        return [(member.filename, partial(io.BytesIO, archive.read(member))) for member in members]
-    return [(member.filename, partial(archive.open, member)) for member in members]
-
-
-def _verify(name: str, open_file: Opener) -> dict:
-    """Read a file to its end, which checks a member's checksum, and note its size and encoding."""
-    decoder, size, defect = codecs.getincrementaldecoder("utf-8")(), 0, None
-    with open_file() as stream:
-        while True:
-            block = stream.read(PIECE_BYTES)
-            size += len(block)
-            try:
-                decoder.decode(block, final=not block)
-            except UnicodeDecodeError:
-                defect = "not_utf8"
-            if not block:
-                return {"file_name": name, "size_bytes": size, "defect": defect}
-
-
-def _unpack_upload(upload: dict, piece_bytes: int) -> Iterator[dict]:
-    origin = {"kind": upload["kind"], "upload_id": upload["upload_id"], "member": 0, "piece": 0}
-    if upload["kind"] == "zip":
-        bundle = _open_upload(upload)
-        try:
-            members = [(_verify(name, opener), opener) for name, opener in _list_members(bundle)]
-        except _DAMAGE as error:
-            if isinstance(error, OSError) and upload["content"] is None:
-                # The storage failed rather than the bundle, so the task should be tried again.
-                raise
-            yield origin | {"file_name": upload["file_name"], "defect": "damaged"}
-            return
-    else:
-        opener = partial(_open_upload, upload)
-        members = [(_verify(upload["file_name"], opener), opener)]
-
-    for member, (facts, opener) in enumerate(members):
-        file = origin | facts | {"member": member}
-        if not facts["file_name"].lower().endswith(_LOG_SUFFIXES):
-            yield file
-            continue
-        with opener() as stream:
-            header = None
-            for piece, content in enumerate(cut_into_pieces(stream, piece_bytes)):
-                yield file | {"piece": piece, "header": header, "content": content}
-                if piece == 0 and (line := _WHOLE_LINE.match(content)):
-                    header = line.group()
-
-
-def _unpack_batches(batches: Iterable[pa.RecordBatch], large: bool, piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    rows, held_bytes = [], 0
-    for upload in chain.from_iterable(batch.to_pylist() for batch in batches):
-        if _is_large(upload, piece_bytes) == large:
-            for row in _unpack_upload(upload, piece_bytes):
-                rows.append(row)
-                held_bytes += len(row["file_name"]) + len(row.get("content", b""))
-                if held_bytes >= PIECE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _FILES)
-                    rows, held_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _FILES)
-
-
-def unpack(uploads: DataFrame, large: bool, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per piece of every file in either the ``large`` uploads or the others.
-
-    An upload has ``kind`` ('csv' or 'zip'), ``upload_id``, ``file_name`` and either ``content`` or,
-    if it is too large for a cell, a ``path``. Pieces after a file's first carry its ``header`` line.
-    Files that are no logs are listed without content. A bundle that cannot be read in full gives
-    a single row with the defect 'damaged', so nothing of it is used.
+    files = enumerate(entry for entry in entries if not entry.is_dir())
+    return [Member(n, entry.filename, entry.header_offset, partial(archive.open, entry)) for n, entry in files]
+
+
+def verify(member: Member, piece_bytes: int) -> dict:
+    """Read a file to its end, which checks a member's checksum, and note its size and any defect."""
+    size, defect = 0, None
+    with member.open() as stream:
+        is_log = log_of_file(member.name) is not None
+        for piece in cut_into_pieces(stream, piece_bytes) if is_log else iter(partial(stream.read, piece_bytes), b""):
+            size += len(piece)
+            defect = defect or (defect_of(piece) if is_log else None)
+    return {"member": member.number, "file_name": member.name, "size_bytes": size, "defect": defect}
+
+
+def is_wanted(file_name: str, log_names: Collection[str] | None) -> bool:
+    """Whether a file belongs to one of the named logs. None asks for every file, log or not."""
+    return log_names is None or log_of_file(file_name) in log_names
+
+
+def pieces_of(member: Member, file: dict, piece_bytes: int) -> Iterator[dict]:
+    """The rows of a verified ``file``. Of one that is no log only a loose file's first piece is kept."""
+    is_log = log_of_file(member.name) is not None
+    if not is_log and file["kind"] == "zip":
+        yield file | {"piece": 0}
+        return
+    with member.open() as stream:
+        pieces = cut_into_pieces(stream, piece_bytes)
+        first = next(pieces)
+        yield file | {"piece": 0, "content": first, "defect": file["defect"] or defect_of(first)}
+        header = first[: first_record_end(first) or 0]
+        for number, content in enumerate(pieces if is_log else (), start=1):
+            yield file | {"piece": number, "header": header, "content": content}
+
+
+def _unpack_upload(upload: dict, log_names: Collection[str] | None, piece_bytes: int) -> Iterator[dict]:
+    origin, opener = {"kind": upload["kind"], "upload_id": upload["upload_id"]}, partial(io.BytesIO, upload["content"])
+    try:
+        members = list_members(opener()) if upload["kind"] == "zip" else [Member(0, upload["file_name"], 0, opener)]
+        files = [origin | verify(member, piece_bytes) for member in members]
+    except DAMAGE:
+        if log_names is None:
+            yield origin | {"member": 0, "piece": 0, "file_name": upload["file_name"], "defect": "damaged"}
+        return
+    for member, file in zip(members, files, strict=True):
+        if is_wanted(member.name, log_names):
+            yield from pieces_of(member, file, piece_bytes)
+
+
+def flat_map(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """All that ``expand`` yields for each row, handed back to Spark in batches of about one piece."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for result in (result for batch in batches for row in batch.to_pylist() for result in expand(row)):
+            held.append(result)
+            held_bytes += _ROW_BYTES + len(result.get("content", b""))
+            if held_bytes >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def unpack(uploads: DataFrame, log_names: Collection[str] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """One row (``FILES_SCHEMA``) per piece of every file of the uploads, or of those of the named logs.
+
+    An upload has ``kind`` ('csv' or 'zip'), ``upload_id``, ``file_name`` and ``content``. Pieces after a
+    file's first carry its ``header`` line. A bundle that cannot be read in full gives a single row with
+    the defect 'damaged', so nothing of it is used.
     """
-    unpack_batches = partial(_unpack_batches, large=large, piece_bytes=piece_bytes)
-    return uploads.mapInArrow(unpack_batches, from_arrow_schema(_FILES))
+    return flat_map(uploads, partial(_unpack_upload, log_names=log_names, piece_bytes=piece_bytes), FILES_SCHEMA)

@@ -6,6 +6,7 @@ differently from a null in a field that exists. Batch and streaming frames are h
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def resolve_columns(log: Log, columns: Sequence[str]) -> dict[str, str]:
     return found
 
 
-def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> DataFrame:
+def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = (), time_formats: Sequence[str] = ()) -> DataFrame:
     """One typed event per row of a log, with the further columns named in ``keep``.
 
     Rows that are events already, such as the records of uploads, are returned as they are.
@@ -55,7 +56,7 @@ def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> Data
     if "user_name" not in found:
         derived["user_name"] = evaluated_once(sender_user(given["sender"]))
     if types[found["event_time"]] == "string":
-        derived["event_time"] = evaluated_once(parse_event_time(given["event_time"]))
+        derived["event_time"] = evaluated_once(parse_event_time(given["event_time"], time_formats))
     if types.get(found.get("bytes")) == "string":
         derived["bytes"] = whole_number(given["bytes"])
     if "success" in log.fields:
@@ -72,6 +73,13 @@ def log_events(rows: DataFrame, log_name: str, keep: Sequence[str] = ()) -> Data
     )
 
 
+def events_since(logs: Mapping[str, DataFrame], first_week: date, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Each log's events of the weeks that start on or after ``first_week``."""
+    monday = first_week + timedelta(days=-first_week.weekday() % 7)
+    since = f"event_time >= TIMESTAMP_NTZ '{monday}'"
+    return {name: log_events(rows, name, keep).where(since) for name, rows in logs.items()}
+
+
 def with_user_week(events: DataFrame, more_columns: Mapping[str, Column] | None = None) -> DataFrame:
     """The events that have a user and a time, with their ``week_start``."""
     usable = events.where("user_name IS NOT NULL AND event_time IS NOT NULL")

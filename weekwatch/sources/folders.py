@@ -1,106 +1,199 @@
-"""Finding logs and uploads that lie in a folder as plain files. Everything is read in place."""
+"""A folder of CSV files and ZIP bundles, of any names, sizes and number, read in place by byte ranges.
 
-import csv
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+Every file is cut into ranges, which tasks first *survey* side by side. A task cannot know whether its range
+of a CSV file begins inside quotes, so it answers for both cases, and a short walk along a file's answers
+then finds where records really end. A range of a bundle verifies the members that start in it. The result
+is a small table of *parts*, each of which any task can read alone.
 
+Files are opened through Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
+"""
+
+import hashlib
+import io
+import re
+from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import pairwise
+from typing import BinaryIO
+
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import LOGS
-from weekwatch.functions.csv_text import NULL_TOKENS
-from weekwatch.functions.literals import sql_list
-from weekwatch.session import union_all
-from weekwatch.sources.events import log_events
-from weekwatch.sources.tables import read_logs_as_stored, read_table, table_path
-from weekwatch.sources.uploads import Uploads, of_logs, route
-from weekwatch.storage import files
-
-LARGEST_CELL_BYTES = 256 << 20
-MOST_SEPARATE_SCANS = 200
-
-
-class TooManyExportsError(ValueError):
-    """A folder has more CSV exports than can be planned one by one."""
-
-
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder``, except empty and hidden ones. Content is read only if it is selected."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.escape_glob(folder))
-    return found.withColumn("file_name", F.expr(f"substr(path, {len(files.qualified(spark, folder)) + 2})"))
-
-
-def folder_uploads(spark: SparkSession, folder: str) -> Uploads:
-    """A folder of loose files and bundles as uploads, each numbered by its path and size."""
-    listing = _listing(spark, folder).withColumn("upload_id", F.xxhash64("file_name", "length"))
-    named_zip = F.lower("file_name").endswith(".zip")
-    is_bundle = named_zip | F.expr("substr(content, 1, 4) IN (X'504B0304', X'504B0506')")
-    loaded, linked = (listing.where(f"length {test} {LARGEST_CELL_BYTES}") for test in ("<=", ">"))
-    return Uploads(
-        loaded.where(~is_bundle).selectExpr("upload_id", "file_name", "content AS csv_text"),
-        loaded.where(is_bundle).selectExpr("upload_id", "file_name", "content AS payload"),
-        linked.select(F.when(named_zip, "zip").otherwise("csv").alias("kind"), "upload_id", "file_name", "path"),
-    )
-
-
-def find_uploads(spark: SparkSession, folder: str) -> Uploads:
-    """The upload tables in ``folder`` if it has any, and otherwise its files."""
-    tables = [
-        read_table(spark, folder, table) if files.exists(spark, table_path(folder, table)) else None
-        for table in ("csv_uploads", "zip_uploads")
-    ]
-    return Uploads(*tables) if any(table is not None for table in tables) else folder_uploads(spark, folder)
-
-
-def read_csv_log(
-    spark: SparkSession,
-    path: str,
-    multi_line: bool = False,
-    columns: Sequence[str] | None = None,
-    limit: int | None = None,
-) -> DataFrame | None:
-    """One CSV export as text columns under its own headers, or None if the path does not exist.
-
-    Spark's CSV source reads a single huge file with many tasks, unless ``multi_line`` allows quoted
-    line breaks. Records with values beyond the header's last column are left out.
-    """
-    if not files.exists(spark, path):
-        return None
-    path = files.escape_glob(path)
-    first_lines = [row.value for row in spark.read.text(path).take(1)]
-    headers = next(csv.reader(first_lines), [])
-    *fields, surplus = (f"c{at}" for at in range(len(headers) + 1))
-    schema = ", ".join(f"{field} string" for field in (*fields, surplus))
-    records = spark.read.csv(path, schema, header=True, escape='"', multiLine=multi_line).where(F.isnull(surplus))
-    tokens = sql_list(NULL_TOKENS)
-    chosen = {header: fields[headers.index(header)] for header in columns or headers}
-    records = records.selectExpr(*(f"IF({field} IN {tokens}, NULL, {field})" for field in chosen.values()))
-    records = records.toDF(*chosen)
-    return records if limit is None else records.limit(limit)
-
-
-def _csv_logs(spark: SparkSession, folder: str, log_names: Collection[str]) -> dict[str, DataFrame]:
-    """The events of those of the named logs that have CSV exports below ``folder``."""
-    export = "regexp_replace(path, '/part-[^/]*$', '')"
-    found = _listing(spark, folder).select(route(export).alias("log_name"), F.expr(export).alias("path"))
-    exports = of_logs(found, log_names).distinct().take(MOST_SEPARATE_SCANS + 1)
-    if len(exports) > MOST_SEPARATE_SCANS:
-        raise TooManyExportsError(f"{folder} holds over {MOST_SEPARATE_SCANS} CSV exports; read them as uploads.")
-    events = defaultdict(list)
-    for log_name, path in sorted(exports):
-        events[log_name].append(log_events(read_csv_log(spark, path, multi_line=log_name == "mail"), log_name))
-    return {log_name: union_all(parts) for log_name, parts in events.items()}
-
-
-def find_logs(spark: SparkSession, folder: str, limit: int | None = None) -> dict[str, DataFrame]:
-    """Whichever logs ``folder`` holds: as ``NAME_log.parquet``, or else as CSV exports at any depth.
-
-    An export is a file, or a folder of parts, whose name ends as that log's files do. Each is scanned
-    on its own, which suits a few large ones; ``folder_uploads`` is for many. ``limit`` caps the rows
-    of each log, for a quick trial.
-    """
-    tables = [name for name in LOGS if files.exists(spark, table_path(folder, f"{name}_log"))]
-    logs = read_logs_as_stored(spark, folder, tables)
-    if others := LOGS.keys() - tables:
-        logs |= _csv_logs(spark, folder, others)
-    return {name: logs[name] if limit is None else logs[name].limit(limit) for name in LOGS if name in logs}
+from weekwatch.catalog import log_of_file
+from weekwatch.session import shuffle_partitions, small_table
+from weekwatch.sources import bundles
+from weekwatch.storage.files import arrow_location, child, qualified
+from weekwatch.storage.workspace import materialize
+
+# A task reads a bundle's whole index, so it takes this many ranges of it at a time.
+BUNDLE_RANGES = 16
+
+# What Hadoop's committers and checksums leave beside the data, and Parquet tables, which are read as such.
+_NO_UPLOAD = re.compile(r"(^|/)(_SUCCESS$|_(started|committed)_\d+$|\.[^/]*\.crc$|_temporary/\d+/)|\.parquet$")
+_ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
+
+_LISTED = "path string, name string, size_bytes bigint"
+_VERIFIED = "array<struct<member int, file_name string, size_bytes bigint, defect string>>"
+_SURVEYS = (
+    f"{_LISTED}, kind string, start bigint, digest binary, defect string, "
+    f"first_ends array<bigint>, ends_quoted array<boolean>, members {_VERIFIED}"
+)
+_PARTS = (
+    "kind string, upload_id bigint, piece int, file_name string, size_bytes bigint, defect string, "
+    f"path string, start bigint, end bigint, header_bytes bigint, members {_VERIFIED}"
+)
+
+
+class StorageError(Exception):
+    """The storage failed rather than the file, so the task should be tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose read errors cannot be mistaken for those of a damaged bundle."""
+
+    def __init__(self, path: str):
+        file_system, location = arrow_location(path)
+        self._file, self._position = file_system.open_input_file(location), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._file.size())[whence]
+        if position < 0:
+            raise OSError("Cannot seek before the start of a file.")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        length = min(len(buffer), self._file.size() - self._position)
+        try:
+            data = self._file.read_at(length, self._position) if length > 0 else b""
+        except OSError as error:
+            raise StorageError(error) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _open(path: str) -> BinaryIO:
+    return io.BufferedReader(_StoredFile(path), 1 << 16)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """Path, name and size of the files at any depth of ``folder``, empty and hidden ones included."""
+    folder = qualified(spark, folder)
+    file_system, root = arrow_location(folder)
+    found = file_system.get_file_info(FileSelector(root, recursive=True))
+    sizes = {entry.path.removeprefix(root).lstrip("/"): entry.size for entry in found if entry.is_file}
+    return [(child(folder, name), name, size) for name, size in sorted(sizes.items()) if not _NO_UPLOAD.search(name)]
+
+
+def _survey_lines(file: BinaryIO, start: int, end: int) -> dict:
+    """For the lines that start in a range: where the first record ends, and whether the last is left open."""
+    file.seek(max(start - 1, 0))
+    has_lines = not start or file.readline(end - start).endswith(b"\n")
+    begin = file.tell()
+    lines = file.read(end - begin) if has_lines else b""
+    if lines and not lines.endswith(b"\n"):
+        lines += file.readline(bundles.LONGEST_RECORD)
+    first_ends, ends_quoted = [], []
+    for before in (b"," if start and lines else b"", b'"'):
+        first_end = bundles.first_record_end(before + lines)
+        first_ends.append(first_end and begin + first_end - len(before))
+        ends_quoted.append(bundles.last_record_end(before + lines) < len(before + lines))
+    digest, defect = hashlib.sha256(lines).digest(), bundles.defect_of(lines)
+    return {"digest": digest, "defect": defect, "first_ends": first_ends, "ends_quoted": ends_quoted}
+
+
+def _survey_members(file: BinaryIO, start: int, end: int, size: int, piece_bytes: int) -> dict:
+    file.seek(start)
+    survey = {"digest": hashlib.sha256(file.read(min(end, size) - start)).digest()}
+    try:
+        own = (one for one in bundles.list_members(file) if start <= min(max(one.offset, 0), size - 1) < end)
+        return survey | {"members": [bundles.verify(member, piece_bytes) for member in own]}
+    except bundles.DAMAGE:
+        return survey | {"defect": "damaged"}
+
+
+def _survey(listed: dict, piece_bytes: int) -> Iterator[dict]:
+    start, share = listed["start"], BUNDLE_RANGES * piece_bytes
+    with _open(listed["path"]) as file:
+        if file.read(4) not in _ZIP_SIGNATURES and not listed["name"].lower().endswith(".zip"):
+            yield listed | {"kind": "csv"} | _survey_lines(file, start, start + piece_bytes)
+        elif start % share == 0:
+            survey = _survey_members(file, start, start + share, listed["size_bytes"], piece_bytes)
+            yield listed | {"kind": "zip"} | survey
+
+
+def _record_ends(surveys: list[dict]) -> Iterator[int]:
+    """The first end of a record in each range that has one."""
+    quoted = False
+    for survey in surveys:
+        if survey["first_ends"][quoted]:
+            yield survey["first_ends"][quoted]
+        quoted = survey["ends_quoted"][quoted]
+
+
+def _export_name(name: str) -> str:
+    """A file's name, except that the parts in a folder such as 'auth.csv' go by the name of the folder."""
+    folder, _, own = name.rpartition("/")
+    return folder if own.startswith("part-") and log_of_file(folder) and not log_of_file(own) else name
+
+
+def _parts(file: dict, piece_bytes: int) -> Iterator[dict]:
+    surveys, size = sorted(file["surveys"], key=lambda survey: survey["start"]), file["size_bytes"]
+    digest = hashlib.sha256(b"".join([file["name"].encode(), *(survey["digest"] for survey in surveys)])).digest()
+    defect = next((survey["defect"] for survey in surveys if survey["defect"]), None)
+    if file["kind"] == "zip":
+        parts = [{}] if defect else [{"members": survey["members"]} for survey in surveys if survey["members"]]
+    else:
+        header_bytes, *cuts = [end for end in _record_ends(surveys) if end < size] or [0]
+        if any(end - start > bundles.LONGEST_RECORD for start, end in pairwise([0, *cuts, size])):
+            defect, header_bytes, cuts = "record_too_long", 0, range(piece_bytes, size, piece_bytes)
+        parts = [{"start": a, "end": b, "header_bytes": header_bytes} for a, b in pairwise([0, *cuts, size])]
+    name = _export_name(file["name"])
+    upload = file | {"upload_id": int.from_bytes(digest[:8], signed=True), "file_name": name, "defect": defect}
+    for number, part in enumerate(parts if file["kind"] == "zip" or log_of_file(name) else parts[:1]):
+        yield upload | part | {"piece": number}
+
+
+def survey_files(
+    spark: SparkSession, listing: list[tuple[str, str, int]], piece_bytes: int = bundles.PIECE_BYTES
+) -> DataFrame:
+    """The stored parts of the files of ``list_files``. An ``upload_id`` is a digest of name and content."""
+    starts = F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0), {piece_bytes}))")
+    tasks = shuffle_partitions(spark)
+    ranges = small_table(spark, listing, _LISTED).withColumn("start", starts).repartition(tasks, "path", "start")
+    surveys = bundles.flat_map(ranges, partial(_survey, piece_bytes=piece_bytes), _SURVEYS)
+    per_file, answers = surveys.columns[:4], surveys.columns[4:]
+    files = surveys.groupBy(per_file).agg(F.collect_list(F.struct(*answers)).alias("surveys"))
+    return materialize(bundles.flat_map(files, partial(_parts, piece_bytes=piece_bytes), _PARTS), "file-parts")
+
+
+def _read_part(part: dict, log_names: Collection[str] | None, piece_bytes: int) -> Iterator[dict]:
+    if part["defect"] == "damaged":
+        if log_names is None:
+            yield part | {"member": 0, "size_bytes": None}
+    elif part["kind"] == "zip":
+        with _open(part["path"]) as file:
+            members = bundles.list_members(file)
+            for verified in part["members"]:
+                if bundles.is_wanted(verified["file_name"], log_names):
+                    yield from bundles.pieces_of(members[verified["member"]], part | verified, piece_bytes)
+    elif bundles.is_wanted(part["file_name"], log_names):
+        with _open(part["path"]) as file:
+            header = file.read(part["header_bytes"]) if part["piece"] else None
+            file.seek(part["start"])
+            yield part | {"member": 0, "header": header, "content": file.read(part["end"] - part["start"])}
+
+
+def read_parts(parts: DataFrame, log_names: Collection[str] | None, piece_bytes: int) -> DataFrame:
+    """What ``bundles.unpack`` gives, for parts of ``survey_files``."""
+    spread = parts.repartition(shuffle_partitions(parts.sparkSession), "upload_id", "piece")
+    read = partial(_read_part, log_names=log_names, piece_bytes=piece_bytes)
+    return bundles.flat_map(spread, read, bundles.FILES_SCHEMA)

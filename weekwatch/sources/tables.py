@@ -3,12 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekwatch.catalog import LOGS
 from weekwatch.session import for_each
 from weekwatch.sources.uploads import Uploads
-from weekwatch.storage.files import child, escape_glob, stored_bytes
+from weekwatch.storage.files import child, escape_glob
 
 _TIMED_EVENT = "event_id bigint, event_time timestamp_ntz, user_name string"
 _RECEIVED = "received_at timestamp_ntz"
@@ -33,38 +32,15 @@ SCHEMAS = {
     "watch_words": "word string, topic string",
 }
 
-# Tables whose rows cost several times more to parse than to shuffle, and the stored bytes worth a task.
-LEAST_BYTES_PER_TASK = {"mail_log": 1 << 20, "csv_uploads": 256 << 10, "zip_uploads": 256 << 10}
-_ROW_GROUP_BYTES = 128 << 20
-_LEAST_SPEED_UP = 3
-
 
 def table_path(data_dir: str, table: str) -> str:
     return child(data_dir, f"{table}.parquet")
 
 
-def _spread(rows: DataFrame, path: str, least_bytes_per_task: int) -> DataFrame:
-    """Deal a table that has too few row groups to occupy the cores out to all of them.
-
-    A large table has plenty and is left alone. Runs of rows stay together, so that they still combine
-    before later shuffles, and their place in the file decides, so that a retry deals them the same way.
-    """
-    size = stored_bytes(rows.sparkSession, path)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // least_bytes_per_task)
-    most_readers = tasks // _LEAST_SPEED_UP
-    if size >= most_readers * _ROW_GROUP_BYTES:
-        return rows
-    readers = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    if not 0 < len(readers) <= most_readers:
-        return rows
-    return rows.repartitionById(tasks, F.expr(f"int(_metadata.row_index * {tasks} div {max(readers)})"))
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str, declared: bool = True) -> DataFrame:
     """One of the tables in ``SCHEMAS``, with its ``declared`` schema or the one that its files have."""
-    path = table_path(data_dir, table)
-    rows = (spark.read.schema(SCHEMAS[table]) if declared else spark.read).parquet(escape_glob(path))
-    return _spread(rows, path, LEAST_BYTES_PER_TASK[table]) if table in LEAST_BYTES_PER_TASK else rows
+    reader = spark.read.schema(SCHEMAS[table]) if declared else spark.read
+    return reader.parquet(escape_glob(table_path(data_dir, table)))
 
 
 def read_logs(spark: SparkSession, data_dir: str, names: Iterable[str] = LOGS) -> dict[str, DataFrame]:

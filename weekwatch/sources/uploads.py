@@ -4,7 +4,7 @@ uploads -> files (unpacked and routed) -> checked headers -> entries (one per fi
 Each file is read by its own header. Apart from unpacking, every step is a column expression.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,9 @@ from weekwatch.functions.csv_text import csv_fields, csv_lines, field_value, fir
 from weekwatch.functions.literals import constant, evaluated_once
 from weekwatch.functions.text import auth_outcome, sender_user, whole_number
 from weekwatch.functions.times import parse_event_time
-from weekwatch.session import union_all
+from weekwatch.session import shuffle_partitions, union_all
 from weekwatch.sources.bundles import PIECE_BYTES, unpack
+from weekwatch.sources.folders import read_parts
 
 # A log's fields are decoded by their place in the catalog, where the user is first and the time second.
 # Decoding every event column by name would make the generated code too long for the JVM to compile.
@@ -29,7 +30,7 @@ class Uploads(NamedTuple):
     """What was uploaded; any part may be absent.
 
     ``loose`` has upload_id, file_name and csv_text; ``bundles`` has upload_id, file_name and payload.
-    ``linked`` (kind, upload_id, file_name, path) points to files too large to be held in a cell.
+    ``linked`` points to files that lie in a folder, as ``folders.survey_files`` gives them.
     """
 
     loose: DataFrame | None = None
@@ -43,37 +44,29 @@ def route(file_name: str = "file_name") -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def upload_files(uploads: Uploads, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def upload_files(
+    uploads: Uploads, log_names: Collection[str] | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Loose files and bundle members together, as ``bundles.unpack`` describes them, with ``log_name``.
 
-    Large uploads are cut into pieces and spread out, so that no task parses one of them alone. Picking
-    them out takes a second scan, which costs far less than shuffling all uploads would.
+    With ``log_names`` only the files of those logs are returned. Each table is scanned and unpacked once, and
+    the pieces are dealt out, because parsing them costs many times what shuffling them does.
     """
-    parts, maybe_large = [], []
+    cells, unpacked, in_place = [], [], []
     if uploads.loose is not None:
-        loose = uploads.loose.selectExpr("'csv' AS kind", "upload_id", "file_name", "binary(csv_text) AS content")
-        is_large = F.length("content") > piece_bytes
-        maybe_large.append(loose.where(is_large))
-        parts.append(
-            loose.where(~is_large).selectExpr(
-                "*",
-                "0 AS member",
-                "0 AS piece",
-                "bigint(length(content)) AS size_bytes",
-                "IF(is_valid_utf8(string(content)), NULL, 'not_utf8') AS defect",
-            )
-        )
+        loose = uploads.loose if log_names is None else uploads.loose.where(route().isin(*log_names))
+        cells.append(loose.selectExpr("'csv' AS kind", "upload_id", "file_name", "binary(csv_text) AS content"))
     if uploads.bundles is not None:
-        bundles = uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content")
-        maybe_large.append(bundles)
-        parts.append(unpack(bundles, large=False, piece_bytes=piece_bytes))
+        cells.append(uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content"))
+    if cells:
+        unpacked.append(unpack(union_all(cells), log_names, piece_bytes))
     if uploads.linked is not None:
-        maybe_large.append(uploads.linked.selectExpr("*", "binary(NULL) AS content"))
-    pieces = unpack(union_all(maybe_large), large=True, piece_bytes=piece_bytes)
+        unpacked.append(read_parts(uploads.linked.where("kind = 'zip'"), log_names, piece_bytes))
+        in_place.append(read_parts(uploads.linked.where("kind = 'csv'"), log_names, piece_bytes))
+    pieces = union_all(unpacked)
     # The number of tasks is fixed, because Spark would merge pieces that compress well back into one.
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts.append(pieces.repartition(tasks, "upload_id", "member", "piece"))
-    return union_all(parts).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
+    dealt = pieces.repartition(shuffle_partitions(pieces.sparkSession), "upload_id", "member", "piece")
+    return union_all([dealt, *in_place]).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
 
 
 def _picked(column: str, slots: str) -> str:
@@ -87,7 +80,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
     Adds ``user_column``, ``time_column``, ``missing_fields``, the header's ``width`` and the
     ``positions`` of the log's fields in it. The verdict is the first that applies of 'damaged',
-    'unrouted', 'not_utf8', 'no_time', 'no_user' and 'accepted'.
+    'unrouted', 'not_utf8' or 'record_too_long', 'no_time', 'no_user' and 'accepted'.
     """
     fields = {
         name: [{"names": names, "optional": column in log.optional_fields} for column, names in log.fields.items()]
@@ -136,19 +129,19 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
-def upload_entries(files: DataFrame) -> DataFrame:
+def upload_entries(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """An account of everything uploaded: one entry per file, and one per record of an accepted file.
 
     Records (``is_record``) carry the typed event columns. ``problem`` says why an entry is of no use
     to the profiles, and ``line`` then keeps its raw text. For a file it is 'damaged', 'unrouted',
-    'not_utf8', 'no_time_column' or 'no_user_column'; for a record 'malformed' (more fields than
-    the header), 'no_time' or 'no_user'.
+    'not_utf8', 'record_too_long', 'no_time_column' or 'no_user_column'; for a record 'malformed' (more
+    fields than the header), 'no_time' or 'no_user'. See ``parse_event_time`` for ``time_formats``.
     """
     texts = {column: _picked(column, "texts") for column in EVENT_TYPES}
     outcome = auth_outcome(texts["success"], texts["status"], "missing_fields")
     typed = {column: F.expr(text) for column, text in texts.items()} | {
         "user_name": F.when(F.expr("positions[0] IS NULL"), sender_user(texts["sender"])).otherwise(F.expr("texts[0]")),
-        "event_time": evaluated_once(parse_event_time("texts[1]")),
+        "event_time": evaluated_once(parse_event_time("texts[1]", time_formats)),
         "bytes": whole_number(texts["bytes"]),
         "success": F.when(F.expr("log_name = 'auth'"), outcome),
     }

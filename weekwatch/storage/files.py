@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """A ``qualified`` path as one of Arrow's file systems and a path in it, for use inside tasks."""
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches just ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
@@ -45,11 +53,6 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, location = _locate(spark, path)

@@ -7,7 +7,9 @@ is not written again. Nothing is overwritten or removed. A table has one writer
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,15 +38,20 @@ class BatchTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
-        self._listed: list[Batch] = []
-
-    def batches(self) -> list[Batch]:
-        """The committed batches, oldest first. Only those added since the last call are looked up."""
-        batches = self._listed or self._committed("*")
-        while batches and (newer := self._committed(f"{batches[-1].number + 1:09d}-*")):
-            batches = batches + newer
-        self._listed = batches
-        return batches
+        self._by_label: dict[str, Batch] = {}
+
+    def _refreshed(self) -> dict[str, Batch]:
+        """The committed batches by label, oldest first. Only those added since the last call are looked up."""
+        while newer := self._committed(f"{self._next_number():09d}-*" if self._by_label else "*"):
+            self._by_label.update((batch.label, batch) for batch in newer)
+        return self._by_label
+
+    def _next_number(self) -> int:
+        return next((batch.number + 1 for batch in reversed(self._by_label.values())), 0)
+
+    def batches(self, start: int = 0) -> list[Batch]:
+        """The committed batches from number ``start`` on, oldest first."""
+        return list(takewhile(lambda batch: batch.number >= start, reversed(self._refreshed().values())))[::-1]
 
     def _committed(self, pattern: str) -> list[Batch]:
         batches = []
@@ -56,17 +63,15 @@ class BatchTable:
 
     def labels(self) -> list[str]:
         """The labels of the committed batches, oldest first."""
-        return [batch.label for batch in self.batches()]
+        return list(self._refreshed())
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Store ``rows`` as one batch. Returns False, and does nothing, if the label is stored."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A batch label may hold letters, digits and '_.-' only: {label!r}")
-        batches = self.batches()
-        if any(batch.label == label for batch in batches):
+        if label in self._refreshed():
             return False
-        number = batches[-1].number + 1 if batches else 0
-        folder = files.child(self.path, f"batch={number:09d}-{uuid.uuid4().hex[:12]}-{label}")
+        folder = files.child(self.path, f"batch={self._next_number():09d}-{uuid.uuid4().hex[:12]}-{label}")
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(folder)
         files.touch(self.spark, files.child(folder, _MARKER))
         return True
@@ -85,54 +90,96 @@ class BatchTable:
         return self.scan(batches).select(*self.columns)
 
 
+def store_version(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as the newest batch in ``folder``, beside those of earlier runs, and return them as read back."""
+    table = BatchTable(rows.sparkSession, folder, schema_of(rows), partition_by)
+    label = f"v{len(table.labels()) + 1}"
+    table.append(rows, label)
+    return table.read([label])
+
+
+def schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+
+
 class KeyedTable:
-    """A table with one current row per key, changed by upserts and withdrawals.
+    """A table with one current row per key, changed by upserts and withdrawals, and kept week by week.
 
-    An upsert stores only the rows it changes, so its cost follows the change and not the table.
-    Reading keeps each key's latest row. After ``compact_every`` upserts the current rows are
-    stored as a snapshot; batches before it are no longer read.
+    ``week`` is SQL for the date under which a key is filed. An upsert stores only the rows it changes, and
+    reading keeps each key's latest row. A week that more than ``compact_every`` upserts have touched is
+    stored again as a snapshot, so neither step reads or writes the files of any other week.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 50
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], week: str, compact_every: int = 50
     ):
-        self._changes = BatchTable(spark, path, f"{schema}, withdrawn boolean")
-        self.columns = self._changes.columns[:-1]
+        self._changes = BatchTable(spark, path, f"{schema}, withdrawn boolean, week string", partition_by=["week"])
+        self.columns = self._changes.columns[:-2]
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._week = f"string({week}) AS week"
+        self._live: dict[str, list[Batch]] = defaultdict(list)
+        self._next_batch = 0
 
     def labels(self) -> list[str]:
         """The labels of the applied upserts, oldest first."""
         return [label for label in self._changes.labels() if not label.startswith(_SNAPSHOT_PREFIX)]
 
+    def weeks_of(self, rows: DataFrame) -> list[str]:
+        """The weeks under which ``rows`` would be filed. The calendar bounds this list."""
+        return [row.week for row in rows.selectExpr(self._week).distinct().collect()]
+
     def upsert(self, rows: DataFrame, label: str, withdraw: Column | None = None) -> bool:
-        """Insert or replace ``rows`` by key, and remove the keys of those that meet ``withdraw``.
+        """Insert or replace ``rows`` by key. Those that meet ``withdraw`` remove their key, if the table has it.
 
-        Returns False, and does nothing, if an upsert with this label was applied before.
+        Returns False, and changes nothing, if an upsert with this label was applied before.
         """
         if label.startswith(_SNAPSHOT_PREFIX):
             raise ValueError(f"Labels starting with {_SNAPSHOT_PREFIX!r} are reserved.")
-        withdrawn = F.lit(False) if withdraw is None else withdraw
-        applied = self._changes.append(rows.withColumn("withdrawn", withdrawn), label)
-        if len(self._live_batches()) > self.compact_every:
-            self.compact()
+        withdrawn = F.lit(False) if withdraw is None else withdraw.eqNullSafe(True)
+        changes = rows.select(*self.columns, withdrawn.alias("withdrawn"), F.expr(self._week))
+        applied = self._changes.append(changes, label) if withdraw is None else self._append_effective(changes, label)
+        self.compact(week for week, parts in self._live_parts().items() if len(parts) > self.compact_every)
         return applied
 
-    def compact(self) -> None:
-        """Store the current rows as a snapshot."""
-        current = self.read().withColumn("withdrawn", F.lit(False))
-        self._changes.append(current, f"{_SNAPSHOT_PREFIX}.{uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """Each key's current row."""
-        batches = self._live_batches()
-        rows = self._changes.scan(batches)
-        if len(batches) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where("withdrawn IS NOT TRUE").select(*self.columns)
-
-    def _live_batches(self) -> list[Batch]:
-        batches = self._changes.batches()
-        snapshots = [at for at, batch in enumerate(batches) if batch.label.startswith(_SNAPSHOT_PREFIX)]
-        return batches[max(snapshots, default=0) :]
+    def compact(self, weeks: Iterable[str]) -> None:
+        """Store the latest rows of ``weeks`` as a snapshot; their earlier files are no longer read."""
+        if weeks := list(weeks):
+            self._changes.append(self._latest(weeks), f"{_SNAPSHOT_PREFIX}.{uuid.uuid4().hex}")
+
+    def read(self, weeks: Collection[str] | None = None) -> DataFrame:
+        """Each key's current row, in all weeks or in the given ones."""
+        return self._latest(weeks).where("NOT withdrawn").select(*self.columns)
+
+    def upserted(self, label: str) -> DataFrame:
+        """The rows that one upsert inserted or replaced."""
+        return self._changes.read([label]).where("NOT withdrawn").select(*self.columns)
+
+    def _append_effective(self, changes: DataFrame, label: str) -> bool:
+        changes.persist()
+        try:
+            withdrawals = changes.where("withdrawn")
+            effective = withdrawals.join(self.read(self.weeks_of(withdrawals)), self.keys, "left_semi")
+            return self._changes.append(changes.where("NOT withdrawn").unionByName(effective), label)
+        finally:
+            changes.unpersist()
+
+    def _latest(self, weeks: Collection[str] | None) -> DataFrame:
+        wanted = [parts for week, parts in self._live_parts().items() if weeks is None or week in weeks]
+        rows = self._changes.scan([part for parts in wanted for part in parts])
+        if all(len(parts) == 1 for parts in wanted):
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+
+    def _live_parts(self) -> dict[str, list[Batch]]:
+        """For each week, its folder in every batch from its last snapshot on."""
+        for batch in self._changes.batches(self._next_batch):
+            for name in files.names_in(self._changes.spark, batch.path):
+                if name.startswith("week="):
+                    parts = self._live[name.removeprefix("week=")]
+                    if batch.label.startswith(_SNAPSHOT_PREFIX):
+                        parts.clear()
+                    parts.append(batch._replace(path=files.child(batch.path, name)))
+            self._next_batch = batch.number + 1
+        return self._live

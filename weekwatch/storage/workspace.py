@@ -12,20 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekwatch.session import for_each
-from weekwatch.storage.files import child, escape_glob, store
+from weekwatch.storage.files import child, escape_glob, qualified, store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHARED_MOUNT_SETTING = "spark.weekwatch.sharedMount"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    On a cluster a ``file:`` folder is refused, unless ``SHARED_MOUNT_SETTING`` says that all machines mount it.
+    """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    master = spark.sparkContext.master.partition("[")[0]
+    if not folder and master == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weekwatch-"))
+        return spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weekwatch-"))
-    return spark.sparkContext.getCheckpointDir()
+    one_disk = master in ("local", "local-cluster") or spark.conf.get(SHARED_MOUNT_SETTING, None) == "true"
+    if not one_disk and (folder.startswith("file:") or qualified(spark, folder).startswith("file:")):
+        raise RuntimeError(f"{folder} is local to each machine. If all mount it, set {SHARED_MOUNT_SETTING}=true.")
+    return folder
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

@@ -13,14 +13,13 @@ from weekwatch.models.detector import ModelStore, score_profiles
 from weekwatch.operators.rules import rules_of_log, with_indicators
 from weekwatch.sources.events import log_events
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import KeyedTable
+from weekwatch.storage.tables import KeyedTable, schema_of
 from weekwatch.streaming.runner import LiveJob, StreamSettings, start, start_upserts
 from weekwatch.streaming.totals import first_occurrences, running_profile, running_totals
 
 
-def _table_for(rows: DataFrame, folder: str, keys: list[str]) -> KeyedTable:
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-    return KeyedTable(rows.sparkSession, child(folder, "table"), schema, keys)
+def _table_for(rows: DataFrame, folder: str, keys: list[str], week: str = "week_start") -> KeyedTable:
+    return KeyedTable(rows.sparkSession, child(folder, "table"), schema_of(rows), keys, week)
 
 
 def host_profile(streams: Mapping[str, DataFrame], folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:
@@ -69,7 +68,8 @@ def spray_sources(
     )
     totals = running_totals(failures, keys, amounts=["failures"], names=["users"])
     alerts = totals.where(F.col("users") >= fewest_users).select(*keys, "users", "failures")
-    return start_upserts(alerts, _table_for(alerts, folder, keys), folder, settings)
+    table = _table_for(alerts, folder, keys, week="trunc(date(window_start), 'week')")
+    return start_upserts(alerts, table, folder, settings)
 
 
 def drop_redeliveries(log: DataFrame, folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:

@@ -1,21 +1,17 @@
 """Backfilling a live job: stored tables read as streams, in several batches."""
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.sources.tables import read_table, table_path
-from weekwatch.storage.files import store, stored_bytes
+from weekwatch.storage.files import store
 from weekwatch.storage.workspace import fresh_folder
 from weekwatch.streaming.runner import StreamSettings, read_stream
 
 BATCHES = 3
 
-_BYTES_PER_STATE_PARTITION = 1 << 20
-_MOST_BYTES_FOR_HEAP_STATE = 16 << 20
-
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
     """All rows of a stored table, unchanged, as a stream of about ``batches`` batches.
@@ -32,8 +28,6 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHE
     return read_stream(spark, folder, table, files_per_batch=max(1, math.ceil(files / batches)))
 
 
-def replay_settings(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> StreamSettings:
-    """Settings sized to tables that will not grow: each state partition costs a commit per batch."""
-    size = sum(stored_bytes(spark, table_path(data_dir, table)) for table in tables)
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // _BYTES_PER_STATE_PARTITION)
-    return StreamSettings(state_on_disk=size > _MOST_BYTES_FOR_HEAP_STATE, state_partitions=partitions)
+def replay_settings(spark: SparkSession) -> StreamSettings:
+    """The settings of any other stream, with one state partition per core: each costs a commit per batch."""
+    return StreamSettings(state_partitions=spark.sparkContext.defaultParallelism)

@@ -28,12 +28,10 @@ class StreamSettings:
 
     With an ``interval`` such as '1 minute' it runs until stopped; without one it ends once it has
     caught up. Every row counts however late it comes, so there is no watermark and state is never
-    evicted; ``state_on_disk`` keeps it in RocksDB instead of on the heap. That choice and
-    ``state_partitions`` are fixed by a stream's first start.
+    evicted; it is kept in RocksDB, off the heap. ``state_partitions`` is fixed by a stream's first start.
     """
 
     interval: str | None = None
-    state_on_disk: bool = True
     state_partitions: int | None = None
 
 
@@ -75,7 +73,7 @@ def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterato
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, settings: StreamSettings) -> StreamingQuery:
     """Start, or resume, the stream whose checkpoint lies in ``folder``."""
-    values = dict(_ROCKSDB) if settings.state_on_disk else {}
+    values = dict(_ROCKSDB)
     if settings.state_partitions:
         values["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}

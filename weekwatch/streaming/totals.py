@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weekwatch.catalog import USER_WEEK, Vocabulary
 from weekwatch.operators.profiles import profile_from_totals
@@ -20,9 +21,12 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once.
 
     Streaming deduplication does not combine before its shuffle, so a flood of copies would land on
-    one task. They are therefore thinned out where they are read.
+    one task. They are therefore thinned out where they are read. The state holds 16 bytes per row.
     """
-    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates()
+    spelled_out = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
+    thinned = rows.mapInArrow(_distinct_per_batch, rows.schema)
+    digested = thinned.withColumn("digest", F.unhex(F.sha2(spelled_out, 256)).substr(1, 16))
+    return digested.dropDuplicates(["digest"]).drop("digest")
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], names: Sequence[str]) -> DataFrame:
