@@ -78,7 +78,8 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark, model)
 
 
 def test_without_labels_every_text_is_undetermined(spark):
-    judged = identify_language(frame(spark, [(1, "some words"), (2, None)]), fit_language_model(frame(spark, [], LABELS)))
+    untaught = fit_language_model(frame(spark, [], LABELS))
+    judged = identify_language(frame(spark, [(1, "some words"), (2, None)]), untaught)
     assert rows_of(judged.select("lang_pred", "score")) == [("und", 0.0)] * 2
 
 

@@ -54,9 +54,8 @@ def numbered(texts: list[str]) -> list[tuple]:
 def test_sketches_fill_every_coordinate_and_estimate_the_similarity(size):
     pairs, width = 200, 128
     elements = np.random.default_rng(size).integers(0, 2**64, (pairs, 3, size), np.uint64)
-    left, right = (
-        similarity_sketches(side.ravel(), np.full(pairs, 2 * size), width) for side in (elements[:, :2], elements[:, 1:])
-    )
+    sides = (elements[:, :2], elements[:, 1:])
+    left, right = (similarity_sketches(side.ravel(), np.full(pairs, 2 * size), width) for side in sides)
     estimates = (left == right).mean(axis=1)
     assert left.max() < 2**64 - 1
     assert abs(estimates.mean() - 1 / 3) < 0.01

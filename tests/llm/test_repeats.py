@@ -92,7 +92,8 @@ def test_odd_rows(spark):
 
 def test_matches_never_cross_documents(spark):
     passage = prose(3, 20)[:80]
-    assert_matches_brute_force(spark, [(1, prose(4, 20) + passage[:40]), (2, passage[40:] + prose(5, 20)), (3, passage)])
+    halves = [(1, prose(4, 20) + passage[:40]), (2, passage[40:] + prose(5, 20))]
+    assert_matches_brute_force(spark, [*halves, (3, passage)])
 
 
 def test_a_crowded_block_is_dealt_again(spark, monkeypatch):
