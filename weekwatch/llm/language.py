@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from weekwatch.llm import arrays
 from weekwatch.llm.batches import BATCH_BYTES, limit_batches, map_chunks
 from weekwatch.llm.frames import boxed, stored, unboxed
-from weekwatch.operators.joins import skew_safe_join
 
 UNDETERMINED = "und"
 # A language is taken to have a feature that it was not seen with at a frequency of 10 ** -PENALTY.
@@ -71,8 +70,10 @@ def _most_frequent(counts: DataFrame, quota: int) -> DataFrame:
         histogram.withColumn("fits", F.sum("n").over(from_the_top) <= quota)
         .groupBy("lang", "length")
         .agg(F.expr("min(standing) FILTER (WHERE fits) AS least"), F.sum("uses").alias("total"))
+        .where("least IS NOT NULL")
     )
-    return skew_safe_join(counts, stored(cuts, "feature-cuts"), ["lang", "length"]).where("standing >= least")
+    # Every row of the cuts stands for at least one kept feature, so the quotas bound them too.
+    return counts.join(F.broadcast(cuts), ["lang", "length"]).where("standing >= least")
 
 
 def fit_language_model(

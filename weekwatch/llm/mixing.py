@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import constant
 from weekwatch.llm.frames import boxed, let, stored, unboxed
+from weekwatch.operators.joins import hashable_columns
 
 LONGEST_PERIOD = 4096
 LANE_ROWS = 4096
@@ -92,12 +93,11 @@ def _in_streams(docs: DataFrame, sources: list[str], source_col: str, seed: int)
     """Each ``row`` with the number of its source as ``stream``, and a ``draw`` that depends on its content alone."""
     names = constant(sources, "array<string>")
     listed = docs.sparkSession.range(1).select(F.posexplode(names).alias("stream", "source"))
-    content = (F.col("row")[name].cast("string" if "map<" in kind else kind) for name, kind in docs.dtypes)
     return (
-        boxed(docs, source=F.col(source_col).cast("string"))
+        boxed(docs, source=F.col(source_col).cast("string"), draw=F.xxhash64(F.lit(seed), *hashable_columns(docs)))
         .join(F.broadcast(listed), "source", "left")
         .fillna({"stream": len(sources)})
-        .select("row", "stream", F.xxhash64(F.lit(seed), *content).alias("draw"))
+        .drop("source")
     )
 
 

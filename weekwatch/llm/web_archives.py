@@ -23,7 +23,6 @@ from posixpath import basename
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from weekwatch.llm.batches import map_rows
 from weekwatch.llm.frames import boxed, shuffle_partitions, stored, unboxed
 from weekwatch.llm.zip_directory import DamagedPackage
 from weekwatch.operators.joins import skew_safe_join
-from weekwatch.storage.files import child, escape_glob, names_in, qualified, touch
+from weekwatch.storage.files import arrow_location, child, escape_glob, names_in, qualified, touch
 
 MEMBER_RECORDS = 50_000
 RANGE_BYTES = 2 << 20
@@ -45,14 +44,9 @@ _INDEX = "package string, member string, offset bigint, length bigint, url strin
 _RECORDS = "package string, offset bigint, headers map<string, string>, http_status int, payload binary"
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
-    file_system, path = _locate(package)
+    file_system, path = arrow_location(package)
     with file_system.open_input_file(path) as file:
         try:
             yield file
@@ -216,7 +210,7 @@ def _write_package(pages: Iterator[dict], folder: str, captured_at: datetime, le
     """One partition as one package. It gets its name when it is whole, so a task may fail or run twice."""
     if (first_page := next(pages, None)) is None:
         return
-    pages, (file_system, path) = chain([first_page], pages), _locate(folder)
+    pages, (file_system, path) = chain([first_page], pages), arrow_location(folder)
     name, unfinished = f"part-{TaskContext.get().partitionId():05}.wacz", child(path, f".{uuid.uuid4().hex}.unfinished")
     file_system.create_dir(path)
     with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as out, zipfile.ZipFile(out, "w") as package:
