@@ -30,17 +30,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     ``lanes`` says into how many parts to deal a key's rows. A key that is not listed has at most ``LANE_ROWS``
     rows or at most a sixteenth of the rows of an average shuffle partition, however large the table is.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    hottest = (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {LANE_ROWS}) AS lanes"))
-        .where("lanes > 1")
-        .orderBy(F.desc("lanes"))
-        .limit(_HOT_KEYS_PER_PARTITION * partitions)
-        .withColumn("lanes", F.expr(f"int(least(lanes, {_LANES_PER_PARTITION * partitions}))"))
-    )
-    listed = hottest.collect()
-    return F.broadcast(small_table(rows.sparkSession, listed, hottest.schema.toDDL())) if listed else None
+    return hottest(rows.groupBy(*keys).count(), keys)
+
+
+def hottest(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``hot_keys`` from a table that holds each key's ``count`` of rows."""
+    partitions = shuffle_partitions(counts.sparkSession)
+    lanes = F.expr(f"int(least(ceil(count / {LANE_ROWS}), {_LANES_PER_PARTITION * partitions})) AS lanes")
+    hot = counts.where(f"count > {LANE_ROWS}").orderBy(F.desc("count")).limit(_HOT_KEYS_PER_PARTITION * partitions)
+    hot = hot.select(*keys, lanes)
+    listed = hot.collect()
+    return F.broadcast(small_table(counts.sparkSession, listed, hot.schema.toDDL())) if listed else None
 
 
 def skew_safe_join(
