@@ -23,7 +23,7 @@ from weekwatch.llm import arrays, shingles
 from weekwatch.llm.batches import map_chunks
 from weekwatch.llm.frames import boxed, stored, unboxed
 from weekwatch.operators.components import connected_components
-from weekwatch.operators.joins import skew_safe_join
+from weekwatch.operators.joins import hottest, skew_safe_join
 
 TILE_BYTES = 2 << 20
 
@@ -97,12 +97,17 @@ def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     return stored(map_chunks(cells, link, "a bigint, b bigint", _CHUNK_BYTES, unsplit="cell"), "links")
 
 
+def _join_counted(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, how: str = "inner") -> DataFrame:
+    """``skew_safe_join`` for rows whose ``count`` per key is known already."""
+    return skew_safe_join(rows, table.drop("count"), [key], how, lambda _, keys: hottest(counts, keys))
+
+
 def _circles(nodes: DataFrame) -> DataFrame:
     """``circle``, ``node`` and ``bytes`` for every node that shares a bucket with another."""
     banded = nodes.select("node", "bytes", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("circle"), F.count("*").alias("nodes"))
-    shared = stored(buckets.where("nodes > 1").drop("nodes"), "buckets")
-    return stored(skew_safe_join(banded, shared, ["band"]).drop("band").distinct(), "circles")
+    buckets = banded.groupBy("band").agg(F.min("node").alias("circle"), F.count("*").alias("count"))
+    shared = stored(buckets.where("count > 1"), "buckets")
+    return stored(_join_counted(banded, shared, "band", shared).drop("band").distinct(), "circles")
 
 
 def _tiles_for(size: Column) -> Column:
@@ -172,17 +177,17 @@ def _grouped(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     )
     schema = "doc_id bigint, digest binary, bytes bigint, n_shingles bigint, bands array<bigint>"
     sketches = stored(map_chunks(documents, partial(_sketch, likeness=likeness), schema, _CHUNK_BYTES), "sketches")
-    nodes = sketches.where("n_shingles > 0").groupBy("digest")
-    nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"), F.first("bands").alias("bands"))
+    per_text = ("min(doc_id) AS doc_id", "first(bytes) AS bytes", "first(bands) AS bands", "count(*) AS count")
+    nodes = sketches.groupBy("digest", "n_shingles").agg(*map(F.expr, per_text))
     # The numbers are fixed by being stored before anything refers to them.
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    nodes = _with_components(nodes, _leaders(nodes, documents, likeness)).select("digest", "doc_id", "component")
-    nodes = stored(nodes, "nodes")
+    worded = nodes.where("n_shingles > 0").select("node", "digest", "doc_id")
+    labelled = _with_components(worded, _leaders(nodes, documents, likeness))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first")
-    firsts = stored(nodes.groupBy("component").agg(first), "firsts")
-    by_text = stored(skew_safe_join(nodes, firsts, ["component"]).select("digest", "first"), "groups")
-    return skew_safe_join(sketches.select("doc_id", "digest", "n_shingles"), by_text, ["digest"], "left")
+    firsts = stored(labelled.groupBy("component").agg(first, F.count("*").alias("count")), "firsts")
+    by_text = stored(_join_counted(labelled, firsts, "component", firsts).select("digest", "first"), "groups")
+    return _join_counted(sketches.select("doc_id", "digest", "n_shingles"), by_text, "digest", nodes, "left")
 
 
 def near_duplicate_groups(

@@ -16,6 +16,7 @@ from weekwatch.llm import arrays
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = 48
+_LEAST_DRAWS = 4096
 
 Sets = tuple[np.ndarray, np.ndarray]
 
@@ -67,17 +68,18 @@ def similarity_sketches(hashes: np.ndarray, sizes: np.ndarray, width: int) -> np
     all elements into bin ``i``, so no bin stays empty. Two sets agree on a coordinate with the probability of
     their Jaccard similarity, and the number of agreements obeys Chernoff bounds.
     """
-    sketches = np.full((len(sizes), width), _EMPTY)
-    unfilled = np.flatnonzero(sizes)
+    sketches = np.full((len(sizes), width), _EMPTY, np.uint64)
+    unfilled, next_round = np.flatnonzero(sizes), 0
     row_starts = np.repeat(unfilled * width, sizes[unfilled])
-    for number, salt in enumerate(arrays.mix(np.arange(1, 2 * width + 1, dtype=np.uint64))):
-        drawn = arrays.mix(hashes ^ salt)
-        bins = (((drawn & 0xFFFFFFFF) * np.uint64(width)) >> 32).view(np.int64) if number < width else number - width
-        values = np.uint64(number << _VALUE_BITS) | (drawn >> (64 - _VALUE_BITS))
-        np.minimum.at(sketches.reshape(-1), row_starts + bins, values)
+    while len(unfilled):
+        # Rounds beyond a set's last change nothing, so few elements may take many rounds at once.
+        rounds = np.arange(next_round, min(next_round + 1 + _LEAST_DRAWS // len(hashes), 2 * width), dtype=np.uint64)
+        rounds, next_round = rounds[:, None], next_round + len(rounds)
+        drawn = arrays.mix(hashes ^ arrays.mix(rounds + 1))
+        bins = np.where(rounds < width, ((drawn & 0xFFFFFFFF) * width) >> 32, rounds % width).view(np.int64)
+        values = (rounds << _VALUE_BITS) | (drawn >> (64 - _VALUE_BITS))
+        np.minimum.at(sketches.reshape(-1), (row_starts + bins).ravel(), values.ravel())
         goes_on = sketches[unfilled].max(axis=1) == _EMPTY
-        if not goes_on.any():
-            break
         elements = np.repeat(goes_on, sizes[unfilled])
         unfilled, hashes, row_starts = unfilled[goes_on], hashes[elements], row_starts[elements]
     return sketches
