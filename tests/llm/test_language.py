@@ -19,6 +19,7 @@ LABELLED = [
     for place, (language, letters) in enumerate(ALPHABETS.items())
     for seed in range(4)
 ]
+SCRIPTS = [("jp", "日本語のだけ"), ("gr", "αβγδε")]
 LABELS = "lang string, text string"
 
 
@@ -71,6 +72,12 @@ def test_the_whole_text_counts(spark, model):
     assert identify_language(frame(spark, [(1, text)]), model).first().lang_pred == "bb"
 
 
+def test_a_text_that_is_one_very_long_word_is_learned_and_judged(spark):
+    unspaced = [(name, prose(seed, 100_000, letters).replace(" ", "")) for seed in (1, 2) for name, letters in SCRIPTS]
+    learned = fit_language_model(frame(spark, unspaced[:2], LABELS))
+    assert identify_language(frame(spark, unspaced[2:], LABELS), learned).where("lang = lang_pred").count() == 2
+
+
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark, model):
     docs = with_columns(frame(spark, [(1, "кошка")]), "row prediction score")
     assert rows_of(identify_language(docs, model).select("prediction", "lang_pred")) == [("own prediction", "cc")]

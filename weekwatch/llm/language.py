@@ -5,8 +5,10 @@ log frequency in each language. Any other word is scored by the mean over its lo
 space at either end. A text gets the language with the best mean over its words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ PENALTY = 7.0
 
 _WORD = 0
 _MARK, _LETTER = 1, 2
+_COUNTS = "lang string, length int, feature string, uses bigint"
 
 
 @dataclass(frozen=True)
@@ -52,15 +55,46 @@ def _words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return arrays.words_of(data, offsets, (kinds > 0) & np.repeat(has_letter, lengths))
 
 
+def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
+    """The n-grams of ``words`` with a space at either end, and the word that each belongs to."""
+    space, nothing = (pa.scalar(value, words.type) for value in (b" ", b""))
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(space, words, space, nothing))
+    characters = arrays.character_offsets(data)
+    firsts = np.searchsorted(characters, offsets)
+    counts = np.maximum(np.diff(firsts) - length + 1, 0)
+    starts = arrays.ranges(firsts[:-1], counts)
+    grams = arrays.substrings(data, characters[starts], characters[starts + length] - characters[starts])
+    return grams, np.repeat(np.arange(len(words)), counts)
+
+
+def _by_language(rows: pa.Table) -> Iterator[tuple[pa.Scalar, pa.Table]]:
+    return ((language, rows.filter(pc.equal(rows["lang"], language))) for language in rows["lang"].unique())
+
+
+def _counted(language: pa.Scalar, length: int, features: pa.Array, uses: np.ndarray | None = None) -> pa.Table:
+    numbers, distinct = arrays.factorize(features)
+    labels = {"lang": pa.repeat(language, len(distinct)), "length": pa.repeat(length, len(distinct))}
+    return pa.table(labels | {"feature": distinct, "uses": np.bincount(numbers, uses).astype(np.int64)})
+
+
 def _count_words(labelled: pa.Table, classes: np.ndarray) -> pa.Table:
+    counted = [_counted(language, _WORD, _words(own["text"], classes)[0]) for language, own in _by_language(labelled)]
+    return pa.concat_tables(counted)
+
+
+def _count_grams(words: pa.Table, longest: int) -> pa.Table:
     counted = []
-    for language in labelled["lang"].unique():
-        words, _ = _words(labelled["text"].filter(pc.equal(labelled["lang"], language)), classes)
-        distinct, counts = words.value_counts().flatten()
-        counted.append(pa.table({"lang": pa.repeat(language, len(distinct)), "feature": distinct, "uses": counts}))
+    for (language, own), length in product(_by_language(words), range(1, longest + 1)):
+        grams, owners = _grams(own["feature"], length)
+        counted.append(_counted(language, length, grams, own["uses"].to_numpy()[owners]))
     return pa.concat_tables(counted)
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = counts.where("feature != ' '").groupBy("lang", "length", "feature").agg(F.sum("uses").alias("uses"))
+    return stored(totals, "feature-counts")
+
+
 def _most_frequent(counts: DataFrame, quota: int) -> DataFrame:
     """At most ``quota`` features per language and length, cut by a histogram so that no vocabulary is sorted."""
     counts = counts.withColumn("standing", F.expr("uses * 16 + pmod(xxhash64(feature), 16)"))
@@ -90,18 +124,9 @@ def fit_language_model(
     count each time, and without a labelled word the model knows no language.
     """
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).alias("text"))
-    count = partial(_count_words, classes=_character_classes())
-    words = map_chunks(texts.dropna(), count, "lang string, feature string, uses bigint")
-    words = stored(words.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")), "word-counts")
-    grams = (
-        words.selectExpr("lang", "uses", "concat(' ', feature, ' ') AS padded")
-        .withColumn("length", F.expr(f"explode(sequence(1, least({longest_gram}, length(padded))))"))
-        .withColumn("start", F.expr("explode(sequence(1, length(padded) - length + 1))"))
-        .groupBy("lang", "length", F.expr("substring(padded, start, length) AS feature"))
-        .agg(F.sum("uses").alias("uses"))
-        .where("feature != ' '")
-    )
-    counts = words.withColumn("length", F.lit(_WORD)).unionByName(stored(grams, "gram-counts"))
+    words = _added_up(map_chunks(texts.dropna(), partial(_count_words, classes=_character_classes()), _COUNTS))
+    grams = _added_up(map_chunks(words, partial(_count_grams, longest=longest_gram), _COUNTS, BATCH_BYTES // 2))
+    counts = words.union(grams)
     quota = most_features // ((longest_gram + 1) * max(1, words.select("lang").distinct().count()))
     gain = f"greatest({PENALTY}D + log10(uses / total), 0) AS gain"
     kept = _most_frequent(counts, quota).selectExpr("lang", "length", "feature", "total", gain).toArrow()
@@ -119,18 +144,6 @@ def fit_language_model(
     return LanguageModel(features, by_language)
 
 
-def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams of ``words`` with a space at either end, and the word that each belongs to."""
-    space, nothing = (pa.scalar(value, words.type) for value in (b" ", b""))
-    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(space, words, space, nothing))
-    characters = arrays.character_offsets(data)
-    firsts = np.searchsorted(characters, offsets)
-    counts = np.maximum(np.diff(firsts) - length + 1, 0)
-    starts = arrays.ranges(firsts[:-1], counts)
-    grams = arrays.substrings(data, characters[starts], characters[starts + length] - characters[starts])
-    return grams, np.repeat(np.arange(len(words)), counts)
-
-
 def _evidence(model: LanguageModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word and a feature that scores it: the word itself, or else its longest known n-grams."""
     first_places = arrays.offsets_of([len(features) for features in model.features])
