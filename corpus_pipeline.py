@@ -16,22 +16,23 @@ from weekwatch.llm.mixing import capped_mixture, mix_sources
 from weekwatch.llm.near_duplicates import Likeness, drop_near_duplicates
 from weekwatch.llm.repeats import find_repeats, text_without
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.65
 NEAR_DUPLICATES = Likeness(words=5, threshold=0.8)
 SHORTEST_REPEAT_BYTES = 50
 SOURCE_CAP = 2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents for which one language, learned from their own labels, outweighs all others together.
+    """Keep the documents that are clearly in one of the languages learned from their own labels.
 
-    Texts that are null or have no letter go. Without any label nothing can be judged, and all others stay.
+    Mixed, foreign and ambiguous texts go, as do those that are null or have no letter. Without any label
+    nothing can be judged, and every text with a letter stays.
     """
     model = fit_language_model(docs)
     if not model.gains:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(boxed(docs, text=F.col("text")), model)
-    return unboxed(judged.where(F.col("score") > LEAST_LANGUAGE_SCORE))
+    return unboxed(judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
