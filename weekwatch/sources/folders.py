@@ -29,8 +29,8 @@ from weekwatch.storage.workspace import materialize
 # A task reads a bundle's whole index, so it takes this many ranges of it at a time.
 BUNDLE_RANGES = 16
 
-# What Hadoop's committers and checksums leave beside the data, and Parquet tables, which are read as such.
-_NO_UPLOAD = re.compile(r"(^|/)(_SUCCESS$|_(started|committed)_\d+$|\.[^/]*\.crc$|_temporary/\d+/)|\.parquet$")
+# What Hadoop's committers and checksums leave beside the data.
+_NO_UPLOAD = re.compile(r"(^|/)(_SUCCESS$|_(started|committed)_\d+$|\.[^/]*\.crc$|_temporary/\d+/)")
 _ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
 
 _LISTED = "path string, name string, size_bytes bigint"
@@ -84,13 +84,17 @@ def _open(path: str) -> BinaryIO:
     return io.BufferedReader(_StoredFile(path), 1 << 16)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
-    """Path, name and size of the files at any depth of ``folder``, empty and hidden ones included."""
+def list_files(spark: SparkSession, folder: str, besides: Collection[str] = ()) -> list[tuple[str, str, int]]:
+    """Path, name and size of the files at any depth of ``folder``, empty and hidden ones included.
+
+    ``besides`` names entries of the folder itself that are passed over, such as tables.
+    """
     folder = qualified(spark, folder)
     file_system, root = arrow_location(folder)
     found = file_system.get_file_info(FileSelector(root, recursive=True))
     sizes = {entry.path.removeprefix(root).lstrip("/"): entry.size for entry in found if entry.is_file}
-    return [(child(folder, name), name, size) for name, size in sorted(sizes.items()) if not _NO_UPLOAD.search(name)]
+    names = (name for name in sorted(sizes) if name.partition("/")[0] not in besides and not _NO_UPLOAD.search(name))
+    return [(child(folder, name), name, sizes[name]) for name in names]
 
 
 def _survey_lines(file: BinaryIO, start: int, end: int) -> dict:
@@ -123,11 +127,12 @@ def _survey_members(file: BinaryIO, start: int, end: int, size: int, piece_bytes
 def _survey(listed: dict, piece_bytes: int) -> Iterator[dict]:
     start, share = listed["start"], BUNDLE_RANGES * piece_bytes
     with _open(listed["path"]) as file:
-        if file.read(4) not in _ZIP_SIGNATURES and not listed["name"].lower().endswith(".zip"):
-            yield listed | {"kind": "csv"} | _survey_lines(file, start, start + piece_bytes)
-        elif start % share == 0:
+        is_bundle = file.read(4) in _ZIP_SIGNATURES or listed["name"].lower().endswith(".zip")
+        if is_bundle and start % share == 0:
             survey = _survey_members(file, start, start + share, listed["size_bytes"], piece_bytes)
             yield listed | {"kind": "zip"} | survey
+        elif not is_bundle and (start == 0 or log_of_file(_export_name(listed["name"]))):
+            yield listed | {"kind": "csv"} | _survey_lines(file, start, start + piece_bytes)
 
 
 def _record_ends(surveys: list[dict]) -> Iterator[int]:
@@ -147,18 +152,21 @@ def _export_name(name: str) -> str:
 
 def _parts(file: dict, piece_bytes: int) -> Iterator[dict]:
     surveys, size = sorted(file["surveys"], key=lambda survey: survey["start"]), file["size_bytes"]
-    digest = hashlib.sha256(b"".join([file["name"].encode(), *(survey["digest"] for survey in surveys)])).digest()
+    content = b"".join(survey["digest"] for survey in surveys)
+    digest = hashlib.sha256(f"{file['name']} {size}".encode() + content).digest()
     defect = next((survey["defect"] for survey in surveys if survey["defect"]), None)
+    name = _export_name(file["name"])
     if file["kind"] == "zip":
         parts = [{}] if defect else [{"members": survey["members"]} for survey in surveys if survey["members"]]
+    elif log_of_file(name) is None:
+        parts = [{"start": 0, "end": next(_record_ends(surveys), min(size, piece_bytes))}]
     else:
         header_bytes, *cuts = [end for end in _record_ends(surveys) if end < size] or [0]
         if any(end - start > bundles.LONGEST_RECORD for start, end in pairwise([0, *cuts, size])):
             defect, header_bytes, cuts = "record_too_long", 0, range(piece_bytes, size, piece_bytes)
         parts = [{"start": a, "end": b, "header_bytes": header_bytes} for a, b in pairwise([0, *cuts, size])]
-    name = _export_name(file["name"])
     upload = file | {"upload_id": int.from_bytes(digest[:8], signed=True), "file_name": name, "defect": defect}
-    for number, part in enumerate(parts if file["kind"] == "zip" or log_of_file(name) else parts[:1]):
+    for number, part in enumerate(parts):
         yield upload | part | {"piece": number}
 
 
