@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, table_rows, with_columns, words
-from weekwatch.llm import queries
+from weekwatch.llm import near_duplicates, queries
 from weekwatch.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from weekwatch.llm.shingles import similarity_sketches
 
@@ -74,6 +74,16 @@ def test_large_circles_lose_no_link(spark, monkeypatch, large_scale_paths):
     assert_same_rows(near_duplicate_groups(frame(spark, docs), Likeness(2)), plain_groups(docs, 2))
 
 
+def test_texts_that_share_only_boilerplate_are_not_paired_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 8_000)
+    paired, tile_pairs = [], near_duplicates._tile_pairs
+    monkeypatch.setattr(near_duplicates, "_tile_pairs", lambda members: paired.append(members) or tile_pairs(members))
+    texts = [f"{prose(0, 100)} {prose(seed, 30)}" for seed in range(1, 200)]
+    docs = numbered(texts + [f"{text} again" for text in texts[:5]])
+    assert_same_rows(near_duplicate_groups(frame(spark, docs), Likeness(2)), plain_groups(docs, 2))
+    assert paired[0].select("node").distinct().count() == 10
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = prose(2, 150_000)
     docs = [(number, text) for number, text in enumerate(ODD_TEXTS * 2)]

@@ -5,8 +5,9 @@ with the same smallest node form its *circle*. No pairs are ever listed: a circl
 bounded size, where their full sets are compared and only links that join two components are kept.
 
 A circle too large for one cell is first linked tile by tile, which joins a large group of near copies at
-linear cost. Whatever then lies outside its largest component is compared with all the rest of it, so no
-candidate is dropped.
+linear cost. Texts that are in it only for some boilerplate are then ruled out exactly, by how many of their
+shingles no other text has. Whatever still lies outside the circle's largest component is compared with all the
+rest of it, so no candidate is dropped.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays, shingles
-from weekwatch.llm.batches import map_chunks
+from weekwatch.llm.batches import BATCH_BYTES, bucket_count, map_buckets, map_chunks, parcels, unpacked
 from weekwatch.llm.frames import boxed, stored, unboxed
 from weekwatch.operators.components import connected_components
 from weekwatch.operators.joins import hottest, skew_safe_join
@@ -48,6 +49,11 @@ class Likeness:
         if min(self.words, self.bands, self.band_width) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"Sizes must be positive and the threshold in (0, 1]: {self}")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as two whole numbers, so that a similarity of exactly that much is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
 
 def _digest(text_col: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)).substr(1, 16)
@@ -65,8 +71,13 @@ def _link_cells(members: pa.Table, likeness: Likeness) -> pa.Table:
     """Links that connect all that can be connected in each cell: within its one tile, or between its two."""
     numbers, sizes = shingles.numbered_shingles(members["text"], likeness.words)
     offsets, marked = arrays.offsets_of(sizes), np.zeros(numbers.max() + 1, bool)
+    shared = np.add.reduceat(np.bincount(numbers)[numbers] > 1, offsets[:-1], dtype=np.int64)
     nodes, tiles, components = (members[name].to_numpy().copy() for name in ("node", "tile", "component"))
-    share, whole = Fraction(likeness.threshold).limit_denominator().as_integer_ratio()
+    share, whole = likeness.ratio
+
+    def reaches(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        return whole * common >= share * (sizes[row] + sizes[others] - common)
+
     cell_starts = np.flatnonzero(arrays.changes(members["cell"].to_numpy()))
     links = []
     for first, end in pairwise([*cell_starts, len(members)]):
@@ -74,8 +85,7 @@ def _link_cells(members: pa.Table, likeness: Likeness) -> pa.Table:
         for row in range(first, min(second_tile, end - 1)):
             others = np.arange(second_tile if second_tile < end else row + 1, end)
             others = others[components[others] != components[row]]
-            smaller, larger = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
-            others = others[whole * smaller >= share * larger]
+            others = others[reaches(np.minimum(shared[others], shared[row]), row, others)]
             if not len(others):
                 continue
             own = numbers[offsets[row] : offsets[row + 1]]
@@ -83,7 +93,7 @@ def _link_cells(members: pa.Table, likeness: Likeness) -> pa.Table:
             hits = marked[numbers[arrays.ranges(offsets[others], sizes[others])]]
             marked[own] = False
             common = np.add.reduceat(hits, arrays.offsets_of(sizes[others])[:-1], dtype=np.int64)
-            alike = others[whole * common >= share * (sizes[row] + sizes[others] - common)]
+            alike = others[reaches(common, row, others)]
             reached, one_each = np.unique(components[alike], return_index=True)
             links.extend((nodes[row], node) for node in nodes[alike[one_each]])
             components[first:end][np.isin(components[first:end], reached)] = components[row]
@@ -125,6 +135,41 @@ def _single_tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
     )
 
 
+def _sole_owners(hashes: np.ndarray, nodes: np.ndarray) -> dict[str, np.ndarray]:
+    """Each distinct shingle with the node that has it, or -1 if several do."""
+    numbers, distinct = arrays.factorize(hashes)
+    owners = np.empty(len(distinct), np.int64)
+    owners[numbers] = nodes
+    return {"shingle": distinct.to_numpy(), "node": np.where(np.bincount(numbers) == 1, owners, -1)}
+
+
+def _deal_shingles(texts: pa.Table, likeness: Likeness, buckets: int) -> pa.Table:
+    hashes, sizes = shingles.hashed_shingles(texts["text"], likeness.words)
+    owned = _sole_owners(hashes, np.repeat(texts["node"].to_numpy(), sizes))
+    return parcels(owned["shingle"] % buckets, owned)
+
+
+def _return_to_owners(bucket: pa.Table, buckets: int) -> pa.Table:
+    owners = _sole_owners(*unpacked(bucket, {"shingle": "u8", "node": "i8"}).values())["node"]
+    owners = np.sort(owners[owners >= 0])
+    return parcels(arrays.mix(owners.view(np.uint64)) % buckets, {"node": owners})
+
+
+def _count_unshared(bucket: pa.Table) -> pa.Table:
+    nodes, counts = np.unique(unpacked(bucket, {"node": "i8"})["node"], return_counts=True)
+    return pa.table({"node": nodes, "unshared": counts})
+
+
+def _loners(texts: DataFrame, text_bytes: int, likeness: Likeness) -> DataFrame:
+    """The nodes of ``texts`` that have too many shingles of their own to be linked with any of the others."""
+    buckets, parcel = bucket_count(texts, text_bytes, BATCH_BYTES), "bucket int, shingle binary, node binary"
+    dealt = map_chunks(texts, partial(_deal_shingles, likeness=likeness, buckets=buckets), parcel)
+    unshared = map_buckets(dealt, partial(_return_to_owners, buckets=buckets), parcel)
+    judged = map_buckets(unshared, _count_unshared, "node bigint, unshared bigint").join(texts.drop("text"), "node")
+    share, whole = likeness.ratio
+    return judged.where(f"{whole} * (n_shingles - unshared) < {share} * n_shingles").select("node")
+
+
 def _tile_pairs(members: DataFrame) -> DataFrame:
     """Cells in which all that lies outside a circle's largest component meets itself and that component."""
     sizes = members.groupBy("circle", "component").agg(F.sum("bytes").alias("bytes"))
@@ -152,17 +197,21 @@ def _with_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
 def _leaders(nodes: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """``node`` and ``leader`` for all linked nodes."""
     circles = _circles(nodes)
-    wanted = nodes.join(circles, "node", "semi").select("node", "digest", F.xxhash64("doc_id").alias("id_key"))
+    wanted = nodes.join(circles, "node", "semi")
+    wanted = wanted.select("node", "n_shingles", "digest", F.xxhash64("doc_id").alias("id_key"))
     texts = documents.withColumn("id_key", F.xxhash64("doc_id"))
-    texts = skew_safe_join(texts, stored(wanted, "candidates"), ["digest", "id_key"]).select("node", "text")
-    texts = stored(texts.dropDuplicates(["node"]), "candidate-texts")
+    texts = skew_safe_join(texts, stored(wanted, "candidates"), ["digest", "id_key"])
+    texts = stored(texts.select("node", "n_shingles", "text").dropDuplicates(["node"]), "candidate-texts")
 
     large = circles.groupBy("circle").agg(_tiles_for(F.sum("bytes")).alias("tiles")).where("tiles > 1")
     large = stored(large, "large-circles")
     leaders = connected_components(_verified_links(_single_tiles(circles, large), texts, likeness))
-    if large.isEmpty():
+    large_tiles = large.agg(F.sum("tiles")).first()[0]
+    if not large_tiles:
         return leaders
     members = stored(_with_components(skew_safe_join(circles, large, ["circle"], "semi"), leaders), "circles")
+    loners = _loners(texts.join(members, "node", "semi"), large_tiles * TILE_BYTES, likeness)
+    members = stored(members.join(loners, "node", "anti"), "circles")
     more_links = _verified_links(_tile_pairs(members), texts, likeness)
     return leaders if more_links.isEmpty() else connected_components(more_links.union(leaders.select("node", "leader")))
 
