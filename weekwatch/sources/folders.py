@@ -114,6 +114,13 @@ def _survey_lines(file: BinaryIO, start: int, end: int) -> dict:
     return {"digest": digest, "defect": defect, "first_ends": first_ends, "ends_quoted": ends_quoted}
 
 
+def _survey_stray(file: BinaryIO, piece_bytes: int) -> dict:
+    """Of a file that is no log only the first piece is read, to show its first line in the quarantine."""
+    file.seek(0)
+    piece = next(bundles.cut_into_pieces(file, piece_bytes))
+    return {"digest": hashlib.sha256(piece).digest(), "defect": bundles.defect_of(piece), "first_ends": [len(piece)]}
+
+
 def _survey_members(file: BinaryIO, start: int, end: int, size: int, piece_bytes: int) -> dict:
     file.seek(start)
     survey = {"digest": hashlib.sha256(file.read(min(end, size) - start)).digest()}
@@ -127,12 +134,14 @@ def _survey_members(file: BinaryIO, start: int, end: int, size: int, piece_bytes
 def _survey(listed: dict, piece_bytes: int) -> Iterator[dict]:
     start, share = listed["start"], BUNDLE_RANGES * piece_bytes
     with _open(listed["path"]) as file:
-        is_bundle = file.read(4) in _ZIP_SIGNATURES or listed["name"].lower().endswith(".zip")
-        if is_bundle and start % share == 0:
-            survey = _survey_members(file, start, start + share, listed["size_bytes"], piece_bytes)
-            yield listed | {"kind": "zip"} | survey
-        elif not is_bundle and (start == 0 or log_of_file(_export_name(listed["name"]))):
+        if file.read(4) in _ZIP_SIGNATURES or listed["name"].lower().endswith(".zip"):
+            if start % share == 0:
+                survey = _survey_members(file, start, start + share, listed["size_bytes"], piece_bytes)
+                yield listed | {"kind": "zip"} | survey
+        elif log_of_file(_export_name(listed["name"])):
             yield listed | {"kind": "csv"} | _survey_lines(file, start, start + piece_bytes)
+        elif start == 0:
+            yield listed | {"kind": "csv"} | _survey_stray(file, piece_bytes)
 
 
 def _record_ends(surveys: list[dict]) -> Iterator[int]:
@@ -159,7 +168,7 @@ def _parts(file: dict, piece_bytes: int) -> Iterator[dict]:
     if file["kind"] == "zip":
         parts = [{}] if defect else [{"members": survey["members"]} for survey in surveys if survey["members"]]
     elif log_of_file(name) is None:
-        parts = [{"start": 0, "end": next(_record_ends(surveys), min(size, piece_bytes))}]
+        parts = [{"start": 0, "end": surveys[0]["first_ends"][0]}]
     else:
         header_bytes, *cuts = [end for end in _record_ends(surveys) if end < size] or [0]
         if any(end - start > bundles.LONGEST_RECORD for start, end in pairwise([0, *cuts, size])):
