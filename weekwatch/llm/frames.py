@@ -10,6 +10,10 @@ from weekwatch.storage.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+_ROWS_PER_FILE = 50_000
+_SPARE_FILES = 10
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +38,17 @@ def stored(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
             conf.set(name, value)
 
 
+def store_for(rows: DataFrame) -> Store:
+    """``stored`` for working tables with about as many rows as the stored ``rows``.
+
+    A session with far more shuffle partitions than those need would write each table as countless tiny files.
+    """
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_FILE)
+    if shuffle_partitions(rows) <= _SPARE_FILES * files:
+        return stored
+    return lambda table, label: stored(table.repartition(files), label)
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The caller's columns in one struct, ``row``, so that their names cannot clash with working ``columns``."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

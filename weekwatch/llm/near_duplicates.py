@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays, shingles
 from weekwatch.llm.batches import BATCH_BYTES, bucket_count, map_buckets, map_chunks, parcels, unpacked
-from weekwatch.llm.frames import boxed, stored, unboxed
+from weekwatch.llm.frames import Store, boxed, store_for, stored, unboxed
 from weekwatch.operators.components import connected_components
 from weekwatch.operators.joins import hottest, skew_safe_join
 
@@ -104,7 +104,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     """Bring their texts to ``members``, which have ``cell``, ``tile``, ``node`` and ``component``, and link them."""
     cells = members.join(texts, "node").repartition("cell").sortWithinPartitions("cell", "tile", "node")
     link = partial(_link_cells, likeness=likeness)
-    return stored(map_chunks(cells, link, "a bigint, b bigint", _CHUNK_BYTES, unsplit="cell"), "links")
+    return map_chunks(cells, link, "a bigint, b bigint", _CHUNK_BYTES, unsplit="cell")
 
 
 def _join_counted(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, how: str = "inner") -> DataFrame:
@@ -112,12 +112,12 @@ def _join_counted(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame
     return skew_safe_join(rows, table.drop("count"), [key], how, lambda _, keys: hottest(counts, keys))
 
 
-def _circles(nodes: DataFrame) -> DataFrame:
+def _circles(nodes: DataFrame, store: Store) -> DataFrame:
     """``circle``, ``node`` and ``bytes`` for every node that shares a bucket with another."""
     banded = nodes.select("node", "bytes", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("circle"), F.count("*").alias("count"))
-    shared = stored(buckets.where("count > 1"), "buckets")
-    return stored(_join_counted(banded, shared, "band", shared).drop("band").distinct(), "circles")
+    shared = store(buckets.where("count > 1"), "buckets")
+    return store(_join_counted(banded, shared, "band", shared).drop("band").distinct(), "circles")
 
 
 def _tiles_for(size: Column) -> Column:
@@ -194,25 +194,29 @@ def _with_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     return nodes.join(leaders, "node", "left").withColumn("component", F.coalesce("leader", "node")).drop("leader")
 
 
-def _leaders(nodes: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """``node`` and ``leader`` for all linked nodes."""
-    circles = _circles(nodes)
-    wanted = nodes.join(circles, "node", "semi")
-    wanted = wanted.select("node", "n_shingles", "digest", F.xxhash64("doc_id").alias("id_key"))
-    texts = documents.withColumn("id_key", F.xxhash64("doc_id"))
-    texts = skew_safe_join(texts, stored(wanted, "candidates"), ["digest", "id_key"])
-    texts = stored(texts.select("node", "n_shingles", "text").dropDuplicates(["node"]), "candidate-texts")
+def _candidate_texts(documents: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
+    """One text for each node of ``candidates``, taken from its first document, so that no copies travel."""
+    id_key = F.xxhash64("doc_id").alias("id_key")
+    wanted = store(candidates.select("node", "n_shingles", "digest", id_key), "candidates")
+    texts = skew_safe_join(documents.select("digest", id_key, "text"), wanted, ["digest", "id_key"])
+    return store(texts.select("node", "n_shingles", "text").dropDuplicates(["node"]), "candidate-texts")
+
 
+def _leaders(nodes: DataFrame, documents: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """``node`` and ``leader`` for all linked nodes."""
+    circles = _circles(nodes, store)
+    texts = _candidate_texts(documents, nodes.join(circles, "node", "semi"), store)
     large = circles.groupBy("circle").agg(_tiles_for(F.sum("bytes")).alias("tiles")).where("tiles > 1")
-    large = stored(large, "large-circles")
-    leaders = connected_components(_verified_links(_single_tiles(circles, large), texts, likeness))
+    large = store(large, "large-circles")
+    leaders = connected_components(store(_verified_links(_single_tiles(circles, large), texts, likeness), "links"))
     large_tiles = large.agg(F.sum("tiles")).first()[0]
     if not large_tiles:
         return leaders
-    members = stored(_with_components(skew_safe_join(circles, large, ["circle"], "semi"), leaders), "circles")
+
+    members = skew_safe_join(circles, large, ["circle"], "semi")
     loners = _loners(texts.join(members, "node", "semi"), large_tiles * TILE_BYTES, likeness)
-    members = stored(members.join(loners, "node", "anti"), "circles")
-    more_links = _verified_links(_tile_pairs(members), texts, likeness)
+    members = store(_with_components(members.join(loners, "node", "anti"), leaders), "circles")
+    more_links = store(_verified_links(_tile_pairs(members), texts, likeness), "links")
     return leaders if more_links.isEmpty() else connected_components(more_links.union(leaders.select("node", "leader")))
 
 
@@ -226,16 +230,17 @@ def _grouped(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     )
     schema = "doc_id bigint, digest binary, bytes bigint, n_shingles bigint, bands array<bigint>"
     sketches = stored(map_chunks(documents, partial(_sketch, likeness=likeness), schema, _CHUNK_BYTES), "sketches")
+    store = store_for(sketches)
     per_text = ("min(doc_id) AS doc_id", "first(bytes) AS bytes", "first(bands) AS bands", "count(*) AS count")
     nodes = sketches.groupBy("digest", "n_shingles").agg(*map(F.expr, per_text))
     # The numbers are fixed by being stored before anything refers to them.
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     worded = nodes.where("n_shingles > 0").select("node", "digest", "doc_id")
-    labelled = _with_components(worded, _leaders(nodes, documents, likeness))
+    labelled = _with_components(worded, _leaders(nodes, documents, likeness, store))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first")
-    firsts = stored(labelled.groupBy("component").agg(first, F.count("*").alias("count")), "firsts")
-    by_text = stored(_join_counted(labelled, firsts, "component", firsts).select("digest", "first"), "groups")
+    firsts = store(labelled.groupBy("component").agg(first, F.count("*").alias("count")), "firsts")
+    by_text = store(_join_counted(labelled, firsts, "component", firsts).select("digest", "first"), "groups")
     return _join_counted(sketches.select("doc_id", "digest", "n_shingles"), by_text, "digest", nodes, "left")
 
 
