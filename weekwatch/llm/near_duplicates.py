@@ -214,7 +214,8 @@ def _leaders(nodes: DataFrame, documents: DataFrame, likeness: Likeness, store:
         return leaders
 
     members = skew_safe_join(circles, large, ["circle"], "semi")
-    loners = _loners(texts.join(members, "node", "semi"), large_tiles * TILE_BYTES, likeness)
+    texts = skew_safe_join(texts, members.select("node"), ["node"], "semi")
+    loners = _loners(texts, large_tiles * TILE_BYTES, likeness)
     members = store(_with_components(members.join(loners, "node", "anti"), leaders), "circles")
     more_links = store(_verified_links(_tile_pairs(members), texts, likeness), "links")
     return leaders if more_links.isEmpty() else connected_components(more_links.union(leaders.select("node", "leader")))
