@@ -64,14 +64,14 @@ def skew_safe_join(
         return rows.join(table, on, how)
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        lanes = hot.select(F.struct(*on).alias("hot_key"), "lanes")
-        marked = side.join(lanes, F.struct(*on) == F.col("hot_key"), "left").fillna({"lanes": 1})
-        return marked.withColumn("lane", lane).drop("hot_key", "lanes")
+        lanes = hot.select(F.struct(*on).alias("_hot_key"), F.col("lanes").alias("_lanes"))
+        marked = side.join(lanes, F.struct(*on) == F.col("_hot_key"), "left").fillna({"_lanes": 1})
+        return marked.withColumn("_lane", lane).drop("_hot_key", "_lanes")
 
     # The input partition tells exact copies apart, and a retried task deals its rows the same way.
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(*hashable_columns(rows), F.spark_partition_id()), "lanes").cast("int"))
-    copied = in_lanes(table, F.expr("explode(sequence(0, lanes - 1))"))
-    return dealt.join(copied, [*on, "lane"], how).drop("lane")
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(*hashable_columns(rows), F.spark_partition_id()), "_lanes").cast("int"))
+    copied = in_lanes(table, F.expr("explode(sequence(0, _lanes - 1))"))
+    return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
 def hashable_columns(rows: DataFrame) -> list[Column]:
