@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, with_columns
-from weekwatch.llm import queries
+from weekwatch.llm import mixing, queries
 from weekwatch.llm.mixing import Mixture, capped_mixture, mix_sources
 
 SOURCED = "doc_id bigint, source string"
@@ -54,6 +54,24 @@ def test_partitions_and_lanes_do_not_change_the_result(spark, monkeypatch):
     assert_same_rows(mix_sources(docs.repartition(7), mixture), before)
 
 
+@pytest.mark.parametrize("broadcast_lanes", [1000, 0])
+def test_copies_of_one_row_are_ranked_in_bounded_parts(spark, monkeypatch, large_scale_paths, broadcast_lanes):
+    docs = frame(spark, sourced({"a": 200, "b": 100}) + [(7, "a")] * 400 + [(None, None)] * 90, SOURCED)
+    mixture = Mixture({"a": 3, "b": 1}, others=1)
+    in_one_lane = rows_of(mix_sources(docs, mixture))
+    group_sizes, ranked_from_start = [], mixing._ranked_from_start
+
+    def measured(rows, keys):
+        group_sizes.extend(group["count"] for group in rows.groupBy(*keys).count().collect())
+        return ranked_from_start(rows, keys)
+
+    monkeypatch.setattr(mixing, "_ranked_from_start", measured)
+    monkeypatch.setattr(mixing, "LANE_ROWS", 10)
+    monkeypatch.setattr(mixing, "BROADCAST_LANES", broadcast_lanes)
+    assert_same_rows(mix_sources(docs, mixture), in_one_lane)
+    assert sum(group_sizes) == 790 and max(group_sizes) <= 20
+
+
 def test_a_large_source_is_capped_and_tiny_ones_are_pooled(spark, monkeypatch):
     monkeypatch.setattr("weekwatch.llm.mixing.LONGEST_PERIOD", 110)
     sizes = {"hot": 2200, "a": 200, "b": 90, None: 4, "c": 6}

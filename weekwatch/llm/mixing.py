@@ -11,12 +11,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import constant
 from weekwatch.llm.frames import boxed, let, stored, unboxed
-from weekwatch.operators.joins import hashable_columns
+from weekwatch.operators.joins import hashable_columns, skew_safe_join
 
 LONGEST_PERIOD = 4096
 LANE_ROWS = 4096
@@ -101,16 +101,37 @@ def _in_streams(docs: DataFrame, sources: list[str], source_col: str, seed: int)
     )
 
 
+def _rows_before(window: WindowSpec) -> Column:
+    return F.sum("count").over(window) - F.col("count")
+
+
+def _ranked_from_start(rows: DataFrame, keys: list[str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) - 1
+    return rows.select("row", "stream", (F.col("start") + place).alias("rank"))
+
+
+def _ranked_in_parts(crowded: DataFrame) -> DataFrame:
+    """Ranks in lanes that copies of one row have crowded. Copies are interchangeable, so any split of them will do."""
+    keys = ["stream", "lane", "draw", "part"]
+    # Only their places tell copies apart. Storing fixes those, whichever tasks run again.
+    rows = stored(crowded.withColumn("part", _div(F.monotonically_increasing_id(), F.lit(LANE_ROWS))), "copies")
+    start = F.col("start") + _rows_before(Window.partitionBy("stream", "lane").orderBy("draw", "part"))
+    starts = rows.groupBy(*keys, "start").count().select(*keys, start.alias("start"))
+    return _ranked_from_start(rows.drop("start").join(starts, keys), keys)
+
+
 def _ranked(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """``rank`` in each stream by ``draw``. A stream is ranked in lanes, so its size does not matter."""
-    lanes = [-(-size // LANE_ROWS) for size in sizes]
+    keys, lanes = ["stream", "lane"], [-(-size // LANE_ROWS) for size in sizes]
     own_lanes = constant(lanes, "array<bigint>")[F.col("stream")]
     rows = rows.withColumn("lane", F.shiftright((F.shiftright("draw", 32) + 2**31) * own_lanes, 32))
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("lane")) - F.col("count")
-    starts = stored(rows.groupBy("stream", "lane").count().select("stream", "lane", earlier.alias("start")), "lanes")
-    placed = rows.join(F.broadcast(starts) if sum(lanes) <= BROADCAST_LANES else starts, ["stream", "lane"])
-    in_lane = F.row_number().over(Window.partitionBy("stream", "lane").orderBy("draw")) - 1
-    return placed.withColumn("rank", F.col("start") + in_lane)
+    start = _rows_before(Window.partitionBy("stream").orderBy("lane")).alias("start")
+    crowded = (F.col("count") > 2 * LANE_ROWS).alias("crowded")
+    starts = stored(rows.groupBy(*keys).count().select(*keys, start, crowded), "lanes")
+    few_lanes = sum(lanes) <= BROADCAST_LANES
+    placed = rows.join(F.broadcast(starts), keys) if few_lanes else skew_safe_join(rows, starts, keys)
+    ranked = _ranked_from_start(placed.where("NOT crowded"), keys)
+    return ranked if starts.where("crowded").isEmpty() else ranked.union(_ranked_in_parts(placed.where("crowded")))
 
 
 def mix_sources(
