@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 _ROWS_PER_FILE = 50_000
 _SPARE_FILES = 10
 
-Store = Callable[[DataFrame, str], DataFrame]
+Store = Callable[..., DataFrame]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,8 +25,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that led to them at once."""
+def stored(
+    rows: DataFrame, label: str, codec: str | None = None, files: int | None = None, number_col: str | None = None
+) -> DataFrame:
+    """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that led to them at once.
+
+    ``number_col`` gets a unique number per row from the task that writes it. A task that runs again may number
+    its rows differently, so the numbers must not pass through a shuffle before they are stored.
+    """
+    if files:
+        rows = rows.repartition(files)
+    if number_col:
+        rows = rows.withColumn(number_col, F.monotonically_increasing_id())
     settings = {_RELEASE_SHUFFLES: "true"} | ({_PARQUET_CODEC: codec} if codec else {})
     conf = rows.sparkSession.conf
     before = {name: conf.get(name) for name in settings}
@@ -44,9 +55,7 @@ def store_for(rows: DataFrame) -> Store:
     A session with far more shuffle partitions than those need would write each table as countless tiny files.
     """
     files = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_FILE)
-    if shuffle_partitions(rows) <= _SPARE_FILES * files:
-        return stored
-    return lambda table, label: stored(table.repartition(files), label)
+    return stored if shuffle_partitions(rows) <= _SPARE_FILES * files else partial(stored, files=files)
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:

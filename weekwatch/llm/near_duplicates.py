@@ -232,10 +232,8 @@ def _grouped(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     schema = "doc_id bigint, digest binary, bytes bigint, n_shingles bigint, bands array<bigint>"
     sketches = stored(map_chunks(documents, partial(_sketch, likeness=likeness), schema, _CHUNK_BYTES), "sketches")
     store = store_for(sketches)
-    per_text = ("min(doc_id) AS doc_id", "first(bytes) AS bytes", "first(bands) AS bands", "count(*) AS count")
-    nodes = sketches.groupBy("digest", "n_shingles").agg(*map(F.expr, per_text))
-    # The numbers are fixed by being stored before anything refers to them.
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    per_text = ("min(doc_id) AS doc_id", "max(bytes) AS bytes", "first(bands) AS bands", "count(*) AS count")
+    nodes = store(sketches.groupBy("digest", "n_shingles").agg(*map(F.expr, per_text)), "nodes", number_col="node")
 
     worded = nodes.where("n_shingles > 0").select("node", "digest", "doc_id")
     labelled = _with_components(worded, _leaders(nodes, documents, likeness, store))
