@@ -98,3 +98,11 @@ def test_the_query_runs_without_python_workers(spark, tiny_dir):
     assert positions and positions == list(range(len(positions)))
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition"))
+
+
+def test_a_hot_source_among_countless_small_ones_is_still_held_down(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) AS source")
+    mixture = capped_mixture(docs)
+    kept = Counter(row.source == "hot" for row in mix_sources(docs, mixture).where("selected").collect())
+    # The small sources fill five periods, and no weight is finer than one slot in each.
+    assert mixture.weights == {"hot": 1} and kept[False] == 20_000 and kept[True] <= 6

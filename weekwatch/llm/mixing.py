@@ -45,15 +45,18 @@ class Mixture:
 def capped_mixture(docs: DataFrame, cap: float = 2.0, source_col: str = "source") -> Mixture:
     """Weights by row count, except that no source counts for more than ``cap`` times the mean source.
 
-    Sources too small for one slot of a period are pooled as ``others``, which bounds what is collected.
+    Sources with too few rows for one slot of a period are pooled as ``others``, which bounds what is collected.
+    A large source is never pooled: where its cap comes to less than one slot, it gets just that one.
     """
     counts = stored(docs.groupBy(F.col(source_col).cast("string").alias("source")).count(), "source-sizes")
     most_rows = math.ceil(cap * (counts.agg(F.avg("count")).first()[0] or 0))
-    capped = counts.select("source", F.least("count", F.lit(most_rows)).alias("rows"))
-    total = capped.agg(F.sum("rows")).first()[0] or 0
+    capped = counts.withColumn("rows", F.least("count", F.lit(most_rows)))
+    total, uncapped_total = (size or 0 for size in capped.agg(F.sum("rows"), F.sum("count")).first())
     periods = max(1, -(-total // LONGEST_PERIOD))
-    listed = dict(sorted(capped.where(f"source IS NOT NULL AND rows >= {periods}").collect()))
-    return Mixture({name: rows // periods for name, rows in listed.items()}, (total - sum(listed.values())) // periods)
+    alone = f"source IS NOT NULL AND (rows >= {periods} OR count * {LONGEST_PERIOD} >= {uncapped_total})"
+    listed = dict(sorted(capped.where(alone).select("source", "rows").collect()))
+    weights = {name: max(1, rows // periods) for name, rows in listed.items()}
+    return Mixture(weights, (total - sum(listed.values())) // periods)
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
