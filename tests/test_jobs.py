@@ -82,7 +82,7 @@ def test_a_rerun_on_reordered_logs_replaces_the_exports_with_the_same_rows(
 
 
 def test_other_tools_can_read_the_mapping(explained, output_folder):
-    exported = pd.concat(map(pd.read_csv, (output_folder / MAPPING_EXPORT).glob("*.csv")))
+    exported = pd.concat(map(pd.read_csv, max((output_folder / MAPPING_EXPORT).iterdir()).glob("*.csv")))
     assert_same_rows(
         zip(exported.entity_key, map(json.loads, exported.tags), strict=True), explained.select("entity_key", "tags")
     )

@@ -23,7 +23,7 @@ def test_the_sweep_scores_every_user_week_in_its_own_fold(spark, awkward_dir, tm
     assert_same_rows(swept.select("entity_key", "tags"), run_definition("attack_tags", awkward_dir)[1])
     decisions, keys = swept.toPandas().set_index("entity_key"), run_definition("split_profiles", awkward_dir)[1]
     thresholds, losses = (
-        pd.concat(map(pd.read_csv, (tmp_path / name).glob("*.csv"))).set_index(["source", "fold"])
+        pd.concat(map(pd.read_csv, (tmp_path / name).glob("version-000001/*.csv"))).set_index(["source", "fold"])
         for name in ("thresholds", "training_losses")
     )
     assert len(losses) == 3 * 10 * 15

@@ -71,12 +71,25 @@ def test_a_cluster_must_name_a_folder_that_its_machines_share():
     assert shared_folder(cluster) == "file:/scratch"
 
 
-def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
-    for rows in (5, 2):
-        write_export(spark.range(rows), str(tmp_path), "ids")
-    assert read_export(spark, str(tmp_path), "ids", spark.range(0).schema).count() == 2
-
-    (tmp_path / "ids" / "notes.txt").write_text("mine")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_export(spark.range(1), str(tmp_path), "ids")
-    assert (tmp_path / "ids" / "notes.txt").exists()
+def test_an_export_supersedes_the_earlier_one_and_removes_nothing(spark, tmp_path):
+    folder, schema = tmp_path / "odd [name]", spark.range(0).schema
+    write_export(spark.range(5), str(folder), "ids")
+    (folder / "ids" / "notes.txt").write_text("mine")
+    earlier = {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    for rows in (2, 0):
+        write_export(spark.range(rows), str(folder), "ids")
+        assert_same_rows(read_export(spark, str(folder), "ids", schema), spark.range(rows))
+    assert {path: path.read_bytes() for path in earlier} == earlier
+
+
+def test_an_export_that_fails_leaves_the_earlier_one_in_force(spark, tmp_path):
+    folder, schema = str(tmp_path), spark.range(0).schema
+    with pytest.raises(FileNotFoundError, match="no finished export"):
+        read_export(spark, folder, "ids", schema)
+    write_export(spark.range(5), folder, "ids")
+    failing = spark.range(9).selectExpr("IF(id = 8, raise_error('stopped on purpose'), id) AS id")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_export(failing, folder, "ids")
+    assert read_export(spark, folder, "ids", schema).count() == 5
+    write_export(spark.range(3), folder, "ids")
+    assert read_export(spark, folder, "ids", schema).count() == 3

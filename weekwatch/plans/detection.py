@@ -80,7 +80,7 @@ class Detection:
         return union_all([rows.where("split != 'test'"), decided])
 
     def write(self, output_folder: str) -> None:
-        """Export the decisions, their explanations and the reports as CSV, replacing earlier ones.
+        """Export the decisions, their explanations and the reports as CSV, superseding earlier versions.
 
         A run without tags raises ``FileExistsError`` rather than leave an earlier run's tags beside its decisions.
         """

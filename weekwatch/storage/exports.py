@@ -1,6 +1,8 @@
-"""CSV exports for analysts and other tools, and the reader that restores them exactly."""
+"""CSV exports for analysts and other tools, and the reader that restores them exactly.
 
-import re
+An export is a folder of numbered versions, of which the newest finished one counts. So a rerun replaces an
+export all at once, a run that stops leaves the earlier one in force, and no file is ever removed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +10,6 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from weekwatch.storage import files
 
-_EXPORT_FILE = re.compile(r"part-.*\.csv|[_.]")
-
 # Doubled quotes, and no trimming: a space is part of a user name.
 _DIALECT = {
     "header": True,
@@ -23,23 +23,29 @@ def _list_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if isinstance(field.dataType, ArrayType)]
 
 
-def write_export(rows: DataFrame, folder: str, name: str) -> None:
-    """Write ``rows`` as the export ``name`` in ``folder``, replacing an earlier one of that name.
-
-    The export is a folder of CSV parts, each with the header. Lists are written as JSON. Only what
-    Spark wrote for an export is ever replaced: anything else under that name raises ``FileExistsError``.
-    """
-    target = files.child(folder, name)
-    if strangers := [entry for entry in files.names_in(rows.sparkSession, target) if not _EXPORT_FILE.match(entry)]:
-        raise FileExistsError(f"{target} is no earlier export, because it holds {strangers[0]!r}.")
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a new folder of CSV parts, each with the header. Lists are written as JSON."""
     as_json = {field.name: F.to_json(field.name) for field in _list_fields(rows.schema)}
-    rows.withColumns(as_json).write.mode("overwrite").options(**_DIALECT).csv(target)
+    rows.withColumns(as_json).write.options(**_DIALECT).csv(path)
+
+
+def write_export(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``rows`` as the next version of the export ``name`` in ``folder``."""
+    with files.next_version(rows.sparkSession, files.child(folder, name)) as path:
+        write_csv(rows, path)
+
+
+def export_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The folder with the CSV parts of an export's current version. Raises ``FileNotFoundError`` without one."""
+    if path := files.current_version(spark, files.child(folder, name)):
+        return path
+    raise FileNotFoundError(f"{folder} holds no finished export {name!r}.")
 
 
 def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """Read an export back with the schema it was written from."""
+    """Read an export's current version back with the schema it was written from."""
     lists = _list_fields(schema)
     stored = StructType([StructField(f.name, StringType()) if f in lists else f for f in schema])
     reader = spark.read.schema(stored).options(multiLine=True, **_DIALECT)
-    rows = reader.csv(files.escape_glob(files.child(folder, name)))
+    rows = reader.csv(files.escape_glob(export_path(spark, folder, name)))
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in lists})

@@ -1,12 +1,16 @@
 """Listing, marking and writing files on whichever file system Spark itself is configured to use."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+_VERSION = re.compile(r"version-(\d+)")
+_FINISHED = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -59,6 +63,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The versions in ``folder`` by number, finished or not, newest first."""
+    matches = filter(None, map(_VERSION.fullmatch, names_in(spark, folder)))
+    return dict(sorted(((int(match[1]), child(folder, match[0])) for match in matches), reverse=True))
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest version in ``folder`` that was written to its end, if there is one."""
+    return next((path for path in _versions(spark, folder).values() if exists(spark, child(path, _FINISHED))), None)
+
+
+@contextmanager
+def next_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An unused path in ``folder`` for one Spark write. It becomes the ``current_version`` once that succeeds."""
+    path = child(folder, f"version-{max(_versions(spark, folder), default=0) + 1:06d}")
+    yield path
+    # A session may tell Spark not to mark its output.
+    if not exists(spark, child(path, _FINISHED)):
+        touch(spark, child(path, _FINISHED))
+
+
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read back."""
     rows.write.partitionBy(*partition_by).parquet(str(folder))
