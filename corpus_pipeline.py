@@ -3,18 +3,27 @@
 Each stage takes all that the one before kept, and its result is written as Parquet to the shared folder, so a
 lost executor costs only its running tasks. All but the last return the columns that they were given. An empty
 table stays empty.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Started again, it goes on after its last finished stage.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import evaluated_once
 from weekwatch.llm import bpe
-from weekwatch.llm.frames import boxed, read_corpus_table, shuffle_partitions, stored, unboxed
+from weekwatch.llm.frames import boxed, read_corpus_table, shuffle_partitions, stored_once, unboxed
 from weekwatch.llm.language import fit_language_model, identify_language
 from weekwatch.llm.mixing import capped_mixture, mix_sources
 from weekwatch.llm.near_duplicates import Likeness, drop_near_duplicates
 from weekwatch.llm.repeats import find_repeats, text_without
+from weekwatch.session import session_builder
+from weekwatch.storage.files import child
+from weekwatch.storage.workspace import fresh_folder
 
 LEAST_LANGUAGE_SCORE = 0.65
 NEAR_DUPLICATES = Likeness(words=5, threshold=0.8)
@@ -87,9 +96,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the ``documents`` table in ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Every stage's result for the ``documents`` table in ``sf_dir``, stored under the stage's name in ``folder``.
+
+    A stage that an earlier run finished there is read, not run. So other documents need another folder.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+        docs = results[name] = stored_once(spark, child(folder, name), partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of all stages on the ``documents`` table in ``sf_dir``, computed anew."""
+    *_, tokens = run_stages(spark, sf_dir, fresh_folder(spark, "corpus-pipeline")).values()
+    return tokens
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for every stage's result; stages finished there are not run again")
+    args = parser.parse_args(argv)
+    for name, kept in run_stages(session_builder().getOrCreate(), args.tables, args.output).items():
+        print(f"{name}: {kept.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -73,3 +73,24 @@ def test_every_document_of_the_mixture_is_encoded(after):
 def test_an_empty_table_stays_empty(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    frame(spark, [(number, "text") for number in range(9)]).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments, started = [str(tmp_path), str(tmp_path / "output")], []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    failing = "boolean(raise_error('stopped on purpose at ' || doc_id))"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id < 6")), ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.STAGES[1] = ("second", keeping("doc_id > 3"))
+    corpus_pipeline.main(arguments)
+    assert started == ["doc_id < 6", failing, "doc_id > 3"]
+    assert capsys.readouterr().out.splitlines() == ["first: 6 documents", "second: 2 documents"]

@@ -1,12 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.storage.files import child, escape_glob
+from weekwatch.storage.files import child, current_version, escape_glob, next_version, store
 from weekwatch.storage.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,6 +26,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _writing(spark: SparkSession, codec: str | None = None) -> Iterator[None]:
+    settings = {_RELEASE_SHUFFLES: "true"} | ({_PARQUET_CODEC: codec} if codec else {})
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stored(
     rows: DataFrame, label: str, codec: str | None = None, files: int | None = None, number_col: str | None = None
 ) -> DataFrame:
@@ -37,16 +51,17 @@ def stored(
         rows = rows.repartition(files)
     if number_col:
         rows = rows.withColumn(number_col, F.monotonically_increasing_id())
-    settings = {_RELEASE_SHUFFLES: "true"} | ({_PARQUET_CODEC: codec} if codec else {})
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            conf.set(name, value)
+    with _writing(rows.sparkSession, codec):
         return materialize(rows, label)
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
+
+
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished writing to ``folder``, or else ``compute()`` stored there."""
+    if finished := current_version(spark, folder):
+        return spark.read.parquet(escape_glob(finished))
+    rows = compute()
+    with _writing(spark), next_version(spark, folder) as path:
+        return store(rows, path)
 
 
 def store_for(rows: DataFrame) -> Store:
