@@ -18,6 +18,7 @@ from weekwatch.sources.events import log_events
 from weekwatch.sources.folders import list_files, read_parts, survey_files
 from weekwatch.sources.tables import read_table
 from weekwatch.sources.uploads import Uploads, upload_entries, upload_files
+from weekwatch.storage.exports import export_path
 
 
 def write_files(folder, files: dict) -> str:
@@ -146,6 +147,7 @@ def test_command_line_upload_jobs(spark, tiny_dir, tmp_path):
     for command in ("detect-uploads", "detect"):
         assert main([command, inbox, f"{tmp_path}/{command}"]) == 0
         assert (tmp_path / command / "quarantine").exists()
-        mappings.append(rows_of(spark.read.csv(f"{tmp_path}/{command}/attack_mapping", header=True)))
+        mapping = export_path(spark, f"{tmp_path}/{command}", "attack_mapping")
+        mappings.append(rows_of(spark.read.csv(mapping, header=True)))
     assert mappings[0]
     assert_same_rows(*mappings)
