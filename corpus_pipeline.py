@@ -68,7 +68,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Interleave the sources, none above ``SOURCE_CAP`` times the mean source, and keep the mixture in order.
 
     Each part file is one stretch of the schedule, so it holds the target weights in whatever order the files are
-    read. A null source is pooled with the sources that are too small to be scheduled alone.
+    read. A source under the cap keeps all its documents, however rare it is. Null is a source like any other.
     """
     rows = boxed(docs, source=F.col("source"))
     mixed = mix_sources(rows, capped_mixture(rows, SOURCE_CAP)).where("selected").select("row", "position")

@@ -72,10 +72,42 @@ def test_copies_of_one_row_are_ranked_in_bounded_parts(spark, monkeypatch, large
     assert sum(group_sizes) == 790 and max(group_sizes) <= 20
 
 
-def test_a_large_source_is_capped_and_tiny_ones_are_pooled(spark, monkeypatch):
-    monkeypatch.setattr("weekwatch.llm.mixing.LONGEST_PERIOD", 110)
+def test_a_large_source_is_capped_and_the_others_weigh_their_rows(spark):
     sizes = {"hot": 2200, "a": 200, "b": 90, None: 4, "c": 6}
-    assert capped_mixture(frame(spark, sourced(sizes), SOURCED), 1.6) == Mixture({"a": 20, "b": 9, "hot": 80}, others=1)
+    assert dict(capped_mixture(frame(spark, sourced(sizes), SOURCED), 1.6).collect()) == sizes | {"hot": 800}
+
+
+@pytest.mark.parametrize(("hot", "rare"), [("hot", None), (None, "")])
+def test_every_source_under_the_cap_keeps_all_its_documents(spark, hot, rare):
+    sizes = {hot: 12_000, "a": 3001, "b": 2999, "c": 1501, "d": 5, "e": 1, rare: 1}
+    docs, cap = frame(spark, sourced(sizes), SOURCED), math.ceil(2 * sum(sizes.values()) / len(sizes))
+    mixed = mix_sources(docs, capped_mixture(docs)).where("selected").collect()
+    # The next period opens with one more of the largest source before any other is due.
+    assert Counter(row.source for row in mixed) == sizes | {hot: cap + 1}
+    assert sorted(row.position for row in mixed) == list(range(len(mixed)))
+
+
+def test_stretches_and_cohorts_give_the_slot_by_slot_schedule(spark, monkeypatch, large_scale_paths):
+    monkeypatch.setattr("weekwatch.llm.schedule.STRETCH_SLOTS", 7)
+    monkeypatch.setattr("weekwatch.llm.schedule.SLOTS_PER_COHORT", 0)
+    monkeypatch.setattr(mixing, "RARE_ONE_IN", 100)
+    shares = [97, 701, 13, 211, 97, 29, *[1] * 20, *[2] * 9, 3, *[7] * 4]
+    weights = {f"s{number:02}": share for number, share in enumerate(shares)}
+    sizes = {name: 2 * weight for name, weight in weights.items()} | {"s06": 300}
+    table = frame(spark, list(weights.items()), "source string, weight bigint")
+    mixed = mix_sources(frame(spark, sourced(sizes), SOURCED), table).collect()
+    slots = plain_schedule(weights, sizes)
+    assert sorted((row.position, row.source) for row in mixed if row.selected) == list(enumerate(slots))
+    assert sorted(row[:2] for row in mixed) == sourced(sizes)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+
+
+def test_weights_with_a_long_period_are_not_rounded(spark):
+    weights, sizes = {"a": math.pi, "b": math.e, "c": 1 / 700}, {"a": 4000, "b": 3000, "c": 3}
+    mixed = mix_sources(frame(spark, sourced(sizes), SOURCED), Mixture(weights)).collect()
+    slots = plain_schedule(weights, sizes)
+    assert sorted((row.position, row.source) for row in mixed if row.selected) == list(enumerate(slots))
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
 
 
 def test_odd_rows_and_other_columns(spark):
@@ -104,5 +136,4 @@ def test_a_hot_source_among_countless_small_ones_is_still_held_down(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) AS source")
     mixture = capped_mixture(docs)
     kept = Counter(row.source == "hot" for row in mix_sources(docs, mixture).where("selected").collect())
-    # The small sources fill five periods, and no weight is finer than one slot in each.
-    assert mixture.weights == {"hot": 1} and kept[False] == 20_000 and kept[True] <= 6
+    assert dict(mixture.where("weight != 1").collect()) == {"hot": 3} and kept[False] == 20_000 and kept[True] == 4

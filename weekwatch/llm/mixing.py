@@ -7,7 +7,7 @@ common denominator: one period is worked out, and every row finds its slot from
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import constant
-from weekwatch.llm.frames import boxed, let, stored, unboxed
-from weekwatch.operators.joins import hashable_columns, skew_safe_join
+from weekwatch.llm.frames import boxed, stored, unboxed
+from weekwatch.llm.schedule import SHARE_TYPE, block_window, div, first_slots
+from weekwatch.operators.joins import hashable_columns, hottest, skew_safe_join
+from weekwatch.operators.ordering import all_places
 
-LONGEST_PERIOD = 4096
 LANE_ROWS = 4096
 BROADCAST_LANES = 2_000_000
+RARE_ONE_IN = 4096
+WEIGHT_DIGITS = 26
 
 
 @dataclass(frozen=True)
@@ -31,77 +34,60 @@ class Mixture:
     others: float = 0
 
     def __post_init__(self) -> None:
-        if len(self.weights) > LONGEST_PERIOD or min([*self.weights.values(), self.others]) < 0:
-            raise ValueError(f"A mixture takes at most {LONGEST_PERIOD} weights, none of them negative.")
+        if min([*self.weights.values(), self.others]) < 0 or sum(self.shares()) >= 10**WEIGHT_DIGITS:
+            raise ValueError(f"Weights must not be negative, nor span more than {WEIGHT_DIGITS} digits.")
 
     def shares(self) -> list[int]:
-        """Slots per period, ``others`` last. Weights that need a period over ``LONGEST_PERIOD`` are rounded up."""
+        """Slots per period, ``others`` last: the least whole numbers in exactly the weights' proportions."""
         weights = [Fraction(str(weight)) for weight in (*self.weights.values(), self.others)]
         total = sum(weights) or 1
-        period = min(math.lcm(*((weight / total).denominator for weight in weights)), LONGEST_PERIOD)
-        return [math.ceil(weight / total * period) for weight in weights]
+        period = math.lcm(*((weight / total).denominator for weight in weights))
+        return [int(weight / total * period) for weight in weights]
 
 
-def capped_mixture(docs: DataFrame, cap: float = 2.0, source_col: str = "source") -> Mixture:
-    """Weights by row count, except that no source counts for more than ``cap`` times the mean source.
-
-    Sources with too few rows for one slot of a period are pooled as ``others``, which bounds what is collected.
-    A large source is never pooled: where its cap comes to less than one slot, it gets just that one.
-    """
+def capped_mixture(docs: DataFrame, cap: float = 2.0, source_col: str = "source") -> DataFrame:
+    """Each ``source``, null too, with its row count as ``weight``, but at most ``cap`` times the mean source's."""
     counts = stored(docs.groupBy(F.col(source_col).cast("string").alias("source")).count(), "source-sizes")
     most_rows = math.ceil(cap * (counts.agg(F.avg("count")).first()[0] or 0))
-    capped = counts.withColumn("rows", F.least("count", F.lit(most_rows)))
-    total, uncapped_total = (size or 0 for size in capped.agg(F.sum("rows"), F.sum("count")).first())
-    periods = max(1, -(-total // LONGEST_PERIOD))
-    alone = f"source IS NOT NULL AND (rows >= {periods} OR count * {LONGEST_PERIOD} >= {uncapped_total})"
-    listed = dict(sorted(capped.where(alone).select("source", "rows").collect()))
-    weights = {name: max(1, rows // periods) for name, rows in listed.items()}
-    return Mixture(weights, (total - sum(listed.values())) // periods)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _div(block * period, share)
-
+    return counts.select("source", F.least("count", F.lit(most_rows)).alias("weight"))
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _div((block + 1) * period + share - 1, share)
 
+def _key(source: Column) -> Column:
+    """A join key under which the null source matches itself."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("")).alias("key")
 
-def one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first: for each ``stream`` and each ``turn`` that it has in a period, the ``offset``."""
-    period, streams = sum(shares), len(shares)
 
-    def take_slot(state: Column, slot: Column) -> Column:
-        def urgency(share: Column, stream: Column) -> Column:
-            block, share = state["done"][stream], F.when(share > 0, share)
-            return F.when(_release(block, share, period) <= slot, _deadline(block, share, period) * streams + stream)
+def _listed_streams(spark: SparkSession, mixture: Mixture) -> DataFrame:
+    """One stream per listed source, and a last one without a key for all others."""
+    shares = F.posexplode(constant(mixture.shares(), f"array<{SHARE_TYPE}>")).alias("stream", "share")
+    source = F.get(constant(list(mixture.weights), "array<string>"), F.col("stream"))
+    streams = spark.range(1).select(shares)
+    return streams.withColumns({"key": F.when(source.isNotNull(), _key(source)), "alone": F.col("stream")})
 
-        def after(pick: Column) -> Column:
-            done = F.transform(state["done"], lambda blocks, stream: blocks + (stream == pick).cast("int"))
-            return F.struct(done.alias("done"), F.concat(state["picks"], F.array(pick)).alias("picks"))
 
-        return let(F.array_min(F.transform(constant(shares, "array<int>"), urgency)) % streams, after)
+def _table_streams(weights: DataFrame) -> DataFrame:
+    """One stream per source. Rare ones are not scheduled ``alone``: those of equal weight form a cohort."""
+    total = weights.agg(F.sum("weight")).first()[0] or 0
+    rare, stream = F.col("weight") < -(-total // RARE_ONE_IN), F.col("place") - 1
+    placed = all_places(weights, [F.when(rare, F.col("weight")).asc_nulls_first(), F.asc_nulls_last("source")])
+    share = F.col("weight").cast(SHARE_TYPE).alias("share")
+    return placed.select(stream.alias("stream"), share, _key(F.col("source")), F.when(~rare, stream).alias("alone"))
 
-    start = constant({"done": [0] * streams, "picks": []}, "struct<done: array<int>, picks: array<bigint>>")
-    picks = F.aggregate(F.sequence(F.lit(0), F.lit(max(period - 1, 0))), start, take_slot)["picks"]
-    slots = spark.range(1).select(F.posexplode(picks).alias("offset", "stream"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1)
 
-
-def _in_streams(docs: DataFrame, sources: list[str], source_col: str, seed: int) -> DataFrame:
-    """Each ``row`` with the number of its source as ``stream``, and a ``draw`` that depends on its content alone."""
-    names = constant(sources, "array<string>")
-    listed = docs.sparkSession.range(1).select(F.posexplode(names).alias("stream", "source"))
-    return (
-        boxed(docs, source=F.col(source_col).cast("string"), draw=F.xxhash64(F.lit(seed), *hashable_columns(docs)))
-        .join(F.broadcast(listed), "source", "left")
-        .fillna({"stream": len(sources)})
-        .drop("source")
-    )
+def _in_streams(rows: DataFrame, mixture: Mixture | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``stream``, its ``share`` (null for none) and its ``size``; and the table of streams."""
+    if isinstance(mixture, Mixture):
+        streams, others = _listed_streams(rows.sparkSession, mixture), len(mixture.weights)
+    elif dict(mixture.dtypes)["weight"] in ("int", "bigint"):
+        streams, others = _table_streams(mixture), -1
+    else:
+        raise ValueError("A table of weights takes whole numbers.")
+    sources = rows.groupBy("key").count().join(streams.select("key", "stream"), "key", "left")
+    sources = stored(sources.fillna({"stream": others}), "sources")
+    sizes = sources.groupBy("stream").agg(F.sum("count").alias("size"))
+    streams = stored(streams.where("share > 0").drop("key").join(sizes, "stream", "full").fillna(0, "size"), "streams")
+    by_key = stored(skew_safe_join(sources, streams, ["stream"]).drop("count", "alone"), "source-streams")
+    return skew_safe_join(rows, by_key, ["key"]).drop("key"), streams
 
 
 def _rows_before(window: WindowSpec) -> Column:
@@ -110,35 +96,46 @@ def _rows_before(window: WindowSpec) -> Column:
 
 def _ranked_from_start(rows: DataFrame, keys: list[str]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) - 1
-    return rows.select("row", "stream", (F.col("start") + place).alias("rank"))
+    return rows.select("row", "stream", "share", (F.col("start") + place).alias("rank"))
 
 
 def _ranked_in_parts(crowded: DataFrame) -> DataFrame:
     """Ranks in lanes that copies of one row have crowded. Copies are interchangeable, so any split of them will do."""
     keys = ["stream", "lane", "draw", "part"]
     # Only their places tell copies apart. Storing fixes those, whichever tasks run again.
-    rows = stored(crowded.withColumn("part", _div(F.monotonically_increasing_id(), F.lit(LANE_ROWS))), "copies")
+    rows = stored(crowded.withColumn("part", div(F.monotonically_increasing_id(), F.lit(LANE_ROWS))), "copies")
     start = F.col("start") + _rows_before(Window.partitionBy("stream", "lane").orderBy("draw", "part"))
     starts = rows.groupBy(*keys, "start").count().select(*keys, start.alias("start"))
     return _ranked_from_start(rows.drop("start").join(starts, keys), keys)
 
 
-def _ranked(rows: DataFrame, sizes: list[int]) -> DataFrame:
+def _ranked(rows: DataFrame, streams: DataFrame) -> DataFrame:
     """``rank`` in each stream by ``draw``. A stream is ranked in lanes, so its size does not matter."""
-    keys, lanes = ["stream", "lane"], [-(-size // LANE_ROWS) for size in sizes]
-    own_lanes = constant(lanes, "array<bigint>")[F.col("stream")]
-    rows = rows.withColumn("lane", F.shiftright((F.shiftright("draw", 32) + 2**31) * own_lanes, 32))
+    keys, lanes = ["stream", "lane"], div(F.col("size") + LANE_ROWS - 1, F.lit(LANE_ROWS))
+    rows = rows.withColumn("lane", F.shiftright((F.shiftright("draw", 32) + 2**31) * lanes, 32))
     start = _rows_before(Window.partitionBy("stream").orderBy("lane")).alias("start")
     crowded = (F.col("count") > 2 * LANE_ROWS).alias("crowded")
     starts = stored(rows.groupBy(*keys).count().select(*keys, start, crowded), "lanes")
-    few_lanes = sum(lanes) <= BROADCAST_LANES
+    few_lanes = (streams.agg(F.sum(lanes)).first()[0] or 0) <= BROADCAST_LANES
     placed = rows.join(F.broadcast(starts), keys) if few_lanes else skew_safe_join(rows, starts, keys)
     ranked = _ranked_from_start(placed.where("NOT crowded"), keys)
     return ranked if starts.where("crowded").isEmpty() else ranked.union(_ranked_in_parts(placed.where("crowded")))
 
 
+def _one_period(streams: DataFrame, period: int, block_rows: int) -> DataFrame:
+    """The ``offset`` of each ``turn`` of each ``stream``, until all rows have a slot and one stream has run out."""
+
+    def deadline(rank: Column) -> Column:
+        return block_window(div(rank, F.lit(block_rows)), period)["deadline"]
+
+    size = F.col("size")
+    needed = streams.agg(F.greatest(F.max(F.when(size > 0, deadline(size - 1))), F.min(deadline(size)))).first()[0]
+    cohorts = streams.groupBy("alone", "share").agg(F.min("stream").alias("cohort"), F.count("*").alias("members"))
+    return first_slots(stored(cohorts.drop("alone"), "cohorts"), period, min(period, needed or 0))
+
+
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, block_rows: int = 1, source_col: str = "source", seed: int = 0
+    docs: DataFrame, mixture: Mixture | DataFrame, block_rows: int = 1, source_col: str = "source", seed: int = 0
 ) -> DataFrame:
     """Every row of ``docs`` with its place in the schedule; columns of the same names are replaced.
 
@@ -147,26 +144,31 @@ def mix_sources(
     ``position`` is gapless from 0. Equal deadlines go to the source listed first. A source of weight 0 has no
     slots, and one with weight but no rows ends the mixture at its first slot. Null and long texts and repeated
     rows are rows like any other, and the result does not depend on how the input is partitioned.
+
+    ``mixture`` may be a table of any length with a whole ``weight`` per ``source``. Its sources count as listed
+    by name, except that those with under one part in ``RARE_ONE_IN`` come last, by weight and name. No weight is
+    rounded, so the work grows with the period or with the last row's slot, whichever is less.
     """
-    spark, shares = docs.sparkSession, mixture.shares()
-    period, share = sum(shares), constant([share or None for share in shares], "array<int>")[F.col("stream")]
-    turns = F.broadcast(stored(one_period(spark, shares), "period"))
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        in_period = blocks.withColumn("turn", F.col("block") % share).join(turns, ["stream", "turn"], "left")
-        return in_period.withColumn("slot", _div(F.col("block"), share) * period + F.col("offset"))
-
-    rows = _in_streams(docs, list(mixture.weights), source_col, seed)
-    counted = dict(rows.groupBy("stream").count().collect())
-    sizes = [counted.get(stream, 0) for stream in range(len(shares))]
-    first_missing = F.posexplode(constant([size // block_rows for size in sizes], "array<bigint>"))
-    end = with_slots(spark.range(1).select(first_missing.alias("stream", "block"))).agg(F.min("slot")).first()[0]
-
-    scheduled = with_slots(_ranked(rows, sizes).withColumn("block", _div(F.col("rank"), F.lit(block_rows))))
-    placed = scheduled.withColumns(
+    draw = F.xxhash64(F.lit(seed), *hashable_columns(docs))
+    rows, streams = _in_streams(boxed(docs, key=_key(F.col(source_col)), draw=draw), mixture)
+    share, weighted = F.col("share"), streams.where("share IS NOT NULL")
+    period = int(weighted.agg(F.sum(share)).first()[0] or 0)
+    turns = stored(_one_period(weighted, period, block_rows), "period")
+
+    def hot_turns(_: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        return hottest(turns.join(weighted.select("stream", div(F.col("size"), share).alias("count")), "stream"), keys)
+
+    def with_slots(ranked: DataFrame) -> DataFrame:
+        block = div(F.col("rank"), F.lit(block_rows))
+        blocks = ranked.withColumns({"block": block, "turn": F.coalesce((block % share).cast("bigint"), block)})
+        in_period = skew_safe_join(blocks, turns, ["stream", "turn"], "left", hot_turns)
+        period_start = block_window(F.col("block") - F.col("turn"), period)["release"]
+        return in_period.withColumn("slot", period_start + F.col("offset"))
+
+    end = with_slots(weighted.withColumnRenamed("size", "rank")).agg(F.min("slot")).first()[0]
+    placed = with_slots(_ranked(rows, streams)).withColumns(
         {
-            "release": _release(F.col("block"), share, period),
-            "deadline": _deadline(F.col("block"), share, period),
+            **block_window(F.col("block"), period),
             "position": F.col("slot") * block_rows + F.col("rank") % block_rows,
             "selected": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
         }
