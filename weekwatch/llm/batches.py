@@ -80,6 +80,29 @@ def map_chunks(
     return rows.mapInArrow(run, schema)
 
 
+def scan_chunks(rows: DataFrame, work: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str) -> DataFrame:
+    """``map_chunks`` for ``work`` that keeps state from one chunk of a partition to the next."""
+    limit_batches(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in work(_chunks(batches, BATCH_BYTES)):
+            yield from _conformed(result, arrow_schema).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_groups(rows: DataFrame, keys: list[str], work: Callable[[dict, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``work`` on the values of ``keys`` and all rows of each group. The caller sees to it that one fits in memory."""
+    limit_batches(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table) -> pa.Table:
+        return _conformed(work({key: group[key][0].as_py() for key in keys}, group), arrow_schema)
+
+    return rows.groupBy(keys).applyInArrow(run, schema)
+
+
 def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[list[dict]]], schema: str) -> DataFrame:
     """``work`` on each partition as a stream of rows, for reading and writing files. It yields batches of rows."""
     limit_batches(rows.sparkSession)

@@ -1,9 +1,10 @@
-"""Ready-made corpus queries: functions of ``(spark, data_dir)`` over ``documents``, ``pages`` and ``embeddings``."""
+"""Ready-made corpus queries: functions of ``(spark, data_dir)`` over ``documents`` and the tables beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.llm import bpe, web_archives
+from weekwatch.llm.divergence import source_divergence
 from weekwatch.llm.frames import read_corpus_table
 from weekwatch.llm.language import fit_language_model, identify_language
 from weekwatch.llm.mixing import capped_mixture, mix_sources
@@ -11,6 +12,7 @@ from weekwatch.llm.near_duplicates import Likeness, near_duplicate_groups
 from weekwatch.llm.neighbours import build_index, nearest_neighbours
 from weekwatch.llm.repeats import bytes_without, find_repeats
 from weekwatch.llm.sharding import shuffle_into_shards
+from weekwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from weekwatch.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
 from weekwatch.storage.workspace import fresh_folder
 
@@ -59,10 +61,13 @@ def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFr
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns)
 
 
+def _with_fold(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("held_out", F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every text, by a model that never saw the fifth of the documents marked ``held_out``."""
-    held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
-    docs = _documents(spark, data_dir, "lang").withColumn("held_out", held_out)
+    docs = _with_fold(_documents(spark, data_dir, "lang"))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -145,3 +150,16 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every text is, by a model that never saw the labels of the fifth of them marked ``held_out``."""
+    docs = _documents(spark, data_dir)
+    labels = _with_fold(read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")).where("NOT held_out")
+    scored = score_toxicity(_with_fold(docs), fit_toxicity_model(docs, labels))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the other sources of its language, and the 50 terms that it overuses most."""
+    return source_divergence(_documents(spark, data_dir, "lang", "source"))
