@@ -46,7 +46,8 @@ def billionths(counts: np.ndarray, mass: int) -> np.ndarray:
 def _shares(rows: pa.Table, smoothing: int) -> np.ndarray:
     """One line of smoothed shares by slot for each row of one shard."""
     size, masses = rows["size"][0].as_py(), rows["mass"].to_pylist()
-    return np.array([billionths(dense_counts(rows[n : n + 1], size) + smoothing, mass) for n, mass in enumerate(masses)])
+    counts = (dense_counts(rows[row : row + 1], size) + smoothing for row in range(len(rows)))
+    return np.array(list(map(billionths, counts, masses)))
 
 
 def _laid_out(docs: DataFrame, counted: TermCounts, smoothing: int) -> DataFrame:
@@ -113,7 +114,7 @@ def _leading_terms(key: dict, rows: pa.Table, audit: Audit) -> pa.Table:
 def _marking_terms(cells: DataFrame, shards: DataFrame, audit: Audit) -> DataFrame:
     languages = cells.where("source IS NULL").join(shards.drop("size").hint("merge"), ["lang", "shard"])
     languages = languages.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
-    dealt = union_all([languages, cells.where("source IS NOT NULL")])
+    dealt = union_all([languages, cells.where("source IS NOT NULL AND size > 0")])
     return map_groups(dealt, ["lang", "shard", "tile"], partial(_leading_terms, audit=audit), _FINDINGS)
 
 
@@ -130,7 +131,8 @@ def source_divergence(
 
     ``rank`` starts at 1 in each source and part, by falling value and then by the item's UTF-8 bytes. A null text,
     language or source is the empty one. A source without terms is still compared, and in a language without kept
-    terms all distances are 0. Repeated rows count each time, other columns are ignored, and an empty table gives no rows.
+    terms all distances are 0. Texts may be of any length, repeated rows count each time, other columns are ignored,
+    and an empty table gives no rows.
     """
     columns = {"lang": lang_col, "source": source_col, "text": text_col}
     docs = docs.select(*(F.coalesce(docs[own].cast("string"), F.lit("")).alias(name) for name, own in columns.items()))

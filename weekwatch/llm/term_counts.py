@@ -164,10 +164,12 @@ def _vocabularies(shards: DataFrame) -> dict[str, _Vocabulary]:
     def table(row: int) -> PerfectHash:
         terms, bits, levels = (rows[name][row] for name in ("terms", "bits", "levels"))
         # A copy, since a slice would be serialized with the whole buffer behind it.
-        return PerfectHash(pa.concat_arrays([terms.values]), np.frombuffer(bits.as_py(), "<u8"), np.array(levels.as_py()))
+        keys = pa.concat_arrays([terms.values])
+        return PerfectHash(keys, np.frombuffer(bits.as_py(), "<u8"), np.array(levels.as_py()))
 
+    numbers, moduli = rows["shard"].to_pylist(), rows["shards"].to_pylist()
     return {
-        lang: _Vocabulary(rows["shards"][start].as_py(), {rows["shard"][n].as_py(): table(n) for n in range(start, end)})
+        lang: _Vocabulary(moduli[start], {numbers[row]: table(row) for row in range(start, end)})
         for lang, start, end in _runs(rows["lang"])
     }
 
@@ -235,7 +237,7 @@ def _added_up(partial_counts: DataFrame, label: str) -> DataFrame:
 
 
 def count_terms(docs: DataFrame, least_documents: int) -> TermCounts:
-    """Count the terms that ``least_documents`` of their language hold. ``docs`` has lang, source and text, none null."""
+    """Count the terms in ``least_documents`` of their language. ``docs`` has lang, source and text, none null."""
     shards = _build_shards(_frequent_terms(docs, least_documents))
     vocabularies = docs.sparkSession.sparkContext.broadcast(_vocabularies(shards))
     has_rest = not shards.where("shard < 0").isEmpty()
