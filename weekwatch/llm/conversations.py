@@ -55,7 +55,8 @@ def _segments(turns: DataFrame) -> DataFrame:
 def _whole_conversations(turns: DataFrame) -> DataFrame:
     repeated = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
     rows = turns.repartition("conv_id").withColumns({"segment": F.lit(0), "repeated": repeated, "copies": F.expr("1L")})
-    return _segments(rows).selectExpr("*", f"{START} AS entry", "int(NULL) AS goal", "IF(false, turns[0], NULL) AS before")
+    alone = [f"{START} AS entry", "int(NULL) AS goal", "IF(false, turns[0], NULL) AS before"]
+    return _segments(rows).selectExpr("*", *alone)
 
 
 def _cut_conversations(turns: DataFrame) -> DataFrame:
@@ -129,10 +130,9 @@ def _edited(segments: DataFrame) -> DataFrame:
         numbers, distinct = arrays.factorize(tasks)
         return pa.array(map(search, distinct.to_pylist()), pa.list_(_EDIT_TYPE)).take(numbers)
 
-    steps = """transform(edits, e -> named_struct(
-        'edit', e.edit, 'turn', turns[e.place].turn, 'role', coalesce(e.role, turns[e.place].role),
-        'text', coalesce(turns[e.place].text, ''), 'fault', turns[e.place].fault,
-        'copies', coalesce(turns[e.place].copies, 1), 'cost', e.cost * coalesce(turns[e.place].copies, 1)))"""
+    steps = """zip_with(edits, transform(edits, e -> get(turns, e.place)), (e, t) -> named_struct(
+        'edit', e.edit, 'turn', t.turn, 'role', coalesce(e.role, t.role), 'text', coalesce(t.text, ''),
+        'fault', t.fault, 'copies', coalesce(t.copies, 1), 'cost', e.cost * coalesce(t.copies, 1)))"""
     found = segments.withColumn("edits", edits(F.concat_ws(" ", "shape", "entry", "goal")))
     return found.selectExpr("conv_id.id AS conv_id", "bigint(segment)", "before", "turns", f"{steps} AS steps")
 
@@ -142,7 +142,7 @@ def _summaries(segments: DataFrame) -> DataFrame:
         return F.expr(f"aggregate(transform({items}, (t, n) -> {amount}), 0L, (sum, one) -> sum + one)").alias(name)
 
     prior = "IF(n = 0, before, get(turns, n - 1))"
-    legal = f"left({prior}.role, 1) || left(t.role, 1) IN ('su', 'ua', 'au')"
+    legal = f"(left({prior}.role, 1) || left(t.role, 1) IN ('su', 'ua', 'au'))"
     return segments.select(
         "conv_id",
         "segment",
