@@ -113,7 +113,8 @@ def score_new_weeks(
     """Bring the score table in ``folder`` up to date with ``logs``, training first if the folder has no models.
 
     Logs that are not read from files, or that changed other than by gaining files, are profiled anew from
-    ``first_new_week`` on. After newer models are saved, all stored profiles are scored again.
+    ``first_new_week`` on, and the scores of user-weeks that they no longer hold go. After newer models are saved,
+    all stored profiles are scored again.
     """
     if not complete_sources(logs):
         raise LogSchemaError(f"No source has all of its logs among {sorted(logs)}.")
@@ -130,7 +131,8 @@ def score_new_weeks(
         store.apply(name, events_since({log: delivery[log].rows_of(logs[log]) for log in logs}, first_new_week))
         same_models = all(label.endswith(f".{version}") for label in scores.labels()[-1:])
         profiles = split_by_source(store.touched_by(name) if same_models else store.read())
-        scores.upsert(score_profiles(profiles, models.load()), f"{name}.{version}")
+        starts_anew = scores.labels() and all(stretch.after is None for stretch in delivery.values())
+        (scores.replace if starts_anew else scores.upsert)(score_profiles(profiles, models.load()), f"{name}.{version}")
 
     names = journal.labels()
     last = {log: _Stretch(*stretch) for log, *stretch in journal.read(names[-1:]).collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekwatch.session import small_table
+from weekwatch.session import small_table, union_all
 from weekwatch.storage import files
 
 _MARKER = "_COMMITTED"
@@ -142,6 +142,11 @@ class KeyedTable:
         self.compact(week for week, parts in self._live_parts().items() if len(parts) > self.compact_every)
         return applied
 
+    def replace(self, rows: DataFrame, label: str) -> bool:
+        """An ``upsert`` after which the table holds no key but those of ``rows``."""
+        gone = self.read().join(rows.select(self.keys), self.keys, "left_anti").withColumn("gone", F.lit(True))
+        return self.upsert(union_all([rows.select(self.columns), gone]), label, withdraw=F.col("gone"))
+
     def compact(self, weeks: Iterable[str]) -> None:
         """Store the latest rows of ``weeks`` as a snapshot; their earlier files are no longer read."""
         if weeks := list(weeks):
