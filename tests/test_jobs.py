@@ -21,10 +21,10 @@ from weekwatch.plans.staging import StagingArea
 from weekwatch.queries import baseline, jobs, logs, models
 from weekwatch.sources.events import LogSchemaError
 from weekwatch.sources.tables import read_logs, read_uploads
-from weekwatch.storage.exports import read_export
+from weekwatch.storage.exports import LATEST, read_export
 from weekwatch.storage.tables import KeyedTable
 
-REPORTS = {"run_summary", "training_losses", "anomaly_rate", "score_histograms", "score_density_grid"}
+REPORTS = {"run_summary", "training_losses", "anomaly_rate", "score_histograms", "score_density_grid", LATEST}
 TAGGED_OUTPUTS = {DECISIONS_EXPORT, MAPPING_EXPORT, "top_tagged_anomalies", "top_tags", *REPORTS}
 
 

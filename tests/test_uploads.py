@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.awkward import write_table
 from tests.helpers import RECEIVED, assert_same_rows, rows_of, table_of, zipped
+from tests.plain_csv import plain_records
 from tests.plain_uploads import bundle_members, loose_files, plain_profile
 from weekwatch.catalog import EVENT_TYPES, LOGS, SOURCE_LOGS, SOURCES
 from weekwatch.plans.intake import take_in, upload_profile
@@ -183,8 +184,8 @@ def test_a_small_bundle_that_unpacks_to_much_is_parsed_by_several_tasks(spark):
 
 @given(st.text(alphabet='a,"\n', max_size=60), st.integers(1, 20))
 def test_pieces_end_between_records(text, piece_bytes):
-    def parsed(content: bytes) -> list[list[str]]:
-        return list(csv.reader(io.StringIO(content.decode(), newline="")))
+    def parsed(content: bytes) -> list[tuple]:
+        return plain_records(content.decode())
 
     pieces = list(cut_into_pieces(io.BytesIO(text.encode()), piece_bytes))
     assert b"".join(pieces) == text.encode()

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +14,18 @@ from weekwatch.models.autoencoder import AutoencoderSettings
 from weekwatch.models.detector import ModelStore
 from weekwatch.models.forest import ForestSettings
 from weekwatch.operators.splitting import Shuffle, TooFewRowsError
-from weekwatch.plans import detection, routine
-from weekwatch.plans.intake import find_logs, find_uploads
+from weekwatch.plans import detection, folder_jobs, mail_import, routine
+from weekwatch.plans.intake import find_uploads, read_folder
 from weekwatch.plans.profile_store import ProfileStore
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.staging import StagingArea
 from weekwatch.plans.sweep import sweep_all_user_weeks
 from weekwatch.queries.registry import QUERIES
 from weekwatch.session import session_builder
+from weekwatch.sources.column_types import profile_columns
 from weekwatch.sources.events import LogSchemaError
-from weekwatch.storage.exports import write_export
+from weekwatch.sources.listing import UnreachablePathError
+from weekwatch.storage.exports import publish, write_exports
 from weekwatch.storage.files import child
 from weekwatch.streaming import ingest, jobs
 from weekwatch.streaming.runner import StreamSettings, read_stream
@@ -47,18 +50,19 @@ def _settings(args: argparse.Namespace) -> Settings:
         forest=ForestSettings(trees=args.trees, seed=args.seed),
         percentile=args.percentile,
         time_formats=tuple(args.time_formats),
+        infer_times=args.infer_times,
         firm_domain=getattr(args, "firm_domain", FIRM_DOMAIN),
     )
 
 
-def _logs(spark: SparkSession, args: argparse.Namespace, output_folder: str) -> dict[str, DataFrame]:
+def _logs(spark: SparkSession, args: argparse.Namespace, output_folder: str, read=read_folder) -> dict[str, DataFrame]:
     """The logs in the folder ``args.logs``. What has to be set aside is exported as 'quarantine'."""
-    logs, quarantine = find_logs(spark, args.logs, args.time_formats, getattr(args, "limit", None))
-    if quarantine is not None:
-        write_export(quarantine, output_folder, "quarantine")
+    logs, reports = read(spark, args.logs, time_formats=args.time_formats, infer_times=args.infer_times)
+    write_exports(reports, output_folder)
     if not logs:
         raise FileNotFoundError(f"{args.logs} holds no usable log.")
-    return logs
+    limit = getattr(args, "limit", None)
+    return logs if limit is None else {name: rows.limit(limit) for name, rows in logs.items()}
 
 
 def _show(run: detection.Detection | None) -> None:
@@ -85,6 +89,24 @@ def detect_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(detection.detect_and_explain_uploads(find_uploads(spark, args.uploads), args.output, _settings(args)))
 
 
+def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a folder's new CSV exports with all their columns, told no schema or time format, and detect anew."""
+    _show(folder_jobs.nightly_intake(spark, args.exports, args.output, _settings(args)).detection)
+
+
+def describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the columns and types, the forms of time and the broken records of the CSV files in a folder."""
+    columns = profile_columns(folder_jobs.read_csv_folder(spark, args.exports, args.output))
+    reports = {"column_types": columns, "time_forms": folder_jobs.folder_time_forms(spark, args.exports)}
+    write_exports(reports, args.output)
+    publish(spark, args.output, [*reports, "quarantine"])
+
+
+def import_mail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of tar or ZIP archives of raw messages into a mail log, and print the folder that holds it."""
+    print(mail_import.import_mail(spark, args.archives, args.output))
+
+
 def sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge every user-week of the logs in a folder by ten-fold cross-validation."""
     decisions = sweep_all_user_weeks(_logs(spark, args, args.output), args.output, _settings(args))
@@ -100,7 +122,8 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the score table in a state folder, training first if it has no saved models."""
-    scores = routine.score_new_weeks(_logs(spark, args, args.state), args.first_new_week, args.state, _settings(args))
+    logs = _logs(spark, args, args.state, partial(folder_jobs.landed_logs, state_folder=args.state))
+    scores = routine.score_new_weeks(logs, args.first_new_week, args.state, _settings(args))
     scores.groupBy("source", "ae_flag").count().orderBy("source", "ae_flag").show()
 
 
@@ -140,6 +163,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add_time_option(parser: argparse.ArgumentParser) -> None:
     about = "a further pattern for times given as text, such as 'dd.MM.yyyy HH:mm'; may be repeated"
     parser.add_argument("--time-format", action="append", default=[], dest="time_formats", help=about)
+    parser.add_argument("--infer-times", action="store_true", help="find each CSV file's form of time by its texts")
 
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
@@ -174,7 +198,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_model_options(command(detect_uploads, "uploads", "output"))
     _add_model_options(command(sweep, "logs", "output"))
+    _add_model_options(command(nightly, "exports", "output"))
     command(stage, "uploads", "staging")
+    command(describe, "exports", "output")
+    command(import_mail, "archives", "output")
 
     own = command(score, "logs", "state")
     own.add_argument("--first-new-week", type=date.fromisoformat, required=True, help="earlier weeks are history")
@@ -206,7 +233,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(session_builder().getOrCreate(), args)
-    except (LogSchemaError, TooFewRowsError, FileNotFoundError, FileExistsError) as error:
+    except (LogSchemaError, TooFewRowsError, FileNotFoundError, FileExistsError, UnreachablePathError) as error:
         logger.error("%s", error)
         return 1
     return 0

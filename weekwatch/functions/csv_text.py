@@ -7,7 +7,7 @@ of its own, so they are cut with ``split``, or with a pattern where quotes are i
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weekwatch.functions.literals import sql_list
+from weekwatch.functions.literals import sql_list, sql_text
 
 # Field values that exporting tools write for "no value".
 NULL_TOKENS = (
@@ -32,10 +32,10 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# A quote is special only at the start of a field. Every repeat is possessive, so matching takes
-# linear time and constant stack however long a field is.
+# A quote is special only at the start of a field. One that does not close, as ``sources.record_ends`` defines it,
+# takes the rest of its line. Every repeat is possessive, so matching takes linear time and constant stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"(?=,|\r?\n|\z)|"(?:[^\r\n]++|\r(?!\n))*+|(?:[^,\r\n]++|\r(?!\n))*+)'
 _LINE = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
@@ -56,6 +56,12 @@ def csv_fields(line: str) -> Column:
     return F.expr(f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))""")
 
 
+def breaks_off(fields: str) -> str:
+    """SQL for whether the last of a line's fields opens a quote that never closes."""
+    last = f"try_element_at({fields}, -1)"
+    return rf"""(startswith({last}, '"') AND NOT {last} RLIKE r'^"{_INSIDE_QUOTES}"\z')"""
+
+
 def _unquoted(field: str) -> str:
     opened = f"""regexp_replace({field}, r'^"({_INSIDE_QUOTES})"', '$1')"""
     return f"""IF(startswith({field}, '"'), replace({opened}, '""', '"'), {field})"""
@@ -66,7 +72,17 @@ def header_names(fields: str) -> Column:
     return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
 
 
+def numbered_headers(headers: str) -> Column:
+    """Headers as '1:pc', '1:user', '2:pc', so that a repeated one can be told apart and found in other files."""
+    return F.expr(f"transform({headers}, (h, n) -> size(filter(slice({headers}, 1, n + 1), o -> o = h)) || ':' || h)")
+
+
 def field_value(field: str) -> Column:
     """The value that a field stands for: null for a null token, quoted or not, and otherwise its text."""
     tokens = sql_list([*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)])
     return F.expr(f"IF({field} IN {tokens}, NULL, {_unquoted(field)})")
+
+
+def value_under(header: str, headers: str = "headers", fields: str = "fields") -> Column:
+    """The value of the field under the first ``header`` of that name; null if the file or the record has none."""
+    return field_value(f"get({fields}, int(array_position({headers}, {sql_text(header)})) - 1)")

@@ -15,6 +15,11 @@ def sql_text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def sql_name(name: str) -> str:
+    """Any column name as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def sql_list(values: Iterable[str]) -> str:
     """String literals in parentheses, as ``IN`` and ``array`` take them. An empty list matches nothing."""
     return f"({', '.join(map(sql_text, values)) or 'NULL'})"

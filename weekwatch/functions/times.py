@@ -24,19 +24,22 @@ def parse_event_time(text: str, formats: Sequence[str] = ()) -> Column:
     ``formats`` are Spark datetime patterns without a zone, such as 'dd.MM.yyyy HH:mm', and are tried first.
     Weekdays and zones are ignored, because behaviour is judged by the clock on the user's wall.
     """
-    return F.coalesce(*(_in_format(text, pattern) for pattern in formats), _in_known_form(text))
+    return F.coalesce(*(in_format(text, pattern) for pattern in formats), in_known_form(text))
 
 
-def _in_format(text: str, pattern: str) -> Column:
-    """Read as UTC, where no hour is skipped. Failing is slow, so texts that lack a separator are not tried."""
+def in_format(text: str, pattern: str) -> Column:
+    """The time in a Spark datetime pattern without a zone, or null.
+
+    It is read as UTC, where no hour is skipped. Failing is slow, so texts that lack a separator are not tried.
+    """
     separators = sorted(set(pattern.partition("[")[0]) & set("-/.:"))
     plausible = " AND ".join(["true", *(f"contains({text}, '{sign}')" for sign in separators)])
     instant = f"try_to_timestamp(trim({text}) || ' Z', {sql_text(pattern + ' X')})"
     return F.expr(f"IF({plausible}, timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970'), NULL)")
 
 
-def _in_known_form(text: str) -> Column:
-    """Each form is rewritten as ISO text, so that one cast rejects the impossible dates."""
+def in_known_form(text: str) -> Column:
+    """The time in ISO, month-first or mail form. Each is rewritten as ISO text, and one cast rejects the impossible."""
     month_name = rf"lower(regexp_extract({text}, r'\d ([A-Za-z]+) '))"
     month = f"string(array_position(array{sql_list(_MONTHS.split('|'))}, {month_name}))"
     return F.expr(

@@ -22,7 +22,7 @@ from weekwatch.plans.training import fit_models, held_out_scores
 from weekwatch.session import concurrently, for_each, small_table, union_all
 from weekwatch.sources.events import resolve_columns
 from weekwatch.sources.uploads import Uploads, upload_files
-from weekwatch.storage.exports import write_export
+from weekwatch.storage.exports import publish, write_export, write_exports
 from weekwatch.storage.files import names_in
 from weekwatch.storage.workspace import fresh_folder, materialize
 
@@ -80,7 +80,7 @@ class Detection:
         return union_all([rows.where("split != 'test'"), decided])
 
     def write(self, output_folder: str) -> None:
-        """Export the decisions, their explanations and the reports as CSV, superseding earlier versions.
+        """Export the decisions, their explanations and the reports as CSV, and ``publish`` them once all are written.
 
         A run without tags raises ``FileExistsError`` rather than leave an earlier run's tags beside its decisions.
         """
@@ -93,6 +93,7 @@ class Detection:
         if "top_anomalies" in earlier:
             exports["top_anomalies"] = partial(reports.top_anomalies, self.decisions)
         for_each(spark, exports, lambda name: write_export(exports[name](), output_folder, name))
+        publish(spark, output_folder, [*exports, "quarantine", "ambiguous_times"])
 
 
 def export_mapping(explained: DataFrame, output_folder: str) -> bool:
@@ -194,10 +195,8 @@ def detect_and_explain_folder(
 def detect_and_explain_files(files: DataFrame, output_folder: str, settings: Settings = Settings()) -> Detection | None:
     """``detect_and_explain_uploads`` for files that are unpacked already, such as those of a staging area."""
     spark = files.sparkSession
-    intake = take_in(files, fresh_folder(spark, "intake"), settings.time_formats)
-    sizes, _ = concurrently(
-        spark, intake.log_sizes().collect, lambda: write_export(intake.quarantine(), output_folder, "quarantine")
-    )
+    intake = take_in(files, fresh_folder(spark, "intake"), settings.time_formats, settings.infer_times)
+    sizes, _ = concurrently(spark, intake.log_sizes().collect, lambda: write_exports(intake.reports(), output_folder))
     delivered = [row.log_name for row in sizes]
     missing = _missing_logs(delivered)
     if not complete_sources(delivered):

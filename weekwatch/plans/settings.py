@@ -14,8 +14,9 @@ from weekwatch.operators.splitting import Shuffle
 class Settings:
     """``percentile`` is that of the validation errors above which a user-week is flagged.
 
-    ``time_formats`` are further patterns for the times in CSV files, and ``firm_domain`` says whose mail
-    addresses belong to the firm's accounts when identities are linked.
+    ``time_formats`` are further patterns for the times in CSV files, and with ``infer_times`` each file's own form
+    is found without being told. ``firm_domain`` says whose mail addresses belong to the firm's accounts when
+    identities are linked.
     """
 
     words: Vocabulary = Vocabulary()
@@ -25,4 +26,5 @@ class Settings:
     percentile: float = ALERT_PERCENTILE
     rules: tuple[Rule, ...] = RULES
     time_formats: tuple[str, ...] = ()
+    infer_times: bool = False
     firm_domain: str = FIRM_DOMAIN

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from weekwatch.catalog import SOURCE_LOGS
 from weekwatch.plans.intake import Intake, take_in, unusable_entries, upload_profile
 from weekwatch.plans.staging import StagingArea
+from weekwatch.sources.bundles import is_csv
+from weekwatch.sources.column_types import profile_columns
+from weekwatch.sources.records import csv_records
 from weekwatch.sources.tables import read_table, read_uploads
 from weekwatch.sources.uploads import Uploads, check_headers, record_audit, upload_entries, upload_files
 from weekwatch.storage.workspace import fresh_folder
@@ -80,6 +83,12 @@ def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusable_entries(upload_entries(upload_files(read_uploads(spark, data_dir))))
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every uploaded CSV file, log or not, with the type that fits all its values and their counts."""
+    files = upload_files(read_uploads(spark, data_dir), parsed=is_csv)
+    return profile_columns(csv_records(files)).drop("member")
+
+
 def upload_host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host profile of loose files and bundle members together."""
     return _profile(spark, data_dir, "host")

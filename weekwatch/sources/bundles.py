@@ -1,29 +1,30 @@
 """Unpacking uploads inside tasks: ZIP bundles into members, and large files into pieces.
 
-Members are streamed, never extracted to disk. A piece is a run of whole CSV records, so the pieces
-of one file can be parsed by different tasks, and joining them restores the file byte for byte.
+A piece is a run of whole CSV records, so the pieces of one file can be parsed by different tasks, and joining them
+restores the file byte for byte.
 """
 
 import io
 import lzma
-import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from weekwatch.catalog import log_of_file
+from weekwatch.sources.record_ends import record_ends, summarize
+from weekwatch.sources.tasks import flat_map
 
 PIECE_BYTES = 4 << 20
-# A file with a record of about this length, as a quote that is never closed makes it, is set aside.
+# No row can hold much more than this, so a file with one line or one closed field of this length is set aside.
 LONGEST_RECORD = 256 << 20
+# A bundle in a table cell that unpacks to at most this many pieces is held in memory.
+HELD_PIECES = 16
 
 FILES_SCHEMA = (
     "kind string, upload_id bigint, member int, piece int, file_name string, size_bytes bigint, "
@@ -43,130 +44,159 @@ DAMAGE = (
     ValueError,
 )
 
-_CLOSED_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_WHOLE_LINE = re.compile(rb"(?:\A\xef\xbb\xbf)?+%s(?:,%s)*+\n" % (_CLOSED_FIELD, _CLOSED_FIELD))
-_WHOLE_LINES = re.compile(rb"(?:%s)*+" % _WHOLE_LINE.pattern)
-_ROW_BYTES = 512
+NameTest = Callable[[str], bool]
+
+
+def is_log(file_name: str) -> bool:
+    return log_of_file(file_name) is not None
+
+
+def is_csv(file_name: str) -> bool:
+    return file_name.lower().endswith(".csv")
+
+
+def is_wanted(file_name: str, log_names: Collection[str] | None) -> bool:
+    """Whether a file belongs to one of the named logs. None asks for every file, log or not."""
+    return log_names is None or log_of_file(file_name) in log_names
 
 
 class Member(NamedTuple):
-    """A file of an upload: its number there, and where in the upload it lies."""
+    """A file of an upload, with its number there and, in a bundle, its ``entry`` in the index."""
 
     number: int
     name: str
-    offset: int
     open: Callable[[], BinaryIO]
+    entry: zipfile.ZipInfo | None = None
 
 
-def first_record_end(data: bytes) -> int | None:
-    record = _WHOLE_LINE.match(data)
-    return record.end() if record else None
+def list_members(bundle: BinaryIO) -> list[Member]:
+    bundle.seek(0)
+    starts_with_member = bundle.read(4) == b"PK\x03\x04"
+    archive = zipfile.ZipFile(bundle)
+    entries = archive.infolist()
+    if starts_with_member and all(entry.header_offset for entry in entries):
+        raise zipfile.BadZipFile("The bundle is cut short; its only index is that of an inner archive.")
+    files = enumerate(entry for entry in entries if not entry.is_dir())
+    return [Member(number, entry.filename, partial(archive.open, entry), entry) for number, entry in files]
 
 
-def last_record_end(data: bytes) -> int:
-    return _WHOLE_LINES.match(data).end() if b'"' in data else data.rfind(b"\n") + 1
+def to_line_end(lines: bytes, stream: BinaryIO) -> bytes:
+    """``lines``, just read from ``stream``, with the rest of their last line."""
+    return lines + stream.readline(LONGEST_RECORD) if lines and not lines.endswith(b"\n") else lines
 
 
-def cut_into_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
-    """The stream in pieces of about ``piece_bytes`` that end where a record ends, unless they have a ``defect_of``."""
-    pending = stream.read(piece_bytes)
-    while block := stream.read(piece_bytes):
-        end = len(pending) if len(pending) > LONGEST_RECORD else last_record_end(pending)
-        if end:
-            yield pending[:end]
-        pending = pending[end:] + block
-    yield pending
+def runs_of_lines(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """The stream in runs of whole lines of about ``piece_bytes``. An empty stream gives one empty run."""
+    yield to_line_end(stream.read(piece_bytes), stream)
+    while lines := stream.read(piece_bytes):
+        yield to_line_end(lines, stream)
 
 
-def defect_of(piece: bytes) -> str | None:
+def defect_of(lines: bytes) -> str | None:
     """Why the file that holds this run of lines cannot be parsed, if that shows in it."""
-    if len(piece) > LONGEST_RECORD:
+    if len(lines) > LONGEST_RECORD:
         return "record_too_long"
     try:
-        piece.decode()
+        lines.decode()
     except UnicodeDecodeError:
         return "not_utf8"
     return None
 
 
-def list_members(bundle: BinaryIO) -> list[Member]:
-    bundle.seek(0)
-    starts_with_member = bundle.read(4) == b"PK\x03\x04"
-    archive = zipfile.ZipFile(bundle)
-    entries = archive.infolist()
-    if starts_with_member and all(entry.header_offset for entry in entries):
-        raise zipfile.BadZipFile("The bundle is cut short; its only index is that of an inner archive.")
-    files = enumerate(entry for entry in entries if not entry.is_dir())
-    return [Member(n, entry.filename, entry.header_offset, partial(archive.open, entry)) for n, entry in files]
+def survey_lines(lines: bytes, begin: int, whole_file: bool = False) -> dict:
+    """What ``lay_out`` needs to know of the lines from byte ``begin`` on. A ``whole_file`` needs no cut."""
+    return summarize(b"" if whole_file else lines, begin) | {"defect": defect_of(lines)}
 
 
-def verify(member: Member, piece_bytes: int) -> dict:
-    """Read a file to its end, which checks a member's checksum, and note its size and any defect."""
-    size, defect = 0, None
-    with member.open() as stream:
-        is_log = log_of_file(member.name) is not None
-        for piece in cut_into_pieces(stream, piece_bytes) if is_log else iter(partial(stream.read, piece_bytes), b""):
-            size += len(piece)
-            defect = defect or (defect_of(piece) if is_log else None)
-    return {"member": member.number, "file_name": member.name, "size_bytes": size, "defect": defect}
+def survey_runs(runs: Iterable[bytes], piece_bytes: int) -> Iterator[dict]:
+    """``survey_lines`` for each of a file's ``runs_of_lines``, with its ``start`` and ``length``."""
+    start = 0
+    for lines in runs:
+        yield survey_lines(lines, start, start + len(lines) < piece_bytes) | {"start": start, "length": len(lines)}
+        start += len(lines)
 
 
-def is_wanted(file_name: str, log_names: Collection[str] | None) -> bool:
-    """Whether a file belongs to one of the named logs. None asks for every file, log or not."""
-    return log_names is None or log_of_file(file_name) in log_names
+def lay_out(surveys: Sequence[dict], piece_bytes: int) -> list[dict]:
+    """From all surveys of a file in order, the ``start`` and ``end`` of each ``piece``, and what holds for the file."""
+    size, defect = sum(one["length"] for one in surveys), next(filter(None, (one["defect"] for one in surveys)), None)
+    header_bytes, *cuts = [end for end in record_ends(surveys) if end < size] or [0]
+    if any(end - start > LONGEST_RECORD for start, end in pairwise([0, *cuts, size])):
+        defect, header_bytes, cuts = "record_too_long", 0, range(piece_bytes, size, piece_bytes)
+    file = {"size_bytes": size, "defect": defect, "header_bytes": header_bytes}
+    return [file | {"piece": n, "start": a, "end": b} for n, (a, b) in enumerate(pairwise([0, *cuts, size]))]
 
 
-def pieces_of(member: Member, file: dict, piece_bytes: int) -> Iterator[dict]:
-    """The rows of a verified ``file``. Of one that is no log only a loose file's first piece is kept."""
-    is_log = log_of_file(member.name) is not None
-    if not is_log and file["kind"] == "zip":
-        yield file | {"piece": 0}
-        return
+def _laid_out(stream: BinaryIO, piece_bytes: int) -> list[dict]:
+    return lay_out(list(survey_runs(runs_of_lines(stream, piece_bytes), piece_bytes)), piece_bytes)
+
+
+def _filled(stream: BinaryIO, layout: Sequence[dict]) -> Iterator[dict]:
+    header = None
+    for piece in layout:
+        content = stream.read(piece["end"] - piece["start"])
+        yield piece | {"header": header, "content": content}
+        header = content[: piece["header_bytes"]] if header is None else header
+
+
+def cut_into_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """A seekable stream in pieces of about ``piece_bytes`` that end where a record ends."""
+    layout = _laid_out(stream, piece_bytes)
+    stream.seek(0)
+    return (piece["content"] for piece in _filled(stream, layout))
+
+
+def verified_size(member: Member, piece_bytes: int) -> int:
+    """The length of a member that is read to its end, which checks its checksum."""
     with member.open() as stream:
-        pieces = cut_into_pieces(stream, piece_bytes)
-        first = next(pieces)
-        yield file | {"piece": 0, "content": first, "defect": file["defect"] or defect_of(first)}
-        header = first[: first_record_end(first) or 0]
-        for number, content in enumerate(pieces if is_log else (), start=1):
-            yield file | {"piece": number, "header": header, "content": content}
+        return sum(map(len, iter(partial(stream.read, piece_bytes), b"")))
+
+
+def _cell_members(upload: dict, piece_bytes: int) -> list[Member]:
+    if upload["kind"] != "zip":
+        return [Member(0, upload["file_name"], partial(io.BytesIO, upload["content"]))]
+    members = list_members(io.BytesIO(upload["content"]))
+    if sum(member.entry.file_size for member in members) > HELD_PIECES * piece_bytes:
+        return members
+    return [one._replace(open=partial(io.BytesIO, one.open().read(one.entry.file_size + 1))) for one in members]
+
 
+def _cell_layout(member: Member, piece_bytes: int, parsed: NameTest) -> list[dict]:
+    """Of a file that is not ``parsed`` only a loose one's first lines are kept, to show them in the quarantine."""
+    if parsed(member.name):
+        return _laid_out(member.open(), piece_bytes)
+    first = None if member.entry else next(runs_of_lines(member.open(), piece_bytes))
+    size = verified_size(member, piece_bytes)
+    return [{"piece": 0, "size_bytes": size, "content": first, "defect": defect_of(first or b"")}]
 
-def _unpack_upload(upload: dict, log_names: Collection[str] | None, piece_bytes: int) -> Iterator[dict]:
-    origin, opener = {"kind": upload["kind"], "upload_id": upload["upload_id"]}, partial(io.BytesIO, upload["content"])
+
+def _unpack_upload(
+    upload: dict, log_names: Collection[str] | None, piece_bytes: int, parsed: NameTest
+) -> Iterator[dict]:
+    origin = {"kind": upload["kind"], "upload_id": upload["upload_id"]}
     try:
-        members = list_members(opener()) if upload["kind"] == "zip" else [Member(0, upload["file_name"], 0, opener)]
-        files = [origin | verify(member, piece_bytes) for member in members]
+        members = _cell_members(upload, piece_bytes)
+        layouts = [_cell_layout(member, piece_bytes, parsed) for member in members]
     except DAMAGE:
         if log_names is None:
             yield origin | {"member": 0, "piece": 0, "file_name": upload["file_name"], "defect": "damaged"}
         return
-    for member, file in zip(members, files, strict=True):
+    for member, layout in zip(members, layouts, strict=True):
         if is_wanted(member.name, log_names):
-            yield from pieces_of(member, file, piece_bytes)
-
-
-def flat_map(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """All that ``expand`` yields for each row, handed back to Spark in batches of about one piece."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for result in (result for batch in batches for row in batch.to_pylist() for result in expand(row)):
-            held.append(result)
-            held_bytes += _ROW_BYTES + len(result.get("content", b""))
-            if held_bytes >= PIECE_BYTES:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+            pieces = _filled(member.open(), layout) if parsed(member.name) else layout
+            yield from (origin | {"member": member.number, "file_name": member.name} | piece for piece in pieces)
 
 
-def unpack(uploads: DataFrame, log_names: Collection[str] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def unpack(
+    uploads: DataFrame,
+    log_names: Collection[str] | None = None,
+    piece_bytes: int = PIECE_BYTES,
+    parsed: NameTest = is_log,
+) -> DataFrame:
     """One row (``FILES_SCHEMA``) per piece of every file of the uploads, or of those of the named logs.
 
-    An upload has ``kind`` ('csv' or 'zip'), ``upload_id``, ``file_name`` and ``content``. Pieces after a
-    file's first carry its ``header`` line. A bundle that cannot be read in full gives a single row with
-    the defect 'damaged', so nothing of it is used.
+    An upload has ``kind`` ('csv' or 'zip'), ``upload_id``, ``file_name`` and ``content``. Files whose name is
+    ``parsed`` come in full, and pieces after the first carry the ``header`` line. A bundle that cannot be read in
+    full gives a single row with the defect 'damaged', so nothing of it is used.
     """
-    return flat_map(uploads, partial(_unpack_upload, log_names=log_names, piece_bytes=piece_bytes), FILES_SCHEMA)
+    unpack_upload = partial(_unpack_upload, log_names=log_names, piece_bytes=piece_bytes, parsed=parsed)
+    return flat_map(uploads, unpack_upload, FILES_SCHEMA)

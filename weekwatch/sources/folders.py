@@ -1,216 +1,221 @@
-"""A folder of CSV files and ZIP bundles, of any names, sizes and number, read in place by byte ranges.
+"""A folder of CSV files and ZIP bundles, of any names, sizes and number, read by byte ranges.
 
-Every file is cut into ranges, which tasks first *survey* side by side. A task cannot know whether its range
-of a CSV file begins inside quotes, so it answers for both cases, and a short walk along a file's answers
-then finds where records really end. A range of a bundle verifies the members that start in it. The result
-is a small table of *parts*, each of which any task can read alone.
+Tasks first *survey* the ranges of every file side by side, to learn where its records end (see ``record_ends``).
+A stored member of a bundle is surveyed in place like a loose file, and its checksum is put together from those of
+its ranges. A compressed one can only be read from its start, so one task inflates it, once, into the shared folder.
+The result is a table of *parts*: stretches of plain files that any task can read alone.
 
 Files are opened through Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
 """
 
 import hashlib
-import io
-import re
+import struct
+import zipfile
+import zlib
 from collections.abc import Collection, Iterator
+from contextlib import closing
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import log_of_file
-from weekwatch.session import shuffle_partitions, small_table
+from weekwatch.session import shuffle_partitions
 from weekwatch.sources import bundles
-from weekwatch.storage.files import arrow_location, child, qualified
-from weekwatch.storage.workspace import materialize
+from weekwatch.sources.bundles import PIECE_BYTES, Member, NameTest, is_log
+from weekwatch.sources.checksums import joined_crc32
+from weekwatch.sources.listing import list_files, reachable
+from weekwatch.sources.record_ends import SUMMARY_SCHEMA
+from weekwatch.sources.tasks import ScratchFile, flat_map, map_partitions, open_file
+from weekwatch.storage.workspace import fresh_folder, materialize
 
 # A task reads a bundle's whole index, so it takes this many ranges of it at a time.
 BUNDLE_RANGES = 16
 
-# What Hadoop's committers and checksums leave beside the data.
-_NO_UPLOAD = re.compile(r"(^|/)(_SUCCESS$|_(started|committed)_\d+$|\.[^/]*\.crc$|_temporary/\d+/)")
 _ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
+# A member's own header ends in the lengths of its name and of its extra field, which its content follows.
+_LOCAL_HEADER = "<26xHH"
 
-_LISTED = "path string, name string, size_bytes bigint"
-_VERIFIED = "array<struct<member int, file_name string, size_bytes bigint, defect string>>"
+_UPLOAD = ["name", "size_bytes", "kind"]
 _SURVEYS = (
-    f"{_LISTED}, kind string, start bigint, digest binary, defect string, "
-    f"first_ends array<bigint>, ends_quoted array<boolean>, members {_VERIFIED}"
+    "name string, size_bytes bigint, kind string, member int, file_name string, path string, offset bigint, "
+    f"start bigint, length bigint, digest binary, crc bigint, due_crc bigint, defect string, {SUMMARY_SCHEMA}"
 )
 _PARTS = (
-    "kind string, upload_id bigint, piece int, file_name string, size_bytes bigint, defect string, "
-    f"path string, start bigint, end bigint, header_bytes bigint, members {_VERIFIED}"
+    "name string, kind string, upload_id bigint, member int, piece int, file_name string, size_bytes bigint, "
+    "defect string, path string, offset bigint, start bigint, end bigint, header_bytes bigint"
 )
 
 
-class StorageError(Exception):
-    """The storage failed rather than the file, so the task should be tried again."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file whose read errors cannot be mistaken for those of a damaged bundle."""
-
-    def __init__(self, path: str):
-        file_system, location = arrow_location(path)
-        self._file, self._position = file_system.open_input_file(location), 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._position, self._file.size())[whence]
-        if position < 0:
-            raise OSError("Cannot seek before the start of a file.")
-        self._position = position
-        return position
-
-    def readinto(self, buffer: memoryview) -> int:
-        length = min(len(buffer), self._file.size() - self._position)
+def _export_name(name: str) -> str:
+    """A file's name, except that the parts in a folder such as 'auth.csv' go by the name of the folder."""
+    folder, _, own = name.rpartition("/")
+    return folder if own.startswith("part-") and is_log(folder) and not is_log(own) else name
+
+
+@dataclass(frozen=True)
+class _Surveyor:
+    """Surveys the ranges of one task. A file's content lies at ``offset`` of ``path``, if it is wanted."""
+
+    piece_bytes: int
+    parsed: NameTest
+    scratch: ScratchFile
+
+    def survey(self, listed: dict) -> Iterator[dict]:
+        path, name, start, size = itemgetter("path", "name", "start", "size_bytes")(listed)
+        upload, own_name = {"name": name, "size_bytes": size, "member": 0}, _export_name(name)
+        loose = upload | {"kind": "csv", "file_name": own_name, "path": path, "offset": 0}
+        with open_file(path) as file:
+            if file.read(4) in _ZIP_SIGNATURES or name.lower().endswith(".zip"):
+                if start % (BUNDLE_RANGES * self.piece_bytes) == 0:
+                    yield from (upload | {"kind": "zip"} | one for one in self._bundle_share(file, path, start, size))
+            elif self.parsed(own_name):
+                yield loose | self._range(file, start, size)
+            elif start == 0:
+                yield loose | self._first_lines(file)
+
+    def _range(self, file: BinaryIO, start: int, size: int, parsed: bool = True) -> dict:
+        """The checksums of a range, and the survey of the lines that start in it."""
+        file.seek(max(start - 1, 0))
+        before = file.read(1) if start else b"\n"
+        content = file.read(min(self.piece_bytes, size - start))
+        found = {"start": start, "length": len(content), "crc": zlib.crc32(content)}
+        found["digest"] = hashlib.sha256(content).digest()
+        if not parsed:
+            return found
+        skipped = (before + content).find(b"\n")
+        lines = bundles.to_line_end(content[skipped:], file) if skipped >= 0 else b""
+        return found | bundles.survey_lines(lines, start + skipped, whole_file=size <= self.piece_bytes)
+
+    def _first_lines(self, file: BinaryIO) -> dict:
+        """Of a loose file that is not parsed only these are read, to show them in the quarantine."""
+        file.seek(0)
+        lines = next(bundles.runs_of_lines(file, self.piece_bytes))
+        digest = hashlib.sha256(lines).digest()
+        return {"start": 0, "length": len(lines), "digest": digest, "defect": bundles.defect_of(lines)}
+
+    def _bundle_share(self, bundle: BinaryIO, path: str, start: int, size: int) -> list[dict]:
+        """The ranges of large stored members, and the other members, that start in one task's share of a bundle."""
+        share, surveys = range(start, start + BUNDLE_RANGES * self.piece_bytes), []
         try:
-            data = self._file.read_at(length, self._position) if length > 0 else b""
-        except OSError as error:
-            raise StorageError(error) from error
-        buffer[: len(data)] = data
-        self._position += len(data)
-        return len(data)
-
+            for member in bundles.list_members(bundle):
+                entry, own = member.entry, ()
+                as_it_is = entry.compress_type == zipfile.ZIP_STORED and entry.file_size == entry.compress_size
+                if as_it_is and entry.file_size and 0 <= entry.header_offset < size - entry.file_size:
+                    own = self._stored_member(bundle, path, member, share)
+                elif min(max(entry.header_offset, 0), size - 1) in share:
+                    own = self._streamed_member(member)
+                surveys += ({"member": member.number, "file_name": member.name} | one for one in own)
+        except bundles.DAMAGE:
+            bundle.seek(start)
+            return [{"start": start, "defect": "damaged", "digest": hashlib.sha256(bundle.read(len(share))).digest()}]
+        return surveys
+
+    def _stored_member(self, bundle: BinaryIO, path: str, member: Member, share: range) -> Iterator[dict]:
+        header_at, size = member.entry.header_offset, member.entry.file_size
+        first = max(share.start - header_at, 0)
+        starts = range(first + -first % self.piece_bytes, min(share.stop - header_at, size), self.piece_bytes)
+        if not starts:
+            return
+        # Opening a member checks its header against the index.
+        member.open().close()
+        bundle.seek(header_at)
+        lengths = struct.unpack(_LOCAL_HEADER, bundle.read(struct.calcsize(_LOCAL_HEADER)))
+        offset, parsed = bundle.tell() + sum(lengths), self.parsed(member.name)
+        place = {"path": path if parsed else None, "offset": offset, "due_crc": member.entry.CRC}
+        with open_file(path, offset, size) as content:
+            yield from (place | self._range(content, start, size, parsed) for start in starts)
+
+    def _streamed_member(self, member: Member) -> list[dict]:
+        digest = hashlib.sha256(str(member.entry.CRC).encode())
+        if not self.parsed(member.name):
+            return [{"start": 0, "length": bundles.verified_size(member, self.piece_bytes), "digest": digest.digest()}]
+
+        def copied(stream: BinaryIO) -> Iterator[bytes]:
+            for lines in bundles.runs_of_lines(stream, self.piece_bytes):
+                self.scratch.append(lines)
+                digest.update(lines)
+                yield lines
+
+        place = {"path": self.scratch.path, "offset": self.scratch.size}
+        with member.open() as stream:
+            surveys = bundles.survey_runs(copied(stream), self.piece_bytes)
+            return [place | survey | {"digest": digest.digest()} for survey in surveys]
+
+
+def _survey_ranges(ranges: Iterator[dict], piece_bytes: int, parsed: NameTest, folder: str) -> Iterator[dict]:
+    with closing(ScratchFile(folder)) as scratch:
+        surveyor = _Surveyor(piece_bytes, parsed, scratch)
+        for listed in ranges:
+            yield from surveyor.survey(listed)
+
+
+def _is_damaged(surveys: list[dict]) -> bool:
+    if any(one["defect"] == "damaged" for one in surveys):
+        return True
+    due = surveys[0]["due_crc"]
+    return due is not None and due != joined_crc32(map(itemgetter("crc", "length"), surveys))
 
-def _open(path: str) -> BinaryIO:
-    return io.BufferedReader(_StoredFile(path), 1 << 16)
 
+def _file_parts(surveys: list[dict], upload: dict, piece_bytes: int) -> list[dict]:
+    first = surveys[0]
+    if first["first_ends"]:
+        return [first | piece for piece in bundles.lay_out(surveys, piece_bytes)]
+    size = upload["size_bytes"] if upload["kind"] == "csv" else sum(one["length"] for one in surveys)
+    return [first | {"piece": 0, "end": first["length"], "size_bytes": size}]
 
-def list_files(spark: SparkSession, folder: str, besides: Collection[str] = ()) -> list[tuple[str, str, int]]:
-    """Path, name and size of the files at any depth of ``folder``, empty and hidden ones included.
 
-    ``besides`` names entries of the folder itself that are passed over, such as tables.
-    """
-    folder = qualified(spark, folder)
-    file_system, root = arrow_location(folder)
-    found = file_system.get_file_info(FileSelector(root, recursive=True))
-    sizes = {entry.path.removeprefix(root).lstrip("/"): entry.size for entry in found if entry.is_file}
-    names = (name for name in sorted(sizes) if name.partition("/")[0] not in besides and not _NO_UPLOAD.search(name))
-    return [(child(folder, name), name, sizes[name]) for name in names]
-
-
-def _survey_lines(file: BinaryIO, start: int, end: int) -> dict:
-    """For the lines that start in a range: where the first record ends, and whether the last is left open."""
-    file.seek(max(start - 1, 0))
-    has_lines = not start or file.readline(end - start).endswith(b"\n")
-    begin = file.tell()
-    lines = file.read(end - begin) if has_lines else b""
-    if lines and not lines.endswith(b"\n"):
-        lines += file.readline(bundles.LONGEST_RECORD)
-    first_ends, ends_quoted = [], []
-    for before in (b"," if start and lines else b"", b'"'):
-        first_end = bundles.first_record_end(before + lines)
-        first_ends.append(first_end and begin + first_end - len(before))
-        ends_quoted.append(bundles.last_record_end(before + lines) < len(before + lines))
-    digest, defect = hashlib.sha256(lines).digest(), bundles.defect_of(lines)
-    return {"digest": digest, "defect": defect, "first_ends": first_ends, "ends_quoted": ends_quoted}
-
-
-def _survey_stray(file: BinaryIO, piece_bytes: int) -> dict:
-    """Of a file that is no log only the first piece is read, to show its first line in the quarantine."""
-    file.seek(0)
-    piece = next(bundles.cut_into_pieces(file, piece_bytes))
-    return {"digest": hashlib.sha256(piece).digest(), "defect": bundles.defect_of(piece), "first_ends": [len(piece)]}
-
-
-def _survey_members(file: BinaryIO, start: int, end: int, size: int, piece_bytes: int) -> dict:
-    file.seek(start)
-    survey = {"digest": hashlib.sha256(file.read(min(end, size) - start)).digest()}
-    try:
-        own = (one for one in bundles.list_members(file) if start <= min(max(one.offset, 0), size - 1) < end)
-        return survey | {"members": [bundles.verify(member, piece_bytes) for member in own]}
-    except bundles.DAMAGE:
-        return survey | {"defect": "damaged"}
-
-
-def _survey(listed: dict, piece_bytes: int) -> Iterator[dict]:
-    start, share = listed["start"], BUNDLE_RANGES * piece_bytes
-    with _open(listed["path"]) as file:
-        if file.read(4) in _ZIP_SIGNATURES or listed["name"].lower().endswith(".zip"):
-            if start % share == 0:
-                survey = _survey_members(file, start, start + share, listed["size_bytes"], piece_bytes)
-                yield listed | {"kind": "zip"} | survey
-        elif log_of_file(_export_name(listed["name"])):
-            yield listed | {"kind": "csv"} | _survey_lines(file, start, start + piece_bytes)
-        elif start == 0:
-            yield listed | {"kind": "csv"} | _survey_stray(file, piece_bytes)
-
-
-def _record_ends(surveys: list[dict]) -> Iterator[int]:
-    """The first end of a record in each range that has one."""
-    quoted = False
+def _upload_parts(upload: dict, piece_bytes: int) -> Iterator[dict]:
+    surveys = sorted(upload["surveys"], key=itemgetter("member", "start", "digest"))
+    files = [list(own) for _, own in groupby(surveys, itemgetter("member"))]
+    digest = hashlib.sha256(f"{upload['name']} {upload['size_bytes']}".encode())
     for survey in surveys:
-        if survey["first_ends"][quoted]:
-            yield survey["first_ends"][quoted]
-        quoted = survey["ends_quoted"][quoted]
-
-
-def _export_name(name: str) -> str:
-    """A file's name, except that the parts in a folder such as 'auth.csv' go by the name of the folder."""
-    folder, _, own = name.rpartition("/")
-    return folder if own.startswith("part-") and log_of_file(folder) and not log_of_file(own) else name
-
-
-def _parts(file: dict, piece_bytes: int) -> Iterator[dict]:
-    surveys, size = sorted(file["surveys"], key=lambda survey: survey["start"]), file["size_bytes"]
-    content = b"".join(survey["digest"] for survey in surveys)
-    digest = hashlib.sha256(f"{file['name']} {size}".encode() + content).digest()
-    defect = next((survey["defect"] for survey in surveys if survey["defect"]), None)
-    name = _export_name(file["name"])
-    if file["kind"] == "zip":
-        parts = [{}] if defect else [{"members": survey["members"]} for survey in surveys if survey["members"]]
-    elif log_of_file(name) is None:
-        parts = [{"start": 0, "end": surveys[0]["first_ends"][0]}]
+        digest.update(f"{survey['file_name']}".encode() + survey["digest"])
+    if any(map(_is_damaged, files)):
+        parts = [{"member": 0, "piece": 0, "file_name": upload["name"], "defect": "damaged"}]
     else:
-        header_bytes, *cuts = [end for end in _record_ends(surveys) if end < size] or [0]
-        if any(end - start > bundles.LONGEST_RECORD for start, end in pairwise([0, *cuts, size])):
-            defect, header_bytes, cuts = "record_too_long", 0, range(piece_bytes, size, piece_bytes)
-        parts = [{"start": a, "end": b, "header_bytes": header_bytes} for a, b in pairwise([0, *cuts, size])]
-    upload = file | {"upload_id": int.from_bytes(digest[:8], signed=True), "file_name": name, "defect": defect}
-    for number, part in enumerate(parts):
-        yield upload | part | {"piece": number}
+        parts = (part for own in files for part in _file_parts(own, upload, piece_bytes))
+    upload_id = int.from_bytes(digest.digest()[:8], signed=True)
+    return ({"name": upload["name"], "kind": upload["kind"], "upload_id": upload_id} | part for part in parts)
 
 
 def survey_files(
-    spark: SparkSession, listing: list[tuple[str, str, int]], piece_bytes: int = bundles.PIECE_BYTES
+    spark: SparkSession, listing: DataFrame, piece_bytes: int = PIECE_BYTES, parsed: NameTest = is_log
 ) -> DataFrame:
-    """The stored parts of the files of ``list_files``. An ``upload_id`` is a digest of name and content."""
+    """The stored parts of the files of ``list_files``. An ``upload_id`` is a digest of name and content.
+
+    Only files and members whose name is ``parsed`` get parts that cover them in full.
+    """
     starts = F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0), {piece_bytes}))")
-    tasks = shuffle_partitions(spark)
-    ranges = small_table(spark, listing, _LISTED).withColumn("start", starts).repartition(tasks, "path", "start")
-    surveys = bundles.flat_map(ranges, partial(_survey, piece_bytes=piece_bytes), _SURVEYS)
-    per_file, answers = surveys.columns[:4], surveys.columns[4:]
-    files = surveys.groupBy(per_file).agg(F.collect_list(F.struct(*answers)).alias("surveys"))
-    return materialize(bundles.flat_map(files, partial(_parts, piece_bytes=piece_bytes), _PARTS), "file-parts")
+    ranges = listing.withColumn("start", starts).repartition(shuffle_partitions(spark), "path", "start")
+    inflated = reachable(spark, fresh_folder(spark, "inflated"))
+    survey = partial(_survey_ranges, piece_bytes=piece_bytes, parsed=parsed, folder=inflated)
+    surveys = map_partitions(ranges, survey, _SURVEYS)
+    uploads = surveys.groupBy(_UPLOAD).agg(F.collect_list(F.struct(surveys.drop(*_UPLOAD).columns)).alias("surveys"))
+    return materialize(flat_map(uploads, partial(_upload_parts, piece_bytes=piece_bytes), _PARTS), "file-parts")
+
+
+def survey_folder(spark: SparkSession, folder: str, parsed: NameTest = is_log) -> DataFrame:
+    """``survey_files`` for all that lies in a folder."""
+    return survey_files(spark, list_files(spark, folder), parsed=parsed)
 
 
-def _read_part(part: dict, log_names: Collection[str] | None, piece_bytes: int) -> Iterator[dict]:
-    if part["defect"] == "damaged":
+def _read_part(part: dict, log_names: Collection[str] | None) -> Iterator[dict]:
+    if part["path"] is None:
         if log_names is None:
-            yield part | {"member": 0, "size_bytes": None}
-    elif part["kind"] == "zip":
-        with _open(part["path"]) as file:
-            members = bundles.list_members(file)
-            for verified in part["members"]:
-                if bundles.is_wanted(verified["file_name"], log_names):
-                    yield from bundles.pieces_of(members[verified["member"]], part | verified, piece_bytes)
+            yield part
     elif bundles.is_wanted(part["file_name"], log_names):
-        with _open(part["path"]) as file:
+        with open_file(part["path"], part["offset"], part["end"]) as file:
             header = file.read(part["header_bytes"]) if part["piece"] else None
             file.seek(part["start"])
-            yield part | {"member": 0, "header": header, "content": file.read(part["end"] - part["start"])}
+            yield part | {"header": header, "content": file.read(part["end"] - part["start"])}
 
 
-def read_parts(parts: DataFrame, log_names: Collection[str] | None, piece_bytes: int) -> DataFrame:
-    """What ``bundles.unpack`` gives, for parts of ``survey_files``."""
-    spread = parts.repartition(shuffle_partitions(parts.sparkSession), "upload_id", "piece")
-    read = partial(_read_part, log_names=log_names, piece_bytes=piece_bytes)
-    return bundles.flat_map(spread, read, bundles.FILES_SCHEMA)
+def read_parts(parts: DataFrame, log_names: Collection[str] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """What ``bundles.unpack`` gives, for parts of ``survey_files``. Small neighbouring members share a task."""
+    neighbourhood = F.expr(f"(offset + start) div {piece_bytes}")
+    spread = parts.repartition(shuffle_partitions(parts.sparkSession), "upload_id", neighbourhood)
+    return flat_map(spread, partial(_read_part, log_names=log_names), bundles.FILES_SCHEMA)

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import EVENT_TYPES, LOGS
-from weekwatch.functions.csv_text import csv_fields, csv_lines, field_value, first_line, header_names
-from weekwatch.functions.literals import constant, evaluated_once
+from weekwatch.functions.csv_text import field_value, numbered_headers
+from weekwatch.functions.literals import constant, evaluated_once, sql_list
 from weekwatch.functions.text import auth_outcome, sender_user, whole_number
 from weekwatch.functions.times import parse_event_time
+from weekwatch.operators.joins import hottest, skew_safe_join
 from weekwatch.session import shuffle_partitions, union_all
-from weekwatch.sources.bundles import PIECE_BYTES, unpack
+from weekwatch.sources.bundles import PIECE_BYTES, NameTest, is_log, unpack
 from weekwatch.sources.folders import read_parts
+from weekwatch.sources.records import BREAKAGE, BROKEN, FILE_KEY, file_lines, with_headers
+from weekwatch.sources.time_forms import elect_time_forms, in_elected_form
 
 # A log's fields are decoded by their place in the catalog, where the user is first and the time second.
 # Decoding every event column by name would make the generated code too long for the JVM to compile.
@@ -25,6 +28,8 @@ _SLOTS = {name: {column: slot for slot, column in enumerate(log.fields)} for nam
 _MOST_SLOTS = max(map(len, _SLOTS.values()))
 _FILE_COLUMNS = ["kind", "upload_id", "file_name", "log_name"]
 
+WELL_FORMED = f"is_record AND (problem IS NULL OR problem NOT IN {sql_list(BROKEN)})"
+
 
 class Uploads(NamedTuple):
     """What was uploaded; any part may be absent.
@@ -45,28 +50,29 @@ def route(file_name: str = "file_name") -> Column:
 
 
 def upload_files(
-    uploads: Uploads, log_names: Collection[str] | None = None, piece_bytes: int = PIECE_BYTES
+    uploads: Uploads,
+    log_names: Collection[str] | None = None,
+    piece_bytes: int = PIECE_BYTES,
+    parsed: NameTest = is_log,
 ) -> DataFrame:
     """Loose files and bundle members together, as ``bundles.unpack`` describes them, with ``log_name``.
 
     With ``log_names`` only the files of those logs are returned. Each table is scanned and unpacked once, and
     the pieces are dealt out, because parsing them costs many times what shuffling them does.
     """
-    cells, unpacked, in_place = [], [], []
+    cells, files = [], []
     if uploads.loose is not None:
         loose = uploads.loose if log_names is None else uploads.loose.where(route().isin(*log_names))
         cells.append(loose.selectExpr("'csv' AS kind", "upload_id", "file_name", "binary(csv_text) AS content"))
     if uploads.bundles is not None:
         cells.append(uploads.bundles.selectExpr("'zip' AS kind", "upload_id", "file_name", "payload AS content"))
     if cells:
-        unpacked.append(unpack(union_all(cells), log_names, piece_bytes))
+        pieces = unpack(union_all(cells), log_names, piece_bytes, parsed)
+        # The number of tasks is fixed, because Spark would merge pieces that compress well back into one.
+        files.append(pieces.repartition(shuffle_partitions(pieces.sparkSession), "upload_id", "member", "piece"))
     if uploads.linked is not None:
-        unpacked.append(read_parts(uploads.linked.where("kind = 'zip'"), log_names, piece_bytes))
-        in_place.append(read_parts(uploads.linked.where("kind = 'csv'"), log_names, piece_bytes))
-    pieces = union_all(unpacked)
-    # The number of tasks is fixed, because Spark would merge pieces that compress well back into one.
-    dealt = pieces.repartition(shuffle_partitions(pieces.sparkSession), "upload_id", "member", "piece")
-    return union_all([dealt, *in_place]).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
+        files.append(read_parts(uploads.linked, log_names, piece_bytes))
+    return union_all(files).withColumn("log_name", route("IF(defect = 'damaged', NULL, file_name)"))
 
 
 def _picked(column: str, slots: str) -> str:
@@ -78,28 +84,28 @@ def _picked(column: str, slots: str) -> str:
 def check_headers(files: DataFrame) -> DataFrame:
     """Resolve each file's header against its log and give a ``verdict``.
 
-    Adds ``user_column``, ``time_column``, ``missing_fields``, the header's ``width`` and the
-    ``positions`` of the log's fields in it. The verdict is the first that applies of 'damaged',
-    'unrouted', 'not_utf8' or 'record_too_long', 'no_time', 'no_user' and 'accepted'.
+    Adds ``user_column``, ``time_column``, ``missing_fields``, the header's ``width``, the ``positions`` of the
+    log's fields in it, and ``other_headers``: the ``numbered_headers``, null at those positions. The verdict is the
+    first that applies of 'damaged', 'unrouted', 'not_utf8' or 'record_too_long', 'no_time', 'no_user' and 'accepted'.
     """
     fields = {
         name: [{"names": names, "optional": column in log.optional_fields} for column, names in log.fields.items()]
         for name, log in LOGS.items()
     }
     fields_by_log = constant(fields, "map<string,array<struct<names:array<string>,optional:boolean>>>")
-    text = "IF(defect IS NULL, string(nvl2(header, concat(header, content), content)), NULL)"
     return (
-        files.withColumns({"text": F.expr(text), "header_line": first_line(text)})
-        .withColumns({"headers": csv_fields("header_line"), "wanted": F.try_element_at(fields_by_log, "log_name")})
-        .withColumn("headers", header_names("headers"))
+        with_headers(files)
+        .withColumns({"wanted": F.try_element_at(fields_by_log, "log_name"), "numbered": numbered_headers("headers")})
         .withColumn("chosen", F.expr("transform(wanted, w -> get(array_intersect(w.names, headers), 0))"))
         .selectExpr(
             *_FILE_COLUMNS,
+            "member",
             "piece",
             "text",
             "header_line",
             "size(headers) AS width",
             "transform(chosen, name -> int(array_position(headers, name)) - 1) AS positions",
+            "transform(numbered, (header, n) -> IF(array_contains(positions, n), NULL, header)) AS other_headers",
             f"coalesce(chosen[0], {_picked('sender', 'chosen')}) AS user_column",
             "chosen[1] AS time_column",
             """sort_array(transform(
@@ -115,54 +121,77 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """A row for each file's header line and for each of its records, with the log's fields as ``texts``."""
-    lines = F.when(F.expr("verdict = 'accepted'"), csv_lines("text")).otherwise(F.array("header_line"))
-    texts = F.array([field_value(f"get(fields, get(positions, {slot}))") for slot in range(_MOST_SLOTS)])
-    layout = ["verdict", "width", "positions", "missing_fields"]
-    return (
-        check_headers(files)
-        .select(*_FILE_COLUMNS, *layout, "piece", F.posexplode(lines).alias("line_number", "line"))
-        .where("IF(line_number = 0, piece = 0, line != '')")
-        .withColumn("fields", evaluated_once(F.when(F.expr("line_number > 0"), csv_fields("line"))))
-        .withColumn("texts", evaluated_once(texts))
-    )
+def upload_lines(files: DataFrame) -> DataFrame:
+    """A row for each file's header line and for each record of an accepted file, as ``records.file_lines`` has it."""
+    layout = ["member", "verdict", "width", "positions", "missing_fields", "other_headers"]
+    return file_lines(check_headers(files), "verdict = 'accepted'", [*_FILE_COLUMNS, *layout])
 
 
-def upload_entries(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
-    """An account of everything uploaded: one entry per file, and one per record of an accepted file.
+def _slot_text(slot: int) -> Column:
+    return field_value(f"get(fields, get(positions, {slot}))")
 
-    Records (``is_record``) carry the typed event columns. ``problem`` says why an entry is of no use
-    to the profiles, and ``line`` then keeps its raw text. For a file it is 'damaged', 'unrouted',
-    'not_utf8', 'record_too_long', 'no_time_column' or 'no_user_column'; for a record 'malformed' (more
-    fields than the header), 'no_time' or 'no_user'. See ``parse_event_time`` for ``time_formats``.
+
+def file_time_forms(lines: DataFrame) -> DataFrame:
+    """``elect_time_forms`` for each accepted file of ``upload_lines``.
+
+    Mail has no election, since every sender's program writes its dates in a form of its own.
     """
+    voting = lines.where("verdict = 'accepted' AND log_name != 'mail'").withColumn("time_text", _slot_text(1))
+    return elect_time_forms(voting, [*FILE_KEY, "file_name", "log_name"], "time_text")
+
+
+def line_entries(lines: DataFrame, event_time: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """``upload_entries`` from ``upload_lines``, whose ``time_text`` gives ``event_time``, with the columns ``keep``."""
     texts = {column: _picked(column, "texts") for column in EVENT_TYPES}
     outcome = auth_outcome(texts["success"], texts["status"], "missing_fields")
     typed = {column: F.expr(text) for column, text in texts.items()} | {
         "user_name": F.when(F.expr("positions[0] IS NULL"), sender_user(texts["sender"])).otherwise(F.expr("texts[0]")),
-        "event_time": evaluated_once(parse_event_time("texts[1]", time_formats)),
+        "event_time": evaluated_once(event_time),
         "bytes": whole_number(texts["bytes"]),
         "success": F.when(F.expr("log_name = 'auth'"), outcome),
     }
+    slots = F.when(F.col("is_record"), F.array(*map(_slot_text, range(_MOST_SLOTS))))
     return (
-        _lines(files)
+        lines.withColumn("texts", evaluated_once(slots))
+        .withColumn("time_text", F.expr("texts[1]"))
         .withColumns(typed)
         .selectExpr(
             *_FILE_COLUMNS,
-            "line_number > 0 AS is_record",
-            """CASE WHEN verdict IN ('no_time', 'no_user') THEN concat(verdict, '_column')
-                    WHEN line_number = 0 THEN nullif(verdict, 'accepted')
-                    WHEN size(fields) > width THEN 'malformed'
-                    WHEN event_time IS NULL THEN 'no_time'
-                    WHEN user_name IS NULL THEN 'no_user' END AS problem""",
+            "is_record",
+            f"""CASE WHEN verdict IN ('no_time', 'no_user') THEN concat(verdict, '_column')
+                     WHEN NOT is_record THEN nullif(verdict, 'accepted')
+                     ELSE coalesce({BREAKAGE}, nvl2(event_time, nvl2(user_name, NULL, 'no_user'), 'no_time'))
+                END AS problem""",
             "IF(problem IS NULL, NULL, line) AS line",
             *EVENT_TYPES,
             "missing_fields",
+            *keep,
         )
     )
 
 
+def entries_in_own_forms(
+    lines: DataFrame, forms: DataFrame, time_formats: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """``line_entries`` with each file's times read by its stored ``file_time_forms``, and with ``time_ambiguous``."""
+    verdicts = forms.selectExpr(*FILE_KEY, "time_form", "ambiguous AS time_ambiguous")
+    sizes = forms.withColumnRenamed("records", "count")
+    judged = skew_safe_join(lines, verdicts, FILE_KEY, "left", lambda _, keys: hottest(sizes, keys))
+    event_time = in_elected_form("time_text", time_formats)
+    return line_entries(judged.fillna({"time_ambiguous": False}), event_time, ["time_ambiguous", *keep])
+
+
+def upload_entries(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """An account of everything uploaded: one entry per file, and one per record of an accepted file.
+
+    Records (``is_record``) carry the typed event columns. ``problem`` says why an entry is of no use to the
+    profiles, and ``line`` then keeps its raw text. For a file it is 'damaged', 'unrouted', 'not_utf8',
+    'record_too_long', 'no_time_column' or 'no_user_column'; for a record 'unclosed_quote', 'malformed' (more
+    fields than the header), 'no_time' or 'no_user'. See ``parse_event_time`` for ``time_formats``.
+    """
+    return line_entries(upload_lines(files), parse_event_time("time_text", time_formats))
+
+
 def upload_records(
     entries: DataFrame,
     log_names: Iterable[str] = LOGS,
@@ -174,7 +203,7 @@ def upload_records(
     ``columns`` picks a subset of the columns and ``limit`` caps the rows, for a quick look.
     """
     log_names = list(log_names)
-    records = entries.where("is_record AND problem IS DISTINCT FROM 'malformed'")
+    records = entries.where(WELL_FORMED)
     fields = [column for column in EVENT_TYPES if any(column in LOGS[name].fields for name in log_names)]
     records = of_logs(records, log_names).select(*(columns or [*_FILE_COLUMNS, *fields, "missing_fields"]))
     return records if limit is None else records.limit(limit)
@@ -186,10 +215,11 @@ def of_logs(rows: DataFrame, log_names: Iterable[str]) -> DataFrame:
 
 
 def record_audit(entries: DataFrame, by: Sequence[str] = ("upload_id", "log_name")) -> DataFrame:
-    """Per accepted file, how many records it has and what became of them."""
+    """Per accepted file, how many records it has and what became of them. An unclosed quote is malformed."""
     accepted = entries.where("is_record OR problem IS NULL")
     return accepted.groupBy(*by).agg(
         F.expr("count_if(is_record) AS records"),
-        *(F.expr(f"count_if(problem = '{name}') AS {name}") for name in ("malformed", "no_time", "no_user")),
+        F.expr(f"count_if(problem IN {sql_list(BROKEN)}) AS malformed"),
+        *(F.expr(f"count_if(problem = '{name}') AS {name}") for name in ("no_time", "no_user")),
         F.expr("count_if(is_record AND problem IS NULL) AS usable"),
     )

@@ -1,15 +1,22 @@
 """CSV exports for analysts and other tools, and the reader that restores them exactly.
 
 An export is a folder of numbered versions, of which the newest finished one counts. So a rerun replaces an
-export all at once, a run that stops leaves the earlier one in force, and no file is ever removed.
+export all at once, a run that stops leaves the earlier one in force, and no file is ever removed. Other tools need
+not know any of that: one small file at a fixed path names the exports of the last run that finished them all.
 """
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from weekwatch.session import for_each, session_of
 from weekwatch.storage import files
 
+LATEST = "latest.json"
+
 # Doubled quotes, and no trimming: a space is part of a user name.
 _DIALECT = {
     "header": True,
@@ -35,6 +42,19 @@ def write_export(rows: DataFrame, folder: str, name: str) -> None:
         write_csv(rows, path)
 
 
+def write_exports(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """``write_export`` for several tables by name, side by side."""
+    if tables:
+        for_each(session_of(tables), tables, lambda name: write_export(tables[name], folder, name))
+
+
+def publish(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Have ``LATEST`` in ``folder`` map each of ``names`` that it holds to the current version's relative path."""
+    current = {name: files.current_version(spark, files.child(folder, name)) for name in sorted(names)}
+    paths = {name: files.version_path(name, files.version_number(path)) for name, path in current.items() if path}
+    files.write_text(spark, files.child(folder, LATEST), json.dumps(paths, indent=2) + "\n")
+
+
 def export_path(spark: SparkSession, folder: str, name: str) -> str:
     """The folder with the CSV parts of an export's current version. Raises ``FileNotFoundError`` without one."""
     if path := files.current_version(spark, files.child(folder, name)):

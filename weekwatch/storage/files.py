@@ -63,12 +63,36 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file, in one write."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def version_path(folder: str, number: int) -> str:
+    return child(folder, f"version-{number:06d}")
+
+
+def version_number(path: str) -> int:
+    return int(_VERSION.fullmatch(path.rpartition("/")[2])[1])
+
+
 def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
     """The versions in ``folder`` by number, finished or not, newest first."""
     matches = filter(None, map(_VERSION.fullmatch, names_in(spark, folder)))
     return dict(sorted(((int(match[1]), child(folder, match[0])) for match in matches), reverse=True))
 
 
+def finished_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The paths of the versions in ``folder`` that were written to their end, by number, oldest first."""
+    names = (marker.split("/")[-2] for marker in glob(spark, folder, f"version-*/{_FINISHED}"))
+    return dict(sorted((version_number(name), child(folder, name)) for name in names if _VERSION.fullmatch(name)))
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest version in ``folder`` that was written to its end, if there is one."""
     return next((path for path in _versions(spark, folder).values() if exists(spark, child(path, _FINISHED))), None)
@@ -77,7 +101,7 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 @contextmanager
 def next_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """An unused path in ``folder`` for one Spark write. It becomes the ``current_version`` once that succeeds."""
-    path = child(folder, f"version-{max(_versions(spark, folder), default=0) + 1:06d}")
+    path = version_path(folder, max(_versions(spark, folder), default=0) + 1)
     yield path
     # A session may tell Spark not to mark its output.
     if not exists(spark, child(path, _FINISHED)):
