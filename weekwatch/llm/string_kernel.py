@@ -7,7 +7,7 @@ sum over all pairs of their words, so one word is not diluted by the rest.
 Values are rounded to binary fractions. All sums are then exact, and no result depends on how rows were batched.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -20,11 +20,14 @@ from weekwatch.llm import arrays
 
 SYMBOLS = 248
 
-_BLOCK_SUBSEQUENCES = 1 << 18
+_BLOCK_SUBSEQUENCES = 1 << 16
+_FILTER_BITS = 20
 _BLOCK_SENTENCES = 256
 _LEAST_EIGENVALUE = 1e-3
 _MOST_NEWTON_STEPS = 50
 
+Weigher = Callable[[pa.Array], np.ndarray]
+
 
 class Vectors(NamedTuple):
     """Words in the kernel's feature space: word ``words[i]`` has ``values[i]`` for ``subsequences[i]``."""
@@ -38,9 +41,26 @@ def binary_fractions(values: np.ndarray) -> np.ndarray:
     return np.rint(values * 2.0**16) / 2.0**16
 
 
-def _places(subsequences: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each subsequence stands among the ``known`` ones, or their number if it is none of them."""
-    return pc.index_in(subsequences, pa.array(known)).fill_null(len(known)).to_numpy()
+class _Known:
+    """Sorted distinct subsequences. A table of their hashes turns most others away before they are searched."""
+
+    def __init__(self, subsequences: np.ndarray):
+        self._sorted, self._possible = subsequences, np.zeros(1 << _FILTER_BITS, bool)
+        self._possible[self._cells(subsequences)] = True
+
+    @staticmethod
+    def _cells(subsequences: np.ndarray) -> np.ndarray:
+        return ((subsequences * np.uint64(0x9E3779B97F4A7C15)) >> (64 - _FILTER_BITS)).view(np.int64)
+
+    def places(self, subsequences: np.ndarray) -> np.ndarray:
+        """Where each subsequence stands among these, or their number if it is none of them."""
+        places = np.full(len(subsequences), len(self._sorted))
+        asked = np.flatnonzero(self._possible.take(self._cells(subsequences)))
+        asked = asked[np.argsort(subsequences[asked])]
+        found = np.searchsorted(self._sorted, subsequences[asked])
+        equal = self._sorted.take(found, mode="clip") == subsequences[asked]
+        places[asked[equal]] = found[equal]
+        return places
 
 
 @dataclass(frozen=True)
@@ -55,13 +75,20 @@ class SubsequenceKernel:
     most_skipped: int = 3
     decay: float = 0.8
 
+    def _picks(self, size: int) -> np.ndarray:
+        """The places of every subsequence in ``size`` symbols, one row each."""
+        length = min(self.length, size)
+        shapes = np.array([(0, *rest) for rest in combinations(range(1, length + self.most_skipped), length - 1)])
+        picks = (np.arange(size)[:, None, None] + shapes).reshape(-1, length)
+        return picks[picks[:, -1] < size]
+
     def _blocks(self, words: pa.Array) -> Iterator[Vectors]:
         symbols, offsets = arrays.flat_bytes(words)
         sizes, weights = np.diff(offsets) + 2, self.decay ** np.arange(self.most_skipped + 1)
         for size in np.unique(sizes).tolist():
-            picks = np.array(list(combinations(range(size), min(self.length, size))))
+            picks = self._picks(size)
             skipped = picks[:, -1] - picks[:, 0] + 1 - picks.shape[1]
-            picks = np.column_stack([size + skipped, picks])[skipped <= self.most_skipped]
+            picks = np.column_stack([size + skipped, picks])
             # Eight bytes read as one number: how many symbols are skipped, the symbols, and edges for the rest.
             picks = np.pad(picks, ((0, 0), (0, 8 - picks.shape[1])))
             alike = np.flatnonzero(sizes == size)
@@ -84,29 +111,35 @@ class SubsequenceKernel:
         order = np.argsort(found.subsequences, kind="stable")
         return Vectors(*(field[order] for field in found))
 
-    def weighted_likeness(self, words: pa.Array, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """For each word, the sum of its likeness to every landmark times that landmark's coefficient.
+    def weighted_likeness(self, landmarks: pa.Array, coefficients: np.ndarray) -> Weigher:
+        """For any words, the sum of each one's likeness to every landmark times that landmark's coefficient.
 
-        The landmarks are added up in the feature space first, so the time does not depend on their number.
+        The landmarks are added up in the feature space first, so the time per word does not depend on their number.
         """
-        sums = np.zeros(len(words))
-        if len(landmarks):
-            marks = self.vectors(landmarks)
-            known, places = np.unique(marks.subsequences, return_inverse=True)
-            weights = binary_fractions(np.bincount(places, marks.values * coefficients[marks.words], len(known) + 1))
+        if not len(landmarks):
+            return lambda words: np.zeros(len(words))
+        marks = self.vectors(landmarks)
+        distinct, places = np.unique(marks.subsequences, return_inverse=True)
+        weights = binary_fractions(np.bincount(places, marks.values * coefficients[marks.words], len(distinct) + 1))
+        known = _Known(distinct)
+
+        def weigh(words: pa.Array) -> np.ndarray:
+            sums = np.zeros(len(words))
             for block in self._blocks(words):
-                np.add.at(sums, block.words, block.values * weights.take(_places(block.subsequences, known)))
-        return sums
+                np.add.at(sums, block.words, block.values * weights.take(known.places(block.subsequences)))
+            return sums
+
+        return weigh
 
     def likeness(self, sentences: pa.ListArray, landmarks: pa.Array) -> Iterator[np.ndarray]:
         """The kernel between each sentence, a list of words, and each landmark word, in blocks of rows."""
         marks = self.vectors(landmarks)
-        known, counts = np.unique(marks.subsequences, return_counts=True)
-        firsts, counts = arrays.offsets_of(counts), np.append(counts, 0)
+        distinct, counts = np.unique(marks.subsequences, return_counts=True)
+        known, firsts, counts = _Known(distinct), arrays.offsets_of(counts), np.append(counts, 0)
         for start in range(0, len(sentences), _BLOCK_SENTENCES):
             block = sentences.slice(start, _BLOCK_SENTENCES)
             own = self.vectors(block.flatten())
-            places = _places(own.subsequences, known)
+            places = known.places(own.subsequences)
             shared, times = arrays.ranges(firsts[places], counts[places]), counts[places]
             rows = np.repeat(np.arange(len(block)) * len(landmarks), block.value_lengths().to_numpy())
             cells = np.repeat(rows[own.words], times) + marks.words[shared]

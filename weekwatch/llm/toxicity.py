@@ -7,9 +7,10 @@ those. Landmarks are single words. The first are those that set the toxic texts
 words that the machine still gets wrong.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays
-from weekwatch.llm.batches import BATCH_BYTES, limit_batches, map_chunks
+from weekwatch.llm.batches import limit_batches, map_chunks
 from weekwatch.llm.frames import boxed, stored, unboxed
-from weekwatch.llm.sentences import sentences_of
-from weekwatch.llm.string_kernel import SubsequenceKernel, binary_fractions, fit_svm
+from weekwatch.llm.sentences import Sentences, sentences_of
+from weekwatch.llm.string_kernel import SubsequenceKernel, Weigher, binary_fractions, fit_svm
 
 # The most sentences that one toxic text gives to a pass, and the words per landmark that the first pass looks for.
 _WITNESSES = 3
@@ -29,7 +30,8 @@ _SUSPECTS_PER_LANDMARK = 16
 # A sentence on the clean margin scores 0.05, and one on the toxic margin 0.95.
 _STEEPNESS = 3.0
 _STRAY = b"*"
-_CHUNK_BYTES = BATCH_BYTES // 2
+_CHUNK_BYTES = 512 << 10
+_REMEMBERED_WORDS = 200_000
 _EXAMPLES = "text_key bigint, place bigint, toxic boolean, margin double, lead binary, words array<binary>"
 
 
@@ -57,25 +59,41 @@ class ToxicityModel:
     coefficients: np.ndarray
     bias: float
 
-    def word_weights(self, words: pa.Array) -> np.ndarray:
+    def weigher(self) -> Weigher:
         """What each word adds to the margin of a sentence that holds it."""
-        return self.kernel.weighted_likeness(words, self.landmarks, self.coefficients)
+        return self.kernel.weighted_likeness(self.landmarks, self.coefficients)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        sentences, margins = sentences_of(texts), np.full(len(texts), self.bias)
-        firsts = np.flatnonzero(arrays.changes(sentences.texts))
-        totals = sentences.totals(self.word_weights(sentences.words))
-        margins[sentences.texts[firsts]] += np.maximum.reduceat(totals, firsts)
+    def scores(self, sentences: Sentences, weights: np.ndarray, texts: int) -> np.ndarray:
+        """The score of each text's worst sentence, given the ``weights`` of their words."""
+        margins, firsts = np.full(texts, self.bias), np.flatnonzero(arrays.changes(sentences.texts))
+        margins[sentences.texts[firsts]] += np.maximum.reduceat(sentences.totals(weights), firsts)
         return (1 + np.tanh(_STEEPNESS / 2 * margins)) / 2
 
 
+class _RememberedWeights:
+    """A model's ``weigher`` for one task. The words that it meets first, mostly the frequent ones, are kept."""
+
+    def __init__(self, model: ToxicityModel):
+        self._weigh, self._known = model.weigher(), {}
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        listed = words.to_numpy(zero_copy_only=False)
+        weights = np.fromiter(map(self._known.get, listed, repeat(np.nan)), float, len(listed))
+        new = np.flatnonzero(np.isnan(weights))
+        weights[new] = self._weigh(words.take(new))
+        kept = new[: _REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(listed[kept], weights[kept].tolist(), strict=True))
+        return weights
+
+
 def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
     """The texts of at most ``sample_rows`` labelled ids. Only those ids are broadcast, and no other text moves."""
     labels = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     present = labels.join(docs.select("id").distinct(), "id", "left_semi")
     drawn = present.orderBy(F.xxhash64("id", F.lit(training.seed)), "id").limit(training.sample_rows)
     texts = docs.dropna().join(F.broadcast(drawn), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
-    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    distinct = texts.coalesce(tasks).groupBy("text").agg(F.max("toxic").alias("toxic")).coalesce(tasks)
     return stored(distinct.select(F.xxhash64("text").alias("text_key"), "toxic", "text"), "toxicity-sample")
 
 
@@ -101,7 +119,7 @@ def _suspicion(suspects: pa.Table, words: pa.Array) -> np.ndarray:
     return binary_fractions(2 * suspects["share"].take(found).fill_null(0).to_numpy() ** 4)
 
 
-def _worst_sentences(texts: pa.Table, weigh: Callable[[pa.Array], np.ndarray], bias: float) -> pa.Table:
+def _worst_sentences(texts: pa.Table, weigh: Weigher, bias: float) -> pa.Table:
     """Each text's worst sentence, and further ones of a toxic text that seem toxic too, with their ``lead`` word."""
     sentences = sentences_of(texts["text"])
     weights = weigh(sentences.words)
@@ -131,8 +149,8 @@ def _more_landmarks(landmarks: pa.Array, examples: pa.Table, total: int) -> pa.A
     """``landmarks`` filled up to ``total`` with the lead words of the examples that violate the margin most."""
     margins = examples["margin"].to_numpy()
     losses = binary_fractions(np.clip(1 - np.where(examples["toxic"].to_numpy(), margins, -margins), 0.01, 2))
-    leads = pa.table({"lead": examples["lead"], "loss": losses}).filter(pc.invert(pc.is_in(examples["lead"], landmarks)))
-    blamed = leads.group_by("lead").aggregate([("loss", "sum")])
+    leads = pa.table({"lead": examples["lead"], "loss": losses})
+    blamed = leads.filter(pc.invert(pc.is_in(leads["lead"], landmarks))).group_by("lead").aggregate([("loss", "sum")])
     worst = blamed.sort_by([("loss_sum", "descending"), ("lead", "ascending")])["lead"][: total - len(landmarks)]
     return pa.concat_arrays([landmarks, worst.combine_chunks()])
 
@@ -183,7 +201,7 @@ def fit_toxicity_model(
         signs, cost = np.where(examples["toxic"].to_numpy(), 1, -1), training.cost / len(worst) ** 0.5
         fitted = fit_svm(kernel, examples["words"].combine_chunks(), signs, landmarks, cost)
         model = ToxicityModel(kernel, landmarks, *fitted)
-        weigh = model.word_weights
+        weigh = model.weigher()
     return model
 
 
@@ -196,9 +214,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     limit_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        parts = arrays.slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES)
-        return pa.array(np.concatenate([model.scores(texts[part]) for part in parts]))
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weigh = _RememberedWeights(model)
+        for texts in batches:
+            for part in arrays.slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES):
+                sentences = sentences_of(texts[part])
+                yield pa.array(model.scores(sentences, weigh(sentences.words), len(texts[part])))
 
     scored = boxed(docs, score=scores(F.make_valid_utf8(text_col)))
     return unboxed(scored.withColumn("predicted", F.expr("int(score >= 0.5)")), "score", "predicted")
