@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import source_constant
+from weekwatch.models.leaf_masks import LeafMasks, Leaves
 from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, numbered_groups, uniform_hash
 from weekwatch.operators.splitting import SplitSizes
 
@@ -78,22 +79,18 @@ def grow_trees(samples: np.ndarray, random: np.random.Generator) -> Forest:
     return Forest(*(values.reshape(trees, nodes) for values in (sizes, features, cuts)))
 
 
-def mean_path_lengths(forest: Forest, rows: np.ndarray) -> np.ndarray:
-    """Per row, the mean over trees of its leaf's depth plus the depth still expected below that leaf."""
-    nodes = np.arange(forest.sizes.shape[1])
-    depths = np.log2(nodes + 1).astype(int)
-    is_leaf = forest.features == _LEAF
-    # A leaf is its own left child and lets nothing go right, so all rows take the same number of steps.
-    left, cuts = np.where(is_leaf, nodes, 2 * nodes + 1), np.where(is_leaf, np.inf, forest.cuts)
-    features, lengths = np.where(is_leaf, 0, forest.features).astype(np.intp), depths + expected_depth(forest.sizes)
-
-    values, starts, total = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows))
-    for tree in range(len(left)):
-        at = np.zeros(len(rows), np.intp)
-        for _ in range(depths[-1]):
-            at = left[tree][at] + (values[starts + features[tree][at]] > cuts[tree][at])
-        total += lengths[tree][at]
-    return total / len(left)
+def leaves_of(forest: Forest, width: int) -> Leaves:
+    """The leaves as boxes over ``width`` features, each valued at its depth plus the depth still expected below it."""
+    trees, nodes = np.nonzero((forest.sizes > 0) & (forest.features == _LEAF))
+    lengths = np.log2(nodes + 1).astype(int) + expected_depth(forest.sizes[trees, nodes])
+    lows, highs = np.full((len(nodes), width), -np.inf), np.full((len(nodes), width), np.inf)
+    while len(rising := np.flatnonzero(nodes)):
+        parents, is_right = np.divmod(nodes[rising] - 1, 2)
+        sides, cuts = (rising, forest.features[trees[rising], parents]), forest.cuts[trees[rising], parents]
+        lows[sides] = np.maximum(lows[sides], np.where(is_right, cuts, -np.inf))
+        highs[sides] = np.minimum(highs[sides], np.where(is_right, np.inf, cuts))
+        nodes[rising] = parents
+    return Leaves(trees, lows, highs, lengths)
 
 
 def grow_forests(
@@ -140,9 +137,13 @@ def with_isolation(vectors: DataFrame, forests: Mapping[str, Forest], only: Colu
 
     Both are null for the rows that do not meet the condition ``only``.
     """
+    # The masks are larger than the trees, so each task makes those of the sources that it meets.
+    masks: dict[str, LeafMasks] = {}
 
     def mean_paths(source: str, rows: np.ndarray) -> pa.Array:
-        return pa.array(mean_path_lengths(forests[source], rows))
+        if source not in masks:
+            masks[source] = LeafMasks(leaves_of(forests[source], rows.shape[1]))
+        return pa.array(masks[source].totals(rows) / len(forests[source].sizes))
 
     mean_path = apply_per_source(mean_paths, "double", only)
     typical = {source: float(expected_depth(forest.sizes[0, 0])) or 1.0 for source, forest in forests.items()}
