@@ -14,6 +14,8 @@ from weekwatch.catalog import FEATURES, SOURCES
 from weekwatch.models import autoencoder, forest, network, peers
 from weekwatch.models.autoencoder import AutoencoderSettings
 from weekwatch.models.detector import ModelStore, score_profiles
+from weekwatch.models.leaf_masks import LeafMasks
+from weekwatch.models.vectors import as_matrix
 from weekwatch.operators.scoring import calibrate, flag_scores
 from weekwatch.operators.splitting import SplitSizes
 from weekwatch.plans import diagnostics, training
@@ -118,7 +120,7 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(features, vecto
 
 
 def test_several_shards_train_as_well_as_one(spark):
-    rows, held_out = 3 * AutoencoderSettings().shard_rows - 100_000, 10_000
+    rows, held_out = 293_216, 10_000
     table = spark.range(0, rows + held_out, numPartitions=4).selectExpr("id", "randn(1) AS a", "exp(randn(2) / 2) AS b")
     table = table.selectExpr(
         "'mail' AS source",
@@ -127,13 +129,28 @@ def test_several_shards_train_as_well_as_one(spark):
         "array(a, b - 1, (a * b + randn(3) / 4) / 2) AS z",
     )
 
-    def median_loss(**settings) -> float:
-        candidates = [AutoencoderSettings(seed=seed, bottleneck=2, **settings) for seed in (1, 2, 3)]
-        trained = autoencoder.train_autoencoders(table, {"mail": SplitSizes(rows, held_out, 0)}, candidates)
-        assert all(one.states[-1][-1] >= 15 * rows / 256 for one in trained)
-        return np.median([min(one.val_losses) for one in trained])
+    parts = (table.where(f"split = '{split}'").toArrow()["z"] for split in ("train", "validation"))
+    train, validation = map(as_matrix, parts)
 
-    assert median_loss() < 2 * median_loss(shard_rows=rows)
+    def sequential_loss(settings: AutoencoderSettings) -> float:
+        draw, widths, losses = np.random.default_rng(settings.seed), settings.widths(3), []
+        state = network.initial_state(widths, draw)
+        for _ in range(settings.epochs):
+            batches = np.split(draw.permutation(train), range(256, rows, 256))
+            state, _ = network.adam_steps(state, widths, batches, settings.learning_rate)
+            losses.append(network.total_error(state, widths, validation) / held_out)
+        return min(losses)
+
+    candidates = [AutoencoderSettings(seed=seed, bottleneck=2) for seed in (1, 2, 3)]
+    assert autoencoder.Schedule.of(rows, candidates[0].shard_rows) == (9, 3)
+    trained = autoencoder.train_autoencoders(table, {"mail": SplitSizes(rows, held_out, 0)}, candidates)
+    assert np.median([min(one.val_losses) for one in trained]) < 2 * np.median(list(map(sequential_loss, candidates)))
+
+
+def test_every_turn_has_several_shards_of_bounded_size():
+    for rows in (8, 10_000, 131_073, 10**6, 10**10):
+        shards, turns = autoencoder.Schedule.of(rows, 32_768)
+        assert shards % turns == 0 and shards // turns >= 2 and rows / shards <= 32_768
 
 
 def test_more_shards_never_mean_fewer_successive_turns():
@@ -233,6 +250,21 @@ def test_nodes_cut_their_own_rows_until_they_are_equal_or_deep():
         check(tree, 0, rows, 0)
 
 
+@pytest.mark.parametrize("sample_size", [1, 2, 256, 2_000])
+def test_leaf_masks_give_the_very_sums_of_walking_the_trees(sample_size):
+    draw = np.random.default_rng(sample_size)
+    grown = forest.grow_trees(draw.integers(0, [50, 1, 3, 900], (70, sample_size, 4)).astype(float), draw)
+    on_cuts = draw.choice(np.append(grown.cuts[grown.features >= 0], [np.inf, -np.inf, np.nan]), (1_500, 4))
+    rows, walked = np.vstack([draw.uniform(-5, [60, 2, 4, 999], (1_500, 4)), on_cuts, np.full((1, 4), -np.inf)]), 0
+    for sizes, features, cuts in zip(*grown, strict=True):
+        at, depths = np.zeros(len(rows), int), np.zeros(len(rows), int)
+        while (moving := features[at] >= 0).any():
+            at = np.where(moving, 2 * at + 1 + (rows[np.arange(len(rows)), features[at]] > cuts[at]), at)
+            depths += moving
+        walked += depths + forest.expected_depth(sizes[at])
+    assert LeafMasks(forest.leaves_of(grown, 4)).totals(rows).tolist() == walked.tolist()
+
+
 def test_forest_scores_follow_from_the_published_trees(features, vectors):
     def typical_depth(size: int) -> float:
         return size - 1 if size <= 2 else 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size

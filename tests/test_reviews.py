@@ -9,9 +9,10 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, rows_of, run_definition, table_of
 from weekwatch.catalog import FEATURES, SOURCES
-from weekwatch.plans import drill, routine
+from weekwatch.plans import drill, routine, sweep
 from weekwatch.plans.features import features_of_logs
 from weekwatch.plans.history import DecisionHistory
+from weekwatch.plans.training import fit_models
 from weekwatch.queries import jobs
 from weekwatch.sources.tables import read_logs
 
@@ -37,6 +38,20 @@ def test_the_sweep_scores_every_user_week_in_its_own_fold(spark, awkward_dir, tm
             assert own[f"{source}_iso"].min() == 0 and own[f"{source}_iso"].max() < 1
 
 
+def test_the_sweep_flags_few_rows_and_trains_no_fold_on_its_own(spark, large_dir, tmp_path, monkeypatch):
+    def noting(folds, settings):
+        given.append(folds.vectors)
+        return fit_models(folds, settings)
+
+    given = []
+    monkeypatch.setattr("weekwatch.plans.sweep.fit_models", noting)
+    swept = sweep.sweep_all_user_weeks(read_logs(spark, large_dir, ["mail"]), str(tmp_path))
+    assert 0.03 < swept.selectExpr("avg(mail_ae_flag)").first()[0] <= 0.07
+    own_folds = swept.selectExpr("'mail/' || mail_fold AS source", "entity_key")
+    roles = given[0].join(own_folds, ["source", "entity_key"]).groupBy("split").count()
+    assert rows_of(roles) == [("test", swept.count())]
+
+
 def test_late_rows_raise_and_withdraw_an_alert_across_a_stop(spark, tmp_path, monkeypatch):
     def attempts(user: str, day: str, *statuses: str) -> list[tuple]:
         return [(user, at(f"{day} 12:00"), status) for status in statuses]

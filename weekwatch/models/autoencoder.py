@@ -1,13 +1,13 @@
-"""Autoencoders trained by a relay over shards of bounded size.
+"""Autoencoders trained on several shards at once, by one method at every size.
 
-The rows of each source are dealt into shards by key hash and packed once. An epoch visits the shards
-in *turns*, in a new order each time, and every turn goes on with mini-batch Adam from where the one
-before stopped. Up to twenty shards each has a turn of its own, which is plain sequential training.
-Beyond that the turns grow with the logarithm of the data, and the shards of a turn run side by side and
-are averaged by their rows (local SGD; Stich, 2019). So more rows always buy more successive steps.
+The rows of each source are dealt into at least two shards of bounded size, by key hash, and packed once. An epoch
+visits the shards in *turns*, in a new order each time. The shards of a turn run mini-batch Adam side by side from
+the same state, and are averaged by their rows (local SGD; Stich, 2019). That alone would divide the progress by
+their number, so each turn starts ahead, by a share of the last turn's move (block momentum; Chen and Huo, 2016).
+The turns grow with the data, in the end with its logarithm, so more rows always buy more successive steps.
 
-All sources and all settings under comparison share the same passes. The shards depend on the data alone
-and are summed in a fixed order, so the weights depend neither on the cluster nor on the order of the input.
+All sources share the same passes, and settings under comparison run side by side. The shards depend on the data
+alone and are summed in a fixed order, so the weights depend neither on the cluster nor on the order of the input.
 """
 
 import math
@@ -27,15 +27,19 @@ from weekwatch.functions.literals import source_constant
 from weekwatch.models import network
 from weekwatch.models.vectors import apply_per_source, as_lists, as_matrix, numbered_groups
 from weekwatch.operators.splitting import SplitSizes
-from weekwatch.session import small_table
+from weekwatch.session import concurrently, small_table
 from weekwatch.storage.files import store
 from weekwatch.storage.workspace import fresh_folder
 
 FAN_IN = 64
 TURNS_PER_DOUBLING = 4
+FEWEST_SHARDS = 2
+# A further turn is added for this many shards, until the turns reach their logarithmic bound.
+TEAM_SHARDS = 4
+BLOCK_MOMENTUM = 0.65
 
 _SHARDS = "source string, shard bigint, train binary, validation binary, turn bigint"
-_SUMS = "run bigint, epoch bigint, shard bigint, sums binary"
+_SUMS = "run bigint, shard bigint, sums binary"
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class AutoencoderSettings:
     batch_size: int = 256
     seed: int = 42
     keep_best: bool = True
-    shard_rows: int = 131_072
+    shard_rows: int = 32_768
 
     def widths(self, features: int) -> tuple[int, ...]:
         hidden = self.hidden or max(16, 2 * features)
@@ -66,9 +70,22 @@ class Autoencoder(NamedTuple):
     parameters: np.ndarray
 
 
-def turn_count(shards: int) -> int:
-    """In how many successive turns an epoch visits that many shards."""
-    return min(shards, TURNS_PER_DOUBLING * shards.bit_length())
+def turn_count(teams: int) -> int:
+    """In how many successive turns an epoch visits that many teams of ``TEAM_SHARDS`` shards."""
+    return min(teams, TURNS_PER_DOUBLING * teams.bit_length())
+
+
+class Schedule(NamedTuple):
+    """A source's ``shards``, of which equally many run side by side in each of an epoch's ``turns``."""
+
+    shards: int
+    turns: int
+
+    @classmethod
+    def of(cls, rows: int, shard_rows: int) -> "Schedule":
+        needed = max(math.ceil(rows / shard_rows), FEWEST_SHARDS)
+        turns = turn_count(math.ceil(needed / TEAM_SHARDS))
+        return cls(turns * math.ceil(needed / turns), turns)
 
 
 class _Assignment(NamedTuple):
@@ -79,7 +96,7 @@ class _Assignment(NamedTuple):
     settings: AutoencoderSettings
     widths: tuple[int, ...]
     turns: list[int]
-    epochs: range
+    epoch: int
     state_before_epoch: np.ndarray
     state: np.ndarray
 
@@ -96,6 +113,7 @@ class Training:
         self.val_losses: list[float] = []
         self._sizes, self._turns = sizes, turns
         self._state, self._turns_taken, self._errors = self.states[0], 0, np.zeros(2)
+        self._ahead = self._state
 
     @property
     def finished(self) -> bool:
@@ -111,19 +129,21 @@ class Training:
         return Autoencoder(self.widths, state[: network.parameter_count(self.widths)])
 
     def next_assignment(self, run: int) -> _Assignment:
-        """The next turn. A lone shard runs all epochs at once, and after the last epoch all shards validate."""
-        epoch, last = len(self.train_losses), self.settings.epochs
+        """The next turn. After the last epoch all shards validate at once."""
+        epoch = len(self.train_losses)
         order = np.random.default_rng([self.settings.seed, epoch]).permutation(self._turns).tolist()
-        turns = order if epoch == last else [order[self._turns_taken]]
-        epochs = range(epoch, (last if self._turns == 1 else epoch) + 1)
-        return _Assignment(run, self.source, self.settings, self.widths, turns, epochs, self.states[-1], self._state)
+        turns = order if epoch == self.settings.epochs else [order[self._turns_taken]]
+        return _Assignment(run, self.source, self.settings, self.widths, turns, epoch, self.states[-1], self._ahead)
 
-    def record(self, epoch: int, sums: np.ndarray) -> None:
+    def record(self, sums: np.ndarray) -> None:
         """Take in a turn's sums over its shards: validation error, train error, rows and row-weighted state."""
+        epoch = len(self.train_losses)
         trains = epoch < self.settings.epochs
         self._errors, self._turns_taken = self._errors + sums[:2], self._turns_taken + 1
         if trains and sums[2]:
-            self._state = sums[3:] / sums[2]
+            before, self._state, weights = self._state, sums[3:] / sums[2], network.parameter_count(self.widths)
+            self._ahead = self._state.copy()
+            self._ahead[:weights] += BLOCK_MOMENTUM * (self._state - before)[:weights]
         if trains and self._turns_taken < self._turns:
             return
         if epoch > 0:
@@ -142,8 +162,9 @@ def _pack_shard(rows: pa.Table) -> pa.Table:
     return pa.table({"source": rows["source"][:1], "shard": rows["shard"][:1], **blocks, "turn": rows["turn"][:1]})
 
 
-def _packed_shards(vectors: DataFrame, shard_counts: Mapping[str, int]) -> DataFrame:
-    turn_counts = {source: turn_count(shards) for source, shards in shard_counts.items()}
+def _packed_shards(vectors: DataFrame, schedules: Mapping[str, Schedule]) -> DataFrame:
+    shard_counts = {source: schedule.shards for source, schedule in schedules.items()}
+    turn_counts = {source: schedule.turns for source, schedule in schedules.items()}
     rows = (
         vectors.where("split != 'test'")
         .select("source", "entity_key", "split", "z")
@@ -158,20 +179,19 @@ def _shuffled_batches(train: np.ndarray, size: int, seed: Sequence[int]) -> Iter
     return (rows[start : start + size] for start in range(0, len(train), size))
 
 
-def _train_shard(shard: dict, job: _Assignment) -> Iterator[dict]:
-    """Per epoch: the validation error of the epoch before, the train error, the rows, and the state times the rows.
+def _train_shard(shard: dict, job: _Assignment) -> dict:
+    """The validation error of the epoch before, the train error, the rows, and the state times the rows.
 
     Validating the previous epoch here saves a pass; the epoch after the last does nothing else.
     """
     train, validation = (np.frombuffer(shard[part]).reshape(-1, job.widths[0]) for part in ("train", "validation"))
-    validated, state, settings = job.state_before_epoch, job.state, job.settings
-    for epoch in job.epochs:
-        val_error, train_error = network.total_error(validated, job.widths, validation), 0.0
-        if epoch < settings.epochs:
-            batches = _shuffled_batches(train, settings.batch_size, [settings.seed, shard["shard"], epoch])
-            state, train_error = network.adam_steps(state, job.widths, batches, settings.learning_rate)
-        validated, sums = state, np.concatenate([[val_error, train_error, len(train)], state * len(train)])
-        yield {"run": job.run, "epoch": epoch, "shard": shard["shard"], "sums": sums.tobytes()}
+    state, train_error, settings = job.state, 0.0, job.settings
+    if job.epoch < settings.epochs:
+        batches = _shuffled_batches(train, settings.batch_size, [settings.seed, shard["shard"], job.epoch])
+        state, train_error = network.adam_steps(state, job.widths, batches, settings.learning_rate)
+    val_error = network.total_error(job.state_before_epoch, job.widths, validation)
+    sums = np.concatenate([[val_error, train_error, len(train)], state * len(train)])
+    return {"run": job.run, "shard": shard["shard"], "sums": sums.tobytes()}
 
 
 def _train_shards(batches: Iterable[pa.RecordBatch], jobs: Sequence[_Assignment]) -> Iterator[pa.RecordBatch]:
@@ -179,26 +199,33 @@ def _train_shards(batches: Iterable[pa.RecordBatch], jobs: Sequence[_Assignment]
         for shard in batch.to_pylist():
             for job in jobs:
                 if job.source == shard["source"] and shard["turn"] in job.turns:
-                    yield pa.RecordBatch.from_pylist(list(_train_shard(shard, job)))
+                    yield pa.RecordBatch.from_pylist([_train_shard(shard, job)])
 
 
 def _add_up(results: pa.Table) -> pa.Table:
     sums = sum(map(np.frombuffer, results.sort_by("shard")["sums"].to_pylist()))
-    first = results.slice(0, 1)
-    return pa.table({"run": first["run"], "epoch": first["epoch"], "shard": first["group"], "sums": [sums.tobytes()]})
+    return pa.table({"run": results["run"][:1], "shard": results["group"][:1], "sums": [sums.tobytes()]})
 
 
-def _sum_over_shards(results: DataFrame, shards: int) -> dict[tuple[int, int], np.ndarray]:
+def _sum_over_shards(results: DataFrame, shards: int) -> dict[int, np.ndarray]:
     """Add up the shards' results in a tree, so that no step sees more than ``FAN_IN`` per network."""
     while shards > FAN_IN:
-        grouped = results.withColumn("group", F.expr(f"shard div {FAN_IN}")).groupBy("run", "epoch", "group")
+        grouped = results.withColumn("group", F.expr(f"shard div {FAN_IN}")).groupBy("run", "group")
         results, shards = grouped.applyInArrow(_add_up, _SUMS), math.ceil(shards / FAN_IN)
     totals = {}
-    for run, epoch, _, sums in sorted(results.collect()):
-        totals[run, epoch] = totals.get((run, epoch), 0) + np.frombuffer(sums)
+    for run, _, sums in sorted(results.collect()):
+        totals[run] = totals.get(run, 0) + np.frombuffer(sums)
     return totals
 
 
+def _take_turns(trainings: Sequence[Training], shards: DataFrame, most_shards: int) -> None:
+    while jobs := [training.next_assignment(run) for run, training in enumerate(trainings) if not training.finished]:
+        turns = ", ".join(map(str, sorted({turn for job in jobs for turn in job.turns})))
+        results = shards.where(f"turn IN ({turns})").mapInArrow(partial(_train_shards, jobs=jobs), _SUMS)
+        for run, sums in _sum_over_shards(results, most_shards).items():
+            trainings[run].record(sums)
+
+
 def train_autoencoders(
     vectors: DataFrame,
     sizes: Mapping[str, SplitSizes],
@@ -206,22 +233,11 @@ def train_autoencoders(
 ) -> list[Training]:
     """Train one network per source and candidate on ``vectors`` (source, entity_key, split, z)."""
     shard_rows = min(settings.shard_rows for settings in candidates)
-    shard_counts = {source: math.ceil(size.train / shard_rows) for source, size in sizes.items()}
-    most_shards = max(shard_counts.values())
-    shards = _packed_shards(vectors, shard_counts)
-    if most_shards > 1:
-        shards = store(shards, fresh_folder(vectors.sparkSession, "shards"), partition_by=["turn"])
-
-    trainings = [
-        Training(source, settings, sizes[source], turn_count(shard_counts[source]))
-        for source in sizes
-        for settings in candidates
-    ]
-    while jobs := [training.next_assignment(run) for run, training in enumerate(trainings) if not training.finished]:
-        due = shards.where(F.col("turn").isin(sorted({turn for job in jobs for turn in job.turns})))
-        results = due.mapInArrow(partial(_train_shards, jobs=jobs), _SUMS)
-        for (run, epoch), sums in _sum_over_shards(results, most_shards).items():
-            trainings[run].record(epoch, sums)
+    spark, schedules = vectors.sparkSession, {name: Schedule.of(size.train, shard_rows) for name, size in sizes.items()}
+    shards = store(_packed_shards(vectors, schedules), fresh_folder(spark, "shards"), partition_by=["turn"])
+    trainings = [Training(name, own, sizes[name], schedules[name].turns) for name in sizes for own in candidates]
+    take_turns = partial(_take_turns, shards=shards, most_shards=max(schedules.values()).shards)
+    concurrently(spark, *(partial(take_turns, trainings[n :: len(candidates)]) for n in range(len(candidates))))
     return trainings
 
 
