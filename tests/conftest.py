@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_table
+from weekwatch.session import session_builder
 from weekwatch.sources.tables import SCHEMAS
 
 
@@ -12,7 +12,9 @@ from weekwatch.sources.tables import SCHEMAS
 def spark(tmp_path_factory):
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -3,7 +3,8 @@
 Rates, means and distinct counts cannot be added up. So the table holds the totals that they are
 made from and, in rows with a ``tally`` and a ``name``, the hosts that each user-week has already
 counted. A delivery adds its sums and its first sightings to the user-weeks that it touches, in one
-upsert. Earlier logs are never read again, and neither are the files of other weeks.
+upsert. Earlier logs are never read again, and neither are the files of other weeks. The table is bucketed
+by its key, so only the delivery is shuffled, never what is stored.
 """
 
 from collections.abc import Iterator, Mapping
@@ -23,10 +24,10 @@ from weekwatch.operators.tallies import (
     summed,
     tally_columns,
 )
-from weekwatch.session import for_each, union_all
-from weekwatch.storage.files import child
+from weekwatch.session import for_each, session_of, union_all
+from weekwatch.storage.files import child, store
 from weekwatch.storage.tables import KeyedTable
-from weekwatch.storage.workspace import materialize
+from weekwatch.storage.workspace import fresh_folder, materialize
 
 _KEYS = [*USER_WEEK, "tally", "name"]
 _KEY_SCHEMA = "user_name string, week_start date, tally string, name string"
@@ -40,7 +41,7 @@ class ProfileStore:
         schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in self._tallies)])
         self._spark = spark
         self._words = words
-        self._table = KeyedTable(spark, child(folder, "profiles"), schema, _KEYS, week="week_start")
+        self._table = KeyedTable(spark, child(folder, "profiles"), schema, _KEYS, week="week_start", bucketed=True)
 
     def applied_deliveries(self) -> list[str]:
         """The names of the deliveries that count, in the order in which they were applied."""
@@ -58,16 +59,22 @@ class ProfileStore:
         tallies = union_all(tallies.values())
         amounts, names = tally_columns(tallies)
         added = materialize(summed(tallies, [*USER_WEEK, *names], amounts), "delivery")
-        known = self._table.read(self._table.weeks_of(added))
-        sightings = name_sightings(added, USER_WEEK, names).distinct() if names else known.select(_KEYS).limit(0)
-        first_sightings = sightings.join(known, _KEYS, "left_anti")
-        parts = [
-            known.where("tally IS NULL"),
-            added.drop(*names).withColumn("delivered", F.lit(1)),
-            counted_sightings(first_sightings, USER_WEEK, names),
-        ]
-        changed = summed(union_all(parts), USER_WEEK, [*self._tallies, "delivered"]).where("delivered > 0")
-        return self._table.upsert(union_all([changed, first_sightings]), delivery)
+        with self._table.in_buckets(self._table.weeks_of(added)) as known:
+            sightings = name_sightings(added, USER_WEEK, names).distinct() if names else known.select(_KEYS).limit(0)
+            first_sightings = materialize(sightings.join(known, _KEYS, "left_anti"), "first-sightings")
+            steps = [added.drop(*names), counted_sightings(first_sightings, USER_WEEK, names)]
+            growth = summed(union_all(steps), USER_WEEK, [*amounts, *names]).selectExpr("*", "'' tally", "'' name")
+            totals = self._grown(materialize(growth, "growth"), known)
+            return self._table.upsert(union_all([totals, first_sightings]), delivery)
+
+    def _grown(self, growth: DataFrame, known: DataFrame) -> DataFrame:
+        """The totals of the user-weeks in ``growth``. One stays null until some delivery has a value for it."""
+        old = known.select(*_KEYS, F.struct(*self._tallies).alias("old"))
+        totals = (
+            f"coalesce({name} + old.{name}, {name}, old.{name}) AS {name}" if name in growth.columns else f"old.{name}"
+            for name in self._tallies
+        )
+        return growth.join(old, _KEYS, "left").selectExpr(*_KEYS, *totals)
 
     def read(self) -> DataFrame:
         """The combined profile of all deliveries so far."""
@@ -79,17 +86,23 @@ class ProfileStore:
 
 
 def _combined(stored: DataFrame) -> DataFrame:
-    combined = combined_from_totals(stored.where("tally IS NULL"))
+    combined = combined_from_totals(stored.where("tally = ''"))
     return combined.select(*USER_WEEK, entity_key().alias("entity_key"), *ALL_FEATURES)
 
 
 def deliveries(logs: Mapping[str, DataFrame], period: str) -> Iterator[tuple[date, dict[str, DataFrame]]]:
-    """Collected logs cut by the calendar 'week' or 'month' of ``received_at``, in order, each with its first day."""
-    days = union_all(rows.selectExpr(f"trunc(date(received_at), '{period}') AS day") for rows in logs.values())
-    for (first_day,) in sorted(days.distinct().collect()):
-        start = f"TIMESTAMP_NTZ '{first_day}'"
-        received = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 {period}"
-        yield first_day, {name: rows.where(received) for name, rows in logs.items()}
+    """Collected logs cut by the calendar 'week' or 'month' of ``received_at``, in order, each with its first day.
+
+    Each log is scanned once and stored by delivery, so a delivery reads no other's files.
+    """
+    spark, first_day = session_of(logs), F.expr(f"trunc(date(received_at), '{period}')")
+
+    def by_delivery(name: str) -> DataFrame:
+        return store(logs[name].withColumn("delivery", first_day), fresh_folder(spark, "deliveries"), ["delivery"])
+
+    stored = for_each(spark, logs, by_delivery)
+    for (day,) in sorted(union_all(rows.select("delivery") for rows in stored.values()).distinct().collect()):
+        yield day, {name: rows.where(F.col("delivery") == day).drop("delivery") for name, rows in stored.items()}
 
 
 def monthly_deliveries(logs: Mapping[str, DataFrame]) -> Iterator[tuple[str, dict[str, DataFrame]]]:

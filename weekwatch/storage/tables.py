@@ -8,7 +8,8 @@ is not written again. Nothing is overwritten or removed. A table has one writer
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from weekwatch.session import small_table, union_all
 from weekwatch.storage import files
+from weekwatch.storage.buckets import BucketedFolder
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT_PREFIX = "_snapshot"
@@ -30,15 +32,27 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table in which every label is stored exactly once."""
+    """An append-only table in which every label is stored exactly once. Its files may be buckets of ``bucket_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
         self._by_label: dict[str, Batch] = {}
+        self.buckets = None
+        if bucket_by:
+            fields, folders = StructType.fromDDL(f"{schema}, batch string"), ["batch", *partition_by]
+            ordered = StructType([fields[name] for name in sorted(fields.names, key=lambda name: name in partition_by)])
+            self.buckets = BucketedFolder(spark, self.path, ordered.toDDL(), folders, bucket_by)
 
     def _refreshed(self) -> dict[str, Batch]:
         """The committed batches by label, oldest first. Only those added since the last call are looked up."""
@@ -71,8 +85,12 @@ class BatchTable:
             raise ValueError(f"A batch label may hold letters, digits and '_.-' only: {label!r}")
         if label in self._refreshed():
             return False
-        folder = files.child(self.path, f"batch={self._next_number():09d}-{uuid.uuid4().hex[:12]}-{label}")
-        rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(folder)
+        batch = f"{self._next_number():09d}-{uuid.uuid4().hex[:12]}-{label}"
+        rows, folder = rows.select(*self.columns), files.child(self.path, f"batch={batch}")
+        if self.buckets:
+            self.buckets.append(rows.withColumn("batch", F.lit(batch)))
+        else:
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
         files.touch(self.spark, files.child(folder, _MARKER))
         return True
 
@@ -111,9 +129,17 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], week: str, compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        week: str,
+        compact_every: int = 50,
+        bucketed: bool = False,
     ):
-        self._changes = BatchTable(spark, path, f"{schema}, withdrawn boolean, week string", partition_by=["week"])
+        schema = f"{schema}, withdrawn boolean, week string"
+        self._changes = BatchTable(spark, path, schema, ["week"], bucket_by=keys if bucketed else ())
         self.columns = self._changes.columns[:-2]
         self.keys = list(keys)
         self.compact_every = compact_every
@@ -156,6 +182,14 @@ class KeyedTable:
         """Each key's current row, in all weeks or in the given ones."""
         return self._latest(weeks).where("NOT withdrawn").select(*self.columns)
 
+    @contextmanager
+    def in_buckets(self, weeks: Collection[str]) -> Iterator[DataFrame]:
+        """``read`` for a ``bucketed`` table. Inside the ``with`` block, a join on all keys does not shuffle it."""
+        live = self._live_parts()
+        folders = (part.path.split("/")[-2:] for week in weeks for part in live.get(week, ()))
+        with self._changes.buckets.opened([dict(name.split("=") for name in names) for names in folders]) as rows:
+            yield self._newest(rows).where("NOT withdrawn").select(*self.columns)
+
     def upserted(self, label: str) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
         return self._changes.read([label]).where("NOT withdrawn").select(*self.columns)
@@ -172,8 +206,9 @@ class KeyedTable:
     def _latest(self, weeks: Collection[str] | None) -> DataFrame:
         wanted = [parts for week, parts in self._live_parts().items() if weeks is None or week in weeks]
         rows = self._changes.scan([part for parts in wanted for part in parts])
-        if all(len(parts) == 1 for parts in wanted):
-            return rows
+        return rows if all(len(parts) == 1 for parts in wanted) else self._newest(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
 
