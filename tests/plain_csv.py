@@ -38,8 +38,9 @@ def plain_records(text: str) -> list[tuple[list[str], bool]]:
 def plain_table(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     """A file's headers, and its well-formed records filled up with nulls."""
     (headers, _), *records = plain_records(content.decode("utf-8-sig")) or [([], False)]
-    kept = (values + [""] * len(headers) for values, broken in records if 0 < len(values) <= len(headers) and not broken)
-    return headers, [[None if text in NULL_TOKENS else text for text in values[: len(headers)]] for values in kept]
+    width = len(headers)
+    kept = (values + [""] * width for values, broken in records if 0 < len(values) <= width and not broken)
+    return headers, [[None if text in NULL_TOKENS else text for text in values[:width]] for values in kept]
 
 
 def _typed(text: str, column_type: str):

@@ -57,7 +57,8 @@ def plan_of(rows) -> str:
 def mixed_dir(spark, tmp_path_factory) -> str:
     folder, draw = tmp_path_factory.mktemp("typed"), random.Random(1)
     loose = [*(random_file(draw) for _ in range(80)), *[("Any.CSV", TYPED)] * 2, ("a.txt", TYPED), ("empty.csv", "")]
-    bundles = [zipped({"x.csv": TYPED, "h.csv": "a,,a", "latin.csv": b"a\n\xe9", "in.zip": zipped({"y.csv": "a"})}), b""]
+    members = {"x.csv": TYPED, "h.csv": "a,,a", "latin.csv": b"a\n\xe9", "in.zip": zipped({"y.csv": "a"})}
+    bundles = [zipped(members), b""]
     write_table(folder, "csv_uploads", [(number, *file, RECEIVED) for number, file in enumerate(loose)])
     write_table(folder, "zip_uploads", [(number, "b.csv", payload, RECEIVED) for number, payload in enumerate(bundles)])
     return str(folder)

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ from weekwatch.catalog import SOURCE_LOGS, SOURCES
 from weekwatch.operators.splitting import Shuffle, TooFewRowsError
 from weekwatch.plans import detection, routine
 from weekwatch.plans.detection import DECISIONS_EXPORT, MAPPING_EXPORT
+from weekwatch.plans.features import profiles_and_log_sizes
 from weekwatch.plans.profile_store import ProfileStore, monthly_deliveries
 from weekwatch.plans.staging import StagingArea
 from weekwatch.queries import baseline, jobs, logs, models
@@ -240,3 +242,42 @@ def test_the_profile_store_survives_a_stop_and_repeated_deliveries(spark, awkwar
     ] == [True, False, True, False]
     assert store.applied_deliveries() == ["files-first", "2024-11", "2025-01", "2024-12"]
     assert_same_rows(store.read(), run_definition("combined_profile", awkward_dir)[1])
+
+
+def test_merging_a_delivery_does_not_shuffle_what_is_stored(spark, awkward_dir, tmp_path, monkeypatch, plain_shuffles):
+    def below_a_shuffle(plan, shuffled: bool = False) -> list[bool]:
+        """For each scan of the store, whether its rows are shuffled on their way to the join with the delivery."""
+        if (step := plan.nodeName()).startswith("Scan") and "weekwatch_" in step:
+            return [shuffled]
+        children, shuffled = plan.children(), "Exchange" in step or (shuffled and "Join" not in step)
+        return [scan for n in range(children.size()) for scan in below_a_shuffle(children.apply(n), shuffled)]
+
+    def noting(write):
+        def noted(writer, *arguments):
+            scans.extend(below_a_shuffle(writer._df._jdf.queryExecution().executedPlan()))
+            return write(writer, *arguments)
+
+        return noted
+
+    store, auth, scans = ProfileStore(spark, str(tmp_path / "odd [name]")), read_logs(spark, awkward_dir, ["auth"]), []
+    for delivery in ("first", "second"):
+        store.apply(delivery, auth)
+    for method in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    store.apply("third", auth)
+    assert scans == [False, False] and not spark.catalog.listTables(pattern="weekwatch_*")
+    stored = store.read().selectExpr("user_name", "week_start", "auth_events div 3", "auth_success div 3", "uniq_src")
+    assert_same_rows(stored, [row[:5] for row in run_definition("auth_profile", awkward_dir)[1]])
+
+
+def test_each_delivery_reads_only_its_own_files(spark, awkward_dir):
+    for name, delivered in monthly_deliveries(read_logs(spark, awkward_dir, ["auth"])):
+        paths = rows_of(delivered["auth"].selectExpr("_metadata.file_path").distinct())
+        assert all(f"delivery={name}-01" in path for (path,) in paths)
+
+
+def test_the_log_sizes_come_from_the_profiling_pass(spark, awkward_dir):
+    given = read_logs(spark, awkward_dir, ["logon", "auth", "mail"])
+    sizes = profiles_and_log_sizes(given)[1]
+    assert_same_rows(sizes, [(name, rows.count()) for name, rows in given.items()])
+    assert [path.rpartition("/")[2] for path in sizes.inputFiles() if awkward_dir in path] == ["logon_log.parquet"]

@@ -5,10 +5,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekwatch.catalog import ALL_FEATURES, FEATURES, SOURCE_LOGS, USER_WEEK, Vocabulary, complete_sources, feature_type
+from weekwatch.catalog import (
+    ALL_FEATURES,
+    FEATURES,
+    LOGS,
+    SOURCE_LOGS,
+    USER_WEEK,
+    Vocabulary,
+    complete_sources,
+    feature_type,
+)
 from weekwatch.functions.literals import per_source, sql_list
 from weekwatch.functions.times import entity_key
-from weekwatch.operators.tallies import event_tallies, log_tallies, weekly_totals
+from weekwatch.operators.tallies import counting_tallies, event_tallies, log_tallies, weekly_totals
 from weekwatch.session import for_each, session_of, union_all
 
 # A source knows a user-week if this total is not null. File and drive events alone do not count.
@@ -67,7 +76,7 @@ def activity_without_logon(logs: Mapping[str, DataFrame], words: Vocabulary = Vo
     return features_from_totals(totals.where("logon_rows IS NULL"), features)
 
 
-def as_stacked(profile: DataFrame, source: str) -> DataFrame:
+def as_stacked(profile: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
     """A profile in the form in which the sources are stacked, so that operators treat all in one pass.
 
     It has ``source``, the user-week, ``entity_key`` and all eighteen features, those of the other
@@ -75,7 +84,19 @@ def as_stacked(profile: DataFrame, source: str) -> DataFrame:
     """
     features = (name if name in FEATURES[source] else f"{feature_type(name)}(NULL) AS {name}" for name in ALL_FEATURES)
     keyed = profile.withColumn("entity_key", entity_key())
-    return keyed.selectExpr(f"'{source}' AS source", *USER_WEEK, "entity_key", *features)
+    return keyed.selectExpr(f"'{source}' AS source", *USER_WEEK, "entity_key", *features, *keep)
+
+
+def counted_profile(logs: Mapping[str, DataFrame], source: str, words: Vocabulary = Vocabulary()) -> DataFrame:
+    """A source's stacked profile in which every row of its logs is counted, in the columns LOG_records.
+
+    Rows that belong to no user-week of the profile are counted in further rows, which are not ``in_profile``.
+    """
+    totals = weekly_totals(counting_tallies({name: logs[name] for name in SOURCE_LOGS[source]}, words))
+    profile = totals.withColumns({name: F.expr(_feature(name)) for name in FEATURES[source]})
+    counts = [f"{name}_records" if name in SOURCE_LOGS[source] else f"bigint(NULL) {name}_records" for name in LOGS]
+    in_profile = " AND ".join(f"{column} IS NOT NULL" for column in (*USER_WEEK, _PRESENCE[source]))
+    return as_stacked(profile, source, [*counts, f"{in_profile} AS in_profile"])
 
 
 def stacked_profiles(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:

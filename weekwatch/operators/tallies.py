@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weekwatch.catalog import AUTH_DAY_HOURS, OFFICE_HOURS, USER_WEEK, Vocabulary
 from weekwatch.functions.literals import sql_list
 from weekwatch.functions.text import body_length, keyword_hit
-from weekwatch.functions.times import off_hours
+from weekwatch.functions.times import off_hours, week_start
 from weekwatch.session import union_all
 from weekwatch.sources.events import log_events, with_user_week
 
@@ -110,6 +110,16 @@ def log_tallies(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary())
     return union_all(event_tallies(log_events(rows, name), [name], words) for name, rows in logs.items())
 
 
+def counting_tallies(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()) -> DataFrame:
+    """``log_tallies`` of all rows, with a null key for those without a user or a time, and a tally LOG_records."""
+
+    def of_log(name: str) -> DataFrame:
+        tallies = _TALLIES[name](words) | {f"{name}_records": F.lit(1), "week_start": week_start()}
+        return log_events(logs[name], name).withColumns(tallies).selectExpr("user_name", *tallies)
+
+    return union_all(map(of_log, logs))
+
+
 def tally_columns(tallies: DataFrame) -> tuple[list[str], list[str]]:
     """The tallies that are amounts, and those that are names."""
     columns = [column for column in tallies.columns if column not in USER_WEEK]

@@ -12,14 +12,14 @@ from weekwatch.models.autoencoder import Training, history_table
 from weekwatch.operators import reports
 from weekwatch.operators.fusion import fuse
 from weekwatch.operators.identities import person_profile, stored_renames
-from weekwatch.operators.profiles import feature_vector, profile_of_logs
+from weekwatch.operators.profiles import feature_vector
 from weekwatch.operators.rules import RULES, explain, scored_evidence
 from weekwatch.operators.scoring import calibrate, flag_scores
-from weekwatch.plans.features import Features, prepare_features, store_profiles
+from weekwatch.plans.features import Features, prepare_features, profiles_and_log_sizes, store_profiles
 from weekwatch.plans.intake import find_uploads, take_in
 from weekwatch.plans.settings import Settings
 from weekwatch.plans.training import fit_models, held_out_scores
-from weekwatch.session import concurrently, for_each, small_table, union_all
+from weekwatch.session import concurrently, for_each, session_of, small_table, union_all
 from weekwatch.sources.events import resolve_columns
 from weekwatch.sources.uploads import Uploads, upload_files
 from weekwatch.storage.exports import publish, write_export, write_exports
@@ -113,15 +113,11 @@ def _missing_logs(delivered: Collection[str]) -> list[str]:
 
 
 def _decide(
-    profile_of: Callable[[str], DataFrame],
-    log_rows: DataFrame,
-    missing: list[str],
-    settings: Settings,
-    explaining: bool,
+    stacked: DataFrame, log_rows: DataFrame, missing: list[str], settings: Settings, explaining: bool
 ) -> Detection:
-    """From the profiles of the sources that miss no log to their fused decisions."""
+    """From the stored profiles of the sources that miss no log to their fused decisions."""
     sources = complete_sources(LOGS.keys() - missing)
-    features = prepare_features(store_profiles(log_rows.sparkSession, sources, profile_of), sources, settings.shuffle)
+    features = prepare_features(stacked, sources, settings.shuffle)
     models = fit_models(features, settings)
     raw_scores = held_out_scores(features, models)
     calibration = calibrate(raw_scores, settings.percentile, features.most_validation_rows)
@@ -158,11 +154,11 @@ def detect(
     missing = _missing_logs(logs)
     if not complete_sources(logs):
         return None
-    if per_person:
-        profile_of = partial(person_profile, logs, stored_renames(logs, settings.firm_domain))
-    else:
-        profile_of = partial(profile_of_logs, logs)
-    return _decide(partial(profile_of, words=settings.words), reports.log_sizes(logs), missing, settings, explaining)
+    if not per_person:
+        return _decide(*profiles_and_log_sizes(logs, settings.words), missing, settings, explaining)
+    profile_of = partial(person_profile, logs, stored_renames(logs, settings.firm_domain), words=settings.words)
+    stacked = store_profiles(session_of(logs), complete_sources(logs), profile_of)
+    return _decide(stacked, reports.log_sizes(logs), missing, settings, explaining)
 
 
 def detect_and_explain(
@@ -202,6 +198,7 @@ def detect_and_explain_files(files: DataFrame, output_folder: str, settings: Set
     if not complete_sources(delivered):
         return None
     log_rows = small_table(spark, sizes, "log_name string, log_rows bigint")
-    detection = _decide(partial(intake.profile, words=settings.words), log_rows, missing, settings, explaining=True)
+    stacked = store_profiles(spark, complete_sources(delivered), partial(intake.profile, words=settings.words))
+    detection = _decide(stacked, log_rows, missing, settings, explaining=True)
     detection.write(output_folder)
     return detection

@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekwatch.catalog import Vocabulary, complete_sources
-from weekwatch.operators.profiles import as_stacked, profile_of_logs
+from weekwatch.catalog import LOGS, SOURCE_LOGS, Vocabulary, complete_sources
+from weekwatch.operators.profiles import as_stacked, counted_profile, profile_of_logs
+from weekwatch.operators.reports import log_sizes
 from weekwatch.operators.scaling import Scaling, fit_scaling, standardized
 from weekwatch.operators.splitting import Shuffle, SplitSizes, plan_split, require_enough_rows
 from weekwatch.session import concurrently, session_of
@@ -50,6 +51,23 @@ def stored_profiles(logs: Mapping[str, DataFrame], words: Vocabulary = Vocabular
     return store_profiles(session_of(logs), complete_sources(logs), partial(profile_of_logs, logs, words=words))
 
 
+def profiles_and_log_sizes(
+    logs: Mapping[str, DataFrame], words: Vocabulary = Vocabulary()
+) -> tuple[DataFrame, DataFrame]:
+    """``stored_profiles``, and ``reports.log_sizes`` from the same pass. Only a log of no complete source is counted.
+
+    The counts travel in the aggregate itself. Observed metrics would count the tasks of a lost executor twice.
+    """
+    sources = complete_sources(logs)
+    stored = materialize_parts(session_of(logs), sources, partial(counted_profile, logs, words=words), "profiles")
+    profiled = [name for source in sources for name in SOURCE_LOGS[source]]
+    sums = ", ".join(f"'{name}', coalesce(sum({name}_records), 0)" for name in profiled)
+    sizes = stored.selectExpr(f"map({sums}) AS sizes").selectExpr("explode(sizes) AS (log_name, log_rows)")
+    if others := {name: rows for name, rows in logs.items() if name not in profiled}:
+        sizes = sizes.union(log_sizes(others))
+    return stored.where("in_profile").drop("in_profile", *(f"{name}_records" for name in LOGS)), sizes
+
+
 def stored_keys(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Just ``source`` and ``entity_key`` of the profiles, for which no feature has to be computed."""
 

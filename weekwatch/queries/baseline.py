@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekwatch.catalog import SOURCES
 from weekwatch.operators import reports, rules, scoring
 from weekwatch.operators.fusion import fuse
 from weekwatch.operators.splitting import Shuffle
 from weekwatch.plans.detection import DECISIONS_EXPORT, export_mapping
-from weekwatch.plans.features import Features, features_of_logs
+from weekwatch.plans.features import Features, features_of_logs, prepare_features, profiles_and_log_sizes
 from weekwatch.plans.training import untrained_scores
 from weekwatch.sources.tables import read_logs
 from weekwatch.storage.exports import write_export
@@ -126,8 +127,8 @@ def score_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's control sheet: the size of each log, profile and split, and each source's threshold."""
-    logs = read_logs(spark, data_dir)
-    features = features_of_logs(logs)
+    stacked, log_rows = profiles_and_log_sizes(read_logs(spark, data_dir))
+    features = prepare_features(stacked, SOURCES)
     raw_scores = untrained_scores(features)
     thresholds = scoring.thresholds_by_source(raw_scores, most_validation_rows=features.most_validation_rows)
-    return reports.run_summary(reports.log_sizes(logs), features.sizes, thresholds)
+    return reports.run_summary(log_rows, features.sizes, thresholds)
