@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose, table_rows, with_columns
 from weekwatch.llm import queries, suffix_sort
+from weekwatch.llm.batches import map_buckets
 from weekwatch.llm.repeats import bytes_without, find_repeats, text_without
 
 
@@ -104,6 +105,21 @@ def test_a_crowded_block_is_dealt_again(spark, monkeypatch):
     assert_matches_brute_force(spark, docs + patchwork(9, 100))
 
 
+def test_periodic_texts_leave_every_block_small(spark, monkeypatch):
+    def measuring(rows, work, schema):
+        if "text" in rows.columns:
+            sizes.extend(size for _, size in rows.groupBy("bucket").agg(F.sum(F.length("text"))).collect())
+        return map_buckets(rows, work, schema)
+
+    sizes = []
+    monkeypatch.setattr("weekwatch.llm.repeats.map_buckets", measuring)
+    monkeypatch.setattr("weekwatch.llm.repeats.BLOCK_BYTES", 20_000)
+    monkeypatch.setattr("weekwatch.llm.repeats.SLICE_SUFFIXES", 20_000)
+    runs = [(number, prose(number, 20) + "a" * (50_000 + number) + "xyz" * 20_000) for number in range(8)]
+    assert_matches_brute_force(spark, [(3, "a" * 1_000_000), *runs, *patchwork(1, 50)])
+    assert max(sizes) <= 3 * 20_000
+
+
 def test_text_keeps_characters_that_a_span_only_touches(spark):
     passage = prose(6, 20)
     found = find_repeats(frame(spark, [(1, f"é{passage}é"), (2, f"<©{passage}è>"), (3, None), (4, passage)]))

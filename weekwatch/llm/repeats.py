@@ -7,7 +7,8 @@ blocks that no match can cross:
    bytes. Suffixes that match have the same anchor, and so have runs of neighbouring suffixes.
 2. A run whose anchor occurs in only one document matches nothing. That rules out most of the text.
 3. Every other run is cut out as an *excerpt* and sent to the block of its anchor. A block that a very common
-   anchor makes too large is dealt again, suffix by suffix.
+   anchor makes too large is cut into slices instead. Each sends every distinct ``length``-byte string that it has
+   once, to a block of its own hash, and gets back the earliest document that holds it.
 4. Each block's suffix array is built bucket by bucket (``suffix_sort``). Neighbours in it that share
    ``length`` bytes form a group, and all but the group's earliest document lose those bytes.
 
@@ -23,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays
-from weekwatch.llm.batches import bucket_count, map_buckets, map_chunks, parcels, unpacked
-from weekwatch.llm.frames import boxed, let, stored, unboxed
+from weekwatch.llm.batches import bucket_count, map_buckets, map_chunks, map_groups, parcels, unpacked
+from weekwatch.llm.frames import boxed, let, shuffle_partitions, stored, unboxed
 from weekwatch.llm.suffix_sort import sorted_buckets
 from weekwatch.operators.joins import skew_safe_join
+from weekwatch.session import union_all
 
 BUCKET_ANCHORS = 2_000_000
 BLOCK_BYTES = 8 << 20
+SLICE_SUFFIXES = 1 << 18
 SHORTEST_LENGTH = 16
 
 _CACHED_WINDOWS = 1 << 15
@@ -171,34 +174,15 @@ def _cut_excerpts(texts: pa.Table, length: int, blocks: int) -> pa.Table:
     return _deal_excerpts(_chosen(runs, fits), excerpts, packed[fits] % (1 << _ROUTE_BITS) % blocks)
 
 
-def _split_excerpts(crowded: pa.Table, length: int, first_block: int, blocks: int) -> pa.Table:
-    """Deal each suffix on its own, by a hash of all its ``length`` bytes."""
-    runs, text = unpacked(crowded, _RUN_FIELDS), arrays.flat_bytes(crowded["text"])[0]
-    owners, steps = np.repeat(np.arange(len(runs["key"])), runs["suffixes"]), arrays.ranges(0, runs["suffixes"])
-    starts = arrays.offsets_of(_excerpt_lengths(runs, length))[owners] + steps
-    singles = _chosen(runs, owners)
-    singles |= {"start": (singles["start"] + steps).astype(np.int32), "suffixes": np.ones(len(steps), np.uint8)}
-    words, hashes = arrays.windows(text, "<u8"), np.zeros(len(starts), np.uint64)
-    for place in (*range(0, length - 8, 8), length - 8):
-        hashes = arrays.mix(hashes + words[starts + place])
-    excerpts = arrays.substrings(text, starts, np.full(len(starts), length))
-    return _deal_excerpts(singles, excerpts, first_block + hashes % blocks)
-
-
-def _spans_of(runs: Runs, length: int, buckets: int) -> pa.Table:
-    """The bytes that the suffixes of ``runs`` cover, each span as one long: its start, then its end."""
-    starts = runs["start"].astype(np.int64)
-    spans = (starts << 32) | (starts + _excerpt_lengths(runs, length))
-    return _back_to_documents({"key": runs["key"], "doc_id": runs["doc_id"], "value": spans}, buckets)
+def _excerpts_of(dealt: pa.Table, length: int) -> tuple[Runs, pa.Array]:
+    runs = unpacked(dealt, _RUN_FIELDS)
+    edges = arrays.offsets_of(_excerpt_lengths(runs, length))
+    return runs, arrays.binary_array(arrays.flat_bytes(dealt["text"])[0], edges)
 
 
-def _match_block(block: pa.Table, length: int, buckets: int) -> pa.Table:
-    """Sort a block's suffixes, and return the spans of those that an earlier document has too."""
-    runs = unpacked(block, _RUN_FIELDS)
-    edges = arrays.offsets_of(_excerpt_lengths(runs, length))
-    excerpts = arrays.binary_array(arrays.flat_bytes(block["text"])[0], edges)
+def _earliest_holders(runs: Runs, excerpts: pa.Array, length: int) -> np.ndarray:
+    """Sort a block's suffixes, and give for each the earliest document with one that begins alike."""
     numbers, distinct, earliest = _distinct_excerpts(runs, excerpts)
-
     text, offsets = arrays.flat_bytes(distinct)
     counts = np.diff(offsets) - length + 1
     suffixes, earliest = arrays.ranges(offsets[:-1], counts), np.repeat(earliest, counts)
@@ -206,15 +190,86 @@ def _match_block(block: pa.Table, length: int, buckets: int) -> pa.Table:
     for members in sorted_buckets(text, suffixes):
         heads = arrays.changes(prefixes[suffixes[members]])
         earliest[members] = np.minimum.reduceat(earliest[members], np.flatnonzero(heads))[np.cumsum(heads) - 1]
+    return earliest[arrays.ranges(arrays.offsets_of(counts)[numbers], runs["suffixes"])]
 
-    own_suffixes = arrays.ranges(arrays.offsets_of(counts)[numbers], runs["suffixes"])
-    seen_before = earliest[own_suffixes] < np.repeat(runs["doc_id"], runs["suffixes"])
+
+def _seen_before(runs: Runs, earliest: np.ndarray) -> Runs:
+    """The stretches of ``runs`` whose suffixes have an ``earliest`` holder before their own document."""
     firsts = arrays.offsets_of(runs["suffixes"])
-    starts, ends = arrays.true_runs(seen_before, firsts)
+    starts, ends = arrays.true_runs(earliest < np.repeat(runs["doc_id"], runs["suffixes"]), firsts)
     owners = np.searchsorted(firsts, starts, "right") - 1
     matched = _chosen(runs, owners)
-    matched |= {"start": matched["start"] + starts - firsts[owners], "suffixes": ends - starts}
-    return _spans_of(matched, length, buckets)
+    start, suffixes = matched["start"] + starts - firsts[owners], ends - starts
+    return matched | {"start": start.astype(np.int32), "suffixes": suffixes.astype(np.uint8)}
+
+
+def _cut_slices(crowded: pa.Table, length: int, most_suffixes: int) -> pa.Table:
+    runs, excerpts = _excerpts_of(crowded, length)
+    return parcels(arrays.offsets_of(runs["suffixes"])[:-1] // most_suffixes, runs | {"text": excerpts})
+
+
+def _strings_of(piece: pa.Table, length: int) -> tuple[Runs, np.ndarray, pa.Array, np.ndarray]:
+    """A slice's runs, and ``_distinct_excerpts`` for the first ``length`` bytes of each of their suffixes."""
+    runs, excerpts = _excerpts_of(piece, length)
+    text, offsets = arrays.flat_bytes(excerpts)
+    strings = arrays.windows(text, f"V{length}")[arrays.ranges(offsets[:-1], runs["suffixes"])]
+    holders = {"doc_id": np.repeat(runs["doc_id"], runs["suffixes"])}
+    return runs, *_distinct_excerpts(holders, arrays.binary_array(strings, np.arange(len(strings) + 1)))
+
+
+def _ask(slices: pa.Table, length: int, blocks: int) -> pa.Table:
+    """Each distinct string as a run of one suffix, with its slice as ``key`` and its number there as ``start``."""
+    asked = []
+    for row, key in enumerate(slices["slice"].to_pylist()):
+        _, _, strings, earliest = _strings_of(slices[row : row + 1], length)
+        words, hashes = arrays.windows(arrays.flat_bytes(strings)[0], "<u8"), np.uint64(0)
+        for place in (*range(0, length - 8, 8), length - 8):
+            hashes = arrays.mix(hashes + words[place::length])
+        values = np.broadcast_arrays(key, earliest, np.arange(len(strings)), 1)
+        singles = {name: value.astype(dtype) for (name, dtype), value in zip(_RUN_FIELDS.items(), values, strict=True)}
+        asked.append(parcels(hashes % blocks, singles | {"text": strings}))
+    return pa.concat_tables(asked)
+
+
+def _answer(block: pa.Table, length: int) -> pa.Table:
+    asked, strings = _excerpts_of(block, length)
+    earliest = _earliest_holders(asked, strings, length)
+    news = earliest < asked["doc_id"]
+    answers = parcels(asked["key"][news], {"string": asked["start"][news], "earliest": earliest[news]})
+    return answers.rename_columns({"bucket": "slice"})
+
+
+def _settle(_: dict, rows: pa.Table, length: int) -> pa.Table:
+    """From a slice and its answers, a parcel without a bucket for the runs that an earlier document holds."""
+    runs, numbers, _, earliest = _strings_of(rows, length)
+    answers = unpacked(rows, {"string": "i4", "earliest": "i8"})
+    earliest[answers["string"]] = answers["earliest"]
+    copies = _seen_before(runs, earliest[numbers])
+    return parcels(np.zeros(len(copies["key"]), np.int32), copies).drop_columns("bucket")
+
+
+def _copies_in_crowds(crowded: DataFrame, length: int, blocks: int) -> DataFrame:
+    """A string reaches its block once per slice, however often a periodic text or a crowd of documents repeats it."""
+    cut = partial(_cut_slices, length=length, most_suffixes=SLICE_SUFFIXES)
+    slices = stored(map_chunks(crowded, cut, _EXCERPTS).drop("bucket", "bytes"), "slices", "zstd", number_col="slice")
+    dealt = slices.repartition(shuffle_partitions(slices), "slice")
+    asked = map_chunks(dealt, partial(_ask, length=length, blocks=blocks), _EXCERPTS, size=SLICE_SUFFIXES)
+    answers = map_buckets(asked, partial(_answer, length=length), "slice bigint, string binary, earliest binary")
+    both = union_all([slices, answers]).repartition(shuffle_partitions(slices), "slice")
+    return stored(map_groups(both, ["slice"], partial(_settle, length=length), _EXCERPTS), "copies")
+
+
+def _spans_of(runs: Runs, length: int, buckets: int) -> pa.Table:
+    """The bytes that the suffixes of ``runs`` cover, each span as one long: its start, then its end."""
+    starts = runs["start"].astype(np.int64)
+    spans = (starts << 32) | (starts + _excerpt_lengths(runs, length))
+    return _back_to_documents({"key": runs["key"], "doc_id": runs["doc_id"], "value": spans}, buckets)
+
+
+def _match_block(block: pa.Table, length: int, buckets: int) -> pa.Table:
+    """The spans of those suffixes of a block that an earlier document has too."""
+    runs, excerpts = _excerpts_of(block, length)
+    return _spans_of(_seen_before(runs, _earliest_holders(runs, excerpts, length)), length, buckets)
 
 
 def _merge_spans(bucket: pa.Table) -> pa.Table:
@@ -250,9 +305,8 @@ def _excerpts(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         return excerpts
     crowded = stored(crowded.select("bucket"), "crowded-blocks")
     more_blocks = bucket_count(texts, crowded_bytes * length, BLOCK_BYTES)
-    split = partial(_split_excerpts, length=length, first_block=blocks, blocks=more_blocks)
-    singles = map_chunks(skew_safe_join(excerpts, crowded, ["bucket"], "semi"), split, _EXCERPTS, size=1 << 20)
-    return skew_safe_join(excerpts, crowded, ["bucket"], "anti").unionByName(stored(singles, "excerpts", "zstd"))
+    copies = _copies_in_crowds(skew_safe_join(excerpts, crowded, ["bucket"], "semi"), length, more_blocks)
+    return skew_safe_join(excerpts, crowded, ["bucket"], "anti").unionByName(copies)
 
 
 def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,7 +315,8 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     ``spans`` lists the maximal runs in order, each with ``start`` and exclusive ``end``. Matches never cross
     documents and are judged on the input. Every row is returned, and a column called ``spans`` is replaced.
     A null, empty or short text has no spans, and a long one is searched whole. Repeats within a document,
-    or between rows of one id, do not count. A row with a null id neither loses bytes nor takes any.
+    or between rows of one id, do not count. A row with a null id neither loses bytes nor takes any. An empty
+    table stays empty.
     """
     if length < SHORTEST_LENGTH:
         raise ValueError(f"length must be at least {SHORTEST_LENGTH}, not {length}")
