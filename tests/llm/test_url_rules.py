@@ -1,5 +1,6 @@
 """The glob automaton against regular expressions, and URL verdicts against plain SQL. All URLs are made up."""
 
+import random
 import re
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import frame, run_sql, with_columns, write_pages
+from tests.llm.corpus import frame, run_sql, with_columns, words, write_pages
 from weekwatch.llm import queries
 from weekwatch.llm.globs import GlobAutomaton
 from weekwatch.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
@@ -50,6 +51,24 @@ def test_globs_whole_sites_and_ties(spark):
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_a_hundred_thousand_rules_against_looking_each_url_up(spark):
+    draw, paths = random.Random(0), ["/", "/a", "/a/b", "/c"]
+    hosts = [f"{word}{n}.{draw.choice(['test', 'blogs.test'])}" for n, word in enumerate(words(draw, 50_000))]
+    sites = {host + path: draw.choice([ALLOW, BLOCK]) for host in hosts for path in draw.sample(paths, 2)}
+    sites |= {"blogs.test/a": BLOCK}
+    endings = {f"*/**.a-file-type-with-a-long-name-{n}": BLOCK for n in range(600)}
+    rules = [*map(UrlRule.site, sites.values(), sites), *map(UrlRule.glob, endings.values(), endings)]
+    verdicts, expected = sites | endings, []
+    for _ in range(3_000):
+        host = draw.choice(["", "", "www.", "not"]) + draw.choice(hosts)
+        path = draw.choice([*paths, "", "/a/bc", f"/x.a-file-type-with-a-long-name-{draw.randrange(900)}"])
+        parents = (host.split(".", dots)[-1] for dots in range(4))
+        names = {parent + path[:end] for parent in parents for end in range(6)} | {f"*/**{path[2:]}"}
+        rule = min(verdicts.keys() & names, key=lambda name: (-len(name), verdicts[name] == ALLOW, name), default=None)
+        expected.append((f"https://{host}{path}?q", host, path, rule, verdicts.get(rule, ALLOW)))
+    assert_same_rows(judge_urls(frame(spark, [row[:1] for row in expected], "url string"), rules), expected)
+
+
 def test_the_query_on_odd_urls(spark, tmp_path):
     urls = [None, "", "example.org/es/", "://", "x://org", "x://org/", "x://ORG?/", "x://notorg/", "x://a.org:80/es/"]
     urls += ["x://a.net/b.org/", "x://Ä.Example.ORG/es/#a", "x://example.org/en/12?a://b", "x://example.org/ES/"]

@@ -17,8 +17,6 @@ import pyarrow as pa
 
 from weekwatch.llm import arrays
 
-MOST_STATES = 1 << 20
-
 _CACHED_WORDS = 1 << 16
 _BYTES = np.arange(256)
 _CONTINUES_CHARACTER = (_BYTES & 0xC0) == 0x80
@@ -51,7 +49,7 @@ def _words(bits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class GlobAutomaton:
-    """The masks take 64 bytes per state, so ``MOST_STATES`` bounds what is sent to the tasks at 64 MB."""
+    """The masks take 64 bytes per state, and every byte of a text costs one operation per 64 states."""
 
     enters: np.ndarray
     stays: np.ndarray
@@ -63,8 +61,6 @@ class GlobAutomaton:
     def compile(cls, patterns: Sequence[str]) -> Self:
         compiled = [_states(pattern) for pattern in patterns]
         edges = arrays.offsets_of([len(states) for states in compiled])
-        if edges[-1] > MOST_STATES:
-            raise ValueError(f"The patterns have {edges[-1]} symbols, and one automaton takes {MOST_STATES}.")
         padding = [(_NOTHING, _NOTHING)] * (64 - edges[-1] % 64)
         masks = np.array([state for states in (*compiled, padding) for state in states])
         enters, stays = _words(masks.transpose(1, 2, 0))

@@ -2,24 +2,34 @@
 
 Rules see a URL's canonical form: a dot, its host with A-Z in lower case, and its path. Scheme, query and
 fragment are left out. Thanks to the dot, ``*.example.org/**`` covers that host and all its subdomains.
+
+A list may be of any length. A glob that names such a host can only match URLs of that host, so each batch of URLs
+runs through automata of bounded size that hold just the globs of its hosts, and those that name none.
 """
 
+import re
 import string
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekwatch.llm import arrays
 from weekwatch.llm.batches import limit_batches
 from weekwatch.llm.frames import boxed, unboxed
 from weekwatch.llm.globs import GlobAutomaton, escape
 
 ALLOW, BLOCK = "allow", "block"
+AUTOMATON_SYMBOLS = 1 << 13
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_NAMED_HOST = re.compile(r"\*\.([^*?/\\]*)(?:/|\Z)")
 
 
 @dataclass(frozen=True)
@@ -46,27 +56,66 @@ class UrlRule:
         return cls(verdict, prefix, (f"{start}/{escape(path)}**",) if slash else (start, f"{start}/**"))
 
 
+class _GlobsByHost:
+    """Globs in order of precedence, filed under the host that they name."""
+
+    def __init__(self, globs: Sequence[str]):
+        self._globs, self._by_host = globs, defaultdict(list)
+        for number, glob in enumerate(globs):
+            named = _NAMED_HOST.match(glob)
+            self._by_host[named and named[1]].append(number)
+        for_any_host = np.array(self._by_host.pop(None, []), int)
+        self._general = [(for_any_host[part], automaton) for part, automaton in self._automata(for_any_host)]
+        self._most_labels = max((host.count(".") + 1 for host in self._by_host), default=0)
+
+    def _automata(self, numbers: np.ndarray) -> Iterable[tuple[slice, GlobAutomaton]]:
+        globs = [self._globs[number] for number in numbers]
+        parts = arrays.slices(np.array([len(glob) + 1 for glob in globs], int), AUTOMATON_SYMBOLS)
+        return ((part, GlobAutomaton.compile(globs[part])) for part in parts)
+
+    def first_matches(self, hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        """For each URL the number of the first glob that matches it, or null."""
+        rows_of = defaultdict(list)
+        for row, host in enumerate(hosts.to_pylist()):
+            labels = host.rsplit(".", self._most_labels)
+            for ending in self._by_host.keys() & {".".join(labels[first:]) for first in range(len(labels))}:
+                rows_of[ending].append(row)
+        urls, firsts = pc.binary_join_element_wise(".", hosts, paths, ""), np.full(len(hosts), len(self._globs))
+
+        def run(numbers: np.ndarray, automaton: GlobAutomaton, rows: np.ndarray) -> None:
+            found = np.append(numbers, len(self._globs))[automaton.first_matches(urls.take(rows))]
+            firsts[rows] = np.minimum(firsts[rows], found)
+
+        for general in self._general:
+            run(*general, np.arange(len(urls)))
+        named = sorted((number, host) for host in rows_of for number in self._by_host[host])
+        numbers = np.array([number for number, _ in named], int)
+        for part, automaton in self._automata(numbers):
+            rows = np.concatenate([rows_of[host] for host in {host for _, host in named[part]}])
+            run(numbers[part], automaton, np.unique(rows))
+        return pa.array(firsts, mask=firsts == len(self._globs))
+
+
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW, url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``; columns of those names are replaced.
 
     Of the rules that fit, that with the longest name wins, and of equally long ones a blocking one. If none
     fits, ``rule`` is null and the verdict is ``default``. A URL that is null or has no ``://`` has an empty
-    host and path. Each row is judged alone and on its whole URL, without a shuffle.
+    host and path. Each row is judged alone and on its whole URL, without a shuffle, and an empty table stays empty.
     """
     limit_batches(pages.sparkSession)
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    automaton = GlobAutomaton.compile([glob for rule in ranked for glob in rule.globs])
+    globs = _GlobsByHost([glob for rule in ranked for glob in rule.globs])
     names = pa.array([rule.name for rule in ranked for _ in rule.globs], pa.string())
     verdicts = pa.array([rule.verdict for rule in ranked for _ in rule.globs], pa.string())
 
     @F.arrow_udf("rule string, verdict string")
-    def judged(canonical_urls: pa.Array) -> pa.Array:
-        matches = automaton.first_matches(canonical_urls)
-        winners = pa.array(matches, mask=matches < 0)
+    def judged(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        winners = globs.first_matches(hosts.cast(pa.string()), paths.cast(pa.string()))
         columns = [names.take(winners), verdicts.take(winners).fill_null(default)]
         return pa.StructArray.from_arrays(columns, ["rule", "verdict"])
 
     host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = boxed(pages, host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
-    decided = parsed.withColumn("decision", judged(F.concat(F.lit("."), "host", "path")))
+    decided = parsed.withColumn("decision", judged("host", "path"))
     return unboxed(decided.select("*", "decision.*"), "host", "path", "rule", "verdict")
