@@ -91,8 +91,12 @@ def test_without_labels_every_text_is_undetermined(spark):
 
 
 def test_the_model_is_bounded_and_still_tells_the_languages_apart(spark):
-    small = fit_language_model(frame(spark, LABELLED, LABELS), most_features=900)
-    assert sum(len(places) for places, _ in small.gains.values()) <= 900
+    crowd = [*[LABELLED[0]] * 500, *(("aa", prose(seed, 60, ALPHABETS["aa"])) for seed in range(200, 700))]
+    small = fit_language_model(frame(spark, LABELLED + crowd, LABELS), sample_bytes=3 * 600)
+    known = {word.decode() for word in small.features[0].to_pylist()}
+    learned = {(language, text) for language, text in LABELLED + crowd if known.issuperset(text.split())}
+    assert Counter(language for language, _ in learned) == dict.fromkeys(ALPHABETS, 2)
+    assert known == {word for _, text in learned for word in text.split()}
     unseen = frame(spark, [(name, prose(99, 50, letters)) for name, letters in ALPHABETS.items()], LABELS)
     assert identify_language(unseen, small).where("lang != lang_pred").isEmpty()
 

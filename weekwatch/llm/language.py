@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from weekwatch.llm import arrays
 from weekwatch.llm.batches import BATCH_BYTES, limit_batches, map_chunks
 from weekwatch.llm.frames import boxed, stored, unboxed
+from weekwatch.operators.joins import skew_safe_join
 
 UNDETERMINED = "und"
 # A language is taken to have a feature that it was not seen with at a frequency of 10 ** -PENALTY.
 PENALTY = 7.0
 
 _WORD = 0
+# What a text counts for in the sample beside its bytes, so that the sample's rows are bounded too.
+_ROW_BYTES = 128
 _MARK, _LETTER = 1, 2
 _COUNTS = "lang string, length int, feature string, uses bigint"
 
@@ -91,23 +94,21 @@ def _count_grams(words: pa.Table, longest: int) -> pa.Table:
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
-    totals = counts.where("feature != ' '").groupBy("lang", "length", "feature").agg(F.sum("uses").alias("uses"))
-    return stored(totals, "feature-counts")
+    return counts.where("feature != ' '").groupBy("lang", "length", "feature").agg(F.sum("uses").alias("uses"))
 
 
-def _most_frequent(counts: DataFrame, quota: int) -> DataFrame:
-    """At most ``quota`` features per language and length, cut by a histogram so that no vocabulary is sorted."""
-    counts = counts.withColumn("standing", F.expr("uses * 16 + pmod(xxhash64(feature), 16)"))
-    histogram = counts.groupBy("lang", "length", "standing").agg(F.count("*").alias("n"), F.sum("uses").alias("uses"))
-    from_the_top = Window.partitionBy("lang", "length").orderBy(F.desc("standing"))
-    cuts = (
-        histogram.withColumn("fits", F.sum("n").over(from_the_top) <= quota)
-        .groupBy("lang", "length")
-        .agg(F.expr("min(standing) FILTER (WHERE fits) AS least"), F.sum("uses").alias("total"))
-        .where("least IS NOT NULL")
-    )
-    # Every row of the cuts stands for at least one kept feature, so the quotas bound them too.
-    return counts.join(F.broadcast(cuts), ["lang", "length"]).where("standing >= least")
+def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
+    """Each language's distinct whole texts in the order of their hashes, until its equal share of the bytes is full."""
+    texts = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("lang", "text"), 1))
+    sizes = stored(texts.selectExpr("lang", "draw", f"octet_length(text) + {_ROW_BYTES}L AS bytes").distinct(), "sizes")
+    languages = stored(sizes.groupBy("lang").count(), "languages")
+    share = max(sample_bytes // max(languages.count(), 1), 1)
+    # Far more texts than could fit the share pass this test, and only those are sorted.
+    early = F.col("draw") <= (2 * share / _ROW_BYTES + 100) * 2.0**63 / F.col("count")
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
+    drawn = skew_safe_join(sizes, languages, ["lang"]).where(early).withColumn("before", before)
+    chosen = texts.join(F.broadcast(drawn.where(F.col("before") < share).select("draw")), "draw", "left_semi")
+    return chosen.select("lang", "text").distinct()
 
 
 def fit_language_model(
@@ -115,21 +116,21 @@ def fit_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     longest_gram: int = 5,
-    most_features: int = 1_200_000,
+    sample_bytes: int = 24 << 20,
 ) -> LanguageModel:
-    """Count the words and n-grams of all whole texts whose language is not null.
+    """Count the words and n-grams of whole texts whose language is not null, and keep every one of them.
 
-    The model keeps the most frequent ones, at most ``most_features`` in equal quotas per language and length,
-    which bounds what is collected and sent to the tasks. Rarer words are left to the backoff. Repeated rows
-    count each time, and without a labelled word the model knows no language.
+    ``sample_bytes`` bounds the labelled texts that are learned from, and with them the model. Each language has an
+    equal share, which its last text may overrun. Repeated rows count once, and without a labelled word, as with an
+    empty table, the model knows no language.
     """
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).alias("text"))
-    words = _added_up(map_chunks(texts.dropna(), partial(_count_words, classes=_character_classes()), _COUNTS))
+    sample, count_words = _sample(texts.dropna(), sample_bytes), partial(_count_words, classes=_character_classes())
+    words = stored(_added_up(map_chunks(sample, count_words, _COUNTS)), "word-counts")
     grams = _added_up(map_chunks(words, partial(_count_grams, longest=longest_gram), _COUNTS, BATCH_BYTES // 2))
-    counts = words.union(grams)
-    quota = most_features // ((longest_gram + 1) * max(1, words.select("lang").distinct().count()))
-    gain = f"greatest({PENALTY}D + log10(uses / total), 0) AS gain"
-    kept = _most_frequent(counts, quota).selectExpr("lang", "length", "feature", "total", gain).toArrow()
+    counts = words.union(grams).toArrow()
+    totals = counts.group_by(["lang", "length"]).aggregate([("uses", "sum")]).rename_columns({"uses_sum": "total"})
+    kept = counts.join(totals, ["lang", "length"], use_threads=False)
     kept = kept.sort_by([("length", "ascending"), ("total", "descending"), ("lang", "ascending")])
 
     features, places = [], []
@@ -138,7 +139,8 @@ def fit_language_model(
         numbers, distinct = arrays.factorize(spelled.combine_chunks())
         places.append(numbers + sum(map(len, features)))
         features.append(distinct)
-    places, gains = np.concatenate(places), kept["gain"].to_numpy()
+    places = np.concatenate(places)
+    gains = np.maximum(PENALTY + np.log10(kept["uses"].to_numpy() / kept["total"].to_numpy()), 0)
     numbers, languages = arrays.factorize(kept["lang"].combine_chunks())
     by_language = {name: (places[numbers == n], gains[numbers == n]) for n, name in enumerate(languages.to_pylist())}
     return LanguageModel(features, by_language)
@@ -184,7 +186,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     ``score`` is the winner's share of the likelihood of the text's average word: near 1 for clean text, lower
     for mixed or foreign text. Ties go to the language with the most training words. A text that is null or has
-    no letter is ``und`` with score 0, as is every text if the model knows no language. Needs no shuffle.
+    no letter is ``und`` with score 0, as is every text if the model knows no language. An empty table stays
+    empty. Needs no shuffle.
     """
     limit_batches(docs.sparkSession)
     classes = _character_classes()
