@@ -2,7 +2,7 @@
 
 Each stage takes all that the one before kept, and its result is written as Parquet to the shared folder, so a
 lost executor costs only its running tasks. All but the last return the columns that they were given. An empty
-table stays empty.
+table stays empty, and a text is read to its end however long it is.
 
 As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Started again, it goes on after its last finished stage.
 """
@@ -11,14 +11,15 @@ import argparse
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwatch.functions.literals import evaluated_once
 from weekwatch.llm import bpe
 from weekwatch.llm.frames import boxed, read_corpus_table, shuffle_partitions, stored_once, unboxed
 from weekwatch.llm.language import fit_language_model, identify_language
-from weekwatch.llm.mixing import capped_mixture, mix_sources
+from weekwatch.llm.mixing import Mixture, capped_mixture, mix_sources
 from weekwatch.llm.near_duplicates import Likeness, drop_near_duplicates
 from weekwatch.llm.repeats import find_repeats, text_without
 from weekwatch.session import session_builder
@@ -64,27 +65,45 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return unboxed(kept.withColumn("row", F.when(untouched, F.col("row")).otherwise(row)))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, none above ``SOURCE_CAP`` times the mean source, and keep the mixture in order.
+def mix_to_target_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, mixture: Mixture | DataFrame | None = None
+) -> DataFrame:
+    """Interleave the sources to the weights of ``mixture`` until one runs out, and keep that mixture in order.
 
-    Each part file is one stretch of the schedule, so it holds the target weights in whatever order the files are
-    read. A source under the cap keeps all its documents, however rare it is. Null is a source like any other.
+    By default no source weighs more than ``SOURCE_CAP`` times the mean source, and one under the cap keeps all its
+    documents, however rare it is. Each part file is one stretch of the schedule, so it holds the target weights in
+    whatever order the files are read. Null is a source like any other, and texts and repeats play no part.
     """
     rows = boxed(docs, source=F.col("source"))
-    mixed = mix_sources(rows, capped_mixture(rows, SOURCE_CAP)).where("selected").select("row", "position")
+    mixture = capped_mixture(rows, SOURCE_CAP) if mixture is None else mixture
+    mixed = mix_sources(rows, mixture).where("selected").select("row", "position")
     partitions = shuffle_partitions(docs)
     stretch = F.expr(f"int(position * {partitions} div {max(docs.count(), 1)})")
     return unboxed(mixed.repartitionById(partitions, stretch).sortWithinPartitions("position"))
 
 
+def _stored_order(docs: DataFrame) -> Column:
+    """A number that rises with a row's part file and its place in it, or null if the rows come from no such file."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(None).cast("bigint")
+    part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return F.shiftleft(part, 40) + stored["row_index"]
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and whether they decode to it. Null is empty."""
+    """Replace each whole text by its ``token_ids``, their number ``n_tokens``, and whether it ``round_trips``.
+
+    Sorting by ``mixture_order`` restores the schedule of the stage before. Columns of these four names are replaced.
+    A null text is empty, and repeated rows all stay.
+    """
     vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(boxed(docs), vocabulary, text_col="row.text")
+    encoded = bpe.encode(boxed(docs, mixture_order=_stored_order(docs)), vocabulary, text_col="row.text")
     checked = bpe.decode(encoded, vocabulary, text_col="decoded").withColumns(
         {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.expr("decoded = coalesce(row.text, '')")}
     )
-    return unboxed(checked, "token_ids", "n_tokens", "round_trips").drop("text")
+    return unboxed(checked, "token_ids", "n_tokens", "round_trips", "mixture_order").drop("text")
 
 
 STAGES = [
@@ -96,30 +115,42 @@ STAGES = [
 ]
 
 
-def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+def run_stages(
+    spark: SparkSession, sf_dir: str, folder: str, mixture: Mixture | DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Every stage's result for the ``documents`` table in ``sf_dir``, stored under the stage's name in ``folder``.
 
-    A stage that an earlier run finished there is read, not run. So other documents need another folder.
+    A stage that an earlier run finished there is read, not run. So other documents, or another ``mixture`` of
+    target weights, need another folder.
     """
     docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = results[name] = stored_once(spark, child(folder, name), partial(stage, spark, docs, sf_dir))
+        options = {"mixture": mixture} if stage is mix_to_target_weights else {}
+        docs = results[name] = stored_once(spark, child(folder, name), partial(stage, spark, docs, sf_dir, **options))
     return results
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, mixture: Mixture | DataFrame | None = None) -> DataFrame:
     """The result of all stages on the ``documents`` table in ``sf_dir``, computed anew."""
-    *_, tokens = run_stages(spark, sf_dir, fresh_folder(spark, "corpus-pipeline")).values()
+    *_, tokens = run_stages(spark, sf_dir, fresh_folder(spark, "corpus-pipeline"), mixture).values()
     return tokens
 
 
+def _weight(text: str) -> tuple[str, float]:
+    source, weight = text.rsplit("=", 1)
+    return source, float(weight)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and print how many documents each stage kept."""
     parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the folder for every stage's result; stages finished there are not run again")
+    parser.add_argument("--weights", nargs="+", type=_weight, metavar="SOURCE=WEIGHT", help="the target mixture")
+    parser.add_argument("--others", type=float, default=0, help="the weight of all sources not among --weights")
     args = parser.parse_args(argv)
-    for name, kept in run_stages(session_builder().getOrCreate(), args.tables, args.output).items():
+    mixture = Mixture(dict(args.weights), args.others) if args.weights else None
+    for name, kept in run_stages(session_builder().getOrCreate(), args.tables, args.output, mixture).items():
         print(f"{name}: {kept.count()} documents")
 
 
