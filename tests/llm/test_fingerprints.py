@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
@@ -49,3 +50,37 @@ def test_odd_rows(spark):
     assert by_text[None] == by_text[""] == by_text[" "] and by_text["One  two"] == by_text["one two\n"]
     assert by_text[long_text] != by_text[long_text[:900_000]]
     assert printed.limit(0).collect() == []
+
+
+def spark_hash(*values: bytes) -> int:
+    hashed = 42
+    for value in values:
+        hashed = xxhash.xxh64_intdigest(value, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
+def plain_fingerprint(text: str | None) -> str:
+    """The default scheme, bin by bin. Four bits are one hexadecimal digit."""
+
+    def whole(number: int, size: int = 4) -> bytes:
+        return number.to_bytes(size, "little", signed=True)
+
+    words, minima, digits = (text or "").lower().encode().split(), {}, []
+    for hashed in sorted(spark_hash(*words[start : start + 5]) for start in range(max(len(words) - 4, 1))):
+        minima.setdefault((hashed >> 56) + 128, hashed)
+    for number in range(256):
+        probes = [spark_hash(whole(number), whole(-attempt)) % 256 for attempt in range(1, 13)]
+        probes += sorted(minima, key=lambda other: spark_hash(whole(number), whole(other)))
+        lender = next(probe for probe in probes if probe in minima)
+        digits.append(minima.get(number, spark_hash(whole(minima[lender], 8), whole(number))) & 15)
+    return "".join(f"{digit:x}" for digit in digits)
+
+
+def test_fingerprints_and_likeness_equal_a_plain_version(spark):
+    texts = [*ODD_TEXTS, *(prose(1, count) for count in (4, 5, 6, 40, 60, 900, 1_500))]
+    pairs, scheme = list(zip(texts, texts[1:], strict=False)), Fingerprinter()
+    left, right = (scheme.fingerprint(F.col(name)) for name in "ab")
+    found = frame(spark, pairs, PAIRS).select("*", as_hex(left), scheme.similarity(left, right))
+    for a, b, fingerprint, likeness in rows_of(found):
+        agreeing = sum(map(str.__eq__, plain_fingerprint(a), plain_fingerprint(b))) / 256
+        assert (fingerprint, likeness) == (plain_fingerprint(a), pytest.approx(max(16 * agreeing - 1, 0) / 15))

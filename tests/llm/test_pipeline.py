@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_columns
 from weekwatch.llm.frames import stored
+from weekwatch.llm.mixing import Mixture
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LATIN, GREEK = "abcdefghijklé", "αβγδεζηθ"
@@ -70,6 +71,36 @@ def test_every_document_of_the_mixture_is_encoded(after):
     assert {(row.score, row.decoded) for row in after["bpe_encoding"]} == {("own score", "own decoded")}
 
 
+def test_the_tokens_can_be_read_in_the_order_of_given_target_weights(spark):
+    docs = frame(spark, [(n, f"text {n}", "la", "web" if n % 2 else "books", 0) for n in range(120)], DOCUMENTS)
+    mixed = stored(corpus_pipeline.mix_to_target_weights(spark, docs, "", Mixture({"web": 3, "books": 1})), "mixed")
+    sources = [row.source for row in corpus_pipeline.encode_tokens(spark, mixed, "").orderBy("mixture_order").collect()]
+    assert Counter(sources) == {"web": 60, "books": 20}
+    assert all(abs(sources[:end].count("books") - end / 4) < 1 for end in range(80))
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [None, 4, 4, 5, 6]),
+        ("near_duplicates", [None, None, 1, 2, 3, 4, 5]),
+        ("repeated_passages", [None, None, 1, 2, 3, 4, 4, 5]),
+        ("source_mixing", [None, None, 1, 2, 3, 4, 4, 5, 6]),
+        ("bpe_encoding", [None, None, 1, 2, 3, 4, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, stage, kept):
+    texts = [(None, None), (None, CLEAN[0]), (1, None), (2, ""), (3, " \n"), *[(4, CLEAN[1])] * 2]
+    rows = [(*row, None, None, None) for row in (*texts, (5, prose(5, 40_000)), (6, CLEAN[1]))]
+    docs = with_columns(frame(spark, rows, DOCUMENTS), "row key token_ids n_tokens round_trips mixture_order")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert Counter((row.doc_id, row.key) for row in result.collect()) == Counter((n, "own key") for n in kept)
+    if stage == "bpe_encoding":
+        assert result.dtypes[-3:] == [("n_tokens", "bigint"), ("round_trips", "boolean"), ("mixture_order", "bigint")]
+    else:
+        assert result.dtypes == docs.dtypes
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -1,6 +1,7 @@
 """The communication matrix and the shuffle into shards."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -55,5 +56,6 @@ def test_odd_rows_and_other_columns_pass_through(spark):
 
 def test_the_query_on_the_documents(spark, tiny_dir):
     docs, dealt = table_rows(tiny_dir, "documents", "doc_id text"), queries.document_shards(spark, tiny_dir).collect()
-    assert_same_rows([row[:2] for row in dealt], [(doc_id, len(text.encode()) + 8) for doc_id, text in docs])
+    expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", None) for doc_id, text in docs]
+    assert_same_rows([(*row[:4], row.grown_shard) for row in dealt], expected)
     assert_same_rows([(row.shard, row.slot) for row in dealt], even_places(len(docs), 24))

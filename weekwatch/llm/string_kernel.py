@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from weekwatch.llm import arrays
 
@@ -65,7 +64,7 @@ class _Known:
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """A subsequence has ``length`` symbols, at most 7, and skips up to ``most_skipped``, each for a factor of ``decay``.
+    """A subsequence has ``length`` symbols, at most 7, and skips up to ``most_skipped``, each for one ``decay``.
 
     Words are binaries with one symbol from 1 to ``SYMBOLS - 1`` per byte. One that is too short for a subsequence
     is like itself only.

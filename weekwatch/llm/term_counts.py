@@ -224,7 +224,7 @@ def _add(key: dict, rows: pa.Table) -> pa.Table:
 
 
 def _added_up(partial_counts: DataFrame, label: str) -> DataFrame:
-    """One stored row per source and shard. Many rows of one are added up as a tree, whose leaves their ``row`` picks."""
+    """One stored row per source and shard. Many rows of one are added up as a tree, by a hash of their ``row``."""
     keys, lanes = ["lang", "source", "shard"], 1
     most_rows = partial_counts.groupBy(keys).count().agg(F.max("count")).first()[0] or 0
     while lanes * FAN_IN < most_rows:
