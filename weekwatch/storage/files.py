@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
+from py4j.java_gateway import is_instance_of
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,8 +65,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make ``text`` the content of a small file, in one write."""
+    """Make ``text`` the content of a small file in one write, with no checksum file that could lag behind it."""
     file_system, location = _locate(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
