@@ -98,17 +98,19 @@ def _added_up(counts: DataFrame) -> DataFrame:
 
 
 def _sample(texts: DataFrame, sample_bytes: int) -> DataFrame:
-    """Each language's distinct whole texts in the order of their hashes, until its equal share of the bytes is full."""
+    """Each language's distinct whole texts in the order of their hashes, until its equal share of the bytes is full.
+
+    The cut is found in a histogram whose steps each add about one percent to the sample, so no texts are sorted.
+    """
     texts = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("lang", "text"), 1))
-    sizes = stored(texts.selectExpr("lang", "draw", f"octet_length(text) + {_ROW_BYTES}L AS bytes").distinct(), "sizes")
-    languages = stored(sizes.groupBy("lang").count(), "languages")
-    share = max(sample_bytes // max(languages.count(), 1), 1)
-    # Far more texts than could fit the share pass this test, and only those are sorted.
-    early = F.col("draw") <= (2 * share / _ROW_BYTES + 100) * 2.0**63 / F.col("count")
-    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
-    drawn = skew_safe_join(sizes, languages, ["lang"]).where(early).withColumn("before", before)
-    chosen = texts.join(F.broadcast(drawn.where(F.col("before") < share).select("draw")), "draw", "left_semi")
-    return chosen.select("lang", "text").distinct()
+    texts = texts.withColumn("step", F.floor(100 * F.log1p("draw")))
+    sizes = texts.selectExpr("lang", "draw", "step", f"octet_length(text) + {_ROW_BYTES}L AS bytes").distinct()
+    steps = stored(sizes.groupBy("lang", "step").agg(F.sum("bytes").alias("bytes")), "sample-steps")
+    share = max(sample_bytes // max(steps.select("lang").distinct().count(), 1), 1)
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("step")) - F.col("bytes")
+    drawn = steps.withColumn("before", before).where(F.col("before") < share)
+    cuts = stored(drawn.groupBy("lang").agg(F.max("step").alias("last_step")), "sample-cuts")
+    return skew_safe_join(texts, cuts, ["lang"]).where("step <= last_step").select("lang", "text").distinct()
 
 
 def fit_language_model(
@@ -121,8 +123,8 @@ def fit_language_model(
     """Count the words and n-grams of whole texts whose language is not null, and keep every one of them.
 
     ``sample_bytes`` bounds the labelled texts that are learned from, and with them the model. Each language has an
-    equal share, which its last text may overrun. Repeated rows count once, and without a labelled word, as with an
-    empty table, the model knows no language.
+    equal share, which it may overrun by its last text or about one percent. Repeated rows count once, and without a
+    labelled word, as with an empty table, the model knows no language.
     """
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).alias("text"))
     sample, count_words = _sample(texts.dropna(), sample_bytes), partial(_count_words, classes=_character_classes())
