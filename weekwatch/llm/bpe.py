@@ -244,3 +244,25 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
         return pa.concat_arrays([decode_batch(vocabulary, token_ids[part]) for part in parts])
 
     return docs.withColumn(text_col, decoded(ids_col))
+
+
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode``, and whether the ``token_ids`` decode to the text as ``round_trips``. Both columns are replaced.
+
+    One Python worker per task does both, where ``encode`` followed by ``decode`` takes two.
+    """
+    limit_batches(docs.sparkSession)
+
+    def verified(texts: pa.Array) -> pa.Array:
+        token_ids = encode_batch(vocabulary, texts)
+        round_trips = pc.equal(decode_batch(vocabulary, token_ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([token_ids, round_trips], ["token_ids", "round_trips"])
+
+    @F.arrow_udf("token_ids array<int>, round_trips boolean")
+    def encoded(texts: pa.Array) -> pa.Array:
+        parts = arrays.slices(pc.binary_length(texts).fill_null(0).to_numpy(), BATCH_BYTES // 2)
+        return pa.concat_arrays([verified(texts[part]) for part in parts])
+
+    result, is_valid = F.col("token_ids"), F.is_valid_utf8(F.coalesce(text_col, F.lit("")))
+    both = docs.withColumn("token_ids", encoded(F.make_valid_utf8(text_col)))
+    return both.withColumns({"token_ids": result["token_ids"], "round_trips": result["round_trips"] & is_valid})
