@@ -98,12 +98,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Sorting by ``mixture_order`` restores the schedule of the stage before. Columns of these four names are replaced.
     A null text is empty, and repeated rows all stay.
     """
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(boxed(docs, mixture_order=_stored_order(docs)), vocabulary, text_col="row.text")
-    checked = bpe.decode(encoded, vocabulary, text_col="decoded").withColumns(
-        {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.expr("decoded = coalesce(row.text, '')")}
-    )
-    return unboxed(checked, "token_ids", "n_tokens", "round_trips", "mixture_order").drop("text")
+    rows = boxed(docs, mixture_order=_stored_order(docs))
+    encoded = bpe.encode_verified(rows, bpe.Vocabulary.load(), text_col="row.text")
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return unboxed(counted, "token_ids", "n_tokens", "round_trips", "mixture_order").drop("text")
 
 
 STAGES = [
