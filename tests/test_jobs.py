@@ -24,7 +24,7 @@ from weekwatch.queries import baseline, jobs, logs, models
 from weekwatch.sources.events import LogSchemaError
 from weekwatch.sources.tables import read_logs, read_uploads
 from weekwatch.storage.exports import LATEST, read_export
-from weekwatch.storage.tables import KeyedTable
+from weekwatch.storage.weekly import WeeklyTable
 
 REPORTS = {"run_summary", "training_losses", "anomaly_rate", "score_histograms", "score_density_grid", LATEST}
 TAGGED_OUTPUTS = {DECISIONS_EXPORT, MAPPING_EXPORT, "top_tagged_anomalies", "top_tags", *REPORTS}
@@ -233,7 +233,7 @@ def test_the_profile_store_survives_a_stop_and_repeated_deliveries(spark, awkwar
     assert store.read().count() == 0
     assert store.apply(*november)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(WeeklyTable, "upsert", stop)
         store.apply(*december)
 
     store = ProfileStore(spark, str(tmp_path))
@@ -249,6 +249,8 @@ def test_merging_a_delivery_does_not_shuffle_what_is_stored(spark, awkward_dir,
         """For each scan of the store, whether its rows are shuffled on their way to the join with the delivery."""
         if (step := plan.nodeName()).startswith("Scan") and "weekwatch_" in step:
             return [shuffled]
+        if "InMemory" in step:
+            return below_a_shuffle(plan.relation().cachedPlan())
         children, shuffled = plan.children(), "Exchange" in step or (shuffled and "Join" not in step)
         return [scan for n in range(children.size()) for scan in below_a_shuffle(children.apply(n), shuffled)]
 
@@ -265,7 +267,7 @@ def test_merging_a_delivery_does_not_shuffle_what_is_stored(spark, awkward_dir,
     for method in ("parquet", "insertInto"):
         monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
     store.apply("third", auth)
-    assert scans == [False, False] and not spark.catalog.listTables(pattern="weekwatch_*")
+    assert scans == [False] * 4 and not spark.catalog.listTables(pattern="weekwatch_*")
     stored = store.read().selectExpr("user_name", "week_start", "auth_events div 3", "auth_success div 3", "uniq_src")
     assert_same_rows(stored, [row[:5] for row in run_definition("auth_profile", awkward_dir)[1]])
 

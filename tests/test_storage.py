@@ -4,17 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from weekwatch.session import small_table
+from weekwatch.session import shuffle_partitions, small_table
 from weekwatch.storage.exports import read_export, write_export
-from weekwatch.storage.tables import BatchTable, KeyedTable
+from weekwatch.storage.tables import BatchTable
+from weekwatch.storage.weekly import WeeklyTable
 from weekwatch.storage.workspace import materialize, shared_folder
 
 SCHEMA = "key string, value int"
 WEEK = "IF(key = 'c', DATE '2025-01-06', DATE '2025-01-13')"
 
 
-def test_upserts_insert_update_and_withdraw_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "odd [name]"), SCHEMA, ["key"], WEEK, compact_every=2), {}
+@pytest.mark.parametrize("slices", [1, 3])
+def test_upserts_insert_update_and_withdraw(spark, tmp_path, slices):
+    table, expected = WeeklyTable(spark, str(tmp_path / "odd [name]"), SCHEMA, ["key"], WEEK, slices), {}
     assert table.read().count() == 0
     for label, changes in enumerate(
         [{"a": 1, "b": 1}, {"a": 2, "c": 1}, {"b": 0}, {"b": 3, "c": 0, None: 1}, {}, {"a": 0}]
@@ -26,20 +28,48 @@ def test_upserts_insert_update_and_withdraw_across_snapshots(spark, tmp_path):
     assert table.labels() == list("012345")
 
 
-def test_an_upsert_and_a_compaction_touch_no_other_week(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK, compact_every=2)
+def test_an_upsert_touches_no_other_week(spark, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK)
     table.upsert(small_table(spark, [("a", 1), ("c", 1)], SCHEMA), "both-weeks")
-    (other_week,) = tmp_path.glob("*/week=2025-01-06/*.parquet")
+    (other_week,) = tmp_path.glob("*/week=2025-01-06/*/*.parquet")
     other_week.write_bytes(b"made up: any attempt to read this fails")
     for value in (2, 3, 4):
         changes = small_table(spark, [("a", value), ("never there", 0)], SCHEMA)
         table.upsert(changes, str(value), withdraw=F.col("value") == 0)
-    assert list(tmp_path.glob("*snapshot*")) and list(tmp_path.glob("*/week=2025-01-06/*.parquet")) == [other_week]
+    assert list(tmp_path.glob("*/week=2025-01-06/*/*.parquet")) == [other_week]
     assert_same_rows(table.read(["2025-01-13"]), [("a", 4)])
-    written = spark.read.parquet(*map(str, tmp_path.glob("*/week=2025-01-13/*.parquet")))
+    written = spark.read.parquet(*map(str, tmp_path.glob("*/week=2025-01-13/*/*.parquet")))
     assert_same_rows(written.select("key").distinct(), [("a",)])
 
 
+def test_one_changed_key_has_only_its_slice_written_again(spark, tmp_path):
+    rows = spark.range(1600).selectExpr("string(id) AS key", "1 AS value")
+    WeeklyTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK, slices=16).upsert(rows, "all")
+    table = WeeklyTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK, slices=5)
+    table.upsert(small_table(spark, [("7", 2)], SCHEMA), "late")
+    assert spark.read.parquet(str(next(tmp_path.glob("*-late")))).count() < 140
+    assert_same_rows(table.read(), rows.selectExpr("key", "IF(key = '7', 2, 1)"))
+    assert_same_rows(table.upserted("late"), [("7", 2)])
+    (superseded,) = table.superseded()
+    assert not any(f"{superseded}/" in path for path in table.read().inputFiles())
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replacing_leaves_no_key_and_no_week_behind(spark, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK)
+    table.upsert(small_table(spark, [("a", 1), ("b", 1), ("c", 1)], SCHEMA), "first")
+    assert table.replace(small_table(spark, [("b", 2)], SCHEMA), "second")
+    assert_same_rows(WeeklyTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK).read(), [("b", 2)])
+
+
+def test_the_files_of_a_bucketed_table_do_not_multiply(spark, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), SCHEMA, ["key"], WEEK, bucketed=True)
+    for step in range(4):
+        table.upsert(spark.range(50 * step, 50 * step + 99).selectExpr("string(id) key", f"{step} value"), str(step))
+    assert_same_rows(table.read(), [(str(key), min(key // 50, 3)) for key in range(249)])
+    assert len(table.read().inputFiles()) <= 2 * shuffle_partitions(spark)
+
+
 def test_a_batch_without_its_marker_does_not_count(spark, tmp_path, monkeypatch):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     with monkeypatch.context() as patch:

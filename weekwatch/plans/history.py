@@ -15,7 +15,7 @@ from weekwatch.plans.profile_store import ProfileStore
 from weekwatch.plans.settings import Settings
 from weekwatch.sources.events import events_since
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import KeyedTable
+from weekwatch.storage.weekly import WeeklyTable
 from weekwatch.storage.workspace import materialize
 
 _SCHEMA = ", ".join(
@@ -42,7 +42,7 @@ class DecisionHistory:
         settings: Settings = Settings(),
     ):
         self._profiles = ProfileStore(spark, folder, settings.words)
-        self._versions = KeyedTable(spark, child(folder, "versions"), _SCHEMA, ["entity_key", "version"], "week_start")
+        self._versions = WeeklyTable(spark, child(folder, "versions"), _SCHEMA, ["entity_key", "version"], "week_start")
         self._detectors = models.load()
         self._first_new_week = first_new_week
         self._rules = settings.rules

@@ -26,7 +26,7 @@ from weekwatch.operators.tallies import (
 )
 from weekwatch.session import for_each, session_of, union_all
 from weekwatch.storage.files import child, store
-from weekwatch.storage.tables import KeyedTable
+from weekwatch.storage.weekly import WeeklyTable
 from weekwatch.storage.workspace import fresh_folder, materialize
 
 _KEYS = [*USER_WEEK, "tally", "name"]
@@ -41,7 +41,7 @@ class ProfileStore:
         schema = ", ".join([_KEY_SCHEMA, *(f"{tally} bigint" for tally in self._tallies)])
         self._spark = spark
         self._words = words
-        self._table = KeyedTable(spark, child(folder, "profiles"), schema, _KEYS, week="week_start", bucketed=True)
+        self._table = WeeklyTable(spark, child(folder, "profiles"), schema, _KEYS, week="week_start", bucketed=True)
 
     def applied_deliveries(self) -> list[str]:
         """The names of the deliveries that count, in the order in which they were applied."""

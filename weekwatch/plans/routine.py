@@ -24,7 +24,8 @@ from weekwatch.plans.training import fit_detectors
 from weekwatch.session import for_each, session_of, small_table
 from weekwatch.sources.events import LogSchemaError, events_since
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import BatchTable, KeyedTable
+from weekwatch.storage.tables import BatchTable
+from weekwatch.storage.weekly import WeeklyTable
 
 _SCORE_SCHEMA = (
     "source string, entity_key string, z array<double>, ae_err double, threshold double, ae_flag int, iso_raw double"
@@ -53,9 +54,9 @@ class _Stretch(NamedTuple):
         return rows if self.until is None else rows.where(_written_at(log) <= self.until)
 
 
-def score_table(spark: SparkSession, folder: str) -> KeyedTable:
+def score_table(spark: SparkSession, folder: str) -> WeeklyTable:
     """The score table in ``folder``."""
-    return KeyedTable(spark, folder, _SCORE_SCHEMA, ["source", "entity_key"], week="right(entity_key, 10)")
+    return WeeklyTable(spark, folder, _SCORE_SCHEMA, ["source", "entity_key"], week="right(entity_key, 10)")
 
 
 def train_on_history(

@@ -16,8 +16,6 @@ from weekwatch.storage import files
 
 MOST_BUCKETS = 2048
 
-_COUNT_PREFIX = "_BUCKETS-"
-
 
 class BucketedFolder:
     """The last columns of ``schema`` are ``partition_by``. The first write fixes the number of buckets for good,
@@ -27,10 +25,14 @@ class BucketedFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str], key: Sequence[str]):
         self._spark, self._path, self._schema, self._partition_by, self._key = spark, path, schema, partition_by, key
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with one task for each bucket."""
+        return rows.repartition(self._count(), *self._key)
+
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, as one file per partition and bucket."""
+        """Add ``rows`` without a shuffle. Unless they are ``dealt`` or come from ``opened``, that makes many files."""
         with self._entered() as name:
-            rows.select(self._spark.table(name).columns).repartition(self._count(), *self._key).write.insertInto(name)
+            rows.select(self._spark.table(name).columns).write.insertInto(name)
 
     @contextmanager
     def opened(self, partitions: Sequence[Mapping[str, str]]) -> Iterator[DataFrame]:
@@ -42,11 +44,8 @@ class BucketedFolder:
             yield self._spark.table(name)
 
     def _count(self) -> int:
-        if marks := files.glob(self._spark, self._path, f"{_COUNT_PREFIX}*"):
-            return int(marks[0].rpartition(_COUNT_PREFIX)[2])
         count = min(shuffle_partitions(self._spark), MOST_BUCKETS)
-        files.touch(self._spark, files.child(self._path, f"{_COUNT_PREFIX}{count}"))
-        return count
+        return files.fixed_number(self._spark, self._path, "BUCKETS", count)
 
     @contextmanager
     def _entered(self) -> Iterator[str]:

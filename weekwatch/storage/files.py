@@ -64,6 +64,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Cannot create the folder {path}.")
+
+
+def fixed_number(spark: SparkSession, folder: str, name: str, first: int) -> int:
+    """A setting that ``folder`` keeps for good: the value that ``first`` had in the first call."""
+    if marks := glob(spark, folder, f"_{name}-*"):
+        return int(marks[0].rpartition("-")[2])
+    touch(spark, child(folder, f"_{name}-{first}"))
+    return first
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of a small file in one write, with no checksum file that could lag behind it."""
     file_system, location = _locate(spark, path)

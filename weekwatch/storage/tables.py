@@ -7,22 +7,19 @@ is not written again. Nothing is overwritten or removed. A table has one writer
 
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weekwatch.session import small_table, union_all
+from weekwatch.session import small_table
 from weekwatch.storage import files
 from weekwatch.storage.buckets import BucketedFolder
 
 _MARKER = "_COMMITTED"
-_SNAPSHOT_PREFIX = "_snapshot"
 
 
 class Batch(NamedTuple):
@@ -79,11 +76,21 @@ class BatchTable:
         """The labels of the committed batches, oldest first."""
         return list(self._refreshed())
 
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Store ``rows`` as one batch. Returns False, and does nothing, if the label is stored."""
+    def __contains__(self, label: str) -> bool:
+        return label in self._refreshed()
+
+    def in_files(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt to tasks so that ``append`` writes one file per bucket, or else few files of even size."""
+        return self.buckets.dealt(rows) if self.buckets else rows.hint("rebalance", *self.partition_by)
+
+    def append(self, rows: DataFrame, label: str, folders: Sequence[str] = ()) -> bool:
+        """Store ``rows`` as one batch, which has the partition ``folders`` even if no row lies in them.
+
+        Returns False, and does nothing, if the label is stored.
+        """
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A batch label may hold letters, digits and '_.-' only: {label!r}")
-        if label in self._refreshed():
+        if label in self:
             return False
         batch = f"{self._next_number():09d}-{uuid.uuid4().hex[:12]}-{label}"
         rows, folder = rows.select(*self.columns), files.child(self.path, f"batch={batch}")
@@ -91,6 +98,8 @@ class BatchTable:
             self.buckets.append(rows.withColumn("batch", F.lit(batch)))
         else:
             rows.write.partitionBy(*self.partition_by).parquet(folder)
+        for name in folders:
+            files.make_folder(self.spark, files.child(folder, name))
         files.touch(self.spark, files.child(folder, _MARKER))
         return True
 
@@ -118,108 +127,3 @@ def store_version(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-
-
-class KeyedTable:
-    """A table with one current row per key, changed by upserts and withdrawals, and kept week by week.
-
-    ``week`` is SQL for the date under which a key is filed. An upsert stores only the rows it changes, and
-    reading keeps each key's latest row. A week that more than ``compact_every`` upserts have touched is
-    stored again as a snapshot, so neither step reads or writes the files of any other week.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        week: str,
-        compact_every: int = 50,
-        bucketed: bool = False,
-    ):
-        schema = f"{schema}, withdrawn boolean, week string"
-        self._changes = BatchTable(spark, path, schema, ["week"], bucket_by=keys if bucketed else ())
-        self.columns = self._changes.columns[:-2]
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        self._week = f"string({week}) AS week"
-        self._live: dict[str, list[Batch]] = defaultdict(list)
-        self._next_batch = 0
-
-    def labels(self) -> list[str]:
-        """The labels of the applied upserts, oldest first."""
-        return [label for label in self._changes.labels() if not label.startswith(_SNAPSHOT_PREFIX)]
-
-    def weeks_of(self, rows: DataFrame) -> list[str]:
-        """The weeks under which ``rows`` would be filed. The calendar bounds this list."""
-        return [row.week for row in rows.selectExpr(self._week).distinct().collect()]
-
-    def upsert(self, rows: DataFrame, label: str, withdraw: Column | None = None) -> bool:
-        """Insert or replace ``rows`` by key. Those that meet ``withdraw`` remove their key, if the table has it.
-
-        Returns False, and changes nothing, if an upsert with this label was applied before.
-        """
-        if label.startswith(_SNAPSHOT_PREFIX):
-            raise ValueError(f"Labels starting with {_SNAPSHOT_PREFIX!r} are reserved.")
-        withdrawn = F.lit(False) if withdraw is None else withdraw.eqNullSafe(True)
-        changes = rows.select(*self.columns, withdrawn.alias("withdrawn"), F.expr(self._week))
-        applied = self._changes.append(changes, label) if withdraw is None else self._append_effective(changes, label)
-        self.compact(week for week, parts in self._live_parts().items() if len(parts) > self.compact_every)
-        return applied
-
-    def replace(self, rows: DataFrame, label: str) -> bool:
-        """An ``upsert`` after which the table holds no key but those of ``rows``."""
-        gone = self.read().join(rows.select(self.keys), self.keys, "left_anti").withColumn("gone", F.lit(True))
-        return self.upsert(union_all([rows.select(self.columns), gone]), label, withdraw=F.col("gone"))
-
-    def compact(self, weeks: Iterable[str]) -> None:
-        """Store the latest rows of ``weeks`` as a snapshot; their earlier files are no longer read."""
-        if weeks := list(weeks):
-            self._changes.append(self._latest(weeks), f"{_SNAPSHOT_PREFIX}.{uuid.uuid4().hex}")
-
-    def read(self, weeks: Collection[str] | None = None) -> DataFrame:
-        """Each key's current row, in all weeks or in the given ones."""
-        return self._latest(weeks).where("NOT withdrawn").select(*self.columns)
-
-    @contextmanager
-    def in_buckets(self, weeks: Collection[str]) -> Iterator[DataFrame]:
-        """``read`` for a ``bucketed`` table. Inside the ``with`` block, a join on all keys does not shuffle it."""
-        live = self._live_parts()
-        folders = (part.path.split("/")[-2:] for week in weeks for part in live.get(week, ()))
-        with self._changes.buckets.opened([dict(name.split("=") for name in names) for names in folders]) as rows:
-            yield self._newest(rows).where("NOT withdrawn").select(*self.columns)
-
-    def upserted(self, label: str) -> DataFrame:
-        """The rows that one upsert inserted or replaced."""
-        return self._changes.read([label]).where("NOT withdrawn").select(*self.columns)
-
-    def _append_effective(self, changes: DataFrame, label: str) -> bool:
-        changes.persist()
-        try:
-            withdrawals = changes.where("withdrawn")
-            effective = withdrawals.join(self.read(self.weeks_of(withdrawals)), self.keys, "left_semi")
-            return self._changes.append(changes.where("NOT withdrawn").unionByName(effective), label)
-        finally:
-            changes.unpersist()
-
-    def _latest(self, weeks: Collection[str] | None) -> DataFrame:
-        wanted = [parts for week, parts in self._live_parts().items() if weeks is None or week in weeks]
-        rows = self._changes.scan([part for parts in wanted for part in parts])
-        return rows if all(len(parts) == 1 for parts in wanted) else self._newest(rows)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-
-    def _live_parts(self) -> dict[str, list[Batch]]:
-        """For each week, its folder in every batch from its last snapshot on."""
-        for batch in self._changes.batches(self._next_batch):
-            for name in files.names_in(self._changes.spark, batch.path):
-                if name.startswith("week="):
-                    parts = self._live[name.removeprefix("week=")]
-                    if batch.label.startswith(_SNAPSHOT_PREFIX):
-                        parts.clear()
-                    parts.append(batch._replace(path=files.child(batch.path, name)))
-            self._next_batch = batch.number + 1
-        return self._live

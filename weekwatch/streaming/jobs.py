@@ -13,25 +13,20 @@ from weekwatch.models.detector import ModelStore, score_profiles
 from weekwatch.operators.rules import rules_of_log, with_indicators
 from weekwatch.sources.events import log_events
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import KeyedTable, schema_of
 from weekwatch.streaming.runner import LiveJob, StreamSettings, start, start_upserts
 from weekwatch.streaming.totals import first_occurrences, running_profile, running_totals
 
 
-def _table_for(rows: DataFrame, folder: str, keys: list[str], week: str = "week_start") -> KeyedTable:
-    return KeyedTable(rows.sparkSession, child(folder, "table"), schema_of(rows), keys, week)
-
-
 def host_profile(streams: Mapping[str, DataFrame], folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:
     """Keep the host profile current. File and drive events wait in the state for their week's first logon."""
     profile = running_profile({name: streams[name] for name in SOURCE_LOGS["host"]}, "host")
-    return start_upserts(profile, _table_for(profile, folder, USER_WEEK), folder, settings)
+    return start_upserts(profile, USER_WEEK, folder, settings)
 
 
 def mail_profile(mail: DataFrame, folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:
     """Keep the mail profile and its indicators current."""
     profile = with_indicators(running_profile({"mail": mail}, "mail"), rules_of_log("mail"))
-    return start_upserts(profile, _table_for(profile, folder, USER_WEEK), folder, settings)
+    return start_upserts(profile, USER_WEEK, folder, settings)
 
 
 def auth_alerts(auth: DataFrame, folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:
@@ -39,7 +34,7 @@ def auth_alerts(auth: DataFrame, folder: str, settings: StreamSettings = StreamS
     rules = rules_of_log("auth")
     profile = with_indicators(running_profile({"auth": auth}, "auth"), rules)
     is_quiet = F.expr(f"NOT ({' OR '.join(rule.name for rule in rules)})")
-    return start_upserts(profile, _table_for(profile, folder, USER_WEEK), folder, settings, withdraw=is_quiet)
+    return start_upserts(profile, USER_WEEK, folder, settings, withdraw=is_quiet)
 
 
 def auth_scoring(
@@ -49,7 +44,7 @@ def auth_scoring(
     profile = running_profile({"auth": auth}, "auth")
     scored = score_profiles(profile.withColumn("source", F.lit("auth")), {"auth": models.load()["auth"]})
     scores = scored.select(*profile.columns, "ae_err", "threshold", "ae_flag", "iso_raw")
-    return start_upserts(scores, _table_for(scores, folder, USER_WEEK), folder, settings)
+    return start_upserts(scores, USER_WEEK, folder, settings)
 
 
 def spray_sources(
@@ -68,8 +63,7 @@ def spray_sources(
     )
     totals = running_totals(failures, keys, amounts=["failures"], names=["users"])
     alerts = totals.where(F.col("users") >= fewest_users).select(*keys, "users", "failures")
-    table = _table_for(alerts, folder, keys, week="trunc(date(window_start), 'week')")
-    return start_upserts(alerts, table, folder, settings)
+    return start_upserts(alerts, keys, folder, settings, week="trunc(date(window_start), 'week')")
 
 
 def drop_redeliveries(log: DataFrame, folder: str, settings: StreamSettings = StreamSettings()) -> LiveJob:

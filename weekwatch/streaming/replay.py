@@ -29,5 +29,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHE
 
 
 def replay_settings(spark: SparkSession) -> StreamSettings:
-    """The settings of any other stream, with one state partition per core: each costs a commit per batch."""
-    return StreamSettings(state_partitions=spark.sparkContext.defaultParallelism)
+    """The settings of any other stream, with one state partition per core: each costs a commit per batch.
+
+    A replayed batch holds whole weeks, so it would touch all slices of them anyway.
+    """
+    return StreamSettings(state_partitions=spark.sparkContext.defaultParallelism, table_slices=1)

@@ -1,7 +1,7 @@
 """Starting streams so that they can be stopped and restarted without losing or doubling rows."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weekwatch.sources.tables import SCHEMAS
 from weekwatch.storage.files import child
-from weekwatch.storage.tables import KeyedTable
+from weekwatch.storage.tables import schema_of
+from weekwatch.storage.weekly import WeeklyTable
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,11 +29,13 @@ class StreamSettings:
 
     With an ``interval`` such as '1 minute' it runs until stopped; without one it ends once it has
     caught up. Every row counts however late it comes, so there is no watermark and state is never
-    evicted; it is kept in RocksDB, off the heap. ``state_partitions`` is fixed by a stream's first start.
+    evicted; it is kept in RocksDB, off the heap. Each week of its table is cut into ``table_slices``, so that a few
+    late rows do not have a whole week written again. That and ``state_partitions`` are fixed by the first start.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    table_slices: int = 16
 
 
 @dataclass(frozen=True)
@@ -84,12 +87,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, settings:
 
 def start_upserts(
     changes: DataFrame,
-    table: KeyedTable,
+    keys: Sequence[str],
     folder: str,
     settings: StreamSettings,
+    week: str = "week_start",
     withdraw: Column | None = None,
 ) -> LiveJob:
-    """Upsert the changed rows of a streaming aggregate into ``table``, one labelled upsert per batch."""
+    """Upsert the changed rows of a streaming aggregate into the table in ``folder``, one labelled upsert per batch."""
+    spark = changes.sparkSession
+    table = WeeklyTable(spark, child(folder, "table"), schema_of(changes), keys, week, settings.table_slices)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not table.upsert(batch, str(batch_id), withdraw):
@@ -97,4 +103,4 @@ def start_upserts(
             batch.write.format("noop").mode("append").save()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveJob(start(changes.sparkSession, writer, folder, settings), table.read)
+    return LiveJob(start(spark, writer, folder, settings), table.read)
