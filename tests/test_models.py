@@ -119,6 +119,25 @@ def test_averaged_shards_learn_and_do_not_depend_on_partitioning(features, vecto
         assert error < np.square(held_out).mean() / 2
 
 
+def sequential_loss(train: np.ndarray, validation: np.ndarray, settings: AutoencoderSettings) -> float:
+    draw, widths, losses = np.random.default_rng(settings.seed), settings.widths(train.shape[1]), []
+    state = network.initial_state(widths, draw)
+    for _ in range(settings.epochs):
+        batches = np.split(draw.permutation(train), range(256, len(train), 256))
+        state, _ = network.adam_steps(state, widths, batches, settings.learning_rate)
+        losses.append(network.total_error(state, widths, validation) / len(validation))
+    return min(losses)
+
+
+def test_two_shards_train_every_source_as_well_as_one(features, vectors):
+    candidates = [AutoencoderSettings(seed=seed) for seed in (1, 2, 42)]
+    trained = autoencoder.train_autoencoders(features.vectors, features.sizes, candidates)
+    for source in features.sizes:
+        parts = [matrix(vectors, source, split) for split in ("train", "validation")]
+        alone = np.median([sequential_loss(*parts, settings) for settings in candidates])
+        assert np.median([min(one.val_losses) for one in trained if one.source == source]) < 2 * alone
+
+
 def test_several_shards_train_as_well_as_one(spark):
     rows, held_out = 293_216, 10_000
     table = spark.range(0, rows + held_out, numPartitions=4).selectExpr("id", "randn(1) AS a", "exp(randn(2) / 2) AS b")
@@ -132,19 +151,11 @@ def test_several_shards_train_as_well_as_one(spark):
     parts = (table.where(f"split = '{split}'").toArrow()["z"] for split in ("train", "validation"))
     train, validation = map(as_matrix, parts)
 
-    def sequential_loss(settings: AutoencoderSettings) -> float:
-        draw, widths, losses = np.random.default_rng(settings.seed), settings.widths(3), []
-        state = network.initial_state(widths, draw)
-        for _ in range(settings.epochs):
-            batches = np.split(draw.permutation(train), range(256, rows, 256))
-            state, _ = network.adam_steps(state, widths, batches, settings.learning_rate)
-            losses.append(network.total_error(state, widths, validation) / held_out)
-        return min(losses)
-
     candidates = [AutoencoderSettings(seed=seed, bottleneck=2) for seed in (1, 2, 3)]
     assert autoencoder.Schedule.of(rows, candidates[0].shard_rows) == (9, 3)
     trained = autoencoder.train_autoencoders(table, {"mail": SplitSizes(rows, held_out, 0)}, candidates)
-    assert np.median([min(one.val_losses) for one in trained]) < 2 * np.median(list(map(sequential_loss, candidates)))
+    alone = np.median([sequential_loss(train, validation, settings) for settings in candidates])
+    assert np.median([min(one.val_losses) for one in trained]) < 2 * alone
 
 
 def test_every_turn_has_several_shards_of_bounded_size():

@@ -3,7 +3,9 @@
 The rows of each source are dealt into at least two shards of bounded size, by key hash, and packed once. An epoch
 visits the shards in *turns*, in a new order each time. The shards of a turn run mini-batch Adam side by side from
 the same state, and are averaged by their rows (local SGD; Stich, 2019). That alone would divide the progress by
-their number, so each turn starts ahead, by a share of the last turn's move (block momentum; Chen and Huo, 2016).
+their number. So a shard's steps are that many times longer, up to a bound, and a batch moves the average as far as it
+would move a network trained alone (Goyal et al., 2017). Each turn also starts ahead, by a share of the last turn's
+move (block momentum; Chen and Huo, 2016).
 The turns grow with the data, in the end with its logarithm, so more rows always buy more successive steps.
 
 All sources share the same passes, and settings under comparison run side by side. The shards depend on the data
@@ -36,7 +38,7 @@ TURNS_PER_DOUBLING = 4
 FEWEST_SHARDS = 2
 # A further turn is added for this many shards, until the turns reach their logarithmic bound.
 TEAM_SHARDS = 4
-BLOCK_MOMENTUM = 0.65
+BLOCK_MOMENTUM = 0.3
 
 _SHARDS = "source string, shard bigint, train binary, validation binary, turn bigint"
 _SUMS = "run bigint, shard bigint, sums binary"
@@ -87,6 +89,11 @@ class Schedule(NamedTuple):
         turns = turn_count(math.ceil(needed / TEAM_SHARDS))
         return cls(turns * math.ceil(needed / turns), turns)
 
+    @property
+    def stride(self) -> int:
+        """How many times the learning rate a shard's own steps are."""
+        return min(self.shards // self.turns, TEAM_SHARDS)
+
 
 class _Assignment(NamedTuple):
     """What the shards of some ``turns`` are to do for one network in one pass."""
@@ -95,6 +102,7 @@ class _Assignment(NamedTuple):
     source: str
     settings: AutoencoderSettings
     widths: tuple[int, ...]
+    stride: int
     turns: list[int]
     epoch: int
     state_before_epoch: np.ndarray
@@ -104,14 +112,14 @@ class _Assignment(NamedTuple):
 class Training:
     """One network's training: its state at the start and after each epoch, and the losses so far."""
 
-    def __init__(self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, turns: int):
+    def __init__(self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, schedule: Schedule):
         self.source = source
         self.settings = settings
         self.widths = settings.widths(feature_count(source))
         self.states = [network.initial_state(self.widths, np.random.default_rng(settings.seed))]
         self.train_losses: list[float] = []
         self.val_losses: list[float] = []
-        self._sizes, self._turns = sizes, turns
+        self._sizes, self._turns, self._stride = sizes, schedule.turns, schedule.stride
         self._state, self._turns_taken, self._errors = self.states[0], 0, np.zeros(2)
         self._ahead = self._state
 
@@ -133,7 +141,8 @@ class Training:
         epoch = len(self.train_losses)
         order = np.random.default_rng([self.settings.seed, epoch]).permutation(self._turns).tolist()
         turns = order if epoch == self.settings.epochs else [order[self._turns_taken]]
-        return _Assignment(run, self.source, self.settings, self.widths, turns, epoch, self.states[-1], self._ahead)
+        fixed = run, self.source, self.settings, self.widths, self._stride
+        return _Assignment(*fixed, turns, epoch, self.states[-1], self._ahead)
 
     def record(self, sums: np.ndarray) -> None:
         """Take in a turn's sums over its shards: validation error, train error, rows and row-weighted state."""
@@ -188,7 +197,7 @@ def _train_shard(shard: dict, job: _Assignment) -> dict:
     state, train_error, settings = job.state, 0.0, job.settings
     if job.epoch < settings.epochs:
         batches = _shuffled_batches(train, settings.batch_size, [settings.seed, shard["shard"], job.epoch])
-        state, train_error = network.adam_steps(state, job.widths, batches, settings.learning_rate)
+        state, train_error = network.adam_steps(state, job.widths, batches, job.stride * settings.learning_rate)
     val_error = network.total_error(job.state_before_epoch, job.widths, validation)
     sums = np.concatenate([[val_error, train_error, len(train)], state * len(train)])
     return {"run": job.run, "shard": shard["shard"], "sums": sums.tobytes()}
@@ -235,7 +244,7 @@ def train_autoencoders(
     shard_rows = min(settings.shard_rows for settings in candidates)
     spark, schedules = vectors.sparkSession, {name: Schedule.of(size.train, shard_rows) for name, size in sizes.items()}
     shards = store(_packed_shards(vectors, schedules), fresh_folder(spark, "shards"), partition_by=["turn"])
-    trainings = [Training(name, own, sizes[name], schedules[name].turns) for name in sizes for own in candidates]
+    trainings = [Training(name, own, sizes[name], schedules[name]) for name in sizes for own in candidates]
     take_turns = partial(_take_turns, shards=shards, most_shards=max(schedules.values()).shards)
     concurrently(spark, *(partial(take_turns, trainings[n :: len(candidates)]) for n in range(len(candidates))))
     return trainings
