@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,13 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, rows_of, run_definition, table_of
 from weekwatch.catalog import FEATURES, SOURCES
+from weekwatch.models.autoencoder import AutoencoderSettings
+from weekwatch.models.forest import ForestSettings, expected_depth
+from weekwatch.models.network import reconstruct
 from weekwatch.plans import drill, routine, sweep
 from weekwatch.plans.features import features_of_logs
 from weekwatch.plans.history import DecisionHistory
+from weekwatch.plans.settings import Settings
 from weekwatch.plans.training import fit_models
 from weekwatch.queries import jobs
 from weekwatch.sources.tables import read_logs
@@ -40,18 +45,28 @@ def test_the_sweep_scores_every_user_week_in_its_own_fold(spark, awkward_dir, tm
 
 def test_the_sweep_flags_few_rows_and_trains_no_fold_on_its_own(spark, large_dir, tmp_path, monkeypatch):
     def noting(folds, settings):
-        given.append(folds.vectors)
-        return fit_models(folds, settings)
+        given.extend([folds.as_sources(), fit(folds, settings)])
+        return given[1]
 
-    given = []
-    monkeypatch.setattr("weekwatch.plans.sweep.fit_models", noting)
+    given, fit = [], sweep.Folds.fit
+    monkeypatch.setattr(sweep.Folds, "fit", noting)
     swept = sweep.sweep_all_user_weeks(read_logs(spark, large_dir, ["mail"]), str(tmp_path))
     assert 0.03 < swept.selectExpr("avg(mail_ae_flag)").first()[0] <= 0.07
     own_folds = swept.selectExpr("'mail/' || mail_fold AS source", "entity_key")
-    roles = given[0].join(own_folds, ["source", "entity_key"]).groupBy("split").count()
+    roles = given[0].vectors.join(own_folds, ["source", "entity_key"]).groupBy("split").count()
     assert rows_of(roles) == [("test", swept.count())]
 
 
+def test_folds_that_share_their_rows_get_the_models_of_separate_training(spark, small_dir):
+    settings = Settings(autoencoder=AutoencoderSettings(epochs=2), forest=ForestSettings(trees=30, sample_size=4))
+    folds = sweep.Folds(features_of_logs(read_logs(spark, small_dir, ["auth", "mail"])), settings.shuffle)
+    shared, separate = folds.fit(settings), fit_models(folds.as_sources(), settings)
+    assert len(shared.networks) == len(shared.forests) == 20
+    for name, network in separate.networks.items():
+        assert np.array_equal(shared.networks[name].parameters, network.parameters)
+        assert all(map(np.array_equal, shared.forests[name], separate.forests[name]))
+
+
 def test_late_rows_raise_and_withdraw_an_alert_across_a_stop(spark, tmp_path, monkeypatch):
     def attempts(user: str, day: str, *statuses: str) -> list[tuple]:
         return [(user, at(f"{day} 12:00"), status) for status in statuses]
@@ -92,25 +107,39 @@ def test_the_last_versions_are_the_routine_scores(spark, awkward_dir, tmp_path):
     assert all(row.tags == tags[row.entity_key] for row in current) and max(row.version for row in current) > 1
 
 
-def test_the_drill_matches_the_baseline_worked_out_pair_by_pair(spark, awkward_dir):
+def walked_isolation(forest, z: np.ndarray) -> np.ndarray:
+    total = 0
+    for sizes, features, cuts in zip(*forest, strict=True):
+        at, depth = np.zeros(len(z), int), 0
+        while (inner := features[at] >= 0).any():
+            at, depth = np.where(inner, 2 * at + 1 + (z[np.arange(len(z)), features[at]] > cuts[at]), at), depth + inner
+        total = total + (depth + expected_depth(sizes[at]))
+    return 2 ** (-total / len(forest.sizes) / expected_depth(forest.sizes[0, 0])) - 0.5
+
+
+def test_the_drill_matches_every_detector_worked_out_pair_by_pair(spark, awkward_dir, monkeypatch):
     features = features_of_logs(read_logs(spark, awkward_dir))
+    models = fit_models(features)
+    monkeypatch.setattr(drill, "fit_models", lambda *_: models)
     found, vectors, expected = rows_of(drill.planted_incident_drill(features)), features.vectors.toPandas(), []
 
-    def distances(rows: pd.DataFrame, source: str) -> np.ndarray:
-        scaling = features.scalings[source]
+    def scores(rows: pd.DataFrame, source: str, detector: str) -> np.ndarray:
+        scaling, network = features.scalings[source], models.networks[source]
         z = (rows[list(FEATURES[source])].to_numpy() - scaling.means) / [spread or 1 for spread in scaling.deviations]
-        return sum(z.T * z.T) / z.shape[1]
+        if detector == "autoencoder":
+            return reconstruct(network.parameters, network.widths, z)[1]
+        return walked_isolation(models.forests[source], z) if detector == "forest" else sum(z.T * z.T) / z.shape[1]
 
-    for name, source, added in drill.SCENARIOS:
+    for (name, source, added), detector in product(drill.SCENARIOS, ("baseline", "autoencoder", "forest")):
         own = vectors[vectors.source == source]
         copies = own[own.split == "test"].copy()
         copies[list(added)] += list(added.values())
         copies["success_rate"] = copies.auth_success / copies.auth_events
-        planted, unchanged = distances(copies, source), distances(own[own.split == "test"], source)
-        threshold = float(np.percentile(distances(own[own.split == "validation"], source), 95))
+        planted, unchanged = scores(copies, source, detector), scores(own[own.split == "test"], source, detector)
+        threshold = float(np.percentile(scores(own[own.split == "validation"], source, detector), 95))
         hits, false_alarms = int((planted > threshold).sum()), int((unchanged > threshold).sum())
         auc = float((np.sign(planted[:, None] - unchanged).mean() + 1) / 2)
         rates = (hits / len(planted), hits / (hits + false_alarms) if hits + false_alarms else None, auc)
-        expected.append((name, "baseline", source, threshold, len(planted), hits, false_alarms, *rates))
+        expected.append((name, detector, source, threshold, len(planted), hits, false_alarms, *rates))
     assert len({row[:2] for row in found}) == len(found) == 12
-    assert_same_rows([row for row in found if row[1] == "baseline"], expected)
+    assert_same_rows(found, expected)

@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ FEWEST_SHARDS = 2
 TEAM_SHARDS = 4
 BLOCK_MOMENTUM = 0.3
 
-_SHARDS = "source string, shard bigint, train binary, validation binary, turn bigint"
+_SHARDS = "source string, shard bigint, rows binary, parts binary, turn bigint"
 _SUMS = "run bigint, shard bigint, sums binary"
 
 
@@ -95,11 +94,19 @@ class Schedule(NamedTuple):
         return min(self.shards // self.turns, TEAM_SHARDS)
 
 
+class Holdout(NamedTuple):
+    """A network learns from the rows of ``source``, except for its ``validation`` part and its ``test`` part."""
+
+    source: str
+    validation: int
+    test: int
+
+
 class _Assignment(NamedTuple):
     """What the shards of some ``turns`` are to do for one network in one pass."""
 
     run: int
-    source: str
+    holdout: Holdout
     settings: AutoencoderSettings
     widths: tuple[int, ...]
     stride: int
@@ -112,14 +119,14 @@ class _Assignment(NamedTuple):
 class Training:
     """One network's training: its state at the start and after each epoch, and the losses so far."""
 
-    def __init__(self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, schedule: Schedule):
+    def __init__(self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, schedule: Schedule, rows: Holdout):
         self.source = source
         self.settings = settings
         self.widths = settings.widths(feature_count(source))
         self.states = [network.initial_state(self.widths, np.random.default_rng(settings.seed))]
         self.train_losses: list[float] = []
         self.val_losses: list[float] = []
-        self._sizes, self._turns, self._stride = sizes, schedule.turns, schedule.stride
+        self._sizes, self._holdout, self._turns, self._stride = sizes, rows, schedule.turns, schedule.stride
         self._state, self._turns_taken, self._errors = self.states[0], 0, np.zeros(2)
         self._ahead = self._state
 
@@ -141,7 +148,7 @@ class Training:
         epoch = len(self.train_losses)
         order = np.random.default_rng([self.settings.seed, epoch]).permutation(self._turns).tolist()
         turns = order if epoch == self.settings.epochs else [order[self._turns_taken]]
-        fixed = run, self.source, self.settings, self.widths, self._stride
+        fixed = run, self._holdout, self.settings, self.widths, self._stride
         return _Assignment(*fixed, turns, epoch, self.states[-1], self._ahead)
 
     def record(self, sums: np.ndarray) -> None:
@@ -164,10 +171,9 @@ class Training:
 
 
 def _pack_shard(rows: pa.Table) -> pa.Table:
-    """A shard as one row with two matrices."""
+    """A shard as one row: a matrix, and the part that each of its rows is in."""
     rows = rows.sort_by("entity_key")
-    matrix, is_train = as_matrix(rows["z"]), pc.equal(rows["split"], "train").to_numpy()
-    blocks = {"train": [matrix[is_train].tobytes()], "validation": [matrix[~is_train].tobytes()]}
+    blocks = {"rows": [as_matrix(rows["z"]).tobytes()], "parts": [rows["part"].to_numpy().astype(np.uint8).tobytes()]}
     return pa.table({"source": rows["source"][:1], "shard": rows["shard"][:1], **blocks, "turn": rows["turn"][:1]})
 
 
@@ -175,8 +181,7 @@ def _packed_shards(vectors: DataFrame, schedules: Mapping[str, Schedule]) -> Dat
     shard_counts = {source: schedule.shards for source, schedule in schedules.items()}
     turn_counts = {source: schedule.turns for source, schedule in schedules.items()}
     rows = (
-        vectors.where("split != 'test'")
-        .select("source", "entity_key", "split", "z")
+        vectors.select("source", "entity_key", "part", "z")
         .withColumn("shard", F.pmod(F.xxhash64("entity_key"), source_constant(shard_counts).cast("bigint")))
         .withColumn("turn", F.col("shard") % source_constant(turn_counts).cast("bigint"))
     )
@@ -193,7 +198,9 @@ def _train_shard(shard: dict, job: _Assignment) -> dict:
 
     Validating the previous epoch here saves a pass; the epoch after the last does nothing else.
     """
-    train, validation = (np.frombuffer(shard[part]).reshape(-1, job.widths[0]) for part in ("train", "validation"))
+    rows, parts = np.frombuffer(shard["rows"]).reshape(-1, job.widths[0]), np.frombuffer(shard["parts"], np.uint8)
+    validates = parts == job.holdout.validation
+    train, validation = rows[~validates & (parts != job.holdout.test)], rows[validates]
     state, train_error, settings = job.state, 0.0, job.settings
     if job.epoch < settings.epochs:
         batches = _shuffled_batches(train, settings.batch_size, [settings.seed, shard["shard"], job.epoch])
@@ -207,7 +214,7 @@ def _train_shards(batches: Iterable[pa.RecordBatch], jobs: Sequence[_Assignment]
     for batch in batches:
         for shard in batch.to_pylist():
             for job in jobs:
-                if job.source == shard["source"] and shard["turn"] in job.turns:
+                if job.holdout.source == shard["source"] and shard["turn"] in job.turns:
                     yield pa.RecordBatch.from_pylist([_train_shard(shard, job)])
 
 
@@ -241,10 +248,29 @@ def train_autoencoders(
     candidates: Sequence[AutoencoderSettings] = (AutoencoderSettings(),),
 ) -> list[Training]:
     """Train one network per source and candidate on ``vectors`` (source, entity_key, split, z)."""
-    shard_rows = min(settings.shard_rows for settings in candidates)
-    spark, schedules = vectors.sparkSession, {name: Schedule.of(size.train, shard_rows) for name, size in sizes.items()}
-    shards = store(_packed_shards(vectors, schedules), fresh_folder(spark, "shards"), partition_by=["turn"])
-    trainings = [Training(name, own, sizes[name], schedules[name]) for name in sizes for own in candidates]
+    rows = vectors.where("split != 'test'").withColumn("part", F.expr("int(split = 'validation')"))
+    return train_on_parts(rows, {source: Holdout(source, validation=1, test=2) for source in sizes}, sizes, candidates)
+
+
+def train_on_parts(
+    rows: DataFrame,
+    holdouts: Mapping[str, Holdout],
+    sizes: Mapping[str, SplitSizes],
+    candidates: Sequence[AutoencoderSettings],
+) -> list[Training]:
+    """One network per named holdout and candidate, on ``rows`` (source, entity_key, z, and a ``part`` under 256).
+
+    The rows are shuffled and stored once, however many networks learn from them, as in cross-validation.
+    """
+    spark, shard_rows = rows.sparkSession, min(settings.shard_rows for settings in candidates)
+    most_rows = {holdouts[name].source: sizes[name].train for name in sorted(sizes, key=sizes.get)}
+    schedules = {source: Schedule.of(train_rows, shard_rows) for source, train_rows in most_rows.items()}
+    shards = store(_packed_shards(rows, schedules), fresh_folder(spark, "shards"), partition_by=["turn"])
+    trainings = [
+        Training(name, settings, sizes[name], schedules[holdout.source], holdout)
+        for name, holdout in holdouts.items()
+        for settings in candidates
+    ]
     take_turns = partial(_take_turns, shards=shards, most_shards=max(schedules.values()).shards)
     concurrently(spark, *(partial(take_turns, trainings[n :: len(candidates)]) for n in range(len(candidates))))
     return trainings

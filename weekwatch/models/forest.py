@@ -36,6 +36,10 @@ class ForestSettings:
     sample_size: int = 256
     seed: int = 42
 
+    @property
+    def groves(self) -> int:
+        return math.ceil(self.trees / _TREES_PER_GROVE)
+
 
 class Forest(NamedTuple):
     """Per tree and node: the drawn rows that reach it, its feature (-1 for none) and its cut."""
@@ -93,6 +97,19 @@ def leaves_of(forest: Forest, width: int) -> Leaves:
     return Leaves(trees, lows, highs, lengths)
 
 
+def _pool_rate(train_rows: Mapping[str, int], settings: ForestSettings) -> Column:
+    """The share of a source's rows that a grove gets. Ten standard deviations of slack keep it from falling short."""
+    needed = _TREES_PER_GROVE * settings.sample_size
+    pool_rows = needed + 10 * math.sqrt(needed) + 100
+    return source_constant({source: pool_rows / max(rows, 1) for source, rows in train_rows.items()})
+
+
+def may_be_drawn(train_rows: Mapping[str, int], settings: ForestSettings) -> Column:
+    """False for the rows that no tree looks at, if their source has at least that many ``train_rows``."""
+    draws = (uniform_hash(settings.seed, str(grove)) for grove in range(settings.groves))
+    return F.least(F.lit(1.0), *draws) < _pool_rate(train_rows, settings)
+
+
 def grow_forests(
     vectors: DataFrame, sizes: Mapping[str, SplitSizes], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -111,16 +128,12 @@ def grow_forests(
         grown = map(as_lists, grow_trees(rows[places], random))
         return pa.table([[source] * len(trees), trees, *grown], names=["source", "tree", *Forest._fields])
 
-    # Ten standard deviations of slack make a pool that falls short a practical impossibility.
-    needed = _TREES_PER_GROVE * settings.sample_size
-    pool_rows = needed + 10 * math.sqrt(needed) + 100
-    rate = source_constant({source: pool_rows / max(rows, 1) for source, rows in train_rows.items()})
-    groves = math.ceil(settings.trees / _TREES_PER_GROVE)
+    groves = settings.groves
     pools = (
-        vectors.where("split = 'train'")
+        vectors.where((F.col("split") == "train") & may_be_drawn(train_rows, settings))
         .selectExpr("source", "entity_key", "z", f"explode(sequence(0, {groves - 1})) AS grove")
         .withColumn("draw", uniform_hash(settings.seed, "grove"))
-        .where(F.col("draw") < rate)
+        .where(F.col("draw") < _pool_rate(train_rows, settings))
     )
     return numbered_groups(pools, "grove", dict.fromkeys(sizes, groves)).applyInArrow(grow_grove, TREE_SCHEMA)
 

@@ -1,17 +1,20 @@
 """Judging every user-week by models that were not trained on it, through ten-fold cross-validation.
 
-Each source and fold is trained and scored as a source of its own, so all thirty share the same Spark jobs.
+Each source and fold is scored as a source of its own, so all thirty share the same Spark jobs. The ten networks of a
+source learn from one packed copy of its rows.
 """
 
 from collections.abc import Mapping
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.catalog import FOLD_MARK, complete_sources
 from weekwatch.functions.literals import per_source
-from weekwatch.models.autoencoder import history_table
+from weekwatch.models.autoencoder import Holdout, history_table, train_on_parts
+from weekwatch.models.forest import may_be_drawn
 from weekwatch.operators.fusion import SCORE_COLUMNS, fuse
 from weekwatch.operators.ordering import all_places
 from weekwatch.operators.profiles import combine_profiles
@@ -20,35 +23,47 @@ from weekwatch.operators.scoring import calibrate, flag_scores
 from weekwatch.operators.splitting import Shuffle, SplitSizes
 from weekwatch.plans.features import Features, features_of_logs
 from weekwatch.plans.settings import Settings
-from weekwatch.plans.training import fit_models, held_out_scores
-from weekwatch.session import for_each, session_of, small_table
+from weekwatch.plans.training import Models, fit_forests, held_out_scores
+from weekwatch.session import concurrently, for_each, session_of, small_table
 from weekwatch.storage.exports import write_export
 from weekwatch.storage.workspace import materialize
 
 FOLDS = 10
 
 
-def _by_fold(features: Features, shuffle: Shuffle) -> Features:
-    """Every row once per fold: as a test row in its own, a validation row in the one before, else a train row."""
-    rows = {source: sum(features.sizes[source]) for source in sorted(features.sizes)}
-    firsts = zip(rows, accumulate(rows.values(), initial=1), strict=False)
-    placed = all_places(features.vectors.select("source", "entity_key", "z"), ["source", shuffle.position()])
-    vectors = (
-        placed.withColumn("own_fold", (F.col("place") - per_source({name: f"{at}L" for name, at in firsts})) % FOLDS)
-        .withColumn("fold", F.expr(f"explode(sequence(0, {FOLDS - 1}))"))
-        .selectExpr(
-            f"concat(source, '{FOLD_MARK}', fold) AS source",
-            "entity_key",
-            "z",
-            f"CASE pmod(own_fold - fold, {FOLDS}) WHEN 0 THEN 'test' WHEN 1 THEN 'validation' ELSE 'train' END split",
-        )
-    )
-    sizes = {}
-    for source, count in rows.items():
-        for fold in range(FOLDS):
-            test, validation = (len(range(own % FOLDS, count, FOLDS)) for own in (fold, fold + 1))
-            sizes[f"{source}{FOLD_MARK}{fold}"] = SplitSizes(count - validation - test, validation, test)
-    return Features(vectors, features.scalings, sizes)
+class Folds:
+    """Each source's rows dealt into ``FOLDS`` parts. Fold n tests part n, validates on the next and learns the rest."""
+
+    def __init__(self, features: Features, shuffle: Shuffle):
+        counts = {source: sum(features.sizes[source]) for source in sorted(features.sizes)}
+        firsts = zip(counts, accumulate(counts.values(), initial=1), strict=False)
+        placed = all_places(features.vectors.select("source", "entity_key", "z"), ["source", shuffle.position()])
+        part = (F.col("place") - per_source({source: f"{first}L" for source, first in firsts})) % FOLDS
+        self._rows, self._scalings = placed.withColumn("part", part), features.scalings
+        self._holdouts: dict[str, Holdout] = {}
+        self._sizes: dict[str, SplitSizes] = {}
+        for source, fold in product(counts, range(FOLDS)):
+            name, holdout = f"{source}{FOLD_MARK}{fold}", Holdout(source, (fold + 1) % FOLDS, fold)
+            validation, test = (len(range(own, counts[source], FOLDS)) for own in (holdout.validation, holdout.test))
+            self._holdouts[name] = holdout
+            self._sizes[name] = SplitSizes(counts[source] - validation - test, validation, test)
+
+    def as_sources(self, rows: DataFrame | None = None, copies: int = FOLDS) -> Features:
+        """Every fold as a source. A row's first copy is a test row, its second a validation row, the others train."""
+        copied = (self._rows if rows is None else rows).selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
+        source = f"concat(source, '{FOLD_MARK}', pmod(part - copy, {FOLDS})) AS source"
+        split = "CASE copy WHEN 0 THEN 'test' WHEN 1 THEN 'validation' ELSE 'train' END AS split"
+        return Features(copied.selectExpr(source, "entity_key", "z", split), self._scalings, self._sizes)
+
+    def fit(self, settings: Settings) -> Models:
+        """The models of every fold. Only the few rows that some tree may draw are copied for each."""
+        fewest = {self._holdouts[name].source: size.train for name, size in self._by_falling_size()}
+        drawn = self.as_sources(self._rows.where(may_be_drawn(fewest, settings.forest)))
+        networks = partial(train_on_parts, self._rows, self._holdouts, self._sizes, [settings.autoencoder])
+        return Models(*concurrently(self._rows.sparkSession, networks, partial(fit_forests, drawn, settings)))
+
+    def _by_falling_size(self) -> list[tuple[str, SplitSizes]]:
+        return sorted(self._sizes.items(), key=lambda fold: -fold[1].train)
 
 
 def _with_fold(rows: DataFrame) -> DataFrame:
@@ -65,10 +80,10 @@ def sweep_all_user_weeks(
     ``TooFewRowsError`` for a source with fewer than ten user-weeks.
     """
     spark, features = session_of(logs), features_of_logs(logs, settings.shuffle, settings.words).require_enough_rows()
-    folds = _by_fold(features, settings.shuffle)
-    models = fit_models(folds, settings)
-    raw_scores = held_out_scores(folds, models)
-    calibration = calibrate(raw_scores, settings.percentile, folds.most_validation_rows)
+    folds = Folds(features, settings.shuffle)
+    models, held_out = folds.fit(settings), folds.as_sources(copies=2)
+    raw_scores = held_out_scores(held_out, models)
+    calibration = calibrate(raw_scores, settings.percentile, held_out.most_validation_rows)
     fused = fuse(_with_fold(flag_scores(raw_scores, calibration)), complete_sources(logs), ("fold", *SCORE_COLUMNS))
     tagged = explain(fused, combine_profiles(features.vectors, by=["entity_key"]), settings.rules)
     exports = {
