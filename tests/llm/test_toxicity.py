@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, table_rows, with_columns, words
+from weekwatch.llm.calibration import Calibration, evidence_of
 from weekwatch.llm.queries import document_toxicity
 from weekwatch.llm.sentences import sentences_of
 from weekwatch.llm.string_kernel import SubsequenceKernel, one_word_sentences, widest_margin
@@ -88,6 +89,23 @@ def test_sentences_cover_every_word():
     assert listed == [[b"one", b"two"], [b"three"], [b"four"], [b"x" * 18]] and found.texts.tolist() == [0, 0, 0, 3]
 
 
+def test_the_evidence_is_each_texts_worst_margins_and_its_length():
+    found = evidence_of(np.array([0.5, -2.0, 3.0, -0.5, 0.25]), np.array([0, 0, 0, 0, 2]), 3, no_sentence=-1.5)
+    assert np.allclose(found, [[3, 1.5, 0.5, math.log(5)], [-1.5, 0, 0, 0], [0.25, 0, 0, math.log(2)]])
+
+
+def test_calibration_spares_long_clean_texts_but_padding_hides_no_insult():
+    draw = np.random.default_rng(6)
+    toxic, owners = np.arange(2000) % 8 == 0, np.repeat(np.arange(2000), draw.choice([4, 30, 600], 2000))
+    margins = draw.normal(-1, 0.33, len(owners)) + 2.2 * (toxic[owners] & (draw.random(len(owners)) < 0.6))
+    evidence = evidence_of(margins, owners, 2000, -1.0)
+    fitted_on_half = Calibration.fit(evidence[:1000], toxic[:1000])
+    before, after = (((one.scores(evidence) >= 0.5) != toxic)[1000:].sum() for one in (Calibration(), fitted_on_half))
+    assert after < before / 5
+    padded = evidence_of(np.append(np.full(10**5, -1.0), 1.0), np.zeros(10**5 + 1, int), 1, -1.0)
+    assert fitted_on_half.scores(padded) >= 0.5
+
+
 def test_disguised_insults_are_found_and_clean_texts_are_not(spark, model):
     draw = random.Random(4)
     disguised = ["DUNDERHEAD", "nin.com*poop", "b l o c k h e a d", "numbbskull", "dunderhxead", "nincmpoop"]

@@ -1,14 +1,14 @@
 """Toxicity by a support vector machine over sentences, whose string kernel sees through gaps and inserted characters.
 
-A text is as toxic as its worst sentence. A labelled text may be one sentence or a whole document. A clean label holds
+A text is judged by its worst sentences. A labelled text may be one sentence or a whole document. A clean label holds
 for every sentence of it, and a toxic one for at least one, so training alternates as in multiple-instance learning
 (Andrews et al., 2003): tasks pick each text's worst sentences under the model so far, and the machine is fitted to
 those. Landmarks are single words. The first are those that set the toxic texts apart, and each later pass adds the
-words that the machine still gets wrong.
+words that the machine still gets wrong. A last pass fits the ``calibration`` that turns margins into a text's score.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import repeat
 
@@ -19,16 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays
-from weekwatch.llm.batches import limit_batches, map_chunks
+from weekwatch.llm.batches import limit_batches, map_chunks, scan_chunks
+from weekwatch.llm.calibration import Calibration, evidence_of
 from weekwatch.llm.frames import boxed, stored, unboxed
 from weekwatch.llm.sentences import Sentences, sentences_of
 from weekwatch.llm.string_kernel import SubsequenceKernel, Weigher, binary_fractions, fit_svm
+from weekwatch.models.vectors import as_lists, as_matrix
 
 # The most sentences that one toxic text gives to a pass, and the words per landmark that the first pass looks for.
 _WITNESSES = 3
 _SUSPECTS_PER_LANDMARK = 16
-# A sentence on the clean margin scores 0.05, and one on the toxic margin 0.95.
-_STEEPNESS = 3.0
 _STRAY = b"*"
 _CHUNK_BYTES = 512 << 10
 _REMEMBERED_WORDS = 200_000
@@ -58,16 +58,16 @@ class ToxicityModel:
     landmarks: pa.Array
     coefficients: np.ndarray
     bias: float
+    calibration: Calibration = Calibration()
 
     def weigher(self) -> Weigher:
         """What each word adds to the margin of a sentence that holds it."""
         return self.kernel.weighted_likeness(self.landmarks, self.coefficients)
 
-    def scores(self, sentences: Sentences, weights: np.ndarray, texts: int) -> np.ndarray:
-        """The score of each text's worst sentence, given the ``weights`` of their words."""
-        margins, firsts = np.full(texts, self.bias), np.flatnonzero(arrays.changes(sentences.texts))
-        margins[sentences.texts[firsts]] += np.maximum.reduceat(sentences.totals(weights), firsts)
-        return (1 + np.tanh(_STEEPNESS / 2 * margins)) / 2
+    def evidence(self, texts: pa.Array | pa.ChunkedArray, weigh: Weigher) -> np.ndarray:
+        """What ``calibration`` judges each text by."""
+        sentences = sentences_of(texts)
+        return evidence_of(sentences.totals(weigh(sentences.words)) + self.bias, sentences.texts, len(texts), self.bias)
 
 
 class _RememberedWeights:
@@ -86,6 +86,10 @@ class _RememberedWeights:
         return weights
 
 
+def _small_parts(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
+    return arrays.slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
     """The texts of at most ``sample_rows`` labelled ids. Only those ids are broadcast, and no other text moves."""
     labels = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
@@ -169,6 +173,20 @@ def _disguised(examples: pa.Table) -> pa.Table:
     return examples.drop_columns("words").append_column("words", pa.array(sentences, examples["words"].type))
 
 
+def _evidence_rows(chunks: Iterator[pa.Table], model: ToxicityModel) -> Iterator[pa.Table]:
+    weigh = _RememberedWeights(model)
+    for texts in (chunk[part] for chunk in chunks for part in _small_parts(chunk["text"])):
+        yield texts.append_column("evidence", as_lists(model.evidence(texts["text"], weigh)))
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """Tasks read the texts, and only a few numbers of each are collected."""
+    measure = partial(_evidence_rows, model=model)
+    rows = scan_chunks(sample, measure, "text_key bigint, toxic boolean, evidence array<double>").toArrow()
+    rows = rows.sort_by("text_key")
+    return replace(model, calibration=Calibration.fit(as_matrix(rows["evidence"]), rows["toxic"].to_numpy()))
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -202,7 +220,7 @@ def fit_toxicity_model(
         fitted = fit_svm(kernel, examples["words"].combine_chunks(), signs, landmarks, cost)
         model = ToxicityModel(kernel, landmarks, *fitted)
         weigh = model.weigher()
-    return model
+    return _calibrated(model, sample) if len(model.landmarks) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -217,9 +235,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weigh = _RememberedWeights(model)
         for texts in batches:
-            for part in arrays.slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES):
-                sentences = sentences_of(texts[part])
-                yield pa.array(model.scores(sentences, weigh(sentences.words), len(texts[part])))
+            for part in _small_parts(texts):
+                yield pa.array(model.calibration.scores(model.evidence(texts[part], weigh)))
 
     scored = boxed(docs, score=scores(F.make_valid_utf8(text_col)))
     return unboxed(scored.withColumn("predicted", F.expr("int(score >= 0.5)")), "score", "predicted")
