@@ -139,7 +139,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     def arriving(table: str):
         return read_stream(spark, child(args.landing, table), table, args.files_per_batch)
 
-    settings = StreamSettings(interval=args.interval)
+    settings = StreamSettings(interval=args.interval, table_slices=args.slices)
     if args.job == "host-profile":
         job = jobs.host_profile({name: arriving(f"{name}_log") for name in SOURCE_LOGS["host"]}, args.state, settings)
     elif args.job == "auth-scoring":
@@ -217,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("state")
     own.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
     own.add_argument("--files-per-batch", type=int)
+    own.add_argument("--slices", type=int, default=StreamSettings.table_slices, help="parts per week of the table")
     own.add_argument("--models", help="the folder of saved models, for auth-scoring")
 
     own = command(query)

@@ -119,14 +119,16 @@ class _Assignment(NamedTuple):
 class Training:
     """One network's training: its state at the start and after each epoch, and the losses so far."""
 
-    def __init__(self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, schedule: Schedule, rows: Holdout):
+    def __init__(
+        self, source: str, settings: AutoencoderSettings, sizes: SplitSizes, schedule: Schedule, holdout: Holdout
+    ):
         self.source = source
         self.settings = settings
         self.widths = settings.widths(feature_count(source))
         self.states = [network.initial_state(self.widths, np.random.default_rng(settings.seed))]
         self.train_losses: list[float] = []
         self.val_losses: list[float] = []
-        self._sizes, self._holdout, self._turns, self._stride = sizes, rows, schedule.turns, schedule.stride
+        self._sizes, self._holdout, self._turns, self._stride = sizes, holdout, schedule.turns, schedule.stride
         self._state, self._turns_taken, self._errors = self.states[0], 0, np.zeros(2)
         self._ahead = self._state
 

@@ -35,7 +35,7 @@ from weekwatch.storage.workspace import fresh_folder, materialize
 # A task reads a bundle's whole index, so it takes this many ranges of it at a time.
 BUNDLE_RANGES = 16
 
-_ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
+ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
 # A member's own header ends in the lengths of its name and of its extra field, which its content follows.
 _LOCAL_HEADER = "<26xHH"
 
@@ -69,7 +69,7 @@ class _Surveyor:
         upload, own_name = {"name": name, "size_bytes": size, "member": 0}, _export_name(name)
         loose = upload | {"kind": "csv", "file_name": own_name, "path": path, "offset": 0}
         with open_file(path) as file:
-            if file.read(4) in _ZIP_SIGNATURES or name.lower().endswith(".zip"):
+            if file.read(4) in ZIP_SIGNATURES or name.lower().endswith(".zip"):
                 if start % (BUNDLE_RANGES * self.piece_bytes) == 0:
                     yield from (upload | {"kind": "zip"} | one for one in self._bundle_share(file, path, start, size))
             elif self.parsed(own_name):
