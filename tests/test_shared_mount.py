@@ -7,6 +7,7 @@ from weekwatch.queries.registry import QUERIES
 
 STORING = [
     "alert_evidence_events",
+    "anomaly_rate",
 ]
 
 
