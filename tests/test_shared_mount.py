@@ -8,6 +8,7 @@ from weekwatch.queries.registry import QUERIES
 STORING = [
     "alert_evidence_events",
     "anomaly_rate",
+    "autoencoder_attribution",
 ]
 
 
