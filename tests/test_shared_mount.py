@@ -9,6 +9,7 @@ STORING = [
     "alert_evidence_events",
     "anomaly_rate",
     "autoencoder_attribution",
+    "approx_error_thresholds",
 ]
 
 
