@@ -10,6 +10,7 @@ STORING = [
     "anomaly_rate",
     "autoencoder_attribution",
     "approx_error_thresholds",
+    "autoencoder_history",
 ]
 
 
