@@ -11,6 +11,7 @@ STORING = [
     "autoencoder_attribution",
     "approx_error_thresholds",
     "autoencoder_history",
+    "autoencoder_bottleneck_search",
 ]
 
 
