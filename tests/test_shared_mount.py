@@ -12,6 +12,7 @@ STORING = [
     "approx_error_thresholds",
     "autoencoder_history",
     "autoencoder_bottleneck_search",
+    "autoencoder_scores",
 ]
 
 
