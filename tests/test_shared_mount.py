@@ -13,6 +13,7 @@ STORING = [
     "autoencoder_history",
     "autoencoder_bottleneck_search",
     "autoencoder_scores",
+    "autoencoder_fit",
 ]
 
 
