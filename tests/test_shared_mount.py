@@ -14,6 +14,7 @@ STORING = [
     "autoencoder_bottleneck_search",
     "autoencoder_scores",
     "autoencoder_fit",
+    "baseline_scores",
 ]
 
 
