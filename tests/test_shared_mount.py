@@ -15,6 +15,7 @@ STORING = [
     "autoencoder_scores",
     "autoencoder_fit",
     "baseline_scores",
+    "detect_and_explain",
 ]
 
 
