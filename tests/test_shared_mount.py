@@ -16,6 +16,7 @@ STORING = [
     "autoencoder_fit",
     "baseline_scores",
     "detect_and_explain",
+    "detect_aligned_top_tagged",
 ]
 
 
