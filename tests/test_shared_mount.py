@@ -17,6 +17,7 @@ STORING = [
     "baseline_scores",
     "detect_and_explain",
     "detect_aligned_top_tagged",
+    "detect_and_explain_uploads",
 ]
 
 
