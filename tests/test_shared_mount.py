@@ -18,6 +18,7 @@ STORING = [
     "detect_and_explain",
     "detect_aligned_top_tagged",
     "detect_and_explain_uploads",
+    "detect_per_person",
 ]
 
 
