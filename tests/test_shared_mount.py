@@ -19,6 +19,7 @@ STORING = [
     "detect_aligned_top_tagged",
     "detect_and_explain_uploads",
     "detect_per_person",
+    "detect_top_anomalies",
 ]
 
 
