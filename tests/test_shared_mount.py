@@ -20,6 +20,7 @@ STORING = [
     "detect_and_explain_uploads",
     "detect_per_person",
     "detect_top_anomalies",
+    "error_thresholds",
 ]
 
 
