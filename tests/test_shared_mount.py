@@ -21,6 +21,7 @@ STORING = [
     "detect_per_person",
     "detect_top_anomalies",
     "error_thresholds",
+    "clipped_feature_statistics",
 ]
 
 
