@@ -22,6 +22,7 @@ STORING = [
     "detect_top_anomalies",
     "error_thresholds",
     "clipped_feature_statistics",
+    "detect_with_missing_log",
 ]
 
 
