@@ -24,6 +24,7 @@ STORING = [
     "clipped_feature_statistics",
     "detect_with_missing_log",
     "explained_decisions",
+    "event_timeline",
 ]
 
 
