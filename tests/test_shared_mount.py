@@ -25,6 +25,7 @@ STORING = [
     "detect_with_missing_log",
     "explained_decisions",
     "event_timeline",
+    "fused_decisions",
 ]
 
 
