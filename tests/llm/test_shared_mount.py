@@ -8,6 +8,7 @@ from weekwatch.llm import queries
 
 STORING = [
     queries.document_shards,
+    queries.document_languages,
 ]
 
 
