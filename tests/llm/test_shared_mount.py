@@ -9,6 +9,7 @@ from weekwatch.llm import queries
 STORING = [
     queries.document_shards,
     queries.document_languages,
+    queries.repeated_passages,
 ]
 
 
