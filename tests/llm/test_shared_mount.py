@@ -10,6 +10,7 @@ STORING = [
     queries.document_shards,
     queries.document_languages,
     queries.repeated_passages,
+    queries.source_mixture,
 ]
 
 
