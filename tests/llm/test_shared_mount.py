@@ -11,6 +11,7 @@ STORING = [
     queries.document_languages,
     queries.repeated_passages,
     queries.source_mixture,
+    queries.near_duplicate_documents,
 ]
 
 
