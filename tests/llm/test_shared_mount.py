@@ -12,6 +12,7 @@ STORING = [
     queries.repeated_passages,
     queries.source_mixture,
     queries.near_duplicate_documents,
+    queries.archived_pages,
 ]
 
 
