@@ -13,6 +13,7 @@ STORING = [
     queries.source_mixture,
     queries.near_duplicate_documents,
     queries.archived_pages,
+    queries.embedding_neighbours,
 ]
 
 
