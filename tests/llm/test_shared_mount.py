@@ -14,6 +14,7 @@ STORING = [
     queries.near_duplicate_documents,
     queries.archived_pages,
     queries.embedding_neighbours,
+    queries.document_toxicity,
 ]
 
 
