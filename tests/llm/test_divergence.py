@@ -1,8 +1,10 @@
 """The divergence audit, against counting every term in plain Python. All texts are made up."""
 
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +94,13 @@ def test_a_vocabulary_beyond_every_size_limit_gives_the_same_rows(spark, monkeyp
     assert_same_rows(source_divergence(frame(spark, odd_corpus(), SCHEMA), audit), plain_audit(odd_corpus(), audit))
 
 
+def test_executors_need_no_copy_of_the_library_to_load_the_vocabulary(spark):
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        source_divergence(frame(spark, [("en", "web", "frequent")] * 3, SCHEMA), Audit(3))
+    sent = pickle.dumps([call.args for call in broadcast.call_args_list])
+    assert b"frequent" in sent and b"weekwatch" not in sent
+
+
 @pytest.mark.parametrize("docs", [[], [(None, "a", None), (None, "b", "few words")]])
 def test_tables_without_kept_terms(spark, docs):
     assert_same_rows(source_divergence(frame(spark, docs, SCHEMA)), plain_audit(docs, Audit()))

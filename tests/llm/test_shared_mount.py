@@ -15,6 +15,7 @@ STORING = [
     queries.archived_pages,
     queries.embedding_neighbours,
     queries.document_toxicity,
+    queries.divergent_sources,
 ]
 
 

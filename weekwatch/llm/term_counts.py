@@ -9,7 +9,7 @@ its rarer terms in a table, and the second pass joins what it could not look up
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -158,18 +158,19 @@ class _Vocabulary:
                 yield {"shard": number} | _packed(own)
 
 
-def _vocabularies(shards: DataFrame) -> dict[str, _Vocabulary]:
+def _vocabularies(shards: DataFrame) -> dict[str, tuple[int, dict[int, tuple]]]:
+    """Each language's modulus and shards as plain arrays. Executors would have to import a class that is broadcast."""
     rows = shards.where("shard >= 0").toArrow().sort_by("lang")
 
-    def table(row: int) -> PerfectHash:
+    def table(row: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         terms, bits, levels = (rows[name][row] for name in ("terms", "bits", "levels"))
         # A copy, since a slice would be serialized with the whole buffer behind it.
         keys = pa.concat_arrays([terms.values])
-        return PerfectHash(keys, np.frombuffer(bits.as_py(), "<u8"), np.array(levels.as_py()))
+        return keys, np.frombuffer(bits.as_py(), "<u8"), np.array(levels.as_py())
 
     numbers, moduli = rows["shard"].to_pylist(), rows["shards"].to_pylist()
     return {
-        lang: _Vocabulary(moduli[start], {numbers[row]: table(row) for row in range(start, end)})
+        lang: (moduli[start], {numbers[row]: table(row) for row in range(start, end)})
         for lang, start, end in _runs(rows["lang"])
     }
 
@@ -179,14 +180,19 @@ def _recount(chunks: Iterable[pa.Table], vocabularies: Broadcast, has_rest: bool
     held: dict[tuple[str, str], np.ndarray] = {}
     held_slots = 0
 
+    @cache
+    def vocabulary_of(lang: str) -> _Vocabulary:
+        modulus, shards = vocabularies.value[lang]
+        return _Vocabulary(modulus, {number: PerfectHash(*parts) for number, parts in shards.items()})
+
     def handed_on() -> Iterator[pa.Table]:
         while held:
             (lang, source), dense = held.popitem()
-            shards = vocabularies.value[lang].by_shard(dense)
+            shards = vocabulary_of(lang).by_shard(dense)
             yield pa.Table.from_pylist([{"lang": lang, "source": source} | shard for shard in shards])
 
     for lang, docs, terms, uses, offsets in (language for chunk in chunks for language in _by_language(chunk)):
-        vocabulary = vocabularies.value.get(lang, _Vocabulary(1, {}))
+        vocabulary = vocabulary_of(lang) if lang in vocabularies.value else _Vocabulary(1, {})
         slots = vocabulary.slots(terms)
         for source, start, end in _runs(docs["source"]):
             own = uses[offsets[start] : offsets[end]]
