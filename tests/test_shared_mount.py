@@ -15,6 +15,7 @@ STORING = [
     "autoencoder_scores",
     "autoencoder_fit",
     "baseline_scores",
+    "decision_history",
     "detect_and_explain",
     "detect_aligned_top_tagged",
     "detect_and_explain_uploads",
