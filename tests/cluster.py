@@ -25,3 +25,25 @@ def assert_runs_on_a_mount(spark: SparkSession, query: Callable[..., DataFrame],
     with as_cluster(spark, mount.as_uri()):
         assert query(spark, data_dir).collect()
     assert [path for path in mount.glob("weekwatch/*") if not path.name.startswith("mount-probe")]
+
+
+@contextmanager
+def as_bare_cluster(spark: SparkSession, warehouse: Path) -> Iterator[None]:
+    """``as_cluster`` for a session that names a ``warehouse`` but no checkpoint folder."""
+    get, context = spark.conf.get, spark.sparkContext
+
+    def setting(key: str, *default) -> str | None:
+        return warehouse.as_uri() if key == "spark.sql.warehouse.dir" else get(key, *default)
+
+    unset = patch.multiple(context, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    with unset, patch.object(spark.conf, "get", setting), as_cluster(spark, ""):
+        yield
+
+
+def assert_runs_in_the_warehouse(
+    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, warehouse: Path
+) -> None:
+    """``query`` gives rows on a cluster with no checkpoint folder, and keeps its working tables in ``warehouse``."""
+    with as_bare_cluster(spark, warehouse):
+        assert query(spark, data_dir).collect()
+    assert [path for path in warehouse.glob("weekwatch-scratch/weekwatch/*") if not path.name.startswith("mount-probe")]

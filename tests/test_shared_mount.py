@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.cluster import assert_runs_on_a_mount
+from tests.cluster import assert_runs_in_the_warehouse, assert_runs_on_a_mount
 from weekwatch.queries.registry import QUERIES
 
 STORING = [
@@ -33,3 +33,13 @@ STORING = [
 @pytest.mark.parametrize("name", STORING)
 def test_a_query_runs_on_a_shared_mount(spark, awkward_dir, tiny_dir, tmp_path, name):
     assert_runs_on_a_mount(spark, QUERIES[name], tiny_dir if name.endswith("uploads") else awkward_dir, tmp_path)
+
+
+WITHOUT_CHECKPOINTS = [
+    "alert_evidence_events",
+]
+
+
+@pytest.mark.parametrize("name", WITHOUT_CHECKPOINTS)
+def test_a_query_runs_without_a_checkpoint_folder(spark, awkward_dir, tiny_dir, tmp_path, name):
+    assert_runs_in_the_warehouse(spark, QUERIES[name], tiny_dir if name.endswith("uploads") else awkward_dir, tmp_path)

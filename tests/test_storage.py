@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.cluster import as_cluster
+from tests.cluster import as_bare_cluster, as_cluster
 from tests.helpers import assert_same_rows
 from weekwatch.session import shuffle_partitions, small_table
 from weekwatch.storage.exports import read_export, write_export
@@ -129,6 +129,19 @@ def test_a_folder_is_refused_if_files_of_tasks_do_not_arrive(spark, tmp_path, mo
                 shared_folder(spark)
 
 
+def test_a_cluster_without_a_checkpoint_folder_stores_tables_in_its_warehouse(spark, tmp_path):
+    with as_bare_cluster(spark, tmp_path):
+        assert_same_rows(materialize(spark.range(5), "ids"), spark.range(5))
+    assert [path.name for path in tmp_path.iterdir()] == ["weekwatch-scratch"]
+    assert len(list(tmp_path.glob("weekwatch-scratch/weekwatch/ids-*"))) == 1
+
+
+def test_a_warehouse_that_the_machines_do_not_share_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("weekwatch.storage.workspace._is_shared_mount", lambda *_: False)
+    with as_bare_cluster(spark, tmp_path), pytest.raises(RuntimeError, match="local to each machine"):
+        shared_folder(spark)
+
+
 def test_an_export_supersedes_the_earlier_one_and_removes_nothing(spark, tmp_path):
     folder, schema = tmp_path / "odd [name]", spark.range(0).schema
     write_export(spark.range(5), str(folder), "ids")

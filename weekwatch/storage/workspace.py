@@ -16,6 +16,10 @@ from weekwatch.storage.files import child, escape_glob, qualified, store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHARED_MOUNT_SETTING = "spark.weekwatch.sharedMount"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+
+# No table of the catalog can have this name, because of the hyphen.
+_WAREHOUSE_SCRATCH = "weekwatch-scratch"
 
 _shared_mounts: set[tuple[str, str]] = set()
 
@@ -38,7 +42,7 @@ def _is_shared_mount(spark: SparkSession, folder: str) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset.
+    """The folder named in ``spark.checkpoint.dir``, or else one in a cluster's warehouse or a local temporary one.
 
     On a cluster a ``file:`` folder must be a mount that all machines share. A small write tries that out, unless
     ``SHARED_MOUNT_SETTING`` vouches for it.
@@ -48,6 +52,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder and master == "local":
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weekwatch-"))
         return spark.sparkContext.getCheckpointDir()
+    if not folder and (warehouse := spark.conf.get(WAREHOUSE_SETTING, None)):
+        folder = child(warehouse, _WAREHOUSE_SCRATCH)
     if not folder:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     one_disk = master in ("local", "local-cluster") or spark.conf.get(SHARED_MOUNT_SETTING, None) == "true"
