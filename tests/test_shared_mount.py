@@ -37,6 +37,7 @@ def test_a_query_runs_on_a_shared_mount(spark, awkward_dir, tiny_dir, tmp_path,
 
 WITHOUT_CHECKPOINTS = [
     "alert_evidence_events",
+    "anomaly_rate",
 ]
 
 
