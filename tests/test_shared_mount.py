@@ -43,6 +43,7 @@ WITHOUT_CHECKPOINTS = [
     "autoencoder_history",
     "autoencoder_bottleneck_search",
     "autoencoder_scores",
+    "autoencoder_fit",
 ]
 
 
