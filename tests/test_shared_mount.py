@@ -44,6 +44,7 @@ WITHOUT_CHECKPOINTS = [
     "autoencoder_bottleneck_search",
     "autoencoder_scores",
     "autoencoder_fit",
+    "baseline_scores",
 ]
 
 
