@@ -45,6 +45,7 @@ WITHOUT_CHECKPOINTS = [
     "autoencoder_scores",
     "autoencoder_fit",
     "baseline_scores",
+    "decision_history",
 ]
 
 
