@@ -51,6 +51,7 @@ WITHOUT_CHECKPOINTS = [
     "detect_and_explain_uploads",
     "detect_per_person",
     "detect_top_anomalies",
+    "error_thresholds",
 ]
 
 
