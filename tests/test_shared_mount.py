@@ -55,6 +55,7 @@ WITHOUT_CHECKPOINTS = [
     "clipped_feature_statistics",
     "detect_with_missing_log",
     "explained_decisions",
+    "event_timeline",
 ]
 
 
