@@ -56,6 +56,7 @@ WITHOUT_CHECKPOINTS = [
     "detect_with_missing_log",
     "explained_decisions",
     "event_timeline",
+    "fused_decisions",
 ]
 
 
