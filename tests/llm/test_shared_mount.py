@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.cluster import assert_runs_on_a_mount
+from tests.cluster import assert_runs_in_the_warehouse, assert_runs_on_a_mount
 from tests.llm.corpus import frame, prose, write_pages
 from weekwatch.llm import queries
 
@@ -37,3 +37,13 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("query", STORING)
 def test_a_corpus_query_runs_on_a_shared_mount(spark, corpus_dir, tmp_path, query):
     assert_runs_on_a_mount(spark, query, corpus_dir, tmp_path)
+
+
+WITHOUT_CHECKPOINTS = [
+    queries.archived_pages,
+]
+
+
+@pytest.mark.parametrize("query", WITHOUT_CHECKPOINTS)
+def test_a_corpus_query_runs_without_a_checkpoint_folder(spark, corpus_dir, tmp_path, query):
+    assert_runs_in_the_warehouse(spark, query, corpus_dir, tmp_path)
