@@ -1,10 +1,12 @@
 """Nearest neighbours from one-bit codes, against brute force."""
 
 import numpy as np
+import pytest
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import frame, table_rows, with_columns
 from weekwatch.llm import queries
+from weekwatch.llm.batches import map_buckets
 from weekwatch.llm.neighbours import build_index, nearest_neighbours
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -42,6 +44,30 @@ def test_the_error_bound_decides_the_recall_for_uncentred_vectors_in_blocks(spar
     assert recall(bounded, expected) > 0.97 > recall(unbounded, expected) > 0.5
 
 
+def test_later_blocks_return_only_rows_that_reach_the_best_so_far(spark, monkeypatch):
+    searches = []
+
+    def recorded(*arguments):
+        searches.append(map_buckets(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr("weekwatch.llm.neighbours.map_buckets", recorded)
+    monkeypatch.setattr("weekwatch.llm.neighbours.BLOCK_BYTES", 8 * 16 * 100)
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(4000, 16)).tolist()))
+    found = nearest_neighbours(build_index(frame(spark, rows, VECTORS)), frame(spark, rows[:40], VECTORS), 5)
+    assert recall(rows_of(found), plain_neighbours(rows, rows[:40], 5)) > 0.99
+    five_from_each_block = 40 * 40 * 5
+    assert sum(search.count() for search in searches) < five_from_each_block / 3
+
+
+@pytest.mark.parametrize("size", [2.0**-200, 2.0**200])
+def test_ties_across_passes_for_vectors_beyond_single_precision(spark, monkeypatch, size):
+    monkeypatch.setattr("weekwatch.llm.neighbours.BLOCK_BYTES", 8 * 9 * 2)
+    rows = [(number, [size * (1 + number % 3), size * (number % 2 - 0.5)]) for number in range(32)]
+    found = nearest_neighbours(build_index(frame(spark, rows, VECTORS)), frame(spark, rows[:6], VECTORS), 3)
+    assert sorted(rows_of(found)) == plain_neighbours(rows, rows[:6], 3)
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = [(number, [0.1, 0.7, 0.3]) for number in range(300)]
     found = nearest_neighbours(build_index(frame(spark, rows, VECTORS)), frame(spark, rows[1::100], VECTORS), 3)

@@ -1,12 +1,14 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (RaBitQ; Gao and Long, 2024).
 
 A vector is centred, rotated at random and kept as the signs of its coordinates, with three scalars that make
-an unbiased estimate of its inner product with any query and bound that estimate's error. A search counts
-bits to estimate all rows, and computes exact scores only where the bound leaves a row a chance.
+an unbiased estimate of its inner product with any query and bound that estimate's error. A search estimates
+all rows from their codes, and computes exact scores only where the bound leaves a row a chance.
 
-Rows and queries are cut into blocks of bounded size, and every block of queries meets every block of rows.
+Rows and queries are cut into blocks of bounded size, and every block of queries meets every block of rows. The blocks
+of rows are searched in passes of growing size, and each query takes the score to beat from one pass into the next.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,9 +24,10 @@ from weekwatch.llm.frames import stored
 
 BLOCK_BYTES = 16 << 20
 
-_QUERY_BITS = 4
+_PASS_GROWTH = 4
 _ROUNDING = 1e-9
 _CODES = "id bigint, vector array<double>, code binary, scale double, spread double, offset double"
+_FOUND = "query_id bigint, query_key bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -89,41 +92,63 @@ def build_index(
     return VectorIndex(quantizer, codes, size)
 
 
-def _signed_sums(code_words: np.ndarray, ones: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """``values`` summed with the signs of each code, by counting bits against each bit plane of the values."""
-    low = values.min()
-    step = (values.max() - low) / (2**_QUERY_BITS - 1)
-    levels = np.rint((values - low) / (step or 1)).astype(np.uint8)
-    under_ones = np.zeros(len(ones), np.int32)
-    for bit in range(_QUERY_BITS):
-        plane = np.packbits((levels >> bit) & 1).view(np.uint64)
-        under_ones += np.bitwise_count(code_words & plane[:, None]).sum(axis=0, dtype=np.int32) << bit
-    return step * (2 * under_ones - int(levels.sum())) + low * (2 * ones - len(values))
+def _row_terms(rows: pa.Table, vectors: np.ndarray, quantizer: Quantizer) -> np.ndarray:
+    """The factors that each row brings to its estimates and error bounds. Its signs are rotated back, once for all."""
+    centre, rotation = quantizer.centre, quantizer.rotation
+    scale, spread, offset = (rows[name].to_numpy() for name in ("scale", "spread", "offset"))
+    codes = arrays.flat_bytes(rows["code"])[0].reshape(len(rows), rotation.shape[1] // 8)
+    parts = np.array_split(codes, 1 + 8 * len(rows) * rotation.shape[1] // BLOCK_BYTES)
+    directions = np.concatenate([(2.0 * np.unpackbits(part, axis=1) - 1) @ rotation.T for part in parts])
+    rounding = _ROUNDING * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(centre))
+    return np.column_stack([scale[:, None] * directions, offset, spread, rounding])
+
+
+def _query_terms(queries: np.ndarray, centre: np.ndarray, confidence: float) -> np.ndarray:
+    """Multiplied with ``_row_terms``, these give the most that a row may score above the centre."""
+    residuals = queries - centre
+    sizes = np.hypot(np.linalg.norm(queries, axis=1), np.linalg.norm(centre))
+    return np.column_stack([residuals, np.ones(len(queries)), confidence * np.linalg.norm(residuals, axis=1), sizes])
+
+
+def _ceilings(query_terms: np.ndarray, row_terms: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """Each query's products with all rows, in single precision but never too low, and the unit that they are in."""
+    single = np.finfo(np.float32)
+    ranges = np.abs(row_terms).max(axis=0, initial=np.finfo(float).tiny)
+    units = np.abs(query_terms * ranges).max(axis=1, initial=np.finfo(float).tiny)
+
+    def with_margin(terms: np.ndarray) -> np.ndarray:
+        margin = np.sqrt(terms.shape[1] * single.eps * (terms**2).sum(axis=1) + single.tiny)
+        return np.column_stack([terms, margin]).astype(np.float32)
+
+    queries, rows = with_margin(query_terms * ranges / units[:, None]), with_margin(row_terms / ranges)
+    step = max(1, BLOCK_BYTES // (4 * max(len(rows), 1)))
+    for start in range(0, len(queries), step):
+        yield from zip(queries[start : start + step] @ rows.T, units[start : start + step].tolist(), strict=True)
 
 
 def _search_cell(cell: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
-    """The ``k`` nearest of a block of rows for each of a block of queries. Queries are the rows without a code."""
+    """The ``k`` nearest of a block of rows for each of a block of queries, but none below the query's ``floor``.
+
+    Queries are the rows without a code.
+    """
     centre, is_query = quantizer.centre, cell["code"].is_null()
     rows, queries = cell.filter(pc.invert(is_query)), cell.filter(is_query)
-    ids, scale, spread, offset = (rows[name].to_numpy() for name in ("id", "scale", "spread", "offset"))
-    vectors = _matrix(rows["vector"], len(centre))
-    code_bytes = arrays.flat_bytes(rows["code"])[0].reshape(len(rows), quantizer.rotation.shape[1] // 8)
-    code_words = code_bytes.view(np.uint64).T.copy()
-    ones = np.bitwise_count(code_words).sum(axis=0, dtype=np.int32)
-    rounding = _ROUNDING * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(centre))
+    vectors, wanted = (_matrix(side["vector"], len(centre)) for side in (rows, queries))
+    ids, floors = rows["id"].to_numpy(), queries["floor"].fill_null(-np.inf).to_pylist()
+    bounds = _ceilings(_query_terms(wanted, centre, confidence), _row_terms(rows, vectors, quantizer))
 
     found, scores = [np.empty(0, np.int64)], [np.empty(0)]
-    for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"], len(centre)), strict=True):
-        chosen = np.flatnonzero(ids != query_id)
-        if len(chosen) > 2 * k:
-            rotated = (query - centre) @ quantizer.rotation
-            estimates = (scale * _signed_sums(code_words, ones, rotated) + offset + query @ centre)[chosen]
-            errors = confidence * np.linalg.norm(rotated) * spread + np.linalg.norm([query, centre]) * rounding
-            favourites = chosen[np.argpartition(estimates, -2 * k)[-2 * k :]]
-            chosen = chosen[estimates + errors[chosen] >= np.sort(vectors[favourites] @ query)[-k]]
-            chosen = np.union1d(chosen, favourites)
-        exact = (vectors[chosen] * query).sum(axis=1)
-        nearest = np.lexsort((ids[chosen], -exact))[:k]
+    for query_id, query, floor, (ceilings, unit) in zip(queries["id"].to_numpy(), wanted, floors, bounds, strict=True):
+        at_centre = float(query @ centre)
+        bar = (floor - at_centre) / unit
+        if floor == -np.inf and len(others := np.flatnonzero(ids != query_id)) > 2 * k:
+            favourites = others[np.argpartition(ceilings[others], -2 * k)[-2 * k :]]
+            reached = float(np.sort(vectors[favourites] @ query)[-k])
+            bar = min((reached - at_centre) / unit, ceilings[favourites].min())
+        chosen = np.flatnonzero(ceilings >= bar)
+        exact = (vectors.take(chosen, axis=0) * query).sum(axis=1)
+        near = np.flatnonzero((exact >= floor) & (ids[chosen] != query_id))
+        nearest = near[np.lexsort((ids[chosen[near]], -exact[near]))[:k]]
         found.append(ids[chosen[nearest]])
         scores.append(exact[nearest])
     asked = np.repeat(np.arange(len(queries)), np.array([len(own) for own in found[1:]], np.int64))
@@ -131,6 +156,20 @@ def _search_cell(cell: pa.Table, quantizer: Quantizer, k: int, confidence: float
     return pa.table(keys | {"vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
+def _passes(blocks: int) -> Iterator[range]:
+    """The numbers of all blocks in stretches of growing length, beginning with one block."""
+    start, stop = 0, 1
+    while start < blocks:
+        yield range(start, min(stop, blocks))
+        start, stop = stop, stop * _PASS_GROWTH
+
+
+def _in_cells(side: DataFrame, other_blocks: int, cell: str) -> DataFrame:
+    """A copy of each row for every block of the ``other`` side. ``cell`` is SQL of that and the row's ``own`` block."""
+    copies = side.selectExpr("*", f"explode(sequence(0, {other_blocks - 1})) AS other")
+    return copies.withColumn("bucket", F.expr(f"int({cell})")).drop("own", "other")
+
+
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
@@ -149,17 +188,27 @@ def nearest_neighbours(
     asked = stored(asked.withColumn("query_key", F.xxhash64("id", "vector")), "queries")
     block_rows = max(1, BLOCK_BYTES // (8 * max(len(index.quantizer.centre), 3 * k)))
     row_blocks = max(1, -(-index.size // block_rows))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(-(-asked.count() // block_rows), -(-cores // row_blocks))
-
-    def in_cells(side: DataFrame, own_block: str, other_blocks: int, cell: str) -> DataFrame:
-        copies = side.selectExpr("*", f"{own_block} AS own", f"explode(sequence(0, {other_blocks - 1})) AS other")
-        return copies.withColumn("bucket", F.expr(f"int({cell})")).drop("own", "other")
-
-    rows = in_cells(index.codes, f"pmod(xxhash64(id, code), {row_blocks})", query_blocks, f"other * {row_blocks} + own")
-    asked = in_cells(asked, f"pmod(query_key, {query_blocks})", row_blocks, f"own * {row_blocks} + other")
+    codes = index.codes.withColumn("own", F.expr(f"pmod(xxhash64(id, code), {row_blocks})"))
+    cores, asked_count = queries.sparkSession.sparkContext.defaultParallelism, asked.count()
     search = partial(_search_cell, quantizer=index.quantizer, k=k, confidence=confidence)
-    schema = "query_id bigint, query_key bigint, vec_id bigint, score double"
-    found = map_buckets(rows.unionByName(asked, allowMissingColumns=True), search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def found_in(blocks: range, with_floors: DataFrame) -> DataFrame:
+        query_blocks = max(-(-asked_count // block_rows), -(-cores // len(blocks)))
+        rows = codes.where(F.col("own").between(blocks[0], blocks[-1]))
+        rows = _in_cells(rows, query_blocks, f"other * {len(blocks)} + own - {blocks[0]}")
+        dealt = with_floors.withColumn("own", F.expr(f"pmod(query_key, {query_blocks})"))
+        dealt = _in_cells(dealt, len(blocks), f"own * {len(blocks)} + other")
+        return map_buckets(rows.unionByName(dealt, allowMissingColumns=True), search, _FOUND)
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    first, *later = _passes(row_blocks)
+    nearest = best(found_in(first, asked.withColumn("floor", F.lit(None).cast("double"))))
+    for blocks in later:
+        nearest = stored(nearest, "nearest")
+        floors = nearest.where(F.col("rank") == k).selectExpr("query_id AS id", "query_key", "score AS floor")
+        found = found_in(blocks, asked.join(floors, ["id", "query_key"], "left"))
+        nearest = best(found.unionByName(nearest.drop("rank")))
+    return nearest.select("query_id", "rank", "vec_id", "score")
