@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose, table_rows, with_columns
 from weekwatch.llm import queries, suffix_sort
 from weekwatch.llm.batches import map_buckets
+from weekwatch.llm.frames import stored
 from weekwatch.llm.repeats import bytes_without, find_repeats, text_without
 
 
@@ -120,6 +122,36 @@ def test_periodic_texts_leave_every_block_small(spark, monkeypatch):
     assert max(sizes) <= 3 * 20_000
 
 
+@pytest.fixture
+def working_tables(monkeypatch) -> dict:
+    """The tables that the search stores, by label."""
+    tables = {}
+
+    def recording(rows, label, *options, **named_options):
+        tables[label] = stored(rows, label, *options, **named_options)
+        return tables[label]
+
+    monkeypatch.setattr("weekwatch.llm.repeats.stored", recording)
+    return tables
+
+
+def test_stored_excerpts_are_narrow_enough_to_be_read_in_full_batches(spark, working_tables):
+    assert_matches_brute_force(spark, [(number, prose(number % 30, 1500)) for number in range(60)])
+    widths = [sum(len(value) for value in row[2:] if value) for row in working_tables["excerpts"].collect()]
+    assert sum(widths) > 1 << 20
+    assert max(widths) * int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) < 34 << 20
+
+
+def test_stored_slices_are_read_a_few_at_a_time(spark, monkeypatch, working_tables):
+    monkeypatch.setattr("weekwatch.llm.repeats.BLOCK_BYTES", 20_000)
+    monkeypatch.setattr("weekwatch.llm.repeats.SLICE_SUFFIXES", 5_000)
+    assert_matches_brute_force(spark, [(1, "a" * 200_000), (2, "a" * 100)])
+    footers = [pq.read_metadata(path) for path in working_tables["slices"].inputFiles()]
+    groups = [footer.row_group(number).num_rows for footer in footers for number in range(footer.num_row_groups)]
+    assert sum(groups) >= 40 and max(groups) <= 4
+    assert spark.conf.get("parquet.block.row.count.limit", None) is None
+
+
 def test_text_keeps_characters_that_a_span_only_touches(spark):
     passage = prose(6, 20)
     found = find_repeats(frame(spark, [(1, f"é{passage}é"), (2, f"<©{passage}è>"), (3, None), (4, passage)]))

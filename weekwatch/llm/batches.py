@@ -16,6 +16,8 @@ from weekwatch.llm.arrays import binary_array, changes, flat_bytes
 from weekwatch.llm.frames import shuffle_partitions
 
 BATCH_BYTES = 8 << 20
+# Spark reads Parquet 4,096 rows at a time, however wide they are. Rows of this size make that 32 MB.
+STORED_PARCEL_BYTES = 8 << 10
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -132,10 +134,23 @@ def map_buckets(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: s
     return rows.repartitionById(shuffle_partitions(rows), "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
-def parcels(buckets: np.ndarray, fields: dict[str, np.ndarray | pa.Array]) -> pa.Table:
-    """Records as one row per bucket. The values of an Arrow field are texts, and are laid end to end."""
+def _record_bytes(fields: Iterable[np.ndarray | pa.Array]) -> np.ndarray:
+    return sum(
+        np.full(len(values), values.itemsize) if isinstance(values, np.ndarray) else np.diff(flat_bytes(values)[1])
+        for values in fields
+    )
+
+
+def parcels(buckets: np.ndarray, fields: dict[str, np.ndarray | pa.Array], most_bytes: int | None = None) -> pa.Table:
+    """Records as one row per bucket. The values of an Arrow field are texts, and are laid end to end.
+
+    With ``most_bytes`` a bucket gets several rows, none of which passes that size by more than one record.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    edges = np.append(np.flatnonzero(changes(buckets[order])), len(order))
+    opens = changes(buckets[order])
+    if most_bytes:
+        opens |= changes(np.cumsum(_record_bytes(fields.values())[order]) // most_bytes)
+    edges = np.append(np.flatnonzero(opens), len(order))
 
     def packed(values: np.ndarray | pa.Array) -> pa.Array:
         if isinstance(values, np.ndarray):

@@ -12,6 +12,7 @@ from weekwatch.storage.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+_ROW_GROUP_ROWS = "parquet.block.row.count.limit"
 _ROWS_PER_FILE = 50_000
 _SPARE_FILES = 10
 
@@ -27,31 +28,41 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 @contextmanager
-def _writing(spark: SparkSession, codec: str | None = None) -> Iterator[None]:
-    settings = {_RELEASE_SHUFFLES: "true"} | ({_PARQUET_CODEC: codec} if codec else {})
-    before = {name: spark.conf.get(name) for name in settings}
+def _writing(spark: SparkSession, codec: str | None = None, group_rows: int | None = None) -> Iterator[None]:
+    wanted = {_RELEASE_SHUFFLES: "true", _PARQUET_CODEC: codec, _ROW_GROUP_ROWS: group_rows}
+    settings = {name: value for name, value in wanted.items() if value}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored(
-    rows: DataFrame, label: str, codec: str | None = None, files: int | None = None, number_col: str | None = None
+    rows: DataFrame,
+    label: str,
+    codec: str | None = None,
+    files: int | None = None,
+    number_col: str | None = None,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffle files that led to them at once.
 
     ``number_col`` gets a unique number per row from the task that writes it. A task that runs again may number
     its rows differently, so the numbers must not pass through a shuffle before they are stored.
+    ``group_rows`` is for very wide rows: it bounds a row group, and so the rows that a reader holds at once.
     """
     if files:
         rows = rows.repartition(files)
     if number_col:
         rows = rows.withColumn(number_col, F.monotonically_increasing_id())
-    with _writing(rows.sparkSession, codec):
+    with _writing(rows.sparkSession, codec, group_rows):
         return materialize(rows, label)
 
 

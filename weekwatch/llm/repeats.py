@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwatch.llm import arrays
-from weekwatch.llm.batches import bucket_count, map_buckets, map_chunks, map_groups, parcels, unpacked
+from weekwatch.llm.batches import (
+    STORED_PARCEL_BYTES,
+    bucket_count,
+    map_buckets,
+    map_chunks,
+    map_groups,
+    parcels,
+    unpacked,
+)
 from weekwatch.llm.frames import boxed, let, shuffle_partitions, stored, unboxed
 from weekwatch.llm.suffix_sort import sorted_buckets
 from weekwatch.operators.joins import skew_safe_join
@@ -36,6 +44,7 @@ SLICE_SUFFIXES = 1 << 18
 SHORTEST_LENGTH = 16
 
 _CACHED_WINDOWS = 1 << 15
+_SLICES_PER_READ = 4
 # A run travels as one long: its start, then 8 bits for its number of suffixes, then 25 bits of its anchor.
 _LONGEST_RUN = 0xFF
 _ROUTE_BITS = 25
@@ -145,6 +154,11 @@ def _distinct_excerpts(runs: Runs, excerpts: pa.Array) -> tuple[np.ndarray, pa.A
     return numbers, distinct, earliest
 
 
+def _known_copies(runs: Runs) -> pa.Table:
+    """Parcels without a bucket, for runs that an earlier document holds."""
+    return parcels(np.zeros(len(runs["key"]), np.int32), runs, STORED_PARCEL_BYTES).drop_columns("bucket")
+
+
 def _deal_excerpts(runs: Runs, excerpts: pa.Array, blocks: np.ndarray) -> pa.Table:
     """Parcels for the blocks, combined beforehand so that a passage with very many copies floods none.
 
@@ -152,8 +166,9 @@ def _deal_excerpts(runs: Runs, excerpts: pa.Array, blocks: np.ndarray) -> pa.Tab
     """
     numbers, _, earliest = _distinct_excerpts(runs, excerpts)
     is_copy = earliest[numbers] < runs["doc_id"]
-    dealt = parcels(blocks[~is_copy], _chosen(runs, ~is_copy) | {"text": excerpts.filter(~is_copy)})
-    copies = parcels(np.zeros(is_copy.sum(), np.int32), _chosen(runs, is_copy)).drop_columns("bucket")
+    unsettled = _chosen(runs, ~is_copy) | {"text": excerpts.filter(~is_copy)}
+    dealt = parcels(blocks[~is_copy], unsettled, STORED_PARCEL_BYTES)
+    copies = _known_copies(_chosen(runs, is_copy))
     sized = dealt.append_column("bytes", pc.binary_length(dealt["text"]))
     return pa.concat_tables([sized, copies], promote_options="default")
 
@@ -240,18 +255,18 @@ def _answer(block: pa.Table, length: int) -> pa.Table:
 
 
 def _settle(_: dict, rows: pa.Table, length: int) -> pa.Table:
-    """From a slice and its answers, a parcel without a bucket for the runs that an earlier document holds."""
+    """From a slice and its answers, parcels without a bucket for the runs that an earlier document holds."""
     runs, numbers, _, earliest = _strings_of(rows, length)
     answers = unpacked(rows, {"string": "i4", "earliest": "i8"})
     earliest[answers["string"]] = answers["earliest"]
-    copies = _seen_before(runs, earliest[numbers])
-    return parcels(np.zeros(len(copies["key"]), np.int32), copies).drop_columns("bucket")
+    return _known_copies(_seen_before(runs, earliest[numbers]))
 
 
 def _copies_in_crowds(crowded: DataFrame, length: int, blocks: int) -> DataFrame:
     """A string reaches its block once per slice, however often a periodic text or a crowd of documents repeats it."""
     cut = partial(_cut_slices, length=length, most_suffixes=SLICE_SUFFIXES)
-    slices = stored(map_chunks(crowded, cut, _EXCERPTS).drop("bucket", "bytes"), "slices", "zstd", number_col="slice")
+    slices = map_chunks(crowded, cut, _EXCERPTS).drop("bucket", "bytes")
+    slices = stored(slices, "slices", "zstd", number_col="slice", group_rows=_SLICES_PER_READ)
     dealt = slices.repartition(shuffle_partitions(slices), "slice")
     asked = map_chunks(dealt, partial(_ask, length=length, blocks=blocks), _EXCERPTS, size=SLICE_SUFFIXES)
     answers = map_buckets(asked, partial(_answer, length=length), "slice bigint, string binary, earliest binary")
